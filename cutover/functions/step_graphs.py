@@ -1,0 +1,77 @@
+"""Cycles and levels among the steps of one template file, for use inside Spark tasks."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from graphlib import CycleError, TopologicalSorter
+
+from cutover.functions.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_Ids = Sequence[str | None] | None
+_Lists = Sequence[Sequence[str]] | None
+
+
+def cycles(ids: _Ids, depends_on: _Lists) -> list[tuple[str, str, int]]:
+    """``(step, smallest id, size)`` for the strongly connected components, after Kosaraju."""
+    needs = _prerequisites(ids, depends_on)
+    needed_by = {step: [] for step in needs}
+    for step, earlier_steps in needs.items():
+        for earlier in earlier_steps:
+            needed_by[earlier].append(step)
+
+    found, placed = [], set()
+    for start in reversed(_finishing_order(needs, needs, set())):
+        circle = _finishing_order(needed_by, [start], placed)
+        if len(circle) > 1 or (circle and start in needs[start]):
+            name = min(circle)
+            found += [(step, name, len(circle)) for step in circle]
+    return found
+
+
+def levels(ids: _Ids, depends_on: _Lists) -> list[tuple[str, int, list[str]]]:
+    """``(step, level, implied dependencies)``, or nothing at all if there is a cycle."""
+    needs = _prerequisites(ids, depends_on)
+    try:
+        order = list(TopologicalSorter(needs).static_order())
+    except CycleError:
+        return []
+
+    # Sets of steps are integers with one bit per step.
+    bit = {step: index for index, step in enumerate(order)}
+    found, level, behind = [], {}, {}
+    for step in order:
+        direct = indirect = 0
+        for earlier in needs[step]:
+            direct |= 1 << bit[earlier]
+            indirect |= behind[earlier]
+        behind[step] = direct | indirect
+        level[step] = 1 + max((level[earlier] for earlier in needs[step]), default=0)
+        implied = sorted(earlier for earlier in needs[step] if indirect >> bit[earlier] & 1)
+        found.append((step, level[step], implied))
+    return found
+
+
+def _prerequisites(ids: _Ids, depends_on: _Lists) -> dict[str, set[str]]:
+    """Steps that share an id are one; null ids and undefined dependencies are ignored."""
+    if ids is None:
+        return {}
+    needs = {step: set() for step in ids if step is not None}
+    for step, earlier_steps in zip(ids, depends_on):
+        if step is not None:
+            needs[step].update(earlier for earlier in earlier_steps if earlier in needs)
+    return needs
+
+
+def _finishing_order(
+    onward: Mapping[str, Iterable[str]], starts: Iterable[str], seen: set[str]
+) -> list[str]:
+    """Depth-first search without recursion; adds what it visits to ``seen``."""
+    order, path = [], [(None, iter(starts))]
+    while path:
+        step = next((step for step in path[-1][1] if step not in seen), None)
+        if step is None:
+            order.append(path.pop()[0])
+        else:
+            seen.add(step)
+            path.append((step, iter(onward[step])))
+    return order[:-1]
