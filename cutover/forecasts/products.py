@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from cutover.functions.constants import look_up
 from cutover.functions.dates import SECONDS_PER_DAY, SPRINT_DAYS, moment, seconds_between
-from cutover.functions.joins import splittable_join
 from cutover.functions.statuses import is_done
 from cutover.operators import sprints
-from cutover.operators.chains import chain_layers
+from cutover.operators.chains import chain_layers, dependencies_among
 from cutover.plans.plan import TASK_PLACE
 from cutover.plans.progress import Progress
 from cutover.plans.template import Direction
@@ -38,17 +37,10 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     )
     remaining = _remaining_days(step_durations(progress, tasks, moment(first)), now)
     open_tasks = tasks.where(~is_done("reported")).select(*TASK_PLACE, remaining.alias("days"))
-
-    edges = plan.follow(open_tasks.withColumn("prerequisite", F.col("id_task")), Direction.DOWNSTREAM)
-    edges = splittable_join(edges, open_tasks.select("id_task"), ["id_task"], "semi")
     waits = (
-        chain_layers(
-            materialize(edges.select("prerequisite", "id_task", "days", F.col("days").alias("value"))),
-            combine=F.max("value"),
-            extend=lambda waited: waited + F.col("days"),
-        )
+        chain_layers(dependencies_among(plan, open_tasks), F.max(F.zeroifnull("arrived") + F.col("days")))
         .groupBy("id_task")
-        .agg(F.max("arriving").alias("wait"), F.max("endless").alias("endless"))
+        .agg(F.max("arrived").alias("wait"), F.max("endless").alias("endless"))
     )
     is_open = ~is_done("reported")
     products = (

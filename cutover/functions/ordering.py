@@ -90,15 +90,15 @@ def in_sliced_sequence(
         F.lead("_first").over(ordered).alias("next"),
     )
     seams = summaries.select(*key, seam.alias("_seam"))
-    stitched = splittable_join(in_sequence(slices, key, order, carried), seams, key).withColumns(
-        {
-            "row_no": F.col("row_no") + F.col("_seam.n_before"),
-            "previous": F.coalesce("previous", "_seam.previous"),
-            "next": F.coalesce("next", "_seam.next"),
-            "n_rows": F.col("_seam.n_rows"),
-        }
-    )
-    return stitched.drop("_slice", "_seam")
+    sequenced = in_sequence(slices, key, order, carried)
+    stitched = {
+        "row_no": F.col("row_no") + F.col("_seam.n_before"),
+        "previous": F.coalesce("previous", "_seam.previous"),
+        "next": F.coalesce("next", "_seam.next"),
+        "n_rows": F.col("_seam.n_rows"),
+    }
+    with_seams = splittable_join(sequenced, seams, key)
+    return with_seams.withColumns(stitched).select(sequenced.columns).drop("_slice")
 
 
 def _sum_before(window: WindowSpec) -> Column:

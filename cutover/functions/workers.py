@@ -10,7 +10,7 @@ def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it.
 
     Executors then need no installed copy of this package. What the module runs in a worker
-    may only use other shipped modules and third-party packages.
+    may only use third-party packages, and functions and classes of other shipped modules.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
@@ -18,8 +18,8 @@ def ship_with_tasks(module_name: str) -> None:
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse.
 
-    Parsing costs far more than reading, so a scan that is sized by bytes can have too few
-    partitions. One that has enough is left alone.
+    Parsing costs far more than reading, so a scan of a few table files has too few
+    partitions. A scan of many is left alone.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
+    return files.repartition(cores) if len(files.inputFiles()) < cores else files

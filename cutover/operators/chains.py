@@ -3,33 +3,35 @@
 A done task ends a chain. Depth is not limited, and cycles end the search by themselves.
 """
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join, union_all
-from cutover.plans.plan import OWNER, TASK_PLACE
+from cutover.plans.plan import OWNER, TASK_PLACE, Plan
 from cutover.plans.progress import Progress
 from cutover.plans.template import Direction
-from cutover.storage.scratch import materialize, materialize_pass
+from cutover.storage.scratch import materialize
 from cutover.vocabulary import LIST_SEPARATOR, PRODUCT, READY, WAITING
 
 
 def task_waves(progress: Progress) -> DataFrame:
     """Each open task with the earliest ``wave`` it can be done in; null on or behind a cycle."""
     tasks = progress.open_tasks
-    ends = longest_chains(open_dependencies(progress))
+    layers = chain_layers(dependencies_among(progress.plan, tasks.select(*TASK_PLACE)))
+    ends = layers.groupBy("id_task").agg(*_longest())
     return tasks.join(ends, "id_task", "left").select(
-        "id_task", _status(F.col("endless").isNull()).alias("status"), _wave().alias("wave")
+        "id_task", _status(F.col("n_before").isNull()).alias("status"), _wave().alias("wave")
     )
 
 
 def critical_path(progress: Progress) -> DataFrame:
     """Per unfinished product, its longest chain of open tasks; ties go to the smallest id."""
-    tasks = progress.open_tasks.where(F.col("type_task") == PRODUCT)
-    ends = longest_chains(open_dependencies(progress), with_ids=True)
+    tasks = progress.open_tasks.select(*TASK_PLACE)
+    extended = F.concat_ws(LIST_SEPARATOR, "arrived", "prerequisite")
+    layers = chain_layers(dependencies_among(progress.plan, tasks), F.min_by(extended, "prerequisite"))
+    ends = layers.groupBy("id_task").agg(*_longest(), F.max_by("arrived", "n_before").alias("before"))
     candidate = F.struct(
         (-_wave()).alias("minus_wave"),
         "id_task",
@@ -37,7 +39,8 @@ def critical_path(progress: Progress) -> DataFrame:
     )
     # A null wave sorts lowest, so one task behind a cycle voids the product's path.
     return (
-        tasks.join(ends, "id_task", "left")
+        tasks.where(F.col("type_task") == PRODUCT)
+        .join(ends, "id_task", "left")
         .groupBy(F.col("worked_on").alias("id_product"))
         .agg(F.min(candidate).alias("last"))
         .select(
@@ -55,7 +58,8 @@ def root_blockers(progress: Progress) -> DataFrame:
     result is then shared by all those products.
     """
     tasks = progress.open_tasks
-    edges = open_dependencies(progress)
+    typed = tasks.select(*TASK_PLACE, F.col("type_task").alias("earlier_type"))
+    edges = dependencies_among(progress.plan, typed)
     held_up = edges.where((F.col("type_task") == PRODUCT) & (F.col("earlier_type") != PRODUCT))
     entries = held_up.select(
         F.col("worked_on").alias("id_product"), F.col("prerequisite").alias("origin")
@@ -76,60 +80,34 @@ def root_blockers(progress: Progress) -> DataFrame:
     )
 
 
-def open_dependencies(progress: Progress) -> DataFrame:
-    """The dependencies between two open tasks, with the dependent's owner."""
-    tasks = progress.open_tasks
-    earlier = tasks.select(
-        *TASK_PLACE,
-        F.col("id_task").alias("prerequisite"),
-        F.col("type_task").alias("earlier_type"),
-    )
-    edges = progress.plan.follow(earlier, Direction.DOWNSTREAM).drop("step")
-    return materialize(splittable_join(edges, tasks.select("id_task"), ["id_task"], "semi"))
-
-
-def longest_chains(edges: DataFrame, with_ids: bool = False) -> DataFrame:
-    """For each task that has a prerequisite in ``edges``, its longest chain of them.
+def dependencies_among(plan: Plan, tasks: DataFrame) -> DataFrame:
+    """The dependencies with both ends in ``tasks``, computed once.
 
-    ``n_before`` is the chain's length and ``before``, if asked for, its ids. Neither means
-    anything where the chain is ``endless``.
+    ``TASK_PLACE`` describes the dependent, and any further column the ``prerequisite``.
     """
-    ids = F.col("prerequisite") if with_ids else F.lit(None).cast("string")
-    longest = F.min(F.struct("prerequisite", "value"))["value"] if with_ids else ids
-    layers = chain_layers(
-        edges.select("prerequisite", "id_task", ids.alias("value")),
-        combine=longest,
-        extend=lambda before: F.concat(before, F.lit(LIST_SEPARATOR), "prerequisite"),
-    )
-    return layers.groupBy("id_task").agg(
-        F.max("n_before").alias("n_before"),
-        F.max_by("arriving", "n_before").alias("before"),
-        F.max("endless").alias("endless"),
-    )
+    edges = plan.follow(tasks.withColumn("prerequisite", F.col("id_task")), Direction.DOWNSTREAM)
+    return materialize(splittable_join(edges, tasks.select("id_task"), ["id_task"], "semi"))
 
 
-def chain_layers(
-    edges: DataFrame, combine: Column, extend: Callable[[Column], Column]
-) -> DataFrame:
-    """Carry a ``value`` along all chains of ``(prerequisite, id_task)`` edges.
+def chain_layers(edges: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """Follow all chains of ``(prerequisite, id_task)`` edges, one edge further in each pass.
 
-    A task gets one row for each length ``n_before`` of the chains that lead to it, with the
-    aggregate ``combine`` of their values as ``arriving``. ``extend`` turns what arrived at an
-    edge's prerequisite into the edge's next value. Each pass keeps only the edges that
-    continue a chain, so the work shrinks; once it does not, the rest is ``endless``.
+    A task gets one row for each length ``n_before`` of the chains that lead to it. Its column
+    ``arrived`` is the aggregate ``arrival`` over their last edges, in which ``arrived`` is that
+    of the prerequisite, or null where the chain starts. Every layer is part of the one before;
+    once they stop shrinking, what is left lies on or behind a cycle and is ``endless``.
     """
-    layers, n_previous = [], None
+    arrival = F.count("*") if arrival is None else arrival
+    last_edges, layers, n_previous = edges.withColumn("arrived", F.lit(None)), [], None
     for length in count(1):
-        layer = materialize_pass(edges.groupBy("id_task").agg(combine.alias("arriving")), length)
+        layer = materialize(last_edges.groupBy("id_task").agg(arrival.alias("arrived")))
         n_tasks = layer.count()
         endless = n_tasks == n_previous
         layers.append(layer.withColumns({"n_before": F.lit(length), "endless": F.lit(endless)}))
         if endless or n_tasks == 0:
             return union_all(layers)
-        arrived = layer.withColumnRenamed("id_task", "prerequisite")
-        onward = splittable_join(edges, arrived, ["prerequisite"])
-        onward = onward.withColumn("value", extend(F.col("arriving"))).drop("arriving")
-        edges, n_previous = materialize_pass(onward, length), n_tasks
+        reached = layer.withColumnRenamed("id_task", "prerequisite")
+        last_edges, n_previous = splittable_join(edges, reached, ["prerequisite"]), n_tasks
 
 
 def _search_upstream(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -147,6 +125,10 @@ def _search_upstream(origins: DataFrame, edges: DataFrame) -> DataFrame:
         found = found.union(frontier.withColumn("hops", F.lit(hops)))
 
 
+def _longest() -> list[Column]:
+    return [F.max(column).alias(column) for column in ("n_before", "endless")]
+
+
 def _wave() -> Column:
     return F.when(~F.col("endless").eqNullSafe(True), F.zeroifnull("n_before") + 1)
 

@@ -67,9 +67,10 @@ def second_neighbour_counts(plan: Plan, owner_type: str, hub_links: int = HUB_LI
     via_others = splittable_join(
         pairs(splittable_join(links, hubs, ["neighbour"], "anti")), hub_sets, ["worked_on"], "left"
     )
+    uncovered = splittable_join(via_others, via_hubs, ["hubs", "far"], "anti")
     counted = [
         splittable_join(hub_sets, via_hubs.groupBy("hubs").count(), ["hubs"]),
-        via_others.join(via_hubs, ["hubs", "far"], "anti").withColumn("count", F.lit(1)),
+        uncovered.withColumn("count", F.lit(1)),
     ]
     return union_all(counted).groupBy("worked_on").agg((F.sum("count") - 1).alias("n"))
 

@@ -8,7 +8,7 @@ Only owners and links are ever stored. Tasks and dependencies are several times
 and follow from those two without a shuffle and without duplicates.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,17 +110,18 @@ class Plan:
     @cached_property
     def owners(self) -> DataFrame:
         """One row per source and product, with ``n_links`` and the product's name and status."""
-        products = catalogs.with_id(self.catalog).select(
-            F.lit(PRODUCT).alias("type_task"),
-            F.col("id_product").alias("worked_on"),
-            F.struct("name_product", "status_product").alias("product"),
-        )
-        owners = (
-            union_all([products, self.neighbours])
-            .groupBy(*OWNER)
-            .agg(F.max("product").alias("product"), F.count("neighbour").alias("n_links"))
-        )
-        return materialize(owners.select(*OWNER, "product.*", "n_links"))
+
+        def link_counts(end: str) -> DataFrame:
+            return self.links.groupBy(F.col(end).alias("worked_on")).count()
+
+        products = catalogs.products(self.catalog).withColumnRenamed("id_product", "worked_on")
+        by_type = {
+            PRODUCT: products.join(link_counts("id_product").hint("merge"), "worked_on", "left"),
+            SOURCE: link_counts("source"),
+        }
+        owners = union_all(rows.withColumn("type_task", F.lit(t)) for t, rows in by_type.items())
+        n_links = F.zeroifnull("count").alias("n_links")
+        return materialize(owners.select(*OWNER, "name_product", "status_product", n_links))
 
     def owners_of_type(self, owner_type: str) -> DataFrame:
         """The sources, or the products, among ``owners``."""
@@ -144,16 +145,31 @@ class Plan:
         ``related_to`` is the label that charts group by: a product's name, or else the owner.
         """
         self.require_distinct_ids()
-        goes_by_id = (F.col("type_task") == SOURCE) | (F.col("name_product") == "")
-        related_to = F.when(goes_by_id, F.col("worked_on")).otherwise(F.col("name_product"))
-        return stamp_tasks(self.template, self.owners).select(
-            *TASK_PLACE,
-            "description",
-            related_to.alias("related_to"),
-            "n_links",
-            self._count_adjacent(Direction.UPSTREAM).alias("n_prerequisites"),
-            self._count_adjacent(Direction.DOWNSTREAM).alias("n_dependents"),
-        )
+        return self._tasks_of(self.owners)
+
+    def tasks_with_prerequisites(self) -> DataFrame:
+        """``tasks`` with ``depends_on``, the sorted array of their direct prerequisites.
+
+        That array can be as long as a source has products. It is built for the task report
+        alone; every analysis works on ``dependencies``, which has no such cell.
+        """
+        self.require_distinct_ids()
+        linked = self.neighbours.groupBy(*OWNER).agg(F.collect_list("neighbour").alias("linked"))
+
+        def steps(adjacent) -> Column:
+            ids = {
+                step.id: [earlier.id for earlier in adjacent(step, Direction.UPSTREAM)]
+                for step in self.template.task_steps
+            }
+            return look_up(F.col("step"), ids, "array<string>")
+
+        def at_linked_owners(step: Column) -> Column:
+            return F.transform(F.coalesce("linked", F.array()), lambda owner: task_id(owner, step))
+
+        within = F.transform(steps(self.template.within_owner), partial(task_id, "worked_on"))
+        across = F.flatten(F.transform(steps(self.template.across_links), at_linked_owners))
+        tasks = self._tasks_of(self.owners.join(linked.hint("merge"), list(OWNER), "left"))
+        return tasks.withColumn("depends_on", F.sort_array(F.concat(within, across))).drop("linked")
 
     @cached_property
     def dependencies(self) -> DataFrame:
@@ -208,6 +224,16 @@ class Plan:
         across = splittable_join(self.neighbours, step_on(self.template.across_links), OWNER)
         return arrive(within, "worked_on").union(arrive(across, "neighbour"))
 
+    def _tasks_of(self, owners: DataFrame) -> DataFrame:
+        goes_by_id = (F.col("type_task") == SOURCE) | (F.col("name_product") == "")
+        derived = {
+            "related_to": F.when(goes_by_id, F.col("worked_on")).otherwise(F.col("name_product")),
+            "n_prerequisites": self._count_adjacent(Direction.UPSTREAM),
+            "n_dependents": self._count_adjacent(Direction.DOWNSTREAM),
+        }
+        tasks = stamp_tasks(self.template, owners).withColumns(derived)
+        return tasks.drop("name_product", "status_product")
+
     def _count_adjacent(self, direction: Direction) -> Column:
         def count(adjacent) -> Column:
             counts = {step.id: len(adjacent(step, direction)) for step in self.template.task_steps}

@@ -65,17 +65,7 @@ class Progress:
         task that waits for a third of all products costs no more than any other.
         """
         self.prepare()
-        done = self.plan.locate(self.reported.where(is_done("reported")).select("id_task"))
-        counts = (
-            self.plan.follow(done, Direction.DOWNSTREAM)
-            .groupBy("id_task")
-            .agg(F.count("*").alias("n_done_prerequisites"))
-        )
-        return (
-            self.reported_tasks.join(counts, "id_task", "left")
-            .fillna({"n_done_prerequisites": 0})
-            .withColumn("status", report_status())
-        )
+        return self._with_status(self.plan.tasks)
 
     def on_plan(self, plan: Plan) -> "Progress":
         """The same updates laid over another plan, without reducing the log again."""
@@ -95,20 +85,24 @@ class Progress:
         return log.for_unknown_tasks(self.updates, self.plan.tasks, named=self.reported)
 
     def report(self) -> DataFrame:
-        """The task report, with ``depends_on`` as the sorted array of direct prerequisites.
+        """The task report, with ``depends_on`` as the sorted array of direct prerequisites."""
+        self.prepare()
+        return self._with_status(self.plan.tasks_with_prerequisites()).select(*REPORT_COLUMNS)
 
-        That array is as long as a source has products. It is built for this table alone;
-        every analysis works on ``tasks`` and ``plan.dependencies``, which have no such cell.
-        """
-        lists = self.plan.dependencies.groupBy("id_task").agg(
-            F.sort_array(F.collect_list("prerequisite")).alias("depends_on")
-        )
+    def _with_status(self, tasks: DataFrame) -> DataFrame:
         return (
-            self.tasks.join(lists, "id_task", "left")
-            .withColumn("depends_on", F.coalesce("depends_on", F.array()))
-            .select(*REPORT_COLUMNS)
+            tasks.join(self.reported, "id_task", "left")
+            .join(self._done_counts, "id_task", "left")
+            .fillna({"n_done_prerequisites": 0})
+            .withColumn("status", report_status())
         )
 
+    @cached_property
+    def _done_counts(self) -> DataFrame:
+        done = self.plan.locate(self.reported.where(is_done("reported")).select("id_task"))
+        dependents = self.plan.follow(done, Direction.DOWNSTREAM)
+        return dependents.groupBy("id_task").agg(F.count("*").alias("n_done_prerequisites"))
+
 
 def flat_report(report: DataFrame) -> DataFrame:
     """The task report with ``depends_on`` as one text cell, for formats without lists."""

@@ -1,8 +1,11 @@
 -- The files that hold an array of well-formed steps, with its elements.
 WITH arrays AS (
     SELECT template_id, json_extract(document, '$[*]') AS elements
-    FROM (SELECT template_id, try_cast(file_text AS JSON) AS document FROM template_files)
+    FROM (SELECT *, try_cast(file_text AS JSON) AS document FROM template_files)
     WHERE json_type(document) = 'ARRAY'
+      -- DuckDB accepts trailing commas, NaN and Infinity, which JSON does not have.
+      AND NOT regexp_matches(
+          regexp_replace(file_text, '"(\\.|[^"\\])*"', '""', 'g'), ',\s*[\]}]|nan|inf', 'i')
 ),
 malformed AS (
     SELECT template_id

@@ -10,15 +10,8 @@ from cutover.sources.schemas import TEMPLATE_FILES
 from cutover.sources.tables import require_path
 
 _TEXT_FIELDS = ("id_task", "description", "type_task")
-_DOCUMENT = (
-    "steps array<struct<id_task: variant, description: variant, type_task: variant,"
-    " depends_on: variant>>, seal string, malformed string"
-)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_STEPS = "array<struct<id_task: variant, description: variant, type_task: variant, depends_on: variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The variant types of null, text and integers; one beyond 64 bits is parsed as a decimal.
 _TEXT_OR_INTEGER = r"^(VOID|STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
@@ -44,18 +37,16 @@ def parse_files(files: DataFrame) -> DataFrame:
     A readable file holds objects whose known fields are text or integers, and a list of such
     for ``depends_on``; any of them may be null or absent.
     """
-    # Spark's parser ignores what follows a value and takes a lone object for an array. Nested
-    # in a document that ends with the text's own hash, both become errors.
+    # Spark's parser ignores what follows a value, and takes a lone object for an array. As
+    # the first of a pair whose second holds the text's own hash, both become errors.
     seal = F.md5("file_text")
-    document = F.concat(F.lit('{"steps":'), "file_text", F.lit(',"seal":"'), seal, F.lit('"}'))
-    parsed = F.col("_parsed")
-    readable = (
-        parsed.malformed.isNull() & (parsed.seal == seal) & F.forall(parsed.steps, _is_step)
-    )
+    pair = F.concat(F.lit("["), "file_text", F.lit(',[{"id_task":"'), seal, F.lit('"}]]'))
+    steps, second = F.get("_parsed", 0), F.get("_parsed", 1)
+    readable = (F.get(second.id_task, 0).try_cast("string") == seal) & F.forall(steps, _is_step)
     return (
         TEMPLATE_FILES.conform(files)
-        .withColumn("_parsed", F.from_json(document, _DOCUMENT, _STRICT_JSON))
-        .withColumn("steps", F.when(readable, F.transform(parsed.steps, _as_step)))
+        .withColumn("_parsed", F.from_json(pair, f"array<{_STEPS}>", _STRICT_JSON))
+        .withColumn("steps", F.when(readable, F.transform(steps, _as_step)))
         .drop("_parsed")
     )
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cutover.functions.workers import ship_with_tasks, spread
-from cutover.sources import xlsx
 from cutover.sources.register import SHEET_HEADERS
 from cutover.sources.schemas import CATALOG
+from cutover.sources.xlsx import read_first_sheet
 from cutover.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -111,7 +111,7 @@ def _decode_file(content: bytes | None, layout: SheetLayout) -> tuple[str, str |
     if content is None:
         return "missing", "the file was not delivered", []
     try:
-        sheet = dict(xlsx.read_first_sheet(content))
+        sheet = dict(read_first_sheet(content))
     except MemoryError:
         raise
     except Exception as error:

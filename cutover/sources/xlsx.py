@@ -6,8 +6,9 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import cache
 from string import ascii_uppercase, digits
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.sax.saxutils import escape
@@ -55,26 +56,37 @@ _FIXED_PARTS = {
 }
 
 
+class _Tags(NamedTuple):
+    """Element names, in whichever namespace a workbook uses."""
+
+    si: str
+    row: str
+    c: str
+    v: str
+    r: str
+    t: str
+
+
 def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """The rows with a value on the first tab: their number, and their cells by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _related_parts(package, "")["officeDocument"]
         parts = _related_parts(package, workbook)
         tab = ElementTree.fromstring(package.read(workbook)).find("{*}sheets/{*}sheet")
-        prefix = tab.tag.removesuffix("sheet")
+        tags = _Tags(*(tab.tag.removesuffix("sheet") + name for name in _Tags._fields))
         sheet = next(parts[value] for name, value in tab.items() if name.endswith("}id"))
         shared = []
         if "sharedStrings" in parts:
-            entries = _elements(package, parts["sharedStrings"], f"{prefix}si")
-            shared = [_rich_text(entry, prefix) for entry in entries]
+            entries = _elements(package, parts["sharedStrings"], tags.si)
+            shared = [_rich_text(entry, tags) for entry in entries]
 
-        row_no = 0
-        for row in _elements(package, sheet, f"{prefix}row"):
+        row_no, column_number = 0, cache(_column_number)
+        for row in _elements(package, sheet, tags.row):
             row_no = int(row.get("r", row_no + 1))
             cells, column_no = {}, 0
-            for cell in row.findall(f"{prefix}c"):
-                column_no = _column_number(cell.get("r", "")) or column_no + 1
-                if text := _cell_text(cell, shared, prefix):
+            for cell in row.findall(tags.c):
+                column_no = column_number(cell.get("r", "").rstrip(digits)) or column_no + 1
+                if text := _cell_text(cell, shared, tags):
                     cells[column_no] = text
             if cells:
                 yield row_no, cells
@@ -117,18 +129,18 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip(digits):
+    for letter in letters:
         number = number * 26 + ascii_uppercase.index(letter) + 1
     return number
 
 
-def _cell_text(cell: Element, shared: Sequence[str], prefix: str) -> str | None:
+def _cell_text(cell: Element, shared: Sequence[str], tags: _Tags) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(_rich_text(text, prefix) for text in cell.findall(f"{prefix}is"))
-    stored = cell.findtext(f"{prefix}v")
+        return "".join([_rich_text(child, tags) for child in cell])
+    stored = cell.findtext(tags.v)
     if not stored:
         return None
     if kind == "s":
@@ -142,10 +154,12 @@ def _cell_text(cell: Element, shared: Sequence[str], prefix: str) -> str | None:
     return _unescape(stored)
 
 
-def _rich_text(text: Element, prefix: str) -> str:
+def _rich_text(element: Element, tags: _Tags) -> str:
     """Plain text or formatted runs, without the pronunciation hints that may follow them."""
-    runs = [text, *text.findall(f"{prefix}r")]
-    return "".join(_unescape(run.findtext(f"{prefix}t", "")) for run in runs)
+    text = _unescape(element.findtext(tags.t, ""))
+    for run in element.findall(tags.r):
+        text += _unescape(run.findtext(tags.t, ""))
+    return text
 
 
 def _unescape(text: str) -> str:
@@ -156,5 +170,6 @@ def _unescape(text: str) -> str:
 
 
 def _escape(text: str) -> str:
-    writable = _TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text)
-    return escape(writable).replace("\r", "&#13;")
+    if "_x" in text or not text.isprintable():
+        text = _TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text)
+    return escape(text).replace("\r", "&#13;")

@@ -28,6 +28,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is there already."""
     file_system, location = _resolve(spark, path)

@@ -14,7 +14,8 @@ _CSV = {
 
 def write_options(file_format: str) -> dict[str, str]:
     """Writer options. CSV gets an empty field for null and a quoted one for empty text."""
-    return {"csv": _CSV, "json": {"ignoreNullFields": "false"}}.get(file_format, {})
+    options = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}.get(file_format, {})
+    return {**options, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_options(file_format: str) -> dict[str, str]:

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from cutover.functions.ordering import numbered
 from cutover.functions.workers import ship_with_tasks
-from cutover.sources import xlsx
 from cutover.sources.folders import files_in_folder
 from cutover.sources.workbooks import SheetLayout, Workbooks
+from cutover.sources.xlsx import MAX_CELL_LENGTH, MAX_SHEET_ROWS, write_sheet
 from cutover.storage import files
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_ROWS_PER_WORKBOOK = xlsx.MAX_SHEET_ROWS - 1
+MAX_ROWS_PER_WORKBOOK = MAX_SHEET_ROWS - 1
 # A table is not split below this size merely to keep more cores busy.
 MIN_ROWS_PER_WORKBOOK = 10_000
 
@@ -48,7 +48,7 @@ def write_workbooks(
     """
     spark, folder = output.spark, output.path(name)
     columns = rows.columns
-    cells = [F.left(F.col(c).cast("string"), F.lit(xlsx.MAX_CELL_LENGTH)) for c in columns]
+    cells = [F.left(F.col(c).cast("string"), F.lit(MAX_CELL_LENGTH)) for c in columns]
     rows = materialize(rows.select(*order, F.array(*cells).alias("cells")))
     n_rows = rows.count()
     n_workbooks = max(
@@ -90,6 +90,6 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     for number, sheet in groupby(rows, key=itemgetter(0)):
         unfinished, path = f"{root}/.{uuid.uuid4().hex}", f"{root}/{_FILE_NAME.format(number)}"
         with file_system.open_output_stream(unfinished) as stream:
-            xlsx.write_sheet(stream, map(itemgetter(1), sheet))
+            write_sheet(stream, map(itemgetter(1), sheet))
         file_system.move(unfinished, path)
         yield pa.record_batch({"file_path": [path]})

@@ -8,7 +8,7 @@ from cutover.plans.plan import OWNER, require_distinct_ids, stamp_tasks
 from cutover.plans.template import Template
 from cutover.storage import files
 from cutover.storage.outputs import Output
-from cutover.streaming.running import RunningJob, start
+from cutover.streaming.running import RunningJob, for_each_increment, start
 from cutover.vocabulary import PRODUCT, SOURCE
 
 
@@ -17,22 +17,42 @@ def catalog_tasks(
 ) -> RunningJob:
     """Append the tasks of each source and product to ``tasks`` the first time it is named.
 
-    The state holds one key per owner, not per task, and the file sink writes exactly once.
+    Every increment has a partition of its own, so repeating one after a stop doubles nothing.
     Rows without an id go to quarantine.
     """
-    products = catalogs.with_id(catalog).select(F.lit(PRODUCT), "id_product")
-    sources = catalogs.listings(catalog).select(F.lit(SOURCE), "source")
-    owners = products.union(sources).toDF(*OWNER).dropDuplicates()
-    tasks = stamp_tasks(template, owners).select("id_task", "description", *OWNER)
-    tables = {"tasks": tasks, "quarantine/catalog_rows": catalogs.without_id(catalog)}
+    tasks = stamp_tasks(template, _new_owners(catalog)).select("id_task", "description", *OWNER)
+    set_aside = catalogs.without_id(catalog).writeStream.format("parquet")
+    set_aside = set_aside.option("path", output.path("quarantine/catalog_rows"))
 
-    def append(name: str, rows: DataFrame):
-        writer = rows.writeStream.format("parquet").option("path", output.path(name))
-        return start(writer, output, name, interval)
+    def append(new_tasks: DataFrame, increment: str) -> None:
+        output.write(f"tasks/delivery={increment}", new_tasks)
 
     def read() -> DataFrame:
         stored = output.spark.read.schema(tasks.schema).parquet(files.literal(output.path("tasks")))
         require_distinct_ids(template, stored)
-        return stored
+        return stored.select(tasks.columns)
+
+    files.create_folder(output.spark, output.path("tasks"))
+    queries = [
+        for_each_increment(tasks, append, output, "tasks", interval),
+        start(set_aside, output, "quarantine", interval),
+    ]
+    return RunningJob(queries, read)
+
 
-    return RunningJob([append(name, rows) for name, rows in tables.items()], read)
+def _new_owners(catalog: DataFrame) -> DataFrame:
+    """The owners that each increment is the first to name; the state has one key per owner.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregate reduces a widely used source before the
+    shuffle. On a stream the current timestamp is that of the increment, also when it is repeated.
+    """
+    products = catalogs.with_id(catalog).select(F.lit(PRODUCT), "id_product")
+    sources = catalogs.listings(catalog).select(F.lit(SOURCE), "source")
+    return (
+        products.union(sources)
+        .toDF(*OWNER)
+        .withColumn("named_at", F.current_timestamp())
+        .groupBy(*OWNER)
+        .agg(F.min("named_at").alias("first_named"))
+        .where(F.col("first_named") == F.current_timestamp())
+    )

@@ -53,7 +53,7 @@ def replay(
     spark = table.sparkSession
     if not files.exists(spark, f"{folder}/_SUCCESS"):
         rows = schema.conform(table).select(*schema.columns)
-        increment = F.pmod(F.xxhash64(*rows.columns), F.lit(increments))
-        rows.withColumn("increment", increment).write.parquet(folder, "append", "increment")
-    n_files = len(files.matching(spark, folder, "increment=*/*.parquet"))
+        rows_per_file = math.ceil(rows.count() / (2 * increments))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    n_files = len(files.matching(spark, folder, "*.parquet"))
     return watch_table(spark, folder, schema, math.ceil(n_files / increments) or 1)

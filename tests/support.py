@@ -2,14 +2,17 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from cutover.queries.statements import statement
+from cutover.storage import files
 
 
 def run_statement(name: str, data_dir: Path | str) -> pa.Table:
@@ -40,15 +43,38 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns of the same types, and the same rows equally often."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    found, wanted = Counter(map(_frozen, tuples(actual))), Counter(map(_frozen, tuples(expected)))
+    assert _columns(actual) == _columns(expected)
+    found, wanted = _counted(actual), _counted(expected)
     surplus, lacking = in_order((found - wanted).elements()), in_order((wanted - found).elements())
     same = len(surplus) == len(lacking) and all(map(_close, surplus, lacking))
     assert same, f"{len(surplus)} surplus {surplus[:3]}; {len(lacking)} lacking {lacking[:3]}"
 
 
-def _frozen(row: tuple) -> tuple:
-    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+@contextmanager
+def stopping_before_commit(label: str) -> Iterator[None]:
+    """Make the enclosed job die after it has written, but not committed, the delivery ``label``."""
+    create_marker = files.create_marker
+
+    def create_or_die(spark, path: str) -> None:
+        if f"-{label}/" in path:
+            raise RuntimeError("stopped by the test")
+        create_marker(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
+        patch.setattr(files, "create_marker", create_or_die)
+        yield
+
+
+def _counted(table: pa.Table) -> Counter:
+    columns = [
+        map(repr, column.to_pylist()) if pa.types.is_nested(column.type) else column.to_pylist()
+        for column in table.columns
+    ]
+    return Counter(zip(*columns))
+
+
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}".replace(" not null", "") for field in table.schema]
 
 
 def _close(left: tuple, right: tuple) -> bool:
