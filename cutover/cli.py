@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", type=Path, help="TOML file with any of the settings below")
     run.add_argument("--catalog", help="table, .xlsx file or <folder>/*.xlsx")
     run.add_argument("--template", help="table or .json file")
-    run.add_argument("--statuses", nargs="*", help="tables, .xlsx files in order, or <folder>/*.xlsx")
+    run.add_argument("--statuses", nargs="*", help="tables, .xlsx files or <folder>/*.xlsx")
     run.add_argument("--output", help="folder for the results")
     run.add_argument("--inspect-product", help="id of the product to draw on its own")
     run.add_argument("--workbooks", action="store_true", help="also write the report as .xlsx")

@@ -12,10 +12,9 @@ from cutover.functions.constants import look_up
 from cutover.functions.dates import SECONDS_PER_DAY, SPRINT_DAYS, moment, seconds_between
 from cutover.functions.statuses import is_done
 from cutover.operators import sprints
-from cutover.operators.chains import chain_layers, dependencies_among
+from cutover.operators.chains import chain_layers
 from cutover.plans.plan import TASK_PLACE
 from cutover.plans.progress import Progress
-from cutover.plans.template import Direction
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import COMMITTED, PRODUCT
 
@@ -32,13 +31,13 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     plan = progress.plan
     first, last = progress.updates.agg(F.min("reported_at"), F.max("reported_at")).first()
     now = moment(last)
-    tasks = materialize(
-        progress.reported_tasks.join(sprints.commitments(progress.updates), "id_task", "left")
-    )
+    tasks = progress.reported_tasks.select(*TASK_PLACE, "n_prerequisites", "reported")
+    tasks = materialize(tasks.join(sprints.commitments(progress.updates), "id_task", "left"))
     remaining = _remaining_days(step_durations(progress, tasks, moment(first)), now)
     open_tasks = tasks.where(~is_done("reported")).select(*TASK_PLACE, remaining.alias("days"))
+    last_arrival = F.max(F.zeroifnull("arrived") + F.col("days"))
     waits = (
-        chain_layers(dependencies_among(plan, open_tasks), F.max(F.zeroifnull("arrived") + F.col("days")))
+        chain_layers(plan.dependencies_among(open_tasks), last_arrival)
         .groupBy("id_task")
         .agg(F.max("arrived").alias("wait"), F.max("endless").alias("endless"))
     )
@@ -66,7 +65,7 @@ def step_durations(progress: Progress, tasks: DataFrame, outset: Column) -> Data
     """The mean ``idle`` and ``work`` days per step; a first step is idle from the ``outset``."""
     ends = tasks.where(F.col("ended_at").isNotNull()).select(*TASK_PLACE, "ended_at")
     releases = (
-        progress.plan.follow(ends, Direction.DOWNSTREAM)
+        progress.plan.follow(ends)
         .groupBy("id_task")
         .agg(F.max("ended_at").alias("released_at"), F.count("*").alias("n_ended"))
     )
@@ -91,7 +90,8 @@ def _remaining_days(durations: DataFrame, now: Column) -> Column:
     work = F.coalesce(usual.work, F.lit(SPRINT_DAYS))
     rest = work - F.zeroifnull(_days_between(F.col("started_at"), now))
     in_work = F.greatest(rest, work * MIN_REMAINING_SHARE)
-    return F.when(F.col("reported") == COMMITTED, in_work).otherwise(F.zeroifnull(usual.idle) + work)
+    not_begun = F.zeroifnull(usual.idle) + work
+    return F.when(F.col("reported") == COMMITTED, in_work).otherwise(not_begun)
 
 
 def _days_between(start: Column, end: Column) -> Column:

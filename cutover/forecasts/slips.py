@@ -87,7 +87,8 @@ def predict_slips(
     commitments = materialize(described_commitments(plan, updates, now))
     model = SlipModel.fit(commitments.where(started_at + days(SPRINT_DAYS) <= cutoff))
     model.save(output)
-    return model.score(commitments.where(started_at > cutoff)).select("id_task", "slipped", "p_slip")
+    recent = commitments.where(started_at > cutoff)
+    return model.score(recent).select("id_task", "slipped", "p_slip")
 
 
 def described_commitments(plan: Plan, updates: DataFrame, now: Column) -> DataFrame:
@@ -113,15 +114,17 @@ def owner_traits(plan: Plan) -> DataFrame:
         .groupBy("source")
         .agg(F.max(F.struct("count", "scrum_team"))["scrum_team"].alias("scrum_team"))
     )
-    traits = union_all(
-        rows.withColumnRenamed(name, "worked_on").withColumn("type_task", F.lit(owner_type))
-        for rows, name, owner_type in ((products, "id_product", PRODUCT), (sources, "source", SOURCE))
+    traits = (
+        products.select(F.lit(PRODUCT), "*")
+        .union(sources.select(F.lit(SOURCE), "*", F.lit(None)))
+        .toDF(*OWNER, "scrum_team", "in_external_delivery")
     )
     return plan.owners.select(*OWNER, "n_links").join(traits, list(OWNER), "left")
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12).transform(rows)
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
+    return hasher.transform(rows)
 
 
 def _log_odds(regression: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

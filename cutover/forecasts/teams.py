@@ -27,7 +27,7 @@ def team_finish_forecast(plan: Plan, updates: DataFrame, weeks: int = PACE_WEEKS
     this_week = week_start(moment(log.last_reported_at(updates)))
     weeks_ago = (F.datediff(this_week, week_start(F.col("first_done"))) / 7).cast("bigint")
     week = F.greatest(weeks - 1 - weeks_ago, F.lit(0))
-    weeks_left = F.when(F.col("n_open") == 0, 0.0).otherwise(F.try_divide("n_open", "tasks_per_week"))
+    at_this_pace = F.try_divide("n_open", "tasks_per_week")
     return (
         stamp_tasks(plan.template, plan.teams)
         .join(history.withColumnRenamed("task", "id_task"), "id_task", "left")
@@ -36,5 +36,5 @@ def team_finish_forecast(plan: Plan, updates: DataFrame, weeks: int = PACE_WEEKS
             F.count_if(~is_done("reported")).alias("n_open"),
             (F.sum(6 * week * (weeks - week)) / (weeks**3 - weeks)).alias("tasks_per_week"),
         )
-        .withColumn("weeks_left", weeks_left)
+        .withColumn("weeks_left", F.when(F.col("n_open") == 0, 0.0).otherwise(at_this_pace))
     )

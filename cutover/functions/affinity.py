@@ -33,7 +33,8 @@ def line_up(
     """
     vertices, merges = volumes.select("vertex"), []
     for pass_no in count(1):
-        edges = materialize_pass(edges.groupBy("a", "b").agg(F.sum("weight").alias("weight")), pass_no)
+        summed = edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        edges = materialize_pass(summed, pass_no)
         ties = _ties(edges, volumes)
         if edges.count() <= max_remainder:
             break
@@ -69,9 +70,9 @@ def _closest_neighbours(ties: DataFrame) -> DataFrame:
     choices = materialize(ties.groupBy("vertex").agg(F.max_by("other", affinity).alias("label")))
     # Two that choose each other would only swap names, so both take the smaller one.
     mutual = F.col("onward") == F.col("vertex")
-    parents = splittable_join(choices, choices.toDF("label", "onward"), ["label"]).select(
-        "vertex", F.when(mutual, F.least("vertex", "label")).otherwise(F.col("label")).alias("label")
-    )
+    parent = F.when(mutual, F.least("vertex", "label")).otherwise(F.col("label"))
+    with_onward = splittable_join(choices, choices.toDF("label", "onward"), ["label"])
+    parents = with_onward.select("vertex", parent.alias("label"))
     return relabel(parents, "label", parents)
 
 

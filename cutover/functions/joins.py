@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cutover.storage.scratch import materialize
 
@@ -33,17 +34,21 @@ def splittable_join(
     return left.join(right, ["_digest", *on], how).drop("_digest")
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialise ``rows``, measure them, and mark them for broadcast only if they fit.
+def hint_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are cheap to read again, and mark them for broadcast only if they fit.
 
-    This spares the other side of a join its shuffle when ``rows`` is usually, but not
-    always, small.
+    Adaptive execution learns that a side is small only after shuffling both. This spares the
+    other side that shuffle; rows that do not fit are joined as usual.
     """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = stored.agg(F.sum(_width(F.struct("*"), stored.schema))).first()[0]
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``hint_if_small`` for rows that have yet to be computed."""
+    return hint_if_small(materialize(rows), max_bytes)
+
+
 def tiled_join(
     rows: DataFrame,
     other: DataFrame,
@@ -70,3 +75,14 @@ def tiled_join(
     )
     tiled = splittable_join(left.drop("_n"), right.drop("_n").hint("merge"), [*on, "_tile"])
     return tiled.drop("_tile")
+
+
+def _width(value: Column, data_type: T.DataType) -> Column:
+    """About how many bytes a value takes in a row."""
+    if isinstance(data_type, T.StructType):
+        return sum(_width(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType | T.MapType):
+        return _width(F.to_json(value), T.StringType())
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint") + 16
+    return F.lit(8)

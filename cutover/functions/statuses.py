@@ -35,6 +35,12 @@ def report_status() -> Column:
     return F.coalesce(status_or_ready(), F.lit(WAITING))
 
 
+def open_task_status(unblocked: Column) -> Column:
+    """``report_status`` from the other side: given whether no prerequisite is open."""
+    can_start = (F.col("n_prerequisites") > 0) & unblocked
+    return F.coalesce("reported", F.when(can_start, READY).otherwise(WAITING))
+
+
 def status_order() -> list[Column]:
     """Sort keys for ``status``: the standard words in display order, then all others."""
     places = {status: place for place, status in enumerate(STATUSES)}

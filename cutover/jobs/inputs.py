@@ -51,19 +51,18 @@ def read_progress(locations: Locations, output: Output) -> Progress:
 
     catalog_files = _workbooks(spark, [locations.catalog], CATALOG_SHEET.file_key)
     status_files = _workbooks(spark, locations.statuses, STATUS_SHEET.file_key)
+    status_tables = locations.statuses if status_files is None else ()
+    updates = [read_table(spark, path, UPDATES) for path in status_tables]
     if catalog_files is None:
         catalog = read_table(spark, locations.catalog, CATALOG)
-    if status_files is None:
-        tables = [read_table(spark, path, UPDATES) for path in locations.statuses]
-        updates = union_all(tables or [constant_rows(spark, [], **UPDATES.columns)])
-
-    if catalog_files is not None:
+    else:
         catalog = landing.land_catalog_workbooks(catalog_files, output / "landed")
         if catalog.isEmpty():
             raise InputError(f"{locations.catalog} holds no usable catalogue workbook")
     if status_files is not None:
-        updates = landing.land_status_workbooks(status_files, output / "landed")
-    return Progress(Plan(catalog, template), updates)
+        updates = [landing.land_status_workbooks(status_files, output / "landed")]
+    no_updates = constant_rows(spark, [], **UPDATES.columns)
+    return Progress(Plan(catalog, template), union_all(updates or [no_updates]))
 
 
 def _workbooks(spark: SparkSession, paths: Sequence[str], number: str) -> DataFrame | None:

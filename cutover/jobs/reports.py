@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant_rows
 from cutover.functions.joins import union_all
@@ -16,11 +15,14 @@ from cutover.plans.plan import OWNER, Plan
 from cutover.plans.progress import Progress, flat_report
 from cutover.plans.template import Direction, Template
 from cutover.session import concurrently
+from cutover.sources.xlsx import MAX_CELL_LENGTH
 from cutover.storage.exports import write_graph, write_graphs_by_root
 from cutover.storage.outputs import Output
 from cutover.storage.workbook_export import write_workbooks
 
 WORKBOOKS = "task_workbooks"
+# An id and its separator take two characters at least, so a cell shows no more ids than this.
+IDS_PER_CELL = MAX_CELL_LENGTH // 2 + 1
 
 
 def run_reports(progress: Progress, output: Output, inspect_product: str | None) -> DataFrame:
@@ -31,7 +33,6 @@ def run_reports(progress: Progress, output: Output, inspect_product: str | None)
     """
     plan, spark = progress.plan, output.spark
     names = constant_rows(spark, [(inspect_product,)], root="string").dropna()
-    progress.prepare()
     _, roots, settled = concurrently(
         spark,
         lambda: screen_inputs(progress, output),
@@ -77,7 +78,6 @@ def write_lineage_views(
     progress: Progress, names: DataFrame, direction: Direction, output: Output
 ) -> Graph:
     """Write the view of each requested ``root`` name; unmatched names go to quarantine."""
-    progress.prepare()
     roots = _match_roots(progress.plan, names, output)
     return write_graphs_by_root(output, views.lineage_view(progress, roots, direction))
 
@@ -105,5 +105,6 @@ def workbook_report(
 
 def _match_roots(plan: Plan, names: DataFrame, output: Output) -> DataFrame:
     roots = lineage.find_roots(plan, names)
-    output.quarantine("unmatched_names", names.select("root").distinct().join(roots, "root", "anti"))
+    unmatched = names.select("root").distinct().join(roots, "root", "anti")
+    output.quarantine("unmatched_names", unmatched)
     return roots

@@ -9,7 +9,6 @@ from cutover.plans import catalog as catalogs
 from cutover.sources.schemas import CATALOG
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.storage.stored_table import StoredTable
 
 
 class StoredCatalog:
@@ -17,7 +16,7 @@ class StoredCatalog:
 
     def __init__(self, output: Output):
         self.output = output
-        self.table = StoredTable(output.spark, output.path("catalog"), CATALOG.ddl, ["id_product"])
+        self.table = output.stored_table("catalog", CATALOG.ddl, ["id_product"])
 
     def initialize(self, catalog: DataFrame) -> None:
         """Store the first catalogue, unless an earlier run did."""

@@ -30,7 +30,6 @@ def validate_inputs(plan: Plan, updates: DataFrame, output: Output) -> DataFrame
 def screen_inputs(progress: Progress, output: Output) -> None:
     """Quarantine the rows that a plan cannot use, and report defects in its structure."""
     plan = progress.plan
-    progress.prepare()
     concurrently(
         plan.spark,
         lambda: output.quarantine("catalog_rows", catalogs.without_id(plan.catalog)),

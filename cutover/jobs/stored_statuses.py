@@ -7,16 +7,15 @@ same however the log is divided, in whichever order it arrives, and however ofte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import broadcast_if_small, hint_if_small
 from cutover.functions.statuses import done_change, report_status
 from cutover.plans import updates as log
 from cutover.plans.plan import TASK_PLACE, Plan
 from cutover.plans.progress import Progress
-from cutover.plans.template import Direction
 from cutover.plans.updates import POSITION
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.storage.stored_table import StoredTable
 from cutover.vocabulary import WAITING
 
 _STATUS_SCHEMA = "id_task string, status string, batch_seq bigint, row_seq bigint"
@@ -41,9 +40,9 @@ class StoredStatuses:
     """Every task of a plan with its last reported status; nothing is derived."""
 
     def __init__(self, plan: Plan, output: Output):
-        self.plan = plan
+        self.plan = plan.materialized
         self.output = output
-        self.table = StoredTable(plan.spark, output.path("statuses"), _STATUS_SCHEMA, ["id_task"])
+        self.table = output.stored_table("statuses", _STATUS_SCHEMA, ["id_task"])
 
     def initialize(self) -> None:
         """Store the tasks without statuses, unless an earlier run did."""
@@ -55,8 +54,8 @@ class StoredStatuses:
         if self.table.has(name):
             return
         delivery = Progress(self.plan, updates)
-        last = delivery.reported.withColumnRenamed("reported", "status")
         _quarantine_unknown(delivery, self.output, name)
+        last = hint_if_small(delivery.reported).withColumnRenamed("reported", "status")
         self.table.upsert(later_than_stored(last, self.table.read(), "id_task", "inner"), name)
 
 
@@ -68,9 +67,9 @@ class StoredReport:
     """
 
     def __init__(self, plan: Plan, output: Output):
-        self.plan = plan
+        self.plan = plan.materialized
         self.output = output
-        self.table = StoredTable(plan.spark, output.path("report"), _REPORT_SCHEMA, ["id_task"])
+        self.table = output.stored_table("report", _REPORT_SCHEMA, ["id_task"])
 
     def initialize(self, updates: DataFrame | None = None) -> None:
         """Store the report over the updates so far, unless an earlier run did."""
@@ -88,7 +87,6 @@ class StoredReport:
         ``cause`` tells whether the task's own report changed, or only a prerequisite's.
         """
         delivery = Progress(self.plan, updates)
-        delivery.prepare()
         touched, _ = concurrently(
             self.plan.spark,
             lambda: materialize(self._touched_tasks(delivery.reported)),
@@ -100,22 +98,20 @@ class StoredReport:
         )
 
     def _touched_tasks(self, reported: DataFrame) -> DataFrame:
+        """As long as the delivery is small, the table and the links are scanned, not shuffled."""
         stored = self.table.read()
         report_columns = ("reported", *POSITION)
+        before = stored.withColumnRenamed("reported", "before")
         winners = materialize(
-            later_than_stored(
-                reported, stored.withColumnRenamed("reported", "before"), "id_task", "inner"
-            ).select(
+            later_than_stored(hint_if_small(reported), before, "id_task", "inner").select(
                 *TASK_PLACE,
                 F.struct(*report_columns).alias("report"),
                 done_change("before", "reported").alias("change"),
             )
         )
-        flipped = winners.where(F.col("change") != 0).drop("report")
-        nudges = self.plan.follow(flipped, Direction.DOWNSTREAM)
-        news = winners.select("id_task", "report").join(
-            nudges.groupBy("id_task").agg(F.sum("change").alias("change")), "id_task", "full"
-        )
+        flipped = hint_if_small(winners.where(F.col("change") != 0).drop("report"))
+        nudges = self.plan.follow(flipped).groupBy("id_task").agg(F.sum("change").alias("change"))
+        news = winners.select("id_task", "report").join(nudges, "id_task", "full")
         report = F.coalesce("report", F.struct(*report_columns))
         same_report = report["reported"].eqNullSafe(F.col("reported"))
         updated = {
@@ -124,7 +120,8 @@ class StoredReport:
             "old_status": F.col("status"),
             "cause": F.when(same_report, "derived").otherwise("reported"),
         }
-        return stored.join(news, "id_task").withColumns(updated).withColumn("status", report_status())
+        touched = stored.join(broadcast_if_small(news), "id_task")
+        return touched.withColumns(updated).withColumn("status", report_status())
 
 
 def _quarantine_unknown(delivery: Progress, output: Output, name: str) -> None:

@@ -1,14 +1,18 @@
-"""What can start, what cannot, and why, going by direct prerequisites."""
+"""What can start, what cannot, and why, going by direct prerequisites.
+
+Only open tasks matter here, so these get cheaper as the move goes on.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join
 from cutover.functions.ordering import rank_by_count
+from cutover.functions.statuses import open_task_status
 from cutover.plans.plan import OWNER, TASK_PLACE
 from cutover.plans.progress import Progress
-from cutover.plans.template import Direction
-from cutover.vocabulary import COMMITTED, DONE, PRODUCT, READY, WAITING
+from cutover.storage.scratch import materialize
+from cutover.vocabulary import COMMITTED, DONE, PRODUCT, READY
 
 
 def ready_tasks(progress: Progress) -> DataFrame:
@@ -26,20 +30,16 @@ def ready_tasks(progress: Progress) -> DataFrame:
 
 def task_blockers(progress: Progress) -> DataFrame:
     """Each open task that has open prerequisites, with their number and the first of them."""
-    return _blocked(progress).select(
-        "id_task",
-        F.coalesce("reported", F.lit(WAITING)).alias("status"),
-        "n_prerequisites",
-        "n_open",
-        "n_committed",
-        "first_blocker",
+    blocked = _with_blockers(progress).where(F.col("n_open") > 0)
+    return blocked.select(
+        "id_task", "status", "n_prerequisites", "n_open", "n_committed", "first_blocker"
     )
 
 
 def unlock_ranking(progress: Progress) -> DataFrame:
     """Open tasks, ranked by how many unreported tasks wait for them and for nothing else."""
-    progress = progress.materialized()
-    unlocked = _blocked(progress).where(
+    tasks = materialize(_with_blockers(progress))
+    unlocked = tasks.where(
         F.col("reported").isNull()
         & (F.col("n_open") == 1)
         & (F.col("first_blocker") != F.col("id_task"))
@@ -53,22 +53,21 @@ def unlock_ranking(progress: Progress) -> DataFrame:
             F.count_if(F.col("type_task") == PRODUCT).alias("n_products"),
         )
     )
-    unlocking = progress.tasks.select("id_task", "status").join(counts, "id_task")
+    unlocking = tasks.select("id_task", "status").join(counts, "id_task")
     return rank_by_count(unlocking, "n_unlocked", "unlock_rank")
 
 
 def out_of_order_tasks(progress: Progress) -> DataFrame:
     """Pairs of a task and a direct prerequisite that it is reported to be ahead of."""
-    progress = progress.materialized()
-    unfinished = progress.tasks.where(F.col("status") != DONE).select(
+    unfinished = _with_blockers(progress).select(
         *TASK_PLACE,
         F.col("id_task").alias("prerequisite"),
         F.col("status").alias("prerequisite_status"),
     )
-    advanced = progress.tasks.where(F.col("reported").isin(DONE, READY, COMMITTED))
+    advanced = progress.reported.where(F.col("reported").isin(DONE, READY, COMMITTED))
     pairs = splittable_join(
-        progress.plan.follow(unfinished, Direction.DOWNSTREAM),
-        advanced.select("id_task", "status"),
+        progress.plan.follow(materialize(unfinished)),
+        advanced.select("id_task", F.col("reported").alias("status")),
         ["id_task"],
     )
     same_sprint = (F.col("status") == COMMITTED) & (F.col("prerequisite_status") == COMMITTED)
@@ -77,12 +76,11 @@ def out_of_order_tasks(progress: Progress) -> DataFrame:
     )
 
 
-def _blocked(progress: Progress) -> DataFrame:
-    blockers = progress.open_tasks.select(
-        *TASK_PLACE, "reported", F.col("id_task").alias("blocker")
-    )
+def _with_blockers(progress: Progress) -> DataFrame:
+    """The open tasks with their ``status`` and a summary of their open prerequisites, if any."""
+    tasks = progress.open_tasks
     counts = (
-        progress.plan.follow(blockers, Direction.DOWNSTREAM)
+        progress.plan.follow(tasks.withColumn("blocker", F.col("id_task")))
         .groupBy("id_task")
         .agg(
             F.count("*").alias("n_open"),
@@ -90,4 +88,5 @@ def _blocked(progress: Progress) -> DataFrame:
             F.min("blocker").alias("first_blocker"),
         )
     )
-    return progress.open_tasks.join(counts, "id_task")
+    status = open_task_status(F.col("n_open").isNull())
+    return tasks.join(counts, "id_task", "left").withColumn("status", status)

@@ -7,7 +7,6 @@ from cutover.functions.joins import splittable_join, union_all
 from cutover.plans import catalog as catalogs
 from cutover.plans.plan import OWNER, Plan, stamp_dependencies
 from cutover.plans.progress import Progress
-from cutover.session import concurrently
 from cutover.sources.schemas import CATALOG
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
@@ -15,14 +14,14 @@ INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 def merged_catalog(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The catalogue in which each delivered product's rows replace all of its stored ones."""
-    kept = splittable_join(stored, delivery.select("id_product").distinct(), ["id_product"], "anti")
+    kept = splittable_join(stored, _ids(delivery), ["id_product"], "anti")
     return catalogs.with_id(union_all([kept, delivery]))
 
 
 def delivery_outcomes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered product, whether it is new, has other rows than before, or the same."""
     delivered = catalogs.with_id(delivery)
-    known = splittable_join(stored, delivered.select("id_product").distinct(), ["id_product"], "semi")
+    known = splittable_join(stored, _ids(delivered), ["id_product"], "semi")
     sides = [known.withColumn("stored", F.lit(True)), delivered.withColumn("stored", F.lit(False))]
     outcome = (
         F.when(~F.bool_or("in_stored"), INSERTED)
@@ -39,10 +38,9 @@ def delivery_outcomes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def change_impact(old: Progress, delivery: DataFrame) -> DataFrame:
-    """The tasks that merging ``delivery`` would add, remove, rename, rewire or give a new status."""
+    """The tasks that ``delivery`` would add, remove, rename, rewire or give a new status."""
     new_plan = Plan(merged_catalog(old.plan.catalog, delivery), old.plan.template)
-    concurrently(new_plan.spark, old.prepare, lambda: new_plan.tasks)
-    new = old.on_plan(new_plan)
+    new = Progress(new_plan, old.updates, old.reported)
 
     def side(progress: Progress, prefix: str) -> DataFrame:
         tasks = progress.tasks.select("id_task", "status", "related_to")
@@ -50,13 +48,15 @@ def change_impact(old: Progress, delivery: DataFrame) -> DataFrame:
 
     old_status, new_status = F.col("old_status"), F.col("new_status")
     outcome = (
-        F.when(old_status.isNull(), "added").when(new_status.isNull(), "removed").otherwise("changed")
+        F.when(old_status.isNull(), "added")
+        .when(new_status.isNull(), "removed")
+        .otherwise("changed")
     )
     renamed = (outcome == "changed") & ~F.col("old_name").eqNullSafe(F.col("new_name"))
     return (
         side(old, "old")
         .join(side(new, "new"), "id_task", "full")
-        .join(_rewiring(old.plan, new_plan), "id_task", "left")
+        .join(_rewiring(old.plan, new.plan), "id_task", "left")
         .where(renamed | ~old_status.eqNullSafe(new_status) | F.col("n_gained").isNotNull())
         .select(
             "id_task",
@@ -70,6 +70,10 @@ def change_impact(old: Progress, delivery: DataFrame) -> DataFrame:
     )
 
 
+def _ids(catalog: DataFrame) -> DataFrame:
+    return catalog.select("id_product").distinct()
+
+
 def _rewiring(old: Plan, new: Plan) -> DataFrame:
     """Prerequisites gained and lost per task, from the owners and links that differ."""
 

@@ -9,29 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join, union_all
-from cutover.plans.plan import OWNER, TASK_PLACE, Plan
+from cutover.functions.statuses import open_task_status
+from cutover.plans.plan import OWNER, TASK_PLACE
 from cutover.plans.progress import Progress
-from cutover.plans.template import Direction
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import LIST_SEPARATOR, PRODUCT, READY, WAITING
+from cutover.vocabulary import LIST_SEPARATOR, PRODUCT
 
 
 def task_waves(progress: Progress) -> DataFrame:
     """Each open task with the earliest ``wave`` it can be done in; null on or behind a cycle."""
     tasks = progress.open_tasks
-    layers = chain_layers(dependencies_among(progress.plan, tasks.select(*TASK_PLACE)))
+    layers = chain_layers(progress.plan.dependencies_among(tasks.select(*TASK_PLACE)))
     ends = layers.groupBy("id_task").agg(*_longest())
-    return tasks.join(ends, "id_task", "left").select(
-        "id_task", _status(F.col("n_before").isNull()).alias("status"), _wave().alias("wave")
-    )
+    status = open_task_status(F.col("n_before").isNull()).alias("status")
+    return tasks.join(ends, "id_task", "left").select("id_task", status, _wave().alias("wave"))
 
 
 def critical_path(progress: Progress) -> DataFrame:
     """Per unfinished product, its longest chain of open tasks; ties go to the smallest id."""
     tasks = progress.open_tasks.select(*TASK_PLACE)
-    extended = F.concat_ws(LIST_SEPARATOR, "arrived", "prerequisite")
-    layers = chain_layers(dependencies_among(progress.plan, tasks), F.min_by(extended, "prerequisite"))
-    ends = layers.groupBy("id_task").agg(*_longest(), F.max_by("arrived", "n_before").alias("before"))
+    via_smallest = F.min_by(F.concat_ws(LIST_SEPARATOR, "arrived", "prerequisite"), "prerequisite")
+    ends = (
+        chain_layers(progress.plan.dependencies_among(tasks), via_smallest)
+        .groupBy("id_task")
+        .agg(*_longest(), F.max_by("arrived", "n_before").alias("before"))
+    )
     candidate = F.struct(
         (-_wave()).alias("minus_wave"),
         "id_task",
@@ -59,14 +61,14 @@ def root_blockers(progress: Progress) -> DataFrame:
     """
     tasks = progress.open_tasks
     typed = tasks.select(*TASK_PLACE, F.col("type_task").alias("earlier_type"))
-    edges = dependencies_among(progress.plan, typed)
+    edges = materialize(progress.plan.dependencies_among(typed))
     held_up = edges.where((F.col("type_task") == PRODUCT) & (F.col("earlier_type") != PRODUCT))
     entries = held_up.select(
         F.col("worked_on").alias("id_product"), F.col("prerequisite").alias("origin")
     )
     behind = _search_upstream(entries.select("origin").distinct(), edges)
     roots = tasks.join(edges.select("id_task").distinct(), "id_task", "anti").select(
-        "id_task", *OWNER, _status(F.lit(True)).alias("status")
+        "id_task", *OWNER, open_task_status(F.lit(True)).alias("status")
     )
     roots = materialize(roots)
     own = roots.where(F.col("type_task") == PRODUCT).withColumns(
@@ -80,15 +82,6 @@ def root_blockers(progress: Progress) -> DataFrame:
     )
 
 
-def dependencies_among(plan: Plan, tasks: DataFrame) -> DataFrame:
-    """The dependencies with both ends in ``tasks``, computed once.
-
-    ``TASK_PLACE`` describes the dependent, and any further column the ``prerequisite``.
-    """
-    edges = plan.follow(tasks.withColumn("prerequisite", F.col("id_task")), Direction.DOWNSTREAM)
-    return materialize(splittable_join(edges, tasks.select("id_task"), ["id_task"], "semi"))
-
-
 def chain_layers(edges: DataFrame, arrival: Column | None = None) -> DataFrame:
     """Follow all chains of ``(prerequisite, id_task)`` edges, one edge further in each pass.
 
@@ -98,6 +91,7 @@ def chain_layers(edges: DataFrame, arrival: Column | None = None) -> DataFrame:
     once they stop shrinking, what is left lies on or behind a cycle and is ``endless``.
     """
     arrival = F.count("*") if arrival is None else arrival
+    edges = materialize(edges.drop(*OWNER, "step"))
     last_edges, layers, n_previous = edges.withColumn("arrived", F.lit(None)), [], None
     for length in count(1):
         layer = materialize(last_edges.groupBy("id_task").agg(arrival.alias("arrived")))
@@ -131,9 +125,3 @@ def _longest() -> list[Column]:
 
 def _wave() -> Column:
     return F.when(~F.col("endless").eqNullSafe(True), F.zeroifnull("n_before") + 1)
-
-
-def _status(unblocked: Column) -> Column:
-    """The report status of an open task, given whether none of its prerequisites is open."""
-    can_start = unblocked & (F.col("n_prerequisites") > 0)
-    return F.coalesce("reported", F.when(can_start, READY).otherwise(WAITING))

@@ -98,7 +98,8 @@ def draft_graphs(drafts: DataFrame) -> Graph:
 
 def _findings(drafts: DataFrame) -> DataFrame:
     def found(rows: DataFrame, problem: Column, detail: Column) -> DataFrame:
-        return rows.select("template_id", "step_no", problem.alias("problem"), detail.alias("detail"))
+        finding = {"problem": problem, "detail": detail}
+        return rows.withColumns(finding).select("template_id", "step_no", *finding)
 
     steps, step_id, blank = steps_of(drafts), F.col("id_task"), F.lit("")
     stepless = drafts.where(F.get("steps", 0).isNull()).withColumn("step_no", F.lit(0))

@@ -20,6 +20,7 @@ def independent_groups(plan: Plan, max_remainder: int = MAX_REMAINDER_EDGES) ->
     Every product is first folded into one of its sources, so that components are sought
     among the sources alone.
     """
+    plan = plan.with_stored_links()
     anchors = materialize(plan.links.groupBy("id_product").agg(F.min("source").alias("anchor")))
     components = connected_components(_source_edges(plan, anchors).distinct(), max_remainder)
     linked = _with_anchor(plan, anchors).withColumnRenamed("anchor", "component")
@@ -46,6 +47,7 @@ def balanced_move_batches(
     the line is cut into ``n_batches`` stretches whose sizes differ by at most one. Each member
     gets its ``batch_no``, its ``n_links``, and in ``n_cut_links`` those into other batches.
     """
+    plan = plan.with_stored_links()
     usage = plan.owners_of_type(SOURCE).select(F.col("worked_on").alias("source"), "n_links")
     rarest = F.min(F.struct("n_links", "source"))["source"].alias("anchor")
     anchors = splittable_join(plan.links, usage, ["source"]).groupBy("id_product")

@@ -59,8 +59,7 @@ def status_transitions(
         )
 
     return (
-        _per_task(updates, changes, busy_updates)
-        .join(plan.tasks, "id_task")
+        plan.known(_per_task(updates, changes, busy_updates))
         .groupBy("step", "from_status", "to_status")
         .agg(F.sum("count").alias("n_transitions"), F.count("*").alias("n_tasks"))
     )

@@ -24,6 +24,7 @@ HUB_LINKS = 200
 
 def task_impact(plan: Plan, hub_links: int = HUB_LINKS) -> DataFrame:
     """Per task, the other tasks that depend on it at any depth, and the owners involved."""
+    plan = plan.materialized
     plan.require_distinct_ids()
     routes = Routes(plan.template, Direction.DOWNSTREAM)
     starts = [Place(step.type_task, step.id) for step in plan.template.task_steps]

@@ -42,7 +42,7 @@ def product_upstream(plan: Plan) -> DataFrame:
 
 def source_downstream(plan: Plan) -> DataFrame:
     """Each source with itself and every vertex that it leads to, and the fewest ``hops``."""
-    reach = _reach_from_all(plan, SOURCE, Direction.DOWNSTREAM)
+    reach = _reach_from_all(plan.materialized, SOURCE, Direction.DOWNSTREAM)
     return _vertices(reach).withColumnRenamed("root", "source")
 
 
@@ -174,7 +174,9 @@ def _next_ring(plan: Plan, ring: DataFrame, inner: DataFrame | None) -> DataFram
     adjacent = _far_ends(tiled_join(ring, plan.neighbours, OWNER, sizes))
     if inner is None:
         return adjacent
-    return adjacent.distinct().join(inner, adjacent.columns, "anti")
+    marked = [adjacent, inner.select(*adjacent.columns, F.lit(True).alias("seen"))]
+    distinct = union_all(marked).groupBy(adjacent.columns).agg(F.max("seen").alias("seen"))
+    return distinct.where(F.col("seen").isNull()).drop("seen")
 
 
 def _far_ends(links: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def latest_status(updates: DataFrame) -> DataFrame:
 def unknown_status_tasks(plan: Plan, updates: DataFrame) -> DataFrame:
     """Updates that name no task of the plan, with the task that differs only in spelling."""
     updates = updates.select(*POSITION, "task", "status")
-    unknown = log.for_unknown_tasks(updates, plan.tasks).distinct()
+    unknown = log.for_unknown_tasks(updates, plan).distinct()
     unknown = materialize(unknown.withColumn("folded", fold("task")))
     candidates = (
         plan.tasks.withColumn("folded", fold("id_task"))

@@ -27,6 +27,7 @@ def shared_source_pairs(plan: Plan, tile_rows: int = TILE_ROWS) -> DataFrame:
     Products with the same sources are paired up once and weighted, and a long list is
     paired up in tiles. Each pair that is produced is a row of the result.
     """
+    plan = plan.with_stored_links()
     sets = _source_sets(plan).where(F.col("n_sources") > 1)
     members = materialize(_members_with_usage(plan, sets))
     left = members.select("id_product", "n_products", "source", "usage")
@@ -48,6 +49,7 @@ def shared_source_pairs(plan: Plan, tile_rows: int = TILE_ROWS) -> DataFrame:
 
 def same_source_groups(plan: Plan) -> DataFrame:
     """The source sets that two or more products have exactly in common."""
+    plan = plan.with_stored_links()
     shared = _source_sets(plan).where(F.col("n_products") > 1)
     return (
         splittable_join(plan.links, shared, ["id_product"])
@@ -64,6 +66,7 @@ def similar_source_sets(plan: Plan, threshold: Fraction = MIN_SIMILARITY) -> Dat
     (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", WWW
     2008). Widely used sources thereby make no candidates, yet no pair is missed.
     """
+    plan = plan.with_stored_links()
     top, bottom = threshold.as_integer_ratio()
     rarest_first = Window.partitionBy("id_product").orderBy("usage", "source")
     members = materialize(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant_rows
-from cutover.functions.joins import splittable_join, tiled_join, union_all
+from cutover.functions.joins import splittable_join, tiled_join
 from cutover.functions.statuses import COUNT_COLUMNS, percentage, status_counts
 from cutover.operators.dashboard import TOTAL_LABEL
 from cutover.plans import catalog as catalogs
@@ -91,9 +91,8 @@ def consumer_impact(progress: Progress) -> DataFrame:
         .select(F.col("worked_on").alias("id_product"), F.lit(True).alias("unfinished"))
         .distinct()
     )
-    uses = materialize(
-        splittable_join(catalogs.product_consumers(plan.catalog), unfinished, ["id_product"], "left")
-    )
+    consumers = catalogs.product_consumers(plan.catalog)
+    uses = materialize(splittable_join(consumers, unfinished, ["id_product"], "left"))
     list_sizes = plan.owners_of_type(PRODUCT).select("worked_on", "n_links")
     sources = (
         tiled_join(uses, plan.links, ["id_product"], list_sizes.toDF("id_product", "n_rows"))

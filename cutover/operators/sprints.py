@@ -23,24 +23,24 @@ def sprint_delivery(
     """Per sprint and team, the product tasks committed to, delivered, and carried in."""
     status, sprint = F.col("status"), F.col("sprint_start")
     sprint_before = F.lag(sprint).over(Window.partitionBy("id_task").orderBy(sprint))
-    commitments = (
+    per_sprint = (
         log.dated(log.with_task(updates))
         .where(status.isin(COMMITTED, DONE))
         .groupBy(
             F.col("task").alias("id_task"),
             dates.sprint_start(F.col("reported_at"), first_sprint).alias("sprint_start"),
         )
-        .agg(F.bool_or(status == COMMITTED).alias("committed"), F.bool_or(status == DONE).alias("done"))
-        .where("committed")
+        .agg(*(F.bool_or(status == word).alias(word) for word in (COMMITTED, DONE)))
+        .where(F.col(COMMITTED))
         .withColumn("carried_in", F.datediff(sprint, sprint_before) == SPRINT_DAYS)
     )
     return (
-        plan.locate(commitments)
+        plan.locate(per_sprint)
         .join(plan.teams, list(OWNER))
         .groupBy("sprint_start", "scrum_team")
         .agg(
             F.count("*").alias("n_committed"),
-            F.count_if("done").alias("n_delivered"),
+            F.count_if(DONE).alias("n_delivered"),
             F.count_if("carried_in").alias("n_carried_in"),
         )
         .withColumn("pct_delivered", percentage("n_delivered", "n_committed"))
@@ -63,7 +63,7 @@ def stale_commitments(plan: Plan, updates: DataFrame) -> DataFrame:
         .agg(F.min("reported_at").alias("since"))
         .where(since < now - dates.days(SPRINT_DAYS))
     )
-    return plan.tasks.join(stale, "id_task").select(
+    return plan.known(stale).select(
         "id_task",
         *OWNER,
         since.cast("date").alias("committed_on"),
@@ -94,9 +94,7 @@ def approx_lead_times(plan: Plan, updates: DataFrame) -> DataFrame:
     shares = [percentile / 100 for percentile in LEAD_TIME_PERCENTILES]
     estimates = F.percentile_approx(lead_time, shares, PERCENTILE_ACCURACY)
     return (
-        commitments(updates)
-        .where(F.col("ended_at").isNotNull())
-        .join(plan.tasks, "id_task")
+        plan.known(commitments(updates).where(F.col("ended_at").isNotNull()))
         .groupBy("step")
         .agg(
             F.count("*").alias("n_tasks"),

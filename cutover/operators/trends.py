@@ -13,7 +13,6 @@ from cutover.functions.statuses import done_change, report_status
 from cutover.operators.overlap import SKETCH_BITS
 from cutover.plans import updates as log
 from cutover.plans.plan import Plan
-from cutover.plans.template import Direction
 from cutover.plans.updates import POSITION
 from cutover.session import concurrently
 from cutover.storage.scratch import materialize
@@ -27,14 +26,14 @@ def weekly_burnup(plan: Plan, updates: DataFrame) -> DataFrame:
     and summed over time, so the cost grows with the log and not with tasks times weeks.
     """
     dated = log.dated(updates).withColumn("week", week_start(F.col("reported_at")))
-    reports, weeks, tasks = concurrently(
+    reports, weeks, plan = concurrently(
         plan.spark,
         lambda: materialize(_weekly_reports(dated)),
         lambda: sorted(row.week.isoformat() for row in dated.select("week").distinct().collect()),
-        lambda: plan.tasks,
+        lambda: plan.materialized,
     )
     all_weeks = constant(weeks, "array<date>")
-    at_first = tasks.select("type_task", F.get(all_weeks, 0), F.lit(WAITING), F.lit(1))
+    at_first = plan.tasks.select("type_task", F.get(all_weeks, 0), F.lit(WAITING), F.lit(1))
     over_time = Window.partitionBy("type_task", "status").orderBy("week")
     levels = (
         _status_moves(plan, reports)
@@ -45,8 +44,8 @@ def weekly_burnup(plan: Plan, updates: DataFrame) -> DataFrame:
         .withColumn("until", F.lead("week").over(over_time))
         .where(F.col("n_tasks") > 0)
     )
-    until = F.col("until")
-    held = F.filter(all_weeks, lambda day: (day >= F.col("week")) & (until.isNull() | (day < until)))
+    since, until = F.col("week"), F.col("until")
+    held = F.filter(all_weeks, lambda day: (day >= since) & (until.isNull() | (day < until)))
     return levels.select(F.explode(held).alias("week_start"), "type_task", "status", "n_tasks")
 
 
@@ -88,7 +87,7 @@ def _weekly_reports(dated: DataFrame) -> DataFrame:
 def _status_moves(plan: Plan, reports: DataFrame) -> DataFrame:
     """For each change of a task's report status: -1 on the old status and 1 on the new."""
     flips = reports.select("id_task", "week", done_change("before", "reported").alias("change"))
-    nudges = plan.follow(plan.locate(flips.where(F.col("change") != 0)), Direction.DOWNSTREAM)
+    nudges = plan.follow(plan.locate(flips.where(F.col("change") != 0)))
     events = [
         nudges.groupBy("id_task", "week").agg(F.sum("change").alias("change")),
         reports.select("id_task", "week", F.struct("week", "reported").alias("report")),

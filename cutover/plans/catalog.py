@@ -54,7 +54,9 @@ def listings(catalog: DataFrame) -> DataFrame:
 
 def links(catalog: DataFrame) -> DataFrame:
     """The distinct ``(source, id_product)`` pairs."""
-    return listings(catalog).select("source", "id_product").distinct()
+    # No end is null. Saying so keeps joins from adding that filter to some uses of the links
+    # and not to others, which would stop Spark from sharing one shuffle between them.
+    return listings(catalog).select("source", "id_product").where("source IS NOT NULL").distinct()
 
 
 def product_consumers(catalog: DataFrame) -> DataFrame:

@@ -99,10 +99,16 @@ def source_product_graph(plan: Plan) -> Graph:
 
 
 def open_work_graph(progress: Progress) -> Graph:
-    """The subgraph induced by the unfinished tasks and the owners of such tasks."""
-    tasks = progress.open_tasks
-    keep = tasks.select(*OWNER).distinct().union(tasks.select(F.lit(TASK), "id_task"))
-    return plan_graph(progress.plan).induced(keep.toDF(*VERTEX_KEY))
+    """The subgraph induced by the unfinished tasks and the owners of such tasks, keys only.
+
+    It is built up from those tasks, so the edges of finished work are never made.
+    """
+    plan, tasks = progress.plan, progress.open_tasks
+    owners = source_product_graph(plan).induced(tasks.select(*OWNER).distinct().toDF(*VERTEX_KEY))
+    return Graph(
+        owners.vertices.select(*VERTEX_KEY).union(tasks.select(F.lit(TASK), "id_task")),
+        owners.edges.unionByName(_task_edges(tasks, plan.dependencies_among(tasks))),
+    )
 
 
 def template_graph(spark: SparkSession, template: Template) -> Graph:
@@ -136,15 +142,19 @@ def _graph(plan: Plan, tasks: DataFrame, status: Column) -> Graph:
         *OWNER,
         status.alias("status"),
     )
-    # Work flows from a source into its tasks, and from a product's tasks into the product.
-    of_source = F.col("type_task") == SOURCE
-    edges = [
-        plan.links.select(F.lit(SOURCE_PRODUCT), "source", "id_product"),
-        plan.tasks.where(of_source).select(F.lit(SOURCE_TASK), "worked_on", "id_task"),
-        plan.tasks.where(~of_source).select(F.lit(PRODUCT_TASK), "id_task", "worked_on"),
-        plan.dependencies.select(F.lit(TASK_DEPENDENCY), "prerequisite", "id_task"),
-    ]
+    links = plan.links.select(F.lit(SOURCE_PRODUCT), "source", "id_product").toDF(*EDGE_KEY)
     return Graph(
         union_all([owner_vertices, task_vertices]),
-        union_all(part.toDF(*EDGE_KEY) for part in edges),
+        links.union(_task_edges(plan.tasks, plan.dependencies)),
     )
+
+
+def _task_edges(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Work flows from a source into its tasks, on between tasks, and into their product."""
+    of_source = F.col("type_task") == SOURCE
+    parts = [
+        tasks.where(of_source).select(F.lit(SOURCE_TASK), "worked_on", "id_task"),
+        tasks.where(~of_source).select(F.lit(PRODUCT_TASK), "id_task", "worked_on"),
+        dependencies.select(F.lit(TASK_DEPENDENCY), "prerequisite", "id_task"),
+    ]
+    return union_all(part.toDF(*EDGE_KEY) for part in parts)

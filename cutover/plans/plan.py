@@ -4,11 +4,13 @@ Every source and every product is an *owner* and gets one task per template step
 type. A dependency between two steps of one type holds within each owner; one between a
 source step and a product step holds across every *link* from a source to a product.
 
-Only owners and links are ever stored. Tasks and dependencies are several times as many,
-and follow from those two without a shuffle and without duplicates.
+Only owners and links are ever shuffled to build a plan. Tasks and dependencies are several
+times as many, and follow from those two row by row and without duplicates.
 """
 
-from functools import cached_property, partial
+import re
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from cutover.errors import InputError
 from cutover.functions.constants import expand, look_up
 from cutover.functions.joins import splittable_join, union_all
 from cutover.plans import catalog as catalogs
-from cutover.plans.template import Direction, Template
+from cutover.plans.template import Direction, Step, Template
 from cutover.sources.schemas import CATALOG
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import OWNER_TYPES, PRODUCT, SOURCE
@@ -25,6 +27,9 @@ from cutover.vocabulary import OWNER_TYPES, PRODUCT, SOURCE
 OWNER = ("type_task", "worked_on")
 TASK_PLACE = ("id_task", *OWNER, "step")
 
+# Either ``Template.within_owner`` or ``Template.across_links``.
+_Adjacent = Callable[[Step, Direction], list[Step]]
+
 
 def task_id(owner: Column | str, step: Column | str) -> Column:
     """The id of the task that an owner gets for a step."""
@@ -44,7 +49,7 @@ def stamp_tasks(template: Template, owners: DataFrame) -> DataFrame:
 def stamp_dependencies(template: Template, owners: DataFrame, links: DataFrame) -> DataFrame:
     """The ``(prerequisite, id_task)`` pairs within the given owners and across the given links."""
 
-    def pairs(rows: DataFrame, adjacent, earlier_owner: str) -> DataFrame:
+    def pairs(rows: DataFrame, adjacent: _Adjacent, earlier_owner: str) -> DataFrame:
         steps = {
             owner_type: [
                 (earlier.id, step.id)
@@ -59,22 +64,7 @@ def stamp_dependencies(template: Template, owners: DataFrame, links: DataFrame)
         )
 
     within = pairs(owners, template.within_owner, "worked_on")
-    return within.union(pairs(neighbours(links), template.across_links, "neighbour"))
-
-
-def neighbours(links: DataFrame) -> DataFrame:
-    """Each link from both ends: an owner and its ``neighbour``, which is of the other type."""
-    return union_all(
-        links.select(
-            F.lit(owner_type).alias("type_task"),
-            F.col(near).alias("worked_on"),
-            F.col(far).alias("neighbour"),
-        )
-        for owner_type, near, far in (
-            (SOURCE, "source", "id_product"),
-            (PRODUCT, "id_product", "source"),
-        )
-    )
+    return within.union(pairs(_from_both_ends(links), template.across_links, "neighbour"))
 
 
 def require_distinct_ids(template: Template, tasks: DataFrame) -> None:
@@ -88,8 +78,9 @@ def require_distinct_ids(template: Template, tasks: DataFrame) -> None:
 class Plan:
     """The tasks and dependencies that a template gives on a catalogue.
 
-    ``links`` and ``owners`` are computed on first use and then shared by all other tables.
-    They are all there is to a plan without a template.
+    All tables are lazy, so a query pays only for the columns it uses; one that reads them
+    again and again takes the ``materialized`` plan. Without a template there are just owners
+    and links.
     """
 
     def __init__(self, catalog: DataFrame, template: Template | None = None):
@@ -97,15 +88,29 @@ class Plan:
         self.catalog = CATALOG.conform(catalog)
         self.template = template or Template([])
 
+    def with_stored_links(self) -> "Plan":
+        """The same plan with its links computed once."""
+        stored = Plan(self.catalog, self.template)
+        stored.links = materialize(self.links)
+        return stored
+
+    @cached_property
+    def materialized(self) -> "Plan":
+        """The same plan with its links and its owners computed once."""
+        stored = self.with_stored_links()
+        stored.owners = materialize(stored.owners)
+        stored.materialized = stored
+        return stored
+
     @cached_property
     def links(self) -> DataFrame:
         """The distinct ``(source, id_product)`` pairs."""
-        return materialize(catalogs.links(self.catalog))
+        return catalogs.links(self.catalog)
 
     @cached_property
     def neighbours(self) -> DataFrame:
-        """Each owner with each ``neighbour`` that it is linked to."""
-        return neighbours(self.links)
+        """Each owner with each ``neighbour`` that it is linked to, which is of the other type."""
+        return _from_both_ends(self.links)
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -116,12 +121,12 @@ class Plan:
 
         products = catalogs.products(self.catalog).withColumnRenamed("id_product", "worked_on")
         by_type = {
-            PRODUCT: products.join(link_counts("id_product").hint("merge"), "worked_on", "left"),
+            PRODUCT: products.join(link_counts("id_product"), "worked_on", "left"),
             SOURCE: link_counts("source"),
         }
-        owners = union_all(rows.withColumn("type_task", F.lit(t)) for t, rows in by_type.items())
-        n_links = F.zeroifnull("count").alias("n_links")
-        return materialize(owners.select(*OWNER, "name_product", "status_product", n_links))
+        return union_all(
+            rows.withColumn("type_task", F.lit(owner_type)) for owner_type, rows in by_type.items()
+        ).select(*OWNER, "name_product", "status_product", F.zeroifnull("count").alias("n_links"))
 
     def owners_of_type(self, owner_type: str) -> DataFrame:
         """The sources, or the products, among ``owners``."""
@@ -134,79 +139,93 @@ class Plan:
             F.lit(PRODUCT).alias("type_task"), F.col("id_product").alias("worked_on"), "scrum_team"
         )
 
-    def require_distinct_ids(self) -> None:
-        """Fail if two tasks of this plan would share an id."""
-        require_distinct_ids(self.template, stamp_tasks(self.template, self.owners))
-
     @cached_property
     def tasks(self) -> DataFrame:
-        """One row per task, with its numbers of direct prerequisites and dependents.
+        """One row per task; see ``tasks_of``."""
+        return self.tasks_of(self.owners)
+
+    def tasks_of(self, owners: DataFrame) -> DataFrame:
+        """The tasks of some ``owners``, with their numbers of direct prerequisites and dependents.
 
         ``related_to`` is the label that charts group by: a product's name, or else the owner.
         """
-        self.require_distinct_ids()
-        return self._tasks_of(self.owners)
 
-    def tasks_with_prerequisites(self) -> DataFrame:
-        """``tasks`` with ``depends_on``, the sorted array of their direct prerequisites.
+        def n_adjacent(direction: Direction) -> Column:
+            within, across = self.adjacent_steps(direction)
+            return F.size(within) + F.size(across) * F.col("n_links")
 
-        That array can be as long as a source has products. It is built for the task report
-        alone; every analysis works on ``dependencies``, which has no such cell.
-        """
         self.require_distinct_ids()
-        linked = self.neighbours.groupBy(*OWNER).agg(F.collect_list("neighbour").alias("linked"))
+        goes_by_id = (F.col("type_task") == SOURCE) | (F.col("name_product") == "")
+        derived = {
+            "related_to": F.when(goes_by_id, F.col("worked_on")).otherwise(F.col("name_product")),
+            "n_prerequisites": n_adjacent(Direction.UPSTREAM),
+            "n_dependents": n_adjacent(Direction.DOWNSTREAM),
+        }
+        tasks = stamp_tasks(self.template, owners).withColumns(derived)
+        return tasks.drop("name_product", "status_product")
+
+    def adjacent_steps(self, direction: Direction) -> tuple[Column, Column]:
+        """The ids of the steps next to a row's ``step``: within its owner, and across links."""
 
-        def steps(adjacent) -> Column:
-            ids = {
-                step.id: [earlier.id for earlier in adjacent(step, Direction.UPSTREAM)]
+        def ids(adjacent: _Adjacent) -> Column:
+            by_step = {
+                step.id: [other.id for other in adjacent(step, direction)]
                 for step in self.template.task_steps
             }
-            return look_up(F.col("step"), ids, "array<string>")
-
-        def at_linked_owners(step: Column) -> Column:
-            return F.transform(F.coalesce("linked", F.array()), lambda owner: task_id(owner, step))
+            return look_up(F.col("step"), by_step, "array<string>")
 
-        within = F.transform(steps(self.template.within_owner), partial(task_id, "worked_on"))
-        across = F.flatten(F.transform(steps(self.template.across_links), at_linked_owners))
-        tasks = self._tasks_of(self.owners.join(linked.hint("merge"), list(OWNER), "left"))
-        return tasks.withColumn("depends_on", F.sort_array(F.concat(within, across))).drop("linked")
+        return ids(self.template.within_owner), ids(self.template.across_links)
 
     @cached_property
     def dependencies(self) -> DataFrame:
         """The distinct ``(prerequisite, id_task)`` pairs."""
         return stamp_dependencies(self.template, self.owners, self.links)
 
+    def require_distinct_ids(self) -> None:
+        """Fail if two tasks of this plan would share an id."""
+        if self.template.ids_can_collide():
+            require_distinct_ids(self.template, stamp_tasks(self.template, self.owners))
+
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add the owner and ``step`` that each row's ``id_task`` stands for.
+        """Add the owner and ``step`` that each row's ``id_task`` stands for, or nulls.
 
-        Ids that fit no step are dropped. Where the template allows it, this only looks at the
-        id, so a row may name an owner that the catalogue lacks.
+        Where the template allows it this only looks at the id, so a row may be given an owner
+        that the catalogue lacks.
         """
         if self.template.ids_can_collide():
-            return splittable_join(rows, self.tasks.select(*TASK_PLACE), ["id_task"])
-        by_ending = {}
-        for step in self.template.task_steps:
-            by_ending.setdefault(step.id.rpartition("_")[2], []).append((step.id, step.type_task))
-        ending = F.substring_index("id_task", "_", -1)
-        owner = F.left("id_task", F.length("id_task") - F.length("step") - 1)
-        return (
-            expand(rows, ending, by_ending, step="string", type_task="string")
-            .where(F.col("id_task").endswith(task_id(F.lit(""), "step")))
-            .withColumn("worked_on", owner)
-        )
+            return splittable_join(rows, self.tasks.select(*TASK_PLACE), ["id_task"], "left")
+        types = {step.id: step.type_task for step in self.template.task_steps}
+        suffix = F.regexp_substr("id_task", F.lit(rf"_(?:{'|'.join(map(re.escape, types))})\z"))
+        owner = {
+            "type_task": look_up(F.col("step"), types),
+            "worked_on": F.left("id_task", F.length("id_task") - F.length("step") - 1),
+        }
+        # As a generator's output, the match is not repeated for each column and filter on it.
+        step = F.explode(F.array(F.substr(suffix, F.lit(2))))
+        return rows.withColumn("step", step).withColumns(owner)
+
+    def known(self, rows: DataFrame) -> DataFrame:
+        """``locate`` for just the rows whose ``id_task`` is a task of the plan."""
+        return splittable_join(self.locate(rows), self.owners, OWNER, "semi")
 
-    def follow(self, tasks: DataFrame, direction: Direction) -> DataFrame:
-        """Hand each row on to every direct dependent, or prerequisite, of its task.
+    def unknown(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``id_task`` is no task of the plan."""
+        # Ids that fit no step keep a key of their own, so that they are not one hot null key.
+        located = self.locate(rows).withColumn("worked_on", F.coalesce("worked_on", "id_task"))
+        return splittable_join(located, self.owners, OWNER, "anti").select(rows.columns)
 
-        ``tasks`` needs the owner and ``step``. In the result ``TASK_PLACE`` describes the task
-        reached, and all other columns are carried along. Only steps with a dependency across
+    def follow(self, tasks: DataFrame) -> DataFrame:
+        """Hand each row on to every direct dependent of its task.
+
+        ``tasks`` needs the owner and ``step``. In the result ``TASK_PLACE`` describes the
+        dependent, and all other columns are carried along. Only steps with a dependent across
         links are joined at all, and that join is split for widely used sources.
         """
         carried = [column for column in tasks.columns if column not in TASK_PLACE]
 
-        def step_on(adjacent) -> DataFrame:
+        def step_on(adjacent: _Adjacent) -> DataFrame:
             steps = {
-                step.id: [(other.id, other.type_task) for other in adjacent(step, direction)]
+                step.id: [(to.id, to.type_task) for to in adjacent(step, Direction.DOWNSTREAM)]
                 for step in self.template.task_steps
             }
             return expand(tasks, F.col("step"), steps, next_step="string", next_type="string")
@@ -224,20 +243,16 @@ class Plan:
         across = splittable_join(self.neighbours, step_on(self.template.across_links), OWNER)
         return arrive(within, "worked_on").union(arrive(across, "neighbour"))
 
-    def _tasks_of(self, owners: DataFrame) -> DataFrame:
-        goes_by_id = (F.col("type_task") == SOURCE) | (F.col("name_product") == "")
-        derived = {
-            "related_to": F.when(goes_by_id, F.col("worked_on")).otherwise(F.col("name_product")),
-            "n_prerequisites": self._count_adjacent(Direction.UPSTREAM),
-            "n_dependents": self._count_adjacent(Direction.DOWNSTREAM),
-        }
-        tasks = stamp_tasks(self.template, owners).withColumns(derived)
-        return tasks.drop("name_product", "status_product")
+    def dependencies_among(self, tasks: DataFrame) -> DataFrame:
+        """The dependencies with both ends in ``tasks``.
+
+        ``TASK_PLACE`` describes the dependent, and any further column the ``prerequisite``.
+        """
+        edges = self.follow(tasks.withColumn("prerequisite", F.col("id_task")))
+        return splittable_join(edges, tasks.select("id_task"), ["id_task"], "semi")
 
-    def _count_adjacent(self, direction: Direction) -> Column:
-        def count(adjacent) -> Column:
-            counts = {step.id: len(adjacent(step, direction)) for step in self.template.task_steps}
-            return look_up(F.col("step"), counts, "bigint")
 
-        per_link = count(self.template.across_links)
-        return count(self.template.within_owner) + F.col("n_links") * per_link
+def _from_both_ends(links: DataFrame) -> DataFrame:
+    at_sources = links.select(F.lit(SOURCE), "source", "id_product")
+    at_products = links.select(F.lit(PRODUCT), "id_product", "source")
+    return at_sources.union(at_products).toDF(*OWNER, "neighbour")

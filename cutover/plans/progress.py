@@ -9,7 +9,7 @@ from cutover.functions.statuses import is_done, report_status
 from cutover.functions.text import joined
 from cutover.plans import updates as log
 from cutover.plans.plan import TASK_PLACE, Plan
-from cutover.plans.template import Direction
+from cutover.plans.prerequisite_lists import tasks_with_prerequisites
 from cutover.session import concurrently
 from cutover.sources.schemas import UPDATES
 from cutover.storage.scratch import materialize
@@ -28,27 +28,23 @@ REPORT_COLUMNS = (
 class Progress:
     """Where every task of a plan stands, given a log of status updates.
 
-    Updates for tasks that the plan lacks have no effect; ``unknown_updates`` lists them.
+    Creating one reduces both inputs, side by side: the catalogue to its owners and links, and
+    the log to ``reported``, the last status and position per ``id_task``. Another plan under
+    the same log can be handed that table. Updates for tasks that the plan lacks have no effect.
     """
 
-    def __init__(self, plan: Plan, updates: DataFrame):
-        self.plan = plan
+    def __init__(self, plan: Plan, updates: DataFrame, reported: DataFrame | None = None):
         self.updates = UPDATES.conform(updates)
-
-    @cached_property
-    def reported(self) -> DataFrame:
-        """The last ``reported`` status and its position, per ``id_task`` named in the log."""
-        last = log.latest(self.updates).withColumnsRenamed({"task": "id_task", "status": "reported"})
-        return materialize(last)
-
-    def prepare(self) -> None:
-        """Reduce the log and the catalogue side by side, unless that is done already."""
-        concurrently(self.plan.spark, lambda: self.reported, lambda: self.plan.tasks)
+        last = log.latest(self.updates).toDF("id_task", "reported", *log.POSITION)
+        self.plan, self.reported = concurrently(
+            plan.spark,
+            lambda: plan.materialized,
+            lambda: materialize(last) if reported is None else reported,
+        )
 
     @cached_property
     def reported_tasks(self) -> DataFrame:
         """The plan's tasks with ``reported`` and its position; nothing is derived."""
-        self.prepare()
         return self.plan.tasks.join(self.reported, "id_task", "left")
 
     @cached_property
@@ -58,53 +54,51 @@ class Progress:
         return materialize(tasks.select(*TASK_PLACE, "n_prerequisites", "reported"))
 
     @cached_property
-    def tasks(self) -> DataFrame:
-        """``reported_tasks`` with ``n_done_prerequisites`` and the resulting ``status``.
+    def done_counts(self) -> DataFrame:
+        """``n_done_prerequisites`` for each task that has any.
 
-        Done tasks are counted at their dependents. Counts combine before the shuffle, so a
-        task that waits for a third of all products costs no more than any other.
+        Counts combine before the shuffle, so a task that waits for a third of all products
+        costs no more than any other.
         """
-        self.prepare()
-        return self._with_status(self.plan.tasks)
+        done = self.plan.locate(self.reported.where(is_done("reported")).select("id_task"))
+        dependents = self.plan.follow(done).groupBy("id_task")
+        return dependents.agg(F.count("*").alias("n_done_prerequisites"))
 
-    def on_plan(self, plan: Plan) -> "Progress":
-        """The same updates laid over another plan, without reducing the log again."""
-        other = Progress(plan, self.updates)
-        other.reported = self.reported
-        return other
+    @cached_property
+    def tasks(self) -> DataFrame:
+        """``reported_tasks`` with ``n_done_prerequisites`` and the resulting ``status``."""
+        return self._with_status(self.plan.tasks)
 
     def materialized(self) -> "Progress":
         """The same progress with ``tasks`` computed once, for jobs that read it several times."""
-        other = self.on_plan(self.plan)
-        other.tasks = materialize(self.tasks)
-        other.reported_tasks = other.tasks.select(self.reported_tasks.columns)
-        return other
+        stored = Progress(self.plan, self.updates, self.reported)
+        stored.tasks = materialize(self.tasks)
+        stored.reported_tasks = stored.tasks.select(self.reported_tasks.columns)
+        stored.done_counts = stored.tasks.select(self.done_counts.columns)
+        return stored
 
     def unknown_updates(self) -> DataFrame:
         """The rows of the log that name no task of the plan."""
-        return log.for_unknown_tasks(self.updates, self.plan.tasks, named=self.reported)
+        return log.for_unknown_tasks(self.updates, self.plan, named=self.reported)
 
-    def report(self) -> DataFrame:
-        """The task report, with ``depends_on`` as the sorted array of direct prerequisites."""
-        self.prepare()
-        return self._with_status(self.plan.tasks_with_prerequisites()).select(*REPORT_COLUMNS)
+    def report(self, first_prerequisites: int | None = None) -> DataFrame:
+        """The task report, with ``depends_on`` as the sorted array of direct prerequisites.
+
+        A format whose cells have a greatest length asks for the ``first_prerequisites`` only.
+        """
+        tasks = tasks_with_prerequisites(self.plan, first_prerequisites)
+        return self._with_status(tasks).select(*REPORT_COLUMNS)
 
     def _with_status(self, tasks: DataFrame) -> DataFrame:
         return (
             tasks.join(self.reported, "id_task", "left")
-            .join(self._done_counts, "id_task", "left")
+            .join(self.done_counts, "id_task", "left")
             .fillna({"n_done_prerequisites": 0})
             .withColumn("status", report_status())
         )
 
-    @cached_property
-    def _done_counts(self) -> DataFrame:
-        done = self.plan.locate(self.reported.where(is_done("reported")).select("id_task"))
-        dependents = self.plan.follow(done, Direction.DOWNSTREAM)
-        return dependents.groupBy("id_task").agg(F.count("*").alias("n_done_prerequisites"))
-
 
 def flat_report(report: DataFrame) -> DataFrame:
     """The task report with ``depends_on`` as one text cell, for formats without lists."""
-    is_flat = dict(report.dtypes)["depends_on"] == "string"
-    return report if is_flat else report.withColumn("depends_on", joined("depends_on"))
+    has_lists = ("depends_on", "array<string>") in report.dtypes
+    return report.withColumn("depends_on", joined("depends_on")) if has_lists else report

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import broadcast_if_small, splittable_join
+from cutover.plans.plan import Plan
 
 POSITION = ("batch_seq", "row_seq")
 
@@ -58,16 +59,14 @@ def latest(updates: DataFrame, *carried: str) -> DataFrame:
     return by_task(updates).agg(last).select("task", *(f"last.{column}" for column in columns))
 
 
-def for_unknown_tasks(
-    updates: DataFrame, tasks: DataFrame, named: DataFrame | None = None
-) -> DataFrame:
-    """The updates whose task is null or not among ``tasks``.
+def for_unknown_tasks(updates: DataFrame, plan: Plan, named: DataFrame | None = None) -> DataFrame:
+    """The updates whose task is null or no task of the plan.
 
     The unknown names are found first, so that the log itself is normally filtered without a
     shuffle. A caller that has the log's distinct tasks, as ``id_task``, passes them as ``named``.
     """
     if named is None:
         named = with_task(updates).select(F.col("task").alias("id_task")).distinct()
-    unknown = named.join(tasks, "id_task", "anti").select(F.col("id_task").alias("task"))
+    unknown = plan.unknown(named).select(F.col("id_task").alias("task"))
     misnamed = splittable_join(with_task(updates), broadcast_if_small(unknown), ["task"], "semi")
     return updates.where(F.col("task").isNull()).unionByName(misnamed)

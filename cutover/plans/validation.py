@@ -56,7 +56,7 @@ def structure_findings(plan: Plan) -> DataFrame:
 def update_findings(plan: Plan, updates: DataFrame) -> DataFrame:
     """Updates without a task or for an unknown one; copies of an update count once."""
     updates = UPDATES.conform(updates).select("task", *log.POSITION)
-    unknown = log.for_unknown_tasks(updates, stamp_tasks(plan.template, plan.owners))
+    unknown = log.for_unknown_tasks(updates, plan)
     problem = F.when(F.col("task").isNull(), "null_task").otherwise("unknown_task")
     return _tally(_occurrences(unknown.distinct(), problem, F.coalesce("task", F.lit(""))))
 

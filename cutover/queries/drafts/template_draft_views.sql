@@ -9,5 +9,6 @@ FROM draft_steps
 WHERE id_task IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY template_id, id_task ORDER BY step_no) = 1
 UNION ALL BY NAME
-SELECT template_id, 'edge' AS kind, 'TASK_DEPENDENCY' AS type, prerequisite AS name, id_task AS target
+SELECT template_id, 'edge' AS kind, 'TASK_DEPENDENCY' AS type,
+       prerequisite AS name, id_task AS target
 FROM draft_dependencies

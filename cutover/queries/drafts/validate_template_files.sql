@@ -1,5 +1,6 @@
 -- uses: dangling_dependencies
-SELECT template_id, 0 AS step_no, if(elements IS NULL, 'unreadable', 'empty') AS problem, '' AS detail
+SELECT template_id, 0 AS step_no,
+       if(elements IS NULL, 'unreadable', 'empty') AS problem, '' AS detail
 FROM template_files LEFT JOIN readable_drafts USING (template_id)
 WHERE coalesce(len(elements), 0) = 0
 UNION ALL

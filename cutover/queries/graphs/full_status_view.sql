@@ -4,7 +4,8 @@ WITH shown AS (
     FROM task_states
 )
 SELECT kind, type, name, target,
-       if(type = 'TASK', title || chr(10) || 'Status: ' || coalesce(status, 'None'), title) AS title,
+       if(type = 'TASK', title || chr(10) || 'Status: ' || coalesce(status, 'None'), title)
+           AS title,
        shape,
        CASE WHEN type <> 'TASK' THEN color
             WHEN status = 'done' THEN 'limegreen'

@@ -7,7 +7,8 @@ WITH RECURSIVE reached(root, type, name) AS (
     FROM reached r JOIN typed_edges e ON e.target_type = r.type AND e.target = r.name
 )
 SELECT root, 'vertex' AS kind, type, name, NULL AS target,
-       if(type = 'TASK', title || chr(10) || 'Status: ' || coalesce(status, 'None'), title) AS title,
+       if(type = 'TASK', title || chr(10) || 'Status: ' || coalesce(status, 'None'), title)
+           AS title,
        shape,
        CASE WHEN type <> 'TASK' THEN color
             WHEN status = 'done' THEN 'limegreen'

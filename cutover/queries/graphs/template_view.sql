@@ -7,4 +7,5 @@ SELECT 'vertex' AS kind, 'TASK' AS type, id_task AS name, NULL AS target,
 FROM task_template
 UNION ALL BY NAME
 SELECT 'edge' AS kind, 'TASK_DEPENDENCY' AS type, earlier.id_task AS name, step.id_task AS target
-FROM task_template step JOIN task_template earlier ON list_contains(step.depends_on, earlier.id_task)
+FROM task_template step
+JOIN task_template earlier ON list_contains(step.depends_on, earlier.id_task)

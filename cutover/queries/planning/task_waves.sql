@@ -11,4 +11,6 @@ WITH RECURSIVE placed(id_task, wave) USING KEY (id_task) AS (
     GROUP BY d.id_task
     HAVING count(earlier.wave) = count(*)
 )
-SELECT id_task, status, wave FROM task_states LEFT JOIN placed USING (id_task) WHERE status <> 'done'
+SELECT id_task, status, wave
+FROM task_states LEFT JOIN placed USING (id_task)
+WHERE status <> 'done'

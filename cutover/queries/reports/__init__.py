@@ -43,7 +43,7 @@ def export_task_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the task report as spreadsheets, and read their rows back."""
     data = Workspace(spark, data_dir)
     output = data.output("export_task_workbooks")
-    reports.write_report_workbooks(data.progress.report(), output)
+    reports.write_report_workbooks(data.progress.report(reports.IDS_PER_CELL), output)
     return read_workbooks(output, reports.WORKBOOKS, REPORT_COLUMNS)
 
 

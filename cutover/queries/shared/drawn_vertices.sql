@@ -7,7 +7,8 @@ SELECT type, name,
                                 'Status: ' || coalesce(status_product, 'None')]
            ELSE ['ID: ' || name, 'Description: ' || coalesce(description, 'None'),
                  'Type: ' || type_task] END, chr(10)) AS title,
-       CASE type WHEN 'SOURCE' THEN 'database' WHEN 'TASK' THEN 'square' ELSE 'hexagon' END AS shape,
+       CASE type WHEN 'SOURCE' THEN 'database' WHEN 'TASK' THEN 'square'
+           ELSE 'hexagon' END AS shape,
        if('SOURCE' IN (type, type_task), '#fbed8f', '#8962ad') AS color,
        true AS shadow
 FROM load_plan

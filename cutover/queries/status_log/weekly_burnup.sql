@@ -16,9 +16,12 @@ met AS (
     FROM dependencies d JOIN reports r ON r.id_task = d.prerequisite AND r.reported = 'done'
     GROUP BY ALL
 )
-SELECT week_start, type_task, coalesce(reported, if(n_met = n_needed, 'ready', 'waiting')) AS status,
+SELECT week_start, type_task,
+       coalesce(reported, if(n_met = n_needed, 'ready', 'waiting')) AS status,
        count(*) AS n_tasks
-FROM (SELECT id_task, type_task, unnest((SELECT list(week_start) FROM weeks)) AS week_start FROM tasks)
+FROM (
+    SELECT id_task, type_task, unnest((SELECT list(week_start) FROM weeks)) AS week_start FROM tasks
+)
 LEFT JOIN needed USING (id_task)
 LEFT JOIN reports USING (week_start, id_task)
 LEFT JOIN met USING (week_start, id_task)

@@ -10,7 +10,7 @@ from cutover.sources.schemas import TEMPLATE_FILES
 from cutover.sources.tables import require_path
 
 _TEXT_FIELDS = ("id_task", "description", "type_task")
-_STEPS = "array<struct<id_task: variant, description: variant, type_task: variant, depends_on: variant>>"
+_STEP = "struct<id_task: variant, description: variant, type_task: variant, depends_on: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The variant types of null, text and integers; one beyond 64 bits is parsed as a decimal.
 _TEXT_OR_INTEGER = r"^(VOID|STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
@@ -45,7 +45,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = (F.get(second.id_task, 0).try_cast("string") == seal) & F.forall(steps, _is_step)
     return (
         TEMPLATE_FILES.conform(files)
-        .withColumn("_parsed", F.from_json(pair, f"array<{_STEPS}>", _STRICT_JSON))
+        .withColumn("_parsed", F.from_json(pair, f"array<array<{_STEP}>>", _STRICT_JSON))
         .withColumn("steps", F.when(readable, F.transform(steps, _as_step)))
         .drop("_parsed")
     )

@@ -23,12 +23,15 @@ def write_graph(output: Output, graph: Graph, file_format: str = "parquet") -> G
 
 
 def write_graphs_by_root(output: Output, graphs: Graph) -> Graph:
-    """``write_graph`` sorted by ``root``, so that a filter on it skips all other files.
+    """``write_graph`` with each ``root``'s rows together, so that a filter on it reads little.
 
-    The further sort keys let the rows of one huge root span many files.
+    Rebalancing, unlike repartitioning, lets one huge root span many files.
     """
-    vertices = graphs.vertices.orderBy("root", "name")
-    return write_graph(output, Graph(vertices, graphs.edges.orderBy("root", "source", "target")))
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "root").sortWithinPartitions("root")
+
+    return write_graph(output, Graph(clustered(graphs.vertices), clustered(graphs.edges)))
 
 
 def read_graph(output: Output) -> Graph:

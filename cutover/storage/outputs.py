@@ -1,6 +1,7 @@
 """The output folder of a job: its tables and its quarantine."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import quote
@@ -11,6 +12,7 @@ from cutover.errors import InputError
 from cutover.session import concurrently
 from cutover.storage import files
 from cutover.storage.formats import read_options, write_options
+from cutover.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +62,10 @@ class Output:
         """A table that an earlier run wrote."""
         return self.spark.read.parquet(files.literal(self.path(name)))
 
+    def stored_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
+        """A table in this folder that is merged into, not rewritten."""
+        return StoredTable(self.spark, self.path(name), schema, key)
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set unusable input aside in ``quarantine/<name>``, and warn or fail if there is any."""
         table = f"quarantine/{name}" + (f"/delivery={self.delivery}" if self.delivery else "")

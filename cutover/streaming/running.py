@@ -55,4 +55,5 @@ def for_each_increment(
     def process(rows: DataFrame, number: int) -> None:
         merge(rows, f"increment-{number}")
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(process), output, name, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    return start(writer, output, name, interval)

@@ -14,7 +14,6 @@ from cutover.plans import updates as log
 from cutover.plans.plan import Plan
 from cutover.sources.workbooks import STATUS_SHEET
 from cutover.storage.outputs import Output
-from cutover.storage.stored_table import StoredTable
 from cutover.streaming.running import RunningJob, for_each_increment
 
 _LATEST_SCHEMA = "task string, status string, batch_seq bigint, row_seq bigint"
@@ -25,7 +24,7 @@ _ACTIVITY_SCHEMA = "report_date date, status string, n_updates bigint"
 def latest_status(updates: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
     """Keep the last word on each task. Only the tasks of an increment are written."""
     name = "latest_status"
-    table = StoredTable(output.spark, output.path(name), _LATEST_SCHEMA, ["task"])
+    table = output.stored_table(name, _LATEST_SCHEMA, ["task"])
     query = for_each_increment(log.latest(updates), table.upsert, output, name, interval)
     return RunningJob([query], table.read)
 
@@ -46,7 +45,7 @@ def status_shares(
     """``task_report``, which also publishes the dashboard's shares after each increment."""
     report = StoredReport(plan, output)
     report.initialize()
-    shares = StoredTable(output.spark, output.path("shares"), _SHARES_SCHEMA, ["type_task", "status"])
+    shares = output.stored_table("shares", _SHARES_SCHEMA, ["type_task", "status"])
 
     def publish() -> None:
         shares.replace(dashboard.status_share(report.table.read()))
@@ -62,7 +61,7 @@ def status_shares(
 def daily_activity(updates: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
     """Keep the number of distinct updates per day and status."""
     name = "daily_activity"
-    table = StoredTable(output.spark, output.path(name), _ACTIVITY_SCHEMA, ["report_date", "status"])
+    table = output.stored_table(name, _ACTIVITY_SCHEMA, ["report_date", "status"])
     counts = (
         log.dated(updates)
         .select(*log.POSITION, F.col("reported_at").cast("date").alias("report_date"), "status")
@@ -70,14 +69,15 @@ def daily_activity(updates: DataFrame, output: Output, interval: str | None = No
         .groupBy(*table.key)
         .agg(F.count("*").alias("n_updates"))
     )
-    return RunningJob([for_each_increment(counts, table.upsert, output, name, interval)], table.read)
+    query = for_each_increment(counts, table.upsert, output, name, interval)
+    return RunningJob([query], table.read)
 
 
 def workbook_statuses(files: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
     """Fold status workbooks into the last word on each task; unusable ones go to quarantine."""
     name = "workbook_statuses"
     schema = f"{_LATEST_SCHEMA}, file_path string"
-    table = StoredTable(output.spark, output.path(name), schema, ["task"])
+    table = output.stored_table(name, schema, ["task"])
 
     def merge(increment: DataFrame, delivery: str) -> None:
         rows = landing.usable_rows(increment, STATUS_SHEET, output.for_delivery(delivery))

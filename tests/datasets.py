@@ -140,64 +140,80 @@ def tangled() -> Tables:
 
 def _dirty(template: list[tuple], seed: int) -> Tables:
     chance = random.Random(seed)
+    catalog, register = _catalog_and_register(chance)
+    owners = {
+        "PRODUCT": sorted({row[0] for row in catalog} - {None}),
+        "SOURCE": sorted({name.strip() for row in catalog for name in (row[3] or "").split("|")}),
+    }
+    tasks = [f"{owner}_{step[0]}" for step in template for owner in owners.get(step[2], ["CRM"])]
+    names = [None, "nobody", " CRM", "", "CRM", "CRM", "101", "CRM_1", "900", "c1", *tasks[::17]]
+    return {
+        "task_template": template,
+        "product_catalog": catalog,
+        "status_updates": _updates(chance, tasks),
+        "register_export": register,
+        "inspect_requests": [(kind, name) for kind in owners for name in names],
+        "template_files": [(no, f"{no}.json", text) for no, text in enumerate(_drafts(chance))],
+    }
+
+
+def _catalog_and_register(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
     pick = chance.choice
     common = ["CRM", "\tCRM\N{NO-BREAK SPACE}", "crm", "C-R M", "ÉRP_2", "érp2", "", "HR;WEB"]
-    # Sources that are named like a product and like a task.
+    # Sources that are named like a product and like a task, or consist of separators.
     common += ["101", "CRM_1", "_", "-"]
-    ids = [str(number) for number in range(100, 124)] + ["12355", "0100", "100_2", "100 ", ""]
 
-    def catalog_row(id_product, sources: str | None) -> tuple:
-        labels = [pick([None, "", f"{kind} 1", f"{kind} 2"]) for kind in ("Site", "Way", "Team", "PO")]
+    def row(id_product, sources: str | None) -> tuple:
+        name, status = pick(AWKWARD_TEXTS), pick([None, "active", "retired"])
+        labels = [pick([None, "", f"{kind}1", f"{kind}2"]) for kind in ("At", "By", "Team", "PO")]
         consumers = pick([None, "", "Audit", " Audit |Risk||risk", "Risk|Branch"])
-        return id_product, pick(AWKWARD_TEXTS), pick([None, "active", "retired"]), sources, *labels, consumers
+        return id_product, name, status, sources, *labels, consumers
 
     def some_sources() -> str:
         return "|".join(chance.choices(common, k=chance.randint(1, 5)))
 
-    catalog = [catalog_row(id_product, some_sources()) for id_product in [*ids, *ids[:4]]]
-    catalog += [catalog_row(f"c{link}", f"S{link}|S{link + 1}") for link in range(4)]
-    catalog += [catalog_row("900", None), catalog_row(None, "ONLY_WITHOUT_ID"), *catalog[:3]]
-    catalog += [(f"n{no}", name, "active", "A|B|C|D"[no % 2 * 2 :]) for no, name in enumerate(AWKWARD_TEXTS)]
+    ids = [str(number) for number in range(100, 124)] + ["12355", "0100", "100_2", "100 ", ""]
+    catalog = [row(id_product, some_sources()) for id_product in [*ids, *ids[:4]]]
+    catalog += [row(f"c{link}", f"S{link}|S{link + 1}") for link in range(4)]
+    catalog += [row("900", None), row(None, "ONLY_WITHOUT_ID"), *catalog[:3]]
+    catalog += [
+        (f"n{no}", name, "active", "B|C|D" if no % 2 else "A|B|C|D")
+        for no, name in enumerate(AWKWARD_TEXTS)
+    ]
+    numbers = [100.0, 101.0, 101.0, 12345678.0, 123.5, -7.0, None, float("nan"), float("inf")]
+    register = [row(number, some_sources() + "|NEW") for number in numbers]
+    register += [(110.0, *catalog[10][1:]), row(900.0, "S0"), row(111.0, None)]
+    return catalog, register + register[:2]
 
-    owners = {
-        "PRODUCT": sorted({row[0] for row in catalog} - {None}),
-        "SOURCE": sorted({name.strip() for row in catalog for name in (row[3] or "").split("|")}),
-    }
-    tasks = [f"{owner}_{step[0]}" for step in template for owner in owners.get(step[2], ["CRM"])]
-    named = chance.choices(tasks, k=len(tasks)) * 3 + ["CRM_1"] * 60
-    named += [None, None, "crm_1", " 101_5", "101", "NOPE_1", "C\N{EM SPACE}RM-1"] * 2
-    words = ["done"] * 9 + ["committed"] * 6 + ["ready", "waiting", None, None, "Done", "done ", ""]
-    positions = chance.sample([(2**33 * batch, row) for batch in range(40) for row in range(99)], len(named))
+
+def _updates(chance: random.Random, tasks: list[str]) -> list[tuple]:
+    pick = chance.choice
 
     def some_moment() -> datetime | None:
-        time_of_day = pick([0, 0, 1, 86_399_999_999, chance.randrange(86_400_000_000)])
-        moment = datetime(2024, 12, 1) + timedelta(7 * chance.randrange(26) + pick([0, 1]), 0, time_of_day)
+        """Mostly at the very edge of a week, and so often exactly a sprint from another."""
+        day = 7 * chance.randrange(26) + pick([0, 1])
+        microsecond = pick([0, 0, 1, 86_399_999_999, chance.randrange(86_400_000_000)])
+        moment = datetime(2024, 12, 1) + timedelta(days=day, microseconds=microsecond)
         return moment if chance.random() < 0.9 else None
 
+    named = chance.choices(tasks, k=len(tasks)) * 3 + ["CRM_1"] * 60
+    named += [None, None, "crm_1", " 101_5", "101", "NOPE_1", "C\N{EM SPACE}RM-1", "CRM_1\n"] * 2
+    words = ["done"] * 9 + ["committed"] * 6 + ["ready", "waiting", None, None, "Done", "done ", ""]
+    positions = [(2**33 * batch, row) for batch in range(40) for row in range(99)]
+    chance.shuffle(positions)
     updates = [(task, pick(words), *place, some_moment()) for task, place in zip(named, positions)]
-    numbers = [100.0, 101.0, 101.0, 12345678.0, 123.5, -7.0, None, float("nan"), float("inf")]
-    register = [catalog_row(number, some_sources() + "|NEW") for number in numbers]
-    register += [(110.0, *catalog[10][1:]), catalog_row(900.0, "S0"), catalog_row(111.0, None)]
-    names = [None, "nobody", " CRM", "", "CRM", "CRM", "101", "CRM_1", "900", "c1", *tasks[::17]]
-    requests = [(kind, name) for kind in ("PRODUCT", "SOURCE") for name in names]
-    return {
-        "task_template": template,
-        "product_catalog": catalog,
-        "status_updates": updates + updates[::7],
-        "register_export": register + register[:2],
-        "inspect_requests": requests,
-        "template_files": [(no, f"{no}.json", text) for no, text in enumerate(_drafts(chance))],
-    }
+    return updates + updates[::7]
 
 
 def _drafts(chance: random.Random) -> list[str | None]:
     def draft(size: int, acyclic: bool) -> str:
         ids = [number if number % 3 else f"s{number}" for number in range(size)]
+        most = 3 if acyclic else 1
         steps = [
             {
                 "id_task": step,
                 "type_task": chance.choice(["SOURCE", "PRODUCT"]),
-                "depends_on": chance.choices(ids[:no] if acyclic else ids, k=min(no, 1 + 2 * acyclic)),
+                "depends_on": chance.choices(ids[:no] if acyclic else ids, k=min(no, most)),
             }
             for no, step in enumerate(ids)
         ]
@@ -205,7 +221,8 @@ def _drafts(chance: random.Random) -> list[str | None]:
 
     return [
         *(draft(size, acyclic) for size in (1, 6, 13, 40) for acyclic in (True, False)),
-        *(None, "", "null", "[]", " [ ]\n", "[{}]", "[1]", "[null]", "[[]]", '"[]"', "[] []", "[]]"),
+        *(None, "", "null", "[]", " [ ]\n", "[{}]", "[1]", "[null]", "[[]]"),
+        *('"[]"', "[] []", "[], []", "[]]", '[{"extra": NaN}]'),
         '{"id_task": "1"}',
         '[{"id_task": "1"}',
         '[{"id_task": "1"},]',
@@ -223,7 +240,8 @@ def _drafts(chance: random.Random) -> list[str | None]:
         '[{"id_task": "1", "depends_on": [0.5]}]',
         '[{"id_task": "1"}, 2, {"id_task": "3"}]',
         '[{"ID_TASK": "1", "extra": {"id_task": [true]}, "depends_on": ["1", null, "1"]}]',
-        '[{"id_task": 18446744073709551615, "description": -3, "type_task": 0, "depends_on": null}]',
+        '[{"id_task": 18446744073709551615, "description": -3, "type_task": 0}]',
+        '[{"id_task": null, "description": null, "depends_on": null}]',
         '[{"id_task": "a", "depends_on": ["b "]}, {"id_task": "b", "depends_on": ["a"]},'
-        ' {"id_task": "a", "description": "\\u00e9\\n", "type_task": "source", "depends_on": ["b"]}]',
+        ' {"id_task": "a", "description": "\\u00e9", "type_task": "source", "depends_on": ["b"]}]',
     ]

@@ -1,4 +1,4 @@
-"""Workbooks assembled by hand, and a naive reader, so that the codec is not its own judge."""
+"""Workbooks assembled by hand, and a naive reader, to check the library against."""
 
 import io
 import re
@@ -52,7 +52,8 @@ def text_rows(rows: Sequence[Sequence[str | None]]) -> str:
     """Rows of inline text without cell addresses, which the format allows."""
     cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
     return "".join(
-        "<row>" + "".join(cell.format(escape(text or "")) for text in row) + "</row>" for row in rows
+        "<row>" + "".join(cell.format(escape(text or "")) for text in row) + "</row>"
+        for row in rows
     )
 
 
@@ -69,7 +70,8 @@ def naive_rows(content: bytes) -> dict[int, dict[str, str]]:
         return minidom.parseString(archive.read(part)).getElementsByTagName(tag)
 
     def text_in(element, tag: str) -> str:
-        return "".join(node.data for e in element.getElementsByTagName(tag) for node in e.childNodes)
+        holders = element.getElementsByTagName(tag)
+        return "".join(node.data for holder in holders for node in holder.childNodes)
 
     first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -89,8 +91,7 @@ def naive_rows(content: bytes) -> dict[int, dict[str, str]]:
         if value:
             column, row = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
             grid.setdefault(int(row), {})[column] = value
-    headers = grid.pop(1, {})
     return {
-        1: {header: header for header in headers.values()},
-        **{no: {headers.get(column): v for column, v in cells.items()} for no, cells in grid.items()},
+        row: {grid[1].get(column): value for column, value in cells.items()}
+        for row, cells in grid.items()
     }

@@ -48,7 +48,7 @@ def test_lead_time_percentiles_have_the_right_rank(spark, folder_of, dataset):
     for step, seconds in tuples(run_statement("exact_lead_times", folder_of(dataset))):
         lead_times[step].append(seconds)
     estimated = tuples(QUERIES["approx_lead_times"](spark, folder_of(dataset)))
-    assert [row[:2] for row in estimated] == [(step, len(all_)) for step, all_ in lead_times.items()]
+    assert [row[:2] for row in estimated] == [(step, len(lead_times[step])) for step in lead_times]
     for step, n, *estimates in estimated:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             first, last = (find(lead_times[step], estimate) for find in (bisect_left, bisect_right))
@@ -94,7 +94,7 @@ def test_slip_model_scores_the_recent_commitments(spark, folder_of, dataset):
 
 
 def test_the_saved_slip_model_scores_alike_without_the_outcomes(supplied, output):
-    scored = slips.predict_slips(supplied.plan, supplied.updates, output).select("id_task", "p_slip")
+    scored = slips.predict_slips(supplied.plan, supplied.updates, output).drop("slipped")
     now = moment(last_reported_at(supplied.updates))
     commitments = supplied.updates.where(F.col("status") == "committed")
     described = slips.described_commitments(supplied.plan, commitments, now)

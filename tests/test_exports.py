@@ -16,11 +16,11 @@ from cutover.storage.workbook_export import read_workbooks, write_workbooks
 from tests.spreadsheets import naive_rows
 from tests.support import tuples
 
-ESCAPE_LIKE = st.lists(st.sampled_from(["_", "x", "0041", "_x005F", "\x00", "\r", "&"])).map("".join)
+BITS_OF_ESCAPES = st.sampled_from(["_", "x", "0041", "_x005F", "\x00", "\r", "&"])
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | ESCAPE_LIKE, max_size=7))
+@given(st.lists(st.text() | st.lists(BITS_OF_ESCAPES).map("".join), max_size=7))
 def test_any_text_survives_a_workbook(row):
     content = io.BytesIO()
     xlsx.write_sheet(content, [row])
@@ -38,7 +38,7 @@ def test_other_tools_can_read_a_repeated_export(odd, small, output):
     for path in Path(output.path("csv")).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             from_csv += [tuple(map(row.get, REPORT_COLUMNS)) for row in csv.DictReader(lines)]
-    assert sorted(from_csv) == sorted(tuple(v or "" for v in r) for r in tuples(flat_report(report)))
+    assert sorted(from_csv) == tuples(flat_report(report).fillna(""))
 
     files = Path(output.path("json")).glob("*.json")
     records = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
@@ -50,7 +50,8 @@ def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_row(spark, o
         return spark.range(count).select("id", F.lit(word).alias("word"))
 
     assert write_workbooks(output, "books", numbers(10, "old"), ["id"], max_rows=4) == 3
-    sheets = [naive_rows(path.read_bytes()) for path in sorted(Path(output.path("books")).iterdir())]
+    paths = sorted(Path(output.path("books")).iterdir())
+    sheets = [naive_rows(path.read_bytes()) for path in paths]
     assert [[row["id"] for row in sheet.values()] for sheet in sheets] == [
         ["id", "0", "1", "2", "3"],
         ["id", "4", "5", "6", "7"],

@@ -47,7 +47,8 @@ def test_strip_and_fold(spark):
 def test_calendar_ignores_daylight_saving_time(spark):
     before, after = dates.moment(datetime(2025, 3, 9)), dates.moment(datetime(2025, 3, 10))
     early = dates.moment(datetime(2025, 1, 5, 23, 59))
-    columns = [dates.seconds_between(before, after), dates.week_start(before), dates.sprint_start(early)]
+    day = dates.seconds_between(before, after)
+    columns = [day, dates.week_start(before), dates.sprint_start(early)]
     assert evaluate(spark, columns) == [86_400, date(2025, 3, 3), date(2024, 12, 23)]
 
 
@@ -89,9 +90,9 @@ def test_slices_are_stitched_together(spark, settings):
 @pytest.mark.parametrize("max_remainder", [0, 40, 1_000])
 def test_components_of_a_chain_a_star_and_a_pair(spark, max_remainder):
     chain = [f"chain {number}" for number in random.Random(0).sample(range(100), 100)]
-    edges = [*zip(chain, chain[1:]), *(("star", f"star {n}") for n in range(50)), ("pair", "pair 1")]
-    labels = connected_components(constant_rows(spark, edges, a="string", b="string"), max_remainder)
-    found = tuples(labels)
+    edges = [*zip(chain, chain[1:]), *(("star", f"star {n}") for n in range(50))]
+    graph = constant_rows(spark, [*edges, ("pair", "pair 1")], a="string", b="string")
+    found = tuples(connected_components(graph, max_remainder))
     assert len(found) == 153
     assert len({label for _, label in found}) == 3
     assert all(vertex.split()[0] == label.split()[0] for vertex, label in found)

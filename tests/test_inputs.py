@@ -32,7 +32,8 @@ def test_product_ids_become_plain_digits(small, stored_type):
 
 
 def test_zoned_timestamps_become_utc(small):
-    updates = small.updates.withColumn("reported_at", F.lit("2025-03-09 02:30:00.000001Z").cast("timestamp"))
+    zoned = F.lit("2025-03-09 02:30:00.000001Z").cast("timestamp")
+    updates = small.updates.withColumn("reported_at", zoned)
     assert UPDATES.conform(updates).first().reported_at == datetime(2025, 3, 9, 2, 30, 0, 1)
 
 
@@ -54,7 +55,8 @@ def test_spreadsheet_headers_are_normalized(spark):
 
 def test_templates_from_json_files(spark, tmp_path, output):
     steps = [{"id_task": 1, "type_task": "SOURCE"}, {"id_task": "é", "depends_on": [1, None]}]
-    (tmp_path / "good.json").write_text(json.dumps(steps, indent=2, ensure_ascii=False), "utf-8-sig")
+    text = json.dumps(steps, indent=2, ensure_ascii=False)
+    (tmp_path / "good.json").write_text(text, "utf-8-sig")
     # Cut off on purpose for the test.
     (tmp_path / "torn.json").write_text('[{"id_task": ')
     assert template_files.read_template(spark, str(tmp_path / "good.json")).steps == (

@@ -122,6 +122,7 @@ def test_a_named_query_from_the_command_line(small, odd, output, settings, capsy
     settings({OUTPUT_SETTING: "", STRICT_SETTING: "false"})
     assert cli.main(["list"]) == 0
     assert "export_graph" in capsys.readouterr().out
-    assert cli.main(["query", "export_graph", "--data", small.data_dir, "--output", output.folder]) == 0
+    export = ["query", "export_graph", "--data", small.data_dir]
+    assert cli.main([*export, "--output", output.folder]) == 0
     assert output.read("export_graph/edges").count() == 64
     assert cli.main(["query", "load_plan", "--data", odd.data_dir, "--strict"]) == 2

@@ -47,7 +47,7 @@ def test_statuses_and_prerequisites(small):
 
 def test_any_report_wins_and_only_exactly_done_unblocks(small):
     report = report_with(small, updates=[("HR_7", "waiting"), ("HR_1", "Done"), ("NOPE_1", "done")])
-    assert [report[task].status for task in ("HR_7", "HR_1", "HR_2")] == ["waiting", "Done", "waiting"]
+    assert [report[f"HR_{step}"].status for step in "127"] == ["Done", "waiting", "waiting"]
     assert len(report) == 28
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cutover import InputError, Plan, Progress
 from cutover.functions.joins import splittable_join
 from cutover.operators import history, overlap
+from cutover.plans.prerequisite_lists import tasks_with_prerequisites
 from cutover.queries import all_queries
 from cutover.storage import scratch
-from tests.support import assert_same_table, run_statement
+from tests.support import assert_same_table, run_statement, tuples
 
 # A few kilobytes stand in for the hundreds of megabytes at which a cluster splits a partition.
 LIKE_A_CLUSTER = {
@@ -62,7 +63,18 @@ def test_long_source_lists_are_paired_in_tiles(odd):
     assert_same_table(pairs, run_statement("shared_source_pairs", odd.data_dir))
 
 
-@pytest.mark.parametrize("name", ["task_report", "full_graph", "source_downstream", "weekly_burnup"])
+@pytest.mark.parametrize("first", [None, 5])
+def test_the_prerequisites_of_hubs_are_listed_in_pieces(odd, first):
+    tasks = tasks_with_prerequisites(odd.plan.materialized, first, piece_size=2)
+    whole = tuples(run_statement("task_report", odd.data_dir), "id_task", "depends_on")
+    assert tuples(tasks, "id_task", "depends_on") == [
+        (task, ids.split("|")[:first] if ids else []) for task, ids in whole
+    ]
+
+
+@pytest.mark.parametrize(
+    "name", ["task_report", "full_graph", "source_downstream", "weekly_burnup"]
+)
 def test_the_core_stays_in_the_jvm_and_joins_on_keys(small, capsys, name):
     plan = executed_plan(all_queries()[name](small.spark, small.data_dir), capsys)
     assert not [word for word in ("Python", "Arrow", "Cartesian", "NestedLoop") if word in plan]

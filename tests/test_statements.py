@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(request, spark, folder_of):
-    """The selected cases, started a few at a time: on tables this small one alone idles most cores."""
+    """The selected cases, a few at a time: on tables this small, one alone idles most cores."""
 
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()

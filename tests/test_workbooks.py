@@ -118,7 +118,8 @@ def test_report_from_workbooks_traces_bad_rows_to_their_cells(spark, small, outp
         (1, "one", workbook(header, ("1", "Name", None, "A"), (None, "No id", None, "C"))),
         (2, "two", workbook(header, ("1", "Name", None, "B"))),
     ]
-    statuses = [(7, "log", workbook(STATUS_HEADER, ("A_2", "done"), ("B_2", "done"), ("C_1", "done")))]
+    done = [(task, "done") for task in ("A_2", "B_2", "C_1")]
+    statuses = [(7, "log", workbook(STATUS_HEADER, *done))]
     report = reports.workbook_report(
         datasets.frame(spark, "catalog_workbooks", catalogs),
         datasets.frame(spark, "status_workbooks", statuses),
@@ -155,8 +156,9 @@ def test_supplied_workbooks_against_a_naive_reader(spark, folder_of, tmp_path):
     data_dir = folder_of("sf0.01")
     catalog, catalog_audit = naive_intake(data_dir, CATALOG_SHEET)
     updates, status_audit = naive_intake(data_dir, STATUS_SHEET)
-    assert tuples(intake.read_catalog_workbooks(spark, data_dir)) == in_order(r[:-1] for r in catalog)
-    assert tuples(intake.read_status_workbooks(spark, data_dir)) == in_order(r[:-1] for r in updates)
+    readers = {intake.read_catalog_workbooks: catalog, intake.read_status_workbooks: updates}
+    for query, rows in readers.items():
+        assert tuples(query(spark, data_dir)) == in_order(row[:-1] for row in rows)
     audit = intake.workbook_intake_audit(spark, data_dir)
     assert tuples(audit) == in_order(catalog_audit + status_audit)
 
