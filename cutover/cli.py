@@ -16,7 +16,13 @@ from cutover.storage.outputs import Output
 from cutover.workspace import OUTPUT_SETTING, STRICT_SETTING, Workspace
 
 _REQUIRED_SETTINGS = ("catalog", "template", "output")
-_OPTIONAL_SETTINGS = {"statuses": [], "inspect_product": None, "workbooks": False, "strict": False}
+_OPTIONAL_SETTINGS = {
+    "statuses": [],
+    "inspect_product": None,
+    "inspect_source": None,
+    "workbooks": False,
+    "strict": False,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--statuses", nargs="*", help="tables, .xlsx files or <folder>/*.xlsx")
     run.add_argument("--output", help="folder for the results")
     run.add_argument("--inspect-product", help="id of the product to draw on its own")
+    run.add_argument("--inspect-source", help="name of a source to draw on its own")
     run.add_argument("--workbooks", action="store_true", help="also write the report as .xlsx")
     run.add_argument("--strict", action="store_true", help=strict)
     run.set_defaults(run=_run_reports)
@@ -64,7 +71,10 @@ def _run_reports(arguments: argparse.Namespace) -> None:
     settings = _report_settings(arguments)
     output = Output(build_session(), settings.output, settings.strict)
     locations = Locations(settings.catalog, settings.template, settings.statuses)
-    sizes = reports.run_reports(read_progress(locations, output), output, settings.inspect_product)
+    progress = read_progress(locations, output)
+    sizes = reports.run_reports(progress, output, settings.inspect_product)
+    if settings.inspect_source is not None:
+        reports.write_source_view(progress, settings.inspect_source, output)
     if settings.workbooks:
         reports.write_report_workbooks(output.read("task_report"), output)
     sizes.show(truncate=False)

@@ -1,25 +1,29 @@
 """A finish date for every product, from how long tasks have taken so far.
 
 A task first lies *idle*, from when its last prerequisite is done until a team commits to it,
-and is then in *work* until it is done. Both spans are learned per step and carried along the
-open dependencies; the longest chain decides.
+and is then in *work* until it is done. Both spans are learned per step, and the work is scaled
+by the team's pace. They are carried along the open dependencies; the longest chain decides.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.forecasts.traits import owner_traits
 from cutover.functions.constants import look_up
 from cutover.functions.dates import SECONDS_PER_DAY, SPRINT_DAYS, moment, seconds_between
+from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.functions.statuses import is_done
-from cutover.operators import sprints
-from cutover.operators.chains import chain_layers
-from cutover.plans.plan import TASK_PLACE
+from cutover.plans import updates as log
+from cutover.plans.longest_chains import longest_chains
+from cutover.plans.plan import OWNER, TASK_PLACE, Plan
 from cutover.plans.progress import Progress
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import COMMITTED, PRODUCT
+from cutover.vocabulary import COMMITTED, DONE, PRODUCT
 
-# However long a committed task has run, this share of its step's usual work is still to come.
+# However long a committed task has run, this share of its usual work is still to come.
 MIN_REMAINING_SHARE = 0.5
+# Every team starts out as if it had done this many days of work at the usual pace.
+PRIOR_WORK_DAYS = 60.0
 
 
 def product_finish_forecast(progress: Progress) -> DataFrame:
@@ -28,32 +32,23 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     A finished product has 0 days left and the date on which its last task was done, as far as
     the log says. Both are null for a product that waits on a cycle.
     """
-    plan = progress.plan
-    first, last = progress.updates.agg(F.min("reported_at"), F.max("reported_at")).first()
-    now = moment(last)
-    tasks = progress.reported_tasks.select(*TASK_PLACE, "n_prerequisites", "reported")
-    tasks = materialize(tasks.join(sprints.commitments(progress.updates), "id_task", "left"))
-    remaining = _remaining_days(step_durations(progress, tasks, moment(first)), now)
-    open_tasks = tasks.where(~is_done("reported")).select(*TASK_PLACE, remaining.alias("days"))
-    last_arrival = F.max(F.zeroifnull("arrived") + F.col("days"))
-    waits = (
-        chain_layers(plan.dependencies_among(open_tasks), last_arrival)
-        .groupBy("id_task")
-        .agg(F.max("arrived").alias("wait"), F.max("endless").alias("endless"))
+    span = progress.updates.agg(F.min("reported_at"), F.max("reported_at")).first()
+    outset, now = map(moment, span)
+    history = materialize(_task_history(progress))
+    tasks = _with_remaining_days(history, _usual_spans(progress.plan, history, outset), now)
+    chains = (
+        longest_chains(progress.plan, tasks.where(~is_done("reported")), (PRODUCT,))
+        .groupBy("worked_on")
+        .agg(F.count("length").alias("n_settled"), F.max("length").alias("days"))
     )
-    is_open = ~is_done("reported")
     products = (
-        tasks.where(F.col("type_task") == PRODUCT)
-        .join(waits, "id_task", "left")
-        .groupBy(F.col("worked_on").alias("id_product"))
-        .agg(
-            F.count_if(is_open).alias("n_open_tasks"),
-            F.max(F.when(is_open, F.zeroifnull("wait") + remaining).otherwise(0)).alias("days"),
-            F.count_if("endless").alias("n_endless"),
-            F.max("ended_at").alias("ended_at"),
-        )
+        history.where(F.col("type_task") == PRODUCT)
+        .groupBy("worked_on")
+        .agg(F.count_if(~is_done("reported")), F.max("ended_at"))
+        .join(chains, "worked_on", "left")
+        .toDF("id_product", "n_open_tasks", "ended_at", "n_settled", "days")
     )
-    days_left = F.when(F.col("n_endless") == 0, F.col("days"))
+    days_left = F.when(F.zeroifnull("n_settled") == F.col("n_open_tasks"), F.zeroifnull("days"))
     expected = F.date_add(now.cast("date"), F.ceil(days_left).cast("int"))
     finish_date = F.when(F.col("n_open_tasks") > 0, expected).otherwise(F.to_date("ended_at"))
     return products.select(
@@ -61,37 +56,65 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     )
 
 
-def step_durations(progress: Progress, tasks: DataFrame, outset: Column) -> DataFrame:
-    """The mean ``idle`` and ``work`` days per step; a first step is idle from the ``outset``."""
-    ends = tasks.where(F.col("ended_at").isNotNull()).select(*TASK_PLACE, "ended_at")
+def _task_history(progress: Progress) -> DataFrame:
+    """Each task with its team, and with when it was first committed to and first done."""
+
+    def first(status: str) -> Column:
+        return F.min(F.when(F.col("status") == status, F.col("reported_at")))
+
+    plan = progress.plan
+    moments = (
+        log.with_task(progress.updates)
+        .groupBy(F.col("task").alias("id_task"))
+        .agg(first(COMMITTED).alias("started_at"), first(DONE).alias("ended_at"))
+    )
+    teams = owner_traits(plan).select(*OWNER, "scrum_team")
+    return (
+        plan.tasks_of(plan.owners.join(teams, list(OWNER)))
+        .join(progress.reported, "id_task", "left")
+        .select(*TASK_PLACE, "n_prerequisites", "scrum_team", "reported")
+        .join(moments, "id_task", "left")
+    )
+
+
+def _usual_spans(plan: Plan, history: DataFrame, outset: Column) -> Column:
+    """The mean ``idle`` and ``work`` days of a row's step; a first step idles from the outset."""
+    ends = history.where(F.col("ended_at").isNotNull()).select(*TASK_PLACE, "ended_at")
     releases = (
-        progress.plan.follow(ends)
+        plan.follow(ends)
         .groupBy("id_task")
         .agg(F.max("ended_at").alias("released_at"), F.count("*").alias("n_ended"))
     )
     released = F.zeroifnull("n_ended") == F.col("n_prerequisites")
-    started_at = F.col("started_at")
-    idle = F.greatest(_days_between(F.coalesce("released_at", outset), started_at), F.lit(0.0))
-    return (
-        tasks.where(started_at.isNotNull())
+    idle = _days_between(F.coalesce("released_at", outset), F.col("started_at"))
+    per_step = (
+        history.where(F.col("started_at").isNotNull())
         .join(releases, "id_task", "left")
         .groupBy("step")
-        .agg(
-            F.avg(F.when(released, idle)).alias("idle"),
-            F.avg(_days_between(started_at, F.col("ended_at"))).alias("work"),
-        )
+        .agg(F.avg(F.when(released, F.greatest(idle, F.lit(0.0)))), F.avg(_days_worked()))
     )
+    spans = {step: {"idle": idle, "work": work} for step, idle, work in per_step.collect()}
+    return look_up(F.col("step"), spans, "struct<idle: double, work: double>")
 
 
-def _remaining_days(durations: DataFrame, now: Column) -> Column:
-    """What an open task still needs once it can start. An untried step takes one sprint."""
-    by_step = {row.step: {"idle": row.idle, "work": row.work} for row in durations.collect()}
-    usual = look_up(F.col("step"), by_step, "struct<idle: double, work: double>")
-    work = F.coalesce(usual.work, F.lit(SPRINT_DAYS))
+def _with_remaining_days(history: DataFrame, usual: Column, now: Column) -> DataFrame:
+    """Add as ``cost`` the days an open task needs once it can start; a new step takes a sprint."""
+    usual_work = F.coalesce(usual.work, F.lit(SPRINT_DAYS))
+    pace = (F.sum(_days_worked()) + PRIOR_WORK_DAYS) / (F.sum(usual_work) + PRIOR_WORK_DAYS)
+    teams = history.where(_days_worked().isNotNull()).groupBy("scrum_team").agg(pace.alias("pace"))
+
+    work = usual_work * F.coalesce("pace", F.lit(1.0))
     rest = work - F.zeroifnull(_days_between(F.col("started_at"), now))
     in_work = F.greatest(rest, work * MIN_REMAINING_SHARE)
     not_begun = F.zeroifnull(usual.idle) + work
-    return F.when(F.col("reported") == COMMITTED, in_work).otherwise(not_begun)
+    days = F.when(F.col("reported") == COMMITTED, in_work).otherwise(not_begun)
+    with_pace = splittable_join(history, broadcast_if_small(teams), ["scrum_team"], "left")
+    return with_pace.withColumn("cost", days)
+
+
+def _days_worked() -> Column:
+    days = _days_between(F.col("started_at"), F.col("ended_at"))
+    return F.when(days >= 0, days)
 
 
 def _days_between(start: Column, end: Column) -> Column:

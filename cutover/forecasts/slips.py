@@ -14,17 +14,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.forecasts.traits import owner_traits
 from cutover.functions.constants import constant_rows
 from cutover.functions.dates import SPRINT_DAYS, days, moment
 from cutover.functions.joins import splittable_join, union_all
 from cutover.operators import sprints
-from cutover.plans import catalog as catalogs
 from cutover.plans import updates as log
 from cutover.plans.plan import OWNER, Plan
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import PRODUCT, SOURCE
 
 HOLDOUT_DAYS = 8 * SPRINT_DAYS
 
@@ -103,25 +102,6 @@ def described_commitments(plan: Plan, updates: DataFrame, now: Column) -> DataFr
     )
 
 
-def owner_traits(plan: Plan) -> DataFrame:
-    """Each owner's links, delivery and team; a source goes with most of its products' team."""
-    products = catalogs.product_labels(plan.catalog, "scrum_team", "in_external_delivery")
-    sources = (
-        catalogs.listings(plan.catalog)
-        .where(F.col("scrum_team").isNotNull())
-        .groupBy("source", "scrum_team")
-        .count()
-        .groupBy("source")
-        .agg(F.max(F.struct("count", "scrum_team"))["scrum_team"].alias("scrum_team"))
-    )
-    traits = (
-        products.select(F.lit(PRODUCT), "*")
-        .union(sources.select(F.lit(SOURCE), "*", F.lit(None)))
-        .toDF(*OWNER, "scrum_team", "in_external_delivery")
-    )
-    return plan.owners.select(*OWNER, "n_links").join(traits, list(OWNER), "left")
-
-
 def _hashed(rows: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
     return hasher.transform(rows)

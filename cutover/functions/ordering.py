@@ -73,9 +73,9 @@ def in_sliced_sequence(
     row per slice then tells it what comes before and after.
     """
     key = [*group, "_slice"]
-    slices = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(n_slices, *group, *order)
+    slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     summaries = slices.groupBy(*key).agg(
         F.count("*").alias("_n"),
         F.min_by(F.struct(*carried), F.struct(*order)).alias("_first"),
@@ -90,7 +90,7 @@ def in_sliced_sequence(
         F.lead("_first").over(ordered).alias("next"),
     )
     seams = summaries.select(*key, seam.alias("_seam"))
-    sequenced = in_sequence(slices, key, order, carried)
+    sequenced = in_sequence(slices.repartitionById(n_slices, "_slice"), key, order, carried)
     stitched = {
         "row_no": F.col("row_no") + F.col("_seam.n_before"),
         "previous": F.coalesce("previous", "_seam.previous"),

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from graphlib import CycleError, TopologicalSorter
+from typing import TypeVar
 
 from cutover.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_Step = TypeVar("_Step")
 _Ids = Sequence[str | None] | None
 _Lists = Sequence[Sequence[str]] | None
 
@@ -20,8 +22,8 @@ def cycles(ids: _Ids, depends_on: _Lists) -> list[tuple[str, str, int]]:
             needed_by[earlier].append(step)
 
     found, placed = [], set()
-    for start in reversed(_finishing_order(needs, needs, set())):
-        circle = _finishing_order(needed_by, [start], placed)
+    for start in reversed(finishing_order(needs, needs, set())):
+        circle = finishing_order(needed_by, [start], placed)
         if len(circle) > 1 or (circle and start in needs[start]):
             name = min(circle)
             found += [(step, name, len(circle)) for step in circle]
@@ -62,10 +64,13 @@ def _prerequisites(ids: _Ids, depends_on: _Lists) -> dict[str, set[str]]:
     return needs
 
 
-def _finishing_order(
-    onward: Mapping[str, Iterable[str]], starts: Iterable[str], seen: set[str]
-) -> list[str]:
-    """Depth-first search without recursion; adds what it visits to ``seen``."""
+def finishing_order(
+    onward: Mapping[_Step, Iterable[_Step]], starts: Iterable[_Step], seen: set[_Step]
+) -> list[_Step]:
+    """Depth-first order: each step after all it leads to, as far as cycles allow.
+
+    Steps in ``seen`` are passed over, and those visited are added to it.
+    """
     order, path = [], [(None, iter(starts))]
     while path:
         step = next((step for step in path[-1][1] if step not in seen), None)

@@ -17,6 +17,7 @@ WHITE_SPACE = "".join(
         *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
     )
 )
+_FOLDED_AWAY = f"[{WHITE_SPACE}_-]"
 
 
 def strip(text: Column | str) -> Column:
@@ -26,7 +27,12 @@ def strip(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """What is left of a name without case, white space, hyphens and underscores."""
-    return F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}_-]", "")
+    return F.regexp_replace(F.lower(text), _FOLDED_AWAY, "")
+
+
+def fold_constant(text: str) -> str:
+    """``fold`` for a text that is known before the job starts."""
+    return re.sub(_FOLDED_AWAY, "", text.lower())
 
 
 def joined(entries: Column | str) -> Column:

@@ -82,6 +82,12 @@ def write_lineage_views(
     return write_graphs_by_root(output, views.lineage_view(progress, roots, direction))
 
 
+def write_source_view(progress: Progress, source: str, output: Output) -> Graph:
+    """Write ``source_status_view``: all that waits on one source."""
+    name = constant_rows(output.spark, [(source,)], root="string")
+    return write_lineage_views(progress, name, Direction.DOWNSTREAM, output / "source_status_view")
+
+
 def write_report_workbooks(report: DataFrame, output: Output) -> int:
     """Write the task report as spreadsheets, each owner's tasks together."""
     return write_workbooks(output, WORKBOOKS, flat_report(report), [*OWNER, "id_task"])

@@ -18,6 +18,7 @@ from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import WAITING
 
+_REPORT = ("reported", *POSITION)
 _STATUS_SCHEMA = "id_task string, status string, batch_seq bigint, row_seq bigint"
 _REPORT_SCHEMA = (
     "id_task string, step string, description string, type_task string, worked_on string,"
@@ -87,41 +88,47 @@ class StoredReport:
         ``cause`` tells whether the task's own report changed, or only a prerequisite's.
         """
         delivery = Progress(self.plan, updates)
-        touched, _ = concurrently(
+        stored = self.table.read()
+        news, _ = concurrently(
             self.plan.spark,
-            lambda: materialize(self._touched_tasks(delivery.reported)),
+            lambda: self._news(delivery.reported, stored),
             lambda: _quarantine_unknown(delivery, self.output, name),
         )
+        touched = _with_news_applied(stored.join(news, "id_task"))
         self.table.upsert(touched, name)
         return touched.where(F.col("status") != F.col("old_status")).select(
             "id_task", "old_status", F.col("status").alias("new_status"), "cause"
         )
 
-    def _touched_tasks(self, reported: DataFrame) -> DataFrame:
-        """As long as the delivery is small, the table and the links are scanned, not shuffled."""
-        stored = self.table.read()
-        report_columns = ("reported", *POSITION)
+    def _news(self, reported: DataFrame, stored: DataFrame) -> DataFrame:
+        """Per affected task, its new ``report`` and the ``change`` in its done prerequisites.
+
+        As long as the delivery is small, the table and the links are scanned, not shuffled.
+        """
         before = stored.withColumnRenamed("reported", "before")
         winners = materialize(
             later_than_stored(hint_if_small(reported), before, "id_task", "inner").select(
                 *TASK_PLACE,
-                F.struct(*report_columns).alias("report"),
+                F.struct(*_REPORT).alias("report"),
                 done_change("before", "reported").alias("change"),
             )
         )
         flipped = hint_if_small(winners.where(F.col("change") != 0).drop("report"))
         nudges = self.plan.follow(flipped).groupBy("id_task").agg(F.sum("change").alias("change"))
         news = winners.select("id_task", "report").join(nudges, "id_task", "full")
-        report = F.coalesce("report", F.struct(*report_columns))
-        same_report = report["reported"].eqNullSafe(F.col("reported"))
-        updated = {
-            **{column: report[column] for column in report_columns},
-            "n_done_prerequisites": F.col("n_done_prerequisites") + F.zeroifnull("change"),
-            "old_status": F.col("status"),
-            "cause": F.when(same_report, "derived").otherwise("reported"),
-        }
-        touched = stored.join(broadcast_if_small(news), "id_task")
-        return touched.withColumns(updated).withColumn("status", report_status())
+        return broadcast_if_small(news)
+
+
+def _with_news_applied(tasks: DataFrame) -> DataFrame:
+    report = F.coalesce("report", F.struct(*_REPORT))
+    same_report = report["reported"].eqNullSafe(F.col("reported"))
+    updated = {
+        **{column: report[column] for column in _REPORT},
+        "n_done_prerequisites": F.col("n_done_prerequisites") + F.zeroifnull("change"),
+        "old_status": F.col("status"),
+        "cause": F.when(same_report, "derived").otherwise("reported"),
+    }
+    return tasks.withColumns(updated).withColumn("status", report_status())
 
 
 def _quarantine_unknown(delivery: Progress, output: Output, name: str) -> None:

@@ -5,50 +5,40 @@ A done task ends a chain. Depth is not limited, and cycles end the search by the
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.statuses import open_task_status
+from cutover.plans.longest_chains import longest_chains
 from cutover.plans.plan import OWNER, TASK_PLACE
 from cutover.plans.progress import Progress
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import LIST_SEPARATOR, PRODUCT
+from cutover.vocabulary import PRODUCT
 
 
 def task_waves(progress: Progress) -> DataFrame:
     """Each open task with the earliest ``wave`` it can be done in; null on or behind a cycle."""
     tasks = progress.open_tasks
-    layers = chain_layers(progress.plan.dependencies_among(tasks.select(*TASK_PLACE)))
-    ends = layers.groupBy("id_task").agg(*_longest())
-    status = open_task_status(F.col("n_before").isNull()).alias("status")
-    return tasks.join(ends, "id_task", "left").select("id_task", status, _wave().alias("wave"))
+    chains = longest_chains(progress.plan, tasks.withColumn("cost", F.lit(1)))
+    wave = F.col("length").cast("int")
+    status = open_task_status(wave.eqNullSafe(1)).alias("status")
+    return tasks.join(chains, "id_task").select("id_task", status, wave.alias("wave"))
 
 
 def critical_path(progress: Progress) -> DataFrame:
     """Per unfinished product, its longest chain of open tasks; ties go to the smallest id."""
-    tasks = progress.open_tasks.select(*TASK_PLACE)
-    via_smallest = F.min_by(F.concat_ws(LIST_SEPARATOR, "arrived", "prerequisite"), "prerequisite")
-    ends = (
-        chain_layers(progress.plan.dependencies_among(tasks), via_smallest)
-        .groupBy("id_task")
-        .agg(*_longest(), F.max_by("arrived", "n_before").alias("before"))
-    )
-    candidate = F.struct(
-        (-_wave()).alias("minus_wave"),
-        "id_task",
-        F.concat_ws(LIST_SEPARATOR, "before", "id_task").alias("chain"),
-    )
-    # A null wave sorts lowest, so one task behind a cycle voids the product's path.
+    tasks = progress.open_tasks.withColumn("cost", F.lit(1))
+    # A null length sorts lowest, so one task behind a cycle voids the product's path.
+    longest_first = F.struct(-F.col("length"), "id_task", "length", "chain")
     return (
-        tasks.where(F.col("type_task") == PRODUCT)
-        .join(ends, "id_task", "left")
+        longest_chains(progress.plan, tasks, (PRODUCT,), with_ids=True)
         .groupBy(F.col("worked_on").alias("id_product"))
-        .agg(F.min(candidate).alias("last"))
+        .agg(F.min(longest_first).alias("last"))
         .select(
             "id_product",
-            (-F.col("last.minus_wave")).alias("n_tasks"),
-            F.when(F.col("last.minus_wave").isNotNull(), F.col("last.chain")).alias("chain"),
+            F.col("last.length").cast("int").alias("n_tasks"),
+            F.when(F.col("last.length").isNotNull(), F.col("last.chain")).alias("chain"),
         )
     )
 
@@ -82,28 +72,6 @@ def root_blockers(progress: Progress) -> DataFrame:
     )
 
 
-def chain_layers(edges: DataFrame, arrival: Column | None = None) -> DataFrame:
-    """Follow all chains of ``(prerequisite, id_task)`` edges, one edge further in each pass.
-
-    A task gets one row for each length ``n_before`` of the chains that lead to it. Its column
-    ``arrived`` is the aggregate ``arrival`` over their last edges, in which ``arrived`` is that
-    of the prerequisite, or null where the chain starts. Every layer is part of the one before;
-    once they stop shrinking, what is left lies on or behind a cycle and is ``endless``.
-    """
-    arrival = F.count("*") if arrival is None else arrival
-    edges = materialize(edges.drop(*OWNER, "step"))
-    last_edges, layers, n_previous = edges.withColumn("arrived", F.lit(None)), [], None
-    for length in count(1):
-        layer = materialize(last_edges.groupBy("id_task").agg(arrival.alias("arrived")))
-        n_tasks = layer.count()
-        endless = n_tasks == n_previous
-        layers.append(layer.withColumns({"n_before": F.lit(length), "endless": F.lit(endless)}))
-        if endless or n_tasks == 0:
-            return union_all(layers)
-        reached = layer.withColumnRenamed("id_task", "prerequisite")
-        last_edges, n_previous = splittable_join(edges, reached, ["prerequisite"]), n_tasks
-
-
 def _search_upstream(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search: ``(origin, id_task, hops)`` for every task behind each origin."""
     edges = edges.select("id_task", "prerequisite")
@@ -117,11 +85,3 @@ def _search_upstream(origins: DataFrame, edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return found
         found = found.union(frontier.withColumn("hops", F.lit(hops)))
-
-
-def _longest() -> list[Column]:
-    return [F.max(column).alias(column) for column in ("n_before", "endless")]
-
-
-def _wave() -> Column:
-    return F.when(~F.col("endless").eqNullSafe(True), F.zeroifnull("n_before") + 1)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.constants import look_up
 from cutover.functions.dates import seconds_between
 from cutover.functions.joins import broadcast_if_small, splittable_join
-from cutover.functions.text import fold, strip
+from cutover.functions.text import fold, fold_constant, strip
 from cutover.plans import updates as log
 from cutover.plans.plan import Plan
 from cutover.plans.updates import POSITION
@@ -28,8 +29,11 @@ def unknown_status_tasks(plan: Plan, updates: DataFrame) -> DataFrame:
     updates = updates.select(*POSITION, "task", "status")
     unknown = log.for_unknown_tasks(updates, plan).distinct()
     unknown = materialize(unknown.withColumn("folded", fold("task")))
+    # Folding is slow, so it is done once per owner and once per step, not per task.
+    steps = {step.id: fold_constant(step.id) for step in plan.template.task_steps}
     candidates = (
-        plan.tasks.withColumn("folded", fold("id_task"))
+        plan.tasks_of(plan.owners.withColumn("folded", fold("worked_on")))
+        .withColumn("folded", F.concat("folded", look_up(F.col("step"), steps)))
         .join(broadcast_if_small(unknown.select("folded").distinct()), "folded", "semi")
         .groupBy("folded")
         .agg(F.count("*").alias("n_candidates"), F.min("id_task").alias("suggestion"))

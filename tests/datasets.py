@@ -121,7 +121,7 @@ def odd() -> Tables:
         ("sign_off", "Sign off", "PRODUCT", None),
         ("x", "Of no known type", "TEAM", ["1", "undefined"]),
     ]
-    return _dirty(template, seed=1)
+    return dirty(template, seed=1)
 
 
 def tangled() -> Tables:
@@ -135,10 +135,11 @@ def tangled() -> Tables:
         ("5", "Loop within", "SOURCE", ["6"]),
         ("6", "Loop within again", "SOURCE", ["5", "4"]),
     ]
-    return _dirty(template, seed=2)
+    return dirty(template, seed=2)
 
 
-def _dirty(template: list[tuple], seed: int) -> Tables:
+def dirty(template: list[tuple], seed: int) -> Tables:
+    """All tables but the workbooks, filled at random to suit a template."""
     chance = random.Random(seed)
     catalog, register = _catalog_and_register(chance)
     owners = {

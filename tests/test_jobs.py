@@ -90,12 +90,14 @@ def test_reports_from_spreadsheets_and_again_from_tables(small, tmp_path, output
         f'template = "{tmp_path}/steps.json"\n'
         f"statuses = {json.dumps(list(map(str, status_files)))}\n"
         f'output = "{output.folder}"\n'
+        'inspect_source = "CRM"\n'
         "strict = true\n"
     )
     run = ["reports", "--config", str(tmp_path / "run.toml")]
     assert cli.main([*run, "--inspect-product", "100", "--workbooks"]) == 0
     assert_same_table(output.read("task_report"), small.progress.report())
     assert output.read("product_status_view/vertices").count() == 13
+    assert output.read("source_status_view/vertices").count() == 10
     assert len(list(Path(output.path(reports.WORKBOOKS)).iterdir())) == 1
 
     # A made-up leftover of a run that was stopped while writing.

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from cutover import Direction, Step, Template, Workspace
 from cutover.operators import impact
 from cutover.plans.routes import Place, Routes
-from cutover.queries import graphs
+from cutover.queries import graphs, planning
 from tests import datasets
 from tests.support import assert_same_table, run_statement
 
@@ -78,8 +78,19 @@ def test_queries_under_a_random_template(spark, tmp_path, seed):
         (step, None, ["SOURCE", "PRODUCT"][no % 2], chance.choices(IDS[: no + seed], k=min(no, 2)))
         for no, step in enumerate(IDS)
     ]
-    data_dir = datasets.write({**datasets.odd(), "task_template": template}, tmp_path)
-    for query in (graphs.product_upstream, graphs.source_downstream, graphs.task_impact):
+    data_dir = datasets.write(datasets.dirty(template, seed), tmp_path)
+    lineages = graphs.product_upstream, graphs.source_downstream, graphs.task_impact
+    for query in (*lineages, planning.task_waves, planning.critical_path, planning.root_blockers):
+        assert_same_table(query(spark, data_dir), run_statement(query.__name__, data_dir))
+
+
+def test_a_deep_template_with_many_diamonds(spark, tmp_path):
+    template = [
+        (str(no), None, "PRODUCT" if 60 <= no < 120 else "SOURCE", [str(no - 1), str(no - 2)])
+        for no in range(160)
+    ]
+    data_dir = datasets.write({**datasets.small(), "task_template": template}, tmp_path)
+    for query in (planning.task_waves, planning.critical_path, graphs.source_downstream):
         assert_same_table(query(spark, data_dir), run_statement(query.__name__, data_dir))
 
 
