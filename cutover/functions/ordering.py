@@ -52,8 +52,8 @@ def in_sequence(
     Adds ``row_no``, the group's ``n_rows``, and the structs ``previous`` and ``next`` with
     the ``carried`` columns of the adjacent rows, null at the ends.
     """
-    whole = Window.partitionBy(*group)
-    ordered = whole.orderBy(*order)
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {
             "row_no": F.row_number().over(ordered).cast("bigint"),

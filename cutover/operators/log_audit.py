@@ -17,8 +17,7 @@ from cutover.vocabulary import STATUSES
 def latest_status(updates: DataFrame) -> DataFrame:
     """The log compacted to the last word on each task, with the number of its updates."""
     return (
-        log.without_copies(log.with_task(updates))
-        .groupBy("task")
+        log.by_task(log.without_copies(updates))
         .agg(F.max(F.struct(*POSITION, "status")).alias("last"), F.count("*").alias("n_updates"))
         .select("task", "last.status", "last.batch_seq", "last.row_seq", "n_updates")
     )

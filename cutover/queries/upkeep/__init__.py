@@ -42,14 +42,16 @@ def extend_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graph(output).edges.join(marks, list(EDGE_KEY), "left").fillna({"is_new": False})
 
 
-def status_upsert(spark: SparkSession, data_dir: str, n_deliveries: int = 2) -> DataFrame:
-    """Deal all status files out over deliveries, and merge those into the stored tasks."""
+def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the earlier and then the later status files into the stored task table."""
     data = Workspace(spark, data_dir)
     stored = StoredStatuses(data.plan, data.output("status_upsert"))
     stored.initialize()
-    delivery_no = F.pmod(F.xxhash64("batch_seq"), F.lit(n_deliveries))
-    for number in range(n_deliveries):
-        stored.merge(data.updates.where(delivery_no == number), f"{number + 1}-of-{n_deliveries}")
+    file_no = F.col("batch_seq")
+    first, last = (no or 0 for no in data.updates.agg(F.min(file_no), F.max(file_no)).first())
+    middle = (first + last) // 2
+    for start, end in ((first, middle), (middle + 1, last)):
+        stored.merge(data.updates.where(file_no.between(start, end)), f"files-{start}-to-{end}")
     return stored.table.read()
 
 

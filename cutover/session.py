@@ -7,22 +7,48 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Recommended SQL settings, in groups that only make sense together. No result depends on them.
+TUNING = (
+    # Spark's estimates know nothing of compression or of unnested lists, and can be fifty times
+    # too low. So all but the tiniest tables are broadcast only after they have been measured.
+    {
+        "spark.sql.autoBroadcastJoinThreshold": "256k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    },
+    {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    },
+    # Join partitions that turn out to be small are hashed, not sorted.
+    {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"},
+    # One shuffled owner becomes many tasks, so even small partitions are worth a core.
+    {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"},
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended ``SETTINGS``; ``settings`` adds to or overrides them."""
-    builder = SparkSession.builder.appName("cutover").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with the recommended settings; ``settings`` adds to or overrides them."""
+    builder = SparkSession.builder.appName("cutover")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply each group of ``TUNING`` of which the session has not set any key itself."""
+    for group in TUNING:
+        if all(spark.conf.get(key, None) is None for key in group):
+            for key, value in group.items():
+                spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

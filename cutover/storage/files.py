@@ -40,6 +40,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    file_system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
@@ -16,13 +17,16 @@ from cutover.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Output:
     """A folder in which a job keeps one subfolder per table.
 
-    Writing a table again replaces that table, also a half-written one, and touches nothing
-    else in the folder. With ``strict``, input that would be quarantined fails the job.
+    Writing a table again replaces that table, also a half-written one. The folder is the
+    caller's, so nothing in it is deleted: what was replaced is kept under ``REPLACED``. With
+    ``strict``, input that would be quarantined fails the job.
     """
 
     spark: SparkSession
@@ -41,10 +45,18 @@ class Output:
         """Where the table or subfolder ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def vacate(self, name: str) -> str:
+        """``path``, after setting aside whatever an earlier run left there."""
+        path = self.path(name)
+        if files.exists(self.spark, path):
+            now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+            files.move(self.spark, path, self.path(f"{REPLACED}/{now}/{name}"))
+        return path
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back with its declared schema."""
-        path = self.path(name)
-        rows.write.save(path, file_format, mode="overwrite", **write_options(file_format))
+        path = self.vacate(name)
+        rows.write.save(path, file_format, **write_options(file_format))
         return self.spark.read.load(
             files.literal(path), file_format, rows.schema, **read_options(file_format)
         )

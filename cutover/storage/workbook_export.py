@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.ordering import numbered
+from cutover.functions.text import joined
 from cutover.functions.workers import ship_with_tasks
 from cutover.sources.folders import files_in_folder
 from cutover.sources.workbooks import SheetLayout, Workbooks
@@ -26,12 +27,11 @@ from cutover.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 MAX_ROWS_PER_WORKBOOK = MAX_SHEET_ROWS - 1
+# Long texts take more workbooks, to keep a sheet well below the 2 GiB of a plain zip entry.
+TEXT_BYTES_PER_WORKBOOK = 128 * 2**20
 # A table is not split below this size merely to keep more cores busy.
 MIN_ROWS_PER_WORKBOOK = 10_000
 
-_FILE_NAME = "part-{:06d}.xlsx"
-_FILE_PATTERN = f"part-{'[0-9]' * 6}*.xlsx"
-
 
 def write_workbooks(
     output: Output,
@@ -43,38 +43,39 @@ def write_workbooks(
     """Write ``rows``, sorted by the unique key ``order``, and return the number of workbooks.
 
     Each workbook has a header row and at most ``max_rows`` others. Values become text cells,
-    cut to the longest text that a cell can hold. A rerun fills at least as many workbooks as
-    it finds, so it writes over every file of the earlier export.
+    cut to the longest text that a cell can hold. A complete export has a ``_SUCCESS`` file, and
+    after a rerun the folder holds no file of the earlier one.
     """
-    spark, folder = output.spark, output.path(name)
-    columns = rows.columns
-    cells = [F.left(F.col(c).cast("string"), F.lit(MAX_CELL_LENGTH)) for c in columns]
+    spark, columns = output.spark, rows.columns
+    cells = [F.left(F.col(name).cast("string"), F.lit(MAX_CELL_LENGTH)) for name in columns]
     rows = materialize(rows.select(*order, F.array(*cells).alias("cells")))
-    n_rows = rows.count()
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(joined("cells")))).first()
     n_workbooks = max(
         math.ceil(n_rows / min(max_rows, MAX_ROWS_PER_WORKBOOK)),
+        math.ceil((n_bytes or 1) / TEXT_BYTES_PER_WORKBOOK),
         min(n_rows // MIN_ROWS_PER_WORKBOOK, spark.sparkContext.defaultParallelism),
-        len(files.matching(spark, folder, _FILE_PATTERN)),
-        1,
     )
     rows_each = math.ceil(n_rows / n_workbooks) or 1
     body = numbered(rows, [], order, "row_no").select(
         F.expr(f"(row_no - 1) DIV {rows_each}").alias("workbook_no"), "row_no", "cells"
     )
     headers = spark.range(n_workbooks).select("id", F.lit(0), F.lit(columns))
-    return (
+    folder = files.qualified(spark, output.vacate(name))
+    n_written = (
         body.union(headers)
         .repartitionById(n_workbooks, F.col("workbook_no").cast("int"))
         .sortWithinPartitions("workbook_no", "row_no")
-        .mapInArrow(partial(_write_partition, files.qualified(spark, folder)), "file_path string")
+        .mapInArrow(partial(_write_partition, folder), "file_path string")
         .count()
     )
+    files.create_marker(spark, f"{folder}/_SUCCESS")
+    return n_written
 
 
 def read_workbooks(output: Output, name: str, columns: Sequence[str]) -> DataFrame:
     """The rows that ``write_workbooks`` left in a folder; an empty cell reads as null."""
     layout = SheetLayout(name, "file_no", tuple(columns), tuple(columns))
-    written = files_in_folder(output.spark, output.path(name), _FILE_PATTERN, layout.file_key)
+    written = files_in_folder(output.spark, output.path(name), "*.xlsx", layout.file_key)
     return Workbooks.decode(written, layout).rows().select(*columns)
 
 
@@ -88,7 +89,7 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         for row in zip(batch["workbook_no"].to_pylist(), batch["cells"].to_pylist())
     )
     for number, sheet in groupby(rows, key=itemgetter(0)):
-        unfinished, path = f"{root}/.{uuid.uuid4().hex}", f"{root}/{_FILE_NAME.format(number)}"
+        unfinished, path = f"{root}/.{uuid.uuid4().hex}", f"{root}/part-{number:06d}.xlsx"
         with file_system.open_output_stream(unfinished) as stream:
             write_sheet(stream, map(itemgetter(1), sheet))
         file_system.move(unfinished, path)

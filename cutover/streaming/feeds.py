@@ -26,6 +26,7 @@ def watch_status_workbooks(
     """The ``.xlsx`` files that arrive in ``folder``, as ``status_workbooks`` rows.
 
     The last number in a file's name is its ``batch_seq``; without one, it yields to all others.
+    Spark passes over files of zero bytes.
     """
     arrivals = spark.readStream.load(
         files.literal(folder),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutover.plans.plan import Plan
 from cutover.plans.progress import Progress
 from cutover.plans.template import Template
-from cutover.session import concurrently
+from cutover.session import concurrently, tuned
 from cutover.sources import schemas
 from cutover.sources.register import normalize_headers
 from cutover.sources.schemas import InputSchema
@@ -20,10 +20,13 @@ STRICT_SETTING = "spark.cutover.strict"
 
 
 class Workspace:
-    """Reads ``<data_dir>/<table name>.parquet`` on first use and checks its columns."""
+    """Reads ``<data_dir>/<table name>.parquet`` on first use and checks its columns.
+
+    Opening one also fills in the recommended SQL settings that the session has left unset.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.data_dir = data_dir
 
     def table(self, schema: InputSchema) -> DataFrame:

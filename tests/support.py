@@ -19,7 +19,8 @@ def run_statement(name: str, data_dir: Path | str) -> pa.Table:
     """What the SQL statement ``name`` gives on the tables in a folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table)).create_view(table.stem)
+            parts = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(parts)).create_view(table.stem)
         return connection.sql(statement(name)).to_arrow_table()
 
 

@@ -45,12 +45,12 @@ def test_other_tools_can_read_a_repeated_export(odd, small, output):
     assert sorted(tuple(record.values()) for record in records) == tuples(report)
 
 
-def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_row(spark, output):
+def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_file(spark, output):
     def numbers(count: int, word: str):
         return spark.range(count).select("id", F.lit(word).alias("word"))
 
     assert write_workbooks(output, "books", numbers(10, "old"), ["id"], max_rows=4) == 3
-    paths = sorted(Path(output.path("books")).iterdir())
+    paths = sorted(Path(output.path("books")).glob("*.xlsx"))
     sheets = [naive_rows(path.read_bytes()) for path in paths]
     assert [[row["id"] for row in sheet.values()] for sheet in sheets] == [
         ["id", "0", "1", "2", "3"],
@@ -58,4 +58,5 @@ def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_row(spark, o
         ["id", "8", "9"],
     ]
     write_workbooks(output, "books", numbers(1, "new"), ["id"], max_rows=4)
+    assert list(Path(output.path("books")).glob("*.xlsx")) == paths[:1]
     assert tuples(read_workbooks(output, "books", ["id", "word"])) == [("0", "new")]

@@ -12,6 +12,7 @@ from cutover.jobs import reports, stored_plan
 from cutover.plans.graph import plan_graph
 from cutover.sources.schemas import CATALOG, TEMPLATE
 from cutover.storage.exports import read_graph, write_graph
+from cutover.storage.outputs import REPLACED
 from cutover.workspace import OUTPUT_SETTING, STRICT_SETTING
 from tests import datasets
 from tests.spreadsheets import workbook
@@ -98,7 +99,7 @@ def test_reports_from_spreadsheets_and_again_from_tables(small, tmp_path, output
     assert_same_table(output.read("task_report"), small.progress.report())
     assert output.read("product_status_view/vertices").count() == 13
     assert output.read("source_status_view/vertices").count() == 10
-    assert len(list(Path(output.path(reports.WORKBOOKS)).iterdir())) == 1
+    assert len(list(Path(output.path(reports.WORKBOOKS)).glob("*.xlsx"))) == 1
 
     # A made-up leftover of a run that was stopped while writing.
     Path(output.path("task_report"), "part-torn.parquet").write_bytes(b"PAR1")
@@ -107,6 +108,7 @@ def test_reports_from_spreadsheets_and_again_from_tables(small, tmp_path, output
     assert tuples(output.read("dashboard_tables/overall"), "status", "n_tasks") == [("waiting", 28)]
     assert output.read("task_report").count() == 28
     assert output.read("product_status_view/vertices").isEmpty()
+    assert list(Path(output.path(REPLACED)).glob("*/task_report/part-torn.parquet"))
 
 
 def test_a_missing_input_fails_before_anything_is_written(small, output, capsys):

@@ -8,6 +8,7 @@ from cutover.functions.joins import splittable_join
 from cutover.operators import history, overlap
 from cutover.plans.prerequisite_lists import tasks_with_prerequisites
 from cutover.queries import all_queries
+from cutover.session import tuned
 from cutover.storage import scratch
 from tests.support import assert_same_table, run_statement, tuples
 
@@ -87,6 +88,16 @@ def test_the_log_is_read_without_its_unused_columns(spark, folder_of, capsys):
     assert "PushedFilters: [IsNotNull(task)]" in plan
 
 
+def test_tuning_yields_to_the_sessions_own_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    tuned(session)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "3"
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
