@@ -1,8 +1,17 @@
-"""Comparing sets that are stored as one row per member."""
+"""Comparing and uniting sets that are stored as one row per member."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import splittable_join, tiled_join, union_all
+from cutover.storage.scratch import materialize
+
+# A set with more members than this is never listed once for each of its holders.
+LARGE_SET = 200
+
+# 2**14 registers give a standard error of 0.8%; small sets are counted exactly.
+_SKETCH_BITS = 14
+
 
 def fingerprint(member: str) -> Column:
     """An aggregate over distinct members that is equal for equal sets: their size and 128 bits.
@@ -15,3 +24,45 @@ def fingerprint(member: str) -> Column:
         F.bit_xor(F.xxhash64(F.lit(1), member)).alias("high"),
         F.bit_xor(F.xxhash64(F.lit(2), member)).alias("low"),
     )
+
+
+def sketch(member: str) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null members."""
+    # Sketches skip empty text, which is a name like any other, so hashes go in.
+    return F.hll_sketch_agg(F.when(F.isnotnull(member), F.xxhash64(member)), _SKETCH_BITS)
+
+
+def union_sizes(holdings: DataFrame, members: DataFrame, large_set: int = LARGE_SET) -> DataFrame:
+    """``(holder, n)``: exactly how many different members each holder's sets have together.
+
+    ``holdings`` are distinct pairs of a holder and a set, ``members`` of a set and a member.
+    Joining the two is quadratic where a large set has many holders. So holders with the same
+    large sets share one union of those; only small sets are joined, and their members count
+    unless that union has them already.
+    """
+    holdings, members = holdings.toDF("holder", "set"), members.toDF("set", "member")
+    sizes = members.groupBy("set").agg(F.count("*").alias("n_rows"))
+    large = materialize(sizes.where(F.col("n_rows") > large_set))
+
+    def held_members(some_holdings: DataFrame) -> DataFrame:
+        pairs = splittable_join(some_holdings, members, ["set"])
+        return pairs.select("holder", "member").distinct()
+
+    if large.isEmpty():
+        return held_members(holdings).groupBy("holder").agg(F.count("*").alias("n"))
+
+    of_large = materialize(splittable_join(holdings, large, ["set"], "semi"))
+    mixes = materialize(of_large.groupBy("holder").agg(fingerprint("set").alias("mix")))
+    examples = mixes.groupBy("mix").agg(F.min("holder").alias("holder"))
+    unions = materialize(
+        tiled_join(splittable_join(of_large, examples, ["holder"]), members, ["set"], large)
+        .select("mix", "member")
+        .distinct()
+    )
+    in_small = held_members(splittable_join(holdings, large, ["set"], "anti"))
+    with_mix = splittable_join(in_small, mixes, ["holder"], "left")
+    counted = [
+        splittable_join(mixes, unions.groupBy("mix").count(), ["mix"]),
+        splittable_join(with_mix, unions, ["mix", "member"], "anti").withColumn("count", F.lit(1)),
+    ]
+    return union_all(counted).groupBy("holder").agg(F.sum("count").alias("n"))

@@ -10,11 +10,12 @@ from cutover.plans import validation
 from cutover.plans.graph import Graph, plan_graph, progress_graph
 from cutover.plans.plan import OWNER, Plan, require_distinct_ids
 from cutover.plans.progress import Progress
+from cutover.plans.template import Template
 from cutover.session import concurrently
 from cutover.storage.exports import read_graph, write_graph
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import TASK
+from cutover.vocabulary import PRODUCT, SOURCE_PRODUCT, TASK
 
 
 def validate_inputs(plan: Plan, updates: DataFrame, output: Output) -> DataFrame:
@@ -44,6 +45,18 @@ def load_plan(progress: Progress, output: Output) -> Graph:
     return write_graph(output, progress_graph(progress))
 
 
+def read_plan(output: Output, template: Template) -> Plan:
+    """The stored plan, with all that was added to it, for any report or analysis."""
+    stored = read_graph(output)
+    products = stored.vertices.where(F.col("type") == PRODUCT).select(
+        F.col("name").alias("id_product"), "name_product", "status_product"
+    )
+    links = stored.edges.where(F.col("type") == SOURCE_PRODUCT).select(
+        F.col("target").alias("id_product"), F.col("source").alias("source_systems")
+    )
+    return Plan(union_all([products, links]), template)
+
+
 def extend_plan(addition: Plan, output: Output) -> Graph:
     """Append to the stored graph what it lacks of ``addition``, and return just that.
 

@@ -8,21 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import expand
-from cutover.functions.joins import splittable_join, tiled_join, union_all
-from cutover.functions.sets import fingerprint
+from cutover.functions.joins import union_all
+from cutover.functions.sets import LARGE_SET, union_sizes
 from cutover.operators import lineage
 from cutover.operators.groups import independent_groups
 from cutover.plans.plan import Plan, task_id
 from cutover.plans.routes import Place, Routes, type_at
 from cutover.plans.template import Direction
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import OTHER_OWNER_TYPE, OWNER_TYPES, PRODUCT, SOURCE
+from cutover.vocabulary import OWNER_TYPES, PRODUCT, SOURCE
 
-# An owner with more links than this is never expanded once per neighbour.
-HUB_LINKS = 200
 
-
-def task_impact(plan: Plan, hub_links: int = HUB_LINKS) -> DataFrame:
+def task_impact(plan: Plan, large_set: int = LARGE_SET) -> DataFrame:
     """Per task, the other tasks that depend on it at any depth, and the owners involved."""
     plan = plan.materialized
     plan.require_distinct_ids()
@@ -31,57 +28,16 @@ def task_impact(plan: Plan, hub_links: int = HUB_LINKS) -> DataFrame:
     endless = any(routes.hops(start, routes.horizon(start)) for start in starts)
     groups = materialize(independent_groups(plan)) if endless else None
     return union_all(
-        _impact_by_type(plan, owner_type, routes, groups, hub_links) for owner_type in OWNER_TYPES
-    )
-
-
-def second_neighbour_counts(plan: Plan, owner_type: str, hub_links: int = HUB_LINKS) -> DataFrame:
-    """For each linked owner of a type, the exact number ``n`` of others it shares a neighbour with.
-
-    Pairing up the neighbours of a hub would be quadratic. Owners with the same set of hubs
-    reach the same owners through them, so that union is built once per set; pairs are made
-    only through small neighbours, and count unless the union has them already.
-    """
-    links = plan.neighbours.where(F.col("type_task") == owner_type).drop("type_task")
-    far_ends = links.withColumnRenamed("worked_on", "far")
-    hubs = (
-        plan.owners_of_type(OTHER_OWNER_TYPE[owner_type])
-        .where(F.col("n_links") > hub_links)
-        .select(F.col("worked_on").alias("neighbour"), F.col("n_links").alias("n_rows"))
-    )
-
-    def pairs(near_ends: DataFrame) -> DataFrame:
-        paired = splittable_join(near_ends, far_ends, ["neighbour"])
-        return paired.select("worked_on", "far").distinct()
-
-    if hubs.isEmpty():
-        return pairs(links).groupBy("worked_on").agg((F.count("*") - 1).alias("n"))
-
-    to_hubs = materialize(splittable_join(links, hubs, ["neighbour"], "semi"))
-    hub_sets = materialize(to_hubs.groupBy("worked_on").agg(fingerprint("neighbour").alias("hubs")))
-    examples = hub_sets.groupBy("hubs").agg(F.min("worked_on").alias("worked_on"))
-    via_hubs = materialize(
-        tiled_join(splittable_join(to_hubs, examples, ["worked_on"]), far_ends, ["neighbour"], hubs)
-        .select("hubs", "far")
-        .distinct()
-    )
-    via_others = splittable_join(
-        pairs(splittable_join(links, hubs, ["neighbour"], "anti")), hub_sets, ["worked_on"], "left"
+        _impact_by_type(plan, owner_type, routes, groups, large_set) for owner_type in OWNER_TYPES
     )
-    uncovered = splittable_join(via_others, via_hubs, ["hubs", "far"], "anti")
-    counted = [
-        splittable_join(hub_sets, via_hubs.groupBy("hubs").count(), ["hubs"]),
-        uncovered.withColumn("count", F.lit(1)),
-    ]
-    return union_all(counted).groupBy("worked_on").agg((F.sum("count") - 1).alias("n"))
 
 
 def _impact_by_type(
-    plan: Plan, owner_type: str, routes: Routes, groups: DataFrame | None, hub_links: int
+    plan: Plan, owner_type: str, routes: Routes, groups: DataFrame | None, large_set: int
 ) -> DataFrame:
     starts = [Place(owner_type, step.id) for step in plan.template.steps_of(owner_type)]
     horizon = max([2, *map(routes.horizon, starts)])
-    owners, sizes = _ring_sizes(plan, owner_type, horizon, hub_links)
+    owners, sizes = _ring_sizes(plan, owner_type, horizon, large_set)
     if groups is not None:
         # Beyond the horizon distance makes no difference: the rest of the group is two rings.
         members = groups.where(F.col("type") == owner_type).withColumnRenamed("name", "worked_on")
@@ -118,11 +74,13 @@ def _impact_by_type(
 
 
 def _ring_sizes(
-    plan: Plan, owner_type: str, horizon: int, hub_links: int
+    plan: Plan, owner_type: str, horizon: int, large_set: int
 ) -> tuple[DataFrame, list[Column]]:
     """The owners of a type, and how many owners lie at each distance below ``horizon``."""
     if horizon == 3:
-        counts = [second_neighbour_counts(plan, owner_type, hub_links)]
+        links = plan.neighbours.where(F.col("type_task") == owner_type).drop("type_task")
+        with_itself = union_sizes(links, links.select("neighbour", "worked_on"), large_set)
+        counts = [with_itself.select("holder", F.col("n") - 1)]
     else:
         rings = dict(zip(range(1, horizon), lineage.rings(plan, owner_type)))
         counts = [rings[distance].groupBy("root").count() for distance in range(2, horizon)]

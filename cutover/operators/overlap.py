@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import TILE_ROWS, splittable_join, tiled_join, union_all
-from cutover.functions.sets import fingerprint
+from cutover.functions.sets import fingerprint, sketch
 from cutover.functions.text import joined
 from cutover.plans import catalog as catalogs
 from cutover.plans.plan import Plan
@@ -17,9 +17,6 @@ from cutover.storage.scratch import materialize
 
 MIN_SIMILARITY = Fraction(3, 4)
 
-# 2**14 registers give a standard error of 0.8%; small sets are counted exactly.
-SKETCH_BITS = 14
-
 
 def shared_source_pairs(plan: Plan, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every two sources that feed a common product, with their Jaccard similarity.
@@ -116,18 +113,10 @@ def approx_source_reach(plan: Plan) -> DataFrame:
     Each product is summed up in two HyperLogLog sketches, which its sources merge; no pair
     of sources is ever formed.
     """
-    counted = ("consumer", "source")
-    # Sketches skip empty text, which is a source name like any other, so hashes go in.
     sketches = (
         union_all([plan.links, catalogs.product_consumers(plan.catalog)])
         .groupBy("id_product")
-        .agg(
-            *(
-                F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-                for name in counted
-            )
-        )
-        .toDF("id_product", "consumers", "sources")
+        .agg(sketch("consumer").alias("consumers"), sketch("source").alias("sources"))
     )
     return (
         splittable_join(plan.links, sketches, ["id_product"])

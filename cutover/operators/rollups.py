@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant_rows
-from cutover.functions.joins import splittable_join, tiled_join
+from cutover.functions.joins import splittable_join
+from cutover.functions.sets import LARGE_SET, union_sizes
 from cutover.functions.statuses import COUNT_COLUMNS, percentage, status_counts
 from cutover.operators.dashboard import TOTAL_LABEL
 from cutover.plans import catalog as catalogs
@@ -83,7 +84,7 @@ def portfolio_progress(progress: Progress) -> DataFrame:
     )
 
 
-def consumer_impact(progress: Progress) -> DataFrame:
+def consumer_impact(progress: Progress, large_set: int = LARGE_SET) -> DataFrame:
     """Per consumer, its products and their sources: all of them, and those still to move."""
     plan = progress.plan
     unfinished = (
@@ -93,19 +94,18 @@ def consumer_impact(progress: Progress) -> DataFrame:
     )
     consumers = catalogs.product_consumers(plan.catalog)
     uses = materialize(splittable_join(consumers, unfinished, ["id_product"], "left"))
-    list_sizes = plan.owners_of_type(PRODUCT).select("worked_on", "n_links")
-    sources = (
-        tiled_join(uses, plan.links, ["id_product"], list_sizes.toDF("id_product", "n_rows"))
-        .groupBy("consumer", "source")
-        .agg(F.max("unfinished").alias("unfinished"))
+    products = uses.groupBy("consumer").agg(
+        F.count("*").alias("n_products"), F.count("unfinished").alias("n_unfinished")
     )
-
-    def tally(rows: DataFrame, *names: str) -> DataFrame:
-        counts = rows.groupBy("consumer").agg(F.count("*"), F.count("unfinished"))
-        return counts.toDF("consumer", *names)
-
-    return (
-        tally(uses, "n_products", "n_unfinished")
-        .join(tally(sources, "n_sources", "n_sources_unfinished"), "consumer", "left")
-        .fillna(0)
+    # Each consumer holds source sets twice: for all its products, and for the unfinished ones.
+    holdings = uses.withColumn("unfinished", F.lit(False)).union(uses.where("unfinished"))
+    sizes = union_sizes(
+        holdings.select(F.struct("consumer", "unfinished"), "id_product"),
+        plan.links.select("id_product", "source"),
+        large_set,
+    )
+    sources = sizes.groupBy("holder.consumer").agg(
+        F.max("n").alias("n_sources"),
+        F.max(F.when(F.col("holder.unfinished"), F.col("n"))).alias("n_sources_unfinished"),
     )
+    return products.join(sources, "consumer", "left").fillna(0)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cutover.functions.constants import constant
 from cutover.functions.dates import week_start
 from cutover.functions.joins import union_all
+from cutover.functions.sets import sketch
 from cutover.functions.statuses import done_change, report_status
-from cutover.operators.overlap import SKETCH_BITS
 from cutover.plans import updates as log
 from cutover.plans.plan import Plan
 from cutover.plans.updates import POSITION
@@ -59,7 +59,7 @@ def approx_active_tasks(updates: DataFrame) -> DataFrame:
     return (
         log.dated(log.with_task(updates))
         .groupBy(week_start(F.col("reported_at")).alias("week_start"))
-        .agg(F.hll_sketch_agg(F.xxhash64("task"), SKETCH_BITS).alias("tasks"))
+        .agg(sketch("task").alias("tasks"))
         .select(
             "week_start",
             F.hll_sketch_estimate("tasks").alias("n_week"),

@@ -82,7 +82,7 @@ def type_view(graph: Graph) -> Graph:
 
 def full_view(plan: Plan) -> Graph:
     """All sources, tasks and products, without statuses."""
-    return type_view(graphs.plan_graph(plan).without_links())
+    return type_view(graphs.full_graph(plan))
 
 
 def full_status_view(progress: Progress) -> Graph:

@@ -16,6 +16,7 @@ from cutover.storage.scratch import materialize
 from cutover.vocabulary import (
     EDGE_ENDS,
     OWNER_TYPES,
+    PRODUCT,
     PRODUCT_TASK,
     SOURCE,
     SOURCE_PRODUCT,
@@ -98,6 +99,16 @@ def source_product_graph(plan: Plan) -> Graph:
     return plan_graph(plan).of_types(OWNER_TYPES)
 
 
+def full_graph(plan: Plan) -> Graph:
+    """All vertices, and the edges along which work flows."""
+    return plan_graph(plan).without_links()
+
+
+def task_graph(progress: Progress) -> Graph:
+    """Only the tasks, with their reported statuses, and the dependencies between them."""
+    return progress_graph(progress).of_types([TASK])
+
+
 def open_work_graph(progress: Progress) -> Graph:
     """The subgraph induced by the unfinished tasks and the owners of such tasks, keys only.
 
@@ -127,34 +138,52 @@ def template_graph(spark: SparkSession, template: Template) -> Graph:
     )
 
 
-def _graph(plan: Plan, tasks: DataFrame, status: Column) -> Graph:
-    """The parts are free of duplicates and differ in type, so a plain union merges them."""
-    owner_vertices = plan.owners.select(
-        F.col("type_task").alias("type"),
-        F.col("worked_on").alias("name"),
-        "name_product",
-        "status_product",
-    )
-    task_vertices = tasks.select(
-        F.lit(TASK).alias("type"),
-        F.col("id_task").alias("name"),
-        "description",
-        *OWNER,
-        status.alias("status"),
-    )
-    links = plan.links.select(F.lit(SOURCE_PRODUCT), "source", "id_product").toDF(*EDGE_KEY)
-    return Graph(
-        union_all([owner_vertices, task_vertices]),
-        links.union(_task_edges(plan.tasks, plan.dependencies)),
+def owner_vertices(owners: DataFrame) -> DataFrame:
+    """The vertices of sources and products."""
+    return owners.select(*OWNER, "name_product", "status_product").withColumnsRenamed(
+        dict(zip(OWNER, VERTEX_KEY, strict=True))
     )
 
 
+def task_vertices(tasks: DataFrame, status: Column) -> DataFrame:
+    """The vertices of tasks."""
+    key = F.lit(TASK).alias("type"), F.col("id_task").alias("name")
+    return tasks.select(*key, "description", *OWNER, status.alias("status"))
+
+
+def source_product_edges(links: DataFrame) -> DataFrame:
+    """From each source to every product that lists it."""
+    return _edges(SOURCE_PRODUCT, links, "source", "id_product")
+
+
+def source_task_edges(tasks: DataFrame) -> DataFrame:
+    """From each source to all its tasks."""
+    return _edges(SOURCE_TASK, tasks.where(F.col("type_task") == SOURCE), "worked_on", "id_task")
+
+
+def product_task_edges(tasks: DataFrame) -> DataFrame:
+    """From all tasks of a product to that product, which is where work ends."""
+    return _edges(PRODUCT_TASK, tasks.where(F.col("type_task") == PRODUCT), "id_task", "worked_on")
+
+
+def task_dependency_edges(dependencies: DataFrame) -> DataFrame:
+    """From each prerequisite to the task that needs it."""
+    return _edges(TASK_DEPENDENCY, dependencies, "prerequisite", "id_task")
+
+
+def _edges(edge_type: str, rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.select(F.lit(edge_type), start, end).toDF(*EDGE_KEY)
+
+
 def _task_edges(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
-    """Work flows from a source into its tasks, on between tasks, and into their product."""
-    of_source = F.col("type_task") == SOURCE
-    parts = [
-        tasks.where(of_source).select(F.lit(SOURCE_TASK), "worked_on", "id_task"),
-        tasks.where(~of_source).select(F.lit(PRODUCT_TASK), "id_task", "worked_on"),
-        dependencies.select(F.lit(TASK_DEPENDENCY), "prerequisite", "id_task"),
-    ]
-    return union_all(part.toDF(*EDGE_KEY) for part in parts)
+    return union_all(
+        [source_task_edges(tasks), product_task_edges(tasks), task_dependency_edges(dependencies)]
+    )
+
+
+def _graph(plan: Plan, tasks: DataFrame, status: Column) -> Graph:
+    """The parts are free of duplicates and differ in type, so a plain union merges them."""
+    return Graph(
+        union_all([owner_vertices(plan.owners), task_vertices(tasks, status)]),
+        union_all([source_product_edges(plan.links), _task_edges(plan.tasks, plan.dependencies)]),
+    )

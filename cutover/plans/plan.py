@@ -209,7 +209,10 @@ class Plan:
         return splittable_join(self.locate(rows), self.owners, OWNER, "semi")
 
     def unknown(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``id_task`` is no task of the plan."""
+        """The rows whose ``id_task`` is no task of the plan; this works even if ids collide."""
+        if self.template.ids_can_collide():
+            tasks = stamp_tasks(self.template, self.owners)
+            return splittable_join(rows, tasks, ["id_task"], "anti")
         # Ids that fit no step keep a key of their own, so that they are not one hot null key.
         located = self.locate(rows).withColumn("worked_on", F.coalesce("worked_on", "id_task"))
         return splittable_join(located, self.owners, OWNER, "anti").select(rows.columns)

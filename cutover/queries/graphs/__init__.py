@@ -10,7 +10,7 @@ from cutover.plans import graph
 from cutover.plans.template import Direction
 from cutover.sources.schemas import REQUESTS
 from cutover.storage.exports import write_graph
-from cutover.vocabulary import PRODUCT, SOURCE, TASK
+from cutover.vocabulary import PRODUCT, SOURCE
 from cutover.workspace import Workspace
 
 
@@ -28,13 +28,12 @@ def export_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vertices with their plain attributes, and the edges along which work flows."""
-    plan = Workspace(spark, data_dir).plan
-    return graph.plan_graph(plan).without_links().rows().drop("status")
+    return graph.full_graph(Workspace(spark, data_dir).plan).rows().drop("status")
 
 
 def task_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the tasks, with reported statuses, and their dependencies, for scheduling tools."""
-    tasks = graph.progress_graph(Workspace(spark, data_dir).progress).of_types([TASK])
+    tasks = graph.task_graph(Workspace(spark, data_dir).progress)
     return tasks.rows().drop("type", "name_product", "status_product")
 
 

@@ -19,7 +19,7 @@ TUNING = (
     # Spark's estimates know nothing of compression or of unnested lists, and can be fifty times
     # too low. So all but the tiniest tables are broadcast only after they have been measured.
     {
-        "spark.sql.autoBroadcastJoinThreshold": "256k",
+        "spark.sql.autoBroadcastJoinThreshold": "1m",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
     },
     {

@@ -73,6 +73,7 @@ def test_extending_twice_equals_planning_both_catalogues(odd, output):
     both = plan_graph(Plan(odd.catalog.union(odd.register), odd.template))
     key = ["type", "name", "target"]
     assert_same_table(read_graph(output).rows().select(key), both.rows().select(key))
+    assert_same_table(plan_graph(stored_plan.read_plan(output, odd.template)).edges, both.edges)
 
 
 def test_reports_from_spreadsheets_and_again_from_tables(small, tmp_path, output):

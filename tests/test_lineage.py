@@ -94,8 +94,8 @@ def test_a_deep_template_with_many_diamonds(spark, tmp_path):
         assert_same_table(query(spark, data_dir), run_statement(query.__name__, data_dir))
 
 
-@pytest.mark.parametrize("hub_links", [0, 3])
-def test_impact_through_hubs_is_exact(spark, tmp_path, hub_links):
+@pytest.mark.parametrize("large_set", [0, 3])
+def test_impact_through_hubs_is_exact(spark, tmp_path, large_set):
     there_and_back = [
         ("s1", None, "SOURCE", []),
         ("p1", None, "PRODUCT", ["s1"]),
@@ -105,5 +105,5 @@ def test_impact_through_hubs_is_exact(spark, tmp_path, hub_links):
         ("p3", None, "PRODUCT", ["s3"]),
     ]
     data_dir = datasets.write({**datasets.odd(), "task_template": there_and_back}, tmp_path)
-    counted = impact.task_impact(Workspace(spark, data_dir).plan, hub_links)
+    counted = impact.task_impact(Workspace(spark, data_dir).plan, large_set)
     assert_same_table(counted, run_statement("task_impact", data_dir))

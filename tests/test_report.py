@@ -68,9 +68,10 @@ def test_dirty_catalogue_rows(small):
 def test_colliding_task_ids_are_an_error_but_validation_lists_them(spark):
     template = Template([Step("1", None, "SOURCE"), Step("a_1", None, "PRODUCT")])
     plan = Plan(datasets.frame(spark, "product_catalog", [("x", None, None, "x_a")]), template)
+    updates = datasets.frame(spark, "status_updates", [("x_a_1", "done", 0, 0)])
     with pytest.raises(InputError, match="x_a_1"):
-        Progress(plan, datasets.frame(spark, "status_updates", [])).report()
-    assert tuples(validation.structure_findings(plan)) == [("name_clash", "x_a_1", 2)]
+        Progress(plan, updates).report()
+    assert tuples(validation.all_findings(plan, updates)) == [("name_clash", "x_a_1", 2)]
 
 
 def test_unusable_templates_are_refused(small, monkeypatch):

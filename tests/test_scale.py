@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutover import InputError, Plan, Progress
 from cutover.functions.joins import splittable_join
-from cutover.operators import history, overlap
+from cutover.operators import history, overlap, rollups
 from cutover.plans.prerequisite_lists import tasks_with_prerequisites
 from cutover.queries import all_queries
 from cutover.session import tuned
@@ -64,6 +64,11 @@ def test_long_source_lists_are_paired_in_tiles(odd):
     assert_same_table(pairs, run_statement("shared_source_pairs", odd.data_dir))
 
 
+def test_consumers_share_the_sources_of_products_with_long_lists(odd):
+    counted = rollups.consumer_impact(odd.progress, large_set=2)
+    assert_same_table(counted, run_statement("consumer_impact", odd.data_dir))
+
+
 @pytest.mark.parametrize("first", [None, 5])
 def test_the_prerequisites_of_hubs_are_listed_in_pieces(odd, first):
     tasks = tasks_with_prerequisites(odd.plan.materialized, first, piece_size=2)
