@@ -18,7 +18,7 @@ from cutover.functions.statuses import COUNT_COLUMNS, percentage, status_counts
 from cutover.plans.graph import EDGE_KEY, VERTEX_KEY, Graph
 from cutover.plans.plan import OWNER, Plan, task_id
 from cutover.plans.progress import Progress
-from cutover.plans.routes import Place, Routes
+from cutover.plans.routes import Place, Routes, type_at
 from cutover.plans.template import Direction
 from cutover.storage.scratch import materialize, materialize_pass
 from cutover.vocabulary import OTHER_OWNER_TYPE, PRODUCT, SOURCE, TASK
@@ -118,7 +118,8 @@ def rings(plan: Plan, owner_type: str) -> Iterator[DataFrame]:
     inner, ring = _all_as_roots(plan, owner_type)
     for distance in count(2):
         yield ring
-        inner, ring = ring, materialize_pass(_next_ring(plan, ring, inner), distance)
+        outer = _next_ring(plan, ring, {type_at(owner_type, distance - 1)}, inner)
+        inner, ring = ring, materialize_pass(outer, distance)
 
 
 def _all_as_roots(plan: Plan, owner_type: str) -> tuple[DataFrame, DataFrame]:
@@ -159,7 +160,8 @@ def _reach(
             outer = neighbours
         else:
             going_on = F.col("start").isin([_key(start) for start in starts])
-            outer = _next_ring(plan, ring.where(going_on), inner)
+            ring_types = {type_at(start.owner_type, distance - 1) for start in starts}
+            outer = _next_ring(plan, ring.where(going_on), ring_types, inner)
             if any(routes.hops(start, distance + 1) for start in starts):
                 outer = materialize_pass(outer, distance)
         inner, ring = ring, outer
@@ -168,10 +170,11 @@ def _reach(
     return _Reach(union_all(found), table)
 
 
-def _next_ring(plan: Plan, ring: DataFrame, inner: DataFrame | None) -> DataFrame:
+def _next_ring(plan: Plan, ring: DataFrame, types: set[str], inner: DataFrame | None) -> DataFrame:
     """Links join the two types, so an owner's neighbours lie in the ring before or after it."""
-    sizes = plan.owners.select(*OWNER, F.col("n_links").alias("n_rows"))
-    adjacent = _far_ends(tiled_join(ring, plan.neighbours, OWNER, sizes))
+    in_ring = F.col("type_task").isin(*sorted(types))
+    sizes = plan.owners.where(in_ring).select(*OWNER, F.col("n_links").alias("n_rows"))
+    adjacent = _far_ends(tiled_join(ring, plan.neighbours.where(in_ring), OWNER, sizes))
     if inner is None:
         return adjacent
     marked = [adjacent, inner.select(*adjacent.columns, F.lit(True).alias("seen"))]

@@ -34,9 +34,10 @@ def write_graphs_by_root(output: Output, graphs: Graph) -> Graph:
     return write_graph(output, Graph(clustered(graphs.vertices), clustered(graphs.edges)))
 
 
-def read_graph(output: Output) -> Graph:
-    """The graph that ``write_graph`` left in a folder as Parquet."""
-    return Graph(output.read("vertices"), output.read("edges"))
+def read_graph(output: Output, root: str | None = None) -> Graph:
+    """The graph that was written to a folder as Parquet, or of several, that of one ``root``."""
+    tables = output.read("vertices"), output.read("edges")
+    return Graph(*(rows if root is None else rows.where(rows.root == root) for rows in tables))
 
 
 def write_report(

@@ -1,6 +1,6 @@
 """A folder that holds the input tables under their standard names."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,19 +9,31 @@ from cutover.plans.progress import Progress
 from cutover.plans.template import Template
 from cutover.session import concurrently, tuned
 from cutover.sources import schemas
+from cutover.sources.folders import files_in_folder
 from cutover.sources.register import normalize_headers
 from cutover.sources.schemas import InputSchema
 from cutover.sources.tables import read_table
+from cutover.sources.template_files import read_template, template_files_in_folder
+from cutover.storage import files
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import new_folder
 
 OUTPUT_SETTING = "spark.cutover.output"
 STRICT_SETTING = "spark.cutover.strict"
 
+_FOLDER_READERS = {
+    schemas.CATALOG_WORKBOOKS.name: partial(files_in_folder, pattern="*.xlsx", number="file_id"),
+    schemas.STATUS_WORKBOOKS.name: partial(files_in_folder, pattern="*.xlsx", number="batch_seq"),
+    schemas.TEMPLATE_FILES.name: template_files_in_folder,
+}
+
 
 class Workspace:
     """Reads ``<data_dir>/<table name>.parquet`` on first use and checks its columns.
 
+    In place of their tables, the template may be ``task_template.json``, and workbooks and
+    draft templates may lie as files in a folder with the table's name.
+
     Opening one also fills in the recommended SQL settings that the session has left unset.
     """
 
@@ -31,7 +43,10 @@ class Workspace:
 
     def table(self, schema: InputSchema) -> DataFrame:
         """Any of the tables in ``cutover.sources.schemas``."""
-        return read_table(self.spark, f"{self.data_dir}/{schema.name}.parquet", schema)
+        path = f"{self.data_dir}/{schema.name}"
+        if schema.name in _FOLDER_READERS and self._stands_in_for_table(path, schema):
+            return _FOLDER_READERS[schema.name](self.spark, path)
+        return read_table(self.spark, f"{path}.parquet", schema)
 
     def output(self, job: str) -> Output:
         """Where ``job`` writes: below ``OUTPUT_SETTING``, or else in a new scratch folder."""
@@ -58,6 +73,9 @@ class Workspace:
     @cached_property
     def template(self) -> Template:
         """The template in force."""
+        path = f"{self.data_dir}/{schemas.TEMPLATE.name}.json"
+        if self._stands_in_for_table(path, schemas.TEMPLATE):
+            return read_template(self.spark, path)
         return Template.from_table(self.table(schemas.TEMPLATE))
 
     @cached_property
@@ -74,3 +92,7 @@ class Workspace:
     def progress(self) -> Progress:
         """The plan with all updates laid over it."""
         return Progress(*concurrently(self.spark, lambda: self.plan, lambda: self.updates))
+
+    def _stands_in_for_table(self, path: str, schema: InputSchema) -> bool:
+        table = f"{self.data_dir}/{schema.name}.parquet"
+        return not files.exists(self.spark, table) and files.exists(self.spark, path)

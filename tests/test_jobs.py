@@ -55,10 +55,10 @@ def test_strict_validation_passes_over_harmless_findings_only(small, odd, output
         stored_plan.validate_inputs(odd.plan, odd.updates, strict)
 
 
-def test_unmatched_requests_are_reported(small, output):
-    names = constant_rows(small.spark, [("100",), ("999",), ("999",)], root="string")
-    written = reports.write_lineage_views(small.progress, names, Direction.UPSTREAM, output)
-    assert written.vertices.where("root = '100'").count() == written.vertices.count() == 13
+def test_views_are_found_by_root_and_unmatched_names_reported(small, output):
+    names = constant_rows(small.spark, [("100",), ("400",), ("999",), ("999",)], root="string")
+    reports.write_lineage_views(small.progress, names, Direction.UPSTREAM, output)
+    assert [read_graph(output, root).vertices.count() for root in ("100", "400")] == [13, 8]
     assert tuples(output.read("quarantine/unmatched_names")) == [("999",)]
     with pytest.raises(InputError, match="999"):
         reports.run_reports(small.progress, replace(output, strict=True), "999")

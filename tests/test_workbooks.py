@@ -9,7 +9,7 @@ import pytest
 from cutover import InputError
 from cutover.jobs import landing, reports
 from cutover.plans.progress import REPORT_COLUMNS
-from cutover.queries import intake, streams
+from cutover.queries import drafts, intake, streams
 from cutover.sources import folders, xlsx
 from cutover.sources.workbooks import CATALOG_SHEET, STATUS_SHEET, Workbooks
 from cutover.storage.workbook_export import read_workbooks
@@ -132,6 +132,23 @@ def test_report_from_workbooks_traces_bad_rows_to_their_cells(spark, small, outp
     assert read_workbooks(output, reports.WORKBOOKS, REPORT_COLUMNS).count() == 12
 
 
+def test_queries_take_folders_of_files_in_place_of_tables(spark, tmp_path):
+    template = b'[{"id_task": 1, "type_task": "SOURCE"}]'
+    contents = {
+        "task_template.json": template,
+        "template_files/draft.json": template,
+        "catalog_workbooks/a.xlsx": workbook(CATALOG_SHEET.required, ("7", "Name", None, "A")),
+        "status_workbooks/1.xlsx": workbook(STATUS_HEADER, ("A_1", "committed")),
+        "status_workbooks/2.xlsx": workbook(STATUS_HEADER, ("A_1", "done")),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    report = intake.workbook_task_report(spark, str(tmp_path))
+    assert tuples(report, "id_task", "status") == [("A_1", "done")]
+    assert tuples(drafts.template_step_order(spark, str(tmp_path))) == [(1, "1", 1, "")]
+
+
 def naive_intake(data_dir: str, layout) -> tuple[list[tuple], list[tuple]]:
     """The rows, with their file's path, and the audit of a table of workbooks."""
     rows, audit = [], []
