@@ -27,7 +27,8 @@ def splittable_join(
     from a shuffle and no later step relies on the join's partitioning. A side that was just
     grouped by the key, or a grouping right after the join, silently switches that off.
     Joining on a hash of the key as well gives the join a partitioning of its own, so that
-    both conditions hold. In an inner join the hot key may be on either side.
+    both conditions hold. In an inner join the hot key may be on either side. The key columns
+    must have the same types on both sides.
     """
     digest = F.xxhash64(*on)
     left, right = rows.withColumn("_digest", digest), other.withColumn("_digest", digest)

@@ -1,7 +1,8 @@
 """Task tables that are kept up to date one delivery of status updates at a time.
 
 Every row remembers the position of the update it reflects. The outcome is therefore the
-same however the log is divided, in whichever order it arrives, and however often.
+same however the log is divided, in whichever order it arrives, and however often. A table
+belongs to one plan: after a change to catalogue or template, start it anew in another folder.
 """
 
 from pyspark.sql import DataFrame

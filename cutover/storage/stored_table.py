@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
 from cutover.storage import files
 
 _SNAPSHOT = "snapshot"
@@ -71,14 +71,14 @@ class StoredTable:
         return [commit.path for commit in self._commits() if commit not in live]
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """For each key, the rows of the last layer that has it."""
+        """For each key, the rows of the last layer that has it; few changes cause no shuffle."""
         if len(layers) <= 1:
             return layers[0] if layers else self._load()
         key = F.struct(*self.key).alias("_key")
         keyed = [rows.select("*", key, F.lit(no).alias("_layer")) for no, rows in enumerate(layers)]
         newest = union_all(keyed[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
         return (
-            splittable_join(union_all(keyed), newest, ["_key"], "left")
+            splittable_join(union_all(keyed), broadcast_if_small(newest), ["_key"], "left")
             .where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
             .select(layers[0].columns)
         )

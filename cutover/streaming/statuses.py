@@ -7,6 +7,7 @@ a copy can come at any time. Each takes the ``interval`` of ``running.start``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import hint_if_small
 from cutover.jobs import landing
 from cutover.jobs.stored_statuses import StoredReport, later_than_stored
 from cutover.operators import dashboard
@@ -14,6 +15,7 @@ from cutover.plans import updates as log
 from cutover.plans.plan import Plan
 from cutover.sources.workbooks import STATUS_SHEET
 from cutover.storage.outputs import Output
+from cutover.storage.scratch import materialize
 from cutover.streaming.running import RunningJob, for_each_increment
 
 _LATEST_SCHEMA = "task string, status string, batch_seq bigint, row_seq bigint"
@@ -81,7 +83,8 @@ def workbook_statuses(files: DataFrame, output: Output, interval: str | None = N
 
     def merge(increment: DataFrame, delivery: str) -> None:
         rows = landing.usable_rows(increment, STATUS_SHEET, output.for_delivery(delivery))
-        last = log.latest(rows, "file_path")
-        table.upsert(later_than_stored(last, table.read(), "task", "left"), delivery)
+        last = materialize(log.latest(rows, "file_path"))
+        stored = table.read().join(hint_if_small(last.select("task")), "task", "semi")
+        table.upsert(later_than_stored(last, stored, "task", "left"), delivery)
 
     return RunningJob([for_each_increment(files, merge, output, name, interval)], table.read)

@@ -11,6 +11,7 @@ from tests import datasets
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in an awkward one.

@@ -86,7 +86,7 @@ def untouched() -> Tables:
 
 
 def small() -> Tables:
-    """28 tasks, few enough to work out by hand."""
+    """28 tasks, few enough to work out by hand. No update has a date."""
     first = [
         *((f"CRM_{step}", "done") for step in "1234"),
         ("ERP_1", "done"),

@@ -123,6 +123,11 @@ def test_finish_dates_add_up_the_learned_spans(spark, tmp_path):
     ]
 
 
+def test_without_any_history_every_step_takes_a_sprint(spark, folder_of):
+    forecast = QUERIES["product_finish_forecast"](spark, folder_of("untouched"))
+    assert set(tuples(forecast, "days_left", "finish_date")) == {(5 * 14.0, None)}
+
+
 def test_only_products_behind_a_cycle_get_no_forecast(spark, folder_of):
     progress = Workspace(spark, folder_of("tangled")).progress
     endless = tuples(chains.critical_path(progress).where("chain IS NULL"), "id_product")

@@ -10,9 +10,12 @@ from tests.support import assert_same_table, run_statement
 
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 FOLLOW_DEPENDENCIES = [name for name in QUERIES if "\ndependencies AS" in statement(name)]
+NEED_DATES = ("refresh_task_report", "stale_commitments", "team_finish_forecast", "weekly_burnup")
 CASES = [
     *((dataset, name) for dataset in ("odd", "empty", "sf0.001") for name in QUERIES),
     *(("tangled", name) for name in FOLLOW_DEPENDENCIES),
+    *(("small", name) for name in NEED_DATES),
+    *(("untouched", name) for name in ("task_report", "status_upsert", "stream_status_shares")),
 ]
 
 
