@@ -6,46 +6,41 @@ balanced partitioning via linear embedding", WSDM 2016). Affinity is the weight
 between two clusters over their *volumes*, the weight of all their edges, so hubs attract little.
 """
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.components import MAX_REMAINDER_EDGES, contract, relabel
+from cutover.functions.components import contract, relabel
 from cutover.functions.joins import splittable_join
-from cutover.functions.workers import ship_with_tasks
+from cutover.session import concurrently
 from cutover.storage.scratch import materialize, materialize_pass
 
-ship_with_tasks(__name__)
 
-
-def line_up(
-    volumes: DataFrame, edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES
-) -> DataFrame:
+def line_up(volumes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each of ``(vertex, volume)`` its connected ``component`` and a ``place`` to sort by.
 
-    ``edges`` are undirected ``(a, b, weight)`` with ``a != b``. Spark merges clusters until at
-    most ``max_remainder`` edges are left between them; one task lines those clusters up.
+    ``edges`` are undirected ``(a, b, weight)`` with ``a != b``. Clusters merge pass by pass
+    until no edge is left between any two of them.
     """
-    vertices, merges = volumes.select("vertex"), []
+    merges = [volumes.select("vertex", F.col("vertex").alias("label"))]
     for pass_no in count(1):
         summed = edges.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-        edges = materialize_pass(summed, pass_no)
-        ties = _ties(edges, volumes)
-        if edges.count() <= max_remainder:
+        edges, volumes = concurrently(
+            edges.sparkSession,
+            *(partial(materialize_pass, rows, pass_no) for rows in (summed, volumes)),
+        )
+        if edges.isEmpty():
             break
-        merges.append(materialize_pass(_closest_neighbours(ties), pass_no))
+        merges.append(materialize_pass(_closest_neighbours(_ties(edges, volumes)), pass_no))
         edges = contract(edges, merges[-1])
         merged = volumes.join(merges[-1], "vertex").groupBy("label").agg(F.sum("volume"))
-        volumes = materialize_pass(merged.toDF("vertex", "volume"), pass_no)
+        volumes = merged.toDF("vertex", "volume")
 
-    schema = "label string, component string, place array<bigint>"
-    placed = materialize(ties.coalesce(1).mapInArrow(_line_up_remainder, schema))
-    for merged in [*reversed(merges), vertices.withColumn("label", F.col("vertex"))]:
+    unplaced = {"component": F.col("label"), "place": F.array().cast("array<bigint>")}
+    placed = merges[0].drop("vertex").withColumns(unplaced).where(F.lit(False))
+    for merged in reversed(merges):
         # A cluster that has no place yet had no edges left: it is a whole component.
         place = F.array_append(F.coalesce("place", F.array()), F.xxhash64("vertex"))
         placed = materialize(
@@ -74,35 +69,3 @@ def _closest_neighbours(ties: DataFrame) -> DataFrame:
     with_onward = splittable_join(choices, choices.toDF("label", "onward"), ["label"])
     parents = with_onward.select("vertex", parent.alias("label"))
     return relabel(parents, "label", parents)
-
-
-def _line_up_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Always merge the smallest cluster into its closest neighbour, behind that one's members."""
-    weights, volume = defaultdict(Counter), {}
-    for batch in batches:
-        for tie in batch.to_pylist():
-            weights[tie["vertex"]][tie["other"]] = tie["weight"]
-            volume[tie["other"]] = tie["volume"]
-    members = {vertex: [vertex] for vertex in volume}
-    queue = sorted((size, vertex) for vertex, size in volume.items())
-    while queue:
-        size, small = heapq.heappop(queue)
-        if size != volume[small] or not (ties := weights.pop(small, None)):
-            continue
-        large = max(ties, key=lambda other: (ties[other] / volume[other], other))
-        for other, weight in ties.items():
-            del weights[other][small]
-            if other != large:
-                weights[other][large] += weight
-                weights[large][other] += weight
-        members[large] += members.pop(small)
-        volume[large] += size
-        heapq.heappush(queue, (volume[large], large))
-    if members:
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"label": vertex, "component": component, "place": [place]}
-                for component, line in members.items()
-                for place, vertex in enumerate(line)
-            ]
-        )

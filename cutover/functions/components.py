@@ -6,37 +6,30 @@ shrinks any graph by a constant factor, so long chains take a logarithmic number
 and a hub's edges are only ever aggregated, never gathered.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join
-from cutover.functions.workers import ship_with_tasks
 from cutover.storage.scratch import materialize, materialize_pass
 
-ship_with_tasks(__name__)
 
-# A remainder of this many edges is finished in one task, which beats a dozen more shuffles.
-MAX_REMAINDER_EDGES = 100_000
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(vertex, label)`` for the ends of undirected edges ``(a, b)``, with ``a != b``.
 
-
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
-    """``(vertex, label)`` for the text vertices of undirected edges ``(a, b)``, with ``a != b``.
-
-    Connected vertices get the same label, which is the name of one of them.
+    Connected vertices get the same label, which is one of them. Vertices may be of any type
+    that can be sorted.
     """
     edges = materialize(edges)
     merges = []
     for pass_no in count(1):
-        if edges.count() <= max_remainder:
-            break
-        merges.append(materialize(_lowest_neighbours(edges, pass_no)))
+        merges.append(materialize_pass(_merge_targets(edges, pass_no), pass_no))
         edges = materialize_pass(contract(edges, merges[-1]).distinct(), pass_no)
+        if edges.isEmpty():
+            break
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "vertex string, label string"))
+    labels = merges.pop()
     for merged in reversed(merges):
         labels = materialize(relabel(merged, "label", labels))
     return labels
@@ -56,29 +49,13 @@ def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return relabelled.where(F.col("a") != F.col("b")).withColumns(ordered)
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    )
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end.alias("lower"))
-        .groupBy("vertex")
-        .agg(F.min("lower")["name"].alias("label"))
-    )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent = {}
-
-    def find(vertex: str) -> str:
-        while parent.setdefault(vertex, vertex) != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((find(a), find(b)))
-            parent[high] = low
-    if parent:
-        yield pa.record_batch({"vertex": list(parent), "label": [find(name) for name in parent]})
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    """The first pass goes by the vertices' own order, which settles cliques and most stars."""
+    ends = F.explode(F.array("a", "b")).alias("vertex")
+    if pass_no == 1:
+        neighbours = edges.select(ends, F.least("a", "b").alias("lower"))
+        return neighbours.groupBy("vertex").agg(F.min("lower").alias("label"))
+    ranked = (F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("name")) for end in "ab")
+    neighbours = edges.select(ends, F.least(*ranked).alias("lower"))
+    lowest = neighbours.groupBy("vertex").agg(F.min("lower")["name"].alias("label"))
+    return relabel(lowest, "label", lowest)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.affinity import line_up
-from cutover.functions.components import MAX_REMAINDER_EDGES, connected_components, relabel
+from cutover.functions.components import connected_components, relabel
 from cutover.functions.joins import splittable_join
 from cutover.functions.ordering import numbered
 from cutover.plans.plan import Plan
@@ -14,7 +14,7 @@ from cutover.vocabulary import PRODUCT, SOURCE
 MOVE_BATCHES = 8
 
 
-def independent_groups(plan: Plan, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def independent_groups(plan: Plan) -> DataFrame:
     """Each source and product with its connected group, which is named by its smallest product.
 
     Every product is first folded into one of its sources, so that components are sought
@@ -22,7 +22,7 @@ def independent_groups(plan: Plan, max_remainder: int = MAX_REMAINDER_EDGES) ->
     """
     plan = plan.with_stored_links()
     anchors = materialize(plan.links.groupBy("id_product").agg(F.min("source").alias("anchor")))
-    components = connected_components(_source_edges(plan, anchors).distinct(), max_remainder)
+    components = connected_components(_source_edges(plan, anchors).distinct())
     linked = _with_anchor(plan, anchors).withColumnRenamed("anchor", "component")
     members = materialize(relabel(linked, "component", components))
 
@@ -38,9 +38,7 @@ def independent_groups(plan: Plan, max_remainder: int = MAX_REMAINDER_EDGES) ->
     return splittable_join(members, groups, ["component"]).drop("component").union(unlinked)
 
 
-def balanced_move_batches(
-    plan: Plan, n_batches: int = MOVE_BATCHES, max_remainder: int = MAX_REMAINDER_EDGES
-) -> DataFrame:
+def balanced_move_batches(plan: Plan, n_batches: int = MOVE_BATCHES) -> DataFrame:
     """Divide the largest connected group into batches with few links between them.
 
     Every product is folded into its rarest source, the sources are lined up by affinity, and
@@ -53,11 +51,8 @@ def balanced_move_batches(
     anchors = splittable_join(plan.links, usage, ["source"]).groupBy("id_product")
     anchors = materialize(anchors.agg(rarest, F.count("*").alias("n_links")))
     volumes = usage.union(anchors.select("anchor", "n_links")).groupBy("source").sum("n_links")
-    line = line_up(
-        materialize(volumes.toDF("vertex", "volume")),
-        _source_edges(plan, anchors).withColumn("weight", F.lit(1)),
-        max_remainder,
-    )
+    edges = _source_edges(plan, anchors).withColumn("weight", F.lit(1))
+    line = line_up(volumes.toDF("vertex", "volume"), edges)
     placed = materialize(
         splittable_join(
             _with_anchor(plan, anchors), line.withColumnRenamed("vertex", "anchor"), ["anchor"]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutover.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-PASSES_PER_TABLE = 4
+PASSES_PER_TABLE = 3
 
 _choosing_folder = threading.Lock()
 
@@ -40,6 +40,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` into Parquet: compressed, and each reader takes only what it needs."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """``materialize`` for the state of a loop that joins that state with itself.
 
@@ -47,8 +54,4 @@ def materialize_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     number until computing it takes longer than the job. Every few passes the state is
     therefore written as a table, whose size is measured.
     """
-    if pass_no % PASSES_PER_TABLE:
-        return materialize(rows)
-    path = new_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize(rows) if pass_no % PASSES_PER_TABLE else as_table(rows, "pass")

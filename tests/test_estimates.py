@@ -55,13 +55,10 @@ def test_lead_time_percentiles_have_the_right_rank(spark, folder_of, dataset):
             assert any(abs(rank + 1 - share * n) <= 0.005 * n + 1 for rank in range(first, last))
 
 
-@pytest.mark.parametrize(
-    ("dataset", "max_remainder", "max_cut"),
-    [("sf0.01", groups.MAX_REMAINDER_EDGES, 0.25), ("sf0.01", 1_000, 0.25), ("odd", 0, 0.875)],
-)
-def test_move_batches_are_even_and_cut_few_links(spark, folder_of, dataset, max_remainder, max_cut):
+@pytest.mark.parametrize(("dataset", "max_cut"), [("sf0.01", 0.25), ("odd", 0.875)])
+def test_move_batches_are_even_and_cut_few_links(spark, folder_of, dataset, max_cut):
     plan = Workspace(spark, folder_of(dataset)).bare_plan
-    rows = groups.balanced_move_batches(plan, 8, max_remainder).collect()
+    rows = groups.balanced_move_batches(plan, 8).collect()
     batch = {(row.type, row.name): row.batch_no for row in rows}
 
     members = tuples(run_statement("independent_groups", folder_of(dataset)))

@@ -87,12 +87,11 @@ def test_slices_are_stitched_together(spark, settings):
     assert_same_table(numbered, whole.select(numbered.columns))
 
 
-@pytest.mark.parametrize("max_remainder", [0, 40, 1_000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, max_remainder):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = [f"chain {number}" for number in random.Random(0).sample(range(100), 100)]
     edges = [*zip(chain, chain[1:]), *(("star", f"star {n}") for n in range(50))]
     graph = constant_rows(spark, [*edges, ("pair", "pair 1")], a="string", b="string")
-    found = tuples(connected_components(graph, max_remainder))
+    found = tuples(connected_components(graph))
     assert len(found) == 153
     assert len({label for _, label in found}) == 3
     assert all(vertex.split()[0] == label.split()[0] for vertex, label in found)
