@@ -30,6 +30,8 @@ TUNING = (
     {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"},
     # One shuffled owner becomes many tasks, so even small partitions are worth a core.
     {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"},
+    # Rows that go to Python hold whole files or texts, so batches are limited by their bytes.
+    {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"},
 )
 
 
