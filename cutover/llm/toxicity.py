@@ -31,7 +31,7 @@ from cutover.storage.scratch import as_table
 ship_with_tasks(__name__)
 
 # A word is looked up as a whole (by at most its first 64 characters), then by ever shorter stems.
-STEM_LENGTHS = (64, 6, 5, 4)
+STEM_LENGTHS = (64, 8, 7, 6, 5, 4)
 
 _PUNCTUATION = punctuation + "¡«»¿–—‘’“”„…"
 # A term's score in new text, and in a clean and a toxic text that it was counted from.
@@ -192,8 +192,12 @@ def _term_scores(examples: DataFrame, settings: Settings) -> pa.Table:
 
 
 def _stems(words: Words) -> Iterator[tuple[int, pa.Array]]:
+    """For each length the stems of the distinct words; null where a word is too short."""
     terms = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
-    return ((length, pc.utf8_slice_codeunits(terms, 0, length)) for length in STEM_LENGTHS)
+    n_chars = pc.utf8_length(terms)
+    for length in STEM_LENGTHS:
+        long_enough = pc.greater_equal(n_chars, 1 if length == STEM_LENGTHS[0] else length)
+        yield length, pc.if_else(long_enough, pc.utf8_slice_codeunits(terms, 0, length), None)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +210,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, stems in _stems(words):
             encoded = stems.dictionary_encode()
             n_terms = len(encoded.dictionary)
-            pairs = np.sort(owners * n_terms + encoded.indices.to_numpy()[words.codes])
+            codes = encoded.indices.fill_null(-1).to_numpy()[words.codes]
+            pairs = np.sort((owners * n_terms + codes)[codes >= 0])
             texts, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_terms)
             yield pa.record_batch(
                 {

@@ -3,12 +3,13 @@
 import base64
 import os
 from abc import ABC, abstractmethod
-from array import array
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -16,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from cutover.errors import InputError
 from cutover.functions.workers import ship_with_tasks
-from cutover.llm.words import Words
+from cutover.llm.words import Words, bounds_of
 
 ship_with_tasks(__name__)
 
@@ -27,6 +28,39 @@ ID_BYTES = 4
 # How byte-level rank files expect a text to be split before merging.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORDS_PER_CALL = 256
+# No word holds a line break, so as a token of its own it can separate many in one call.
+_SEPARATOR = "\n"
+
+
+class _Memory(NamedTuple):
+    """Words and their packed ids in order of arrival, and their ``entries`` by ascending hash."""
+
+    words: pa.Array = pa.array([], pa.large_string())
+    ids: pa.Array = pa.array([], pa.large_binary())
+    hashes: np.ndarray = np.empty(0, np.uint64)
+    entries: np.ndarray = np.empty(0, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each word, or -1."""
+        if not len(self.entries):
+            return np.full(len(words), -1)
+        nearest = self.entries.take(np.searchsorted(self.hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.words.take(nearest), words), nearest, -1)
+
+    def extended(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> "_Memory":
+        """With new words, which come by ascending hash."""
+        places = np.searchsorted(self.hashes, hashes)
+        return _Memory(
+            pa.concat_arrays([self.words, words]),
+            pa.concat_arrays([self.ids, ids]),
+            np.insert(self.hashes, places, hashes),
+            np.insert(self.entries, places, len(self.words) + np.arange(len(words))),
+        )
+
+    def earliest(self, n: int) -> "_Memory":
+        """Only the ``n`` words that came first, among which are the common ones."""
+        stays = self.entries < n
+        return _Memory(self.words[:n], self.ids[:n], self.hashes[stays], self.entries[stays])
 
 
 class Vocabulary(ABC):
@@ -37,7 +71,7 @@ class Vocabulary(ABC):
     """
 
     def __init__(self, spark: SparkSession, content: bytes, max_words: int):
-        self._shared = spark.sparkContext.broadcast({"content": content, "known": {}})
+        self._shared = spark.sparkContext.broadcast({"content": content})
         self._max_words = max_words
 
     @property
@@ -50,16 +84,25 @@ class Vocabulary(ABC):
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the bounds of each text among them."""
-        known = self._shared.value["known"]
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        known.update(zip(new, self._encode_each(new), strict=True))
-        encoded = pa.array(list(map(known.get, distinct)), pa.large_binary()).take(words.codes)
-        if len(known) > self._max_words:
-            # Common words turn up early, so the latest arrivals make room.
-            for _ in range(len(known) - self._max_words * 3 // 4):
-                known.popitem()
-        _, offsets, data = encoded.buffers()
+        shared = self._shared.value
+        memory = shared.pop("memory", _Memory())
+        if len(memory.words) > self._max_words:
+            memory = memory.earliest(self._max_words * 3 // 4)
+        order = np.argsort(words.distinct_hashes)
+        distinct = words.distinct.take(order).cast(pa.large_string())
+        hashes = words.distinct_hashes[order]
+        found = memory.find(distinct, hashes)
+        new = np.flatnonzero(found < 0)
+        found[new] = len(memory.words) + np.arange(len(new))
+        if len(new):
+            unseen = distinct.take(new)
+            ids = _packed(*self._encode_each(unseen.to_numpy(zero_copy_only=False).tolist()))
+            memory = memory.extended(unseen, ids, hashes[new])
+        shared["memory"] = memory
+
+        entries = np.empty_like(found)
+        entries[order] = found
+        _, offsets, data = memory.ids.take(entries[words.codes]).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // ID_BYTES
         return np.frombuffer(data or b"", np.uint32, bounds[-1]), bounds
 
@@ -71,7 +114,8 @@ class Vocabulary(ABC):
     def _parse(self, content: bytes): ...
 
     @abstractmethod
-    def _encode_each(self, words: list[str]) -> list[bytes]: ...
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words one after another, and the bounds of each word among them."""
 
 
 class PieceVocabulary(Vocabulary):
@@ -84,8 +128,9 @@ class PieceVocabulary(Vocabulary):
     def _parse(self, content: bytes):
         return sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.tokenizer.encode(words, num_threads=1)]
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = pa.array(self.tokenizer.encode(words, num_threads=1), pa.large_list(pa.uint32()))
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
 
 
 class RankVocabulary(Vocabulary):
@@ -97,13 +142,17 @@ class RankVocabulary(Vocabulary):
     def _parse(self, content: bytes):
         lines = map(bytes.split, content.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        separator = {_SEPARATOR: max(ranks.values()) + 1}
         return tiktoken.Encoding(
-            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens=separator
         )
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode_ordinary
-        return [array("I", encode(" " + word)).tobytes() for word in words]
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        def encode(some: Sequence[str]) -> np.ndarray:
+            text = " " + f"{_SEPARATOR} ".join(some) + _SEPARATOR
+            return self.tokenizer.encode_to_numpy(text, allowed_special="all")
+
+        return _encode_together(words, encode, self.tokenizer.max_token_value)
 
 
 class JsonVocabulary(Vocabulary):
@@ -120,18 +169,16 @@ class JsonVocabulary(Vocabulary):
         tokenizer = tokenizers.Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # No word holds a line break, so as a token of its own it can separate many in one call.
-        tokenizer.add_tokens([tokenizers.AddedToken("\n", normalized=False)])
+        tokenizer.add_tokens([tokenizers.AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        ids = array("I")
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            lines = "\n".join(words[start : start + _WORDS_PER_CALL]) + "\n"
-            ids.extend(self.tokenizer.encode(lines, add_special_tokens=False).ids)
-        breaks = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.tokenizer.token_to_id("\n"))
-        data, ends = ids.tobytes(), (breaks * ID_BYTES).tolist()
-        return [data[last + ID_BYTES : end] for last, end in pairwise([-ID_BYTES, *ends])]
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        def encode(some: Sequence[str]) -> np.ndarray:
+            text = _SEPARATOR.join(some) + _SEPARATOR
+            (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, np.uint32)
+
+        return _encode_together(words, encode, self.tokenizer.token_to_id(_SEPARATOR))
 
 
 _KINDS = {".model": PieceVocabulary, ".tiktoken": RankVocabulary, ".json": JsonVocabulary}
@@ -145,3 +192,17 @@ def load(spark: SparkSession, file: str, max_words: int) -> Vocabulary:
     if path.stat().st_size > MAX_FILE_BYTES:
         raise InputError(f"{path} is larger than the {MAX_FILE_BYTES} bytes that can be shipped")
     return _KINDS[path.suffix](spark, path.read_bytes(), max_words)
+
+
+def _encode_together(
+    words: list[str], encode: Callable[[Sequence[str]], np.ndarray], separator: int
+) -> tuple[np.ndarray, np.ndarray]:
+    starts = range(0, len(words), _WORDS_PER_CALL)
+    ids = np.concatenate([encode(words[start : start + _WORDS_PER_CALL]) for start in starts])
+    ends = np.flatnonzero(ids == separator)
+    return np.delete(ids, ends), bounds_of(np.diff(ends, prepend=-1) - 1)
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -1,8 +1,9 @@
 """The words and n-grams of many texts at once, as Arrow and NumPy arrays inside a task."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,23 @@ CHUNK_BYTES = 3 * 2**20
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-class Words(NamedTuple):
+@dataclass(frozen=True)
+class Words:
     """Text ``i`` consists of the ``distinct`` words numbered ``codes[bounds[i]:bounds[i + 1]]``."""
 
     distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """64 bits for each word, the same in every task."""
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """64 bits for each distinct word, the same in every task."""
         encoded = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every word of every text."""
+        return self.distinct_hashes[self.codes]
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
