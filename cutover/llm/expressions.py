@@ -1,7 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +26,3 @@ def fingerprint(*values: Column | str) -> Column:
 def row_key(*columns: Column | str) -> Column:
     """A ``fingerprint`` by which a verdict finds its row again, even if ids repeat or are null."""
     return fingerprint(*(part for column in columns for part in (F.isnull(column), column)))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

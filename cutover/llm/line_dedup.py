@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.arrays import let
 from cutover.functions.joins import hint_if_small, splittable_join
-from cutover.llm.expressions import BLANKS, fingerprint, let, row_key, text_or_empty
+from cutover.llm.expressions import BLANKS, fingerprint, row_key, text_or_empty
 from cutover.llm.line_index import LineIndex
 from cutover.storage.scratch import as_table, new_folder
 

@@ -9,9 +9,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.arrays import let
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.ordering import in_sliced_sequence
-from cutover.llm.expressions import BLANKS, let, row_key, text_or_empty
+from cutover.llm.expressions import BLANKS, row_key, text_or_empty
 from cutover.storage.scratch import as_table, materialize_pass
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"

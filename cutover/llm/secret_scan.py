@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.llm.expressions import let, text_or_empty
+from cutover.functions.arrays import let
+from cutover.llm.expressions import text_or_empty
 
 
 class Form(NamedTuple):
@@ -57,12 +58,14 @@ CLASSES = (
         "entropy_base64", ascii_letters + digits + "+/_-", 24, 3.95, ("[0-9]", "[a-z]", "[A-Z]")
     ),
 )
-# Strings that look random and are harmless: UUIDs, integrity digests, placeholders, alphabets.
+# Strings that look random and are harmless: UUIDs, integrity digests, placeholders, alphabets,
+# and identifiers made of capitalised words.
 ALLOWED = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|placeholder|changeme|dummy|redacted",
     r"(?i)abcdefghij|0123456789",
+    r"^[a-z]*+([A-Z][a-z]{2,}+[0-9_]*+){3,30}$",
 )
 
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, bits: double>>"

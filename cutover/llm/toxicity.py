@@ -289,11 +289,12 @@ def _histogram(rows: DataFrame, value: Column, *sums: Column) -> np.ndarray:
 def _fit_extremes(clean: DataFrame) -> ExtremeValues:
     """The most likely distribution, given each clean text's best score or that it has none.
 
-    One imagined word that scores 3 keeps the fit sane where clean texts have hardly any segments.
+    Exact log-odds of independent words would decay at a rate of 1. One imagined word with that
+    score makes the fit fall back on this where clean texts have hardly any segments.
     """
     best = F.zeroifnull(F.array_max("segments.score"))
     observed = _histogram(clean, best, F.sum("n_words"), F.count_if(best > 0))
-    scores, n_words, n_texts = np.column_stack([observed, [3.0, 1, 1]])
+    scores, n_words, n_texts = np.column_stack([observed, [1.0, 1, 1]])
     decays = np.geomspace(0.02, 10, 400)
     rates = n_texts.sum() / (np.exp(-np.outer(decays, scores)) @ n_words)
     likelihoods = n_texts.sum() * np.log(rates * decays) - decays * (n_texts @ scores)
