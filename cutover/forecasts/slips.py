@@ -65,7 +65,7 @@ class SlipModel:
         """Store the model, in place of an earlier one."""
         concurrently(
             output.spark,
-            lambda: self.regression.save(output.vacate("regression")),
+            lambda: output.publish("regression", self.regression.save),
             lambda: output.write("teams", self.teams),
         )
 

@@ -26,9 +26,9 @@ class Locations:
     """Where the inputs lie.
 
     ``catalog`` and each of ``statuses`` is a table (Parquet, ``.csv`` or ``.orc``), an ``.xlsx``
-    file, or ``<folder>/*.xlsx`` for all workbooks below a folder in the order of their paths.
-    Of listed status workbooks the later overrides the earlier. ``template`` is a table or a
-    ``.json`` file.
+    file, or ``<folder>/*.xlsx`` for all workbooks below a folder, in the order of the last number
+    in their names and then of their paths. Of status workbooks the later overrides the earlier.
+    ``template`` is a table or a ``.json`` file.
     """
 
     catalog: str

@@ -4,23 +4,45 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.functions.ordering import numbered
 from cutover.sources.tables import require_path
 from cutover.storage import files
 
 # Spark writes local paths now as file:/a and now as file:///a.
-_SCHEME = r"^[^/]*/+"
+_EMPTY_AUTHORITY = r"^([^/]*)///"
 
 
-def files_in_folder(spark: SparkSession, folder: str, pattern: str, number: str) -> DataFrame:
-    """All files below ``folder`` whose name matches ``pattern``, numbered from 1 by path."""
+def file_number(path: Column | str) -> Column:
+    """The last number in a file's name, or -1. Files rank by this, and then by their paths."""
+    digits = F.regexp_extract(path, r"(\d+)[^\d/]*$", 1)
+    return F.coalesce(digits.try_cast("bigint"), F.lit(-1))
+
+
+def scan_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(path, content)`` of the non-empty files below ``folder`` that match ``pattern``."""
     require_path(spark, folder, "folder")
-    reader = spark.read.format("binaryFile")
-    scan = reader.load(files.literal(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
-    paths = sorted(map(unquote, scan.inputFiles()))
-    return _attach(scan, paths, paths, [True] * len(paths), number)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(files.literal(folder), "binaryFile").select("path", "content")
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """The rows that a scan lacks, because Spark lists files of zero bytes but never reads them."""
+    if scan.count() == files.count_inputs(scan):
+        return scan.where(F.lit(False))
+    listed = _listing(scan.sparkSession, path=list(map(unquote, scan.inputFiles())))
+    return listed.join(scan, "path", "anti").withColumn("content", F.lit(b""))
+
+
+def files_in_folder(spark: SparkSession, folder: str, pattern: str, number: str) -> DataFrame:
+    """All files below ``folder`` that match ``pattern``, numbered from 1 by ``file_number``."""
+    scan = scan_folder(spark, folder, pattern)
+    found = scan.union(empty_files(scan))
+    numbers = numbered(found.select("path"), [], [file_number("path"), "path"], number)
+    rows = found.join(numbers, "path").select(number, "path", "content")
+    return rows.toDF(number, "file_path", "file_bytes")
 
 
 def listed_files(spark: SparkSession, paths: Sequence[str], number: str) -> DataFrame:
@@ -29,28 +51,16 @@ def listed_files(spark: SparkSession, paths: Sequence[str], number: str) -> Data
     present = [files.exists(spark, location) for location in locations]
     found = {files.literal(location) for location, there in zip(locations, present) if there}
     scan = spark.read.format("binaryFile").load(sorted(found))
-    return _attach(scan, paths, locations, present, number)
-
-
-def _attach(
-    scan: DataFrame,
-    paths: Sequence[str],
-    locations: Sequence[str],
-    present: Sequence[bool],
-    number: str,
-) -> DataFrame:
-    """Number the scanned files, and add the missing ones and the empty ones that scans skip."""
-    columns = {
-        number: pa.array(range(1, len(paths) + 1), pa.int64()),
-        "file_path": pa.array(paths, pa.string()),
-        "path": pa.array(locations, pa.string()),
-        "present": pa.array(present, pa.bool_()),
-    }
-    bare_path = F.regexp_replace("path", _SCHEME, "")
-    listing = scan.sparkSession.createDataFrame(pa.table(columns)).withColumn("path", bare_path)
-    scan = scan.withColumn("path", bare_path)
+    numbers = {number: range(1, len(paths) + 1)}
+    listing = _listing(spark, path=locations, file_path=paths, present=present, **numbers)
     scanned = scan.join(listing, "path").select(number, "file_path", "content")
     skipped = listing.join(scan, "path", "anti").select(
         number, "file_path", F.when(F.col("present"), F.lit(b""))
     )
     return scanned.union(skipped).withColumnRenamed("content", "file_bytes")
+
+
+def _listing(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A table whose ``path`` is written the way that scans write it."""
+    rows = spark.createDataFrame(pa.table(columns))
+    return rows.withColumn("path", F.regexp_replace("path", _EMPTY_AUTHORITY, "$1/"))

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +28,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def count_inputs(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def create_folder(spark: SparkSession, path: str) -> None:
     """Create a folder with its parents, unless it is there."""
     file_system, location = _resolve(spark, path)

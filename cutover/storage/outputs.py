@@ -1,7 +1,8 @@
 """The output folder of a job: its tables and its quarantine."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -17,25 +18,30 @@ from cutover.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
-REPLACED = "_replaced"
+REPLACED = ".replaced"
+# How the names of the files begin that a job itself puts into a table's folder.
+_DATA_FILE = "part-"
+_OWN_FILES = (_DATA_FILE, "_SUCCESS", "_temporary", f".{_DATA_FILE}", "._SUCCESS")
 
 
 @dataclass(frozen=True)
 class Output:
     """A folder in which a job keeps one subfolder per table.
 
-    Writing a table again replaces that table, also a half-written one. The folder is the
-    caller's, so nothing in it is deleted: what was replaced is kept under ``REPLACED``. With
-    ``strict``, input that would be quarantined fails the job.
+    Writing a table again replaces that table, also a half-written one, but only once the new one
+    is complete. The files are the caller's, so none is deleted: what was replaced goes to
+    ``attic``, by default the folder's own path plus ``REPLACED``. With ``strict``, input that
+    would be quarantined fails the job.
     """
 
     spark: SparkSession
     folder: str
     strict: bool = False
     delivery: str | None = None
+    attic: str | None = None
 
     def __truediv__(self, name: str) -> "Output":
-        return replace(self, folder=self.path(name))
+        return replace(self, folder=self.path(name), attic=f"{self._attic()}/{name}")
 
     def for_delivery(self, name: str) -> "Output":
         """The same folder, in which the quarantine has a partition of its own for ``name``."""
@@ -45,21 +51,31 @@ class Output:
         """Where the table or subfolder ``name`` lies."""
         return f"{self.folder}/{name}"
 
-    def vacate(self, name: str) -> str:
-        """``path``, after setting aside whatever an earlier run left there."""
+    def publish(self, name: str, write: Callable[[str], object]) -> None:
+        """Have ``write`` create the folder ``name``, in place of an earlier one.
+
+        If it fails, the earlier folder is as it was. Files that others have put there stay.
+        """
         path = self.path(name)
-        if files.exists(self.spark, path):
-            now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
-            files.move(self.spark, path, self.path(f"{REPLACED}/{now}/{name}"))
-        return path
+        if not files.exists(self.spark, path):
+            write(path)
+            return
+        now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
+        earlier = f"{self._attic()}/{name}/{now}-{uuid.uuid4().hex[:8]}"
+        write(staged := f"{earlier}-unfinished")
+        files.move(self.spark, path, earlier)
+        files.move(self.spark, staged, path)
+        for entry in files.matching(self.spark, earlier, "*"):
+            own_name = entry.rpartition("/")[2]
+            target = f"{path}/{own_name}"
+            if not own_name.startswith(_OWN_FILES) and not files.exists(self.spark, target):
+                files.move(self.spark, entry, target)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back with its declared schema."""
-        path = self.vacate(name)
-        rows.write.save(path, file_format, **write_options(file_format))
-        return self.spark.read.load(
-            files.literal(path), file_format, rows.schema, **read_options(file_format)
-        )
+        self.publish(name, rows.write.format(file_format).options(**write_options(file_format)).save)
+        reader = self.spark.read.options(pathGlobFilter=f"{_DATA_FILE}*", **read_options(file_format))
+        return reader.load(files.literal(self.path(name)), file_format, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables side by side."""
@@ -72,7 +88,15 @@ class Output:
 
     def read(self, name: str) -> DataFrame:
         """A table that an earlier run wrote."""
-        return self.spark.read.parquet(files.literal(self.path(name)))
+        path = files.literal(self.path(name))
+        return self.spark.read.parquet(path, pathGlobFilter=f"{_DATA_FILE}*")
+
+    def read_deliveries(self, name: str, schema: str, but: str = "") -> DataFrame:
+        """A table with a partition per delivery, ``but`` for one; empty if none was written yet."""
+        files.create_folder(self.spark, self.path(name))
+        reader = self.spark.read.schema(f"{schema}, delivery string")
+        rows = reader.parquet(files.literal(self.path(name)), pathGlobFilter=f"{_DATA_FILE}*")
+        return rows.where(rows.delivery != but).drop("delivery")
 
     def stored_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
         """A table in this folder that is merged into, not rewritten."""
@@ -89,3 +113,6 @@ class Output:
                 raise InputError(message)
             logger.warning(message)
         return written
+
+    def _attic(self) -> str:
+        return self.attic or files.qualified(self.spark, self.folder) + REPLACED

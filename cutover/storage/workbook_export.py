@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cutover.functions.ordering import numbered
 from cutover.functions.text import joined
 from cutover.functions.workers import ship_with_tasks
-from cutover.sources.folders import files_in_folder
+from cutover.sources.folders import file_number, scan_folder
 from cutover.sources.workbooks import SheetLayout, Workbooks
 from cutover.sources.xlsx import MAX_CELL_LENGTH, MAX_SHEET_ROWS, write_sheet
 from cutover.storage import files
@@ -60,22 +60,26 @@ def write_workbooks(
         F.expr(f"(row_no - 1) DIV {rows_each}").alias("workbook_no"), "row_no", "cells"
     )
     headers = spark.range(n_workbooks).select("id", F.lit(0), F.lit(columns))
-    folder = files.qualified(spark, output.vacate(name))
-    n_written = (
+    sheets = (
         body.union(headers)
         .repartitionById(n_workbooks, F.col("workbook_no").cast("int"))
         .sortWithinPartitions("workbook_no", "row_no")
-        .mapInArrow(partial(_write_partition, folder), "file_path string")
-        .count()
     )
-    files.create_marker(spark, f"{folder}/_SUCCESS")
-    return n_written
+
+    def write(folder: str) -> None:
+        writing = partial(_write_partition, files.qualified(spark, folder))
+        sheets.mapInArrow(writing, "file_path string").count()
+        files.create_marker(spark, f"{folder}/_SUCCESS")
+
+    output.publish(name, write)
+    return n_workbooks
 
 
 def read_workbooks(output: Output, name: str, columns: Sequence[str]) -> DataFrame:
     """The rows that ``write_workbooks`` left in a folder; an empty cell reads as null."""
     layout = SheetLayout(name, "file_no", tuple(columns), tuple(columns))
-    written = files_in_folder(output.spark, output.path(name), "*.xlsx", layout.file_key)
+    scan = scan_folder(output.spark, output.path(name), "part-*.xlsx")
+    written = scan.toDF("file_path", "file_bytes").withColumn("file_no", file_number("file_path"))
     return Workbooks.decode(written, layout).rows().select(*columns)
 
 
@@ -89,7 +93,7 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         for row in zip(batch["workbook_no"].to_pylist(), batch["cells"].to_pylist())
     )
     for number, sheet in groupby(rows, key=itemgetter(0)):
-        unfinished, path = f"{root}/.{uuid.uuid4().hex}", f"{root}/part-{number:06d}.xlsx"
+        unfinished, path = f"{root}/.part-{uuid.uuid4().hex}", f"{root}/part-{number:06d}.xlsx"
         with file_system.open_output_stream(unfinished) as stream:
             write_sheet(stream, map(itemgetter(1), sheet))
         file_system.move(unfinished, path)

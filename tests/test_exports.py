@@ -5,6 +5,7 @@ import io
 import json
 from pathlib import Path
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -57,6 +58,18 @@ def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_file(spark,
         ["id", "4", "5", "6", "7"],
         ["id", "8", "9"],
     ]
+    notes = Path(output.path("books"), "notes.txt")
+    notes.write_text("not the job's")
     write_workbooks(output, "books", numbers(1, "new"), ["id"], max_rows=4)
-    assert list(Path(output.path("books")).glob("*.xlsx")) == paths[:1]
+    assert list(Path(output.folder).rglob("*.xlsx")) == paths[:1]
+    assert notes.read_text() == "not the job's"
     assert tuples(read_workbooks(output, "books", ["id", "word"])) == [("0", "new")]
+
+
+def test_a_rerun_that_fails_leaves_the_earlier_table_in_place(spark, output):
+    output.write("numbers", spark.range(3))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped by the test").isNull())
+    with pytest.raises(Exception, match="by the test"):
+        output.write("numbers", failing)
+    assert tuples(output.read("numbers")) == [(0,), (1,), (2,)]
+    assert tuples(output.write("numbers", output.read("numbers").where("id > 1"))) == [(2,)]

@@ -109,7 +109,7 @@ def test_reports_from_spreadsheets_and_again_from_tables(small, tmp_path, output
     assert tuples(output.read("dashboard_tables/overall"), "status", "n_tasks") == [("waiting", 28)]
     assert output.read("task_report").count() == 28
     assert output.read("product_status_view/vertices").isEmpty()
-    assert list(Path(output.path(REPLACED)).glob("*/task_report/part-torn.parquet"))
+    assert list(Path(output.folder + REPLACED).glob("task_report/*/part-torn.parquet"))
 
 
 def test_a_missing_input_fails_before_anything_is_written(small, output, capsys):
