@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join, tiled_join, union_all
+from cutover.session import concurrently
 from cutover.storage.scratch import materialize
 
 # A set with more members than this is never listed once for each of its holders.
@@ -26,6 +27,12 @@ def fingerprint(member: str) -> Column:
     )
 
 
+def content_digest(rows: DataFrame) -> int:
+    """64 bits that are the same for the same rows, in whatever order."""
+    values = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
+    return int(rows.agg(F.sum(F.xxhash64(*values).cast("decimal(28, 0)"))).first()[0] or 0) % 2**64
+
+
 def sketch(member: str) -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the non-null members."""
     # Sketches skip empty text, which is a name like any other, so hashes go in.
@@ -36,33 +43,46 @@ def union_sizes(holdings: DataFrame, members: DataFrame, large_set: int = LARGE_
     """``(holder, n)``: exactly how many different members each holder's sets have together.
 
     ``holdings`` are distinct pairs of a holder and a set, ``members`` of a set and a member.
-    Joining the two is quadratic where a large set has many holders. So holders with the same
-    large sets share one union of those; only small sets are joined, and their members count
-    unless that union has them already.
+    Joining the two is quadratic where a large set has many holders, so only small sets are.
     """
     holdings, members = holdings.toDF("holder", "set"), members.toDF("set", "member")
-    sizes = members.groupBy("set").agg(F.count("*").alias("n_rows"))
-    large = materialize(sizes.where(F.col("n_rows") > large_set))
+    large = materialize(members.groupBy("set").count().where(F.col("count") > large_set))
+    of_small = splittable_join(holdings, large, ["set"], "anti")
+    listed = splittable_join(of_small, members, ["set"]).select("holder", "member").distinct()
+    if large.isEmpty():
+        return listed.groupBy("holder").agg(F.count("*").alias("n"))
+    of_large = (splittable_join(rows, large, ["set"], "semi") for rows in (holdings, members))
+    return sizes_with_large_sets(listed, *of_large)
 
-    def held_members(some_holdings: DataFrame) -> DataFrame:
-        pairs = splittable_join(some_holdings, members, ["set"])
-        return pairs.select("holder", "member").distinct()
 
-    if large.isEmpty():
-        return held_members(holdings).groupBy("holder").agg(F.count("*").alias("n"))
-
-    of_large = materialize(splittable_join(holdings, large, ["set"], "semi"))
-    mixes = materialize(of_large.groupBy("holder").agg(fingerprint("set").alias("mix")))
-    examples = mixes.groupBy("mix").agg(F.min("holder").alias("holder"))
-    unions = materialize(
-        tiled_join(splittable_join(of_large, examples, ["holder"]), members, ["set"], large)
-        .select("mix", "member")
-        .distinct()
+def sizes_with_large_sets(listed: DataFrame, holdings: DataFrame, members: DataFrame) -> DataFrame:
+    """``(holder, n)`` for holders of single members and of large sets, all in distinct rows.
+
+    ``listed`` is ``(holder, member)``, ``holdings`` is ``(holder, set)`` and ``members`` is
+    ``(set, member)``. Holders of the same sets form a *mix*, and members of the same sets a
+    *kind*. Only mixes and kinds are paired up; a listed member counts unless its kind does.
+    """
+
+    def alike(rows: DataFrame, who: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """The class of each, and every class with its ``count`` once for each of its sets."""
+        rows = materialize(rows)
+        classes = materialize(rows.groupBy(who).agg(fingerprint("set").alias(name)))
+        examples = classes.groupBy(name).agg(F.min(who).alias(who), F.count("*").alias("count"))
+        return classes, materialize(splittable_join(rows, examples, [who]).drop(who))
+
+    (mixes, mix_sets), (kinds, kind_sets) = concurrently(
+        listed.sparkSession,
+        lambda: alike(holdings, "holder", "mix"),
+        lambda: alike(members, "member", "kind"),
     )
-    in_small = held_members(splittable_join(holdings, large, ["set"], "anti"))
-    with_mix = splittable_join(in_small, mixes, ["holder"], "left")
+    n_kinds = kind_sets.groupBy("set").agg(F.count("*").alias("n_rows"))
+    paired = tiled_join(mix_sets.drop("count"), kind_sets, ["set"], n_kinds)
+    covered = materialize(paired.select("mix", "kind", "count").distinct())
+    union_of_mix = covered.groupBy("mix").agg(F.sum("count").alias("count"))
+    with_mix = splittable_join(listed, mixes, ["holder"], "left")
+    with_kind = splittable_join(with_mix, kinds, ["member"], "left")
     counted = [
-        splittable_join(mixes, unions.groupBy("mix").count(), ["mix"]),
-        splittable_join(with_mix, unions, ["mix", "member"], "anti").withColumn("count", F.lit(1)),
+        splittable_join(mixes, union_of_mix, ["mix"]),
+        splittable_join(with_kind, covered, ["mix", "kind"], "anti").withColumn("count", F.lit(1)),
     ]
     return union_all(counted).groupBy("holder").agg(F.sum("count").alias("n"))

@@ -4,18 +4,20 @@ What a task reaches at another owner depends only on its step and on that owner'
 (see ``cutover.plans.routes``). So it is enough to know how many owners lie at each distance.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import expand
-from cutover.functions.joins import union_all
-from cutover.functions.sets import LARGE_SET, union_sizes
-from cutover.operators import lineage
+from cutover.functions.joins import splittable_join, tiled_join, union_all
+from cutover.functions.sets import LARGE_SET, sizes_with_large_sets
 from cutover.operators.groups import independent_groups
-from cutover.plans.plan import Plan, task_id
+from cutover.plans.plan import OWNER, Plan, task_id
 from cutover.plans.routes import Place, Routes, type_at
 from cutover.plans.template import Direction
-from cutover.storage.scratch import materialize
+from cutover.session import concurrently
+from cutover.storage.scratch import materialize, materialize_pass
 from cutover.vocabulary import OWNER_TYPES, PRODUCT, SOURCE
 
 
@@ -27,9 +29,8 @@ def task_impact(plan: Plan, large_set: int = LARGE_SET) -> DataFrame:
     starts = [Place(step.type_task, step.id) for step in plan.template.task_steps]
     endless = any(routes.hops(start, routes.horizon(start)) for start in starts)
     groups = materialize(independent_groups(plan)) if endless else None
-    return union_all(
-        _impact_by_type(plan, owner_type, routes, groups, large_set) for owner_type in OWNER_TYPES
-    )
+    by_type = (partial(_impact_by_type, plan, own, routes, groups, large_set) for own in OWNER_TYPES)
+    return union_all(concurrently(plan.spark, *by_type))
 
 
 def _impact_by_type(
@@ -77,17 +78,45 @@ def _ring_sizes(
     plan: Plan, owner_type: str, horizon: int, large_set: int
 ) -> tuple[DataFrame, list[Column]]:
     """The owners of a type, and how many owners lie at each distance below ``horizon``."""
-    if horizon == 3:
-        links = plan.neighbours.where(F.col("type_task") == owner_type).drop("type_task")
-        with_itself = union_sizes(links, links.select("neighbour", "worked_on"), large_set)
-        counts = [with_itself.select("holder", F.col("n") - 1)]
-    else:
-        rings = dict(zip(range(1, horizon), lineage.rings(plan, owner_type)))
-        counts = [rings[distance].groupBy("root").count() for distance in range(2, horizon)]
     owners = plan.owners_of_type(owner_type)
-    sizes = [F.lit(1).cast("bigint"), F.col("n_links")]
-    for ring in counts:
-        name = f"n_at_{len(sizes)}"
-        owners = owners.join(ring.toDF("worked_on", name), "worked_on", "left")
-        sizes.append(F.zeroifnull(name))
+    within = [F.lit(1).cast("bigint"), F.col("n_links")]
+    sizes = list(within)
+    for distance, counts in enumerate(_reach_sizes(plan, owner_type, horizon, large_set), 2):
+        name = f"n_within_{distance}"
+        owners = owners.join(counts.toDF("worked_on", name), "worked_on", "left")
+        within.append(F.col(name))
+        sizes.append(F.zeroifnull(within[distance] - within[distance - 2]))
     return owners, sizes
+
+
+def _reach_sizes(plan: Plan, owner_type: str, horizon: int, large_set: int) -> list[DataFrame]:
+    """For lengths from 2 up to the horizon: at how many owners each owner's walks can end.
+
+    Links can be walked back and forth, so those are the owners at that distance, two less, four
+    less, and so on. A walk stops when it comes to a *hub*, an owner with more than ``large_set``
+    links. What lies behind a hub is listed once, for the hub, and all who reach it share that.
+    """
+    hubs = plan.owners.where(F.col("n_links") > large_set).select(*OWNER)
+
+    def of_type(rows: DataFrame, distance: int) -> DataFrame:
+        own_type = F.col("type_task") == type_at(owner_type, distance)
+        return rows.where(own_type).drop("type_task").withColumnRenamed("worked_on", "member")
+
+    def onward(ends: DataFrame, distance: int) -> DataFrame:
+        sizes = of_type(plan.owners, distance).withColumnRenamed("n_links", "n_rows")
+        walked = tiled_join(ends, of_type(plan.neighbours, distance), ["member"], sizes)
+        arrived = walked.withColumn("member", F.col("neighbour")).select(ends.columns)
+        return materialize_pass(arrived.distinct(), distance + 1)
+
+    ends = of_type(plan.owners, 0).select(F.col("member").alias("holder"), "member")
+    stops, behind_hubs, counts = [], [], []
+    for distance in range(horizon - 1 if horizon > 2 else 0):
+        here = of_type(hubs, distance).withColumn("set", F.concat(F.lit(f"{distance}/"), "member"))
+        stops.append(splittable_join(ends, here, ["member"]).select("holder", "set"))
+        ends, *behind_hubs = concurrently(
+            plan.spark,
+            partial(onward, splittable_join(ends, here, ["member"], "anti"), distance),
+            partial(onward, union_all([here, *behind_hubs]), distance),
+        )
+        counts.append(partial(sizes_with_large_sets, ends, union_all(stops), *behind_hubs))
+    return concurrently(plan.spark, *counts[1:])

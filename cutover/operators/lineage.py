@@ -113,15 +113,6 @@ def subgraphs(graph: Graph, members: DataFrame, direction: Direction) -> Graph:
     )
 
 
-def rings(plan: Plan, owner_type: str) -> Iterator[DataFrame]:
-    """For all owners of a type as ``root``: the owners 1, 2, 3, ... links away, without end."""
-    inner, ring = _all_as_roots(plan, owner_type)
-    for distance in count(2):
-        yield ring
-        outer = _next_ring(plan, ring, {type_at(owner_type, distance - 1)}, inner)
-        inner, ring = ring, materialize_pass(outer, distance)
-
-
 def _all_as_roots(plan: Plan, owner_type: str) -> tuple[DataFrame, DataFrame]:
     """All owners of a type as roots, and their neighbours, which need no join to find."""
     as_root = {"root": F.col("worked_on"), "start": F.lit(owner_type)}

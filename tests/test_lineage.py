@@ -7,12 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutover import Direction, Step, Template, Workspace
+from cutover import Direction, Plan, Step, Template, Workspace
 from cutover.operators import impact
 from cutover.plans.routes import Place, Routes
 from cutover.queries import graphs, planning
 from tests import datasets
-from tests.support import assert_same_table, run_statement
+from tests.support import assert_same_table, run_statement, tuples
 
 IDS = "abcdef"
 TEMPLATES = st.tuples(
@@ -103,7 +103,29 @@ def test_impact_through_hubs_is_exact(spark, tmp_path, large_set):
         ("p2", None, "PRODUCT", []),
         ("s3", None, "SOURCE", ["p2"]),
         ("p3", None, "PRODUCT", ["s3"]),
+        ("p4", None, "PRODUCT", ["s2"]),
+        ("s4", None, "SOURCE", ["p4"]),
     ]
     data_dir = datasets.write({**datasets.odd(), "task_template": there_and_back}, tmp_path)
     counted = impact.task_impact(Workspace(spark, data_dir).plan, large_set)
     assert_same_table(counted, run_statement("task_impact", data_dir))
+
+
+def test_impact_lists_no_pairs_through_a_large_hub(spark, monkeypatch):
+    def counting(rows, pass_no):
+        stored = materialize_pass(rows, pass_no)
+        sizes.append(stored.count())
+        return stored
+
+    n, sizes, materialize_pass = 30_000, [], impact.materialize_pass
+    monkeypatch.setattr(impact, "materialize_pass", counting)
+    catalog = spark.range(n).selectExpr(
+        "id AS id_product", "'' AS name_product", "'' AS status_product", "'HUB|S' || id AS source_systems"
+    )
+    steps = [Step(str(no), None, ("SOURCE", "PRODUCT")[no % 2], (str(no - 1),)) for no in range(5)]
+    counted = impact.task_impact(Plan(catalog, Template(steps)))
+    assert tuples(counted.where("id_task IN ('S7_0', '7_1')")) == [
+        ("7_1", 2 + n + (n + 1), n, n + 1),
+        ("S7_0", 1 + 2 + n + (n + 1), n, n + 1),
+    ]
+    assert max(sizes) <= 3 * n
