@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant_rows
 from cutover.functions.joins import union_all
@@ -18,6 +19,7 @@ from cutover.session import concurrently
 from cutover.sources.xlsx import MAX_CELL_LENGTH
 from cutover.storage.exports import write_graph, write_graphs_by_root
 from cutover.storage.outputs import Output
+from cutover.storage.scratch import materialize
 from cutover.storage.workbook_export import write_workbooks
 
 WORKBOOKS = "task_workbooks"
@@ -40,7 +42,7 @@ def run_reports(progress: Progress, output: Output, inspect_product: str | None)
         progress.materialized,
     )
     graphs = {
-        "template_view": lambda: views.template_view(spark, plan.template),
+        "template_view": lambda: views.template_view(plan.template.to_table(spark)),
         "source_product_view": lambda: views.type_view(source_product_graph(plan)),
         "full_view": lambda: views.full_view(plan),
         "full_status_view": lambda: views.full_status_view(settled),
@@ -51,22 +53,26 @@ def run_reports(progress: Progress, output: Output, inspect_product: str | None)
         "dashboard_tables": lambda name: write_dashboard(settled.tasks, output / name),
     }
 
-    def write_view(name: str, build: Callable[[], Graph]) -> tuple:
-        written = write_graph(output / name, build())
-        n_vertices, n_edges = written.vertices.count(), written.edges.count()
-        return name, n_vertices + n_edges, n_vertices, n_edges
+    def write_view(name: str, build: Callable[[], Graph]) -> DataFrame:
+        return write_graph(output / name, build()).rows().select(F.lit(name), "kind")
 
-    def write_table(name: str, write: Callable[[str], DataFrame]) -> tuple:
-        return name, write(name).count(), 0, 0
+    def write_table(name: str, write: Callable[[str], DataFrame]) -> DataFrame:
+        return write(name).select(F.lit(name), F.lit("row"))
 
-    sizes = concurrently(
+    written = concurrently(
         spark,
         *(partial(write_view, *entry) for entry in graphs.items()),
         *(partial(write_table, *entry) for entry in tables.items()),
     )
-    return constant_rows(
-        spark, sizes, output_name="string", n_rows="bigint", n_vertices="bigint", n_edges="bigint"
+    fields = {"output_name": "string", "kind": "string"}
+    even_if_empty = constant_rows(spark, [(name, None) for name in graphs | tables], **fields)
+    kinds = union_all(rows.toDF(*fields) for rows in (*written, even_if_empty))
+    sizes = kinds.groupBy("output_name").agg(
+        F.count("kind").alias("n_rows"),
+        F.count_if(F.col("kind") == "vertex").alias("n_vertices"),
+        F.count_if(F.col("kind") == "edge").alias("n_edges"),
     )
+    return materialize(sizes)
 
 
 def write_dashboard(tasks: DataFrame, output: Output) -> DataFrame:

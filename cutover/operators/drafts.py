@@ -8,14 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions import step_graphs
+from cutover.functions.arrays import has_bit, indexes, let, transitive_closure
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.text import joined
-from cutover.plans.graph import Graph
+from cutover.plans.graph import Graph, template_graph
 from cutover.plans.plan import Plan
 from cutover.sources.template_files import steps_of
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import OWNER_TYPES, SOURCE, TASK, TASK_DEPENDENCY
+from cutover.vocabulary import OWNER_TYPES, SOURCE
 
 
 def draft_findings(drafts: DataFrame) -> DataFrame:
@@ -68,32 +68,63 @@ def draft_sizing(drafts: DataFrame, plan: Plan) -> DataFrame:
 
 def draft_cycles(drafts: DataFrame) -> DataFrame:
     """The steps that depend on themselves, each with the smallest id and size of its circle."""
-    return _per_draft(drafts, step_graphs.cycles, "id_task: string, cycle_id: string, n_steps: int")
+
+    def circles(ids: Column, needs: Column, behind: Column) -> Column:
+        def row(step: Column) -> Column:
+            def is_mutual(other: Column) -> Column:
+                return has_bit(behind[step], other) & has_bit(behind[other], step)
+
+            return let(
+                F.filter(indexes(ids), is_mutual),
+                lambda circle: F.struct(
+                    ids[step].alias("id_task"),
+                    ids[circle[0]].alias("cycle_id"),
+                    F.size(circle).alias("n_steps"),
+                ),
+            )
+
+        return F.transform(_looping(behind), row)
+
+    return _per_draft(drafts, circles)
 
 
 def draft_step_order(drafts: DataFrame) -> DataFrame:
     """For drafts without cycles, each step's level and its dependencies that others imply."""
-    fields = "id_task: string, level_no: int, implied: array<string>"
-    return _per_draft(drafts, step_graphs.levels, fields).withColumn("implied", joined("implied"))
+
+    def layout(ids: Column, needs: Column, behind: Column) -> Column:
+        def n_behind(step: Column) -> Column:
+            n_bits = F.aggregate(behind[step], F.lit(0), lambda n, word: n + F.bit_count(word))
+            return F.struct(n_bits, step.alias("step"))
+
+        def place(levels: Column, step: Column) -> Column:
+            below = F.array_max(F.transform(needs[step], lambda earlier: levels[earlier]))
+            level = F.zeroifnull(below) + 1
+            return F.transform(levels, lambda own, at: F.when(at == step, level).otherwise(own))
+
+        def row(level: Column, step: Column) -> Column:
+            def is_implied(earlier: Column) -> Column:
+                return F.exists(needs[step], lambda other: has_bit(behind[other], earlier))
+
+            implied = F.transform(F.filter(needs[step], is_implied), lambda earlier: ids[earlier])
+            named = {"id_task": ids[step], "level_no": level, "implied": joined(implied)}
+            return F.struct(*(value.alias(name) for name, value in named.items()))
+
+        # A step has more steps behind it than any of those has, so this order puts them first.
+        in_order = F.sort_array(F.transform(indexes(ids), n_behind))["step"]
+        levels = F.aggregate(in_order, indexes(ids), place)
+        return F.when(F.size(_looping(behind)) == 0, F.transform(levels, row))
+
+    return _per_draft(drafts, layout)
 
 
 def draft_graphs(drafts: DataFrame) -> Graph:
     """Every readable draft as a graph of steps. Of steps that share an id, the first is shown."""
-    steps = materialize(steps_of(drafts).where(F.col("id_task").isNotNull()))
-    first = F.min_by(F.struct("description", "type_task"), "step_no").alias("first")
-    vertices = (
-        steps.groupBy("template_id", F.col("id_task").alias("name"))
-        .agg(first)
-        .select("template_id", F.lit(TASK).alias("type"), "name", "first.*")
+    steps = steps_of(drafts).where(F.col("id_task").isNotNull())
+    merged = steps.groupBy("template_id", "id_task").agg(
+        F.min_by(F.struct("description", "type_task"), "step_no").alias("first"),
+        F.flatten(F.collect_list("depends_on")).alias("depends_on"),
     )
-    edges = steps.select(
-        "template_id",
-        F.lit(TASK_DEPENDENCY).alias("type"),
-        F.explode("depends_on").alias("source"),
-        F.col("id_task").alias("target"),
-    )
-    defined = steps.select("template_id", F.col("id_task").alias("source"))
-    return Graph(vertices, edges.join(defined, ["template_id", "source"], "semi").distinct())
+    return template_graph(materialize(merged.select("*", "first.*")), "template_id")
 
 
 def _findings(drafts: DataFrame) -> DataFrame:
@@ -121,7 +152,31 @@ def _findings(drafts: DataFrame) -> DataFrame:
     )
 
 
-def _per_draft(drafts: DataFrame, analyse: Callable, fields: str) -> DataFrame:
-    """A draft is one row already, so its graph is analysed in place, without a shuffle."""
-    rows = F.udf(analyse, f"array<struct<{fields}>>", useArrow=True)
-    return drafts.select("template_id", F.inline(rows("steps.id_task", "steps.depends_on")))
+def _per_draft(drafts: DataFrame, analyse: Callable[[Column, Column, Column], Column]) -> DataFrame:
+    """A draft is one row already, so its graph is analysed in place, without a shuffle.
+
+    ``analyse`` makes the rows from the sorted step ids, the positions among them that each step
+    needs, and the set of all that lie behind it. Steps that share an id are one; null ids and
+    undefined dependencies are ignored.
+    """
+
+    def of_steps(steps: Column) -> Column:
+        def of_ids(ids: Column) -> Column:
+            def needed(step_id: Column) -> Column:
+                own = F.filter(steps, lambda step: step["id_task"] == step_id)
+                named = F.array_distinct(F.flatten(own["depends_on"]))
+                places = F.transform(named, lambda name: F.array_position(ids, name).cast("int") - 1)
+                return F.sort_array(F.array_remove(places, -1))
+
+            def of_needs(needs: Column) -> Column:
+                return let(transitive_closure(needs), lambda behind: analyse(ids, needs, behind))
+
+            return let(F.transform(ids, needed), of_needs)
+
+        return let(F.sort_array(F.array_distinct(F.array_compact(steps["id_task"]))), of_ids)
+
+    return drafts.select("template_id", F.inline(let(F.col("steps"), of_steps)))
+
+
+def _looping(behind: Column) -> Column:
+    return F.filter(indexes(behind), lambda step: has_bit(behind[step], step))

@@ -1,6 +1,6 @@
 """Graphs with the attributes that a viewer needs to draw them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import look_up
@@ -9,7 +9,7 @@ from cutover.plans import graph as graphs
 from cutover.plans.graph import VERTEX_KEY, Graph
 from cutover.plans.plan import Plan
 from cutover.plans.progress import Progress
-from cutover.plans.template import Direction, Template
+from cutover.plans.template import Direction
 from cutover.vocabulary import COMMITTED, DONE, PRODUCT, READY, SOURCE, TASK
 
 # How vertices are drawn. A task has the colour of its owner's type, or of its status.
@@ -70,9 +70,9 @@ def annotate_steps(steps: Graph, *leading: str) -> Graph:
     return Graph(vertices.select(*leading, *_DRAWN, "label"), steps.edges)
 
 
-def template_view(spark: SparkSession, template: Template) -> Graph:
-    """The steps of the template in force."""
-    return annotate_steps(graphs.template_graph(spark, template))
+def template_view(steps: DataFrame) -> Graph:
+    """The rows of a template table."""
+    return annotate_steps(graphs.template_graph(steps))
 
 
 def type_view(graph: Graph) -> Graph:

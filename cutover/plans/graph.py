@@ -3,15 +3,14 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.constants import constant_rows, look_up
+from cutover.functions.constants import look_up
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.statuses import status_or_ready
 from cutover.plans.plan import OWNER, Plan
 from cutover.plans.progress import Progress
-from cutover.plans.template import Template
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import (
     EDGE_ENDS,
@@ -122,19 +121,23 @@ def open_work_graph(progress: Progress) -> Graph:
     )
 
 
-def template_graph(spark: SparkSession, template: Template) -> Graph:
-    """The template itself: every step as a task, and its dependencies on defined steps."""
-    defined = {step.id for step in template.steps}
-    vertices = [(TASK, step.id, step.description, step.type_task) for step in template.steps]
-    edges = [
-        (TASK_DEPENDENCY, earlier, step.id)
-        for step in template.steps
-        for earlier in defined.intersection(step.depends_on)
-    ]
-    vertex_fields = dict.fromkeys((*VERTEX_KEY, "description", "type_task"), "string")
+def template_graph(steps: DataFrame, *draft: str) -> Graph:
+    """Rows of a template as a graph: every step a task, and its dependencies on defined steps.
+
+    ``draft`` names the columns that tell several templates apart.
+    """
+    step = F.col("id_task")
+    key = F.lit(TASK).alias("type"), step.alias("name")
+    edges = steps.select(
+        *draft,
+        F.lit(TASK_DEPENDENCY).alias("type"),
+        F.explode("depends_on").alias("source"),
+        step.alias("target"),
+    )
+    defined = edges.join(steps.select(*draft, step.alias("source")), [*draft, "source"], "semi")
     return Graph(
-        constant_rows(spark, vertices, **vertex_fields),
-        constant_rows(spark, edges, **dict.fromkeys(EDGE_KEY, "string")),
+        steps.select(*draft, *key, "description", "type_task"),
+        defined.select(edges.columns).distinct(),
     )
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant, look_up
 from cutover.functions.joins import splittable_join, union_all
-from cutover.functions.step_graphs import finishing_order
 from cutover.plans.plan import OWNER, Plan, task_id
 from cutover.plans.template import Direction
 from cutover.storage.scratch import materialize, materialize_pass
@@ -66,7 +65,7 @@ class _Sweeps:
         self.earlier = {
             step: template.adjacent(step, Direction.UPSTREAM) for step in template.task_steps
         }
-        in_order = finishing_order(self.earlier, template.task_steps, set())
+        in_order = template.in_order_of_work()
         self.steps = {
             kind: [step for step in in_order if step.type_task == kind] for kind in OWNER_TYPES
         }

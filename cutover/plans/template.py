@@ -2,12 +2,13 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cutover.errors import InputError
+from cutover.functions.constants import constant_rows
 from cutover.sources.schemas import TEMPLATE
 from cutover.vocabulary import OWNER_TYPES
 
@@ -75,6 +76,10 @@ class Template:
             for row in rows
         )
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The steps as rows again."""
+        return constant_rows(spark, map(astuple, self.steps), **TEMPLATE.columns)
+
     def steps_of(self, owner_type: str) -> list[Step]:
         """The steps that each source, or each product, carries out."""
         return [step for step in self.task_steps if step.type_task == owner_type]
@@ -93,6 +98,18 @@ class Template:
         adjacent = self.adjacent(step, direction)
         return [other for other in adjacent if other.type_task != step.type_task]
 
+    def in_order_of_work(self) -> list[Step]:
+        """The task steps, each after all that it depends on, as far as cycles allow."""
+        order, seen, path = [], set(), [(None, iter(self.task_steps))]
+        while path:
+            step = next((step for step in path[-1][1] if step not in seen), None)
+            if step is None:
+                order.append(path.pop()[0])
+            else:
+                seen.add(step)
+                path.append((step, iter(self.adjacent(step, Direction.UPSTREAM))))
+        return order[:-1]
+
     def undefined_steps(self) -> Counter[str]:
         """The ids that steps depend on but no step has, with the number of steps naming each."""
         defined = {step.id for step in self.steps}

@@ -44,9 +44,14 @@ def structure_findings(plan: Plan) -> DataFrame:
     in_template += [
         ("unknown_type", step.id, 1) for step in template.steps if step.type_task not in OWNER_TYPES
     ]
+    if template.ids_can_collide():
+        tasks = stamp_tasks(template, plan.owners)
+    else:
+        # No two tasks share an id, so only those that are named like an owner can clash.
+        tasks = plan.known(plan.owners.select(F.col("worked_on").alias("id_task"))).distinct()
     names = _tally(
         _occurrences(plan.owners, F.lit("name_clash"), F.col("worked_on")),
-        _occurrences(stamp_tasks(template, plan.owners), F.lit("name_clash"), F.col("id_task")),
+        _occurrences(tasks, F.lit("name_clash"), F.col("id_task")),
     )
     return names.where(F.col("n") > 1).union(
         constant_rows(plan.spark, in_template, problem="string", subject="string", n="bigint")

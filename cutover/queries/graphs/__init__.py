@@ -8,7 +8,7 @@ from cutover.jobs.reports import write_lineage_views
 from cutover.operators import impact, lineage, views
 from cutover.plans import graph
 from cutover.plans.template import Direction
-from cutover.sources.schemas import REQUESTS
+from cutover.sources.schemas import REQUESTS, TEMPLATE
 from cutover.storage.exports import write_graph
 from cutover.vocabulary import PRODUCT, SOURCE
 from cutover.workspace import Workspace
@@ -46,7 +46,7 @@ def open_work_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of the template in force, ready to draw."""
     data = Workspace(spark, data_dir)
-    view = views.template_view(spark, data.template)
+    view = views.template_view(data.table(TEMPLATE))
     return write_graph(data.output("template_view"), view).rows()
 
 

@@ -17,18 +17,27 @@ _TEXT_OR_INTEGER = r"^(VOID|STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def template_files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.json`` files below a folder as a ``template_files`` table, numbered by path."""
+    """The ``.json`` files below a folder as a ``template_files`` table."""
     return _as_text(files_in_folder(spark, folder, "*.json", "template_id"))
 
 
 def read_template(spark: SparkSession, path: str) -> Template:
     """The template in one JSON file."""
-    require_path(spark, path, "task_template")
-    parsed = parse_files(_as_text(listed_files(spark, [path], "template_id")))
-    template = Template.from_table(steps_of(parsed))
-    if not template.steps and not unreadable_files(parsed).isEmpty():
+    return Template.from_table(read_steps(spark, path))
+
+
+def read_steps(spark: SparkSession, path: str) -> DataFrame:
+    """One JSON file as a ``task_template`` table."""
+    parsed = parse_files(template_file(spark, path))
+    if not unreadable_files(parsed).isEmpty():
         raise InputError(f"{path} is not a JSON array of steps")
-    return template
+    return steps_of(parsed).drop("template_id", "step_no")
+
+
+def template_file(spark: SparkSession, path: str) -> DataFrame:
+    """One JSON file as a ``template_files`` table, in which it has the id 1."""
+    require_path(spark, path, "task_template")
+    return _as_text(listed_files(spark, [path], "template_id"))
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutover.functions.sets import content_digest
 from cutover.plans.plan import Plan
 from cutover.plans.progress import Progress
 from cutover.plans.template import Template
@@ -13,7 +14,7 @@ from cutover.sources.folders import files_in_folder
 from cutover.sources.register import normalize_headers
 from cutover.sources.schemas import InputSchema
 from cutover.sources.tables import read_table
-from cutover.sources.template_files import read_template, template_files_in_folder
+from cutover.sources.template_files import read_steps, template_files_in_folder
 from cutover.storage import files
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import new_folder
@@ -46,6 +47,8 @@ class Workspace:
         path = f"{self.data_dir}/{schema.name}"
         if schema.name in _FOLDER_READERS and self._stands_in_for_table(path, schema):
             return _FOLDER_READERS[schema.name](self.spark, path)
+        if schema is schemas.TEMPLATE and self._stands_in_for_table(f"{path}.json", schema):
+            return read_steps(self.spark, f"{path}.json")
         return read_table(self.spark, f"{path}.parquet", schema)
 
     def output(self, job: str) -> Output:
@@ -55,6 +58,14 @@ class Workspace:
         strict = self.spark.conf.get(STRICT_SETTING, "false").lower() == "true"
         return Output(self.spark, folder, strict)
 
+    def output_for_plan(self, job: str) -> Output:
+        """``output`` for state that holds for one catalogue and template; others start afresh."""
+        if not self.spark.conf.get(OUTPUT_SETTING, None):
+            return self.output(job)
+        products = content_digest(self.catalog.select("id_product", "name_product", "source_systems"))
+        steps = content_digest(self.template.to_table(self.spark))
+        return self.output(job) / f"plan-{products ^ steps:016x}"
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The product catalogue."""
@@ -73,9 +84,6 @@ class Workspace:
     @cached_property
     def template(self) -> Template:
         """The template in force."""
-        path = f"{self.data_dir}/{schemas.TEMPLATE.name}.json"
-        if self._stands_in_for_table(path, schemas.TEMPLATE):
-            return read_template(self.spark, path)
         return Template.from_table(self.table(schemas.TEMPLATE))
 
     @cached_property
