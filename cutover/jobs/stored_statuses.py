@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import broadcast_if_small, hint_if_small
+from cutover.functions.sets import content_digest
 from cutover.functions.statuses import done_change, report_status
 from cutover.plans import updates as log
 from cutover.plans.plan import TASK_PLACE, Plan
@@ -28,16 +29,6 @@ _REPORT_SCHEMA = (
 )
 
 
-def later_than_stored(last: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
-    """The rows of ``last`` that supersede what is stored under ``key``, with its other columns.
-
-    An inner join leaves out keys that are not stored; a left join keeps them.
-    """
-    before = stored.withColumn("stored_at", log.position()).drop(*(set(last.columns) - {key}))
-    later = F.col("stored_at.batch_seq").isNull() | (log.position() > F.col("stored_at"))
-    return last.join(before, key, how).where(later).drop("stored_at")
-
-
 class StoredStatuses:
     """Every task of a plan with its last reported status; nothing is derived."""
 
@@ -52,13 +43,15 @@ class StoredStatuses:
             self.table.replace(self.plan.tasks.select("id_task"))
 
     def merge(self, updates: DataFrame, name: str) -> None:
-        """Merge the delivery ``name``. One that an earlier run finished is skipped."""
-        if self.table.has(name):
+        """Merge the delivery ``name``, unless an earlier run finished one with just these rows."""
+        digest = content_digest(updates.select(*POSITION, "task", "status"))
+        label = f"{digest}-{name}"
+        if self.table.has(label):
             return
         delivery = Progress(self.plan, updates)
         _quarantine_unknown(delivery, self.output, name)
         last = hint_if_small(delivery.reported).withColumnRenamed("reported", "status")
-        self.table.upsert(later_than_stored(last, self.table.read(), "id_task", "inner"), name)
+        self.table.upsert(_later_than_stored(last, self.table.read()), label)
 
 
 class StoredReport:
@@ -88,6 +81,11 @@ class StoredReport:
 
         ``cause`` tells whether the task's own report changed, or only a prerequisite's.
         """
+        changed = self.apply(updates, name).where(F.col("status") != F.col("old_status"))
+        return changed.select("id_task", "old_status", F.col("status").alias("new_status"), "cause")
+
+    def apply(self, updates: DataFrame, name: str) -> DataFrame:
+        """``merge``, which returns all rows that it wrote, each with its ``old_status``."""
         delivery = Progress(self.plan, updates)
         stored = self.table.read()
         news, _ = concurrently(
@@ -95,11 +93,9 @@ class StoredReport:
             lambda: self._news(delivery.reported, stored),
             lambda: _quarantine_unknown(delivery, self.output, name),
         )
-        touched = _with_news_applied(stored.join(news, "id_task"))
+        touched = materialize(_with_news_applied(stored.join(news, "id_task")))
         self.table.upsert(touched, name)
-        return touched.where(F.col("status") != F.col("old_status")).select(
-            "id_task", "old_status", F.col("status").alias("new_status"), "cause"
-        )
+        return touched
 
     def _news(self, reported: DataFrame, stored: DataFrame) -> DataFrame:
         """Per affected task, its new ``report`` and the ``change`` in its done prerequisites.
@@ -108,7 +104,7 @@ class StoredReport:
         """
         before = stored.withColumnRenamed("reported", "before")
         winners = materialize(
-            later_than_stored(hint_if_small(reported), before, "id_task", "inner").select(
+            _later_than_stored(hint_if_small(reported), before).select(
                 *TASK_PLACE,
                 F.struct(*_REPORT).alias("report"),
                 done_change("before", "reported").alias("change"),
@@ -120,6 +116,14 @@ class StoredReport:
         return broadcast_if_small(news)
 
 
+def _later_than_stored(last: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``last`` that supersede a stored task's report, with its other columns."""
+    shared = set(last.columns) - {"id_task"}
+    before = stored.withColumn("stored_at", log.position()).drop(*shared)
+    later = F.col("stored_at.batch_seq").isNull() | (log.position() > F.col("stored_at"))
+    return last.join(before, "id_task").where(later).drop("stored_at")
+
+
 def _with_news_applied(tasks: DataFrame) -> DataFrame:
     report = F.coalesce("report", F.struct(*_REPORT))
     same_report = report["reported"].eqNullSafe(F.col("reported"))

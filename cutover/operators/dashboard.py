@@ -25,6 +25,15 @@ def status_share(tasks: DataFrame) -> DataFrame:
     return _shares(_count(tasks, "type_task"))
 
 
+def moved_shares(shares: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``status_share`` after ``tasks`` have gone from their ``old_status`` to their ``status``."""
+    left = tasks.select("type_task", "old_status", F.lit(-1))
+    entered = tasks.select("type_task", "status", F.lit(1))
+    counts = shares.select("type_task", "status", "n_tasks").union(left).union(entered)
+    summed = counts.groupBy("type_task", "status").agg(F.sum("n_tasks").alias("n_tasks"))
+    return _shares(summed.where(F.col("n_tasks") > 0))
+
+
 def status_by_owner(tasks: DataFrame, descending: bool = False) -> DataFrame:
     """Tasks per source or product name and status, numbered per type by name, null first."""
     return _by_owner(_count(tasks, "type_task", "related_to"), descending)

@@ -11,43 +11,46 @@ from cutover.workspace import Workspace
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's last reported status, kept current as updates arrive."""
-    feed = _replayed(Workspace(spark, data_dir), UPDATES, "stream_latest_status")
+    data = Workspace(spark, data_dir)
+    feed = _replayed(data, UPDATES, data.output("stream_latest_status"))
     return statuses.latest_status(*feed).result()
 
 
 def stream_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task report, in which tasks turn ready or fall back as updates arrive."""
     data = Workspace(spark, data_dir)
-    job = statuses.task_report(data.plan, *_replayed(data, UPDATES, "stream_task_report"))
-    return job.result().select("id_task", "type_task", "worked_on", "related_to", "status")
+    feed = _replayed(data, UPDATES, data.output_for_plan("stream_task_report"))
+    report = statuses.task_report(data.plan, *feed).result()
+    return report.select("id_task", "type_task", "worked_on", "related_to", "status")
 
 
 def stream_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's shares per task type, published anew after each increment."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, UPDATES, "stream_status_shares")
+    feed = _replayed(data, UPDATES, data.output_for_plan("stream_status_shares"))
     return statuses.status_shares(data.plan, *feed).result()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates per day and status, despite late rows and files delivered twice."""
-    feed = _replayed(Workspace(spark, data_dir), UPDATES, "stream_daily_activity")
+    data = Workspace(spark, data_dir)
+    feed = _replayed(data, UPDATES, data.output("stream_daily_activity"))
     return statuses.daily_activity(*feed).result()
 
 
 def stream_status_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's last reported status, from spreadsheets as teams deliver them."""
-    feed = _replayed(Workspace(spark, data_dir), STATUS_WORKBOOKS, "stream_status_workbooks")
+    data = Workspace(spark, data_dir)
+    feed = _replayed(data, STATUS_WORKBOOKS, data.output("stream_status_workbooks"))
     return statuses.workbook_statuses(*feed).result()
 
 
 def stream_catalog_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks of new products and sources, each created once as catalogue rows arrive."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, CATALOG, "stream_catalog_tasks")
+    feed = _replayed(data, CATALOG, data.output("stream_catalog_tasks"))
     return catalog.catalog_tasks(data.template, *feed).result()
 
 
-def _replayed(data: Workspace, schema: InputSchema, job: str) -> tuple[DataFrame, Output]:
-    output = data.output(job)
+def _replayed(data: Workspace, schema: InputSchema, output: Output) -> tuple[DataFrame, Output]:
     return replay(data.table(schema), schema, output.path("arrivals")), output

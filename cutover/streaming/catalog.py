@@ -3,56 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import hint_if_small
 from cutover.plans import catalog as catalogs
 from cutover.plans.plan import OWNER, require_distinct_ids, stamp_tasks
 from cutover.plans.template import Template
-from cutover.storage import files
 from cutover.storage.outputs import Output
-from cutover.streaming.running import RunningJob, for_each_increment, start
+from cutover.storage.scratch import materialize
+from cutover.streaming.running import RunningJob, for_each_increment
 from cutover.vocabulary import PRODUCT, SOURCE
 
+_TASK_COLUMNS = ("id_task", "description", *OWNER)
+_TASK_SCHEMA = ", ".join(f"{column} string" for column in _TASK_COLUMNS)
+
 
 def catalog_tasks(
     template: Template, catalog: DataFrame, output: Output, interval: str | None = None
 ) -> RunningJob:
     """Append the tasks of each source and product to ``tasks`` the first time it is named.
 
-    Every increment has a partition of its own, so repeating one after a stop doubles nothing.
-    Rows without an id go to quarantine.
+    Every increment has a partition of its own and leaves out the owners that the others hold,
+    so repeating one after a stop doubles nothing. Rows without an id go to quarantine.
     """
-    tasks = stamp_tasks(template, _new_owners(catalog)).select("id_task", "description", *OWNER)
-    set_aside = catalogs.without_id(catalog).writeStream.format("parquet")
-    set_aside = set_aside.option("path", output.path("quarantine/catalog_rows"))
 
-    def append(new_tasks: DataFrame, increment: str) -> None:
-        output.write(f"tasks/delivery={increment}", new_tasks)
+    def append(rows: DataFrame, increment: str) -> None:
+        output.for_delivery(increment).quarantine("catalog_rows", catalogs.without_id(rows))
+        named = materialize(_owners(rows))
+        stored = output.read_deliveries("tasks", _TASK_SCHEMA, but=increment)
+        known = stored.join(hint_if_small(named), list(OWNER), "semi")
+        tasks = stamp_tasks(template, named.join(known, list(OWNER), "anti"))
+        output.write(f"tasks/delivery={increment}", tasks.select(*_TASK_COLUMNS))
 
     def read() -> DataFrame:
-        stored = output.spark.read.schema(tasks.schema).parquet(files.literal(output.path("tasks")))
+        stored = output.read_deliveries("tasks", _TASK_SCHEMA)
         require_distinct_ids(template, stored)
-        return stored.select(tasks.columns)
-
-    files.create_folder(output.spark, output.path("tasks"))
-    queries = [
-        for_each_increment(tasks, append, output, "tasks", interval),
-        start(set_aside, output, "quarantine", interval),
-    ]
-    return RunningJob(queries, read)
+        return stored
 
+    return RunningJob([for_each_increment(catalog, append, output, "tasks", interval)], read)
 
-def _new_owners(catalog: DataFrame) -> DataFrame:
-    """The owners that each increment is the first to name; the state has one key per owner.
 
-    Unlike ``dropDuplicates`` on a stream, an aggregate reduces a widely used source before the
-    shuffle. On a stream the current timestamp is that of the increment, also when it is repeated.
-    """
+def _owners(catalog: DataFrame) -> DataFrame:
     products = catalogs.with_id(catalog).select(F.lit(PRODUCT), "id_product")
     sources = catalogs.listings(catalog).select(F.lit(SOURCE), "source")
-    return (
-        products.union(sources)
-        .toDF(*OWNER)
-        .withColumn("named_at", F.current_timestamp())
-        .groupBy(*OWNER)
-        .agg(F.min("named_at").alias("first_named"))
-        .where(F.col("first_named") == F.current_timestamp())
-    )
+    return products.union(sources).toDF(*OWNER).distinct()

@@ -5,19 +5,26 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.sources import folders
 from cutover.sources.schemas import InputSchema
 from cutover.storage import files
+from cutover.storage.scratch import materialize
 
 REPLAY_INCREMENTS = 3
+WORKBOOKS = "*.xlsx"
+
+# By default Spark passes over files that are a week older than the newest, as moved ones may be.
+_WATCHING = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_WATCHED_FOLDER = "watched_folder"
 
 
 def watch_table(
     spark: SparkSession, folder: str, schema: InputSchema, files_per_increment: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, under the declared schema."""
-    reader = spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(files.literal(folder), recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_increment, **_WATCHING)
+    return reader.load(files.literal(folder), "parquet", schema.ddl)
 
 
 def watch_status_workbooks(
@@ -25,36 +32,47 @@ def watch_status_workbooks(
 ) -> DataFrame:
     """The ``.xlsx`` files that arrive in ``folder``, as ``status_workbooks`` rows.
 
-    The last number in a file's name is its ``batch_seq``; without one, it yields to all others.
-    Spark passes over files of zero bytes.
+    A file's ``batch_seq`` is its ``folders.file_number``. One of zero bytes starts an increment
+    but gives no row; ``empty_workbooks`` finds those.
     """
-    arrivals = spark.readStream.load(
-        files.literal(folder),
-        "binaryFile",
-        _BINARY_FILE,
-        pathGlobFilter="*.xlsx",
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_increment,
-    )
-    number = F.regexp_extract("path", r"(\d+)[^\d/]*$", 1).try_cast("bigint")
-    return arrivals.select(
-        F.coalesce(number, -1 - F.crc32("path")).alias("batch_seq"),
-        F.col("path").alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_increment, **_WATCHING)
+    reader = reader.option("pathGlobFilter", WORKBOOKS)
+    arrivals = _as_workbooks(reader.load(files.literal(folder), "binaryFile", _BINARY_FILE))
+    return arrivals.withMetadata("file_path", {_WATCHED_FOLDER: folder})
+
+
+def empty_workbooks(stream: DataFrame) -> DataFrame | None:
+    """The zero-byte files that now lie in the folder which ``stream`` watches, if it does."""
+    folder = stream.schema["file_path"].metadata.get(_WATCHED_FOLDER)
+    if folder is None:
+        return None
+    scan = folders.scan_folder(stream.sparkSession, folder, WORKBOOKS)
+    return _as_workbooks(folders.empty_files(scan))
 
 
 def replay(
     table: DataFrame, schema: InputSchema, folder: str, increments: int = REPLAY_INCREMENTS
 ) -> DataFrame:
-    """Play an existing table back as a stream, to backfill a streaming job from history.
+    """Play a table back as a stream, to backfill a streaming job or to let it catch up.
 
-    The rows are filed in ``folder`` once and unchanged; a restart reads the same files.
+    The rows are filed unchanged in ``folder``. A later call adds those that the table has
+    gained, wherever in it they stand, so a restarted job gets every row once.
     """
     spark = table.sparkSession
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
-        rows = schema.conform(table).select(*schema.columns)
-        rows_per_file = math.ceil(rows.count() / (2 * increments))
+    rows = schema.conform(table).select(*schema.columns)
+    n_filed = len(files.matching(spark, folder, "*.parquet"))
+    if n_filed:
+        filed = spark.read.schema(schema.ddl).parquet(files.literal(folder))
+        rows = materialize(rows.exceptAll(filed))
+    if n_rows := rows.count():
+        rows_per_file = math.ceil(n_rows / (2 * increments))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    files.create_folder(spark, folder)
     n_files = len(files.matching(spark, folder, "*.parquet"))
     return watch_table(spark, folder, schema, math.ceil(n_files / increments) or 1)
+
+
+def _as_workbooks(scan: DataFrame) -> DataFrame:
+    return scan.select(folders.file_number("path"), "path", "content").toDF(
+        "batch_seq", "file_path", "file_bytes"
+    )

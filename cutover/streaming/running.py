@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cutover.storage.outputs import Output
 
@@ -31,14 +31,6 @@ class RunningJob:
             query.stop()
 
 
-def start(
-    writer: DataStreamWriter, output: Output, name: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query that polls every ``interval``, or without one, ends once it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=output.path(f"checkpoints/{name}"))
-
-
 def for_each_increment(
     stream: DataFrame,
     merge: Callable[[DataFrame, str], object],
@@ -48,12 +40,13 @@ def for_each_increment(
 ) -> StreamingQuery:
     """Call ``merge`` with each increment's new or changed rows and a name for the increment.
 
-    After a stop, Spark repeats the unfinished increment under the same name, so ``merge``
-    has to be idempotent.
+    The query polls every ``interval``, or without one, ends once it has caught up. After a stop,
+    Spark repeats the unfinished increment under the same name, so ``merge`` has to be idempotent.
     """
 
     def process(rows: DataFrame, number: int) -> None:
         merge(rows, f"increment-{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(process)
-    return start(writer, output, name, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))

@@ -1,21 +1,22 @@
 """Tables that follow a stream of status updates.
 
 No job here uses a watermark: an update counts by its position however late it arrives, and
-a copy can come at any time. Each takes the ``interval`` of ``running.start``.
+a copy can come at any time. Each takes the ``interval`` of ``for_each_increment``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import hint_if_small
+from cutover.functions.joins import hint_if_small, union_all
 from cutover.jobs import landing
-from cutover.jobs.stored_statuses import StoredReport, later_than_stored
+from cutover.jobs.stored_statuses import StoredReport
 from cutover.operators import dashboard
 from cutover.plans import updates as log
 from cutover.plans.plan import Plan
 from cutover.sources.workbooks import STATUS_SHEET
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
+from cutover.streaming import feeds
 from cutover.streaming.running import RunningJob, for_each_increment
 
 _LATEST_SCHEMA = "task string, status string, batch_seq bigint, row_seq bigint"
@@ -37,26 +38,26 @@ def task_report(
     """Keep the task report live; updates for unknown tasks go to quarantine."""
     report = StoredReport(plan, output)
     report.initialize()
-    query = for_each_increment(updates, report.merge, output, "report", interval)
+    query = for_each_increment(updates, report.apply, output, "report", interval)
     return RunningJob([query], report.table.read)
 
 
 def status_shares(
     plan: Plan, updates: DataFrame, output: Output, interval: str | None = None
 ) -> RunningJob:
-    """``task_report``, which also publishes the dashboard's shares after each increment."""
+    """``task_report``, which also publishes the dashboard's shares after each increment.
+
+    The report is counted at each start, which makes up for a stop between the two writes. From
+    then on the counts only move by the tasks that change.
+    """
     report = StoredReport(plan, output)
     report.initialize()
     shares = output.stored_table("shares", _SHARES_SCHEMA, ["type_task", "status"])
 
-    def publish() -> None:
-        shares.replace(dashboard.status_share(report.table.read()))
-
     def merge(increment: DataFrame, name: str) -> None:
-        report.merge(increment, name)
-        publish()
+        shares.replace(dashboard.moved_shares(shares.read(), report.apply(increment, name)))
 
-    publish()
+    shares.replace(dashboard.status_share(report.table.read()))
     return RunningJob([for_each_increment(updates, merge, output, "report", interval)], shares.read)
 
 
@@ -76,15 +77,25 @@ def daily_activity(updates: DataFrame, output: Output, interval: str | None = No
 
 
 def workbook_statuses(files: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
-    """Fold status workbooks into the last word on each task; unusable ones go to quarantine."""
+    """Fold status workbooks into the last word on each task; unusable ones go to quarantine.
+
+    Of files with the same ``batch_seq``, the one with the greater path is the later.
+    """
     name = "workbook_statuses"
-    schema = f"{_LATEST_SCHEMA}, file_path string"
-    table = output.stored_table(name, schema, ["task"])
+    table = output.stored_table(name, f"{_LATEST_SCHEMA}, file_path string", ["task"])
+
+    def last_words(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("batch_seq", "file_path", "row_seq", "status"))
+        return log.by_task(rows).agg(last.alias("last")).select("task", "last.*")
 
     def merge(increment: DataFrame, delivery: str) -> None:
+        if (empty := feeds.empty_workbooks(files)) is not None:
+            quarantine = f"quarantine/{STATUS_SHEET.kind}_workbooks"
+            reported = output.read_deliveries(quarantine, "file_path string", but=delivery)
+            increment = increment.unionByName(empty.join(reported, "file_path", "anti"))
         rows = landing.usable_rows(increment, STATUS_SHEET, output.for_delivery(delivery))
-        last = materialize(log.latest(rows, "file_path"))
+        last = materialize(last_words(rows))
         stored = table.read().join(hint_if_small(last.select("task")), "task", "semi")
-        table.upsert(later_than_stored(last, stored, "task", "left"), delivery)
+        table.upsert(last_words(union_all([last, stored])), delivery)
 
     return RunningJob([for_each_increment(files, merge, output, name, interval)], table.read)

@@ -1,5 +1,9 @@
 """Streaming jobs under restarts, late rows and files that are delivered twice."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cutover import Output, Progress
+from cutover.jobs import landing
+from cutover.plans.updates import latest
+from cutover.queries import all_queries
+from cutover.sources.folders import files_in_folder
 from cutover.sources.schemas import CATALOG, UPDATES
 from cutover.streaming import catalog, feeds, statuses
+from cutover.workspace import OUTPUT_SETTING
 from tests import datasets
 from tests.spreadsheets import workbook
 from tests.support import assert_same_table, run_statement, stopping_before_commit, tuples
@@ -20,6 +29,11 @@ def deliver(folder: Path, table: str, rows: list[tuple]) -> None:
     (folder / ".unfinished").rename(folder / f"{number}.parquet")
 
 
+def backdate(path: Path) -> None:
+    """Give a file the modification time of one that was written weeks ago and moved in now."""
+    os.utime(path, (time.time() - 21 * 86_400,) * 2)
+
+
 @pytest.fixture
 def inbox(tmp_path) -> Path:
     (tmp_path / "inbox").mkdir()
@@ -57,9 +71,11 @@ def test_a_running_report_is_right_after_every_increment(small, output, inbox):
 
 def test_owners_get_their_tasks_once_across_restarts(small, output, inbox):
     class DiesAfterWriting(Output):
-        def write(self, *arguments):
-            super().write(*arguments)
-            raise RuntimeError("stopped by the test")
+        def write(self, name, *arguments):
+            written = super().write(name, *arguments)
+            if name.startswith("tasks/"):
+                raise RuntimeError("stopped by the test")
+            return written
 
     def run(target: Output):
         arrivals = feeds.watch_table(small.spark, str(inbox), CATALOG)
@@ -90,3 +106,74 @@ def test_a_late_workbook_does_not_override_a_later_one(spark, output, inbox):
     assert tuples(table.drop("file_path")) == [("a", None, 10, 3), ("b", "done", 9, 3)]
     quarantined = output.read("quarantine/status_workbooks")
     assert tuples(quarantined, "file_key", "verdict") == [(11, "unreadable")]
+
+
+def test_a_table_file_is_read_however_old_it_is(spark, output, inbox):
+    def run():
+        return statuses.latest_status(feeds.watch_table(spark, str(inbox), UPDATES), output).result()
+
+    deliver(inbox, "status_updates", [("a", "committed", 1, 1)])
+    run()
+    deliver(inbox, "status_updates", [("a", "done", 2, 1)])
+    backdate(inbox / "1.parquet")
+    assert tuples(run()) == [("a", "done", 2, 1)]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_batch_and_stream_rank_old_empty_and_equally_numbered_files_alike(spark, output, inbox, order):
+    header = ("task", "status")
+    deliveries = [
+        {
+            "a/sprint 3.xlsx": workbook(header, ("other", "in a"), ("tied", "in a")),
+            "sprint 9.xlsx": workbook(header, ("task", "in 9")),
+            "void 4.xlsx": b"",
+        },
+        {
+            "b/sprint 3.xlsx": workbook(header, ("tied", "in b")),
+            "sprint 10.xlsx": workbook(header, ("task", "in 10")),
+            "unnumbered.xlsx": workbook(header, ("other", "without number")),
+        },
+        {"void 5.xlsx": b""},
+    ]
+    for number, delivery in enumerate(deliveries[::order]):
+        for name, content in delivery.items():
+            (inbox / name).parent.mkdir(exist_ok=True)
+            (inbox / name).write_bytes(content)
+            if number:
+                backdate(inbox / name)
+        arrivals = feeds.watch_status_workbooks(spark, str(inbox))
+        streamed = statuses.workbook_statuses(arrivals, output).result()
+
+    files = files_in_folder(spark, str(inbox), "*.xlsx", "batch_seq")
+    in_batch = latest(landing.land_status_workbooks(files, output / "batch"))
+    expected = [("other", "in a"), ("task", "in 10"), ("tied", "in b")]
+    assert tuples(streamed, "task", "status") == tuples(in_batch, "task", "status") == expected
+    quarantined = output.read("quarantine/status_workbooks")
+    assert tuples(quarantined, "file_key", "verdict") == [(4, "unreadable"), (5, "unreadable")]
+
+
+def test_queries_with_state_catch_up_with_tables_that_have_grown(spark, tmp_path, settings):
+    names = ["status_upsert", *(name for name in all_queries() if name.startswith("stream_"))]
+
+    def run_all(folder: str) -> list:
+        settings({OUTPUT_SETTING: str(tmp_path / folder)})
+        data_dir = datasets.write(tables, tmp_path)
+        with ThreadPoolExecutor(len(names)) as pool:
+            return list(pool.map(lambda name: all_queries()[name](spark, data_dir).toArrow(), names))
+
+    def report(task: str, status: str, batch_seq: int) -> None:
+        tables["status_updates"].append((task, status, batch_seq, 2, datetime(2025, 3, batch_seq)))
+        content = workbook(("task", "status"), (task, status))
+        tables["status_workbooks"].append((batch_seq, f"{batch_seq}.xlsx", content))
+
+    tables = {**datasets.small(), "status_updates": [], "status_workbooks": []}
+    report("CRM_1", "committed", 1)
+    report("ERP_1", "done", 9)
+    before = run_all("kept")
+    report("CRM_1", "done", 5)
+    report("ERP_1", "too late", 6)
+    tables["status_updates"].append(tables["status_updates"][0])
+    tables["product_catalog"].append(("500", "Late", None, "CRM|NEW"))
+    for stale, resumed, fresh in zip(before, run_all("kept"), run_all("fresh")):
+        assert_same_table(resumed, fresh)
+        assert tuples(stale) != tuples(fresh)
