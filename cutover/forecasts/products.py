@@ -3,9 +3,14 @@
 A task first lies *idle*, from when its last prerequisite is done until a team commits to it,
 and is then in *work* until it is done. Both spans are learned per step, and the work is scaled
 by the team's pace. They are carried along the open dependencies; the longest chain decides.
+
+Going by the spans that have ended would favour the short ones, so those still running count too,
+by the Kaplan-Meier estimate. The date is the one to expect if no task stalls for good.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.forecasts.traits import owner_traits
@@ -35,7 +40,7 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     span = progress.updates.agg(F.min("reported_at"), F.max("reported_at")).first()
     outset, now = map(moment, span)
     history = materialize(_task_history(progress))
-    tasks = _with_remaining_days(history, _usual_spans(progress.plan, history, outset), now)
+    tasks = _with_remaining_days(history, _usual_spans(progress.plan, history, outset, now), now)
     chains = (
         longest_chains(progress.plan, tasks.where(~is_done("reported")), (PRODUCT,))
         .groupBy("worked_on")
@@ -57,16 +62,33 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
 
 
 def _task_history(progress: Progress) -> DataFrame:
-    """Each task with its team, and with when it was first committed to and first done."""
+    """Each task with its team, and with the start and end of its current attempt.
+
+    A task that is done ended when its unbroken run of such reports began. Its work, or that of a
+    committed task, started with the run of commitments that leads up to there. So whatever
+    happened before a task was reopened or withdrawn is forgotten.
+    """
 
-    def first(status: str) -> Column:
-        return F.min(F.when(F.col("status") == status, F.col("reported_at")))
+    def last(condition: Column) -> Column:
+        return F.max(F.when(condition, log.position()))
 
-    plan = progress.plan
+    def first(wanted: str, since: str) -> Column:
+        is_current = F.col(since).isNull() | (log.position() > F.col(since))
+        return F.min(F.when((status == wanted) & is_current, F.col("reported_at")))
+
+    plan, status = progress.plan, F.coalesce("status", F.lit(""))
+    updates = log.with_task(progress.updates).withColumnRenamed("task", "id_task")
+    not_done = updates.groupBy("id_task").agg(last(status != DONE).alias("done_since"))
+    updates = splittable_join(updates, not_done, ["id_task"])
+    interrupts = (status != COMMITTED) & (log.position() <= F.col("done_since"))
+    not_in_work = updates.groupBy("id_task").agg(last(interrupts).alias("committed_since"))
     moments = (
-        log.with_task(progress.updates)
-        .groupBy(F.col("task").alias("id_task"))
-        .agg(first(COMMITTED).alias("started_at"), first(DONE).alias("ended_at"))
+        splittable_join(updates, not_in_work, ["id_task"])
+        .groupBy("id_task")
+        .agg(
+            first(COMMITTED, "committed_since").alias("started_at"),
+            first(DONE, "done_since").alias("ended_at"),
+        )
     )
     teams = owner_traits(plan).select(*OWNER, "scrum_team")
     return (
@@ -77,8 +99,11 @@ def _task_history(progress: Progress) -> DataFrame:
     )
 
 
-def _usual_spans(plan: Plan, history: DataFrame, outset: Column) -> Column:
-    """The mean ``idle`` and ``work`` days of a row's step; a first step idles from the outset."""
+def _usual_spans(plan: Plan, history: DataFrame, outset: Column, now: Column) -> Column:
+    """The ``_means`` of ``idle`` and ``work`` days of a row's step.
+
+    A first step idles from the outset.
+    """
     ends = history.where(F.col("ended_at").isNotNull()).select(*TASK_PLACE, "ended_at")
     releases = (
         plan.follow(ends)
@@ -86,34 +111,67 @@ def _usual_spans(plan: Plan, history: DataFrame, outset: Column) -> Column:
         .agg(F.max("ended_at").alias("released_at"), F.count("*").alias("n_ended"))
     )
     released = F.zeroifnull("n_ended") == F.col("n_prerequisites")
-    idle = _days_between(F.coalesce("released_at", outset), F.col("started_at"))
-    per_step = (
-        history.where(F.col("started_at").isNotNull())
-        .join(releases, "id_task", "left")
-        .groupBy("step")
-        .agg(F.avg(F.when(released, F.greatest(idle, F.lit(0.0)))), F.avg(_days_worked()))
+    idle_until = F.coalesce("started_at", F.when(~is_done("reported"), now))
+    idle = _days_between(F.coalesce("released_at", outset), idle_until)
+    idle = F.when(released & idle.isNotNull(), F.greatest(idle, F.lit(0.0)))
+
+    def span(kind: str, days: Column, end: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), days.alias("days"), F.isnotnull(end).alias("ended"))
+
+    both = F.array(span("idle", idle, "started_at"), span("work", _days_worked(now), "ended_at"))
+    spans = history.join(releases, "id_task", "left").select("step", F.inline(both)).dropna()
+    usual = defaultdict(dict)
+    for step, kind, of_all, of_ended in _means(spans).collect():
+        usual[step][kind] = {"of_all": of_all, "of_ended": of_ended}
+    means = "struct<of_all: double, of_ended: double>"
+    return look_up(F.col("step"), usual, f"struct<idle: {means}, work: {means}>")
+
+
+def _means(spans: DataFrame) -> DataFrame:
+    """Per step and kind, the mean length of all spans that end, and of those that have so far.
+
+    A running span hands its weight on to the longer ones. The windows see one row per day.
+    """
+    days = spans.groupBy("step", "kind", F.floor("days").alias("day")).agg(
+        F.count("*").alias("n"),
+        F.count_if("ended").alias("n_ended"),
+        F.sum(F.when(F.col("ended"), F.col("days"))).alias("days"),
+    )
+    own = Window.partitionBy("step", "kind")
+    n_lasting = F.sum("n").over(own.orderBy(F.desc("day")))
+    earlier = own.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    survival = F.product(1 - F.col("n_ended") / F.col("n_lasting")).over(earlier)
+    weight = F.coalesce(survival, F.lit(1.0)) / F.col("n_lasting")
+    return (
+        days.withColumn("n_lasting", n_lasting)
+        .withColumn("weight", weight)
+        .groupBy("step", "kind")
+        .agg(
+            F.try_divide(*(F.sum(F.col("weight") * F.col(name)) for name in ("days", "n_ended"))),
+            F.try_divide(F.sum("days"), F.sum("n_ended")),
+        )
     )
-    spans = {step: {"idle": idle, "work": work} for step, idle, work in per_step.collect()}
-    return look_up(F.col("step"), spans, "struct<idle: double, work: double>")
 
 
 def _with_remaining_days(history: DataFrame, usual: Column, now: Column) -> DataFrame:
     """Add as ``cost`` the days an open task needs once it can start; a new step takes a sprint."""
-    usual_work = F.coalesce(usual.work, F.lit(SPRINT_DAYS))
-    pace = (F.sum(_days_worked()) + PRIOR_WORK_DAYS) / (F.sum(usual_work) + PRIOR_WORK_DAYS)
-    teams = history.where(_days_worked().isNotNull()).groupBy("scrum_team").agg(pace.alias("pace"))
+    worked, expected = F.sum(_days_worked(now)), F.sum(usual.work.of_ended)
+    pace = (worked + PRIOR_WORK_DAYS) / (expected + PRIOR_WORK_DAYS)
+    delivered = history.where(is_done("reported") & _days_worked(now).isNotNull())
+    teams = delivered.groupBy("scrum_team").agg(pace.alias("pace"))
 
-    work = usual_work * F.coalesce("pace", F.lit(1.0))
+    work = F.coalesce(usual.work.of_all, F.lit(SPRINT_DAYS)) * F.coalesce("pace", F.lit(1.0))
     rest = work - F.zeroifnull(_days_between(F.col("started_at"), now))
     in_work = F.greatest(rest, work * MIN_REMAINING_SHARE)
-    not_begun = F.zeroifnull(usual.idle) + work
+    not_begun = F.zeroifnull(usual.idle.of_all) + work
     days = F.when(F.col("reported") == COMMITTED, in_work).otherwise(not_begun)
     with_pace = splittable_join(history, broadcast_if_small(teams), ["scrum_team"], "left")
     return with_pace.withColumn("cost", days)
 
 
-def _days_worked() -> Column:
-    days = _days_between(F.col("started_at"), F.col("ended_at"))
+def _days_worked(now: Column) -> Column:
+    until = F.when(is_done("reported"), F.col("ended_at")).otherwise(now)
+    days = _days_between(F.col("started_at"), until)
     return F.when(days >= 0, days)
 
 

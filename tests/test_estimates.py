@@ -120,6 +120,19 @@ def test_finish_dates_add_up_the_learned_spans(spark, tmp_path):
     ]
 
 
+def test_reopened_work_finishes_when_it_is_done_again(spark, tmp_path):
+    reports = [("committed", 2), ("done", 3), ("committed", 4), ("done", 9), ("done", 10)]
+    tables = {
+        "task_template": [("p", None, "PRODUCT", [])],
+        "product_catalog": [("again", None, None, None)],
+        "status_updates": [
+            ("again_p", status, month, 0, datetime(2025, month, 1)) for status, month in reports
+        ],
+    }
+    forecast = QUERIES["product_finish_forecast"](spark, datasets.write(tables, tmp_path))
+    assert tuples(forecast) == [("again", 0, 0.0, datetime(2025, 9, 1).date())]
+
+
 def test_without_any_history_every_step_takes_a_sprint(spark, folder_of):
     forecast = QUERIES["product_finish_forecast"](spark, folder_of("untouched"))
     assert set(tuples(forecast, "days_left", "finish_date")) == {(5 * 14.0, None)}
@@ -133,8 +146,11 @@ def test_only_products_behind_a_cycle_get_no_forecast(spark, folder_of):
     assert tuples(forecast.where("days_left IS NULL"), "id_product") == endless
 
 
-def test_finish_forecast_beats_the_best_constant_on_held_out_months(supplied):
-    then = datetime(2025, 7, 1)
+# Only products that finish before the log ends can be scored. The later the cutoff, the more slow
+# ones are missing, and the later a fair forecast seems.
+@pytest.mark.parametrize(("month", "max_days_late"), [(5, 14), (7, 28)])
+def test_finish_forecast_beats_the_best_constant_on_held_out_months(supplied, month, max_days_late):
+    then = datetime(2025, month, 1)
     known = Progress(supplied.plan, supplied.updates.where(F.col("reported_at") < moment(then)))
     forecast = products.product_finish_forecast(known).where("n_open_tasks > 0")
     finishes = (
@@ -147,5 +163,7 @@ def test_finish_forecast_beats_the_best_constant_on_held_out_months(supplied):
     pairs = tuples(forecast.join(finishes, "id_product"), "days_left", "at")
     actual = [(at - then).days for _, at in pairs]
     error = mean(abs(days_left - days) for (days_left, _), days in zip(pairs, actual))
+    bias = mean(days_left - days for (days_left, _), days in zip(pairs, actual))
     assert len(pairs) > 500
+    assert -14 < bias < max_days_late
     assert error < mean(abs(median(actual) - days) for days in actual)
