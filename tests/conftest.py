@@ -23,18 +23,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def folder_of(tmp_path_factory, data_root):
+def folder_of(tmp_path_factory):
     """The folder of a supplied scale, or of a dataset from ``tests.datasets``."""
     folders = {}
 
     def folder(name: str) -> str:
         if name.startswith("sf"):
-            return str(data_root / name)
+            return str(Path(os.environ["TEST_DATA_DIR"], name))
         if name not in folders:
             folders[name] = datasets.write(getattr(datasets, name)(), tmp_path_factory.mktemp(name))
         return folders[name]
