@@ -40,11 +40,15 @@ def joined(entries: Column | str) -> Column:
     return F.array_join(entries, LIST_SEPARATOR)
 
 
+def pieces(cell: Column | str) -> Column:
+    """A list cell as an array, without stripping."""
+    return F.split(cell, re.escape(LIST_SEPARATOR))
+
+
 def unnest(rows: DataFrame, column: str, keep_null: bool = False) -> DataFrame:
     """Replace a list cell by its stripped pieces, one row each. Empty pieces stay."""
     explode = F.explode_outer if keep_null else F.explode
-    pieces = rows.withColumn(column, explode(F.split(column, re.escape(LIST_SEPARATOR))))
-    return pieces.withColumn(column, strip(column))
+    return rows.withColumn(column, explode(pieces(column))).withColumn(column, strip(column))
 
 
 def number_text(number: Column) -> Column:

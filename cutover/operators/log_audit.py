@@ -1,6 +1,6 @@
 """What the status log says about its own quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import look_up
@@ -42,11 +42,15 @@ def unknown_status_tasks(plan: Plan, updates: DataFrame) -> DataFrame:
     )
 
 
+def meant_status() -> Column:
+    """The standard word from which ``status`` differs only in case or padding, if it does."""
+    tidied = F.lower(strip("status"))
+    return F.when((F.col("status") != tidied) & tidied.isin(*STATUSES), tidied)
+
+
 def status_vocabulary_audit(updates: DataFrame) -> DataFrame:
     """Every status word with its use, and the standard word that a stray one was meant to be."""
     uses = updates.select("status", *POSITION).dropna(subset="status").distinct()
-    is_standard = F.col("status").isin(*STATUSES)
-    tidied = F.lower(strip("status"))
     return (
         uses.groupBy("status")
         .agg(F.count("*").alias("n_updates"))
@@ -55,8 +59,8 @@ def status_vocabulary_audit(updates: DataFrame) -> DataFrame:
             "status",
             "n_updates",
             F.zeroifnull("count").alias("n_current"),
-            is_standard.alias("is_standard"),
-            F.when(~is_standard & tidied.isin(*STATUSES), tidied).alias("suggestion"),
+            F.col("status").isin(*STATUSES).alias("is_standard"),
+            meant_status().alias("suggestion"),
         )
     )
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cutover.functions.text import joined
 from cutover.functions.workers import spread
 from cutover.jobs import landing
+from cutover.jobs.custom_fields import stamp_custom_fields
 from cutover.operators import drafts, views
 from cutover.sources.schemas import TEMPLATE_FILES
-from cutover.sources.template_files import parse_files
+from cutover.sources.template_files import parse_files, template_file
 from cutover.storage.exports import write_graph
 from cutover.workspace import Workspace
 
@@ -54,6 +55,15 @@ def template_draft_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_graph(data.output("template_draft_views"), view).rows("template_id")
 
 
+def task_custom_fields(
+    spark: SparkSession, data_dir: str, template_id: int | None = None, path: str | None = None
+) -> DataFrame:
+    """The custom fields of each task under one of the drafts, or the JSON file at ``path``."""
+    data = Workspace(spark, data_dir)
+    files, chosen = (template_file(spark, path), 1) if path else (_files(data), template_id)
+    return stamp_custom_fields(files, data.catalog, data.output("task_custom_fields"), chosen)
+
+
 def _files(data: Workspace) -> DataFrame:
     return spread(data.table(TEMPLATE_FILES))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutover.operators import blockers, chains, lineage, rollups
+from cutover.operators import blockers, chains, lineage, rollups, schedule
 from cutover.workspace import Workspace
 
 
@@ -31,6 +31,13 @@ def task_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.task_waves(Workspace(spark, data_dir).progress)
 
 
+def sprint_schedule(
+    spark: SparkSession, data_dir: str, capacity: int = schedule.TEAM_CAPACITY
+) -> DataFrame:
+    """A sprint for every open task: after its prerequisites, and within its team's capacity."""
+    return schedule.sprint_schedule(Workspace(spark, data_dir).progress, capacity)
+
+
 def critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest chain of open tasks before each unfinished product."""
     return chains.critical_path(Workspace(spark, data_dir).progress)

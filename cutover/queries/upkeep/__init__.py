@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cutover.functions.dates import SPRINT_DAYS, days, moment
 from cutover.functions.joins import splittable_join
 from cutover.jobs import stored_plan
+from cutover.jobs.repairs import repair_inputs
 from cutover.jobs.stored_catalog import StoredCatalog
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.operators.catalog_changes import KEPT, change_impact
@@ -42,16 +43,22 @@ def extend_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_graph(output).edges.join(marks, list(EDGE_KEY), "left").fillna({"is_new": False})
 
 
+def repair_plan_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the inputs with spellings and typos repaired; show each status before and after."""
+    data = Workspace(spark, data_dir)
+    return repair_inputs(data.progress, data.output("repair_plan_inputs"))
+
+
 def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the earlier and then the later status files into the stored task table."""
     data = Workspace(spark, data_dir)
-    stored = StoredStatuses(data.plan, data.output("status_upsert"))
+    stored = StoredStatuses(data.plan, data.output_for_plan("status_upsert"))
     stored.initialize()
     file_no = F.col("batch_seq")
     first, last = (no or 0 for no in data.updates.agg(F.min(file_no), F.max(file_no)).first())
-    middle = (first + last) // 2
-    for start, end in ((first, middle), (middle + 1, last)):
-        stored.merge(data.updates.where(file_no.between(start, end)), f"files-{start}-to-{end}")
+    is_early = file_no <= (first + last) // 2
+    stored.merge(data.updates.where(is_early), "earlier-files")
+    stored.merge(data.updates.where(~is_early), "later-files")
     return stored.table.read()
 
 
@@ -60,6 +67,9 @@ def refresh_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     cutoff = moment(last_reported_at(data.updates)) - days(SPRINT_DAYS)
     is_recent = (F.col("reported_at") > cutoff).eqNullSafe(True)
-    stored = StoredReport(data.plan, data.output("refresh_task_report"))
+    stored = StoredReport(data.plan, data.output_for_plan("refresh_task_report"))
+    if stored.table.exists():
+        # Rows of any date may have come since the last run; those that it saw change nothing.
+        return stored.merge(data.updates, "last-sprint")
     stored.initialize(data.updates.where(~is_recent))
     return stored.merge(data.updates.where(is_recent), "last-sprint")
