@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import hint_if_small, splittable_join
@@ -76,9 +76,9 @@ def jaccard_join(
     probability ``recall``. ``n_links`` counts the other rows linked directly, ``class_id`` is the
     smallest id that links lead to, and the row with that id is ``kept``.
 
-    A text of fewer than ``n`` words is one n-gram. Null and blank texts link with nothing. Texts
-    are compared whole, however long. Repeated rows are copies and each gets a result. A null id
-    comes after all others. Other columns are ignored, and no rows give no rows.
+    A text of fewer than ``n`` words is one n-gram, so null and blank texts are copies of each
+    other. Texts are compared whole, however long. Repeated rows are copies and each gets a result.
+    A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     texts = docs.select(
@@ -107,7 +107,7 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The one row of each class of ``jaccard_join`` that has its smallest id, with all columns.
 
-    Of repeated rows one stays. Rows with null or blank texts all stay.
+    Of repeated rows one stays, and so does one of all rows with a null or blank text.
     """
     linked = jaccard_join(docs, **settings).where(F.col("n_links") > 0)
     counted = linked.groupBy("row_key", "kept").count()
@@ -121,7 +121,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return staying.select("row.*")
 
 
-def _document_key():
+def _document_key() -> Column:
     return row_key("doc_id", "text")
 
 
@@ -176,7 +176,7 @@ def _ngram_lists(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The n-gram hashes of each text, in their order; short texts are padded to one n-gram."""
     words = split_words(pc.utf8_lower(texts))
     lengths = np.diff(words.bounds)
-    padding = np.where(lengths > 0, np.maximum(n - lengths, 0), 0)
+    padding = np.maximum(n - lengths, 0)
     hashes = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0)
     bounds = bounds_of(lengths + padding)
     grams, starts = ngrams(hashes, bounds, n)
@@ -193,20 +193,18 @@ def _sketch(
         lists = _ngram_lists(chunk["text"], n)
         sizes = np.fromiter(map(len, lists), np.int64)
         grams = (np.concatenate(lists) >> np.uint64(32)).astype(np.uint32)
-        filled = np.flatnonzero(sizes)
-        starts, permuted = bounds_of(sizes)[filled], np.empty_like(grams)
+        starts, permuted = bounds_of(sizes)[:-1], np.empty_like(grams)
         minima = np.zeros((len(permutations), len(lists)), np.uint64)
         for row, (factor, shift) in zip(minima, permutations):
             np.add(np.multiply(grams, factor, out=permuted), shift, out=permuted)
-            row[filled] = np.minimum.reduceat(permuted, starts)
+            row[:] = np.minimum.reduceat(permuted, starts)
         band_numbers = np.broadcast_to(np.arange(1, n_bands + 1)[:, None], (n_bands, len(lists)))
         buckets = combined([band_numbers, *minima.reshape(n_rows, n_bands, -1)]).view(np.int64)
-        nodes = [xxhash.xxh3_128_digest(own) if len(own) else None for own in lists]
         yield pa.record_batch(
             {
                 "id": chunk["id"],
                 "row_key": chunk["row_key"],
-                "node": pa.array(nodes, pa.binary()),
+                "node": pa.array(map(xxhash.xxh3_128_digest, lists), pa.binary()),
                 "n_ngrams": sizes,
                 "buckets": pa.array(list(np.ascontiguousarray(buckets.T))),
             }

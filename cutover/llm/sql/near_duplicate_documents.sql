@@ -1,5 +1,6 @@
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ),
 ngrams AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
@@ -7,7 +8,6 @@ ngrams AS (
         lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3], words[i + 4])
     )) AS ngram
     FROM split
-    WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM ngrams),
 links AS (

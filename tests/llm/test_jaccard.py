@@ -12,11 +12,11 @@ from tests.support import assert_same_table, in_order, tuples
 
 def ngram_set(text: str | None) -> set[tuple]:
     words = words_of(text and text.lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
 def is_link(left: set, right: set) -> bool:
-    return bool(left) and 5 * len(left & right) >= 4 * len(left | right)
+    return 5 * len(left & right) >= 4 * len(left | right)
 
 
 def odd_rows() -> list[tuple]:
@@ -60,7 +60,6 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
         (2, text + " more", "extra"),
         (3, "another text under a used id", "extra"),
         (4, "", "extra"),
-        (5, None, "extra"),
     ]
 
 
