@@ -6,7 +6,9 @@ rounding error. By the Cauchy-Schwarz inequality, the product of two such approx
 to those tiles in which they may have a partner, to settle the pairs that the bound leaves open.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +33,8 @@ _ROWS_AT_ONCE = 128
 _MAX_CODE = 127
 # Covers every floating-point rounding in the bounds, the largest of which is 6e-8.
 _SLACK = 1e-6
-_TILE = ("dim", "host_block", "visitor_block")
+_CELL = ("dim", "layout", "cell")
+_TILE = (*_CELL, "host_block", "visitor_block")
 
 
 class Quantised(NamedTuple):
@@ -52,13 +55,42 @@ class Quantised(NamedTuple):
         return cls(codes.astype(np.int8), scales, errors)
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
+class Cells(NamedTuple):
+    """Several layouts of ``2**n_bits`` cells, each cut out by its own random hyperplanes.
+
+    Two vectors are screened if some layout puts them in one cell. The default is one cell for all.
+    """
+
+    n_bits: int = 0
+    n_layouts: int = 1
+
+    @classmethod
+    def for_recall(cls, n_vectors: int, threshold: float, recall: float) -> "Cells":
+        """Cells of about one block, and layouts enough to find a pair at the threshold so often."""
+        n_bits = max(math.ceil(math.log2(max(n_vectors, 1) / BLOCK_ROWS)), 0)
+        missed = 1 - (1 - math.acos(threshold) / math.pi) ** n_bits
+        return cls(n_bits, math.ceil(math.log(1 - recall, missed)) if missed else 1)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """Each vector's cell in each layout. Whole numbers make it the same in every task."""
+        shape = (codes.shape[1], self.n_layouts * self.n_bits)
+        normals = np.rint(np.random.default_rng(0).normal(scale=1_000, size=shape))
+        sides = (codes @ normals > 0).reshape(len(codes), self.n_layouts, self.n_bits)
+        return sides @ (1 << np.arange(self.n_bits))
+
+
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = 0.9, cells: Cells = Cells()
+) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``(vec_id, embedding)``.
 
     Exactly those rows are linked whose cosine, in double precision, is ``threshold`` or more.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that
-    links lead to, and the row with that id is ``kept``. Every two distinct vectors are screened,
-    so the work grows with the square of their number; it is spread over tiles of equal size.
+    links lead to, and the row with that id is ``kept``.
+
+    Every two distinct vectors are screened, so the work, though spread over tiles of equal size,
+    grows with the square of their number. Where that is too much, ``Cells.for_recall`` makes it
+    almost linear, at the price of missing a stated share of the links.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with
     nothing; nor do vectors of different lengths. Repeated rows are copies and each gets a
@@ -79,9 +111,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         return _screen(tile, threshold)
 
     def settle(tile: pa.Table) -> pa.Table:
-        return _settle(tile, threshold)
+        return _settle(tile, threshold, cells)
 
-    seats = _seats(nodes)
+    seats = _seats(nodes, cells)
     suspects = seats.groupBy(*_TILE).applyInArrow(screen, seats.drop(*Quantised._fields).schema)
     in_full = suspects.join(nodes.select("node", "n_copies", "embedding"), "node")
     tallies = in_full.groupBy(*_TILE).applyInArrow(settle, TALLY_SCHEMA)
@@ -118,16 +150,17 @@ def possible_pairs(
                 yield row, near[possible], (estimates - margins >= threshold)[possible]
 
 
-def _seats(nodes: DataFrame) -> DataFrame:
-    """The codes of each vector, once for every block of vectors of its length."""
+def _seats(nodes: DataFrame, cells: Cells) -> DataFrame:
+    """The codes of each vector, once for every block of every cell that it lies in."""
+    schema = "node binary, dim int, codes binary, scales double, errors double, cells array<bigint>"
+    quantised = nodes.select("node", "dim", "embedding").mapInArrow(partial(_quantise, cells), schema)
+    codes = as_table(quantised, "codes")
+    codes = codes.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
     rows_per_block = F.least(F.lit(BLOCK_ROWS), F.ceil(BLOCK_VALUES / F.col("dim")))
-    n_blocks = nodes.groupBy("dim").agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
-    codes = nodes.select("node", "dim", "embedding").mapInArrow(
-        _quantise, "node binary, dim int, codes binary, scales double, errors double"
-    )
+    n_blocks = codes.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
     block, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other")
     return (
-        splittable_join(codes, broadcast_if_small(n_blocks), ["dim"])
+        splittable_join(codes, broadcast_if_small(n_blocks), _CELL)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
             *codes.columns,
@@ -138,14 +171,14 @@ def _seats(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _quantise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _quantise(cells: Cells, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for dim in batch["dim"].unique():
             rows = batch.filter(pc.equal(batch["dim"], dim))
             codes, scales, errors = Quantised.of(_matrix(rows))
             packed = pa.array([row.tobytes() for row in codes], pa.binary())
-            columns = [rows["node"], rows["dim"], packed, scales, errors]
-            yield pa.record_batch(columns, names=["node", "dim", *Quantised._fields])
+            columns = [rows["node"], rows["dim"], packed, scales, errors, cells.of(codes).tolist()]
+            yield pa.record_batch(columns, names=["node", "dim", *Quantised._fields, "cells"])
 
 
 def _screen(tile: pa.Table, threshold: float) -> pa.Table:
@@ -164,18 +197,20 @@ def _screen(tile: pa.Table, threshold: float) -> pa.Table:
     return suspects.drop_columns(list(Quantised._fields))
 
 
-def _settle(tile: pa.Table, threshold: float) -> pa.Table:
-    """The tally of the links among a tile's suspects."""
+def _settle(tile: pa.Table, threshold: float, cells: Cells) -> pa.Table:
+    """The tally of the links among a tile's suspects, but for those of an earlier layout."""
     visitors, hosts = _sides(tile)
     left, right = _rescaled(_matrix(visitors)), _rescaled(_matrix(hosts))
     left_squares, right_squares = (left * left).sum(axis=1), (right * right).sum(axis=1)
     nodes, n_copies = visitors["node"].to_pylist(), visitors["n_copies"].to_numpy()
     tally = Tally(hosts["node"].to_pylist(), hosts["n_copies"].to_numpy())
-    pairs = possible_pairs(Quantised.of(left), Quantised.of(right), threshold, visitors is hosts)
-    for row, partners, linked in pairs:
+    sides = Quantised.of(left), Quantised.of(right)
+    left_cells, right_cells = (cells.of(own.codes)[:, : tile["layout"][0].as_py()] for own in sides)
+    for row, partners, linked in possible_pairs(*sides, threshold, visitors is hosts):
         unsure = partners[~linked]
         products = (right[unsure] * left[row]).sum(axis=1)
         linked[~linked] = products / np.sqrt(right_squares[unsure] * left_squares[row]) >= threshold
+        linked &= (right_cells[partners] != left_cells[row]).all(axis=1)
         tally.link(nodes[row], n_copies[row], partners[linked])
     schema = pa.schema({"node": pa.binary(), "n_links": pa.int64(), "root": pa.binary()})
     return pa.Table.from_batches(tally.rows(), schema)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cutover.llm import embeddings, queries
-from cutover.llm.embeddings import Quantised, near_duplicate_vectors, possible_pairs
+from cutover.llm.embeddings import Cells, Quantised, near_duplicate_vectors, possible_pairs
 from tests.llm.corpus import classes_by_brute_force, frame, run_statement
 from tests.support import assert_same_table, in_order, tuples
 
@@ -50,6 +50,14 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, block_r
     assert all(kept == (vec_id == component) for vec_id, _, component, kept in found)
 
 
+def test_cells_find_the_links_and_count_none_twice(spark):
+    cells = Cells.for_recall(8 * embeddings.BLOCK_ROWS, threshold=0.9, recall=0.999_999)
+    assert cells == (3, 14)
+    rows = odd_rows()
+    found = tuples(near_duplicate_vectors(frame(spark, SCHEMA, rows), cells=cells).drop("kept"))
+    assert found == in_order(classes_by_brute_force(rows, is_link))
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.integers(0, 2**32), st.sampled_from([1, 3, 64, 1_500]), st.floats(-0.5, 1))
 def test_the_screen_loses_no_pair_and_is_sure_only_of_true_ones(seed, dim, threshold):
