@@ -62,12 +62,12 @@ class Settings:
 class ExtremeValues(NamedTuple):
     """The distribution of high segment scores in clean text."""
 
-    rate: float
+    log_rate: float
     decay: float
 
     def surprisal(self, score: Column, n_words: Column) -> Column:
         """Minus the log of the p-value of a segment in a text of that length."""
-        log_expected = F.log(self.rate * n_words) - self.decay * score
+        log_expected = self.log_rate + F.log(n_words) - self.decay * score
         exact = -F.log(-F.expm1(-F.exp(log_expected)))
         return F.when(log_expected > -30, exact).otherwise(-log_expected)
 
@@ -287,18 +287,22 @@ def _histogram(rows: DataFrame, value: Column, *sums: Column) -> np.ndarray:
 
 
 def _fit_extremes(clean: DataFrame) -> ExtremeValues:
-    """The most likely distribution, given each clean text's best score or that it has none.
+    """The most likely tail, given each clean text's best score.
 
-    Exact log-odds of independent words would decay at a rate of 1. One imagined word with that
-    score makes the fit fall back on this where clean texts have hardly any segments.
+    Low scores come from single words and say nothing about the tail, so up to the median of the
+    positive ones they only count as not being higher. Exact log-odds of independent words would
+    decay at a rate of 1; one imagined word makes the fit fall back on that if scores are few.
     """
     best = F.zeroifnull(F.array_max("segments.score"))
-    observed = _histogram(clean, best, F.sum("n_words"), F.count_if(best > 0))
-    scores, n_words, n_texts = np.column_stack([observed, [1.0, 1, 1]])
+    scores, n_words, n_texts = _histogram(clean, best, F.sum("n_words"), F.count_if(best > 0))
+    floor = scores[np.searchsorted(n_texts.cumsum(), n_texts.sum() / 2)] if n_texts.any() else 0.0
+    excess = np.append(np.maximum(scores - floor, 0), 1)
+    n_words, n_texts = np.append(n_words, 1), np.append(n_texts * (scores > floor), 1)
     decays = np.geomspace(0.02, 10, 400)
-    rates = n_texts.sum() / (np.exp(-np.outer(decays, scores)) @ n_words)
-    likelihoods = n_texts.sum() * np.log(rates * decays) - decays * (n_texts @ scores)
-    return ExtremeValues(float(rates[likelihoods.argmax()]), float(decays[likelihoods.argmax()]))
+    rates = n_texts.sum() / (np.exp(-np.outer(decays, excess)) @ n_words)
+    likeliest = np.argmax(n_texts.sum() * np.log(rates * decays) - decays * (n_texts @ excess))
+    decay = float(decays[likeliest])
+    return ExtremeValues(float(np.log(rates[likeliest]) + decay * floor), decay)
 
 
 def _fit_curve(weighed: DataFrame) -> tuple[float, float]:
