@@ -153,8 +153,8 @@ def possible_pairs(
 def _seats(nodes: DataFrame, cells: Cells) -> DataFrame:
     """The codes of each vector, once for every block of every cell that it lies in."""
     schema = "node binary, dim int, codes binary, scales double, errors double, cells array<bigint>"
-    quantised = nodes.select("node", "dim", "embedding").mapInArrow(partial(_quantise, cells), schema)
-    codes = as_table(quantised, "codes")
+    vectors = nodes.select("node", "dim", "embedding")
+    codes = as_table(vectors.mapInArrow(partial(_quantise, cells), schema), "codes")
     codes = codes.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
     rows_per_block = F.least(F.lit(BLOCK_ROWS), F.ceil(BLOCK_VALUES / F.col("dim")))
     n_blocks = codes.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))

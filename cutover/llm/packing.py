@@ -175,10 +175,10 @@ def _rows(windows: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[p
     numbers, ids = [], []
     for window, sequence_id in zip(windows, sequence_ids):
         offset = 0
-        for piece in window:
-            length = piece.length
-            numbers.append((piece.doc_id, piece.start, length, piece.doc_tokens, sequence_id, offset))
-            ids.append(piece.ids)
+        for doc_id, start, doc_tokens, own_ids in window:
+            length = len(own_ids) // ID_BYTES
+            numbers.append((doc_id, start, length, doc_tokens, sequence_id, offset))
+            ids.append(own_ids)
             offset += length
     if ids:
         columns = [pa.array(column, pa.int64()) for column in zip(*numbers)]

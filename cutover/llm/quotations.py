@@ -207,4 +207,5 @@ def _dialogue_places(replies: DataFrame) -> DataFrame:
             F.col("key").alias("above"), F.struct("above", "dialogue_id", "reply_no").alias("seen")
         )
         reply_no = (F.col("reply_no") + F.col("seen.reply_no")).alias("reply_no")
-        state = pending.join(seen, "above").select("key", "seen.above", "seen.dialogue_id", reply_no)
+        looking = pending.join(seen, "above")
+        state = looking.select("key", "seen.above", "seen.dialogue_id", reply_no)

@@ -212,6 +212,6 @@ def _running_sums(numbers: Column, size: Column) -> Column:
 
     def doubled(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda n, at: n + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(size))), numbers, doubled)

@@ -26,7 +26,7 @@ MAX_FILE_BYTES = 64 * 2**20
 ID_BYTES = 4
 
 # How byte-level rank files expect a text to be split before merging.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORDS_PER_CALL = 256
 # No word holds a line break, so as a token of its own it can separate many in one call.
 _SEPARATOR = "\n"

@@ -26,7 +26,8 @@ CLASHING = (
 def prose(seed: int, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """Words of an invented language."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def words_of(text: str | None) -> list[str]:

@@ -35,7 +35,8 @@ def odd_rows() -> list[tuple]:
         # 80 and 79 of the 100 n-grams of the first: right at the threshold, and just below.
         *(" ".join(part) for part in (numbered, numbered[:84], numbered[21:])),
         *(prose(seed, 40) for seed in range(10, 40)),
-        *(None, None, "", " \n", "one", "ONE ", "one two", "two one", "é\tb c d e f", "É b c d e f"),
+        *(None, None, "", " \n", "one", "ONE ", "one two", "two one"),
+        *("é\tb c d e f", "É b c d e f"),
     ]
     rows = list(zip(chance.sample(range(-50, 500), len(texts)), texts))
     return [*rows, rows[0], rows[-1], (None, texts[0]), (None, "no id"), (rows[5][0], "same id")]

@@ -55,7 +55,8 @@ def test_an_earlier_delivery_keeps_its_lines_and_may_be_repeated(spark, tmp_path
 
     assert deliver((5, "seen on monday")) == [(5, "seen on monday")]
     assert deliver((1, "seen on monday\nseen on tuesday")) == [(1, "seen on tuesday")]
-    assert deliver((5, "seen on monday"), (6, "seen on tuesday")) == [(5, "seen on monday"), (6, "")]
+    repeated = deliver((5, "seen on monday"), (6, "seen on tuesday"))
+    assert repeated == [(5, "seen on monday"), (6, "")]
 
 
 def test_runs_are_compacted_by_level_and_merged_without_a_shuffle(spark, tmp_path):

@@ -44,10 +44,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, n_tokens, max_epochs,
 
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     chance = random.Random(0)
-    rows = [
-        (doc_id, "word " * chance.randrange(40), *chance.choice([("en", "hot")] * 4 + [("de", None)]))
-        for doc_id in range(600)
-    ]
+    places = [("en", "hot")] * 4 + [("de", None)]
+    rows = [(no, "word " * chance.randrange(40), *chance.choice(places)) for no in range(600)]
     rows += [rows[0], rows[0], (None, "no id", "en", "hot"), (None, "none either", "en", "hot")]
     rows += [(700, None, "en", "hot"), (701, "long " * 50_000, None, "x"), (702, "", "fr", "void")]
     recipe = Recipe({"lang": {"en": 2, "de": 2}, "source": {}}, 12_000, max_epochs=3, seed=7)

@@ -55,7 +55,8 @@ def test_measures_follow_from_the_tokens(spark):
     assert (blank.script, blank.piece_chars_per_token, row.script) == ("None", None, "Cyrillic")
     assert row.piece_chars_per_token == len(text.replace(" ", "")) / len(ids)
     assert row.piece_fallback_share == 4 / len(ids)
-    assert 2**row.piece_token_entropy == pytest.approx((math.comb(len(ids), 2) + 1) / (n_colliding + 1))
+    n_pairs = math.comb(len(ids), 2)
+    assert 2**row.piece_token_entropy == pytest.approx((n_pairs + 1) / (n_colliding + 1))
 
 
 def test_each_text_is_held_against_its_own_language_or_script(spark):

@@ -37,7 +37,8 @@ def linked(spark):
 
 
 def test_messages_lose_their_quotations_and_find_their_parents(linked):
-    found = tuples(linked.where("NOT conv_id <=> 4"), "conv_id", "turn", "text", "parent_turn", "reply_no")
+    untied = linked.where("NOT conv_id <=> 4")
+    found = tuples(untied, "conv_id", "turn", "text", "parent_turn", "reply_no")
     assert found == in_order(
         (thread, turn, text if own is None else own, parent, place)
         for thread, turn, text, own, parent, place in CASES

@@ -59,7 +59,8 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
 
     chance = random.Random(1)
     runs = ["".join(chance.choices("abcde", [9, 3, 1, 1, 1], k=n)) for n in [*range(60), 3_000]]
-    peaks = documents(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), "abcde", 8))
+    docs = documents(spark, enumerate(runs))
+    peaks = docs.select("doc_id", peak_entropy(F.col("text"), "abcde", 8))
     for run, (_, peak) in zip(runs, tuples(peaks.toDF("doc_id", "peak")), strict=True):
         best = max((entropy(run[at : at + 8]) for at in range(len(run) - 7)), default=None)
         assert peak == (None if best is None else pytest.approx(best, abs=1e-8))

@@ -48,7 +48,8 @@ def parsed(stream: bytes) -> list[tuple]:
 
 def test_a_response_gives_two_linked_records(spark):
     payload = gzip.compress(PAGE.encode("latin-1"))
-    chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (payload[:9], payload[9:], b""))
+    parts = (payload[:9], payload[9:], b"")
+    chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in parts)
     headers = ["Content-Type: text/html;\r\n charset=iso-8859-1", "Content-Encoding: gzip"]
     block = response(chunks, *headers, "Transfer-Encoding: chunked", "Vary: a", "Vary: b")
     digests = {"Block_Digest": sha1(block), "Payload_Digest": sha1(payload)}
@@ -58,7 +59,8 @@ def test_a_response_gives_two_linked_records(spark):
 
     (conversion, text), (metadata, content) = parsed(b"".join(row.record for row in rows))
     assert text.decode() == "Un café\nnoir ici"
-    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"] != metadata["WARC-Record-ID"]
+    assert metadata["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+    assert metadata["WARC-Record-ID"] != conversion["WARC-Record-ID"]
     for row, fields in zip(rows, (conversion, metadata)):
         assert (row.position, row.problem) == (1, None)
         assert row.record_type == fields["WARC-Type"]
@@ -76,14 +78,18 @@ def test_a_response_gives_two_linked_records(spark):
 def test_damage_is_reported_and_the_rest_is_converted(spark):
     html = "Content-Type: text/html"
     good = record(response(b"<p>fine", html))
+    packed = gzip.compress(good)
     both = [("conversion", None), ("metadata", None)]
     cases = {
         "null": (None, [(None, "empty archive")]),
         "empty": (b"", [(None, "empty archive")]),
         "junk": (b"junk\nmore\n" + good, [(None, "bytes outside any record"), *both]),
         "cut": (good + good[:-9], [*both, (None, "record cut off")]),
-        "gzip": (gzip.compress(good) + gzip.compress(good)[:15], [*both, (None, "broken gzip stream")]),
-        "length": (b"WARC/1.0\r\n\r\nx\n" + good, [(None, "record without a valid Content-Length"), *both]),
+        "gzip": (packed + packed[:15], [*both, (None, "broken gzip stream")]),
+        "length": (
+            b"WARC/1.0\r\n\r\nx\n" + good,
+            [(None, "record without a valid Content-Length"), *both],
+        ),
         "image": (record(response(b"\x89", "Content-Type: image/png")), both[1:]),
         "not http": (record(b"\x00\x01"), both[1:]),
         "no body": (record(response(b"", html + "; charset=nonsense")), both),
