@@ -116,7 +116,8 @@ def _usual_spans(plan: Plan, history: DataFrame, outset: Column, now: Column) ->
     idle = F.when(released & idle.isNotNull(), F.greatest(idle, F.lit(0.0)))
 
     def span(kind: str, days: Column, end: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), days.alias("days"), F.isnotnull(end).alias("ended"))
+        ended = F.isnotnull(end).alias("ended")
+        return F.struct(F.lit(kind).alias("kind"), days.alias("days"), ended)
 
     both = F.array(span("idle", idle, "started_at"), span("work", _days_worked(now), "ended_at"))
     spans = history.join(releases, "id_task", "left").select("step", F.inline(both)).dropna()

@@ -1,6 +1,6 @@
 """Acting on the audits: one spelling per source, and mistyped tasks and statuses put right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
@@ -64,15 +64,16 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     )
 
 
-def _correction(field: str, old: str, new: str) -> list:
-    return [F.lit(field).alias("field"), F.col(old).alias("old_value"), F.col(new).alias("new_value")]
+def _correction(field: str, old: str, new: str) -> list[Column]:
+    values = [F.col(old).alias("old_value"), F.col(new).alias("new_value")]
+    return [F.lit(field).alias("field"), *values]
 
 
 def _respell(catalog: DataFrame, respelt: DataFrame) -> DataFrame:
     """Each distinct list is rewritten once, and keeps its order, its repeats and its padding."""
     key = F.md5("source_systems").alias("list")
-    entries = catalog.select("source_systems").distinct().select(key, pieces("source_systems").alias("all"))
-    entries = entries.select("list", F.posexplode("all").alias("place", "piece"))
+    lists = catalog.select("source_systems").distinct().withColumn("list", key)
+    entries = lists.select("list", F.posexplode(pieces("source_systems")).alias("place", "piece"))
     piece = F.coalesce(F.replace("piece", F.col("source"), F.col("preferred")), "piece")
     in_order = F.sort_array(F.collect_list(F.struct("place", piece.alias("piece"))))
     rewritten = (
@@ -89,8 +90,9 @@ def _respell(catalog: DataFrame, respelt: DataFrame) -> DataFrame:
 
 def _task_renames(repaired: Plan, updates: DataFrame, respelt: DataFrame) -> DataFrame:
     """``(task, new_task)``; a move to the preferred source goes before a suggestion."""
-    owners = respelt.select(F.lit(SOURCE), "source", "preferred").toDF("type_task", "worked_on", "to")
-    moved = stamp_tasks(repaired.template, owners).select("id_task", task_id("to", "step"), F.lit(1))
+    owners = respelt.withColumns({"type_task": F.lit(SOURCE), "worked_on": F.col("source")})
+    tasks = stamp_tasks(repaired.template, owners)
+    moved = tasks.select("id_task", task_id("preferred", "step"), F.lit(1))
     mistyped = unknown_status_tasks(repaired, updates).where(F.col("n_candidates") == 1)
     both = moved.union(mistyped.select("task", "suggestion", F.lit(2))).toDF("task", "to", "rank")
     return both.groupBy("task").agg(F.min_by("to", "rank").alias("new_task"))

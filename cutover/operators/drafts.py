@@ -165,8 +165,8 @@ def _per_draft(drafts: DataFrame, analyse: Callable[[Column, Column, Column], Co
             def needed(step_id: Column) -> Column:
                 own = F.filter(steps, lambda step: step["id_task"] == step_id)
                 named = F.array_distinct(F.flatten(own["depends_on"]))
-                places = F.transform(named, lambda name: F.array_position(ids, name).cast("int") - 1)
-                return F.sort_array(F.array_remove(places, -1))
+                places = F.transform(named, lambda name: F.array_position(ids, name) - 1)
+                return F.sort_array(F.array_remove(places.cast("array<int>"), -1))
 
             def of_needs(needs: Column) -> Column:
                 return let(transitive_closure(needs), lambda behind: analyse(ids, needs, behind))

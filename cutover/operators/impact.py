@@ -29,8 +29,8 @@ def task_impact(plan: Plan, large_set: int = LARGE_SET) -> DataFrame:
     starts = [Place(step.type_task, step.id) for step in plan.template.task_steps]
     endless = any(routes.hops(start, routes.horizon(start)) for start in starts)
     groups = materialize(independent_groups(plan)) if endless else None
-    by_type = (partial(_impact_by_type, plan, own, routes, groups, large_set) for own in OWNER_TYPES)
-    return union_all(concurrently(plan.spark, *by_type))
+    parts = (partial(_impact_by_type, plan, own, routes, groups, large_set) for own in OWNER_TYPES)
+    return union_all(concurrently(plan.spark, *parts))
 
 
 def _impact_by_type(

@@ -69,8 +69,9 @@ def _queued(due: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:
     turns = numbered(due, ["scrum_team"], ["available", "id_task"], "turn")
     blocks = F.sequence(_block("first_turn"), _block("last_turn"))
     stretches = _free_stretches(due, placed, capacity).withColumn("block", F.explode(blocks))
+    in_blocks = turns.withColumn("block", _block("turn"))
     return (
-        splittable_join(turns.withColumn("block", _block("turn")), stretches, ["scrum_team", "block"])
+        splittable_join(in_blocks, stretches, ["scrum_team", "block"])
         .where(F.col("turn").between(F.col("first_turn"), F.col("last_turn")))
         .withColumn("sprint_no", F.expr(f"(place + turn - first_turn) DIV {capacity:d} + 1"))
         .select(*due.columns, "sprint_no")

@@ -19,9 +19,9 @@ from cutover.storage.stored_table import StoredTable
 logger = logging.getLogger(__name__)
 
 REPLACED = ".replaced"
+_DATA_FILES = "part-*"
 # How the names of the files begin that a job itself puts into a table's folder.
-_DATA_FILE = "part-"
-_OWN_FILES = (_DATA_FILE, "_SUCCESS", "_temporary", f".{_DATA_FILE}", "._SUCCESS")
+_OWN_FILES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,9 @@ class Output:
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back with its declared schema."""
-        self.publish(name, rows.write.format(file_format).options(**write_options(file_format)).save)
-        reader = self.spark.read.options(pathGlobFilter=f"{_DATA_FILE}*", **read_options(file_format))
+        writer = rows.write.format(file_format).options(**write_options(file_format))
+        self.publish(name, writer.save)
+        reader = self.spark.read.options(pathGlobFilter=_DATA_FILES, **read_options(file_format))
         return reader.load(files.literal(self.path(name)), file_format, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -89,13 +90,13 @@ class Output:
     def read(self, name: str) -> DataFrame:
         """A table that an earlier run wrote."""
         path = files.literal(self.path(name))
-        return self.spark.read.parquet(path, pathGlobFilter=f"{_DATA_FILE}*")
+        return self.spark.read.parquet(path, pathGlobFilter=_DATA_FILES)
 
     def read_deliveries(self, name: str, schema: str, but: str = "") -> DataFrame:
         """A table with a partition per delivery, ``but`` for one; empty if none was written yet."""
         files.create_folder(self.spark, self.path(name))
         reader = self.spark.read.schema(f"{schema}, delivery string")
-        rows = reader.parquet(files.literal(self.path(name)), pathGlobFilter=f"{_DATA_FILE}*")
+        rows = reader.parquet(files.literal(self.path(name)), pathGlobFilter=_DATA_FILES)
         return rows.where(rows.delivery != but).drop("delivery")
 
     def stored_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cutover.sources import folders
 from cutover.sources.schemas import InputSchema

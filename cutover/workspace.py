@@ -62,9 +62,9 @@ class Workspace:
         """``output`` for state that holds for one catalogue and template; others start afresh."""
         if not self.spark.conf.get(OUTPUT_SETTING, None):
             return self.output(job)
-        products = content_digest(self.catalog.select("id_product", "name_product", "source_systems"))
-        steps = content_digest(self.template.to_table(self.spark))
-        return self.output(job) / f"plan-{products ^ steps:016x}"
+        products = self.catalog.select("id_product", "name_product", "source_systems")
+        digest = content_digest(products) ^ content_digest(self.template.to_table(self.spark))
+        return self.output(job) / f"plan-{digest:016x}"
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Planning and log queries on tables small enough to work out ties, nulls and boundaries by hand."""
+"""The ties, nulls and boundaries of the planning and log queries, worked out by hand."""
 
 from datetime import date, datetime, timedelta
 
@@ -25,9 +25,10 @@ def product(id_product, sources: str | None, team: str | None = None, name: str
 @pytest.fixture
 def run(spark, tmp_path):
     def query(name: str, catalog: list[tuple], log: list[tuple], **tables) -> list[tuple]:
-        """``log`` is ``(task, status[, reported_at])`` in filing order; each row is loaded twice."""
+        """``log`` is ``(task, status[, reported_at])`` in filing order, and is loaded twice."""
         updates = [(task, status, 1, no, *at) for no, (task, status, *at) in enumerate(log)]
-        tables |= {"task_template": TEMPLATE, "product_catalog": catalog, "status_updates": updates * 2}
+        tables |= {"task_template": TEMPLATE, "product_catalog": catalog}
+        tables["status_updates"] = updates * 2
         return tuples(all_queries()[name](spark, datasets.write(tables, tmp_path)))
 
     return query
@@ -103,7 +104,8 @@ def test_late_overrides(run):
 
 def test_catalog_change_impact(run):
     catalog = [product("1", "A|B"), product("2", "A"), product("3", "A")]
-    register = [product(1.0, "A"), product(2.0, "A", name=None), product(3.0, "A"), product(4.0, None)]
+    register = [product(1.0, "A"), product(2.0, "A", name=None), product(3.0, "A")]
+    register += [product(4.0, None)]
     assert run("catalog_change_impact", catalog, [("A_s", "done")], register_export=register) == [
         ("1_p", "changed", "waiting", "ready", 0, 1, False),
         ("2_p", "changed", "ready", "ready", 0, 0, True),
@@ -121,8 +123,9 @@ def test_team_finish_forecast(run):
         ("3_p", "done", day(7) - INSTANT),
         ("4_p", "done"),
     ]
+    catalog = [product(no, "A", team) for no, team in teams.items()]
     # Counts of eleven zeros and a one have the slope 5.5 / 143.
-    assert run("team_finish_forecast", [product(no, "A", team) for no, team in teams.items()], log) == [
+    assert run("team_finish_forecast", catalog, log) == [
         (None, 1, 0.0, None),
         ("Done", 0, 0.0, 0.0),
         ("Late", 2, pytest.approx(1 / 26), pytest.approx(52)),

@@ -120,7 +120,10 @@ def test_impact_lists_no_pairs_through_a_large_hub(spark, monkeypatch):
     n, sizes, materialize_pass = 30_000, [], impact.materialize_pass
     monkeypatch.setattr(impact, "materialize_pass", counting)
     catalog = spark.range(n).selectExpr(
-        "id AS id_product", "'' AS name_product", "'' AS status_product", "'HUB|S' || id AS source_systems"
+        "id AS id_product",
+        "'' AS name_product",
+        "'' AS status_product",
+        "'HUB|S' || id AS source_systems",
     )
     steps = [Step(str(no), None, ("SOURCE", "PRODUCT")[no % 2], (str(no - 1),)) for no in range(5)]
     counted = impact.task_impact(Plan(catalog, Template(steps)))

@@ -87,8 +87,9 @@ def test_custom_fields_reach_every_task(spark, tmp_path, output):
         {"id_task": 1, "type_task": "SOURCE", "name": "not custom", "a/b~": 1, "a/b~": "\\u00e9",
          "estimate": {"days": 2.50, "big": 123456789012345678901, "by": [true, null, [], {}]}},
         {"id_task": "p", "type_task": "PRODUCT", "depends_on": [1]}]"""
-    texts = [rich.replace("days", "hours"), rich, '[{"id_task": 1, "type_task": "SOURCE"}]', '[{"x": 1}]']
-    files = datasets.frame(spark, "template_files", [(no, "", text) for no, text in enumerate(texts)])
+    plain, faulty = '[{"id_task": 1, "type_task": "SOURCE"}]', '[{"x": 1}]'
+    texts = enumerate([rich.replace("days", "hours"), rich, plain, faulty])
+    files = datasets.frame(spark, "template_files", [(no, "", text) for no, text in texts])
     products = [("7", None, None, "A")] * 2
     catalog = datasets.frame(spark, "product_catalog", products)
     expected = [

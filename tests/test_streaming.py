@@ -110,7 +110,8 @@ def test_a_late_workbook_does_not_override_a_later_one(spark, output, inbox):
 
 def test_a_table_file_is_read_however_old_it_is(spark, output, inbox):
     def run():
-        return statuses.latest_status(feeds.watch_table(spark, str(inbox), UPDATES), output).result()
+        arrivals = feeds.watch_table(spark, str(inbox), UPDATES)
+        return statuses.latest_status(arrivals, output).result()
 
     deliver(inbox, "status_updates", [("a", "committed", 1, 1)])
     run()
@@ -120,7 +121,7 @@ def test_a_table_file_is_read_however_old_it_is(spark, output, inbox):
 
 
 @pytest.mark.parametrize("order", [1, -1])
-def test_batch_and_stream_rank_old_empty_and_equally_numbered_files_alike(spark, output, inbox, order):
+def test_old_empty_and_equally_numbered_files_in_batch_and_stream(spark, output, inbox, order):
     header = ("task", "status")
     deliveries = [
         {
@@ -159,7 +160,8 @@ def test_queries_with_state_catch_up_with_tables_that_have_grown(spark, tmp_path
         settings({OUTPUT_SETTING: str(tmp_path / folder)})
         data_dir = datasets.write(tables, tmp_path)
         with ThreadPoolExecutor(len(names)) as pool:
-            return list(pool.map(lambda name: all_queries()[name](spark, data_dir).toArrow(), names))
+            results = pool.map(lambda name: all_queries()[name](spark, data_dir), names)
+        return [rows.toArrow() for rows in results]
 
     def report(task: str, status: str, batch_seq: int) -> None:
         tables["status_updates"].append((task, status, batch_seq, 2, datetime(2025, 3, batch_seq)))
