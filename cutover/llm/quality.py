@@ -103,6 +103,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     Words are stretches without ASCII white space. ``word_chars`` counts their characters,
     ``n_symbols`` those of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier
     line, and ``n_repeat_words`` the words in five-word windows that the text has more than once.
+    ``family`` is the least hash of all its windows, which near copies are likely to share.
 
     Null and blank texts have counts of 0 and null measures. Texts are measured whole, however
     long. Every row gets a result, also repeated rows and those without id. Other columns are
@@ -113,7 +114,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
         for name, file in rules.vocabularies.items()
     }
     columns = [
-        "doc_id bigint, lang string, row_key binary, script string",
+        "doc_id bigint, lang string, row_key binary, family bigint, script string",
         *(f"{name} bigint" for name in _COUNTS),
         *(f"{name} double" for name in rules.measures),
     ]
@@ -129,8 +130,9 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(peers, bands)``, from all texts that pass the base rules; copies count once.
+    """``(peers, bands)``, from all texts that pass the base rules.
 
+    Each ``family`` counts once, so that a much-copied text cannot pull the bands its way.
     Values are rounded first, so the quartiles are exact and yet come from histograms of bounded
     size that are combined before the shuffle.
     """
@@ -145,8 +147,8 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Data
     bands = F.struct(usual_length, *(band(*entry) for entry in rules.measures.items()))
     return (
         measured.where(~F.col("base_failed"))
-        .select("lang", "script", "n_words", *rules.measures)
-        .distinct()
+        .groupBy("lang", "script", "family")
+        .agg(*(F.max(column).alias(column) for column in ("n_words", *rules.measures)))
         .withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
         .groupBy("peers")
         .agg(bands.alias("bands"), F.count("*").alias("n_peers"))
@@ -209,13 +211,16 @@ def _measure(
         census = np.array(
             [np.bincount(classes.take(code_points(text)), minlength=n_classes) for text in texts]
         )
+        windows, starts = ngrams(words.hashes(), words.bounds, REPEAT_WINDOW)
+        own_windows = np.split(windows.view(np.int64), np.searchsorted(starts, words.bounds[1:-1]))
         columns = {name: chunk[name] for name in ("doc_id", "lang", "row_key")} | {
+            "family": np.array([own.min(initial=2**63 - 1) for own in own_windows]),
             "script": pa.array(_SCRIPT_NAMES).take(census[:, _NO_SCRIPT:].argmax(axis=1)),
             "n_words": np.diff(words.bounds),
             "word_chars": census.sum(axis=1) - census[:, _BLANK],
             "n_symbols": census[:, _SYMBOL],
             "n_dup_lines": np.fromiter(map(_count_duplicate_lines, texts), np.int64),
-            "n_repeat_words": _count_repeated_words(words),
+            "n_repeat_words": _count_repeated_words(words, windows, starts),
         }
         for name, vocabulary in loaded.items():
             values = _fertility(vocabulary, words, columns["word_chars"])
@@ -229,9 +234,8 @@ def _count_duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _count_repeated_words(words: Words) -> np.ndarray:
-    windows, starts = ngrams(words.hashes(), words.bounds, REPEAT_WINDOW)
-    windows += owners_of(words.bounds)[starts].astype(np.uint64)
+def _count_repeated_words(words: Words, windows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    windows = windows + owners_of(words.bounds)[starts].astype(np.uint64)
     order = np.argsort(windows)
     twins = np.flatnonzero(np.diff(windows[order]) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]

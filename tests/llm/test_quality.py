@@ -72,8 +72,9 @@ def test_each_text_is_held_against_its_own_language_or_script(spark):
     }
     rows = [(no, *row) for no, row in enumerate(clean)]
     rows += [(-no, text, "en") for no, text in enumerate(junk.values(), 1)]
-    # Copies of one bad text outnumber all good ones, and must not shift the bands.
-    rows += [(-1, junk["piece_token_entropy"], "en")] * 100 + [(-9, None, "en")]
+    # Near copies of one bad text outnumber all good ones, and must not shift the bands.
+    rows += [(-1, f"{junk['piece_token_entropy']} {no // 2}", "en") for no in range(200)]
+    rows += [(-9, None, "en")]
     verdicts = {row.doc_id: row for row in assess(documents(spark, rows)).collect()}
     assert {doc_id for doc_id, row in verdicts.items() if row.kept} == set(range(len(clean)))
     assert all(reason in verdicts[-no].outside for no, reason in enumerate(junk, 1))
