@@ -45,6 +45,7 @@ _BIN, _CAP = 0.05, 500.0
 class Settings:
     """How a model is fitted and applied.
 
+    Of more than ``max_examples`` labels, a hash of the id picks about that many to learn from.
     ``prior`` is the number of imagined documents, toxic at the corpus's rate, added for each term.
     A term counts if its log-likelihood ratio statistic reaches ``min_statistic``, and the model
     holds the ``max_terms`` strongest. Every word costs ``toll``, so a passage ends where the
@@ -52,6 +53,7 @@ class Settings:
     probability ``max_p_value``.
     """
 
+    max_examples: int = 1_000_000
     prior: float = 1.0
     min_statistic: float = 15.0
     max_terms: int = 200_000
@@ -86,7 +88,7 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     ) -> "ToxicityModel":
-        """Learn from all of ``(doc_id, text)`` that have a label in ``(doc_id, toxic)``.
+        """Learn from the rows ``(doc_id, text)`` that have a label in ``(doc_id, toxic)``.
 
         Each distinct text counts once, as toxic if any of its labels is 1. Null ids, texts and
         labels teach nothing. Both calibrations score each text as if it had been left out of the
@@ -95,6 +97,8 @@ class ToxicityModel:
         """
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
         known = as_table(known.agg(F.max(F.col("toxic") == 1).alias("toxic")), "labels")
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(known.count() or 1))
+        known = known.where(lot < settings.max_examples)
         texts = docs.select("doc_id", "text").dropna()
         distinct = (
             splittable_join(texts, hint_if_small(known), ["doc_id"])

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cutover.llm import queries
-from cutover.llm.toxicity import ToxicityModel, maximal_segments
+from cutover.llm.toxicity import Settings, ToxicityModel, maximal_segments
 from tests.llm.corpus import documents, frame, prose
 from tests.support import tuples
 
@@ -72,6 +72,14 @@ def test_without_examples_of_both_kinds_all_texts_score_alike(spark, labels, exp
     assert [row.score for row in scored.collect()] == pytest.approx([expected] * 2)
 
 
+def test_only_about_so_many_labels_are_learned_from(spark):
+    docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(2_000)])
+    labels = docs.selectExpr("doc_id", "0 AS toxic")
+    fitted = ToxicityModel.fit(docs, labels, Settings(max_examples=100))
+    n_learned = 0.5 / fitted.score(docs).first().score - 2
+    assert 70 < n_learned < 130
+
+
 def test_held_out_labels_are_predicted(spark, folder_of):
     data_dir = folder_of("sf0.1")
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
