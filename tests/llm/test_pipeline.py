@@ -1,5 +1,7 @@
 """Each stage's decisions take effect in what the next one gets."""
 
+import pytest
+
 import corpus_pipeline
 from cutover.storage.scratch import as_table
 from tests.llm.corpus import documents, prose
@@ -35,6 +37,22 @@ def test_stage_by_stage(spark):
     assert set(ids["packing"]) == set(ids["mixing"])
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [None, 3, 4, 4]),
+        ("line_dedup", [None, None, 1, 2, 3, 4, 4]),
+        ("near_duplicates", [None, 1, 3, 4]),
+        ("mixing", [None, 3, 4, 4]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, name, expected):
+    rows = [(None,), (1, None), (2, ""), (3, prose(3, 50_000), "en"), (None, prose(5, 30), "de")]
+    docs = documents(spark, rows + [(4, prose(4, 30), None, "src1")] * 2)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert tuples(kept, "doc_id", "document") == [(doc_id, "extra") for doc_id in expected]
+
+
 def test_a_folder_without_documents_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
