@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared
 checkpoint folder and read again by the next, so a lost executor never costs more than one stage.
+
+Every stage reads texts whole, however long, and gives no rows for no rows. All but the last pass
+extra columns through, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +19,26 @@ from cutover.llm.mixing import mix
 from cutover.llm.packing import pack
 from cutover.llm.quality import drop_rejected
 from cutover.llm.tables import DOCUMENTS, read
-from cutover.session import tuned
+from cutover.session import build_session, tuned
 from cutover.storage.scratch import as_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or outside their fertility bands."""
+    """Drop the documents that are too short, repetitive, or outside their fertility bands.
+
+    Null and empty texts are too short. A text without language is held against its script. Ids
+    play no part, so repeated rows stay or go together.
+    """
     tuned(spark)
     return drop_rejected(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has. Every document stays, even if emptied."""
+    """Remove the lines that an earlier document has. Every document stays, even if emptied.
+
+    Null and empty texts stay as they are. Rows with the same id are one document, and those
+    without id come last. ``n_chars`` becomes the length of what is left.
+    """
     tuned(spark)
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     document = (
@@ -37,13 +50,21 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with five-word sets that are at least 80% alike."""
+    """Keep one document of each group with five-word sets that are at least 80% alike.
+
+    That is the one with the smallest id; null ids come last. Of repeated rows one stays, and so
+    does one of all null and blank texts.
+    """
     tuned(spark)
     return drop_near_duplicates(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words to the standard weights, repeating no document."""
+    """Draw four fifths of the words to the standard weights, repeating no document.
+
+    A null language or source is a leaf like any other. Null and empty texts cost nothing. Rows of
+    a leaf with the same id, or with none, are drawn together.
+    """
     tuned(spark)
     domain, document = recipes.domain().alias("domain"), F.struct("*").alias("document")
     placed = docs.select("doc_id", "text", domain, "lang", "source", document)
@@ -51,7 +72,10 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack their ids into sequences of 4096."""
+    """Tokenise the documents and pack their ids into sequences of 4096.
+
+    A null or empty text is the end token alone. Repeated rows and rows without id are all packed.
+    """
     tuned(spark)
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -71,3 +95,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = as_table(stage(spark, rows, sf_dir), name)
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
