@@ -19,7 +19,8 @@ from cutover.storage.scratch import materialize
 from cutover.streaming import feeds
 from cutover.streaming.running import RunningJob, for_each_increment
 
-_LATEST_SCHEMA = "task string, status string, batch_seq bigint, row_seq bigint"
+_POSITION_SCHEMA = "batch_seq bigint, row_seq bigint"
+_LATEST_SCHEMA = f"task string, status string, {_POSITION_SCHEMA}"
 _SHARES_SCHEMA = "type_task string, status string, n_tasks bigint, pct double"
 _ACTIVITY_SCHEMA = "report_date date, status string, n_updates bigint"
 
@@ -62,18 +63,28 @@ def status_shares(
 
 
 def daily_activity(updates: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
-    """Keep the number of distinct updates per day and status."""
+    """Keep the number of distinct updates per day and status.
+
+    The positions counted so far are a Parquet table, not state in memory, and an increment reads
+    only the range of status files that it touches. Copies are dropped before the shuffle.
+    """
     name = "daily_activity"
     table = output.stored_table(name, _ACTIVITY_SCHEMA, ["report_date", "status"])
-    counts = (
-        log.dated(updates)
-        .select(*log.POSITION, F.col("reported_at").cast("date").alias("report_date"), "status")
-        .dropDuplicates(list(log.POSITION))
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("n_updates"))
-    )
-    query = for_each_increment(counts, table.upsert, output, name, interval)
-    return RunningJob([query], table.read)
+
+    def merge(increment: DataFrame, delivery: str) -> None:
+        if table.has(delivery):
+            return
+        day = F.col("reported_at").cast("date").alias("report_date")
+        rows = materialize(log.dated(increment).select(*log.POSITION, day, "status").distinct())
+        first, last = rows.agg(F.min("batch_seq"), F.max("batch_seq")).first()
+        counted = output.read_deliveries("counted", _POSITION_SCHEMA, but=delivery)
+        nearby = counted.where(F.col("batch_seq").between(first, last))
+        new = rows.join(nearby, list(log.POSITION), "anti")
+        new = output.write(f"counted/delivery={delivery}", new)
+        both = union_all([table.read(), new.withColumn("n_updates", F.lit(1))])
+        table.replace(both.groupBy(*table.key).agg(F.sum("n_updates").alias("n_updates")), delivery)
+
+    return RunningJob([for_each_increment(updates, merge, output, name, interval)], table.read)
 
 
 def workbook_statuses(files: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
