@@ -1,64 +1,41 @@
 """Joining documents whose sets of word n-grams are alike, by MinHash banding.
 
 1. One pass over the texts gives each a fingerprint and its band hashes. Copies become one node.
-2. The band hashes are shuffled. Nodes that share none with another node are finished.
-3. Every other node is a *host* in the largest of its buckets, which is cut into blocks of bounded
-   size, and *visits* each earlier block in which it has a bucket mate. So two candidates meet
-   exactly once, however many bands they share, and a text is shipped per block, not per pair.
-4. Hosts and visitors are compared on their full n-gram sets.
+2. The band hashes are shuffled. Nodes that share none with another node are finished. The *home*
+   of any other is the largest of its buckets.
+3. In crowded buckets, the texts that are provably all linked move into a *clique*, a home in which
+   nothing needs comparing. A flood of near copies thus costs one comparison for each.
+4. Homes are cut into blocks of bounded size. A node is a *host* in its own block and *visits* each
+   earlier one in which it has a bucket mate. So two candidates meet exactly once, however many
+   bands they share, and a text is shipped per block, not per pair.
+5. Hosts and visitors are compared on their full n-gram sets.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import hint_if_small, splittable_join
-from cutover.functions.workers import ship_with_tasks
+from cutover.functions.joins import hint_if_small, splittable_join, union_all
+from cutover.llm import ngram_sets
 from cutover.llm.expressions import row_key
-from cutover.llm.links import TALLY_SCHEMA, Tally, collapse_copies, link_classes
-from cutover.llm.words import bounds_of, chunks, combined, ngrams, split_words
+from cutover.llm.links import TALLY_SCHEMA, collapse_copies, link_classes
+from cutover.llm.ngram_sets import SKETCH_SCHEMA, Banding, consensus
 from cutover.storage.scratch import as_table
 
-ship_with_tasks(__name__)
-
 # On average, a block has at most this many documents and this many n-grams.
 BLOCK_DOCS = 2_048
 BLOCK_NGRAMS = 2_000_000
+# With few candidates per task, blocks shrink to a task's share, but no further than this.
+MIN_BLOCK_DOCS = 64
+# A bucket of more blocks than this is crowded.
+CROWDED_BLOCKS = 4
 
-_VISITORS_AT_ONCE = 256
-_NGRAMS_AT_ONCE = 2_048
-
-
-class Banding(NamedTuple):
-    """Two sets are candidates if all ``n_rows`` minimum hashes of one of the bands agree."""
-
-    n_bands: int
-    n_rows: int
-
-    @classmethod
-    def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The longest bands, and so the fewest false candidates, that reach ``recall``."""
-        if not (0 < threshold <= 1 and 0 < recall < 1):
-            raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-        for n_rows in range(max_hashes, 0, -1):
-            for n_bands in range(1, max_hashes // n_rows + 1):
-                if cls(n_bands, n_rows).recall(threshold) >= recall:
-                    return cls(n_bands, n_rows)
-        raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}")
-
-    def recall(self, similarity: float) -> float:
-        """The probability that two sets of this similarity become candidates."""
-        return 1 - math.pow(1 - similarity**self.n_rows, self.n_bands)
+# About so many texts vote on a crowd's consensus. A poor one costs time but changes no result.
+_VOTERS = 16
+# Homes sort by rank, which is minus their bucket's size, so the many stay put and the few travel.
+_CLIQUE_RANK = -(2**62)
 
 
 def jaccard_join(
@@ -84,22 +61,32 @@ def jaccard_join(
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("id"), _document_key().alias("row_key"), "text"
     )
-    sketch = partial(_sketch, n=n, banding=banding, seed=seed)
-    schema = "id bigint, row_key binary, node binary, n_ngrams bigint, buckets array<bigint>"
-    items = as_table(texts.mapInArrow(sketch, schema), "sketches")
+    sketch = partial(ngram_sets.sketch, n=n, banding=banding, seed=seed)
+    items = as_table(texts.mapInArrow(sketch, SKETCH_SCHEMA), "sketches")
     nodes = as_table(collapse_copies(items, "n_ngrams", "buckets"), "nodes")
-
     candidates = as_table(_candidates(nodes), "candidates")
     wanted = hint_if_small(candidates.select("row_key", "node", "n_copies"))
-    bodies = splittable_join(texts.drop("id"), wanted, ["row_key"]).dropDuplicates(["node"])
-    tallies = (
-        bodies.join(_seats(candidates), "node")
-        .select("tile", "role", "node", "n_copies", "text")
+    bodies = splittable_join(texts, wanted, ["row_key"]).select("node", "n_copies", "text")
+    bodies = as_table(bodies, "candidate-texts")
+
+    n_candidates, n_most = candidates.agg(F.count("*"), -F.zeroifnull(F.min("home.rank"))).first()
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_docs = min(max(n_candidates // n_tasks, MIN_BLOCK_DOCS), BLOCK_DOCS)
+    tallies = []
+    if n_most > CROWDED_BLOCKS * block_docs:
+        crowds = _crowds(candidates, CROWDED_BLOCKS * block_docs)
+        cliques = _cliques(bodies.join(hint_if_small(crowds), "node"), n, threshold)
+        tallies.append(_clique_tallies(cliques))
+        moved = candidates.join(cliques.drop("n_copies"), "node", "left")
+        candidates = moved.withColumn("home", F.coalesce("clique", "home"))
+    tallies.append(
+        bodies.dropDuplicates(["node"])
+        .join(_seats(_blocks(candidates, block_docs), block_docs), "node")
         .repartition("tile")
         .sortWithinPartitions("tile", "role", "node")
-        .mapInArrow(partial(_verify, n=n, threshold=threshold), TALLY_SCHEMA)
+        .mapInArrow(partial(ngram_sets.verify, n=n, threshold=threshold), TALLY_SCHEMA)
     )
-    return link_classes(items, nodes, tallies).select(
+    return link_classes(items, nodes, union_all(tallies)).select(
         F.col("id").alias("doc_id"), "class_id", "n_links", "kept", "row_key"
     )
 
@@ -126,168 +113,104 @@ def _document_key() -> Column:
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share ``buckets`` with others, and the ``block`` in which each is a host.
+    """The nodes that share ``buckets`` with others, each with its ``home``."""
+    members = nodes.withColumn("bucket", F.explode("buckets"))
+    ranks = members.groupBy("bucket").agg((-F.count("*")).alias("rank"))
+    shared = hint_if_small(as_table(ranks.where(F.col("rank") < -1), "buckets"))
+    return (
+        splittable_join(members, shared, ["bucket"])
+        .groupBy("node", "n_copies", "n_ngrams", "first.row_key")
+        .agg(F.collect_list(F.struct("rank", "bucket")).alias("buckets"))
+        .withColumn("home", F.array_min("buckets"))
+    )
+
+
+def _crowds(candidates: DataFrame, crowded: int) -> DataFrame:
+    """``(node, crowd)`` for the members of crowded buckets: the first home of any mate in those.
 
-    Blocks sort by the size of their bucket, largest first, so the hosts of a crowded bucket
-    stay put and the few others come to them.
+    Near copies differ in a few bands and so in their homes, but nearly all get the same crowd.
     """
-    load = F.greatest("n_ngrams", F.lit(BLOCK_NGRAMS // BLOCK_DOCS))
-    members = nodes.withColumn("bucket", F.explode("buckets"))
-    crowds = members.groupBy("bucket").agg(
-        (-F.count("*")).alias("rank"), F.ceil(F.sum(load) / BLOCK_NGRAMS).alias("n_blocks")
+    members = candidates.select("node", "home", F.inline("buckets")).where(-F.col("rank") > crowded)
+    firsts = members.groupBy("bucket").agg(F.min("home").alias("crowd"))
+    met = splittable_join(members, firsts, ["bucket"]).groupBy("node")
+    return as_table(met.agg(F.min("crowd").alias("crowd")), "crowds")
+
+
+def _cliques(members: DataFrame, n: int, threshold: float) -> DataFrame:
+    """``(node, n_copies, clique)`` for the members that lie close to their crowd's consensus."""
+
+    def vote(voters: pa.Table) -> pa.Table:
+        common = pa.array([consensus(voters["text"].combine_chunks(), n)], pa.binary())
+        return pa.table({"crowd": voters["crowd"][:1], "consensus": common})
+
+    members = members.dropDuplicates(["node"])
+    voters = members.where(F.pmod(F.xxhash64("node"), -F.col("crowd.rank")) < _VOTERS)
+    schema = "crowd struct<rank: bigint, bucket: bigint>, consensus binary"
+    votes = voters.groupBy("crowd").applyInArrow(vote, schema)
+    close = splittable_join(members, votes, ["crowd"]).mapInArrow(
+        partial(ngram_sets.close_to_consensus, n=n, threshold=threshold),
+        members.select("crowd", "node", "n_copies").schema,
     )
-    shared = hint_if_small(as_table(crowds.where(F.col("rank") < -1), "buckets"))
-    home = F.min(F.struct("rank", "bucket", "n_blocks"))
-    number = F.pmod(F.xxhash64("node"), home["n_blocks"])
+    clique = F.col("crowd").withField("rank", F.lit(_CLIQUE_RANK)).alias("clique")
+    return as_table(close.select("node", "n_copies", clique), "cliques")
+
+
+def _clique_tallies(cliques: DataFrame) -> DataFrame:
+    sizes = cliques.groupBy("clique").agg(F.sum("n_copies").alias("n"), F.min("node").alias("root"))
+    n_links = (F.col("n") - F.col("n_copies")).alias("n_links")
+    return splittable_join(cliques, sizes, ["clique"]).select("node", n_links, "root")
+
+
+def _blocks(candidates: DataFrame, block_docs: int) -> DataFrame:
+    """``(node, buckets, block)``; a block is a ``home`` with its ``n_blocks``, and a ``number``."""
+    load = F.greatest(F.count("*") / block_docs, F.sum("n_ngrams") / BLOCK_NGRAMS)
+    sizes = candidates.groupBy("home").agg(F.ceil(load).alias("n_blocks"))
+    home = F.col("home").withField("n_blocks", F.col("n_blocks")).alias("home")
+    block = F.struct(home, F.pmod(F.xxhash64("node"), "n_blocks").alias("number"))
+    placed = splittable_join(candidates, sizes, ["home"])
+    return as_table(placed.select("node", "buckets", block.alias("block")), "blocks")
+
+
+def _visits(placed: DataFrame, block_docs: int) -> DataFrame:
+    """``(node, block)`` for the earlier blocks in which a node may have a bucket mate.
+
+    A bucket larger than a block has members in about every block of their homes, so it stands for
+    each home as a whole. That keeps the join linear in the size of the bucket.
+    """
+    members = placed.select("node", "block", F.inline("buckets"))
+    only_block = F.when(-F.col("rank") <= block_docs, F.col("block.number")).alias("number")
+    present = members.select("bucket", "block.home", only_block).distinct()
+    home, own = F.col("home"), F.col("block.home")
+    all_blocks = F.sequence(F.lit(0), home["n_blocks"] - 1)
+    numbers = F.when(F.bool_or(F.isnull("number")), all_blocks).otherwise(F.collect_set("number"))
     return (
-        splittable_join(members, shared, ["bucket"])
-        .groupBy("node")
-        .agg(
-            F.struct(home.alias("home"), number.alias("number")).alias("block"),
-            F.collect_list("bucket").alias("buckets"),
-        )
-        .join(nodes.select("node", "n_copies", "first.row_key"), "node")
+        splittable_join(members, present, ["bucket"])
+        .where((home < own) | ((home == own) & (home["rank"] != _CLIQUE_RANK)))
+        .groupBy("node", "block", "home")
+        .agg(numbers.alias("numbers"))
+        .withColumn("number", F.explode("numbers"))
+        .where(F.struct("home", "number") < F.col("block"))
+        .select("node", F.struct("home", "number").alias("block"))
     )
 
 
-def _seats(candidates: DataFrame) -> DataFrame:
+def _seats(placed: DataFrame, block_docs: int) -> DataFrame:
     """``(node, tile, role)``: where each text is needed.
 
-    The visitors of a block are spread over as many tiles as its bucket has blocks. In one of
-    these the hosts are ``peers``, which are compared with each other as well.
+    The visitors of a block are dealt into lanes of a block's size, and each lane with the hosts
+    is a tile. In the first, the hosts are peers, which are compared with each other as well.
     """
-    members = candidates.select("node", "block", F.explode("buckets").alias("bucket"))
-    present = members.select("bucket", F.col("block").alias("target")).distinct()
-    lane = F.pmod(F.xxhash64("node"), "target.home.n_blocks").alias("lane")
-    visitors = (
-        splittable_join(members, present, ["bucket"])
-        .where(F.col("target") < F.col("block"))
-        .select("node", "target", lane, F.lit("visitor"))
-        .distinct()
+    visits = as_table(_visits(placed, block_docs), "visits")
+    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / block_docs).alias("n_lanes"))
+    n_lanes, is_visitor = F.coalesce("n_lanes", F.lit(1)), F.col("is_visitor")
+    everyone = union_all([placed.drop("buckets"), visits.withColumn("is_visitor", F.lit(True))])
+    own_lane = F.array(F.pmod(F.xxhash64("node", "block"), n_lanes))
+    lane = F.explode(F.when(is_visitor, own_lane).otherwise(F.sequence(F.lit(0), n_lanes - 1)))
+    is_peer = (F.col("lane") == 0) & (F.col("block.home.rank") != _CLIQUE_RANK)
+    role = F.when(is_visitor, "visitor").when(is_peer, "peer").otherwise("host")
+    tile = F.concat_ws("/", "block.home.rank", "block.home.bucket", "block.number", "lane")
+    return (
+        splittable_join(everyone, lanes, ["block"], "left")
+        .withColumn("lane", lane)
+        .select("node", tile.alias("tile"), role.alias("role"))
     )
-    lanes = F.explode(F.sequence(F.lit(0), F.col("block.home.n_blocks") - 1)).alias("lane")
-    role = F.when(F.col("lane") == F.col("block.number"), "peer").otherwise("host")
-    hosts = candidates.select("node", "block", lanes).withColumn("role", role)
-    tile = F.concat_ws("/", "block.home.bucket", "block.number", "lane")
-    return hosts.union(visitors).select("node", tile.alias("tile"), "role")
-
-
-def _ngram_lists(texts: pa.Array, n: int) -> list[np.ndarray]:
-    """The n-gram hashes of each text, in their order; short texts are padded to one n-gram."""
-    words = split_words(pc.utf8_lower(texts))
-    lengths = np.diff(words.bounds)
-    padding = np.maximum(n - lengths, 0)
-    hashes = np.insert(words.hashes(), np.repeat(words.bounds[1:], padding), 0)
-    bounds = bounds_of(lengths + padding)
-    grams, starts = ngrams(hashes, bounds, n)
-    return [grams[start:end] for start, end in pairwise(np.searchsorted(starts, bounds))]
-
-
-def _sketch(
-    batches: Iterable[pa.RecordBatch], n: int, banding: Banding, seed: int
-) -> Iterator[pa.RecordBatch]:
-    n_bands, n_rows = banding
-    factors, shifts = np.random.default_rng(seed).integers(2**32, size=(2, n_bands * n_rows))
-    permutations = list(zip((factors | 1).astype(np.uint32), shifts.astype(np.uint32)))
-    for chunk in chunks(batches):
-        lists = _ngram_lists(chunk["text"], n)
-        sizes = np.fromiter(map(len, lists), np.int64)
-        grams = (np.concatenate(lists) >> np.uint64(32)).astype(np.uint32)
-        starts, permuted = bounds_of(sizes)[:-1], np.empty_like(grams)
-        minima = np.zeros((len(permutations), len(lists)), np.uint64)
-        for row, (factor, shift) in zip(minima, permutations):
-            np.add(np.multiply(grams, factor, out=permuted), shift, out=permuted)
-            row[:] = np.minimum.reduceat(permuted, starts)
-        band_numbers = np.broadcast_to(np.arange(1, n_bands + 1)[:, None], (n_bands, len(lists)))
-        buckets = combined([band_numbers, *minima.reshape(n_rows, n_bands, -1)]).view(np.int64)
-        yield pa.record_batch(
-            {
-                "id": chunk["id"],
-                "row_key": chunk["row_key"],
-                "node": pa.array(map(xxhash.xxh3_128_digest, lists), pa.binary()),
-                "n_ngrams": sizes,
-                "buckets": pa.array(list(np.ascontiguousarray(buckets.T))),
-            }
-        )
-
-
-class _Seat(NamedTuple):
-    tile: str
-    role: str
-    node: bytes
-    n_copies: int
-    grams: np.ndarray
-
-
-class _Block:
-    """The n-gram sets of a tile's hosts, as an inverted index."""
-
-    def __init__(self, hosts: Sequence[_Seat]):
-        self.sizes, grams, self._holders = _postings(hosts)
-        self._grams, self._starts, self._counts = np.unique(
-            grams, return_index=True, return_counts=True
-        )
-
-    def similarities(self, visitors: Sequence[_Seat]) -> np.ndarray:
-        """The Jaccard similarity of each visitor with each host other than itself.
-
-        Intersections are products of 0/1 matrices over the n-grams that both sides have.
-        """
-        sizes, grams, holders = _postings(visitors)
-        entries = np.minimum(np.searchsorted(self._grams, grams), len(self._grams) - 1)
-        n_own = int(visitors[0].role == "peer")
-        found = (self._grams[entries] == grams) & (self._counts[entries] > n_own)
-        shared, columns = np.unique(entries[found], return_inverse=True)
-        holders = holders[found]
-        common = np.zeros((len(visitors), len(self.sizes)))
-        for first in range(0, len(shared), _NGRAMS_AT_ONCE):
-            slab = shared[first : first + _NGRAMS_AT_ONCE]
-            within = slice(*np.searchsorted(columns, [first, first + len(slab)]))
-            held = np.zeros((len(visitors), len(slab)), np.float32)
-            held[holders[within], columns[within] - first] = 1
-            common += held @ self._incidence(slab)
-        return common / (sizes[:, None] + self.sizes - common)
-
-    def _incidence(self, entries: np.ndarray) -> np.ndarray:
-        counts = self._counts[entries]
-        bounds = bounds_of(counts)
-        postings = np.arange(bounds[-1]) + np.repeat(self._starts[entries] - bounds[:-1], counts)
-        matrix = np.zeros((len(entries), len(self.sizes)), np.float32)
-        matrix[np.repeat(np.arange(len(entries)), counts), self._holders[postings]] = 1
-        return matrix
-
-
-def _postings(seats: Sequence[_Seat]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The size of each set, all their n-grams in ascending order, and whose each of those is."""
-    sizes = np.array([len(seat.grams) for seat in seats])
-    grams = np.concatenate([seat.grams for seat in seats])
-    order = np.argsort(grams)
-    return sizes, grams[order], np.repeat(np.arange(len(seats)), sizes)[order]
-
-
-def _read_seats(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[_Seat]:
-    for chunk in chunks(batches):
-        columns = (chunk[name].to_pylist() for name in ("tile", "role", "node", "n_copies"))
-        yield from map(_Seat, *columns, map(np.unique, _ngram_lists(chunk["text"], n)))
-
-
-def _verify(
-    batches: Iterable[pa.RecordBatch], n: int, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by tile, hosts first. Only the hosts are held; visitors stream past."""
-    for _, tile in groupby(_read_seats(batches, n), attrgetter("tile")):
-        for role, seats in groupby(tile, attrgetter("role")):
-            if role != "visitor":
-                hosts = list(seats)
-                block = _Block(hosts)
-                tally = Tally([host.node for host in hosts], [host.n_copies for host in hosts])
-                seats = hosts if role == "peer" else []
-            for position, (seat, similarities) in enumerate(_compared(block, iter(seats))):
-                partners = similarities[:position] if role == "peer" else similarities
-                tally.link(seat.node, seat.n_copies, np.flatnonzero(partners >= threshold))
-        yield from tally.rows()
-
-
-def _compared(block: _Block, seats: Iterator[_Seat]) -> Iterator[tuple[_Seat, np.ndarray]]:
-    while some := list(islice(seats, _VISITORS_AT_ONCE)):
-        yield from zip(some, block.similarities(some))

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from cutover.llm import jaccard, queries
-from cutover.llm.jaccard import Banding, drop_near_duplicates, jaccard_join
+from cutover.llm.jaccard import drop_near_duplicates, jaccard_join
+from cutover.llm.ngram_sets import Banding
 from tests.llm.corpus import classes_by_brute_force, documents, prose, run_statement, words_of
 from tests.support import assert_same_table, in_order, tuples
 
@@ -42,7 +43,7 @@ def odd_rows() -> list[tuple]:
     return [*rows, rows[0], rows[-1], (None, texts[0]), (None, "no id"), (rows[5][0], "same id")]
 
 
-@pytest.mark.parametrize("block_docs", [jaccard.BLOCK_DOCS, 16])
+@pytest.mark.parametrize("block_docs", [jaccard.BLOCK_DOCS, 16, 5])
 def test_links_and_classes_are_those_of_all_pairs(spark, monkeypatch, block_docs):
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block_docs)
     rows = odd_rows()
@@ -51,6 +52,20 @@ def test_links_and_classes_are_those_of_all_pairs(spark, monkeypatch, block_docs
     assert found == in_order(classes_by_brute_force(sets, is_link))
 
 
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def counted(*arguments):
+        seats = all_seats(*arguments)
+        n_seats.append(seats.count())
+        return seats
+
+    n, n_seats, all_seats, words = 20_000, [], jaccard._seats, prose(0, 120).split()
+    monkeypatch.setattr(jaccard, "_seats", counted)
+    texts = [" ".join([*words[: no % 120], f"{no}", *words[no % 120 + 1 :]]) for no in range(n)]
+    found = jaccard_join(documents(spark, enumerate([*texts, " ".join(words[:80])])))
+    assert tuples(found.groupBy("class_id", "n_links").count()) == [(0, n - 1, n), (n, 0, 1)]
+    assert n_seats[0] < 1.1 * n
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     rows = [(3, text), (2, text + " more"), (2, text + " more"), (None, text), (4, ""), (5, None)]
