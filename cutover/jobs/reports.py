@@ -33,46 +33,13 @@ def run_reports(progress: Progress, output: Output, inspect_product: str | None)
     ``product_status_view`` shows what ``inspect_product`` waits on. Returns the size of each
     output as written.
     """
-    plan, spark = progress.plan, output.spark
-    names = constant_rows(spark, [(inspect_product,)], root="string").dropna()
-    _, roots, settled = concurrently(
-        spark,
-        lambda: screen_inputs(progress, output),
-        lambda: _match_roots(plan, names, output),
-        progress.materialized,
-    )
-    graphs = {
-        "template_view": lambda: views.template_view(plan.template.to_table(spark)),
-        "source_product_view": lambda: views.type_view(source_product_graph(plan)),
-        "full_view": lambda: views.full_view(plan),
-        "full_status_view": lambda: views.full_status_view(settled),
-        "product_status_view": lambda: views.lineage_view(settled, roots, Direction.UPSTREAM),
-    }
-    tables = {
-        "task_report": lambda name: output.write(name, settled.report()),
-        "dashboard_tables": lambda name: write_dashboard(settled.tasks, output / name),
-    }
+    names = constant_rows(output.spark, [(inspect_product,)], root="string").dropna()
 
-    def write_view(name: str, build: Callable[[], Graph]) -> DataFrame:
-        return write_graph(output / name, build()).rows().select(F.lit(name), "kind")
+    def write() -> DataFrame:
+        match = partial(_match_roots, progress.plan, names, output)
+        return _write_reports(*concurrently(output.spark, progress.materialized, match), output)
 
-    def write_table(name: str, write: Callable[[str], DataFrame]) -> DataFrame:
-        return write(name).select(F.lit(name), F.lit("row"))
-
-    written = concurrently(
-        spark,
-        *(partial(write_view, *entry) for entry in graphs.items()),
-        *(partial(write_table, *entry) for entry in tables.items()),
-    )
-    fields = {"output_name": "string", "kind": "string"}
-    even_if_empty = constant_rows(spark, [(name, None) for name in graphs | tables], **fields)
-    kinds = union_all(rows.toDF(*fields) for rows in (*written, even_if_empty))
-    sizes = kinds.groupBy("output_name").agg(
-        F.count("kind").alias("n_rows"),
-        F.count_if(F.col("kind") == "vertex").alias("n_vertices"),
-        F.count_if(F.col("kind") == "edge").alias("n_edges"),
-    )
-    return materialize(sizes)
+    return output.after_checks(partial(screen_inputs, progress, output), write)
 
 
 def write_dashboard(tasks: DataFrame, output: Output) -> DataFrame:
@@ -115,6 +82,42 @@ def workbook_report(
     return report
 
 
+def _write_reports(settled: Progress, roots: DataFrame, output: Output) -> DataFrame:
+    plan, spark = settled.plan, output.spark
+    graphs = {
+        "template_view": lambda: views.template_view(plan.template.to_table(spark)),
+        "source_product_view": lambda: views.type_view(source_product_graph(plan)),
+        "full_view": lambda: views.full_view(plan),
+        "full_status_view": lambda: views.full_status_view(settled),
+        "product_status_view": lambda: views.lineage_view(settled, roots, Direction.UPSTREAM),
+    }
+    tables = {
+        "task_report": lambda name: output.write(name, settled.report()),
+        "dashboard_tables": lambda name: write_dashboard(settled.tasks, output / name),
+    }
+
+    def write_view(name: str, build: Callable[[], Graph]) -> DataFrame:
+        return write_graph(output / name, build()).rows().select(F.lit(name), "kind")
+
+    def write_table(name: str, write: Callable[[str], DataFrame]) -> DataFrame:
+        return write(name).select(F.lit(name), F.lit("row"))
+
+    written = concurrently(
+        spark,
+        *(partial(write_view, *entry) for entry in graphs.items()),
+        *(partial(write_table, *entry) for entry in tables.items()),
+    )
+    fields = {"output_name": "string", "kind": "string"}
+    even_if_empty = constant_rows(spark, [(name, None) for name in graphs | tables], **fields)
+    kinds = union_all(rows.toDF(*fields) for rows in (*written, even_if_empty))
+    sizes = kinds.groupBy("output_name").agg(
+        F.count("kind").alias("n_rows"),
+        F.count_if(F.col("kind") == "vertex").alias("n_vertices"),
+        F.count_if(F.col("kind") == "edge").alias("n_edges"),
+    )
+    return materialize(sizes)
+
+
 def _match_roots(plan: Plan, names: DataFrame, output: Output) -> DataFrame:
     roots = lineage.find_roots(plan, names)
     unmatched = names.select("root").distinct().join(roots, "root", "anti")

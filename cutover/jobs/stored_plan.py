@@ -40,9 +40,11 @@ def screen_inputs(progress: Progress, output: Output) -> None:
 
 
 def load_plan(progress: Progress, output: Output) -> Graph:
-    """Screen the inputs, then store the whole graph with its reported statuses."""
-    screen_inputs(progress, output)
-    return write_graph(output, progress_graph(progress))
+    """Screen the inputs, and store the whole graph with its reported statuses."""
+    return output.after_checks(
+        lambda: screen_inputs(progress, output),
+        lambda: write_graph(output, progress_graph(progress)),
+    )
 
 
 def read_plan(output: Output, template: Template) -> Plan:

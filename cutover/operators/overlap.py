@@ -1,6 +1,7 @@
 """Sources and products that belong together because their links overlap.
 
-A product's sources stay one row each throughout, so no list has to fit a single task.
+Lists are compared and paired up as one row per source. Only where a result spells a list out, or
+its sources are ranked, does one product's list pass through a single task.
 """
 
 from fractions import Fraction

@@ -31,16 +31,23 @@ class Progress:
     Creating one reduces both inputs, side by side: the catalogue to its owners and links, and
     the log to ``reported``, the last status and position per ``id_task``. Another plan under
     the same log can be handed that table. Updates for tasks that the plan lacks have no effect.
+
+    A caller that reads a single result once makes it ``lazy``. Nothing is stored then, and the
+    scans read only the columns which that result needs.
     """
 
-    def __init__(self, plan: Plan, updates: DataFrame, reported: DataFrame | None = None):
-        self.updates = UPDATES.conform(updates)
+    def __init__(
+        self, plan: Plan, updates: DataFrame, reported: DataFrame | None = None, lazy: bool = False
+    ):
+        self.plan, self.updates = plan, UPDATES.conform(updates)
         last = log.latest(self.updates).toDF("id_task", "reported", *log.POSITION)
-        self.plan, self.reported = concurrently(
-            plan.spark,
-            lambda: plan.materialized,
-            lambda: materialize(last) if reported is None else reported,
-        )
+        self.reported = last if reported is None else reported
+        if not lazy:
+            self.plan, self.reported = concurrently(
+                plan.spark,
+                lambda: plan.materialized,
+                lambda: materialize(last) if reported is None else reported,
+            )
 
     @cached_property
     def reported_tasks(self) -> DataFrame:

@@ -50,24 +50,24 @@ def export_task_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind all charts: totals, shares per type, and counts per owner."""
     data = Workspace(spark, data_dir)
-    return reports.write_dashboard(data.progress.tasks, data.output("dashboard_tables"))
+    return reports.write_dashboard(data.task_statuses, data.output("dashboard_tables"))
 
 
 def status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tasks in each status."""
-    return dashboard.status_totals(Workspace(spark, data_dir).progress.tasks)
+    return dashboard.status_totals(Workspace(spark, data_dir).task_statuses)
 
 
 def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of source tasks and of product tasks in each status."""
-    return dashboard.status_share(Workspace(spark, data_dir).progress.tasks)
+    return dashboard.status_share(Workspace(spark, data_dir).task_statuses)
 
 
 def status_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks per source or product name and status, in the bar chart's ascending order."""
-    return dashboard.status_by_owner(Workspace(spark, data_dir).progress.tasks)
+    return dashboard.status_by_owner(Workspace(spark, data_dir).task_statuses)
 
 
 def status_by_owner_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks per source or product name and status, in the polar chart's descending order."""
-    return dashboard.status_by_owner(Workspace(spark, data_dir).progress.tasks, descending=True)
+    return dashboard.status_by_owner(Workspace(spark, data_dir).task_statuses, descending=True)

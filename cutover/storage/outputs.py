@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import TypeVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from cutover.storage.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
+_Result = TypeVar("_Result")
+
 REPLACED = ".replaced"
 _DATA_FILES = "part-*"
 # How the names of the files begin that a job itself puts into a table's folder.
@@ -83,6 +86,13 @@ class Output:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return concurrently(self.spark, *writes)
 
+    def after_checks(self, check: Callable[[], object], write: Callable[[], _Result]) -> _Result:
+        """Run both. Only under ``strict`` can ``check`` stop the job, so only then is it first."""
+        if not self.strict:
+            return concurrently(self.spark, write, check)[0]
+        check()
+        return write()
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a Parquet table."""
         rows.write.parquet(self.path(name), mode="append")

@@ -101,6 +101,12 @@ class Workspace:
         """The plan with all updates laid over it."""
         return Progress(*concurrently(self.spark, lambda: self.plan, lambda: self.updates))
 
+    @cached_property
+    def task_statuses(self) -> DataFrame:
+        """``progress.tasks`` for a query that reads them only once."""
+        inputs = concurrently(self.spark, lambda: self.plan, lambda: self.updates)
+        return Progress(*inputs, lazy=True).tasks
+
     def _stands_in_for_table(self, path: str, schema: InputSchema) -> bool:
         table = f"{self.data_dir}/{schema.name}.parquet"
         return not files.exists(self.spark, table) and files.exists(self.spark, path)
