@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 # On average, a block has at most this many vectors and this many components in all.
 BLOCK_ROWS = 8_192
 BLOCK_VALUES = 4 * 2**20
+# With few vectors, blocks shrink until every task has a tile, but no further than this.
+MIN_BLOCK_ROWS = 256
 
 _ROWS_AT_ONCE = 128
 _MAX_CODE = 127
@@ -155,8 +157,10 @@ def _seats(nodes: DataFrame, cells: Cells) -> DataFrame:
     schema = "node binary, dim int, codes binary, scales double, errors double, cells array<bigint>"
     vectors = nodes.select("node", "dim", "embedding")
     codes = as_table(vectors.mapInArrow(partial(_quantise, cells), schema), "codes")
+    n_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = min(max(codes.count() / math.sqrt(2 * n_tasks), MIN_BLOCK_ROWS), BLOCK_ROWS)
     codes = codes.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
-    rows_per_block = F.least(F.lit(BLOCK_ROWS), F.ceil(BLOCK_VALUES / F.col("dim")))
+    rows_per_block = F.least(F.lit(block_rows), F.ceil(BLOCK_VALUES / F.col("dim")))
     n_blocks = codes.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
     block, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other")
     return (
