@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 # When the open windows of a task could hold this many tokens, they are all closed.
 MAX_OPEN_TOKENS = 8 * 2**20
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_200_000
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _NO_WINDOW = -(2**30)

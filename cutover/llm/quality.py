@@ -37,7 +37,7 @@ SCRIPTS = (
     "Telugu", "Thai", "Georgian", "Hangul", "Ethiopic", "Hiragana", "Katakana", "Han",
 )
 REPEAT_WINDOW = 5
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 500_000
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ("chars_per_token", "fallback_share", "token_entropy")

@@ -46,6 +46,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
         for start, end in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise hold on to what the slice's work has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
