@@ -3,12 +3,17 @@
 Each archive is converted by the task that reads it, record by record, and nothing is shuffled.
 """
 
+import io
 import json
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +32,13 @@ from cutover.llm.warc_records import (
     unpacked,
     write_record,
 )
+from cutover.sources.folders import empty_files, scan_folder
 
 ship_with_tasks(__name__)
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
+_FETCH_BYTES = 8 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _BATCH_ROWS = 4_096
 
@@ -50,9 +57,9 @@ class _Derived(NamedTuple):
 
 
 def read_archives(spark: SparkSession, folder: str, pattern: str = "*.warc{,.gz}") -> DataFrame:
-    """``(path, content)`` of the archives below a folder. Each must be smaller than 2 GiB."""
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    return spark.read.load(folder, "binaryFile", **options).select("path", "content")
+    """``(path, content)`` of the archives below a folder. Content is read only if it is used."""
+    scan = scan_folder(spark, folder, pattern)
+    return scan.union(empty_files(scan))
 
 
 def build_derivatives(archives: DataFrame) -> DataFrame:
@@ -71,9 +78,18 @@ def build_derivatives(archives: DataFrame) -> DataFrame:
     content. Pages are converted whole, and an empty one gives an empty text. Repeated rows give
     repeated records. Other columns are ignored, and no rows give no rows.
     """
-    texts = ", ".join(f"{name} string" for name in _Derived._fields[:-1])
-    schema = f"path string, position bigint, {texts}, record binary"
-    return archives.select(F.col("path").cast("string"), "content").mapInArrow(_convert, schema)
+    return _derivatives(archives, "content", io.BytesIO)
+
+
+def stream_derivatives(archives: DataFrame) -> DataFrame:
+    """``build_derivatives`` for archives of any size, which tasks stream from their ``path``.
+
+    A task holds one record at a time, whereas a ``content`` cell is held whole and must be smaller
+    than 2 GiB. Files are opened by Arrow, which knows local paths, HDFS, S3 and GCS, and takes its
+    credentials from the executors' environment. A null path is an empty archive. A file that cannot
+    be read fails its task, so that Spark tries again and no outage passes for damage.
+    """
+    return _derivatives(archives, "path", _open_file)
 
 
 def write_archives(derived: DataFrame, folder: str) -> None:
@@ -88,11 +104,27 @@ def write_archives(derived: DataFrame, folder: str) -> None:
     rows.write.partitionBy("record_type").text(folder, "gzip", lineSep=RECORD_END.decode())
 
 
-def _convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _derivatives(archives: DataFrame, source: str, open_source: Callable) -> DataFrame:
+    texts = ", ".join(f"{name} string" for name in _Derived._fields[:-1])
+    schema = f"path string, position bigint, {texts}, record binary"
+    sources = archives.select(F.col("path").cast("string"), F.col(source).alias("source"))
+    return sources.mapInArrow(partial(_convert, open_source=open_source), schema)
+
+
+def _open_file(path: str | None) -> io.BufferedIOBase:
+    if path is None:
+        return io.BytesIO()
+    # Spark's paths are not escaped as addresses are, and call S3 by the name of its connector.
+    address = path if path.startswith("/") else quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
+    file_system, location = FileSystem.from_uri(address)
+    return io.BufferedReader(file_system.open_input_file(location), _FETCH_BYTES)
+
+
+def _convert(batches: Iterable[pa.RecordBatch], open_source: Callable) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for position, derived in _derive_all(content.as_py()):
+        for path, source in zip(batch["path"].to_pylist(), batch["source"]):
+            for position, derived in _derive_all(open_source(source.as_py())):
                 rows.append((path, position, *derived))
                 n_bytes += len(derived.record or b"")
                 if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -108,12 +140,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows), types.values())), names=names)
 
 
-def _derive_all(archive: bytes | None) -> Iterator[tuple[int, _Derived]]:
-    for position, record in enumerate(read_records(archive) if archive else ["empty archive"]):
-        if isinstance(record, str):
-            yield position, _Derived(problem=record)
-        elif (fields := record.fields()).get("warc-type", "").lower() == "response":
-            yield from ((position, derived) for derived in _derive(record, fields))
+def _derive_all(archive: io.BufferedIOBase) -> Iterator[tuple[int, _Derived]]:
+    with archive:
+        for position, record in enumerate(read_records(archive)):
+            if isinstance(record, str):
+                yield position, _Derived(problem=record)
+            elif (fields := record.fields()).get("warc-type", "").lower() == "response":
+                yield from ((position, derived) for derived in _derive(record, fields))
 
 
 def _derive(record: Message, fields: dict[str, str]) -> Iterator[_Derived]:

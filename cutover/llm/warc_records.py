@@ -1,14 +1,16 @@
 """Reading and writing single records of the WARC format (ISO 28500) and the responses in them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
+import pyarrow as pa
+
 from cutover.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,6 +26,14 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_VERSION = b"WARC/"
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
+_READ_BYTES = 2**16
+# Enough of a gzip member to hold its header, its code tables and the start of its content.
+_PROBE_BYTES = 2**12
+# The HTTP content codings that Arrow undoes, with its names for them.
+_ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
 
 
 class Message(NamedTuple):
@@ -38,26 +48,17 @@ class Message(NamedTuple):
         return {name.lower(): value for name, value in reversed(self.headers)}
 
 
-def read_records(archive: bytes) -> Iterator[Message | str]:
+def read_records(archive: io.BufferedIOBase) -> Iterator[Message | str]:
     """The records of a plain or gzipped archive; a text in their place says what is damaged.
 
-    After a damaged record, reading goes on at the next version line.
+    Only one record is held at a time. After a damaged one, reading goes on at the next version
+    line, and after a damaged gzip member at the next member. Errors of the file system are raised.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    lost = False
-    try:
-        while line := stream.readline(MAX_BYTES):
-            if line.startswith(b"WARC/"):
-                record = _read_record(line, stream)
-                lost = isinstance(record, str)
-                yield record
-            elif line.strip() and not lost:
-                lost = True
-                yield "bytes outside any record"
-    except (EOFError, OSError, zlib.error):
-        yield "broken gzip stream"
+    start = archive.read(len(_GZIP_START.pattern))
+    archive.seek(0)
+    if not start:
+        return iter(["empty archive"])
+    return _gzipped_records(archive) if _GZIP_START.match(start) else _plain_records(archive)
 
 
 def write_record(headers: Headers, block: bytes) -> bytes:
@@ -88,17 +89,17 @@ def unpacked(body: bytes, coding: str) -> bytes:
     """A body without its content coding; raises ``ValueError`` if that cannot be undone."""
     if coding in ("", "identity") or not body:
         return body
-    if coding not in ("gzip", "x-gzip", "deflate"):
+    if coding in _ARROW_CODINGS:
+        content = _unpacked_by_arrow(body, _ARROW_CODINGS[coding])
+    elif coding in ("gzip", "x-gzip", "deflate"):
+        content = _unpacked_by_zlib(body)
+    else:
         raise ValueError(f"unsupported content coding {coding}")
-    for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        try:
-            content = zlib.decompressobj(window_bits).decompress(body, MAX_BYTES + 1)
-        except zlib.error:
-            continue
-        if len(content) > MAX_BYTES:
-            raise ValueError("body too large when unpacked")
-        return content
-    raise ValueError(f"broken {coding} body")
+    if content is None:
+        raise ValueError(f"broken {coding} body")
+    if len(content) > MAX_BYTES:
+        raise ValueError("body too large when unpacked")
+    return content
 
 
 def as_text(content: bytes, content_type: str) -> str:
@@ -132,6 +133,93 @@ def matches_digest(declared: str | None, data: bytes) -> bool | None:
     )
 
 
+class _Members(io.RawIOBase):
+    """The content of all gzip members from a file's position on. The current is at ``start``."""
+
+    def __init__(self, archive: io.BufferedIOBase):
+        self.start = archive.tell()
+        self._archive, self._packed, self._member = archive, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and (self._member or self._begin_member()):
+            packed = self._packed or self._archive.read(_READ_BYTES)
+            content = self._member.decompress(packed, len(buffer))
+            self._packed = self._member.unconsumed_tail
+            if self._member.eof:
+                self._packed, self._member = self._member.unused_data, None
+            elif not (packed or content):
+                raise EOFError
+        buffer[: len(content)] = content
+        return len(content)
+
+    def _begin_member(self) -> bool:
+        """Pass over the zeros that may pad a member; false at the end of the file."""
+        while not (packed := self._packed.lstrip(b"\0")):
+            self._packed = self._archive.read(_READ_BYTES)
+            if not self._packed:
+                return False
+        self.start = self._archive.tell() - len(packed)
+        self._packed, self._member = packed, zlib.decompressobj(_GZIP_FORMAT)
+        return True
+
+
+def _gzipped_records(archive: io.BufferedIOBase) -> Iterator[Message | str]:
+    while True:
+        members = _Members(archive)
+        with suppress(EOFError, zlib.error):
+            yield from _plain_records(io.BufferedReader(members, _READ_BYTES))
+            return
+        yield "broken gzip stream"
+        if not _seek_member(archive, members.start + 1):
+            return
+
+
+def _seek_member(archive: io.BufferedIOBase, at: int) -> bool:
+    """Go to the first gzip member from ``at`` on that begins with a record, if there is one."""
+    archive.seek(at)
+    while window := archive.read(_READ_BYTES + _PROBE_BYTES):
+        for found in _GZIP_START.finditer(window):
+            probe = window[found.start() : found.start() + _PROBE_BYTES]
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP_FORMAT).decompress(probe, len(_VERSION)) == _VERSION:
+                    archive.seek(at + found.start())
+                    return True
+        at = archive.seek(at + min(len(window), _READ_BYTES))
+    return False
+
+
+def _plain_records(stream: io.BufferedIOBase) -> Iterator[Message | str]:
+    lost = False
+    while line := stream.readline(_READ_BYTES):
+        if line.startswith(_VERSION):
+            record = _read_record(line, stream)
+            lost = isinstance(record, str)
+            yield record
+        elif line.strip() and not lost:
+            lost = True
+            yield "bytes outside any record"
+
+
+def _unpacked_by_zlib(body: bytes) -> bytes | None:
+    for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        with suppress(zlib.error):
+            return zlib.decompressobj(window_bits).decompress(body, MAX_BYTES + 1)
+    return None
+
+
+def _unpacked_by_arrow(body: bytes, codec: str) -> bytes | None:
+    content = bytearray()
+    with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+        while len(content) <= MAX_BYTES and (piece := stream.read(_READ_BYTES)):
+            content += piece
+        return bytes(content)
+    return None
+
+
 def _read_record(version: bytes, stream: io.BufferedIOBase) -> Message | str:
     lines = []
     while (line := stream.readline(MAX_BYTES)).strip(b"\r\n"):

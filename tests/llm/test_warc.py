@@ -3,17 +3,22 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 import time
+import tracemalloc
 from email.parser import BytesHeaderParser
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cutover.llm.html_text import Page, read_page
-from cutover.llm.warc import build_derivatives, read_archives, write_archives
-from tests.llm.corpus import frame
-from tests.support import tuples
+from cutover.llm.warc import build_derivatives, read_archives, stream_derivatives, write_archives
+from cutover.llm.warc_records import read_records, unpacked
+from tests.llm.corpus import frame, plan_of
+from tests.support import assert_same_table, tuples
 
 ARCHIVES = "path string, content binary"
 PAGE = "<title>Caf&eacute;</title><p>Un <b>caf</b>é<br>noir <a href='/x?a=1&amp;b'>ici</a>"
@@ -95,8 +100,12 @@ def test_damage_is_reported_and_the_rest_is_converted(spark):
         "no body": (record(response(b"", html + "; charset=nonsense")), both),
         "long": (record(response(b"<p>many words" * 500_000, html)), both),
         "coding": (
+            record(response(b"x", html, "Content-Encoding: compress")),
+            [("metadata", "unsupported content coding compress")],
+        ),
+        "packed body": (
             record(response(b"x", html, "Content-Encoding: br")),
-            [("metadata", "unsupported content coding br")],
+            [("metadata", "broken br body")],
         ),
         "digest": (
             record(response(b"x", html), Block_Digest=sha1(b"other")),
@@ -112,8 +121,71 @@ def test_damage_is_reported_and_the_rest_is_converted(spark):
     assert (len(repeated), len(set(repeated))) == (4, 2)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert build_derivatives(frame(spark, ARCHIVES, [])).collect() == []
+@pytest.mark.parametrize("n_bytes", [200, 300_000])
+@pytest.mark.parametrize("damage", ["header", "middle", "checksum", "cut"])
+def test_a_damaged_gzip_member_costs_no_other_record(n_bytes, damage):
+    blocks = [random.Random(seed).randbytes(n_bytes).hex().encode() for seed in range(5)]
+    members = [gzip.compress(record(block)) for block in blocks]
+    whole, half = members[1], len(members[1]) // 2
+    members[1] = {
+        "header": b"??" + whole[2:],
+        "middle": whole[:half] + b"\x1f\x8b\x08" * 9 + whole[half + 27 :],
+        "checksum": whole[:-8] + b"????" + whole[-4:],
+        "cut": whole[:half],
+    }[damage]
+    found = list(read_records(io.BytesIO(b"".join(members) + bytes(100_000))))
+    assert [problem for problem in found if isinstance(problem, str)][-1] == "broken gzip stream"
+    assert [own.body for own in (found[0], *found[-3:])] == [blocks[0], *blocks[2:]]
+
+
+def test_an_outage_is_not_mistaken_for_damage():
+    class Failing(io.BytesIO):
+        def read(self, size):
+            if self.tell():
+                raise OSError("connection lost")
+            return super().read(size)
+
+    archive = gzip.compress(record(random.Random(0).randbytes(200_000)))
+    with pytest.raises(OSError, match="connection lost"):
+        list(read_records(Failing(archive)))
+
+
+def test_memory_does_not_grow_with_the_archive():
+    archive = io.BytesIO(gzip.compress(record(bytes(100_000)) * 10) * 200)
+    tracemalloc.start()
+    n_bytes = sum(len(own.body) for own in read_records(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes == 200_000_000 > 100 * peak
+
+
+@pytest.mark.parametrize(("coding", "codec"), [("gzip",) * 2, ("br", "brotli"), ("zstd",) * 2])
+def test_content_codings_are_undone_within_a_bound(coding, codec, monkeypatch):
+    content = PAGE.encode() * 5_000
+    body = pa.compress(content, codec, asbytes=True)
+    assert unpacked(body, coding) == content
+    monkeypatch.setattr("cutover.llm.warc_records.MAX_BYTES", 1_000)
+    with pytest.raises(ValueError, match="too large"):
+        unpacked(body, coding)
+
+
+@pytest.mark.parametrize("derive", [build_derivatives, stream_derivatives])
+def test_no_rows_give_no_rows_and_a_null_row_a_problem(spark, derive):
+    assert derive(frame(spark, ARCHIVES, [])).collect() == []
+    assert tuples(derive(frame(spark, ARCHIVES, [(None, None)])), "problem") == [("empty archive",)]
+
+
+def test_streamed_files_give_the_same_records(spark, tmp_path):
+    records = [record(response(b"<p>page %d" % no, "Content-Type: text/html")) for no in range(9)]
+    (tmp_path / "plain 100% #1?.warc").write_bytes(b"".join(records[:4]))
+    (tmp_path / "größe.warc.gz").write_bytes(b"junk".join(map(gzip.compress, records[4:])))
+    (tmp_path / "empty.warc").touch()
+    archives = read_archives(spark, str(tmp_path))
+    streamed = stream_derivatives(archives)
+    assert "content:binary" not in plan_of(streamed)
+    assert_same_table(streamed, build_derivatives(archives))
+    problems = [(None, 18), ("broken gzip stream", 4), ("empty archive", 1)]
+    assert tuples(streamed.groupBy("problem").count()) == problems
 
 
 def test_from_files_to_files(spark, tmp_path):
