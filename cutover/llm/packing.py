@@ -6,7 +6,7 @@ documents as they are tokenised and nothing is shuffled.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import count
 from typing import NamedTuple
@@ -16,19 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.errors import InputError
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm import vocabularies
-from cutover.llm.vocabularies import ID_BYTES, JsonVocabulary
-from cutover.llm.words import chunks, split_words
+from cutover.llm.vocabularies import ID_BYTES, Vocabulary
+from cutover.llm.words import chunks
 
 ship_with_tasks(__name__)
 
 # When the open windows of a task could hold this many tokens, they are all closed.
 MAX_OPEN_TOKENS = 8 * 2**20
 REMEMBERED_WORDS = 1_200_000
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
+_PLACE = ("doc_id", "start", "length", "offset")
 _NO_WINDOW = -(2**30)
 
 
@@ -117,7 +118,7 @@ class Packer:
 
 def pack(
     docs: DataFrame,
-    tokenizer_file: str = "word_bpe_49k.json",
+    tokenizer_file: str = TOKENIZER_FILE,
     size: int = 4096,
     end_id: int = 2,
     fill_gaps: bool = True,
@@ -129,57 +130,107 @@ def pack(
     without gaps from ``offset`` 0 and have at most ``size`` ids; sequence ids are unique but not
     consecutive. A document is cut where it exceeds ``size``. With ``fill_gaps``, some of those in
     the windows still open at the end of a partition are cut too, so that all but one are full.
-    The tokenizer must be a ``tokenizers`` file that drops white space.
+    The tokenizer is any file that ``vocabularies.load`` reads; it adds no special tokens.
 
     A null or empty text is ``end_id`` alone. Each row is packed, also repeated rows and those
     without id. Other columns are ignored, and no rows give no rows.
     """
+    schema = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
+    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, _piece_rows, schema)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    tokenizer_file: str = TOKENIZER_FILE,
+    size: int = 4096,
+    end_id: int = 2,
+    fill_gaps: bool = True,
+    pad_id: int = 0,
+) -> DataFrame:
+    """``pack`` as a trainer reads it: one row ``(sequence_id, n_tokens, input_ids, pieces)`` each.
+
+    ``input_ids`` are ``n_tokens`` ids and then ``pad_id`` up to ``size``. ``pieces`` are the
+    ``(doc_id, start, length, offset)`` in their order, from which attention masks and positions
+    can restart at each document. Odd rows fare as in ``pack``, and nothing is shuffled either.
+    """
+    place = ", ".join(f"{name}: bigint" for name in _PLACE)
+    lists = f"input_ids array<int>, pieces array<struct<{place}>>"
+    schema = f"sequence_id bigint, n_tokens bigint, {lists}"
+    as_rows = partial(_sequence_rows, size=size, pad_id=pad_id)
+    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, as_rows, schema)
+
+
+def _packed(
+    docs: DataFrame,
+    tokenizer_file: str,
+    size: int,
+    end_id: int,
+    fill_gaps: bool,
+    as_rows: Callable[[Iterable[tuple[list[Piece], int]]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
     if size < 1:
         raise ValueError("size must be positive")
     vocabulary = vocabularies.load(docs.sparkSession, tokenizer_file, REMEMBERED_WORDS)
-    if not (isinstance(vocabulary, JsonVocabulary) and vocabulary.drops_white_space()):
-        raise InputError(f"{tokenizer_file} is not a JSON tokenizer that drops white space")
-    packing = partial(_pack, vocabulary=vocabulary, size=size, end_id=end_id, fill_gaps=fill_gaps)
+
+    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, sequence_ids = Packer(size), None
+        for chunk in chunks(batches):
+            sequence_ids, full = sequence_ids or count(chunk["partition"][0].as_py() << 32), []
+            for document in _tokenised(chunk, vocabulary, end_id):
+                full += packer.add(document)
+                if packer.n_open * size >= MAX_OPEN_TOKENS:
+                    full += packer.close(fill_gaps)
+            if full:
+                yield as_rows(zip(full, sequence_ids))
+        if packer.n_open:
+            yield as_rows(zip(packer.close(fill_gaps), sequence_ids))
+
     return (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         # The rule does best on a random order, and a retried task must see the same one.
         .sortWithinPartitions(F.xxhash64("doc_id"), "text")
         .withColumn("partition", F.spark_partition_id())
-        .mapInArrow(packing, ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary")
+        .mapInArrow(pack_partition, schema)
     )
 
 
-def _pack(
-    batches: Iterable[pa.RecordBatch],
-    vocabulary: JsonVocabulary,
-    size: int,
-    end_id: int,
-    fill_gaps: bool,
-) -> Iterator[pa.RecordBatch]:
-    packer, sequence_ids = Packer(size), None
+def _tokenised(chunk: pa.RecordBatch, vocabulary: Vocabulary, end_id: int) -> Iterator[Piece]:
+    ids, bounds = vocabulary.encode_whole(chunk["text"])
+    ids, bounds = ids.astype("<u4", copy=False), bounds.tolist()
     ending = end_id.to_bytes(ID_BYTES, "little")
-    for chunk in chunks(batches):
-        sequence_ids = sequence_ids or count(chunk["partition"][0].as_py() << 32)
-        ids, bounds = vocabulary.encode(split_words(chunk["text"]))
-        ids, bounds, full = ids.astype("<u4", copy=False), bounds.tolist(), []
-        for doc_id, start, end in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
-            full += packer.add(Piece(doc_id, 0, end - start + 1, ids[start:end].tobytes() + ending))
-            if packer.n_open * size >= MAX_OPEN_TOKENS:
-                full += packer.close(fill_gaps)
-        yield from _rows(full, sequence_ids)
-    if packer.n_open:
-        yield from _rows(packer.close(fill_gaps), sequence_ids)
-
-
-def _rows(windows: list[list[Piece]], sequence_ids: Iterator[int]) -> Iterator[pa.RecordBatch]:
+    for doc_id, start, end in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
+        yield Piece(doc_id, 0, end - start + 1, ids[start:end].tobytes() + ending)
+
+
+def _piece_rows(windows: Iterable[tuple[list[Piece], int]]) -> pa.RecordBatch:
     numbers, ids = [], []
-    for window, sequence_id in zip(windows, sequence_ids):
+    for window, sequence_id in windows:
         offset = 0
         for doc_id, start, doc_tokens, own_ids in window:
             length = len(own_ids) // ID_BYTES
             numbers.append((doc_id, start, length, doc_tokens, sequence_id, offset))
             ids.append(own_ids)
             offset += length
-    if ids:
-        columns = [pa.array(column, pa.int64()) for column in zip(*numbers)]
-        yield pa.record_batch([*columns, pa.array(ids, pa.binary())], names=[*_NUMBERS, "ids"])
+    columns = [pa.array(column, pa.int64()) for column in zip(*numbers)]
+    return pa.record_batch([*columns, pa.array(ids, pa.binary())], names=[*_NUMBERS, "ids"])
+
+
+def _sequence_rows(
+    windows: Iterable[tuple[list[Piece], int]], size: int, pad_id: int
+) -> pa.RecordBatch:
+    rows = []
+    for window, sequence_id in windows:
+        ids, places, offset = np.full(size, pad_id, np.int32), [], 0
+        for piece in window:
+            ids[offset : offset + piece.length] = np.frombuffer(piece.ids, "<u4")
+            places.append((piece.doc_id, piece.start, piece.length, offset))
+            offset += piece.length
+        rows.append((sequence_id, offset, ids, places))
+    types = {
+        "sequence_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "input_ids": pa.list_(pa.int32()),
+        "pieces": pa.list_(pa.struct(dict.fromkeys(_PLACE, pa.int64()))),
+    }
+    return pa.record_batch(list(map(pa.array, zip(*rows), types.values())), names=list(types))

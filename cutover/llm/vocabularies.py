@@ -1,4 +1,4 @@
-"""Public tokenizers, applied word by word so that each distinct word is encoded only once."""
+"""Public tokenizers, applied to whole texts, or word by word so that each word is encoded once."""
 
 import base64
 import os
@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from cutover.errors import InputError
 from cutover.functions.workers import ship_with_tasks
-from cutover.llm.words import Words, bounds_of
+from cutover.llm.words import Words, bounds_of, split_words
 
 ship_with_tasks(__name__)
 
@@ -106,6 +106,11 @@ class Vocabulary(ABC):
         bounds = np.frombuffer(offsets, np.int64)[words.bounds] // ID_BYTES
         return np.frombuffer(data or b"", np.uint32, bounds[-1]), bounds
 
+    def encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, but the very ids that a model sees, white space included."""
+        ids = [np.array(self._encode_text(text or ""), np.uint32) for text in texts.to_pylist()]
+        return np.concatenate(ids), bounds_of(np.fromiter(map(len, ids), np.int64))
+
     def byte_ids(self) -> list[int]:
         """The ids that stand for a raw byte of a character for which there is no token."""
         return []
@@ -113,6 +118,9 @@ class Vocabulary(ABC):
     @abstractmethod
     def _parse(self, content: bytes): ...
 
+    @abstractmethod
+    def _encode_text(self, text: str) -> list[int]: ...
+
     @abstractmethod
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words one after another, and the bounds of each word among them."""
@@ -128,6 +136,9 @@ class PieceVocabulary(Vocabulary):
     def _parse(self, content: bytes):
         return sentencepiece.SentencePieceProcessor(model_proto=content)
 
+    def _encode_text(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text)
+
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = pa.array(self.tokenizer.encode(words, num_threads=1), pa.large_list(pa.uint32()))
         return lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -147,6 +158,9 @@ class RankVocabulary(Vocabulary):
             "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens=separator
         )
 
+    def _encode_text(self, text: str) -> list[int]:
+        return self.tokenizer.encode_ordinary(text)
+
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         def encode(some: Sequence[str]) -> np.ndarray:
             text = " " + f"{_SEPARATOR} ".join(some) + _SEPARATOR
@@ -158,20 +172,29 @@ class RankVocabulary(Vocabulary):
 class JsonVocabulary(Vocabulary):
     """A ``.json`` file of the ``tokenizers`` library."""
 
-    def drops_white_space(self) -> bool:
-        """Whether a text gets the same ids as its words do, one after another."""
-        plain = tokenizers.Tokenizer.from_buffer(self._shared.value["content"])
-        text = " It's one,\ttwo  3\n\nfour. "
+    def __init__(self, spark: SparkSession, content: bytes, max_words: int):
+        super().__init__(spark, content, max_words)
+        plain, text = _plain_tokenizer(content), " It's one,\ttwo  3\n\nfour. "
         whole, *parts = plain.encode_batch_fast([text, *text.split()], add_special_tokens=False)
-        return whole.ids == [token for part in parts for token in part.ids]
+        self._drops_white_space = whole.ids == [token for part in parts for token in part.ids]
+
+    def encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """If the tokenizer drops white space, going word by word gives the same ids sooner."""
+        if self._drops_white_space:
+            return self.encode(split_words(texts))
+        return super().encode_whole(texts)
 
     def _parse(self, content: bytes):
-        tokenizer = tokenizers.Tokenizer.from_buffer(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _plain_tokenizer(content)
         tokenizer.add_tokens([tokenizers.AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer
 
+    def _encode_text(self, text: str) -> list[int]:
+        shared = self._shared.value
+        if "plain" not in shared:
+            shared["plain"] = _plain_tokenizer(shared["content"])
+        return shared["plain"].encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         def encode(some: Sequence[str]) -> np.ndarray:
             text = _SEPARATOR.join(some) + _SEPARATOR
@@ -194,6 +217,13 @@ def load(spark: SparkSession, file: str, max_words: int) -> Vocabulary:
     return _KINDS[path.suffix](spark, path.read_bytes(), max_words)
 
 
+def _plain_tokenizer(content: bytes) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode_together(
     words: list[str], encode: Callable[[Sequence[str]], np.ndarray], separator: int
 ) -> tuple[np.ndarray, np.ndarray]:

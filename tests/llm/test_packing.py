@@ -9,12 +9,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cutover import InputError
 from cutover.llm import queries
-from cutover.llm.packing import Packer, Piece, pack
+from cutover.llm.packing import Packer, Piece, pack, pack_sequences
 from tests.llm.corpus import documents, plan_of, prose
+from tests.support import in_order, tuples
 
 
 @pytest.fixture(scope="module")
@@ -79,16 +81,50 @@ def test_the_pieces_give_back_every_document(spark, encode, fill_gaps):
         assert all(piece.start % 128 == 0 for piece in pieces)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert pack(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("packing", [pack, pack_sequences])
+def test_no_rows_give_no_rows(spark, packing):
+    assert packing(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "piece_bpe_32k.model", "missing.json"])
-def test_a_tokenizer_that_would_give_wrong_ids_is_refused(spark, file):
+@pytest.mark.parametrize("file", ["missing.json", "README.md"])
+def test_a_file_that_is_no_tokenizer_is_refused(spark, file):
     with pytest.raises(InputError):
         pack(documents(spark, []), file)
 
 
+@pytest.mark.parametrize(
+    "file",
+    ["word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"],
+)
+def test_sequences_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, file):
+    texts = [prose(seed, seed % 50) for seed in range(60)] + [prose(1, 9_000)]
+    texts += [None, "", " \n", "def f():\n\n\treturn  1 \r\n", "在庫 \N{BAR CHART}"]
+    rows = [*enumerate(texts), (None, "no id"), (1, texts[1])]
+    # The rank file has the vocabulary of the JSON file of the same name.
+    path = str(Path(os.environ["TOKENIZER_DIR"], file.replace(".tiktoken", ".json")))
+    whole = [text or "" for _, text in rows]
+    if file.endswith(".model"):
+        encoded = SentencePieceProcessor(path).encode(whole)
+    else:
+        batch = Tokenizer.from_file(path).encode_batch(whole, add_special_tokens=False)
+        encoded = [encoding.ids for encoding in batch]
+    expected = [
+        (doc_id, at, token)
+        for (doc_id, _), ids in zip(rows, encoded)
+        for at, token in enumerate([*ids, 7])
+    ]
+
+    docs, found = documents(spark, rows), []
+    sequences = pack_sequences(docs, file, size=96, end_id=7, pad_id=-1)
+    for _, n_tokens, ids, pieces in sequences.collect():
+        assert ids[n_tokens:] == [-1] * (96 - sum(piece.length for piece in pieces))
+        for doc_id, start, length, offset in pieces:
+            found += [(doc_id, start + at, ids[offset + at]) for at in range(length)]
+    assert in_order(found) == in_order(expected)
+    placed = sequences.selectExpr("sequence_id", "inline(pieces)")
+    assert tuples(placed) == tuples(pack(docs, file, size=96), *placed.columns)
+
+
 def test_the_query_wastes_less_than_one_sequence_and_shuffles_nothing(spark, folder_of, encode):
     data_dir = folder_of("sf0.001")
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
