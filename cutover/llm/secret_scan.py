@@ -105,38 +105,54 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters of a run; else null.
 
     With ``c`` the count of each character, it is ``log2(window) - sum(c * log2(c)) / window``.
-    Sliding by one changes two counts, and thus two terms of the sum.
+    Sliding by one changes two counts, and thus two terms of the sum. The counts are bit fields of
+    a few 64-bit words, because a fold has to copy its whole state at every step.
     """
     terms = [round(c * math.log2(c) / _BIT_UNIT) if c else 0 for c in range(window + 1)]
     growth = F.array(*(F.lit(b - a).cast("bigint") for a, b in zip(terms, terms[1:])))
+    field_bits = window.bit_length()
+    fields_per_word, zero = 63 // field_bits, F.lit(0).cast("bigint")
+
+    def first_bit(char: Column) -> Column:
+        def of_field(field: Column) -> Column:
+            return (field / fields_per_word).cast("int") * 64 + field % fields_per_word * field_bits
+
+        return let(F.position(char, F.lit(alphabet)) - 1, of_field)
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def least_so_far(reached: Column) -> Column:
+        return F.least(reached["least"], reached["total"])
+
     def slide(before: Column, step: Column) -> Column:
         counts, entering, leaving = before["counts"], step["entering"], step["leaving"]
-        lost = F.when(leaving >= 0, growth[counts[leaving] - 1]).otherwise(0)
-        change = F.when(entering != leaving, growth[counts[entering]] - lost).otherwise(0)
-        total = before["total"] + change
-        moved = F.transform(
-            counts, lambda n, at: n + (at == entering).cast("int") - (at == leaving).cast("int")
-        )
-        return state(moved, total, F.when(step["is_full"], F.least(before["least"], total)))
-
-    def steps(symbols: Column) -> Column:
-        return F.transform(
-            symbols,
-            lambda symbol, at: F.struct(
-                symbol.alias("entering"),
-                F.coalesce(F.get(symbols, at - window), F.lit(-1)).alias("leaving"),
-                (at >= window - 1).alias("is_full"),
-            ),
-        )
 
-    symbols = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    zeros = F.array_repeat(F.lit(0), len(alphabet))
-    empty = state(zeros, F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
-    least = F.aggregate(let(symbols, steps), empty, slide, lambda last: last["least"])
+        def count_at(bit: Column) -> Column:
+            field = F.call_function("shiftright", counts[F.shiftright(bit, 6)], bit % 64)
+            return field.bitwiseAND(2**field_bits - 1).cast("int")
+
+        def one_at(bit: Column, word_no: Column) -> Column:
+            in_word = (F.shiftright(bit, 6) == word_no).cast("bigint")
+            return F.call_function("shiftleft", in_word, bit % 64)
+
+        was_full = leaving >= 0
+        lost = F.when(was_full, growth[count_at(leaving) - 1]).otherwise(0)
+        change = F.when(entering != leaving, growth[count_at(entering)] - lost).otherwise(0)
+        moved = F.transform(counts, lambda n, at: n - one_at(leaving, at) + one_at(entering, at))
+        return state(moved, before["total"] + change, F.when(was_full, least_so_far(before)))
+
+    def steps(bits: Column) -> Column:
+        def step(bit: Column, at: Column) -> Column:
+            leaving = F.coalesce(F.get(bits, at - window), F.lit(-1))
+            return F.struct(bit.alias("entering"), leaving.alias("leaving"))
+
+        return F.transform(bits, step)
+
+    zeros = F.array_repeat(zero, math.ceil(len(alphabet) / fields_per_word))
+    empty = state(zeros, zero, F.lit(None).cast("bigint"))
+    bits = F.transform(F.split(run, ""), first_bit)
+    least = F.aggregate(let(bits, steps), empty, slide, least_so_far)
     return F.when(F.length(run) >= window, math.log2(window) - least * (_BIT_UNIT / window))
 
 

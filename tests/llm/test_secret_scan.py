@@ -26,6 +26,10 @@ FORMS = {
 }
 
 
+def entropy(window: str) -> float:
+    return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+
 def form_spans(text: str | None) -> list[tuple]:
     spans = [
         (kind, *match.span())
@@ -54,9 +58,6 @@ def test_forms_are_located_in_code_points(spark):
 
 
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
-    def entropy(window: str) -> float:
-        return -sum(n / 8 * math.log2(n / 8) for n in Counter(window).values())
-
     chance = random.Random(1)
     runs = ["".join(chance.choices("abcde", [9, 3, 1, 1, 1], k=n)) for n in [*range(60), 3_000]]
     docs = documents(spark, enumerate(runs))
@@ -66,6 +67,17 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
         assert peak == (None if best is None else pytest.approx(best, abs=1e-8))
 
 
+@pytest.mark.parametrize("window", [7, 24, 32])
+def test_full_counts_do_not_spill_into_their_neighbours(spark, window):
+    chance, alphabet = random.Random(3), CLASSES[-1].alphabet
+    runs = [char * 40 + "".join(chance.choices(alphabet + char * 60, k=50)) for char in alphabet]
+    peak = peak_entropy(F.col("text"), alphabet, window).alias("peak")
+    found = tuples(documents(spark, enumerate(runs)).select("doc_id", peak))
+    for run, (_, bits) in zip(runs, found, strict=True):
+        windows = (run[at : at + window] for at in range(len(run) - window + 1))
+        assert bits == pytest.approx(max(map(entropy, windows)), abs=1e-8)
+
+
 def test_random_keys_are_found_and_ordinary_text_is_not(spark):
     chance = random.Random(2)
     keys = [(own.kind, "".join(chance.choices(own.alphabet, k=48))) for own in CLASSES * 25]
