@@ -3,12 +3,23 @@
 import pytest
 
 import corpus_pipeline
+from cutover.functions.joins import hint_if_small
 from cutover.storage.scratch import as_table
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, plan_of, prose
 from tests.support import tuples
 
 
-def test_stage_by_stage(spark):
+@pytest.fixture(params=[True, False], ids=["by broadcast", "by shuffle"])
+def may_broadcast(request, monkeypatch, settings) -> bool:
+    """A large corpus has verdicts that are too large to broadcast, and must fare the same."""
+    if not request.param:
+        monkeypatch.setattr(hint_if_small, "__defaults__", (-1,))
+        limits = ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold")
+        settings({f"spark.sql.{limit}": "-1" for limit in limits})
+    return request.param
+
+
+def test_stage_by_stage(spark, may_broadcast):
     banner = "Subscribe to our newsletter today"
     rows = [(no, f"{prose(no, 200)}\n{banner}", "en", f"src{no % 3}") for no in range(60)]
     rows += [
@@ -24,7 +35,9 @@ def test_stage_by_stage(spark):
     after = {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
-        after[name] = docs = as_table(stage(spark, docs, ""), name)
+        result = stage(spark, docs, "")
+        assert may_broadcast or "Broadcast" not in plan_of(result)
+        after[name] = docs = as_table(result, name)
     ids = {name: [row[0] for row in tuples(rows, "doc_id")] for name, rows in after.items()}
 
     assert ids["quality_rules"] == [None, *sorted([*range(60), 3]), 103, 104] == ids["line_dedup"]
