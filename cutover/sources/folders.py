@@ -48,7 +48,7 @@ def files_in_folder(spark: SparkSession, folder: str, pattern: str, number: str)
 def listed_files(spark: SparkSession, paths: Sequence[str], number: str) -> DataFrame:
     """The given files, numbered from 1 in the order given; a missing one has null bytes."""
     locations = [files.qualified(spark, path) for path in paths]
-    present = [files.exists(spark, location) for location in locations]
+    present = files.each_exists(spark, locations)
     found = {files.literal(location) for location, there in zip(locations, present) if there}
     scan = spark.read.format("binaryFile").load(sorted(found))
     numbers = {number: range(1, len(paths) + 1)}

@@ -1,9 +1,14 @@
 """Path operations on whichever file system Spark itself would use for a path."""
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOOKUPS_AT_ONCE = 32
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -11,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def each_exists(spark: SparkSession, paths: Sequence[str]) -> list[bool]:
+    """``exists`` for many paths side by side, since each is a round trip to an object store."""
+    with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+        return list(pool.map(partial(exists, spark), paths))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _resolve(spark, path)
