@@ -8,7 +8,7 @@ belongs to one plan: after a change to catalogue or template, start it anew in a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import broadcast_if_small, hint_if_small
+from cutover.functions.joins import hint_if_small
 from cutover.functions.sets import content_digest
 from cutover.functions.statuses import done_change, report_status
 from cutover.plans import updates as log
@@ -18,6 +18,7 @@ from cutover.plans.updates import POSITION
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
+from cutover.storage.stored_table import StoredTable
 from cutover.vocabulary import WAITING
 
 _REPORT = ("reported", *POSITION)
@@ -35,7 +36,7 @@ class StoredStatuses:
     def __init__(self, plan: Plan, output: Output):
         self.plan = plan.materialized
         self.output = output
-        self.table = output.stored_table("statuses", _STATUS_SCHEMA, ["id_task"])
+        self.table = output.bucketed_table("statuses", _STATUS_SCHEMA, ["id_task"])
 
     def initialize(self) -> None:
         """Store the tasks without statuses, unless an earlier run did."""
@@ -50,8 +51,8 @@ class StoredStatuses:
             return
         delivery = Progress(self.plan, updates)
         _quarantine_unknown(delivery, self.output, name)
-        last = hint_if_small(delivery.reported).withColumnRenamed("reported", "status")
-        self.table.upsert(_later_than_stored(last, self.table.read()), label)
+        last = delivery.reported.withColumnRenamed("reported", "status")
+        self.table.upsert(_later_than_stored(last, self.table), label)
 
 
 class StoredReport:
@@ -64,7 +65,7 @@ class StoredReport:
     def __init__(self, plan: Plan, output: Output):
         self.plan = plan.materialized
         self.output = output
-        self.table = output.stored_table("report", _REPORT_SCHEMA, ["id_task"])
+        self.table = output.bucketed_table("report", _REPORT_SCHEMA, ["id_task"])
 
     def initialize(self, updates: DataFrame | None = None) -> None:
         """Store the report over the updates so far, unless an earlier run did."""
@@ -87,41 +88,37 @@ class StoredReport:
     def apply(self, updates: DataFrame, name: str) -> DataFrame:
         """``merge``, which returns all rows that it wrote, each with its ``old_status``."""
         delivery = Progress(self.plan, updates)
-        stored = self.table.read()
         news, _ = concurrently(
             self.plan.spark,
-            lambda: self._news(delivery.reported, stored),
+            lambda: self._news(delivery.reported),
             lambda: _quarantine_unknown(delivery, self.output, name),
         )
-        touched = materialize(_with_news_applied(stored.join(news, "id_task")))
+        affected = self.table.look_up(news).select("stored.*", "report", "change")
+        touched = materialize(_with_news_applied(affected))
         self.table.upsert(touched, name)
         return touched
 
-    def _news(self, reported: DataFrame, stored: DataFrame) -> DataFrame:
+    def _news(self, reported: DataFrame) -> DataFrame:
         """Per affected task, its new ``report`` and the ``change`` in its done prerequisites.
 
-        As long as the delivery is small, the table and the links are scanned, not shuffled.
+        A small delivery reads few buckets of the table, and scans the links without a shuffle.
         """
-        before = stored.withColumnRenamed("reported", "before")
         winners = materialize(
-            _later_than_stored(hint_if_small(reported), before).select(
-                *TASK_PLACE,
+            _later_than_stored(reported, self.table).select(
+                *(f"stored.{column}" for column in TASK_PLACE),
                 F.struct(*_REPORT).alias("report"),
-                done_change("before", "reported").alias("change"),
+                done_change("stored.reported", "reported").alias("change"),
             )
         )
         flipped = hint_if_small(winners.where(F.col("change") != 0).drop("report"))
         nudges = self.plan.follow(flipped).groupBy("id_task").agg(F.sum("change").alias("change"))
-        news = winners.select("id_task", "report").join(nudges, "id_task", "full")
-        return broadcast_if_small(news)
+        return materialize(winners.select("id_task", "report").join(nudges, "id_task", "full"))
 
 
-def _later_than_stored(last: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``last`` that supersede a stored task's report, with its other columns."""
-    shared = set(last.columns) - {"id_task"}
-    before = stored.withColumn("stored_at", log.position()).drop(*shared)
-    later = F.col("stored_at.batch_seq").isNull() | (log.position() > F.col("stored_at"))
-    return last.join(before, "id_task").where(later).drop("stored_at")
+def _later_than_stored(last: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows of ``last`` that supersede a task's report, each with that task as ``stored``."""
+    stored_at = F.struct(*(F.col("stored")[column].alias(column) for column in POSITION))
+    return table.look_up(last).where(F.isnull("stored.batch_seq") | (log.position() > stored_at))
 
 
 def _with_news_applied(tasks: DataFrame) -> DataFrame:

@@ -113,6 +113,11 @@ class Output:
         """A table in this folder that is merged into, not rewritten."""
         return StoredTable(self.spark, self.path(name), schema, key)
 
+    def bucketed_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
+        """A ``stored_table`` in which keys are looked up, with a bucket per shuffle partition."""
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return replace(self.stored_table(name, schema, key), n_buckets=n_buckets)
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set unusable input aside in ``quarantine/<name>``, and warn or fail if there is any."""
         table = f"quarantine/{name}" + (f"/delivery={self.delivery}" if self.delivery else "")

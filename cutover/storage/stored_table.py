@@ -5,21 +5,23 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
+from cutover.functions.joins import broadcast_if_small, hint_if_small, splittable_join, union_all
 from cutover.storage import files
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _MARKER = "_COMMITTED"
+_BUCKET = "_bucket"
 
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    n_buckets: int
     label: str
     path: str
 
@@ -32,6 +34,9 @@ class StoredTable:
     stops half-way thus leaves the earlier table readable, and a small delivery writes only
     the rows it changes. After ``max_changes`` deliveries the next one writes a new snapshot.
     There may be any number of readers, but one writer at a time.
+
+    A snapshot is divided into ``n_buckets`` by a hash of the key, so that ``look_up`` can leave
+    most of it unread. Each snapshot records its own number, which may change between runs.
     """
 
     spark: SparkSession
@@ -39,6 +44,7 @@ class StoredTable:
     schema: str
     key: Sequence[str]
     max_changes: int = 16
+    n_buckets: int = 1
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
@@ -52,9 +58,27 @@ class StoredTable:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return self._overlay([self._load(commit.path) for commit in self._live_commits()])
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table has, with its current row as the struct ``stored``.
+
+        This is for tables with one row per key; a null key finds nothing. Only the changes and the
+        buckets of these keys are read, and while ``rows`` are few, only what they find is shuffled.
+        ``rows`` must be cheap to read again.
+        """
+        layers = [self._load(*self._folders(commit, rows)) for commit in self._live_commits()]
+        versions = union_all(
+            layer.select(*self.key, F.struct("*").alias("stored"), F.lit(no).alias("_layer"))
+            for no, layer in enumerate(layers or [self._load()])
+        )
+        found = versions.join(hint_if_small(rows), list(self.key))
+        if len(layers) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+            found = found.withColumn("_age", age).where(F.col("_age") == 1)
+        return found.select(*rows.columns, "stored")
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT, label)
+        self._commit(rows, _SNAPSHOT, label, self.n_buckets)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let ``rows`` take the place of all stored rows with the same key; null is a key too."""
@@ -84,17 +108,35 @@ class StoredTable:
         )
 
     def _load(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
+        return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths)).drop(_BUCKET)
+
+    def _folders(self, commit: _Commit, rows: DataFrame) -> list[str]:
+        """Where a commit may have the keys of ``rows``; one number per bucket is fetched at most."""
+        if commit.n_buckets == 1:
+            return [commit.path]
+        keys = self._fitted(rows.select(*self.key))
+        wanted = set(keys.agg(F.collect_set(self._bucket(commit.n_buckets))).first()[0])
+        filled = files.matching(self.spark, commit.path, f"{_BUCKET}=*")
+        return [path for path in filled if int(path.rpartition("=")[2]) in wanted]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        """This is also how ``repartition`` deals out keys, so each task writes a single bucket."""
+        return F.pmod(F.hash(*self.key), F.lit(n_buckets))
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns; those that ``rows`` lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, label: str, n_buckets: int = 1) -> None:
         attempts = files.matching(self.spark, self.folder, "[0-9]*-*-*")
         number = max((_parse(path).number for path in attempts), default=0) + 1
-        path = f"{self.folder}/{number:08d}-{kind}-{quote(label, safe='')}"
-        self._fitted(rows).write.parquet(path)
+        path = f"{self.folder}/{number:08d}-{kind}.{n_buckets}-{quote(label, safe='')}"
+        rows = self._fitted(rows)
+        if n_buckets == 1:
+            rows.write.parquet(path)
+        else:
+            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets))
+            rows.repartition(n_buckets, *self.key).write.parquet(path, partitionBy=_BUCKET)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
     def _commits(self) -> list[_Commit]:
@@ -108,5 +150,6 @@ class StoredTable:
 
 
 def _parse(path: str) -> _Commit:
-    number, kind, label = path.rpartition("/")[2].split("-", 2)
-    return _Commit(int(number), kind, unquote(label), path)
+    number, layout, label = path.rpartition("/")[2].split("-", 2)
+    kind, _, n_buckets = layout.partition(".")
+    return _Commit(int(number), kind, int(n_buckets or 1), unquote(label), path)

@@ -7,7 +7,7 @@ a copy can come at any time. Each takes the ``interval`` of ``for_each_increment
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import hint_if_small, union_all
+from cutover.functions.joins import union_all
 from cutover.jobs import landing
 from cutover.jobs.stored_statuses import StoredReport
 from cutover.operators import dashboard
@@ -93,7 +93,7 @@ def workbook_statuses(files: DataFrame, output: Output, interval: str | None = N
     Of files with the same ``batch_seq``, the one with the greater path is the later.
     """
     name = "workbook_statuses"
-    table = output.stored_table(name, f"{_LATEST_SCHEMA}, file_path string", ["task"])
+    table = output.bucketed_table(name, f"{_LATEST_SCHEMA}, file_path string", ["task"])
 
     def last_words(rows: DataFrame) -> DataFrame:
         last = F.max(F.struct("batch_seq", "file_path", "row_seq", "status"))
@@ -106,7 +106,7 @@ def workbook_statuses(files: DataFrame, output: Output, interval: str | None = N
             increment = increment.unionByName(empty.join(reported, "file_path", "anti"))
         rows = landing.usable_rows(increment, STATUS_SHEET, output.for_delivery(delivery))
         last = materialize(last_words(rows))
-        stored = table.read().join(hint_if_small(last.select("task")), "task", "semi")
+        stored = table.look_up(last.select("task")).select("stored.*")
         table.upsert(last_words(union_all([last, stored])), delivery)
 
     return RunningJob([for_each_increment(files, merge, output, name, interval)], table.read)

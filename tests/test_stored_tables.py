@@ -29,6 +29,33 @@ def test_changes_replace_all_rows_of_a_key_also_across_a_new_snapshot(spark, out
     assert first.count() == 4
 
 
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, output):
+    table = StoredTable(spark, output.path("t [1]"), "key bigint, n int", ["key"], n_buckets=16)
+    # Keys of a narrower type hash differently, and must still be found.
+    asked = constant_rows(spark, [(7,), (8,), (-1,), (None,)], key="int")
+    assert table.look_up(asked).isEmpty()
+    table.replace(spark.range(1_000).selectExpr("id AS key", "0 AS n"))
+    assert len(table.read().inputFiles()) == 16
+    assert table.read().columns == ["key", "n"]
+    found = table.look_up(asked)
+    assert len(found.inputFiles()) <= 4
+    assert tuples(found.select("key", "stored.n")) == [(7, 0), (8, 0)]
+
+
+def test_a_look_up_finds_the_newest_row_also_when_the_buckets_change(spark, output):
+    table = StoredTable(spark, output.path("t"), "key string, n int", ["key"], 2, n_buckets=3)
+    expected = dict.fromkeys("abcdef", 0)
+    table.replace(constant_rows(spark, list(expected.items()), key="string", n="int"))
+    table = replace(table, n_buckets=5)
+    asked = constant_rows(spark, [(key,) for key in "abcdefg"], key="string")
+    for n, key in enumerate("aagb", start=1):
+        table.upsert(constant_rows(spark, [(key, n)], key="string", n="int"))
+        expected[key] = n
+        assert tuples(table.look_up(asked).select("stored.*")) == sorted(expected.items())
+    assert tuples(table.read()) == sorted(expected.items())
+    assert len(table.superseded()) == 3
+
+
 def test_a_stopped_catalogue_merge_leaves_the_old_rows_and_can_be_rerun(odd, output):
     stored = StoredCatalog(output)
     stored.initialize(odd.catalog)
