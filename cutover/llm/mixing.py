@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import look_up
-from cutover.functions.joins import hint_if_small, splittable_join
+from cutover.functions.joins import hint_if_small, splittable_join, union_all
+from cutover.functions.ordering import numbered
 from cutover.llm.expressions import word_count
 from cutover.storage.scratch import as_table
 
+# Nodes that agree in these are *equals*: their budgets differ by one token at most.
+_EQUALS = ("parent", "weight", "capacity")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -98,41 +102,53 @@ def leaf_budgets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     n_supplied = leaves.agg(F.sum("supply")).first()[0] or 0
     total = round(recipe.share * n_supplied) if recipe.n_tokens is None else recipe.n_tokens
 
+    nodes = union_all(
+        leaves.where(F.col("capacity") > 0)
+        .groupBy(F.slice("path", 1, depth).alias("path"))
+        .agg(F.sum("capacity").alias("capacity"))
+        .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight(depth)})
+        for depth in depths
+    )
+    nodes = as_table(numbered(nodes, _EQUALS, ["path"], "equal_no"), "tree")
+    n_spare = F.col("budget") % F.col("n_equals")
+    own_part = F.expr("budget DIV n_equals") + (F.col("equal_no") <= n_spare).cast("bigint")
+
     budgets = None
     for depth in depths:
-        nodes = (
-            leaves.where(F.col("capacity") > 0)
-            .groupBy(F.slice("path", 1, depth).alias("path"))
-            .agg(F.sum("capacity").alias("capacity"))
-            .withColumns({"parent": F.slice("path", 1, depth - 1), "weight": recipe.weight(depth)})
-        )
+        level = nodes.where(F.size("path") == depth)
+        equals = level.groupBy(*_EQUALS).agg(F.count("*").alias("n_equals"))
         if budgets is None:
-            budgets = _shared_out(nodes.withColumn("budget", F.lit(total)))
+            equals = equals.withColumn("budget", F.lit(total))
         else:
-            budgets = _shared_out(nodes.join(budgets.withColumnRenamed("path", "parent"), "parent"))
+            equals = equals.join(budgets.withColumnRenamed("path", "parent"), "parent")
+        shares = splittable_join(level, _shared_out(equals), _EQUALS)
+        budgets = shares.select("path", own_part.alias("budget"))
     return leaves.join(budgets, "path", "left").drop("capacity").fillna({"budget": 0})
 
 
-def _shared_out(nodes: DataFrame) -> DataFrame:
-    """Divide each parent's ``budget`` among its children by ``weight``, up to their ``capacity``.
+def _shared_out(equals: DataFrame) -> DataFrame:
+    """Divide each parent's ``budget`` among its sets of equals by weight, up to their capacity.
 
     Children run dry in the order of capacity over weight. Taking each prefix of that order as the
     dry ones gives a rate of tokens per weight for the others, and the true rate is the highest.
-    The windows hold one row per sibling, not per document.
+
+    The windows hold one row per set. Capacities that add up to N take fewer than sqrt(2N) values
+    for each weight of the recipe, however many children a parent has.
     """
+    capacity, weight = F.col("capacity") * F.col("n_equals"), F.col("weight") * F.col("n_equals")
+    order = [F.col("capacity") / F.col("weight"), F.col("weight"), F.col("capacity")]
     siblings = Window.partitionBy("parent")
-    by_reach = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
-    backwards = siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc("path"))
-    left_over = F.col("budget") - F.sum("capacity").over(by_reach) + F.col("capacity")
-    exact = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
+    by_reach, backwards = siblings.orderBy(*order), siblings.orderBy(*map(F.desc, order))
+    left_over = F.col("budget") - F.sum(capacity).over(by_reach) + capacity
+    exact = F.least(capacity, weight * F.max("rate").over(siblings))
     # Rounding the running total makes whole tokens that add up to the parent's.
     reached = F.round(F.sum("exact").over(by_reach)).cast("bigint")
     rounded = F.col("reached") - F.lag("reached", default=0).over(by_reach)
     return (
-        nodes.withColumn("rate", left_over / F.sum("weight").over(backwards))
+        equals.withColumn("rate", left_over / F.sum(weight).over(backwards))
         .withColumn("exact", exact)
         .withColumn("reached", reached)
-        .select("path", F.least("capacity", rounded).alias("budget"))
+        .select(*_EQUALS, "n_equals", F.least(capacity, rounded).alias("budget"))
     )
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from cutover.llm import mixing
 from cutover.llm.mixing import Recipe, leaf_budgets, mix
 from tests.llm.corpus import documents, frame, words_of
 from tests.support import in_order, tuples
@@ -42,6 +43,25 @@ def test_shortages_go_to_siblings_before_ancestors(spark, n_tokens, max_epochs,
     assert {tuple(row.path): row.budget for row in budgets} == dict(zip(SUPPLY, expected))
 
 
+def test_a_parent_with_very_many_children_puts_few_rows_through_a_window(spark, monkeypatch):
+    def counted(equals):
+        n_rows.append(equals.count())
+        return shared_out(equals)
+
+    n_rows, shared_out = [], mixing._shared_out
+    monkeypatch.setattr(mixing, "_shared_out", counted)
+    supply = {f"host{no}": 1 + no % 40 for no in range(30_000)}
+    weights = {"host39": 3.0, "host38": 0.5}
+    # At 10.3 tokens per weight, a quarter of the hosts run dry and the others get fractions.
+    exact = {host: min(n, 10.3 * weights.get(host, 1)) for host, n in supply.items()}
+    recipe = Recipe({"source": weights}, n_tokens=round(sum(exact.values())))
+    sized = frame(spark, SIZED, (([host], n) for host, n in supply.items()))
+    budgets = dict(tuples(leaf_budgets(sized, recipe).select(F.col("path")[0], "budget")))
+    assert sum(budgets.values()) == recipe.n_tokens
+    assert all(abs(budgets[host] - exact[host]) < 1 for host in supply)
+    assert n_rows == [42]
+
+
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     chance = random.Random(0)
     places = [("en", "hot")] * 4 + [("de", None)]
