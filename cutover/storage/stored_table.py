@@ -111,7 +111,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths)).drop(_BUCKET)
 
     def _folders(self, commit: _Commit, rows: DataFrame) -> list[str]:
-        """Where a commit may have the keys of ``rows``; one number per bucket is fetched at most."""
+        """Where a commit may have the keys of ``rows``. Only bucket numbers are fetched."""
         if commit.n_buckets == 1:
             return [commit.path]
         keys = self._fitted(rows.select(*self.key))
