@@ -1,18 +1,23 @@
 """The corpus operators applied to whole tables: each is a function of ``(spark, data_dir)``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm import recipes
+from cutover.llm import identifiers, recipes
 from cutover.llm.embeddings import near_duplicate_vectors
 from cutover.llm.expressions import text_or_empty, word_count
+from cutover.llm.hard_negatives import mine_hard_negatives
+from cutover.llm.importance import Resampling, rank_by_importance
 from cutover.llm.jaccard import jaccard_join
 from cutover.llm.line_dedup import dedup_lines
 from cutover.llm.mixing import mix
 from cutover.llm.packing import pack
 from cutover.llm.quality import assess
+from cutover.llm.sanitisation import sanitise
 from cutover.llm.secret_scan import FORMS, scan_secrets
-from cutover.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, read
+from cutover.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELLED_EMBEDDINGS, LABELS, read
 from cutover.llm.toxicity import ToxicityModel
 
 
@@ -36,21 +41,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those found by their form."""
-
-    def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
-
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
-
-    kinds = [form.kind for form in FORMS]
-    return scan_secrets(read(spark, data_dir, DOCUMENTS)).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
-        listed("secrets").alias("spans"),
-    )
+    scanned = scan_secrets(read(spark, data_dir, DOCUMENTS))
+    return scanned.select("doc_id", *_span_summary("secrets", [form.kind for form in FORMS]))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +82,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds identifiers or terms that reveal one, and what is left of it."""
+    summary = _span_summary("spans", [form.kind for form in identifiers.FORMS])
+    return sanitise(read(spark, data_dir, DOCUMENTS).select("doc_id", "text")).select(
+        "doc_id", *summary, F.sha2(text_or_empty(), 256).alias("sanitised_sha256")
+    )
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positives and hard negatives for every hundredth vector; every seventh label is moved on."""
+    vec_id, label = F.col("vec_id"), F.col("label")
+    vectors = read(spark, data_dir, LABELLED_EMBEDDINGS).withColumn(
+        "label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    )
+    return mine_hard_negatives(vectors, vectors.where(vec_id % 100 == 0))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the ranks of the tenth that is drawn."""
+    docs, target = read(spark, data_dir, DOCUMENTS), read(spark, data_dir, BENCHMARK)
+    ranked = rank_by_importance(docs, target, Resampling(max_n=1, seed=2024))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def _span_summary(spans: str, kinds: Sequence[str]) -> list[Column]:
+    """The number of spans of each of these kinds, a digest of them, and all spans as text."""
+
+    def listed(some: Column | str) -> Column:
+        texts = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*wanted))
+
+    return [
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    ]

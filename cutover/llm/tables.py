@@ -13,6 +13,8 @@ DOCUMENTS = InputSchema(
 )
 LABELS = InputSchema("labels", required={"doc_id": "bigint", "toxic": "bigint"})
 EMBEDDINGS = InputSchema("embeddings", required={"vec_id": "bigint"})
+LABELLED_EMBEDDINGS = InputSchema("embeddings", required={"vec_id": "bigint", "label": "bigint"})
+BENCHMARK = InputSchema("benchmark", required={"text": "string"})
 PAGES = InputSchema("pages", required={"page_id": "bigint", "url": "string", "html": "string"})
 CONVERSATIONS = InputSchema(
     "conversations",

@@ -68,7 +68,7 @@ def classes_by_brute_force(rows: Sequence[tuple], is_link: Callable) -> list[tup
 def run_statement(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement ``name`` gives on the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.sql(statement(name)).to_arrow_table()
 
