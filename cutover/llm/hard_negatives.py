@@ -200,11 +200,12 @@ def _search(index: DataFrame, anchors: DataFrame, alike: bool, settings: Mining)
 
     groups, slices = ("group", n_groups), ("slice", n_slices)
     asked = anchors.select("anchor", "id", "label", "vector", "ranges")
+    searching = partial(_search_slice, alike=alike, size=size, n_codes=settings.n_codes)
     found = (
         union_all([dealt(asked, "anchor", groups, slices), dealt(index, "block", slices, groups)])
         .repartitionById(n_groups * n_slices, F.col("group") * n_slices + F.col("slice"))
         .sortWithinPartitions(F.isnull("anchor"))
-        .mapInArrow(partial(_search_slice, alike=alike, size=size, n_codes=settings.n_codes), _FOUND)
+        .mapInArrow(searching, _FOUND)
         .select("anchor", "place", F.inline(F.arrays_zip("ids", "scores")).alias("id", "score"))
     )
     rank = F.row_number().over(Window.partitionBy("anchor", "place").orderBy(F.desc("score"), "id"))

@@ -297,7 +297,7 @@ def _sanitise(
         reveals = known.searchsorted(terms.hashes) < known.searchsorted(terms.hashes, "right")
         hits = np.flatnonzero(reveals[terms.lowest][terms.words.codes])
         for no, own in mentions.items():
-            spans[no] = [_Span(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in own]
+            spans[no] = [_Span(kind, *place, f"[{kind.upper()}]") for kind, *place, _ in own]
         for no in np.unique(terms.words.bounds.searchsorted(hits, "right") - 1):
             added = _term_spans(terms, no, reveals, spans[no])
             spans[no] = sorted([*spans[no], *added], key=lambda found: found.start)

@@ -19,7 +19,9 @@ SELECT anchor_id, positive.id AS positive_id,
        row_number() OVER (
            PARTITION BY anchor_id, positive.id ORDER BY negative.score DESC, negative.id
        )::INT AS rank,
-       negative.id AS negative_id, positive.score AS positive_score, negative.score AS negative_score
+       negative.id AS negative_id,
+       positive.score AS positive_score, negative.score AS negative_score
 FROM positives positive JOIN scores negative USING (anchor_id)
-WHERE NOT negative.alike AND 100 * negative.score BETWEEN 80 * positive.score AND 100 * positive.score
+WHERE NOT negative.alike
+  AND 100 * negative.score BETWEEN 80 * positive.score AND 100 * positive.score
 QUALIFY rank <= 5

@@ -53,7 +53,7 @@ def by_brute_force(rows: list[tuple], target: list[tuple], settings: Resampling)
 @pytest.mark.parametrize("max_n", [1, 3])
 def test_odd_rows_match_brute_force(spark, max_n):
     chance = random.Random(max_n)
-    bits = ["The", "THE", "É", "é", "x1", "在庫", " ", " ", "\n", ", ", "_", "\x00", "\x7f", "@["]
+    bits = ["The", "THE", "É", "é", "x1", "在庫", " ", "\n", ", ", "_", "\x00", "\x7f", "@["]
     rows = [(no, "".join(chance.choices(bits, k=chance.randrange(40)))) for no in range(150)]
     rows += [(200, None), (201, ""), (202, "..."), (None, prose(1, 30)), (-5, prose(2, 60_000))]
     rows += [(300, "the x1 the é")] * 60
