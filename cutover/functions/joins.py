@@ -41,8 +41,13 @@ def hint_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Da
     Adaptive execution learns that a side is small only after shuffling both. This spares the
     other side that shuffle; rows that do not fit are joined as usual.
     """
-    size = stored.agg(F.sum(_width(F.struct("*"), stored.schema))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    size = stored.agg(total_bytes(stored)).first()[0]
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate over ``rows``: about how much memory they take."""
+    return F.zeroifnull(F.sum(_width(F.struct("*"), rows.schema)))
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

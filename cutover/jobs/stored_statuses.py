@@ -1,28 +1,43 @@
-"""Task tables that are kept up to date one delivery of status updates at a time.
+"""Task tables that are kept up to date one delivery at a time.
 
 Every row remembers the position of the update it reflects. The outcome is therefore the
-same however the log is divided, in whichever order it arrives, and however often. A table
-belongs to one plan: after a change to catalogue or template, start it anew in another folder.
+same however the log is divided, in whichever order it arrives, and however often.
+
+An id that the plan lacks, or no longer has, keeps its last word in a *dormant* row, which readers
+do not see. So a table follows changes to catalogue and template without the log being read again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import hint_if_small
+from cutover.functions.constants import constant_rows
+from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.sets import content_digest
-from cutover.functions.statuses import done_change, report_status
+from cutover.functions.statuses import done_change, is_done, report_status
+from cutover.jobs.plan_index import PlanChange, PlanIndex
+from cutover.plans import catalog as catalogs
 from cutover.plans import updates as log
-from cutover.plans.plan import TASK_PLACE, Plan
+from cutover.plans.plan import (
+    OWNER,
+    TASK_PLACE,
+    Plan,
+    require_distinct_ids,
+    stamp_dependencies,
+    stamp_tasks,
+)
 from cutover.plans.progress import Progress
 from cutover.plans.updates import POSITION
 from cutover.session import concurrently
+from cutover.sources.schemas import UPDATES
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.storage.stored_table import StoredTable
+from cutover.storage.stored_table import StoredTable, commit_jointly
 from cutover.vocabulary import WAITING
 
 _REPORT = ("reported", *POSITION)
-_STATUS_SCHEMA = "id_task string, status string, batch_seq bigint, row_seq bigint"
+# What the plan says about a task. In a dormant row all of it is null.
+_PLANNED = ("step", "description", *OWNER, "related_to", "n_prerequisites")
+_STATUS_SCHEMA = "id_task string, status string, batch_seq bigint, row_seq bigint, dormant boolean"
 _REPORT_SCHEMA = (
     "id_task string, step string, description string, type_task string, worked_on string,"
     " related_to string, status string, reported string, batch_seq bigint, row_seq bigint,"
@@ -34,48 +49,70 @@ class StoredStatuses:
     """Every task of a plan with its last reported status; nothing is derived."""
 
     def __init__(self, plan: Plan, output: Output):
-        self.plan = plan.materialized
+        self.plan = plan
         self.output = output
         self.table = output.bucketed_table("statuses", _STATUS_SCHEMA, ["id_task"])
 
+    def read(self) -> DataFrame:
+        """The tasks as they stand."""
+        return self.table.read().where(F.isnull("dormant")).drop("dormant")
+
     def initialize(self) -> None:
-        """Store the tasks without statuses, unless an earlier run did."""
+        """Store the plan's tasks. After an earlier run, only those that come or go are written."""
+        tasks = self.plan.materialized.tasks.select("id_task", "step")
         if not self.table.exists():
-            self.table.replace(self.plan.tasks.select("id_task"))
+            self.table.replace(tasks)
+            return
+        stored = self.table.read().withColumn("was_planned", F.isnull("dormant"))
+        both = stored.join(tasks, "id_task", "full")
+        moved = both.where(F.col("was_planned").eqNullSafe(True) != F.isnotnull("step"))
+        moved = materialize(moved.withColumn("dormant", F.when(F.isnull("step"), True)))
+        if not moved.isEmpty():
+            self.table.upsert(moved, "plan")
 
     def merge(self, updates: DataFrame, name: str) -> None:
         """Merge the delivery ``name``, unless an earlier run finished one with just these rows."""
-        digest = content_digest(updates.select(*POSITION, "task", "status"))
-        label = f"{digest}-{name}"
+        updates = UPDATES.conform(updates)
+        label = f"{content_digest(updates.select(*POSITION, 'task', 'status'))}-{name}"
         if self.table.has(label):
             return
-        delivery = Progress(self.plan, updates)
-        _quarantine_unknown(delivery, self.output, name)
-        last = delivery.reported.withColumnRenamed("reported", "status")
-        self.table.upsert(_later_than_stored(last, self.table), label)
+        dormant = F.nvl2("stored", "stored.dormant", F.lit(True))
+        last = _beside_stored(updates, self.table).withColumn("dormant", dormant)
+        _quarantine(updates, last.where("dormant"), self.output.for_delivery(name))
+        self.table.upsert(last.where(_is_later()).withColumnRenamed("reported", "status"), label)
 
 
 class StoredReport:
     """The task report, readiness included, maintained without being recomputed.
 
-    Each task keeps a count of its done prerequisites. A delivery rewrites only the tasks it
-    reports on and the direct dependents of those that got done or were reopened.
+    Each task keeps a count of its done prerequisites. Status updates rewrite only the tasks they
+    report on and the direct dependents of those that got done or were reopened, which a
+    ``PlanIndex`` finds. Catalogue rows rewrite only the tasks that they add, remove or alter.
+    Neither reads the catalogue, so a job that only merges deliveries need not ``initialize`` again.
     """
 
     def __init__(self, plan: Plan, output: Output):
-        self.plan = plan.materialized
+        self.plan = plan
         self.output = output
         self.table = output.bucketed_table("report", _REPORT_SCHEMA, ["id_task"])
+        self.index = PlanIndex(output)
+
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+        return self.table.read().where(F.isnotnull("step"))
 
     def initialize(self, updates: DataFrame | None = None) -> None:
-        """Store the report over the updates so far, unless an earlier run did."""
-        if self.table.exists():
-            return
-        if updates is None:
-            untouched = {"status": F.lit(WAITING), "n_done_prerequisites": F.lit(0)}
-            self.table.replace(self.plan.tasks.withColumns(untouched))
+        """Store the report over the updates so far, or bring a stored one in line with the plan.
+
+        Another catalogue costs a comparison and the tasks that differ. Another template touches all
+        tasks, so the report is then derived anew from the last words that it holds.
+        """
+        if not self.table.exists():
+            self._rebuild(None if updates is None else log.last_reports(UPDATES.conform(updates)))
+        elif self._has_this_template():
+            self._revise(self.plan.materialized, "catalog", is_whole=True)
         else:
-            self.table.replace(Progress(self.plan, updates).tasks)
+            self._rebuild(self.table.read().select("id_task", *_REPORT).dropna(subset=POSITION))
 
     def merge(self, updates: DataFrame, name: str) -> DataFrame:
         """Merge the delivery ``name``, and return the tasks whose status it changed.
@@ -86,52 +123,132 @@ class StoredReport:
         return changed.select("id_task", "old_status", F.col("status").alias("new_status"), "cause")
 
     def apply(self, updates: DataFrame, name: str) -> DataFrame:
-        """``merge``, which returns all rows that it wrote, each with its ``old_status``."""
-        delivery = Progress(self.plan, updates)
-        news, _ = concurrently(
+        """``merge``, which returns all tasks that it wrote, each with its ``old_status``."""
+        self._require_this_template()
+        updates = UPDATES.conform(updates)
+        last = _beside_stored(updates, self.table)
+        unknown = last.where(F.isnull("stored.step"))
+        touched, _ = concurrently(
             self.plan.spark,
-            lambda: self._news(delivery.reported),
-            lambda: _quarantine_unknown(delivery, self.output, name),
+            lambda: self._touched_by(last.where(_is_later())),
+            lambda: _quarantine(updates, unknown, self.output.for_delivery(name)),
         )
-        affected = self.table.look_up(news).select("stored.*", "report", "change")
-        touched = materialize(_with_news_applied(affected))
         self.table.upsert(touched, name)
-        return touched
+        return touched.where(F.isnotnull("step"))
 
-    def _news(self, reported: DataFrame) -> DataFrame:
-        """Per affected task, its new ``report`` and the ``change`` in its done prerequisites.
+    def merge_catalog(self, rows: DataFrame, name: str) -> DataFrame:
+        """Let each delivered product's rows replace its earlier ones; returns the tasks written.
 
-        A small delivery reads few buckets of the table, and scans the links without a shuffle.
+        ``old_status`` is null for a new task and ``status`` for a removed one. Earlier updates for
+        a new task take effect. Merging the same rows again writes nothing.
         """
-        winners = materialize(
-            _later_than_stored(reported, self.table).select(
-                *(f"stored.{column}" for column in TASK_PLACE),
-                F.struct(*_REPORT).alias("report"),
-                done_change("stored.reported", "reported").alias("change"),
-            )
+        self._require_this_template()
+        delivery = Plan(rows, self.plan.template)
+        nameless = catalogs.without_id(delivery.catalog)
+        self.output.for_delivery(name).quarantine("catalog_rows", nameless)
+        return self._revise(delivery.materialized, name, is_whole=False)
+
+    def _label(self, name: str = "") -> str:
+        return f"{self.plan.template.digest}-{name}"
+
+    def _has_this_template(self) -> bool:
+        return any(label.startswith(self._label()) for label in self.index.owners.labels()[-1:])
+
+    def _require_this_template(self) -> None:
+        if not self._has_this_template():
+            raise RuntimeError(f"initialize the report in {self.output.folder} for this template")
+
+    def _rebuild(self, reported: DataFrame | None) -> None:
+        plan = self.plan.materialized
+        if reported is None:
+            untouched = {"status": F.lit(WAITING), "n_done_prerequisites": F.lit(0)}
+            rows = plan.tasks.withColumns(untouched)
+        else:
+            reported = materialize(reported)
+            tasks = Progress(plan, constant_rows(plan.spark, [], **UPDATES.columns), reported).tasks
+            rows = materialize(union_all([tasks, plan.unknown(reported)]))
+        contents = (self.table, rows), *self.index.contents(PlanChange.from_nothing(plan))
+        commit_jointly(StoredTable.replace, self._label("plan"), *contents)
+
+    def _touched_by(self, winners: DataFrame) -> DataFrame:
+        """The new rows of the tasks with a later report, and of the dependents that they affect."""
+        flipped = winners.select(
+            *(f"stored.{column}" for column in TASK_PLACE),
+            done_change("stored.reported", "reported").alias("change"),
+        ).where(F.col("change") != 0)
+        dependents = self.plan.follow(flipped, self.index.with_neighbours)
+        nudges = dependents.groupBy("id_task").agg(F.sum("change").alias("change"))
+        reports = winners.select("id_task", F.struct(*_REPORT).alias("report"))
+        news = materialize(reports.join(nudges, "id_task", "full"))
+        tasks = self.table.look_up(news, keep_missing=True)
+        return materialize(_updated(tasks.withColumn("planned", F.col("stored"))).drop("stored"))
+
+    def _revise(self, delivery: Plan, name: str, is_whole: bool) -> DataFrame:
+        change, template = self.index.compare(delivery, is_whole), delivery.template
+        staying = delivery.tasks_of(change.owners.where(F.col("sign") >= 0))
+        if template.ids_can_collide():
+            holders = self.table.look_up(staying.select("id_task")).select("stored.*")
+            others = holders.dropna(subset="step").join(change.owners, list(OWNER), "anti")
+            require_distinct_ids(template, union_all([staying, others]))
+
+        leaving = stamp_tasks(template, change.owners.where(F.col("sign") < 0)).select("id_task")
+        news = (
+            staying.select("id_task", F.struct(*_PLANNED).alias("planned"))
+            .join(leaving, "id_task", "full")
+            .join(self._rewiring(change), "id_task", "left")
         )
-        flipped = hint_if_small(winners.where(F.col("change") != 0).drop("report"))
-        nudges = self.plan.follow(flipped).groupBy("id_task").agg(F.sum("change").alias("change"))
-        return materialize(winners.select("id_task", "report").join(nudges, "id_task", "full"))
+        tasks = self.table.look_up(materialize(news), keep_missing=True)
+        updated = _updated(tasks.withColumn("report", F.lit(None)))
+        as_before = F.struct(*tasks.select("stored.*").columns).eqNullSafe(F.col("stored"))
+        touched = materialize(updated.where(~as_before).drop("stored", "cause"))
+        if not change.owners.isEmpty():
+            contents = (self.table, touched), *self.index.contents(change)
+            commit_jointly(StoredTable.upsert, self._label(name), *contents)
+        return touched
+
+    def _rewiring(self, change: PlanChange) -> DataFrame:
+        """Per task, the ``change`` in its done prerequisites as dependencies come and go."""
+
+        def dependencies(sign: int) -> DataFrame:
+            owners, links = (rows.where(F.col("sign") == sign) for rows in change)
+            stamped = stamp_dependencies(self.plan.template, owners, links)
+            return stamped.withColumn("sign", F.lit(sign))
+
+        rewired = dependencies(1).union(dependencies(-1))
+        asked = materialize(rewired.select(F.col("prerequisite").alias("id_task")).distinct())
+        done = self.table.look_up(asked).where(is_done("stored.reported")).select("id_task")
+        counting = splittable_join(rewired, done.toDF("prerequisite"), ["prerequisite"], "semi")
+        return counting.groupBy("id_task").agg(F.sum("sign").alias("change"))
+
+
+def _beside_stored(updates: DataFrame, table: StoredTable) -> DataFrame:
+    """A delivery's last word on each id, with the row that the table has for it as ``stored``."""
+    return materialize(table.look_up(materialize(log.last_reports(updates)), keep_missing=True))
+
+
+def _stored(*columns: str) -> Column:
+    return F.struct(*(F.col("stored")[column].alias(column) for column in columns))
 
 
-def _later_than_stored(last: DataFrame, table: StoredTable) -> DataFrame:
-    """The rows of ``last`` that supersede a task's report, each with that task as ``stored``."""
-    stored_at = F.struct(*(F.col("stored")[column].alias(column) for column in POSITION))
-    return table.look_up(last).where(F.isnull("stored.batch_seq") | (log.position() > stored_at))
+def _is_later() -> Column:
+    return F.isnull("stored.batch_seq") | (log.position() > _stored(*POSITION))
 
 
-def _with_news_applied(tasks: DataFrame) -> DataFrame:
-    report = F.coalesce("report", F.struct(*_REPORT))
-    same_report = report["reported"].eqNullSafe(F.col("reported"))
-    updated = {
-        **{column: report[column] for column in _REPORT},
-        "n_done_prerequisites": F.col("n_done_prerequisites") + F.zeroifnull("change"),
-        "old_status": F.col("status"),
-        "cause": F.when(same_report, "derived").otherwise("reported"),
-    }
-    return tasks.withColumns(updated).withColumn("status", report_status())
+def _updated(tasks: DataFrame) -> DataFrame:
+    """The ``stored`` rows as ``planned``, with any new ``report`` and ``change`` in their count."""
+    report = F.coalesce("report", _stored(*_REPORT))
+    n_done = F.zeroifnull("stored.n_done_prerequisites") + F.zeroifnull("change")
+    same_report = report["reported"].eqNullSafe(F.col("stored.reported"))
+    return tasks.select(
+        "id_task",
+        *(f"planned.{column}" for column in _PLANNED),
+        *(report[column].alias(column) for column in _REPORT),
+        n_done.alias("n_done_prerequisites"),
+        F.col("stored.status").alias("old_status"),
+        F.when(same_report, "derived").otherwise("reported").alias("cause"),
+        "stored",
+    ).withColumn("status", F.when(F.isnotnull("step"), report_status()))
 
 
-def _quarantine_unknown(delivery: Progress, output: Output, name: str) -> None:
-    output.for_delivery(name).quarantine("updates", delivery.unknown_updates())
+def _quarantine(updates: DataFrame, unknown: DataFrame, output: Output) -> None:
+    output.quarantine("updates", log.naming_none_or(updates, unknown))

@@ -10,7 +10,7 @@ times as many, and follow from those two row by row and without duplicates.
 
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,15 @@ def stamp_dependencies(template: Template, owners: DataFrame, links: DataFrame)
         )
 
     within = pairs(owners, template.within_owner, "worked_on")
-    return within.union(pairs(_from_both_ends(links), template.across_links, "neighbour"))
+    return within.union(pairs(from_both_ends(links), template.across_links, "neighbour"))
+
+
+def from_both_ends(links: DataFrame) -> DataFrame:
+    """Each link twice, as an owner and its ``neighbour``; further columns are carried along."""
+    carried = [column for column in links.columns if column not in ("source", "id_product")]
+    at_sources = links.select(F.lit(SOURCE), "source", "id_product", *carried)
+    at_products = links.select(F.lit(PRODUCT), "id_product", "source", *carried)
+    return at_sources.union(at_products).toDF(*OWNER, "neighbour", *carried)
 
 
 def require_distinct_ids(template: Template, tasks: DataFrame) -> None:
@@ -110,7 +118,7 @@ class Plan:
     @cached_property
     def neighbours(self) -> DataFrame:
         """Each owner with each ``neighbour`` that it is linked to, which is of the other type."""
-        return _from_both_ends(self.links)
+        return from_both_ends(self.links)
 
     @cached_property
     def owners(self) -> DataFrame:
@@ -217,12 +225,15 @@ class Plan:
         located = self.locate(rows).withColumn("worked_on", F.coalesce("worked_on", "id_task"))
         return splittable_join(located, self.owners, OWNER, "anti").select(rows.columns)
 
-    def follow(self, tasks: DataFrame) -> DataFrame:
+    def follow(
+        self, tasks: DataFrame, with_neighbours: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Hand each row on to every direct dependent of its task.
 
         ``tasks`` needs the owner and ``step``. In the result ``TASK_PLACE`` describes the
         dependent, and all other columns are carried along. Only steps with a dependent across
-        links are joined at all, and that join is split for widely used sources.
+        links are joined at all, and that join is split for widely used sources. A caller with an
+        index of the links passes its ``with_neighbours`` to take the place of that join.
         """
         carried = [column for column in tasks.columns if column not in TASK_PLACE]
 
@@ -242,8 +253,9 @@ class Plan:
                 *carried,
             )
 
+        with_neighbours = with_neighbours or partial(splittable_join, self.neighbours, on=OWNER)
         within = step_on(self.template.within_owner)
-        across = splittable_join(self.neighbours, step_on(self.template.across_links), OWNER)
+        across = with_neighbours(step_on(self.template.across_links))
         return arrive(within, "worked_on").union(arrive(across, "neighbour"))
 
     def dependencies_among(self, tasks: DataFrame) -> DataFrame:
@@ -253,9 +265,3 @@ class Plan:
         """
         edges = self.follow(tasks.withColumn("prerequisite", F.col("id_task")))
         return splittable_join(edges, tasks.select("id_task"), ["id_task"], "semi")
-
-
-def _from_both_ends(links: DataFrame) -> DataFrame:
-    at_sources = links.select(F.lit(SOURCE), "source", "id_product")
-    at_products = links.select(F.lit(PRODUCT), "id_product", "source")
-    return at_sources.union(at_products).toDF(*OWNER, "neighbour")

@@ -40,7 +40,7 @@ class Progress:
         self, plan: Plan, updates: DataFrame, reported: DataFrame | None = None, lazy: bool = False
     ):
         self.plan, self.updates = plan, UPDATES.conform(updates)
-        last = log.latest(self.updates).toDF("id_task", "reported", *log.POSITION)
+        last = log.last_reports(self.updates)
         self.reported = last if reported is None else reported
         if not lazy:
             self.plan, self.reported = concurrently(

@@ -1,5 +1,7 @@
 """The task template: the steps that every source and every product goes through."""
 
+import hashlib
+import json
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
@@ -76,6 +78,12 @@ class Template:
             for row in rows
         )
 
+    @property
+    def digest(self) -> str:
+        """A short text that is the same for the same steps, in whatever order."""
+        steps = json.dumps(sorted(map(astuple, self.steps)))
+        return hashlib.sha256(steps.encode()).hexdigest()[:16]
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The steps as rows again."""
         return constant_rows(spark, map(astuple, self.steps), **TEMPLATE.columns)

@@ -59,6 +59,11 @@ def latest(updates: DataFrame, *carried: str) -> DataFrame:
     return by_task(updates).agg(last).select("task", *(f"last.{column}" for column in columns))
 
 
+def last_reports(updates: DataFrame) -> DataFrame:
+    """``latest`` under the names that task tables use: ``id_task``, ``reported``, the position."""
+    return latest(updates).toDF("id_task", "reported", *POSITION)
+
+
 def for_unknown_tasks(updates: DataFrame, plan: Plan, named: DataFrame | None = None) -> DataFrame:
     """The updates whose task is null or no task of the plan.
 
@@ -67,6 +72,11 @@ def for_unknown_tasks(updates: DataFrame, plan: Plan, named: DataFrame | None =
     """
     if named is None:
         named = with_task(updates).select(F.col("task").alias("id_task")).distinct()
-    unknown = plan.unknown(named).select(F.col("id_task").alias("task"))
-    misnamed = splittable_join(with_task(updates), broadcast_if_small(unknown), ["task"], "semi")
-    return updates.where(F.col("task").isNull()).unionByName(misnamed)
+    return naming_none_or(updates, plan.unknown(named))
+
+
+def naming_none_or(updates: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The updates whose task is null or an ``id_task`` of ``tasks``."""
+    names = broadcast_if_small(tasks.select(F.col("id_task").alias("task")))
+    naming = splittable_join(with_task(updates), names, ["task"], "semi")
+    return updates.where(F.col("task").isNull()).unionByName(naming)

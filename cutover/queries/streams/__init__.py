@@ -19,7 +19,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task report, in which tasks turn ready or fall back as updates arrive."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, UPDATES, data.output_for_plan("stream_task_report"))
+    feed = _replayed(data, UPDATES, data.output("stream_task_report"))
     report = statuses.task_report(data.plan, *feed).result()
     return report.select("id_task", "type_task", "worked_on", "related_to", "status")
 
@@ -27,7 +27,7 @@ def stream_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's shares per task type, published anew after each increment."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, UPDATES, data.output_for_plan("stream_status_shares"))
+    feed = _replayed(data, UPDATES, data.output("stream_status_shares"))
     return statuses.status_shares(data.plan, *feed).result()
 
 

@@ -11,7 +11,7 @@ from cutover.jobs.stored_catalog import StoredCatalog
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.operators.catalog_changes import KEPT, change_impact
 from cutover.plans.graph import EDGE_KEY, plan_graph
-from cutover.plans.plan import Plan
+from cutover.plans.plan import OWNER, Plan
 from cutover.plans.updates import last_reported_at
 from cutover.storage.exports import read_graph, write_graph
 from cutover.workspace import Workspace
@@ -52,14 +52,14 @@ def repair_plan_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the earlier and then the later status files into the stored task table."""
     data = Workspace(spark, data_dir)
-    stored = StoredStatuses(data.plan, data.output_for_plan("status_upsert"))
+    stored = StoredStatuses(data.plan, data.output("status_upsert"))
     stored.initialize()
     file_no = F.col("batch_seq")
     first, last = (no or 0 for no in data.updates.agg(F.min(file_no), F.max(file_no)).first())
     is_early = file_no <= (first + last) // 2
     stored.merge(data.updates.where(is_early), "earlier-files")
     stored.merge(data.updates.where(~is_early), "later-files")
-    return stored.table.read()
+    return stored.read()
 
 
 def refresh_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +67,20 @@ def refresh_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     cutoff = moment(last_reported_at(data.updates)) - days(SPRINT_DAYS)
     is_recent = (F.col("reported_at") > cutoff).eqNullSafe(True)
-    stored = StoredReport(data.plan, data.output_for_plan("refresh_task_report"))
+    stored = StoredReport(data.plan, data.output("refresh_task_report"))
     if stored.table.exists():
         # Rows of any date may have come since the last run; those that it saw change nothing.
         return stored.merge(data.updates, "last-sprint")
     stored.initialize(data.updates.where(~is_recent))
     return stored.merge(data.updates.where(is_recent), "last-sprint")
+
+
+def revise_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the register export into the stored report, rewriting only the tasks it affects."""
+    data = Workspace(spark, data_dir)
+    stored = StoredReport(data.plan, data.output("revise_task_report"))
+    stored.initialize()
+    stored.apply(data.updates, "log")
+    stored.merge_catalog(data.register, "register")
+    counts = ("n_prerequisites", "n_done_prerequisites")
+    return stored.read().select("id_task", *OWNER, "related_to", "status", *counts)

@@ -22,6 +22,12 @@ def each_exists(spark: SparkSession, paths: Sequence[str]) -> list[bool]:
         return list(pool.map(partial(exists, spark), paths))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _resolve(spark, path)

@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 _Result = TypeVar("_Result")
 
 REPLACED = ".replaced"
+# Fewer rows than this take less time to read than one more file takes to open.
+MIN_BUCKET_ROWS = 1_000
 _DATA_FILES = "part-*"
 # How the names of the files begin that a job itself puts into a table's folder.
 _OWN_FILES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
@@ -113,10 +115,16 @@ class Output:
         """A table in this folder that is merged into, not rewritten."""
         return StoredTable(self.spark, self.path(name), schema, key)
 
-    def bucketed_table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
-        """A ``stored_table`` in which keys are looked up, with a bucket per shuffle partition."""
-        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return replace(self.stored_table(name, schema, key), n_buckets=n_buckets)
+    def bucketed_table(
+        self, name: str, schema: str, key: Sequence[str], found_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """A ``stored_table`` for look-ups, with up to one bucket per shuffle partition."""
+        return replace(
+            self.stored_table(name, schema, key),
+            n_buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            min_bucket_rows=MIN_BUCKET_ROWS,
+            found_by=found_by,
+        )
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Set unusable input aside in ``quarantine/<name>``, and warn or fail if there is any."""

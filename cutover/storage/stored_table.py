@@ -1,7 +1,10 @@
 """A Parquet table that is kept up to date by adding folders of changed rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -9,19 +12,33 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cutover.functions.joins import broadcast_if_small, hint_if_small, splittable_join, union_all
+from cutover.functions.joins import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    splittable_join,
+    total_bytes,
+    union_all,
+)
+from cutover.session import concurrently
 from cutover.storage import files
 
+# Up to this many keys are also handed to the Parquet reader, which then skips most of a bucket.
+MAX_PUSHED_KEYS = 200
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _MARKER = "_COMMITTED"
+_JOINT_MARKERS = "_joint_commits"
 _BUCKET = "_bucket"
 
 
 class _Commit(NamedTuple):
+    """It takes the place of the commits from ``since`` on, and waits for a ``joint`` marker."""
+
     number: int
-    kind: str
+    since: int
     n_buckets: int
+    joint: str
     label: str
     path: str
 
@@ -32,11 +49,13 @@ class StoredTable:
 
     A folder counts once it holds a marker file and is never altered afterwards. A job that
     stops half-way thus leaves the earlier table readable, and a small delivery writes only
-    the rows it changes. After ``max_changes`` deliveries the next one writes a new snapshot.
-    There may be any number of readers, but one writer at a time.
+    the rows it changes. Beyond ``max_changes`` folders the latest are folded into one; the
+    snapshot is rewritten only once the changes come near its size. There may be any number
+    of readers, but one writer at a time.
 
-    A snapshot is divided into ``n_buckets`` by a hash of the key, so that ``look_up`` can leave
-    most of it unread. Each snapshot records its own number, which may change between runs.
+    Every folder is divided into ``n_buckets``, or fewer to give each ``min_bucket_rows``, so that
+    ``look_up`` can leave most of it unread. Rows are placed and sorted by ``found_by``, which is
+    the key or a part of it.
     """
 
     spark: SparkSession
@@ -45,55 +64,85 @@ class StoredTable:
     key: Sequence[str]
     max_changes: int = 16
     n_buckets: int = 1
+    min_bucket_rows: int = 1
+    found_by: Sequence[str] = ()
+    joint: str = ""
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
         return bool(self._commits())
 
+    def labels(self) -> list[str]:
+        """The labels of all completed writes, in their order."""
+        return [commit.label for commit in self._commits()]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return any(commit.label == label for commit in self._commits())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return self._overlay([self._load(commit.path) for commit in self._live_commits()])
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table has, with its current row as the struct ``stored``.
+    def look_up(self, rows: DataFrame, keep_missing: bool = False) -> DataFrame:
+        """Each of ``rows`` with every current row that it finds, as the struct ``stored``.
 
-        This is for tables with one row per key; a null key finds nothing. Only the changes and the
-        buckets of these keys are read, and while ``rows`` are few, only what they find is shuffled.
-        ``rows`` must be cheap to read again.
+        A null key finds nothing. With ``keep_missing``, which is for tables found by their whole
+        key, a row that finds nothing stays with null. Only the buckets of these rows are read, and
+        while they are few, only what they find is shuffled. ``rows`` must be cheap to read again.
         """
-        layers = [self._load(*self._folders(commit, rows)) for commit in self._live_commits()]
+        by, live, types = self._found_by(), self._live_commits(), StructType.fromDDL(self.schema)
+        rows = rows.withColumns({name: F.col(name).cast(types[name].dataType) for name in by})
+        counts = sorted({commit.n_buckets for commit in live})
+        n_rows, n_bytes, *buckets = rows.agg(
+            F.count("*"), total_bytes(rows), *(F.collect_set(self._bucket(n)) for n in counts)
+        ).first()
+        wanted = dict(zip(counts, buckets))
+        layers = [self._load(*self._folders(commit, wanted[commit.n_buckets])) for commit in live]
         versions = union_all(
-            layer.select(*self.key, F.struct("*").alias("stored"), F.lit(no).alias("_layer"))
+            layer.select(*by, F.struct("*").alias("stored"), F.lit(no).alias("_layer"))
             for no, layer in enumerate(layers or [self._load()])
         )
-        found = versions.join(hint_if_small(rows), list(self.key))
-        if len(layers) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
+        is_small = n_bytes <= MAX_BROADCAST_BYTES
+        if is_small and n_rows <= MAX_PUSHED_KEYS:
+            values = [value for (value,) in rows.select(by[-1]).dropna().collect()]
+            versions = versions.where(F.col(by[-1]).isin(values))
+        found = splittable_join(versions, F.broadcast(rows) if is_small else rows, by)
+        if keep_missing or len(layers) > 1:
+            found = union_all([found, rows]) if keep_missing else found
+            key = [name if name in by else f"stored.{name}" for name in self.key]
+            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
             found = found.withColumn("_age", age).where(F.col("_age") == 1)
         return found.select(*rows.columns, "stored")
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT, label, self.n_buckets)
+        self._commit(rows, label, since=0)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Let ``rows`` take the place of all stored rows with the same key; null is a key too."""
-        live = self._live_commits()
-        if len(live) <= self.max_changes:
-            self._commit(rows, _CHANGES, label)
+        if folded := self._due_for_folding():
+            layers = [self._load(commit.path) for commit in folded]
+            self._commit(self._overlay([*layers, self._fitted(rows)]), label, folded[0].since)
         else:
-            layers = [self._load(commit.path) for commit in live]
-            self.replace(self._overlay([*layers, self._fitted(rows)]), label)
+            self._commit(rows, label)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files no new reader needs, for a retention job to expire."""
         live = self._live_commits()
         return [commit.path for commit in self._commits() if commit not in live]
 
+    def _due_for_folding(self) -> list[_Commit]:
+        """The latest commits, back to one that is more than twice as large as they are together."""
+        live = self._live_commits()
+        if len(live) <= self.max_changes:
+            return []
+        sizes = [files.size(self.spark, commit.path) for commit in live]
+        first = max(len(live) - 2, 0)
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """For each key, the rows of the last layer that has it; few changes cause no shuffle."""
         if len(layers) <= 1:
@@ -108,48 +157,75 @@ class StoredTable:
         )
 
     def _load(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths)).drop(_BUCKET)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*map(files.literal, paths), recursiveFileLookup=True)
 
-    def _folders(self, commit: _Commit, rows: DataFrame) -> list[str]:
-        """Where a commit may have the keys of ``rows``. Only bucket numbers are fetched."""
-        if commit.n_buckets == 1:
+    def _folders(self, commit: _Commit, buckets: Sequence[int]) -> list[str]:
+        """Where a commit has the rows of these buckets."""
+        if len(buckets) == commit.n_buckets:
             return [commit.path]
-        keys = self._fitted(rows.select(*self.key))
-        wanted = set(keys.agg(F.collect_set(self._bucket(commit.n_buckets))).first()[0])
-        filled = files.matching(self.spark, commit.path, f"{_BUCKET}=*")
-        return [path for path in filled if int(path.rpartition("=")[2]) in wanted]
+        numbers = ",".join(map(str, buckets))
+        return files.matching(self.spark, commit.path, f"{_BUCKET}={{{numbers}}}")
+
+    def _found_by(self) -> list[str]:
+        return list(self.found_by or self.key)
 
     def _bucket(self, n_buckets: int) -> Column:
-        """This is also how ``repartition`` deals out keys, so each task writes a single bucket."""
-        return F.pmod(F.hash(*self.key), F.lit(n_buckets))
+        """This is also how a shuffle deals out keys, so a bucket of usual size is a single file."""
+        return F.pmod(F.hash(*self._found_by()), F.lit(n_buckets))
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns; those that ``rows`` lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, n_buckets: int = 1) -> None:
+    def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> None:
+        """Rebalancing, unlike repartitioning, lets many tasks write the bucket of a hot key."""
         attempts = files.matching(self.spark, self.folder, "[0-9]*-*-*")
         number = max((_parse(path).number for path in attempts), default=0) + 1
-        path = f"{self.folder}/{number:08d}-{kind}.{n_buckets}-{quote(label, safe='')}"
-        rows = self._fitted(rows)
+        rows, by, n_buckets = self._fitted(rows), self._found_by(), self.n_buckets
+        if n_buckets > 1:
+            n_buckets = min(n_buckets, math.ceil(rows.count() / self.min_bucket_rows) or 1)
+        layout = f"{_SNAPSHOT if since == 0 else _CHANGES}.{n_buckets}.{since or ''}.{self.joint}"
+        path = f"{self.folder}/{number:08d}-{layout.rstrip('.')}-{quote(label, safe='')}"
         if n_buckets == 1:
             rows.write.parquet(path)
         else:
-            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets))
-            rows.repartition(n_buckets, *self.key).write.parquet(path, partitionBy=_BUCKET)
+            placed = rows.hint("rebalance", n_buckets, *by)
+            placed = placed.withColumn(_BUCKET, self._bucket(n_buckets))
+            placed.sortWithinPartitions(_BUCKET, *by).write.parquet(path, partitionBy=_BUCKET)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
+    def _joint_markers(self) -> str:
+        return f"{self.folder.rpartition('/')[0]}/{_JOINT_MARKERS}"
+
     def _commits(self) -> list[_Commit]:
         markers = files.matching(self.spark, self.folder, f"*/{_MARKER}")
-        return sorted(_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+        commits = sorted(_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
+        joint_markers = files.matching(self.spark, self._joint_markers(), "*")
+        complete = {"", *(marker.rpartition("/")[2] for marker in joint_markers)}
+        return [commit for commit in commits if commit.joint in complete]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        live = []
+        for commit in self._commits():
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return live
+
+
+def commit_jointly(
+    write: Callable[[StoredTable, DataFrame, str], None],
+    label: str,
+    *contents: tuple[StoredTable, DataFrame],
+) -> None:
+    """``StoredTable.replace`` or ``.upsert`` on several tables of one folder: on all or none."""
+    leader, joint = contents[0][0], uuid.uuid4().hex
+    writes = [partial(write, replace(table, joint=joint), rows, label) for table, rows in contents]
+    concurrently(leader.spark, *writes)
+    files.create_marker(leader.spark, f"{leader._joint_markers()}/{joint}")
 
 
 def _parse(path: str) -> _Commit:
     number, layout, label = path.rpartition("/")[2].split("-", 2)
-    kind, _, n_buckets = layout.partition(".")
-    return _Commit(int(number), kind, int(n_buckets or 1), unquote(label), path)
+    kind, n_buckets, since, joint, *_ = f"{layout}...".split(".")
+    since = 0 if kind == _SNAPSHOT else int(since or number)
+    return _Commit(int(number), since, int(n_buckets or 1), joint, unquote(label), path)

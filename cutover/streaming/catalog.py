@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import hint_if_small
 from cutover.plans import catalog as catalogs
 from cutover.plans.plan import OWNER, require_distinct_ids, stamp_tasks
 from cutover.plans.template import Template
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.streaming.running import RunningJob, for_each_increment
+from cutover.streaming.running import FIRST_INCREMENT, RunningJob, for_each_increment
 from cutover.vocabulary import PRODUCT, SOURCE
 
 _TASK_COLUMNS = ("id_task", "description", *OWNER)
@@ -21,17 +20,24 @@ def catalog_tasks(
 ) -> RunningJob:
     """Append the tasks of each source and product to ``tasks`` the first time it is named.
 
-    Every increment has a partition of its own and leaves out the owners that the others hold,
-    so repeating one after a stop doubles nothing. Rows without an id go to quarantine.
+    An increment looks its owners up in the table ``owners``; the stored tasks are read only if that
+    is missing. It writes a partition of its own and then records the new owners, so repeating it
+    after a stop doubles nothing. Rows without an id go to quarantine.
     """
+    owners = output.bucketed_table("owners", "type_task string, worked_on string", OWNER)
 
     def append(rows: DataFrame, increment: str) -> None:
+        if owners.has(increment):
+            return
+        if increment != FIRST_INCREMENT and not owners.exists():
+            earlier = output.read_deliveries("tasks", _TASK_SCHEMA, but=increment)
+            owners.replace(earlier.select(*OWNER).distinct())
         output.for_delivery(increment).quarantine("catalog_rows", catalogs.without_id(rows))
-        named = materialize(_owners(rows))
-        stored = output.read_deliveries("tasks", _TASK_SCHEMA, but=increment)
-        known = stored.join(hint_if_small(named), list(OWNER), "semi")
-        tasks = stamp_tasks(template, named.join(known, list(OWNER), "anti"))
-        output.write(f"tasks/delivery={increment}", tasks.select(*_TASK_COLUMNS))
+        named = owners.look_up(materialize(_owners(rows)), keep_missing=True)
+        new = materialize(named.where(F.isnull("stored")).select(*OWNER))
+        tasks = stamp_tasks(template, new).select(*_TASK_COLUMNS)
+        output.write(f"tasks/delivery={increment}", tasks)
+        owners.upsert(new, increment)
 
     def read() -> DataFrame:
         stored = output.read_deliveries("tasks", _TASK_SCHEMA)

@@ -1,13 +1,29 @@
 """Starting a streaming job, and the handle to one that runs."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cutover.storage.outputs import Output
 
+FIRST_INCREMENT = "increment-0"
+
+# State that never expires belongs on disk. A checkpoint then holds only what its increment changed,
+# and all stores of an executor share one memory budget.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -42,6 +58,9 @@ def for_each_increment(
 
     The query polls every ``interval``, or without one, ends once it has caught up. After a stop,
     Spark repeats the unfinished increment under the same name, so ``merge`` has to be idempotent.
+
+    Each of ``STATE_SETTINGS`` applies unless the session has set it. A query that is resumed keeps
+    the state store with which it began.
     """
 
     def process(rows: DataFrame, number: int) -> None:
@@ -49,4 +68,19 @@ def for_each_increment(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))
+    with _state_settings(stream.sparkSession):
+        return writer.start(checkpointLocation=output.path(f"checkpoints/{name}"))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings as it starts, so the session need not keep them."""
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -36,11 +36,14 @@ def latest_status(updates: DataFrame, output: Output, interval: str | None = Non
 def task_report(
     plan: Plan, updates: DataFrame, output: Output, interval: str | None = None
 ) -> RunningJob:
-    """Keep the task report live; updates for unknown tasks go to quarantine."""
+    """Keep the task report live; updates for unknown tasks go to quarantine.
+
+    Started again with another plan, the job adjusts its report and goes on where it was.
+    """
     report = StoredReport(plan, output)
     report.initialize()
     query = for_each_increment(updates, report.apply, output, "report", interval)
-    return RunningJob([query], report.table.read)
+    return RunningJob([query], report.read)
 
 
 def status_shares(
@@ -58,7 +61,7 @@ def status_shares(
     def merge(increment: DataFrame, name: str) -> None:
         shares.replace(dashboard.moved_shares(shares.read(), report.apply(increment, name)))
 
-    shares.replace(dashboard.status_share(report.table.read()))
+    shares.replace(dashboard.status_share(report.read()))
     return RunningJob([for_each_increment(updates, merge, output, "report", interval)], shares.read)
 
 

@@ -4,7 +4,6 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutover.functions.sets import content_digest
 from cutover.plans.plan import Plan
 from cutover.plans.progress import Progress
 from cutover.plans.template import Template
@@ -58,14 +57,6 @@ class Workspace:
         strict = self.spark.conf.get(STRICT_SETTING, "false").lower() == "true"
         return Output(self.spark, folder, strict)
 
-    def output_for_plan(self, job: str) -> Output:
-        """``output`` for state that holds for one catalogue and template; others start afresh."""
-        if not self.spark.conf.get(OUTPUT_SETTING, None):
-            return self.output(job)
-        products = self.catalog.select("id_product", "name_product", "source_systems")
-        digest = content_digest(products) ^ content_digest(self.template.to_table(self.spark))
-        return self.output(job) / f"plan-{digest:016x}"
-
     @cached_property
     def catalog(self) -> DataFrame:
         """The product catalogue."""

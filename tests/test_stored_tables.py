@@ -56,6 +56,23 @@ def test_a_look_up_finds_the_newest_row_also_when_the_buckets_change(spark, outp
     assert len(table.superseded()) == 3
 
 
+def test_small_changes_are_folded_without_the_snapshot(spark, output):
+    def rows(count: int, version: int):
+        return spark.range(count).selectExpr("id AS key", f"sha(hex(id)) || {version} AS text")
+
+    table = StoredTable(spark, output.path("t"), "key bigint, text string", ["key"], max_changes=2)
+    table.replace(rows(5_000, 0))
+    for version in (1, 2, 3):
+        table.upsert(rows(5 - version, version))
+    assert ["changes" in folder.rpartition("/")[2] for folder in table.superseded()] == [True] * 2
+    versions = table.read().groupBy(F.right("text", F.lit(1))).count()
+    assert tuples(versions) == [("0", 4_996), ("1", 1), ("2", 1), ("3", 2)]
+    for version in (4, 5):
+        table.upsert(rows(4_000, version))
+    assert len(table.superseded()) == 5
+    assert table.read().where("text LIKE '%0'").count() == 1_000
+
+
 def test_a_stopped_catalogue_merge_leaves_the_old_rows_and_can_be_rerun(odd, output):
     stored = StoredCatalog(output)
     stored.initialize(odd.catalog)
@@ -87,7 +104,7 @@ def test_status_deliveries_in_any_order_with_a_restart(odd, output):
     with stopping_before_commit("old"):
         run()
     expected = odd.progress.reported_tasks.withColumnRenamed("reported", "status")
-    table = run().table.read()
+    table = run().read()
     assert_same_table(table, expected.select(table.columns))
     quarantined = output.read("quarantine/updates").drop("delivery").distinct()
     assert_same_table(quarantined, odd.progress.unknown_updates().distinct())

@@ -17,6 +17,7 @@ from cutover.queries import all_queries
 from cutover.sources.folders import files_in_folder
 from cutover.sources.schemas import CATALOG, UPDATES
 from cutover.streaming import catalog, feeds, statuses
+from cutover.streaming.running import STATE_SETTINGS
 from cutover.workspace import OUTPUT_SETTING
 from tests import datasets
 from tests.spreadsheets import workbook
@@ -53,6 +54,27 @@ def test_a_job_that_dies_in_an_increment_resumes(odd, output, job):
     assert len(list(Path(output.folder).glob("checkpoints/*/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize(("store", "suffix"), [(None, ".changelog"), ("HDFSBacked", ".delta")])
+def test_state_is_in_rocksdb_unless_the_caller_chose(spark, output, inbox, store, suffix):
+    def run():
+        arrivals = feeds.watch_table(session, str(inbox), UPDATES)
+        return statuses.latest_status(arrivals, output).result()
+
+    session, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    if store:
+        session.conf.set(provider, STATE_SETTINGS[provider].replace("RocksDB", store))
+    deliver(inbox, "status_updates", [("a", None, 5, 1), ("b", "ready", 5, 2)])
+    run()
+    session.conf.unset(provider)
+    deliver(inbox, "status_updates", [("a", "too late", 4, 1), ("b", "done", 6, 1)])
+    with stopping_before_commit("increment-1"):
+        run()
+    assert tuples(run()) == [("a", None, 5, 1), ("b", "done", 6, 1)]
+    versions = Path(output.folder).glob("checkpoints/*/state/0/*/[12].*")
+    assert {path.suffix for path in versions} == {suffix}
+    assert [session.conf.get(key, None) for key in STATE_SETTINGS] == [None] * 3
+
+
 def test_a_running_report_is_right_after_every_increment(small, output, inbox):
     updates = feeds.watch_table(small.spark, str(inbox), UPDATES)
     job = statuses.task_report(small.plan, updates, output, interval="100 milliseconds")
