@@ -87,7 +87,7 @@ def _width(value: Column, data_type: T.DataType) -> Column:
     """About how many bytes a value takes in a row."""
     if isinstance(data_type, T.StructType):
         return sum(_width(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, T.ArrayType | T.MapType):
+    if isinstance(data_type, T.ArrayType | T.MapType | T.VariantType):
         return _width(F.to_json(value), T.StringType())
     if isinstance(data_type, T.StringType | T.BinaryType):
         return F.zeroifnull(F.octet_length(value)).cast("bigint") + 16

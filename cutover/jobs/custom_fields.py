@@ -1,27 +1,56 @@
-"""Carrying whatever else a JSON template says about its steps, such as estimates, to the tasks."""
+"""Choosing a draft template, and carrying the custom fields of its steps to the tasks."""
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.errors import InputError
-from cutover.functions.constants import expand
+from cutover.functions.constants import constant
+from cutover.functions.joins import hint_if_small, splittable_join
 from cutover.operators.drafts import draft_findings
 from cutover.plans.plan import OWNER, Plan
 from cutover.plans.template import Template
-from cutover.sources.template_files import parse_files, steps_of
+from cutover.sources.step_fields import CUSTOM_FIELDS, has_custom_fields, steps_with_fields
+from cutover.sources.template_files import parse_files
 from cutover.storage.outputs import Output
+from cutover.storage.scratch import materialize
 from cutover.vocabulary import TASK
 
-# The fields that the plan itself gives a task. All others of a step are custom fields.
-PLAN_FIELDS = (
-    "id_task", "description", "type_task", "depends_on", "name", "type", "worked_on", "related_to",
-)
-# Like the template in force, the chosen one is read by the coordinating process.
-MAX_TEMPLATE_CHARS = 16 * 2**20
+
+class Draft(NamedTuple):
+    """A draft without findings. ``leaves`` is ``(step, field, value)`` for its custom fields.
+
+    Where there was none to choose, ``template_id`` is null and the template has no steps.
+    """
+
+    template_id: int | None
+    template: Template
+    leaves: DataFrame
+
+
+def choose_draft(
+    files: DataFrame, template_id: int | None = None, like: Template | None = None
+) -> Draft:
+    """The draft with ``template_id``, which must be there and have no findings.
+
+    Without an id, it is the sound draft with custom fields that shares most step ids with ``like``,
+    and of those the one with the greatest id.
+    """
+    if template_id is None:
+        wanted = files.where(has_custom_fields("file_text"))
+    else:
+        wanted = files.where(F.col("template_id") == template_id)
+    drafts = materialize(parse_files(wanted))
+    step_ids = constant([step.id for step in like.steps] if like else [], "array<string>")
+    preference = F.struct(F.size(F.array_intersect("steps.id_task", step_ids)), "template_id")
+    sound = drafts.join(draft_findings(drafts), "template_id", "anti")
+    chosen = sound.agg(F.max_by("template_id", preference)).first()[0]
+    if chosen is None and template_id is not None:
+        raise InputError(f"template {template_id} is missing or has findings")
+    steps = materialize(steps_with_fields(drafts.where(F.col("template_id") == chosen)))
+    leaves = steps.select(F.col("id_task").alias("step"), F.inline_outer("leaves"))
+    return Draft(chosen, Template.from_table(steps), leaves.fillna({"field": ""}))
 
 
 def stamp_custom_fields(
@@ -29,64 +58,18 @@ def stamp_custom_fields(
 ) -> DataFrame:
     """Write the task ``vertices`` of one of the template ``files``, with their ``custom_fields``.
 
-    Those are one JSON object per task. The result has one row per task and leaf of that object:
+    Those are one VARIANT object per task. The result has one row per task and leaf of that object:
     its JSON Pointer as ``field``, and its ``value`` as text. A task without custom fields has one
     row with an empty ``field``. By default the template is the last sound one with such fields.
     """
-    chosen = _choose(files, template_id)
-    file = files.where(F.col("template_id") == (chosen and chosen.template_id))
-    template = Template.from_table(steps_of(parse_files(file)))
-    exactly = {"parse_float": Decimal, "parse_int": lambda digits: Decimal(digits) or Decimal(0)}
-    custom = {
-        str(step["id_task"]): {name: own for name, own in step.items() if name not in PLAN_FIELDS}
-        for step in (json.loads(file.first().file_text, **exactly) if chosen else [])
-    }
-
-    objects = {step: [(_as_json(fields),)] for step, fields in custom.items()}
-    tasks = expand(Plan(catalog, template).tasks, F.col("step"), objects, custom_fields="string")
-    vertices = tasks.select(
-        F.lit(chosen and chosen.template_id).cast("bigint").alias("template_id"),
+    draft = choose_draft(files, template_id)
+    plan = Plan(catalog, draft.template)
+    vertices = plan.with_custom_fields(plan.tasks).select(
+        F.lit(draft.template_id).cast("bigint").alias("template_id"),
         F.lit(TASK).alias("type"),
         F.col("id_task").alias("name"),
-        *("step", "description", *OWNER, "related_to", "custom_fields"),
+        *("step", "description", *OWNER, "related_to", CUSTOM_FIELDS),
     )
-    leaves = {step: list(_leaves(own)) if own else [("", None)] for step, own in custom.items()}
     written = output.write("vertices", vertices).withColumnRenamed("name", "id_task")
-    rows = expand(written, F.col("step"), leaves, field="string", value="string")
+    rows = splittable_join(written, hint_if_small(draft.leaves), ["step"])
     return rows.select("template_id", "id_task", *OWNER, "field", "value")
-
-
-def _choose(files: DataFrame, template_id: int | None) -> Row | None:
-    if template_id is None:
-        steps = F.from_json("file_text", "array<map<string, string>>")
-        names = F.flatten(F.transform(steps, F.map_keys))
-        wanted = files.where(F.exists(names, lambda name: ~name.isin(*PLAN_FIELDS)))
-    else:
-        wanted = files.where(F.col("template_id") == template_id)
-    sound = wanted.join(draft_findings(parse_files(wanted)), "template_id", "anti")
-    sized = sound.select("template_id", F.length("file_text").alias("n_chars"))
-    chosen = sized.orderBy(F.desc("template_id")).first()
-    if chosen is None and template_id is not None:
-        raise InputError(f"template {template_id} is missing or has findings")
-    if chosen is not None and chosen.n_chars > MAX_TEMPLATE_CHARS:
-        raise InputError(f"a template may have at most {MAX_TEMPLATE_CHARS} characters")
-    return chosen
-
-
-def _leaves(value: object, pointer: str = "") -> Iterator[tuple[str, str | None]]:
-    if value and isinstance(value, dict | list):
-        for name, member in value.items() if isinstance(value, dict) else enumerate(value):
-            escaped = str(name).replace("~", "~0").replace("/", "~1")
-            yield from _leaves(member, f"{pointer}/{escaped}")
-    else:
-        yield pointer, value if value is None or isinstance(value, str) else _as_json(value)
-
-
-def _as_json(value: object) -> str:
-    """``json.dumps`` that keeps every digit of a number."""
-    if isinstance(value, dict):
-        members = (f"{json.dumps(name)}:{_as_json(member)}" for name, member in value.items())
-        return "{" + ",".join(members) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    return str(value) if isinstance(value, Decimal) else json.dumps(value)

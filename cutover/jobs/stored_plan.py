@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.errors import InputError
+from cutover.functions.bloom import possible_matches
 from cutover.functions.joins import union_all
 from cutover.plans import catalog as catalogs
 from cutover.plans import validation
-from cutover.plans.graph import Graph, plan_graph, progress_graph
+from cutover.plans.graph import VERTEX_KEY, Graph, plan_graph, progress_graph, source_product_graph
 from cutover.plans.plan import OWNER, Plan, require_distinct_ids
 from cutover.plans.progress import Progress
 from cutover.plans.template import Template
 from cutover.session import concurrently
-from cutover.storage.exports import read_graph, write_graph
+from cutover.storage.exports import read_graph
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.vocabulary import PRODUCT, SOURCE_PRODUCT, TASK
+from cutover.vocabulary import OWNER_TYPES, PRODUCT, SOURCE_PRODUCT, TASK
+
+TEMPLATE_TABLE = "template"
 
 
 def validate_inputs(plan: Plan, updates: DataFrame, output: Output) -> DataFrame:
@@ -40,16 +43,30 @@ def screen_inputs(progress: Progress, output: Output) -> None:
 
 
 def load_plan(progress: Progress, output: Output) -> Graph:
-    """Screen the inputs, and store the whole graph with its reported statuses."""
-    return output.after_checks(
-        lambda: screen_inputs(progress, output),
-        lambda: write_graph(output, progress_graph(progress)),
-    )
+    """Screen the inputs, and store the template and the whole graph in one commit.
+
+    Tasks hold their reported statuses, and the ``custom_fields`` of their steps if there are any.
+    """
+
+    def store() -> Graph:
+        graph = progress_graph(progress, custom_fields=True)
+        steps = progress.plan.template.to_table(output.spark, custom_fields=True)
+        vertices, edges, _ = output.write_together({**graph.tables, TEMPLATE_TABLE: steps})
+        return Graph(vertices, edges)
 
+    return output.after_checks(lambda: screen_inputs(progress, output), store)
 
-def read_plan(output: Output, template: Template) -> Plan:
-    """The stored plan, with all that was added to it, for any report or analysis."""
-    stored = read_graph(output)
+
+def stored_template(output: Output) -> Template | None:
+    """The template of the stored plan; None if there is no plan, or just an exported graph."""
+    if not output.locations(TEMPLATE_TABLE):
+        return None
+    return Template.from_table(*output.read_together(TEMPLATE_TABLE))
+
+
+def read_plan(output: Output, template: Template | None = None) -> Plan:
+    """The stored plan with all that was added to it, under its own template or another."""
+    stored, template = read_graph(output), template or stored_template(output)
     products = stored.vertices.where(F.col("type") == PRODUCT).select(
         F.col("name").alias("id_product"), "name_product", "status_product"
     )
@@ -62,18 +79,25 @@ def read_plan(output: Output, template: Template) -> Plan:
 def extend_plan(addition: Plan, output: Output) -> Graph:
     """Append to the stored graph what it lacks of ``addition``, and return just that.
 
-    Every vertex and edge stems from one owner or one link, so the result is the graph of
-    both catalogues together. Stored vertices keep their attributes. They are appended before
-    the edges, so a run that stops leaves no loose end and the next one adds the rest.
+    Every vertex and edge stems from one owner or one link, so only those are compared, and the
+    result is the graph of both catalogues together. A Bloom filter of the addition keeps the rest
+    of the stored plan out of the shuffle. Stored vertices keep their attributes. Vertices and edges
+    are added in one commit.
     """
-    stored = read_graph(output)
-    missing = plan_graph(addition).without(stored)
-    vertices, edges = concurrently(
-        output.spark, lambda: materialize(missing.vertices), lambda: materialize(missing.edges)
-    )
-    stored_tasks = stored.vertices.where(F.col("type") == TASK).withColumnRenamed("name", "id_task")
-    both = union_all(tasks.select("id_task", *OWNER) for tasks in (stored_tasks, addition.tasks))
-    require_distinct_ids(addition.template, both.distinct())
-    output.append("vertices", vertices)
-    output.append("edges", edges)
-    return Graph(vertices, edges)
+    stored, template = read_graph(output), stored_template(output) or addition.template
+    if template.digest != addition.template.digest:
+        raise InputError(f"the plan in {output.folder} follows another template")
+    addition = addition.with_template(template)
+    if template.ids_can_collide():
+        tasks = stored.vertices.where(F.col("type") == TASK).withColumnRenamed("name", "id_task")
+        both = union_all([possible_matches(tasks, addition.tasks, ["id_task"]), addition.tasks])
+        require_distinct_ids(template, both.select("id_task", *OWNER).distinct())
+
+    new = source_product_graph(addition).without(stored.of_types(OWNER_TYPES))
+    owners = addition.owners.join(new.vertices.select(*VERTEX_KEY).toDF(*OWNER), [*OWNER], "semi")
+    links = new.edges.select("source", F.col("target").alias("id_product"))
+    parts = concurrently(output.spark, lambda: materialize(owners), lambda: materialize(links))
+    added = plan_graph(addition.with_parts(*parts), custom_fields=True)
+    vertices = added.vertices.to(stored.vertices.schema)
+    output.write_together({}, appended=Graph(vertices, added.edges).tables)
+    return added

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.bloom import missing_from
 from cutover.functions.constants import look_up
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.statuses import status_or_ready
 from cutover.plans.plan import OWNER, Plan
 from cutover.plans.progress import Progress
+from cutover.sources.step_fields import CUSTOM_FIELDS
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import (
     EDGE_ENDS,
@@ -38,6 +40,11 @@ class Graph:
     vertices: DataFrame
     edges: DataFrame
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """Both tables by the names under which they are stored."""
+        return {"vertices": self.vertices, "edges": self.edges}
+
     def of_types(self, vertex_types: Collection[str]) -> "Graph":
         """The vertices of the given types and the edges among them."""
         edge_types = [name for name, ends in EDGE_ENDS.items() if set(ends) <= set(vertex_types)]
@@ -66,10 +73,10 @@ class Graph:
         return Graph(vertices, outgoing.edges_at("target", keep, "semi"))
 
     def without(self, other: "Graph") -> "Graph":
-        """The vertices and edges that ``other`` lacks."""
+        """The vertices and edges that ``other`` lacks; of that, only the overlap is shuffled."""
         return Graph(
-            self.vertices.join(other.vertices, list(VERTEX_KEY), "anti"),
-            self.edges.join(other.edges, list(EDGE_KEY), "anti"),
+            missing_from(self.vertices, other.vertices, VERTEX_KEY),
+            missing_from(self.edges, other.edges, EDGE_KEY),
         )
 
     def rows(self, *leading: str) -> DataFrame:
@@ -81,16 +88,21 @@ class Graph:
         return union_all([vertices, edges]).select(*first, *attributes)
 
 
-def plan_graph(plan: Plan) -> Graph:
-    """All vertices and all four types of edge, with null for every task's ``status``."""
-    return _graph(plan, plan.tasks, F.lit(None).cast("string"))
+def plan_graph(plan: Plan, custom_fields: bool = False) -> Graph:
+    """All vertices and all four types of edge, with null for every task's ``status``.
+
+    If asked, and if the template has any, tasks hold the ``custom_fields`` of their steps.
+    """
+    return _graph(plan, plan.tasks, F.lit(None).cast("string"), custom_fields)
 
 
-def progress_graph(progress: Progress, mark_ready: bool = False) -> Graph:
+def progress_graph(
+    progress: Progress, mark_ready: bool = False, custom_fields: bool = False
+) -> Graph:
     """``plan_graph`` with the reported statuses, and if asked, ``ready`` where a task can start."""
     if mark_ready:
-        return _graph(progress.plan, progress.tasks, status_or_ready())
-    return _graph(progress.plan, progress.reported_tasks, F.col("reported"))
+        return _graph(progress.plan, progress.tasks, status_or_ready(), custom_fields)
+    return _graph(progress.plan, progress.reported_tasks, F.col("reported"), custom_fields)
 
 
 def source_product_graph(plan: Plan) -> Graph:
@@ -149,9 +161,10 @@ def owner_vertices(owners: DataFrame) -> DataFrame:
 
 
 def task_vertices(tasks: DataFrame, status: Column) -> DataFrame:
-    """The vertices of tasks."""
+    """The vertices of tasks, with their custom fields if they have that column."""
     key = F.lit(TASK).alias("type"), F.col("id_task").alias("name")
-    return tasks.select(*key, "description", *OWNER, status.alias("status"))
+    custom = [column for column in tasks.columns if column == CUSTOM_FIELDS]
+    return tasks.select(*key, "description", *OWNER, status.alias("status"), *custom)
 
 
 def source_product_edges(links: DataFrame) -> DataFrame:
@@ -184,8 +197,9 @@ def _task_edges(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:
     )
 
 
-def _graph(plan: Plan, tasks: DataFrame, status: Column) -> Graph:
+def _graph(plan: Plan, tasks: DataFrame, status: Column, custom_fields: bool) -> Graph:
     """The parts are free of duplicates and differ in type, so a plain union merges them."""
+    tasks = plan.with_custom_fields(tasks) if custom_fields else tasks
     return Graph(
         union_all([owner_vertices(plan.owners), task_vertices(tasks, status)]),
         union_all([source_product_edges(plan.links), _task_edges(plan.tasks, plan.dependencies)]),

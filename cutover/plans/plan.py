@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cutover.errors import InputError
 from cutover.functions.constants import expand, look_up
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
 from cutover.plans import catalog as catalogs
 from cutover.plans.template import Direction, Step, Template
 from cutover.sources.schemas import CATALOG
@@ -110,6 +110,17 @@ class Plan:
         stored.materialized = stored
         return stored
 
+    def with_parts(self, owners: DataFrame, links: DataFrame) -> "Plan":
+        """The plan of just these owners and links, which have been computed already."""
+        part = Plan(self.catalog, self.template)
+        part.owners, part.links, part.materialized = owners, links, part
+        return part
+
+    def with_template(self, template: Template) -> "Plan":
+        """Another template on the same owners and links, which are computed once for both."""
+        stored = self.materialized
+        return Plan(self.catalog, template).with_parts(stored.owners, stored.links)
+
     @cached_property
     def links(self) -> DataFrame:
         """The distinct ``(source, id_product)`` pairs."""
@@ -172,6 +183,12 @@ class Plan:
         tasks = stamp_tasks(self.template, owners).withColumns(derived)
         return tasks.drop("name_product", "status_product")
 
+    def with_custom_fields(self, tasks: DataFrame) -> DataFrame:
+        """Add the VARIANT ``custom_fields`` of each row's ``step``, if the template has any."""
+        if (fields := self.template.custom_fields) is None:
+            return tasks
+        return splittable_join(tasks, broadcast_if_small(fields), ["step"], "left")
+
     def adjacent_steps(self, direction: Direction) -> tuple[Column, Column]:
         """The ids of the steps next to a row's ``step``: within its owner, and across links."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cutover.errors import InputError
 from cutover.functions.constants import constant_rows
 from cutover.sources.schemas import TEMPLATE
+from cutover.sources.step_fields import fields_of_table
 from cutover.vocabulary import OWNER_TYPES
 
 # A template is hand-written configuration. Anything longer is some other table.
@@ -45,10 +46,13 @@ class Template:
 
     ``steps`` holds all of them as written. Only ``task_steps``, those of a known type, become
     tasks; a dependency on any other or on an undefined step has no effect. Cycles are allowed.
+
+    ``custom_fields`` is a table of each ``step`` and a VARIANT with whatever else is said about it.
+    It may be of any size, and stays on the executors.
     """
 
-    def __init__(self, steps: Iterable[Step]):
-        self.steps = tuple(steps)
+    def __init__(self, steps: Iterable[Step], custom_fields: DataFrame | None = None):
+        self.steps, self.custom_fields = tuple(steps), custom_fields
         uses = Counter(step.id for step in self.steps)
         unusable = [step_id for step_id, count in uses.items() if step_id is None or count > 1]
         if unusable:
@@ -64,11 +68,15 @@ class Template:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Template":
-        """Load a template table, after checking its columns and its length."""
-        rows = TEMPLATE.conform(table).take(MAX_STEPS + 1)
+        """Load a template table, after checking its columns and its length.
+
+        Further columns are the steps' custom fields.
+        """
+        table = TEMPLATE.conform(table)
+        rows = table.select(*TEMPLATE.columns).take(MAX_STEPS + 1)
         if len(rows) > MAX_STEPS:
             raise InputError(f"a template may have at most {MAX_STEPS} steps")
-        return cls(
+        steps = (
             Step(
                 row.id_task,
                 row.description,
@@ -77,6 +85,7 @@ class Template:
             )
             for row in rows
         )
+        return cls(steps, fields_of_table(table))
 
     @property
     def digest(self) -> str:
@@ -84,9 +93,13 @@ class Template:
         steps = json.dumps(sorted(map(astuple, self.steps)))
         return hashlib.sha256(steps.encode()).hexdigest()[:16]
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The steps as rows again."""
-        return constant_rows(spark, map(astuple, self.steps), **TEMPLATE.columns)
+    def to_table(self, spark: SparkSession, custom_fields: bool = False) -> DataFrame:
+        """The steps as rows again, if asked with the ``custom_fields`` that they have."""
+        steps = constant_rows(spark, map(astuple, self.steps), **TEMPLATE.columns)
+        if not custom_fields or self.custom_fields is None:
+            return steps
+        fields = self.custom_fields.withColumnRenamed("step", "id_task")
+        return steps.join(fields, "id_task", "left")
 
     def steps_of(self, owner_type: str) -> list[Step]:
         """The steps that each source, or each product, carries out."""

@@ -9,6 +9,7 @@ from cutover.operators import impact, lineage, views
 from cutover.plans import graph
 from cutover.plans.template import Direction
 from cutover.sources.schemas import REQUESTS, TEMPLATE
+from cutover.sources.step_fields import CUSTOM_FIELDS
 from cutover.storage.exports import write_graph
 from cutover.vocabulary import PRODUCT, SOURCE
 from cutover.workspace import Workspace
@@ -17,13 +18,15 @@ from cutover.workspace import Workspace
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the inputs and store the graph with its statuses; return the stored vertices."""
     data = Workspace(spark, data_dir)
-    return stored_plan.load_plan(data.progress, data.output("load_plan")).vertices
+    stored = stored_plan.load_plan(data.progress, data.output("load_plan"))
+    return stored.vertices.drop(CUSTOM_FIELDS)
 
 
 def export_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole graph for graph viewers; return the edges of all four types."""
     data = Workspace(spark, data_dir)
-    return write_graph(data.output("export_graph"), graph.plan_graph(data.plan)).edges
+    whole = graph.plan_graph(data.plan, custom_fields=True)
+    return write_graph(data.output("export_graph"), whole).edges
 
 
 def full_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.functions.constants import constant_rows
 from cutover.functions.dates import SPRINT_DAYS, days, moment
 from cutover.functions.joins import splittable_join
-from cutover.jobs import stored_plan
+from cutover.functions.workers import spread
+from cutover.jobs import adoption, stored_plan
+from cutover.jobs.custom_fields import choose_draft
 from cutover.jobs.repairs import repair_inputs
 from cutover.jobs.stored_catalog import StoredCatalog
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
@@ -13,6 +16,7 @@ from cutover.operators.catalog_changes import KEPT, change_impact
 from cutover.plans.graph import EDGE_KEY, plan_graph
 from cutover.plans.plan import OWNER, Plan
 from cutover.plans.updates import last_reported_at
+from cutover.sources.schemas import TEMPLATE_FILES
 from cutover.storage.exports import read_graph, write_graph
 from cutover.workspace import Workspace
 
@@ -37,12 +41,24 @@ def extend_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the register export to the stored plan; return all edges, the new ones marked."""
     data = Workspace(spark, data_dir)
     output = data.output("extend_plan")
-    write_graph(output, plan_graph(data.plan))
+    write_graph(output, plan_graph(data.plan, custom_fields=True))
     added = stored_plan.extend_plan(Plan(data.register, data.template), output)
     marks = added.edges.withColumn("is_new", F.lit(True))
     return read_graph(output).edges.join(marks, list(EDGE_KEY), "left").fillna({"is_new": False})
 
 
+def adopt_template(spark: SparkSession, data_dir: str, template_id: int | None = None) -> DataFrame:
+    """Put a draft in force on the stored plan; show which tasks it adds, removes and keeps."""
+    data = Workspace(spark, data_dir)
+    output = data.output("adopt_template")
+    draft = choose_draft(spread(data.table(TEMPLATE_FILES)), template_id, like=data.template)
+    if stored_plan.stored_template(output) is None:
+        stored_plan.load_plan(data.progress, output)
+    if draft.template_id is None:
+        return constant_rows(spark, [], **adoption.OUTCOME_COLUMNS)
+    return adoption.adopt_template(draft, data.updates, output)
+
+
 def repair_plan_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the inputs with spellings and typos repaired; show each status before and after."""
     data = Workspace(spark, data_dir)

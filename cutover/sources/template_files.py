@@ -7,7 +7,9 @@ from cutover.errors import InputError
 from cutover.plans.template import Template
 from cutover.sources.folders import files_in_folder, listed_files
 from cutover.sources.schemas import TEMPLATE_FILES
+from cutover.sources.step_fields import CUSTOM_FIELDS, steps_with_fields
 from cutover.sources.tables import require_path
+from cutover.storage.scratch import materialize
 
 _TEXT_FIELDS = ("id_task", "description", "type_task")
 _STEP = "struct<id_task: variant, description: variant, type_task: variant, depends_on: variant>"
@@ -27,11 +29,12 @@ def read_template(spark: SparkSession, path: str) -> Template:
 
 
 def read_steps(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON file as a ``task_template`` table."""
-    parsed = parse_files(template_file(spark, path))
+    """One JSON file as a ``task_template`` table, with a column for custom fields if it has any."""
+    parsed = materialize(parse_files(template_file(spark, path)))
     if not unreadable_files(parsed).isEmpty():
         raise InputError(f"{path} is not a JSON array of steps")
-    return steps_of(parsed).drop("template_id", "step_no")
+    steps = materialize(steps_with_fields(parsed).drop("leaves"))
+    return steps.drop(CUSTOM_FIELDS) if steps.dropna(subset=CUSTOM_FIELDS).isEmpty() else steps
 
 
 def template_file(spark: SparkSession, path: str) -> DataFrame:

@@ -14,12 +14,8 @@ REPORT_FORMATS = ("parquet", "json", "csv")
 
 
 def write_graph(output: Output, graph: Graph, file_format: str = "parquet") -> Graph:
-    """Write the tables ``vertices`` and ``edges``, and return the graph as read back."""
-    writes = [
-        partial(output.write, "vertices", graph.vertices, file_format),
-        partial(output.write, "edges", graph.edges, file_format),
-    ]
-    return Graph(*concurrently(output.spark, *writes))
+    """Write the tables ``vertices`` and ``edges`` in one commit; return the graph as read back."""
+    return Graph(*output.write_together(graph.tables, file_format=file_format))
 
 
 def write_graphs_by_root(output: Output, graphs: Graph) -> Graph:
@@ -35,8 +31,11 @@ def write_graphs_by_root(output: Output, graphs: Graph) -> Graph:
 
 
 def read_graph(output: Output, root: str | None = None) -> Graph:
-    """The graph that was written to a folder as Parquet, or of several, that of one ``root``."""
-    tables = output.read("vertices"), output.read("edges")
+    """The graph that was written to a folder as Parquet, or of several, that of one ``root``.
+
+    Wherever a later write has stopped, this is the whole old graph or the whole new one.
+    """
+    tables = output.read_together("vertices", "edges")
     return Graph(*(rows if root is None else rows.where(rows.root == root) for rows in tables))
 
 

@@ -1,8 +1,10 @@
 """Path operations on whichever file system Spark itself would use for a path."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,16 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder, which is removed once the enclosed work has succeeded and left otherwise."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,10 +2,11 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from posixpath import basename, dirname
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -27,6 +28,7 @@ MIN_BUCKET_ROWS = 1_000
 _DATA_FILES = "part-*"
 # How the names of the files begin that a job itself puts into a table's folder.
 _OWN_FILES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+_STAGING, _WHOLE, _ADDED, _COMMITTED = "_staging-", "whole", "added", "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -61,27 +63,61 @@ class Output:
 
         If it fails, the earlier folder is as it was. Files that others have put there stay.
         """
-        path = self.path(name)
-        if not files.exists(self.spark, path):
-            write(path)
+        if not files.exists(self.spark, self.path(name)):
+            write(self.path(name))
             return
-        now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
-        earlier = f"{self._attic()}/{name}/{now}-{uuid.uuid4().hex[:8]}"
-        write(staged := f"{earlier}-unfinished")
-        files.move(self.spark, path, earlier)
-        files.move(self.spark, staged, path)
-        for entry in files.matching(self.spark, earlier, "*"):
-            own_name = entry.rpartition("/")[2]
-            target = f"{path}/{own_name}"
-            if not own_name.startswith(_OWN_FILES) and not files.exists(self.spark, target):
-                files.move(self.spark, entry, target)
+        write(staged := f"{self._place_in_attic(name)}-unfinished")
+        self._swap_in(name, staged)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Write a table and return it as read back with its declared schema."""
-        writer = rows.write.format(file_format).options(**write_options(file_format))
-        self.publish(name, writer.save)
-        reader = self.spark.read.options(pathGlobFilter=_DATA_FILES, **read_options(file_format))
-        return reader.load(files.literal(self.path(name)), file_format, rows.schema)
+        self.publish(name, partial(_save, rows, file_format))
+        return self._read_back(name, rows, file_format)
+
+    def write_together(
+        self,
+        tables: Mapping[str, DataFrame],
+        appended: Mapping[str, DataFrame] | None = None,
+        file_format: str = "parquet",
+    ) -> list[DataFrame]:
+        """``write`` several tables and add to those in ``appended``: all of it, or nothing.
+
+        Everything is first written to a staging folder, and a marker there is the commit. Only then
+        is it moved into place. If the job stops after the marker, ``read_together`` finds the new
+        tables wherever they lie, and the next write completes the move.
+        """
+        self._finish_stopped_writes()
+        with files.staging_folder(self.spark, self.path(_STAGING)) as staging:
+            writes = (
+                partial(_save, rows, file_format, f"{staging}/{kind}/{name}")
+                for kind, some in ((_WHOLE, tables), (_ADDED, appended or {}))
+                for name, rows in some.items()
+            )
+            concurrently(self.spark, *writes)
+            files.create_marker(self.spark, f"{staging}/{_COMMITTED}")
+            self._move_into_place(staging)
+        return [self._read_back(name, rows, file_format) for name, rows in tables.items()]
+
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Parquet tables as of the last ``write_together`` that reached its commit."""
+
+        def read(name: str) -> DataFrame:
+            paths = map(files.literal, self.locations(name) or [self.path(name)])
+            return self.spark.read.parquet(*paths, pathGlobFilter=_DATA_FILES)
+
+        return concurrently(self.spark, *(partial(read, name) for name in names))
+
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table of ``write_together``; none if it was never committed."""
+        markers = files.matching(self.spark, self.folder, f"{_STAGING}*/{_COMMITTED}")
+
+        def staged(kind: str) -> list[str]:
+            return [f"{marker.removesuffix(_COMMITTED)}{kind}/{name}" for marker in markers]
+
+        def present(paths: list[str]) -> list[str]:
+            return [path for path in paths if files.exists(self.spark, path)]
+
+        return present(staged(_WHOLE)) or present([self.path(name), *staged(_ADDED)])
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several tables side by side."""
@@ -95,10 +131,6 @@ class Output:
         check()
         return write()
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a Parquet table."""
-        rows.write.parquet(self.path(name), mode="append")
-
     def read(self, name: str) -> DataFrame:
         """A table that an earlier run wrote."""
         path = files.literal(self.path(name))
@@ -138,5 +170,39 @@ class Output:
             logger.warning(message)
         return written
 
+    def _swap_in(self, name: str, staged: str) -> None:
+        path, earlier = self.path(name), self._place_in_attic(name)
+        if files.exists(self.spark, path):
+            files.move(self.spark, path, earlier)
+        files.move(self.spark, staged, path)
+        for entry in files.matching(self.spark, earlier, "*"):
+            target = f"{path}/{basename(entry)}"
+            if not basename(entry).startswith(_OWN_FILES) and not files.exists(self.spark, target):
+                files.move(self.spark, entry, target)
+
+    def _move_into_place(self, staging: str) -> None:
+        for staged in files.matching(self.spark, staging, f"{_WHOLE}/*"):
+            self._swap_in(basename(staged), staged)
+        for file in files.matching(self.spark, staging, f"{_ADDED}/*/{_DATA_FILES}"):
+            files.move(self.spark, file, self.path(f"{basename(dirname(file))}/{basename(file)}"))
+
+    def _finish_stopped_writes(self) -> None:
+        for staging in files.matching(self.spark, self.folder, f"{_STAGING}*"):
+            if files.exists(self.spark, f"{staging}/{_COMMITTED}"):
+                self._move_into_place(staging)
+            files.move(self.spark, staging, self._place_in_attic("stopped"))
+
+    def _read_back(self, name: str, rows: DataFrame, file_format: str) -> DataFrame:
+        reader = self.spark.read.options(pathGlobFilter=_DATA_FILES, **read_options(file_format))
+        return reader.load(files.literal(self.path(name)), file_format, rows.schema)
+
+    def _place_in_attic(self, name: str) -> str:
+        now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S")
+        return f"{self._attic()}/{name}/{now}-{uuid.uuid4().hex[:8]}"
+
     def _attic(self) -> str:
         return self.attic or files.qualified(self.spark, self.folder) + REPLACED
+
+
+def _save(rows: DataFrame, file_format: str, path: str) -> None:
+    rows.write.save(path, file_format, **write_options(file_format))

@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,26 @@ def stopping_before_commit(label: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopping_at_step(number: int) -> Iterator[list[str]]:
+    """Let the enclosed job create or move only so many paths; the list names the one it died at."""
+    steps, died_at = count(), []
+
+    def counted(action: Callable) -> Callable:
+        def act_or_die(spark, path: str, *more: str) -> None:
+            if next(steps) >= number:
+                died_at.append(path)
+                raise InterruptedError
+            action(spark, path, *more)
+
+        return act_or_die
+
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        for name in ("create_marker", "move"):
+            patch.setattr(files, name, counted(getattr(files, name)))
+        yield died_at
+
+
 def _counted(table: pa.Table) -> Counter:
     columns = [
         map(repr, column.to_pylist()) if pa.types.is_nested(column.type) else column.to_pylist()

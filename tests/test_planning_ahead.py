@@ -104,7 +104,7 @@ def test_custom_fields_reach_every_task(spark, tmp_path, output):
     ]
     columns = ("template_id", "id_task", "field", "value")
     assert tuples(stamp_custom_fields(files, catalog, output), *columns) == expected
-    written = dict(tuples(output.read("vertices"), "name", "custom_fields"))
+    written = dict(tuples(output.read("vertices").selectExpr("name", "to_json(custom_fields)")))
     assert json.loads(written["A_1"])["estimate"] == json.loads(rich)[0]["estimate"]
     for faulty_or_missing in (3, 4):
         with pytest.raises(InputError, match="missing or has findings"):
