@@ -18,8 +18,8 @@ def ship_with_tasks(module_name: str) -> None:
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some files to parse.
 
-    Parsing costs far more than reading, so a scan of a few table files has too few
-    partitions. A scan of many is left alone.
+    Parsing costs far more than reading, and the rows of a small scan may all lie in one of
+    its partitions. A scan with more partitions than there are cores is left alone.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores) if len(files.inputFiles()) < cores else files
+    return files.repartition(cores) if files.rdd.getNumPartitions() <= cores else files

@@ -1,19 +1,15 @@
 """Whole files as table rows: a number, ``file_path`` and ``file_bytes``."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.functions.ordering import numbered
+from cutover.sources.listing import list_folder, list_paths, with_content
 from cutover.sources.tables import require_path
 from cutover.storage import files
 
-# Spark writes local paths now as file:/a and now as file:///a.
-_EMPTY_AUTHORITY = r"^([^/]*)///"
-
 
 def file_number(path: Column | str) -> Column:
     """The last number in a file's name, or -1. Files rank by this, and then by their paths."""
@@ -21,46 +17,25 @@ def file_number(path: Column | str) -> Column:
     return F.coalesce(digits.try_cast("bigint"), F.lit(-1))
 
 
+def in_file_order(listing: DataFrame, number: str) -> DataFrame:
+    """Add ``number``: each listed file's rank from 1."""
+    return numbered(listing, [], [file_number("path"), "path"], number)
+
+
 def scan_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``(path, content)`` of the non-empty files below ``folder`` that match ``pattern``."""
+    """``(path, content)`` of the non-empty files below ``folder``, by Spark's own reader."""
     require_path(spark, folder, "folder")
     reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(files.literal(folder), "binaryFile").select("path", "content")
 
 
-def empty_files(scan: DataFrame) -> DataFrame:
-    """The rows that a scan lacks, because Spark lists files of zero bytes but never reads them."""
-    if scan.count() == files.count_inputs(scan):
-        return scan.where(F.lit(False))
-    listed = _listing(scan.sparkSession, path=list(map(unquote, scan.inputFiles())))
-    return listed.join(scan, "path", "anti").withColumn("content", F.lit(b""))
-
-
 def files_in_folder(spark: SparkSession, folder: str, pattern: str, number: str) -> DataFrame:
     """All files below ``folder`` that match ``pattern``, numbered from 1 by ``file_number``."""
-    scan = scan_folder(spark, folder, pattern)
-    found = scan.union(empty_files(scan))
-    numbers = numbered(found.select("path"), [], [file_number("path"), "path"], number)
-    rows = found.join(numbers, "path").select(number, "path", "content")
-    return rows.toDF(number, "file_path", "file_bytes")
+    found = with_content(in_file_order(list_folder(spark, folder, pattern), number))
+    return found.select(number, "path", "content").toDF(number, "file_path", "file_bytes")
 
 
 def listed_files(spark: SparkSession, paths: Sequence[str], number: str) -> DataFrame:
     """The given files, numbered from 1 in the order given; a missing one has null bytes."""
-    locations = [files.qualified(spark, path) for path in paths]
-    present = files.each_exists(spark, locations)
-    found = {files.literal(location) for location, there in zip(locations, present) if there}
-    scan = spark.read.format("binaryFile").load(sorted(found))
-    numbers = {number: range(1, len(paths) + 1)}
-    listing = _listing(spark, path=locations, file_path=paths, present=present, **numbers)
-    scanned = scan.join(listing, "path").select(number, "file_path", "content")
-    skipped = listing.join(scan, "path", "anti").select(
-        number, "file_path", F.when(F.col("present"), F.lit(b""))
-    )
-    return scanned.union(skipped).withColumnRenamed("content", "file_bytes")
-
-
-def _listing(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    """A table whose ``path`` is written the way that scans write it."""
-    rows = spark.createDataFrame(pa.table(columns))
-    return rows.withColumn("path", F.regexp_replace("path", _EMPTY_AUTHORITY, "$1/"))
+    found = with_content(list_paths(spark, paths))
+    return found.select("place", "as_given", "content").toDF(number, "file_path", "file_bytes")

@@ -1,6 +1,6 @@
 """Any number of spreadsheet files as one table, decoded on the executors."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -18,7 +18,10 @@ from cutover.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 OK = "ok"
-_ROWS_PER_BATCH = 10_000
+# A task holds about this much of a sheet's rows, and as much again in the batch that it fills.
+HELD_BYTES = 8 * 2**20
+# What Python takes for a cell besides its characters.
+_CELL_BYTES = 150
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,8 @@ STATUS_SHEET = SheetLayout("status", "batch_seq", ("task", "status"), ("task", "
 class Workbooks:
     """Decoded workbooks: their ``rows``, and a verdict on each file.
 
-    A file gives all its rows or none, and a bad file affects no other.
+    A file gives all its rows or none, and a bad file affects no other. Besides the file and its
+    shared texts, a task's memory does not grow with the sheet.
     """
 
     layout: SheetLayout
@@ -57,7 +61,7 @@ class Workbooks:
         """Decode a table of the layout's ``file_key``, ``file_path`` and ``file_bytes``."""
         files = spread(files.select(layout.file_key, "file_path", "file_bytes"))
         schema = from_arrow_schema(_record_schema(layout))
-        return cls(layout, files.mapInArrow(partial(_decode_batches, layout), schema))
+        return cls(layout, files.mapInArrow(partial(decode_batches, layout), schema))
 
     def materialized(self) -> "Workbooks":
         """The same workbooks, decoded only once however often they are used."""
@@ -81,51 +85,97 @@ class Workbooks:
         return self.audit().where(F.col("verdict") != OK).drop("n_rows", "n_without_key")
 
 
-def _record_schema(layout: SheetLayout) -> pa.Schema:
-    numbers = (layout.file_key, "row_seq", "n_rows", "n_without_key")
-    texts = ("file_path", "verdict", "reason", *layout.columns)
-    return pa.schema({**dict.fromkeys(numbers, pa.int64()), **dict.fromkeys(texts, pa.string())})
+class _CheckedSheet:
+    """A sheet that has been read to its end, so that any damage has shown before the first row.
 
+    A small sheet is kept from that reading, and a large one is read a second time.
+    """
 
-def _decode_batches(
-    layout: SheetLayout, batches: Iterator[pa.RecordBatch]
+    def __init__(self, content: bytes):
+        self.header, self._content, self._kept = {}, content, []
+        # Row numbers normally ascend. Where one comes again, its last place counts.
+        self._last_places: dict[int, int] = {}
+        highest = n_bytes = 0
+        for place, (row_no, cells) in enumerate(read_first_sheet(content)):
+            if not 0 < row_no < 2**63:
+                raise ValueError(f"there can be no row {row_no}")
+            if row_no == 1:
+                self.header = cells
+            if row_no <= highest:
+                self._last_places[row_no] = place
+            highest = max(highest, row_no)
+            if n_bytes <= HELD_BYTES:
+                self._kept.append((row_no, cells))
+                n_bytes += _bytes_of(cells)
+        if n_bytes > HELD_BYTES:
+            self._kept = None
+
+    def body(self) -> Iterator[tuple[int, dict[int, str]]]:
+        """The number and the cells of every row but the header."""
+        rows = read_first_sheet(self._content) if self._kept is None else self._kept
+        for place, (row_no, cells) in enumerate(rows):
+            if row_no != 1 and self._last_places.get(row_no, place) == place:
+                yield row_no, cells
+
+
+def decode_batches(
+    layout: SheetLayout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    schema, records = _record_schema(layout), []
-    for batch in batches:
-        for key, path, content in zip(*batch.columns):
-            file = {layout.file_key: key.as_py(), "file_path": path.as_py()}
-            verdict, reason, rows = _decode_file(content.as_py(), layout)
-            keyless = sum(row[layout.columns[0]] is None for row in rows)
-            summary = dict(verdict=verdict, reason=reason, n_rows=len(rows), n_without_key=keyless)
-            for record in (summary, *rows):
-                records.append(record | file)
-                if len(records) == _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records = []
+    """What a task does: from batches of a key, a path and the bytes to ``Workbooks.records``."""
+
+    def as_batch() -> pa.RecordBatch:
+        return pa.record_batch(list(map(pa.array, zip(*records), schema.types)), schema)
+
+    schema, records, n_bytes = _record_schema(layout), [], 0
+    for key, path, content in (file for batch in batches for file in zip(*batch.columns)):
+        file = key.as_py(), path.as_py()
+        for record, size in _decode_file(content.as_py(), layout):
+            records.append(file + record)
+            n_bytes += size + _CELL_BYTES
+            if n_bytes >= HELD_BYTES:
+                yield as_batch()
+                records, n_bytes = [], 0
     if records:
-        yield pa.RecordBatch.from_pylist(records, schema)
+        yield as_batch()
+
+
+def _record_schema(layout: SheetLayout) -> pa.Schema:
+    names = ("verdict", "reason", "n_rows", "n_without_key", "row_seq", *layout.columns)
+    texts = dict.fromkeys((layout.file_key, "file_path", *names), pa.string())
+    numbers = dict.fromkeys((layout.file_key, "n_rows", "n_without_key", "row_seq"), pa.int64())
+    return pa.schema(texts | numbers)
+
+
+def _decode_file(content: bytes | None, layout: SheetLayout) -> Iterator[tuple[tuple, int]]:
+    """A record for each row and then one with the verdict, each with about its bytes."""
 
+    def summary(verdict: str, reason: str | None, n_rows: int = 0, n_without_key: int = 0) -> tuple:
+        return (verdict, reason, n_rows, n_without_key, None, *[None] * len(layout.columns)), 0
 
-def _decode_file(content: bytes | None, layout: SheetLayout) -> tuple[str, str | None, list[dict]]:
-    """The verdict, its reason and the rows. The format caps a sheet at about a million rows."""
     if content is None:
-        return "missing", "the file was not delivered", []
+        yield summary("missing", "the file was not delivered")
+        return
     try:
-        sheet = dict(read_first_sheet(content))
+        sheet = _CheckedSheet(content)
     except MemoryError:
         raise
     except Exception as error:
         # Damage shows as almost any error of the zip, deflate, XML or number parsers.
-        return "unreadable", f"{type(error).__name__}: {error}", []
-
-    places = {}
-    for place, header in sorted(sheet.pop(1, {}).items()):
-        if (name := layout.aliases.get(header, header)) in layout.columns:
-            places.setdefault(name, place)
-    if absent := [name for name in layout.required if name not in places]:
-        return "bad_header", f"no header for {', '.join(absent)}", []
-    rows = [
-        {"row_seq": row_no, **{name: cells.get(place) for name, place in places.items()}}
-        for row_no, cells in sheet.items()
-    ]
-    return OK, None, rows
+        yield summary("unreadable", f"{type(error).__name__}: {error}")
+        return
+
+    headers = sorted(sheet.header.items(), reverse=True)
+    leftmost = {layout.aliases.get(header, header): place for place, header in headers}
+    if absent := [name for name in layout.required if name not in leftmost]:
+        yield summary("bad_header", f"no header for {', '.join(absent)}")
+        return
+    places, n_rows, n_without_key = list(map(leftmost.get, layout.columns)), 0, 0
+    for row_no, cells in sheet.body():
+        n_rows += 1
+        n_without_key += places[0] not in cells
+        yield (None, None, None, None, row_no, *map(cells.get, places)), _bytes_of(cells)
+    yield summary(OK, None, n_rows, n_without_key)
+
+
+def _bytes_of(cells: Mapping[int, str]) -> int:
+    return sum(map(len, cells.values())) + _CELL_BYTES * len(cells)

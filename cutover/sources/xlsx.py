@@ -4,6 +4,7 @@ import io
 import posixpath
 import re
 import zipfile
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 from functools import cache
@@ -21,6 +22,7 @@ ship_with_tasks(__name__)
 MAX_SHEET_ROWS = 1_048_576
 MAX_CELL_LENGTH = 32_767
 _MAX_EXPONENT = 308
+_READ_BYTES = 2**15
 
 # Characters that XML cannot hold are written as _xHHHH_, as is the underscore of a look-alike.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -67,6 +69,19 @@ class _Tags(NamedTuple):
     t: str
 
 
+class _SharedTexts:
+    """The texts that cells refer to by number, packed to take little more than their bytes."""
+
+    def __init__(self, texts: Iterable[str]):
+        self._bytes, self._bounds = bytearray(), array("q", [0])
+        for text in texts:
+            self._bytes += text.encode()
+            self._bounds.append(len(self._bytes))
+
+    def __getitem__(self, number: int) -> str:
+        return self._bytes[self._bounds[number] : self._bounds[number + 1]].decode()
+
+
 def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """The rows with a value on the first tab: their number, and their cells by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
@@ -75,13 +90,12 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         tab = ElementTree.fromstring(package.read(workbook)).find("{*}sheets/{*}sheet")
         tags = _Tags(*(tab.tag.removesuffix("sheet") + name for name in _Tags._fields))
         sheet = next(parts[value] for name, value in tab.items() if name.endswith("}id"))
-        shared = []
-        if "sharedStrings" in parts:
-            entries = _elements(package, parts["sharedStrings"], tags.si)
-            shared = [_rich_text(entry, tags) for entry in entries]
+        strings = parts.get("sharedStrings")
+        entries = _elements(package, strings, "*", tags.si) if strings else ()
+        shared = _SharedTexts(_rich_text(entry, tags) for entry in entries)
 
         row_no, column_number = 0, cache(_column_number)
-        for row in _elements(package, sheet, tags.row):
+        for row in _elements(package, sheet, "*/{*}sheetData", tags.row):
             row_no = int(row.get("r", row_no + 1))
             cells, column_no = {}, 0
             for cell in row.findall(tags.c):
@@ -121,12 +135,22 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
+def _elements(package: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[Element]:
+    """The children of ``parent``, each taken out of the tree as soon as it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+
+    def complete(end: int | None) -> Iterator[Element]:
+        for holder in document.findall(parent):
+            children, holder[:end] = holder[:end], []
+            yield from (child for child in children if child.tag == tag)
+
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while piece := stream.read(_READ_BYTES):
+            parser.feed(piece)
+            yield from complete(-1)
+    parser.close()
+    yield from complete(None)
 
 
 def _column_number(letters: str) -> int:
@@ -136,7 +160,7 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _cell_text(cell: Element, shared: Sequence[str], tags: _Tags) -> str | None:
+def _cell_text(cell: Element, shared: _SharedTexts, tags: _Tags) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         return "".join([_rich_text(child, tags) for child in cell])

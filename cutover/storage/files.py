@@ -5,9 +5,8 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _LOOKUPS_AT_ONCE = 32
 
@@ -18,18 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def each_exists(spark: SparkSession, paths: Sequence[str]) -> list[bool]:
-    """``exists`` for many paths side by side, since each is a round trip to an object store."""
-    with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
-        return list(pool.map(partial(exists, spark), paths))
-
-
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def sizes(spark: SparkSession, paths: Sequence[str]) -> list[int | None]:
+    """Each ``size``, or None if nothing is there; side by side, since each takes round trips."""
+    with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+        return list(pool.map(lambda at: size(spark, at) if exists(spark, at) else None, paths))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _resolve(spark, path)
@@ -47,9 +46,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def count_inputs(scan: DataFrame) -> int:
-    """How many files Spark has listed for a scan, without fetching their names."""
-    return len(scan._jdf.inputFiles())
+def entries(spark: SparkSession, folder: str) -> list[tuple[str, int | None]]:
+    """The name and size of all that lies directly in a folder; a subfolder has no size."""
+    file_system, location = _resolve(spark, folder)
+    return [
+        (found.getPath().getName(), found.getLen() if found.isFile() else None)
+        for found in file_system.listStatus(location)
+    ]
 
 
 def create_folder(spark: SparkSession, path: str) -> None:

@@ -4,18 +4,16 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutover.sources import folders
 from cutover.sources.schemas import InputSchema
 from cutover.storage import files
 from cutover.storage.scratch import materialize
+from cutover.streaming.watching import WatchedFolder
 
 REPLAY_INCREMENTS = 3
 WORKBOOKS = "*.xlsx"
 
 # By default Spark passes over files that are a week older than the newest, as moved ones may be.
 _WATCHING = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_WATCHED_FOLDER = "watched_folder"
 
 
 def watch_table(
@@ -28,25 +26,9 @@ def watch_table(
 
 def watch_status_workbooks(
     spark: SparkSession, folder: str, files_per_increment: int = 1_000
-) -> DataFrame:
-    """The ``.xlsx`` files that arrive in ``folder``, as ``status_workbooks`` rows.
-
-    A file's ``batch_seq`` is its ``folders.file_number``. One of zero bytes starts an increment
-    but gives no row; ``empty_workbooks`` finds those.
-    """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_increment, **_WATCHING)
-    reader = reader.option("pathGlobFilter", WORKBOOKS)
-    arrivals = _as_workbooks(reader.load(files.literal(folder), "binaryFile", _BINARY_FILE))
-    return arrivals.withMetadata("file_path", {_WATCHED_FOLDER: folder})
-
-
-def empty_workbooks(stream: DataFrame) -> DataFrame | None:
-    """The zero-byte files that now lie in the folder which ``stream`` watches, if it does."""
-    folder = stream.schema["file_path"].metadata.get(_WATCHED_FOLDER)
-    if folder is None:
-        return None
-    scan = folders.scan_folder(stream.sparkSession, folder, WORKBOOKS)
-    return _as_workbooks(folders.empty_files(scan))
+) -> WatchedFolder:
+    """The ``.xlsx`` files that arrive in ``folder``, as ``status_workbooks`` rows."""
+    return WatchedFolder(spark, folder, WORKBOOKS, files_per_increment)
 
 
 def replay(
@@ -69,9 +51,3 @@ def replay(
     files.create_folder(spark, folder)
     n_files = len(files.matching(spark, folder, "*.parquet"))
     return watch_table(spark, folder, schema, math.ceil(n_files / increments) or 1)
-
-
-def _as_workbooks(scan: DataFrame) -> DataFrame:
-    return scan.select(folders.file_number("path"), "path", "content").toDF(
-        "batch_seq", "file_path", "file_bytes"
-    )

@@ -16,8 +16,8 @@ from cutover.plans.plan import Plan
 from cutover.sources.workbooks import STATUS_SHEET
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
-from cutover.streaming import feeds
 from cutover.streaming.running import RunningJob, for_each_increment
+from cutover.streaming.watching import WatchedFolder
 
 _POSITION_SCHEMA = "batch_seq bigint, row_seq bigint"
 _LATEST_SCHEMA = f"task string, status string, {_POSITION_SCHEMA}"
@@ -90,26 +90,25 @@ def daily_activity(updates: DataFrame, output: Output, interval: str | None = No
     return RunningJob([for_each_increment(updates, merge, output, name, interval)], table.read)
 
 
-def workbook_statuses(files: DataFrame, output: Output, interval: str | None = None) -> RunningJob:
+def workbook_statuses(
+    files: DataFrame | WatchedFolder, output: Output, interval: str | None = None
+) -> RunningJob:
     """Fold status workbooks into the last word on each task; unusable ones go to quarantine.
 
-    Of files with the same ``batch_seq``, the one with the greater path is the later.
+    Of files with the same ``batch_seq``, the one with the greater path is the later. Where a file
+    comes again with another status in the same row, the new one counts.
     """
     name = "workbook_statuses"
     table = output.bucketed_table(name, f"{_LATEST_SCHEMA}, file_path string", ["task"])
-
-    def last_words(rows: DataFrame) -> DataFrame:
-        last = F.max(F.struct("batch_seq", "file_path", "row_seq", "status"))
-        return log.by_task(rows).agg(last.alias("last")).select("task", "last.*")
+    place = ("batch_seq", "file_path", "row_seq")
 
     def merge(increment: DataFrame, delivery: str) -> None:
-        if (empty := feeds.empty_workbooks(files)) is not None:
-            quarantine = f"quarantine/{STATUS_SHEET.kind}_workbooks"
-            reported = output.read_deliveries(quarantine, "file_path string", but=delivery)
-            increment = increment.unionByName(empty.join(reported, "file_path", "anti"))
         rows = landing.usable_rows(increment, STATUS_SHEET, output.for_delivery(delivery))
-        last = materialize(last_words(rows))
-        stored = table.look_up(last.select("task")).select("stored.*")
-        table.upsert(last_words(union_all([last, stored])), delivery)
+        last = log.by_task(rows).agg(F.max(F.struct(*place, "status")).alias("last"))
+        last = table.look_up(materialize(last.select("task", "last.*")), keep_missing=True)
+        stored_at = F.struct(*(f"stored.{column}" for column in place))
+        table.upsert(materialize(last.where(F.struct(*place) >= stored_at)), delivery)
 
+    if isinstance(files, WatchedFolder):
+        return RunningJob(files.for_each_increment(merge, output, interval), table.read)
     return RunningJob([for_each_increment(files, merge, output, name, interval)], table.read)

@@ -16,7 +16,7 @@ from cutover.plans.updates import latest
 from cutover.queries import all_queries
 from cutover.sources.folders import files_in_folder
 from cutover.sources.schemas import CATALOG, UPDATES
-from cutover.streaming import catalog, feeds, statuses
+from cutover.streaming import catalog, feeds, statuses, watching
 from cutover.streaming.running import STATE_SETTINGS
 from cutover.workspace import OUTPUT_SETTING
 from tests import datasets
@@ -71,7 +71,7 @@ def test_state_is_in_rocksdb_unless_the_caller_chose(spark, output, inbox, store
         run()
     assert tuples(run()) == [("a", None, 5, 1), ("b", "done", 6, 1)]
     versions = Path(output.folder).glob("checkpoints/*/state/0/*/[12].*")
-    assert {path.suffix for path in versions} == {suffix}
+    assert {path.suffix for path in versions} - {".crc"} == {suffix}
     assert [session.conf.get(key, None) for key in STATE_SETTINGS] == [None] * 3
 
 
@@ -130,6 +130,34 @@ def test_a_late_workbook_does_not_override_a_later_one(spark, output, inbox):
     assert tuples(quarantined, "file_key", "verdict") == [(11, "unreadable")]
 
 
+def test_a_watched_folder_is_listed_once_a_poll_and_resumes(spark, output, inbox, monkeypatch):
+    def list_and_count(*arguments):
+        listings.append(list_folder(*arguments))
+        return listings[-1]
+
+    listings, list_folder = [], watching.list_folder
+    monkeypatch.setattr(watching, "list_folder", list_and_count)
+    contents = [workbook(("task", "status"), (f"t{no}", "done")) for no in range(5)]
+    # The copying of the fourth file has only just begun.
+    for no, content in enumerate([*contents[:3], b"", contents[4]]):
+        (inbox / f"{no}.xlsx").write_bytes(content)
+    arrivals = feeds.watch_status_workbooks(spark, str(inbox), files_per_increment=2)
+    with stopping_before_commit("files-1"):
+        statuses.workbook_statuses(arrivals, output)
+    table = statuses.workbook_statuses(arrivals, output).result()
+    assert (tuples(table, "batch_seq"), len(listings)) == ([(0,), (1,), (2,), (4,)], 2)
+
+    (inbox / "3.xlsx").write_bytes(contents[3])
+    job = statuses.workbook_statuses(arrivals, output, interval="1 hour")
+    try:
+        while not (job.queries[0].lastProgress or job.queries[0].awaitTermination(1)):
+            pass
+    finally:
+        job.stop()
+    assert tuples(job.read(), "task") == [(f"t{no}",) for no in range(5)]
+    assert tuples(output.read("quarantine/status_workbooks"), "file_key") == [(3,)]
+
+
 def test_a_table_file_is_read_however_old_it_is(spark, output, inbox):
     def run():
         arrivals = feeds.watch_table(spark, str(inbox), UPDATES)

@@ -1,17 +1,23 @@
 """Reading spreadsheets, and the queries that start from them."""
 
+import subprocess
+import sys
 import zipfile
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cutover import InputError
 from cutover.jobs import landing, reports
 from cutover.plans.progress import REPORT_COLUMNS
 from cutover.queries import drafts, intake, streams
-from cutover.sources import folders, xlsx
+from cutover.sources import folders, listing, workbooks, xlsx
 from cutover.sources.workbooks import CATALOG_SHEET, STATUS_SHEET, Workbooks
+from cutover.storage import files as paths
 from cutover.storage.workbook_export import read_workbooks
 from tests import datasets
 from tests.spreadsheets import naive_rows, package, text_rows, workbook
@@ -91,7 +97,86 @@ def test_dutch_headers_and_the_leftmost_of_two_count(spark):
     ]
 
 
-def test_listed_files_keep_their_order_and_show_what_is_missing(spark, tmp_path):
+@pytest.mark.parametrize("held_bytes", [workbooks.HELD_BYTES, 1], ids=["kept", "read twice"])
+def test_late_damage_gives_no_rows_and_a_repeated_number_its_last_row(monkeypatch, held_bytes):
+    def sheet(*rows: tuple) -> str:
+        return "".join(text_rows([row]).replace("<row>", f'<row r="{no}">') for no, *row in rows)
+
+    monkeypatch.setattr(workbooks, "HELD_BYTES", held_bytes)
+    shuffled = sheet((3, "a", "old"), (1, *STATUS_HEADER), (2, None, "done"), (3, "a", "new"))
+    # Damaged on purpose for the test, far enough down for many good rows to come first.
+    many = text_rows([STATUS_HEADER] * 2_000)
+    damaged = [many + '<row><c t="s"><v>7</v></c></row>', many + sheet((10**30, "a", "done"))]
+    contents = list(map(package, [shuffled, *damaged]))
+    delivered = pa.record_batch({"key": [0, 1, 2], "path": ["f"] * 3, "content": contents})
+    records = pa.Table.from_batches(workbooks.decode_batches(STATUS_SHEET, [delivered]))
+    assert tuples(records, "batch_seq", "verdict", "n_without_key", "row_seq", "status") == [
+        (0, None, None, 2, "done"),
+        (0, None, None, 3, "new"),
+        (0, "ok", 1, None, None),
+        (1, "unreadable", 0, None, None),
+        (2, "unreadable", 0, None, None),
+    ]
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="reads the peak memory from /proc")
+def test_a_sheet_of_a_million_rows_is_decoded_within_100_mb(tmp_path):
+    names = ["task", "status", *(f"source {no}_40" for no in range(xlsx.MAX_SHEET_ROWS - 1))]
+    row = '<row><c t="s"><v>%d</v></c><c t="s"><v>1</v></c></row>'
+    rows = "".join(row % no for no in range(len(names)) if no != 1)
+    (tmp_path / "full").write_bytes(package(rows, "".join(f"<si><t>{n}</t></si>" for n in names)))
+    script = """
+import re, sys, pyarrow as pa
+from cutover.sources.workbooks import STATUS_SHEET, decode_batches
+peak = lambda: int(re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1])
+file = pa.record_batch({"key": [1], "path": ["f"], "content": [open(sys.argv[1], "rb").read()]})
+before, n_rows = peak(), 0
+for batch in decode_batches(STATUS_SHEET, [file]):
+    n_rows += len(batch["task"].drop_null())
+print(n_rows, peak() - before, batch["task"][-2], sep=",", end="")
+"""
+    command = [sys.executable, "-c", script, tmp_path / "full"]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+    n_rows, kilobytes, last = printed.split(",")
+    assert (int(n_rows), last) == (len(names) - 2, names[-1])
+    assert int(kilobytes) < 100_000
+
+
+@pytest.fixture(params=["on the executors", "through Hadoop"])
+def file_access(request, settings, monkeypatch) -> None:
+    if request.param == "through Hadoop":
+        settings({listing.SCHEMES_SETTING: "hdfs"})
+    else:
+        for on_the_driver in ("entries", "sizes"):
+            monkeypatch.delattr(paths, on_the_driver)
+        monkeypatch.delattr("pyspark.sql.DataFrameReader.load")
+
+
+def test_a_listing_has_all_visible_files_with_their_sizes(spark, tmp_path, file_access):
+    assert folders.files_in_folder(spark, str(tmp_path), "*", "no").isEmpty()
+    visible = {f"team {no % 7}/w={no % 3}/{no} 100%.xlsx": no for no in range(40)}
+    visible |= {"a/b/c/_d=1/deep.xlsm": 5, "folder.xlsx/in.xlsx": 1}
+    for name in [*visible, "notes.txt", ".a.xlsx", "_tmp/a.xlsx", "b._COPYING_/a.xlsx"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * visible.get(name, 1))
+    listed = listing.list_folder(spark, f"file://{tmp_path}/", "*.xls{x,m}")
+    assert tuples(listing.with_content(listed)) == sorted(
+        (f"file:{tmp_path}/{name}", size, b"x" * size) for name, size in visible.items()
+    )
+
+
+def test_tasks_follow_the_listed_sizes_and_a_vanished_file_is_missing(spark, tmp_path, monkeypatch):
+    for no in range(60):
+        (tmp_path / f"{no}.xlsx").write_bytes(bytes(100))
+    listed = listing.list_folder(spark, str(tmp_path), "*.xlsx")
+    (tmp_path / "7.xlsx").unlink()
+    monkeypatch.setattr(listing, "BYTES_PER_TASK", 200)
+    found = listing.with_content(listed)
+    assert found.rdd.getNumPartitions() >= 30
+    assert tuples(found.groupBy(F.length("content")).count()) == [(None, 1), (100, 59)]
+
+
+def test_listed_files_keep_their_order_and_show_what_is_missing(spark, tmp_path, file_access):
     for name, content in {"z [1] 100%+é.xlsx": b"z", "a.xlsx": b"a", "empty.xlsx": b""}.items():
         (tmp_path / name).write_bytes(content)
     names = ["z [1] 100%+é.xlsx", "gone.xlsx", "a.xlsx", "empty.xlsx", "a.xlsx"]
