@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import MAX_BROADCAST_BYTES, hint_if_small, splittable_join
+from cutover.functions.joins import MAX_BROADCAST_BYTES, splittable_join
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm.expressions import fingerprint
 from cutover.llm.identifiers import FORMS, Form, Mention, find_mentions, named
@@ -150,8 +150,7 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     pairs = as_table(pairs.where(may_count), "co-occurrences")
 
     counted = texts.mapInArrow(partial(_count_terms, policy=policy), "term bigint, n bigint")
-    needed = splittable_join(counted, hint_if_small(pairs.select("term")), ["term"], "semi")
-    frequencies = needed.groupBy("term").agg(F.sum("n").alias("n_with_term"))
+    frequencies = counted.groupBy("term").agg(F.sum("n").alias("n_with_term"))
     unexplained = F.try_divide(F.log(_share(F.col("n_with_term"))), F.log("prior"))
     return (
         splittable_join(pairs, frequencies, ["term"])
