@@ -3,6 +3,7 @@
 Each archive is converted by the task that reads it, record by record, and nothing is shuffled.
 """
 
+import gzip
 import io
 import json
 import re
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm.html_text import Page, read_page
 from cutover.llm.warc_records import (
-    RECORD_END,
+    MAX_BYTES,
     Headers,
     Message,
     as_text,
     dechunked,
+    declared_length,
     digest,
     matches_digest,
     read_records,
@@ -32,7 +34,9 @@ from cutover.llm.warc_records import (
     unpacked,
     write_record,
 )
-from cutover.sources.folders import empty_files, scan_folder
+from cutover.sources.folders import scan_folder
+from cutover.sources.listing import list_folder
+from cutover.storage import files
 
 ship_with_tasks(__name__)
 
@@ -56,13 +60,19 @@ class _Derived(NamedTuple):
     record: bytes | None = None
 
 
+class _Part(NamedTuple):
+    length: int | None
+    digest: str | None
+    verified: bool | None
+
+
 def read_archives(spark: SparkSession, folder: str, pattern: str = "*.warc{,.gz}") -> DataFrame:
     """``(path, content)`` of the archives below a folder. Content is read only if it is used."""
-    scan = scan_folder(spark, folder, pattern)
-    return scan.union(empty_files(scan))
+    empty = list_folder(spark, folder, pattern).where(F.col("size") == 0)
+    return scan_folder(spark, folder, pattern).union(empty.select("path", F.lit(b"")))
 
 
-def build_derivatives(archives: DataFrame) -> DataFrame:
+def build_derivatives(archives: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """One row per derived record of ``(path, content)``, whose content is plain or gzipped WARC.
 
     Every response gives a ``metadata`` record: JSON with all its WARC and HTTP headers in their
@@ -73,15 +83,16 @@ def build_derivatives(archives: DataFrame) -> DataFrame:
     ``record`` is the whole record, and ``position`` counts the archive's records from 0.
 
     Records of other types give nothing. Damage, and a null or empty archive, give a row with only
-    a ``problem``; the records around it are converted. A wrong digest or a body that cannot be
-    unpacked is the ``problem`` of that response's rows. A response without id gets one from its
-    content. Pages are converted whole, and an empty one gives an empty text. Repeated rows give
-    repeated records. Other columns are ignored, and no rows give no rows.
+    a ``problem``; the records around it are converted. A wrong digest, or a body that is cut off or
+    cannot be unpacked, is the ``problem`` of that response's rows. So is a block or body beyond
+    ``max_bytes``, the most that a task holds; it still gets its metadata record. A response without
+    id gets one from its content. Pages are converted whole, and an empty one gives an empty text.
+    Repeated rows give repeated records. Other columns are ignored, and no rows give no rows.
     """
-    return _derivatives(archives, "content", io.BytesIO)
+    return _derivatives(archives, "content", io.BytesIO, max_bytes)
 
 
-def stream_derivatives(archives: DataFrame) -> DataFrame:
+def stream_derivatives(archives: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
     """``build_derivatives`` for archives of any size, which tasks stream from their ``path``.
 
     A task holds one record at a time, whereas a ``content`` cell is held whole and must be smaller
@@ -89,26 +100,28 @@ def stream_derivatives(archives: DataFrame) -> DataFrame:
     credentials from the executors' environment. A null path is an empty archive. A file that cannot
     be read fails its task, so that Spark tries again and no outage passes for damage.
     """
-    return _derivatives(archives, "path", _open_file)
+    return _derivatives(archives, "path", _open_file, max_bytes)
 
 
 def write_archives(derived: DataFrame, folder: str) -> None:
-    """Write records to a new folder, as one gzipped WARC stream per task and ``record_type``.
+    """Write records to a new folder, in one ``.warc.gz`` file per task and ``record_type``.
 
-    Spark's text sink passes the bytes through, so its commit protocol covers lost executors and
-    any file system will do. It names the files ``part-*.txt.gz``.
+    Each record is a gzip member of its own, so readers can seek to it. Spark's text sink passes the
+    bytes through, so its commit protocol covers lost executors and any file system will do. Rows
+    without a record are left out, repeated ones are written again, and no rows give no files.
     """
-    record = F.col("record")
-    unterminated = F.substr(record, F.lit(1), F.length(record) - len(RECORD_END))
-    rows = derived.where(record.isNotNull()).select("record_type", unterminated.cast("string"))
-    rows.write.partitionBy("record_type").text(folder, "gzip", lineSep=RECORD_END.decode())
+    rows = derived.where(F.isnotnull("record")).select("record_type", "record")
+    members = rows.mapInArrow(_as_members, rows.schema).selectExpr("record_type", "string(record)")
+    members.write.partitionBy("record_type").text(folder, "none", lineSep="\0")
+    for path in files.matching(derived.sparkSession, folder, "*/part-*.txt"):
+        files.move(derived.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
 
 
-def _derivatives(archives: DataFrame, source: str, open_source: Callable) -> DataFrame:
+def _derivatives(archives: DataFrame, source: str, opener: Callable, max_bytes: int) -> DataFrame:
     texts = ", ".join(f"{name} string" for name in _Derived._fields[:-1])
     schema = f"path string, position bigint, {texts}, record binary"
     sources = archives.select(F.col("path").cast("string"), F.col(source).alias("source"))
-    return sources.mapInArrow(partial(_convert, open_source=open_source), schema)
+    return sources.mapInArrow(partial(_convert, opener=opener, max_bytes=max_bytes), schema)
 
 
 def _open_file(path: str | None) -> io.BufferedIOBase:
@@ -120,11 +133,28 @@ def _open_file(path: str | None) -> io.BufferedIOBase:
     return io.BufferedReader(file_system.open_input_file(location), _FETCH_BYTES)
 
 
-def _convert(batches: Iterable[pa.RecordBatch], open_source: Callable) -> Iterator[pa.RecordBatch]:
+def _as_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gzip members that lack a final zero byte, which the sink adds as the end of their line.
+
+    That is the top byte of the record's length. Where it is not zero, an empty member follows.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record, 6, mtime=0)
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    for batch in batches:
+        members = pa.array(map(member, batch["record"].to_pylist()), pa.binary())
+        yield batch.set_column(1, "record", members)
+
+
+def _convert(
+    batches: Iterable[pa.RecordBatch], opener: Callable, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for batch in batches:
         for path, source in zip(batch["path"].to_pylist(), batch["source"]):
-            for position, derived in _derive_all(open_source(source.as_py())):
+            for position, derived in _derive_all(opener(source.as_py()), max_bytes):
                 rows.append((path, position, *derived))
                 n_bytes += len(derived.record or b"")
                 if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -140,49 +170,31 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(pa.array, zip(*rows), types.values())), names=names)
 
 
-def _derive_all(archive: io.BufferedIOBase) -> Iterator[tuple[int, _Derived]]:
+def _derive_all(archive: io.BufferedIOBase, max_bytes: int) -> Iterator[tuple[int, _Derived]]:
     with archive:
-        for position, record in enumerate(read_records(archive)):
+        for position, record in enumerate(read_records(archive, max_bytes)):
             if isinstance(record, str):
                 yield position, _Derived(problem=record)
             elif (fields := record.fields()).get("warc-type", "").lower() == "response":
-                yield from ((position, derived) for derived in _derive(record, fields))
+                yield from ((position, derived) for derived in _derive(record, fields, max_bytes))
 
 
-def _derive(record: Message, fields: dict[str, str]) -> Iterator[_Derived]:
+def _derive(record: Message, fields: dict[str, str], max_bytes: int) -> Iterator[_Derived]:
     response = read_response(record.body)
-    described_by = response.fields() if response else fields
-    sent = response.body if response else record.body
-    is_chunked = "chunked" in described_by.get("transfer-encoding", "").lower()
-    payload = dechunked(sent) if is_chunked else sent
-
-    of_block, of_payload = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
-    checks = {
-        "block": matches_digest(of_block, record.body),
-        # Crawlers disagree on whether the chunk framing is part of the payload.
-        "payload": matches_digest(of_payload, payload) or matches_digest(of_payload, sent),
-    }
-    problems = [f"wrong {part} digest" for part, holds in checks.items() if holds is False]
-    try:
-        page = _page(payload, described_by)
-    except ValueError as error:
-        page = None
-        problems.append(str(error))
-
-    of_block, of_payload = of_block or digest(record.body), of_payload or digest(payload)
+    block, payload, page, problems = _examine(record, response, max_bytes)
     source = _Derived(
-        refers_to=fields.get("warc-record-id") or _record_id(repr(record.headers), of_block),
+        refers_to=fields.get("warc-record-id") or _record_id(repr(record.headers), block.digest),
         target_uri=fields.get("warc-target-uri"),
         date=fields.get("warc-date"),
-        source_block_digest=of_block,
-        source_payload_digest=of_payload,
+        source_block_digest=block.digest,
+        source_payload_digest=payload.digest,
         problem="; ".join(problems) or None,
     )
     envelope = {
         "warc": {"version": record.first_line, "headers": record.headers},
         "http": response and {"status": response.first_line, "headers": response.headers},
-        "block": {"length": len(record.body), "digest": of_block, "verified": checks["block"]},
-        "payload": {"length": len(payload), "digest": of_payload, "verified": checks["payload"]},
+        "block": block._asdict(),
+        "payload": payload._asdict(),
         "page": page and {"title": page.title, "links": page.links},
     }
     siblings = []
@@ -193,12 +205,45 @@ def _derive(record: Message, fields: dict[str, str]) -> Iterator[_Derived]:
     yield _record(source, "metadata", "application/json", json.dumps(envelope).encode(), siblings)
 
 
-def _page(payload: bytes, fields: dict[str, str]) -> Page | None:
-    content_type = fields.get("content-type", "")
+def _examine(
+    record: Message, response: Message | None, max_bytes: int
+) -> tuple[_Part, _Part, Page | None, list[str]]:
+    """A record's block, its payload, its page and its problems."""
+    fields = record.fields()
+    of_block, of_payload = fields.get("warc-block-digest"), fields.get("warc-payload-digest")
+    if record.unread:
+        length, actual = record.unread
+        block = _Part(length, of_block or actual, of_block == actual or None)
+        return block, _Part(None, of_payload, None), None, ["record too large"]
+
+    described_by, sent = (response.fields(), response.body) if response else (fields, record.body)
+    if "chunked" in described_by.get("transfer-encoding", "").lower():
+        content, is_cut = dechunked(sent)
+    else:
+        content, is_cut = sent, 0 < len(sent) < (declared_length(described_by) or 0)
+    # Crawlers disagree on whether the chunk framing is part of the payload.
+    holds = matches_digest(of_payload, content) or matches_digest(of_payload, sent)
+    payload = _Part(len(content), of_payload or digest(content), holds)
+    holds = matches_digest(of_block, record.body)
+    block = _Part(len(record.body), of_block or digest(record.body), holds)
+    faults = {
+        "wrong block digest": block.verified is False,
+        "wrong payload digest": payload.verified is False,
+        "body cut off": is_cut or "warc-truncated" in fields,
+    }
+    problems = [problem for problem, applies in faults.items() if applies]
+    try:
+        return block, payload, _page(content, described_by, max_bytes), problems
+    except ValueError as error:
+        return block, payload, None, [*problems, str(error)]
+
+
+def _page(payload: bytes, fields: dict[str, str], max_bytes: int) -> Page | None:
+    content_type, coding = fields.get("content-type", ""), fields.get("content-encoding", "")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*HTML_TYPES, "text/plain", ""):
         return None
-    text = as_text(unpacked(payload, fields.get("content-encoding", "").lower()), content_type)
+    text = as_text(unpacked(payload, coding.lower(), max_bytes), content_type)
     if media_type == "text/plain":
         return Page(text, None, [])
     return read_page(text) if media_type or text.lstrip().startswith("<") else None

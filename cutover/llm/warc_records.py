@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from cutover.functions.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 RECORD_END = b"\r\n\r\n"
-# A record or an unpacked body beyond this size is reported, not read; it would exhaust a worker.
+# By default, no block or unpacked body beyond this size is held; it could exhaust a worker.
 MAX_BYTES = 256 * 2**20
 
 Headers = Sequence[tuple[str, str]]
@@ -36,29 +36,48 @@ _PROBE_BYTES = 2**12
 _ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
 
 
+class Unread(NamedTuple):
+    """The length and the ``digest`` of a block that was too large to hold."""
+
+    length: int
+    digest: str
+
+
 class Message(NamedTuple):
-    """A first line, named fields in their order, and a body: a WARC record or an HTTP response."""
+    """A first line, named fields in their order, and a body: a WARC record or an HTTP response.
+
+    Of a block that is ``unread``, the body is only the beginning.
+    """
 
     first_line: str
     headers: Headers
     body: bytes
+    unread: Unread | None = None
 
     def fields(self) -> dict[str, str]:
         """The first value of each field, by its lower-case name."""
         return {name.lower(): value for name, value in reversed(self.headers)}
 
 
-def read_records(archive: io.BufferedIOBase) -> Iterator[Message | str]:
+def read_records(archive: io.BufferedIOBase, max_bytes: int = MAX_BYTES) -> Iterator[Message | str]:
     """The records of a plain or gzipped archive; a text in their place says what is damaged.
 
-    Only one record is held at a time. After a damaged one, reading goes on at the next version
-    line, and after a damaged gzip member at the next member. Errors of the file system are raised.
+    Only one record is held at a time, and a block beyond ``max_bytes`` is hashed as it passes.
+    After a damaged record, reading goes on at the first version line behind its header, and after a
+    damaged gzip member at the next member. Errors of the file system are raised.
     """
     start = archive.read(len(_GZIP_START.pattern))
     archive.seek(0)
     if not start:
-        return iter(["empty archive"])
-    return _gzipped_records(archive) if _GZIP_START.match(start) else _plain_records(archive)
+        yield "empty archive"
+    while True:
+        content = _Content(archive, is_gzipped=bool(_GZIP_START.match(start)))
+        with suppress(EOFError, zlib.error):
+            yield from _records(content, max_bytes)
+            return
+        yield "broken gzip stream"
+        if not _seek_member(archive, content.member_start + 1):
+            return
 
 
 def write_record(headers: Headers, block: bytes) -> bytes:
@@ -76,28 +95,37 @@ def read_response(block: bytes) -> Message | None:
     return Message(_decoded(status).strip(), _parse_headers(fields), b"".join(body))
 
 
-def dechunked(body: bytes) -> bytes:
-    """A body without its chunk framing. Some crawlers have removed that but left the header."""
+def dechunked(body: bytes) -> tuple[bytes, bool]:
+    """A body without its chunk framing, and whether it ends before its last chunk.
+
+    Some crawlers have removed the framing but left the header.
+    """
     pieces, at = [], 0
     while (found := _CHUNK_SIZE.match(body, at)) and (size := int(found[1], 16)):
         at = min(found.end() + size, len(body))
         pieces.append(body[found.end() : at])
-    return b"".join(pieces) if pieces or found else body
+    return (b"".join(pieces), not found) if pieces or found else (body, False)
 
 
-def unpacked(body: bytes, coding: str) -> bytes:
-    """A body without its content coding; raises ``ValueError`` if that cannot be undone."""
+def declared_length(fields: dict[str, str]) -> int | None:
+    """The ``Content-Length`` among ``Message.fields``, if it is a valid one."""
+    length = fields.get("content-length", "")
+    return int(length) if length.isdecimal() and len(length) < 20 else None
+
+
+def unpacked(body: bytes, coding: str, max_bytes: int = MAX_BYTES) -> bytes:
+    """A body without its content coding; raises ``ValueError`` if that cannot be undone in full."""
     if coding in ("", "identity") or not body:
         return body
     if coding in _ARROW_CODINGS:
-        content = _unpacked_by_arrow(body, _ARROW_CODINGS[coding])
+        content = _unpacked_by_arrow(body, _ARROW_CODINGS[coding], max_bytes)
     elif coding in ("gzip", "x-gzip", "deflate"):
-        content = _unpacked_by_zlib(body)
+        content = _unpacked_by_zlib(body, max_bytes)
     else:
         raise ValueError(f"unsupported content coding {coding}")
     if content is None:
         raise ValueError(f"broken {coding} body")
-    if len(content) > MAX_BYTES:
+    if len(content) > max_bytes:
         raise ValueError("body too large when unpacked")
     return content
 
@@ -118,7 +146,7 @@ def as_text(content: bytes, content_type: str) -> str:
 
 def digest(data: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    return _labelled(hashlib.sha1(data).digest())
 
 
 def matches_digest(declared: str | None, data: bytes) -> bool | None:
@@ -133,28 +161,58 @@ def matches_digest(declared: str | None, data: bytes) -> bool | None:
     )
 
 
-class _Members(io.RawIOBase):
-    """The content of all gzip members from a file's position on. The current is at ``start``."""
-
-    def __init__(self, archive: io.BufferedIOBase):
-        self.start = archive.tell()
-        self._archive, self._packed, self._member = archive, b"", None
+class _Content:
+    """The bytes of a file from its position on, or those of all its gzip members from there.
 
-    def readable(self) -> bool:
-        return True
+    ``n_record_members`` counts the members so far that began with a version line.
+    """
 
-    def readinto(self, buffer: memoryview) -> int:
-        content = b""
+    def __init__(self, archive: io.BufferedIOBase, is_gzipped: bool):
+        self.member_start, self.n_record_members = archive.tell(), 0
+        self._archive, self._is_gzipped = archive, is_gzipped
+        self._buffer, self._at, self._packed, self._member = b"", 0, b"", None
+
+    def read_some(self, limit: int, to_line_end: bool = False) -> bytes:
+        """Up to ``limit`` bytes, all of one member; none only at the end."""
+        if self._at == len(self._buffer):
+            fetched = self._unpack() if self._is_gzipped else self._archive.read(_READ_BYTES)
+            self._buffer, self._at = fetched, 0
+        start, end = self._at, min(self._at + limit, len(self._buffer))
+        self._at = (to_line_end and self._buffer.find(b"\n", start, end) + 1) or end
+        return self._buffer[start : self._at]
+
+    def read_line(self, limit: int) -> bytes:
+        """Up to ``limit`` bytes, and no further than the next line break."""
+        line = bytearray()
+        while len(line) < limit and not line.endswith(b"\n"):
+            if not (piece := self.read_some(limit - len(line), to_line_end=True)):
+                break
+            line += piece
+        return bytes(line)
+
+    def mark(self) -> Callable[[], None]:
+        """A function that returns to the present position."""
+        position = self._archive.tell()
+        state = {**vars(self), "_member": self._member and self._member.copy()}
+
+        def go_back() -> None:
+            self._archive.seek(position)
+            vars(self).update(state)
+
+        return go_back
+
+    def _unpack(self) -> bytes:
+        content, start = b"", self.member_start
         while not content and (self._member or self._begin_member()):
             packed = self._packed or self._archive.read(_READ_BYTES)
-            content = self._member.decompress(packed, len(buffer))
+            content = self._member.decompress(packed, _READ_BYTES)
             self._packed = self._member.unconsumed_tail
             if self._member.eof:
                 self._packed, self._member = self._member.unused_data, None
             elif not (packed or content):
                 raise EOFError
-        buffer[: len(content)] = content
-        return len(content)
+        self.n_record_members += self.member_start != start and content.startswith(_VERSION)
+        return content
 
     def _begin_member(self) -> bool:
         """Pass over the zeros that may pad a member; false at the end of the file."""
@@ -162,22 +220,11 @@ class _Members(io.RawIOBase):
             self._packed = self._archive.read(_READ_BYTES)
             if not self._packed:
                 return False
-        self.start = self._archive.tell() - len(packed)
+        self.member_start = self._archive.tell() - len(packed)
         self._packed, self._member = packed, zlib.decompressobj(_GZIP_FORMAT)
         return True
 
 
-def _gzipped_records(archive: io.BufferedIOBase) -> Iterator[Message | str]:
-    while True:
-        members = _Members(archive)
-        with suppress(EOFError, zlib.error):
-            yield from _plain_records(io.BufferedReader(members, _READ_BYTES))
-            return
-        yield "broken gzip stream"
-        if not _seek_member(archive, members.start + 1):
-            return
-
-
 def _seek_member(archive: io.BufferedIOBase, at: int) -> bool:
     """Go to the first gzip member from ``at`` on that begins with a record, if there is one."""
     archive.seek(at)
@@ -192,11 +239,11 @@ def _seek_member(archive: io.BufferedIOBase, at: int) -> bool:
     return False
 
 
-def _plain_records(stream: io.BufferedIOBase) -> Iterator[Message | str]:
+def _records(content: _Content, max_bytes: int) -> Iterator[Message | str]:
     lost = False
-    while line := stream.readline(_READ_BYTES):
+    while line := content.read_line(_READ_BYTES):
         if line.startswith(_VERSION):
-            record = _read_record(line, stream)
+            record = _read_record(line, content, max_bytes)
             lost = isinstance(record, str)
             yield record
         elif line.strip() and not lost:
@@ -204,34 +251,67 @@ def _plain_records(stream: io.BufferedIOBase) -> Iterator[Message | str]:
             yield "bytes outside any record"
 
 
-def _unpacked_by_zlib(body: bytes) -> bytes | None:
+def _unpacked_by_zlib(body: bytes, max_bytes: int) -> bytes | None:
     for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         with suppress(zlib.error):
-            return zlib.decompressobj(window_bits).decompress(body, MAX_BYTES + 1)
+            stream = zlib.decompressobj(window_bits)
+            content = stream.decompress(body, max_bytes + 1)
+            return content if stream.eof or len(content) > max_bytes else None
     return None
 
 
-def _unpacked_by_arrow(body: bytes, codec: str) -> bytes | None:
+def _unpacked_by_arrow(body: bytes, codec: str, max_bytes: int) -> bytes | None:
     content = bytearray()
     with suppress(OSError), pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
-        while len(content) <= MAX_BYTES and (piece := stream.read(_READ_BYTES)):
+        while len(content) <= max_bytes and (piece := stream.read(_READ_BYTES)):
             content += piece
         return bytes(content)
     return None
 
 
-def _read_record(version: bytes, stream: io.BufferedIOBase) -> Message | str:
+def _read_record(version: bytes, content: _Content, max_bytes: int) -> Message | str:
     lines = []
-    while (line := stream.readline(MAX_BYTES)).strip(b"\r\n"):
+    while (line := content.read_line(MAX_BYTES)).strip(b"\r\n"):
         lines.append(line)
-    record = Message(_decoded(version).strip(), _parse_headers(b"".join(lines)), b"")
-    length = record.fields().get("content-length", "")
-    if not (length.isdecimal() and len(length) < 20):
+    header = Message(_decoded(version).strip(), _parse_headers(b"".join(lines)), b"")
+    if (length := declared_length(header.fields())) is None:
         return "record without a valid Content-Length"
-    if int(length) > MAX_BYTES:
-        return "record too large"
-    block = stream.read(int(length))
-    return record._replace(body=block) if len(block) == int(length) else "record cut off"
+    go_back, record = content.mark(), "record cut off"
+    with suppress(EOFError, zlib.error):
+        record = _with_block(header, length, content, max_bytes)
+    if isinstance(record, str):
+        go_back()
+    return record
+
+
+def _with_block(header: Message, length: int, content: _Content, max_bytes: int) -> Message | str:
+    """A length is believed if the block is followed by its terminator and takes in no record."""
+    pieces, sha1, lacking, n_members = [], hashlib.sha1(), length, content.n_record_members
+    while lacking and content.n_record_members == n_members:
+        if not (piece := content.read_some(lacking)):
+            return "record cut off"
+        if length <= max_bytes or length - lacking < _READ_BYTES:
+            pieces.append(piece)
+        if length > max_bytes:
+            sha1.update(piece)
+        lacking -= len(piece)
+    if content.n_record_members != n_members or not _is_terminated(content):
+        return "wrong Content-Length"
+    unread = Unread(length, _labelled(sha1.digest())) if length > max_bytes else None
+    return header._replace(body=b"".join(pieces), unread=unread)
+
+
+def _is_terminated(content: _Content) -> bool:
+    """Some writers put only one line break before the next record, or none at the very end."""
+    if content.read_line(2) not in (b"\r\n", b"\n", b""):
+        return False
+    go_back, following = content.mark(), content.read_line(len(_VERSION))
+    go_back()
+    return following in (b"\r\n", b"\n", b"", _VERSION)
+
+
+def _labelled(sha1: bytes) -> str:
+    return "sha1:" + base64.b32encode(sha1).decode()
 
 
 def _parse_headers(lines: bytes) -> Headers:

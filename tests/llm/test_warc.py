@@ -8,6 +8,7 @@ import json
 import random
 import time
 import tracemalloc
+import zlib
 from email.parser import BytesHeaderParser
 from pathlib import Path
 
@@ -107,6 +108,14 @@ def test_damage_is_reported_and_the_rest_is_converted(spark):
             record(response(b"x", html, "Content-Encoding: br")),
             [("metadata", "broken br body")],
         ),
+        "short": (
+            record(response(b"<p>half", html, "Content-Length: 14")),
+            [(kind, "body cut off") for kind, _ in both],
+        ),
+        "last chunk": (
+            record(response(b"e\r\n<p>half", html, "Transfer-Encoding: chunked")),
+            [(kind, "body cut off") for kind, _ in both],
+        ),
         "digest": (
             record(response(b"x", html), Block_Digest=sha1(b"other")),
             [(kind, "wrong block digest") for kind, _ in both],
@@ -138,6 +147,40 @@ def test_a_damaged_gzip_member_costs_no_other_record(n_bytes, damage):
     assert [own.body for own in (found[0], *found[-3:])] == [blocks[0], *blocks[2:]]
 
 
+@pytest.mark.parametrize("max_bytes", [10**9, 100_000])
+@pytest.mark.parametrize("packing", ["plain", "one member", "a member each"])
+def test_a_wrong_length_costs_that_record_only(packing, max_bytes):
+    chance, records, intact = random.Random(0), [], []
+    for _ in range(300):
+        block = chance.randbytes(chance.choice([20, 500, 40_000])).hex().encode()
+        error = chance.choice([0] * 12 + [-30, -1, 7, 2_000, 500_000, 10**15])
+        stated = (b"Length: %d" % length for length in (len(block), len(block) + error))
+        records.append(record(block).replace(*stated))
+        intact.append(None if error else block)
+    archive = b"".join(map(gzip.compress, records) if packing == "a member each" else records)
+    archive = gzip.compress(archive, 1) if packing == "one member" else archive
+    found = read_records(io.BytesIO(archive), max_bytes)
+    assert [getattr(own, "body", None) for own in found] == intact
+
+
+def test_a_length_that_ends_with_a_later_member_is_not_believed():
+    good = record(b"x" * 100)
+    greedy = good.replace(b"Length: 100", b"Length: %d" % (100 + len(good)))
+    found = read_records(io.BytesIO(b"".join(map(gzip.compress, [greedy, good[:-2], good[:-4]]))))
+    assert [getattr(own, "body", None) for own in found] == [None, b"x" * 100, b"x" * 100]
+
+
+def test_a_block_too_large_to_hold_is_described_and_not_searched(spark):
+    inner = record(response(b"<p>inside", "Content-Type: text/html"))
+    block = response(inner * 2_000, "Content-Type: application/warc")
+    archives = frame(spark, ARCHIVES, [("a", record(block, Block_Digest=sha1(block)) + inner)])
+    large, *others = build_derivatives(archives, max_bytes=1_000).collect()
+    assert (large.record_type, large.problem, len(others)) == ("metadata", "record too large", 2)
+    envelope = json.loads(parsed(large.record)[0][1])
+    assert envelope["block"] == {"length": len(block), "digest": sha1(block), "verified": True}
+    assert envelope["http"]["headers"] == [["Content-Type", "application/warc"]]
+
+
 def test_an_outage_is_not_mistaken_for_damage():
     class Failing(io.BytesIO):
         def read(self, size):
@@ -160,13 +203,14 @@ def test_memory_does_not_grow_with_the_archive():
 
 
 @pytest.mark.parametrize(("coding", "codec"), [("gzip",) * 2, ("br", "brotli"), ("zstd",) * 2])
-def test_content_codings_are_undone_within_a_bound(coding, codec, monkeypatch):
+def test_content_codings_are_undone_within_a_bound(coding, codec):
     content = PAGE.encode() * 5_000
     body = pa.compress(content, codec, asbytes=True)
     assert unpacked(body, coding) == content
-    monkeypatch.setattr("cutover.llm.warc_records.MAX_BYTES", 1_000)
     with pytest.raises(ValueError, match="too large"):
-        unpacked(body, coding)
+        unpacked(body, coding, max_bytes=1_000)
+    with pytest.raises(ValueError, match="broken"):
+        unpacked(body[: len(body) // 2], coding)
 
 
 @pytest.mark.parametrize("derive", [build_derivatives, stream_derivatives])
@@ -190,6 +234,7 @@ def test_streamed_files_give_the_same_records(spark, tmp_path):
 
 def test_from_files_to_files(spark, tmp_path):
     texts = [f"text {number}\r\n\r\nWARC/1.1 größe".encode() for number in range(6)]
+    texts.append(b"x" * 2**24)
     records = [record(response(text, "Content-Type: text/plain")) for text in texts]
     (tmp_path / "a.warc").write_bytes(b"".join(records[:2]))
     (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records[2:])))
@@ -197,6 +242,9 @@ def test_from_files_to_files(spark, tmp_path):
     files = Path(tmp_path, "out", "record_type=conversion").glob("*.gz")
     written = [block for file in files for _, block in parsed(gzip.decompress(file.read_bytes()))]
     assert sorted(written) == texts
+    again = [row.content for row in read_archives(spark, str(tmp_path / "out")).collect()]
+    assert sum(len(list(read_records(io.BytesIO(content)))) for content in again) == 14
+    assert all(len(parsed(zlib.decompressobj(31).decompress(content))) == 1 for content in again)
 
 
 @pytest.mark.parametrize(
