@@ -7,12 +7,14 @@ Each vocabulary gives a text three measures:
 * ``token_entropy``: the collision (order 2 Rényi) entropy of its tokens, in bits. Unlike Shannon's
   it can be estimated without a bias for length, and it drops as soon as a few tokens dominate.
 
-What is normal depends on language and script, so the bands are fitted to the corpus for each.
+What is normal depends on language and script, so each has a fixed outer band, which bands
+fitted to the corpus narrow. Junk can therefore not make itself normal by being common.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.constants import look_up
 from cutover.functions.joins import hint_if_small, splittable_join
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm import vocabularies
@@ -47,6 +50,35 @@ _PLAIN, _BLANK, _SYMBOL, _NO_SCRIPT, _OTHER_SCRIPT, _FIRST_SCRIPT = range(6)
 _QUARTILE_SPAN = 1.349
 
 
+class Limits(NamedTuple):
+    """The outer band of a script, beyond which no language written in it goes."""
+
+    min_chars_per_token: float
+    max_fallback_share: float
+
+
+# For the scripts that public vocabularies cover. Texts without any letter have an empty band.
+LIMITS = {
+    "None": Limits(0.0, -1.0),
+    "Latin": Limits(1.15, 0.4),
+    "Cyrillic": Limits(0.9, 0.4),
+    **dict.fromkeys(("Greek", "Hebrew", "Arabic", "Hiragana", "Katakana"), Limits(0.55, 0.6)),
+    **dict.fromkeys(("Devanagari", "Thai", "Hangul", "Han"), Limits(0.4, 0.85)),
+}
+# Widely used languages, as ISO 639-1 codes, by the script in which they are written.
+LANGUAGES = {
+    "Latin": "ca cs da de en es et fi fr hr hu id it lt lv ms nl no pl pt ro sk sl sv sw tr vi",
+    "Cyrillic": "be bg kk mk ru uk",
+    "Greek": "el",
+    "Hebrew": "he",
+    "Arabic": "ar fa ur",
+    "Devanagari": "hi mr ne",
+    "Thai": "th",
+    "Hangul": "ko",
+    "Han": "ja zh",
+}
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """What makes a document fail.
@@ -54,7 +86,10 @@ class QualityRules:
     The base rules reject one with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in five-word windows that it has twice.
 
-    A band lies around the median of a document's peers: the texts of its language and script,
+    Every text must keep to the ``limits`` of its script. Other scripts may be spelt wholly in raw
+    bytes, which is accepted unless the text claims one of ``LANGUAGES``; then that one's apply.
+
+    A fitted band lies around the median of a text's peers: those of its language and script,
     or of its script alone if those are fewer than ``min_peers``. It reaches ``n_sigmas`` robust
     standard deviations to either side, but at least the measure's entry of ``min_widths``, and
     is wider for texts shorter than the peers' median, whose measures scatter more.
@@ -68,6 +103,7 @@ class QualityRules:
     )
     min_words: int = 10
     max_repeat_percent: int = 20
+    limits: Mapping[str, Limits] = field(default_factory=LIMITS.copy)
     min_peers: int = 15
     n_sigmas: float = 5.0
     min_widths: Mapping[str, float] = field(
@@ -130,7 +166,7 @@ def measure(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
 
 def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``(peers, bands)``, from all texts that pass the base rules.
+    """``(peers, bands)``, from all texts that pass the base rules and keep to their limits.
 
     Each ``family`` counts once, so that a much-copied text cannot pull the bands its way.
     Values are rounded first, so the quartiles are exact and yet come from histograms of bounded
@@ -145,8 +181,9 @@ def fit_bands(measured: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     usual_length = F.exp(F.median(F.round(F.log("n_words"), 2))).alias("n_words")
     bands = F.struct(usual_length, *(band(*entry) for entry in rules.measures.items()))
+    off_limits = F.array_contains(F.array(*_beyond_limits(rules).values()), True)
     return (
-        measured.where(~F.col("base_failed"))
+        measured.where(~F.col("base_failed") & ~off_limits)
         .groupBy("lang", "script", "family")
         .agg(*(F.max(column).alias(column) for column in ("n_words", *rules.measures)))
         .withColumn("peers", F.explode(F.array_compact(F.array(*_peer_groups()))))
@@ -161,8 +198,8 @@ def judge(measured: DataFrame, bands: DataFrame, rules: QualityRules = QualityRu
     """Add ``outside``, the measures that leave their band, and ``kept``.
 
     The bands may have been fitted to another corpus. A text without language is held against its
-    script. One whose script has no bands either is judged by the base rules alone. A measure
-    right at the edge of its band is inside.
+    script. One whose script has no fitted bands either still has its outer ones. A measure right
+    at the edge of its band is inside.
     """
     bands, rows = hint_if_small(bands), measured
     for name, peers in zip(("of_language", "of_script"), _peer_groups()):
@@ -170,10 +207,10 @@ def judge(measured: DataFrame, bands: DataFrame, rules: QualityRules = QualityRu
         rows = rows.withColumnRenamed("bands", name)
     own = F.coalesce("of_language", "of_script")
     scatter = F.sqrt(F.greatest(F.try_divide(own["n_words"], F.col("n_words")), F.lit(1.0)))
-    strays = [
-        F.when(F.abs(F.col(name) - own[name]["centre"]) > own[name]["width"] * scatter, name)
-        for name in rules.measures
-    ]
+    beyond = _beyond_limits(rules)
+    for name in rules.measures:
+        beyond[name] |= F.abs(F.col(name) - own[name]["centre"]) > own[name]["width"] * scatter
+    strays = [F.when(is_outside, name) for name, is_outside in beyond.items()]
     rows = rows.select(*measured.columns, F.array_compact(F.array(*strays)).alias("outside"))
     return rows.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
 
@@ -183,7 +220,21 @@ def _document_key() -> Column:
 
 
 def _peer_groups() -> tuple[Column, Column]:
-    return F.concat("script", F.lit("/"), "lang"), F.col("script")
+    """The scripts that are not told apart have too little in common to be each other's peers."""
+    return F.concat("script", F.lit("/"), "lang"), F.nullif("script", F.lit("Other"))
+
+
+def _beyond_limits(rules: QualityRules) -> dict[str, Column]:
+    """For each measure, whether it leaves the outer band."""
+    scripts = {code: script for script, codes in LANGUAGES.items() for code in codes.split()}
+    limits_of = partial(look_up, table=dict(rules.limits), value_type="array<double>")
+    limits = F.coalesce(limits_of(F.col("script")), limits_of(look_up(F.col("lang"), scripts)))
+
+    def beyond(value: Column, kind: str) -> Column:
+        tests = {"chars_per_token": value < limits[0], "fallback_share": value > limits[1]}
+        return tests.get(kind, F.lit(False)).eqNullSafe(True)
+
+    return {name: beyond(F.col(name), kind) for name, kind in rules.measures.items()}
 
 
 def _character_classes() -> np.ndarray:

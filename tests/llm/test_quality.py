@@ -2,15 +2,17 @@
 
 import math
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from cutover.llm import queries
-from cutover.llm.quality import assess, drop_rejected, measure
-from tests.llm.corpus import documents, prose, words_of
+from cutover.llm.quality import LIMITS, QualityRules, assess, drop_rejected, measure
+from tests.llm.corpus import SYLLABLES, documents, prose, words_of
 from tests.support import in_order, tuples
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -80,6 +82,57 @@ def test_each_text_is_held_against_its_own_language_or_script(spark):
     assert all(reason in verdicts[-no].outside for no, reason in enumerate(junk, 1))
 
 
+@pytest.mark.parametrize("n_each", [3, 20, 2_000])
+def test_junk_is_rejected_however_common_and_rare_scripts_stay(spark, n_each):
+    # Digits and signs, replacement and block characters, runes, and rare Han characters.
+    ranges = [range(0x21, 0x40), [0xFFFD, 0x2588, 0x2591, 0x2592, 0x2593], range(0x16A0, 0x16EB)]
+    alphabets = [list(map(chr, points)) for points in (*ranges, range(0x3400, 0x4D00))]
+    junk = [(-1, prose(no, 60, letters), "en") for letters in alphabets for no in range(n_each)]
+    clean = [(prose(seed, 100), "en") for seed in range(20)] + [
+        ("ዛሬ ጠዋት ወደ ገበያ ሄጄ ዳቦ እና ወተት ገዛሁ ከዚያም ወደ ቤት ተመለስኩ", "am"),
+        ("ព្រឹក នេះ ខ្ញុំ បាន ទៅ ផ្សារ ទិញ នំប៉័ង និង ទឹកដោះគោ រួច ត្រឡប់ មក ផ្ទះ", "km"),
+        ("დღეს დილით ბაზარში წავედი პური და რძე ვიყიდე შემდეგ სახლში დავბრუნდი", None),
+        ("오늘 아침에 시장에 가서 빵과 우유를 사고 나서 집으로 천천히 돌아왔습니다", "ko"),
+        ("今天 早上 我 去 市場 買了 麵包 和 牛奶 然後 慢慢 走 回家", "zh"),
+        ("आज सुबह मैं बाज़ार गया और रोटी तथा दूध खरीदकर घर लौट आया", "hi"),
+        ("Sáng nay tôi đi chợ mua bánh mì và sữa rồi thong thả trở về nhà", "vi"),
+        ("ذهبت هذا الصباح إلى السوق واشتريت الخبز والحليب ثم عدت إلى البيت", "ar"),
+    ]
+    rows = [(no, *row) for no, row in enumerate(clean)]
+    assert tuples(drop_rejected(documents(spark, rows + junk)), "doc_id", "text", "lang") == rows
+
+
+def test_verdicts_follow_from_the_measures(spark):
+    narrow = dict.fromkeys(QualityRules().min_widths, 0.0505)
+    chance, rules = random.Random(0), QualityRules(min_peers=8, n_sigmas=1.5, min_widths=narrow)
+    kinds = [SYLLABLES, SYLLABLES, [*SYLLABLES, *"qx7"], CYRILLIC, [*CYRILLIC, *"ъё"], "0123456789"]
+    rows = [
+        (no, prose(no, chance.randrange(300), chance.choice(kinds)), chance.choice([*"ab", None]))
+        for no in range(90)
+    ]
+    found = assess(documents(spark, rows), rules).collect()
+
+    def passes(row) -> bool:
+        fewest, most = LIMITS[row.script]
+        shortest = min(row.piece_chars_per_token, row.byte_chars_per_token)
+        rawest = max(row.piece_fallback_share, row.byte_fallback_share)
+        return not row.base_failed and shortest >= fewest and rawest <= most
+
+    def is_usual(row, name: str, kind: str) -> bool:
+        of_script = [other for other in sound if other.script == row.script]
+        of_language = [other for other in of_script if row.lang and other.lang == row.lang]
+        peers = of_language if len(of_language) >= rules.min_peers else of_script
+        low, centre, high = np.percentile([round(peer[name], 3) for peer in peers], [25, 50, 75])
+        length = math.exp(np.median([round(math.log(peer.n_words), 2) for peer in peers]))
+        width = max(rules.n_sigmas * (high - low) / 1.349, rules.min_widths[kind])
+        return abs(row[name] - centre) <= width * math.sqrt(max(length / row.n_words, 1))
+
+    sound = [row for row in found if row.n_words and passes(row)]
+    usual = [row for row in sound if all(is_usual(row, *own) for own in rules.measures.items())]
+    assert 0 < len(usual) < len(sound) < len(found)
+    assert [row for row in found if row.kept] == usual
+
+
 def test_kept_rows_keep_all_their_columns(spark):
     good = prose(0, 50)
     docs = documents(spark, [(1, good), (1, good), (1, "same id"), (None, good), (None, None)])
