@@ -17,6 +17,8 @@ from cutover.storage.scratch import as_table
 
 # Nodes that agree in these are *equals*: their budgets differ by one token at most.
 _EQUALS = ("parent", "weight", "capacity")
+# What rounding to whole documents leaves over is handed on within lots of about this many leaves.
+LEAVES_PER_LOT = 500
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,7 @@ class Recipe:
     values. A weight is relative to the siblings that exist; zero leaves the whole branch out.
     Values not named, and null, weigh ``default_weight``. The budget is ``n_tokens`` if given, or
     else ``share`` times the tokens of the corpus. No document is drawn over ``max_epochs`` times.
+    With ``round_up`` every leaf gets at least its budget, which overweighs small leaves.
     """
 
     weights: Mapping[str, Mapping[str, float]]
@@ -35,6 +38,7 @@ class Recipe:
     max_epochs: int = 1
     default_weight: float = 1.0
     seed: int = 0
+    round_up: bool = False
 
     def __post_init__(self):
         named = [weight for level in self.weights.values() for weight in level.values()]
@@ -56,8 +60,9 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
 
     Every leaf of the tree gets its budget from ``leaf_budgets``. It goes through its documents
     epoch after epoch, each in an order of its own that the seed and the ``doc_id`` decide, and
-    stops after the document that fills the budget. So the result does not depend on partitioning,
-    and a larger budget only adds rows. ``n_tokens`` measures a row; by default its words do.
+    stops just before or after the document that fills the budget. What it then has too much or too
+    little is made up by its siblings, so the budget holds however small the leaves are. The result
+    does not depend on partitioning. ``n_tokens`` measures a row; by default its words do.
 
     A null in a tree column is a value like any other. Null and empty texts, and null or negative
     counts, cost nothing and are drawn like the rest, unless their leaf has no tokens at all.
@@ -74,7 +79,8 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     sized = as_table(placed.drop("row"), "token-counts")
     draw = F.xxhash64(F.lit(recipe.seed), "n_epochs", "doc_id")
     quotas = hint_if_small(as_table(_quotas(sized, recipe, draw), "quotas"))
-    n_draws = F.col("n_epochs") + F.when(draw <= F.col("last_draw"), 1).otherwise(0)
+    in_prefix = (draw < F.col("last_draw")) | ((draw == F.col("last_draw")) & F.col("takes_last"))
+    n_draws = F.col("n_epochs") + F.when(in_prefix, 1).otherwise(0)
     epochs = F.when(n_draws > 0, F.sequence(F.lit(0), n_draws - 1))
     return (
         splittable_join(placed, quotas, ["path"])
@@ -173,10 +179,44 @@ def _quotas(sized: DataFrame, recipe: Recipe, draw: Column) -> DataFrame:
         steps = rows.groupBy(*leaves.columns, step.alias("step")).agg(F.sum("n_tokens").alias("n"))
         before = F.sum("n").over(Window.partitionBy("path").orderBy("step")) - F.col("n")
         remaining = steps.withColumn("lacking", F.col("lacking") - before)
-        return remaining.where(F.col("lacking").between(1, F.col("n"))).drop("n")
+        return remaining.where(F.col("lacking").between(1, F.col("n")))
 
     ranges = crossing(splittable_join(sized, hint_if_small(leaves), ["path"]), draw_range)
-    ranges = hint_if_small(as_table(ranges.withColumnRenamed("step", "range"), "ranges"))
+    ranges = hint_if_small(as_table(ranges.drop("n").withColumnRenamed("step", "range"), "ranges"))
     inside = splittable_join(sized, ranges, ["path"]).where(draw_range == F.col("range"))
-    last_draws = crossing(inside, draw).select("path", F.col("step").alias("last_draw"))
-    return leaves.select("path", "n_epochs").join(last_draws, "path", "left")
+    last_draws = crossing(inside, draw).withColumnRenamed("step", "last_draw")
+    decided = _rounded(last_draws, recipe, n_lots=leaves.count() // LEAVES_PER_LOT + 1)
+    return leaves.select("path", "n_epochs").join(decided, "path", "left")
+
+
+def _rounded(last_draws: DataFrame, recipe: Recipe, n_lots: int) -> DataFrame:
+    """Whether each leaf ``takes_last``: a document of ``n`` tokens, of which some are ``lacking``.
+
+    A lot goes through its leaves parent by parent, from the longest document to the shortest, and
+    takes one whenever the tokens owed come to a certain part of it. That part is spread evenly over
+    the lots, so their errors cancel.
+    """
+    if recipe.round_up:
+        return last_draws.select("path", "last_draw", F.lit(True).alias("takes_last"))
+    chance = F.xxhash64(F.lit(recipe.seed), "path")
+    leaf = F.struct(
+        F.slice("path", 1, len(recipe.weights) - 1).alias("parent"),
+        *("n", chance.alias("chance"), "path", "lacking", "last_draw"),
+    )
+
+    def state(owed: Column, taken: Column) -> Column:
+        return F.struct(owed.alias("owed"), taken.alias("taken"))
+
+    def decide(before: Column, own: Column) -> Column:
+        owed = before["owed"] + own["lacking"]
+        takes = owed >= own["n"] * (F.col("lot") + 0.5) / n_lots
+        return state(owed - own["n"] * takes.cast("int"), F.concat(before["taken"], F.array(takes)))
+
+    start = state(F.lit(0).cast("bigint"), F.array().cast("array<boolean>"))
+    decided = F.arrays_zip("leaves", F.aggregate("leaves", start, decide)["taken"])
+    return (
+        last_draws.groupBy(F.pmod(chance, F.lit(n_lots)).alias("lot"))
+        .agg(F.sort_array(F.collect_list(leaf), asc=False).alias("leaves"))
+        .select(F.inline(decided).alias("leaf", "takes_last"))
+        .select("leaf.path", "leaf.last_draw", "takes_last")
+    )

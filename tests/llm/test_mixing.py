@@ -86,13 +86,53 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
                 if epoch * leaf.supply + before < leaf.budget:
                     expected.append((doc_id, epoch))
 
-    mixed = mix(docs, recipe)
+    mixed = mix(docs, replace(recipe, round_up=True))
     assert sum(leaf.budget for leaf in budgets) == 12_000
     assert {epoch for _, epoch in expected} >= {0, 1}
     assert mixed.columns == docs.columns
     assert tuples(mixed, "doc_id", "epoch") == in_order(expected)
 
 
+def test_very_many_small_sources_keep_the_budget(spark):
+    size, is_small = 20 + F.pmod(F.hash("id"), F.lit(400)), F.col("id") < 60_000
+    docs = spark.range(80_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(is_small, "web").otherwise("books").alias("domain"),
+        F.when(is_small, F.col("id") % 30_000).otherwise(F.col("id") % 3).alias("source"),
+        size.alias("size"),
+    )
+    recipe = Recipe({"domain": {"web": 3}, "source": {}}, n_tokens=1_600_000)
+    drawn = [mix(docs.repartition(n), recipe, F.col("size")) for n in (1, 7)]
+    tokens = dict(tuples(drawn[0].groupBy("domain").sum("size")))
+    assert tokens == pytest.approx({"web": 1_200_000, "books": 400_000}, rel=0.005)
+    assert tuples(drawn[0]) == tuples(drawn[1])
+
+
+def test_the_whole_draw_matches_plain_python(spark):
+    chance = random.Random(1)
+    rows = [(no, "w " * chance.randint(20, 60), "ab"[no % 2], str(no % 40)) for no in range(200)]
+    docs, budgets = documents(spark, rows), {"a": 75, "b": 25}
+    draw = F.xxhash64(F.lit(0), F.lit(0), "doc_id")
+    leaves, expected, last = defaultdict(list), [], []
+    lots = docs.withColumn("lot", F.xxhash64(F.lit(0), F.array("lang", "source")))
+    for row in lots.orderBy(draw).collect():
+        leaves[row.lang, row.lot].append((row.doc_id, len(words_of(row.text))))
+    for (lang, lot), members in leaves.items():
+        lacking = budgets[lang]
+        while members[0][1] < lacking:
+            expected.append(members[0][0])
+            lacking -= members.pop(0)[1]
+        last.append((lang, members[0][1], lot, lacking, members[0][0]))
+    owed = 0
+    for _, size, _, lacking, doc_id in sorted(last, reverse=True):
+        owed += lacking
+        if 2 * owed >= size:
+            expected.append(doc_id)
+            owed -= size
+    mixed = mix(docs, Recipe({"lang": {"a": 3}, "source": {}}, n_tokens=2_000))
+    assert [doc_id for (doc_id,) in tuples(mixed, "doc_id")] == sorted(expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix(documents(spark, []), Recipe({"source": {}})).collect() == []
 
