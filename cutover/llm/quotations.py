@@ -4,6 +4,7 @@ Everything is DataFrame operations. Linking moves only hashes, and no step gathe
 task, so a thread may be a whole mailing list.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +17,28 @@ from cutover.llm.expressions import BLANKS, row_key, text_or_empty
 from cutover.storage.scratch import as_table, materialize_pass
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+CHAT_MARKERS = ("<|im_start|>", "<|im_end|>", "<|endoftext|>")
 UNKNOWN_ROLE = "unknown"
 
 _MARKERS = r"^[ \t>]*"
 # The line with which mail programs announce a quotation, in English, French, German and Spanish.
 _ATTRIBUTION = r"(?i)(wrote|writes|a écrit|schrieb[^:]{0,200}|escribió)\h?:\s*$"
+# How such a line begins, with its date, where it is so long that it gets wrapped.
+_ATTRIBUTION_START = r"^(On|Le|Am|El) .*\d{1,2}[:/.]\d\d"
+# The line break before a fence, which opens or closes a block of code.
+_BEFORE_FENCE = r"\n(?= {0,3}(?:`{3,}+[^`\n]*+|~{3,}+[^~\n]*+)(?:\n|\z))"
 
 
 def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
     """Each of ``(conv_id, turn, role, text)`` without its quotations, placed in a dialogue.
 
-    A line is quoted as deeply as it starts with ``>``. Lines and paragraphs are compared by their
-    lower-cased letters and digits, if those are at least ``min_chars``, so wrapping and
-    punctuation do not matter. A passage's original is the first message of the thread that has it
-    unquoted. A message replies to the earlier one that it quotes least deeply; of several, to the
-    one it quotes most, then to the latest. Failing that it replies to the message before it.
+    A line is quoted as deeply as it starts with ``>``, unless it stands between two code fences.
+
+    Lines and paragraphs are compared by their lower-cased letters and digits, if those are at least
+    ``min_chars``, so wrapping and punctuation do not matter. A passage's original is the first
+    message of the thread that has it unquoted. A message replies to the earlier one that it quotes
+    least deeply; of several, to the one it quotes most, then to the latest. Failing that it replies
+    to the message before it.
 
     The first reply to a message continues that message's dialogue, and each later reply starts a
     new one. The result adds ``parent_turn``, ``quotes_parent``, ``n_quoted_lines``, the
@@ -48,40 +56,55 @@ def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
         row_key("conv_id", "turn", "role", "text").alias("key"),
         _lines(text_or_empty()).alias("lines"),
     )
+    digested = {
+        "text": let(F.col("lines"), _own_text),
+        "n_quoted_lines": F.size(F.filter("lines", lambda line: line["depth"] > 0)),
+        "passages": let(F.col("lines"), lambda lines: _passages(lines, min_chars)),
+    }
+    parsed = as_table(parsed.withColumns(digested).drop("lines"), "messages")
     hashed = parsed.select(
         F.struct("conv_id").alias("thread"),
         F.struct(F.isnull("turn").alias("undated"), "turn", "key").alias("message"),
-        let(F.col("lines"), lambda lines: _passages(lines, min_chars)).alias("passages"),
+        "passages",
     )
-    replies = as_table(_parents(as_table(hashed, "passages")), "replies")
+    replies = as_table(_parents(hashed), "replies")
     placed = replies.select(
         "message.key", F.col("parent.turn").alias("parent_turn"), "quotes_parent"
     ).join(_dialogue_places(replies), "key")
-    bodies = parsed.withColumns(
-        {
-            "text": let(F.col("lines"), _own_text),
-            "n_quoted_lines": F.size(F.filter("lines", lambda line: line["depth"] > 0)),
-        }
-    )
-    return bodies.drop("lines").dropDuplicates(["key"]).join(placed, "key").drop("key")
+    return parsed.drop("passages").dropDuplicates(["key"]).join(placed, "key").drop("key")
 
 
 def format_dialogues(
-    linked: DataFrame, max_messages: int = 256, template: str = CHAT_TEMPLATE
+    linked: DataFrame,
+    max_messages: int = 256,
+    template: str = CHAT_TEMPLATE,
+    markers: Sequence[str] = CHAT_MARKERS,
 ) -> DataFrame:
     """One row per dialogue of ``link_replies``, with its ``turns`` and its ``text`` in reply order.
 
     A dialogue of more than ``max_messages`` goes on in further rows, numbered by ``part``.
-    ``template`` takes a role and a text; a null role is ``UNKNOWN_ROLE``. ``follows_turn`` is the
-    turn to which the row's first message replies, and ``n_quoting`` counts the messages that were
-    linked by a quotation.
+    ``template`` takes a role and a text. Any of its ``markers`` inside those gets a space after its
+    first character, so that no message can open a turn. ``follows_turn`` is the turn to which the
+    row's first message replies. ``n_quoting`` counts the messages that were linked by a quotation,
+    and ``n_unmatched`` those that lost quoted lines of which none has an original.
+
+    A null role is ``UNKNOWN_ROLE``, and an empty text gives an empty turn. Texts are never cut.
+    ``link_replies`` has settled repeats and ties. Other columns are ignored; no rows give no rows.
     """
-    rendered = F.format_string(template, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "text")
+
+    def defused(text: Column) -> Column:
+        for marker in markers:
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+        return text
+
+    role = F.translate(F.coalesce("role", F.lit(UNKNOWN_ROLE)), "\r\n", "  ")
+    rendered = F.format_string(template, defused(role), defused(F.col("text")))
     message = F.struct("reply_no", "turn", "parent_turn", rendered.alias("text"))
     part = F.expr(f"reply_no DIV {max_messages:d}").alias("part")
     gathered = linked.groupBy("conv_id", "dialogue_id", part).agg(
         F.sort_array(F.collect_list(message)).alias("messages"),
         F.count_if("quotes_parent").alias("n_quoting"),
+        F.count_if(~F.col("quotes_parent") & (F.col("n_quoted_lines") > 0)).alias("n_unmatched"),
     )
     return gathered.withColumns(
         {
@@ -103,18 +126,34 @@ def _lines(text: Column) -> Column:
 
         return let(F.regexp_extract(line, _MARKERS, 0), split)
 
-    return F.transform(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), parse)
+    def as_code(line: Column) -> Column:
+        return F.struct(F.lit(0).alias("depth"), line.alias("body"))
+
+    def of_stretches(stretches: Column) -> Column:
+        def lines(stretch: Column, at: Column) -> Column:
+            is_code, own = (at % 2 == 1) & (at < F.size(stretches) - 1), F.split(stretch, "\n")
+            return F.when(is_code, F.transform(own, as_code)).otherwise(F.transform(own, parse))
+
+        return F.flatten(F.transform(stretches, lines))
+
+    # An empty first line lets a fence at the very start be found like any other.
+    text = F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n")))
+    return let(F.split(text, _BEFORE_FENCE), of_stretches)
 
 
 def _own_text(lines: Column) -> Column:
     """The unquoted lines, except for those that announce a quotation."""
 
-    def is_own(line: Column, at: Column) -> Column:
+    def announces(at: Column) -> Column:
         below = F.get(lines, at + 1)
         is_gap = (below["depth"] == 0) & (F.trim(below["body"]) == "")
         following = F.when(is_gap, F.get(lines, at + 2)).otherwise(below)
-        announces = F.when(following["depth"] > 0, line["body"].rlike(_ATTRIBUTION))
-        return (line["depth"] == 0) & ~announces.otherwise(False)
+        attributes = (lines[at]["depth"] == 0) & lines[at]["body"].rlike(_ATTRIBUTION)
+        return F.when(following["depth"] > 0, attributes).otherwise(False)
+
+    def is_own(line: Column, at: Column) -> Column:
+        opens = [own["body"].rlike(_ATTRIBUTION_START) for own in (line, F.get(lines, at + 1))]
+        return (line["depth"] == 0) & ~announces(at) & ~(announces(at + 1) & opens[0] & ~opens[1])
 
     return F.btrim(F.array_join(F.filter(lines, is_own)["body"], "\n"), F.lit(BLANKS))
 
