@@ -55,7 +55,7 @@ CLASSES = (
     CharacterClass("entropy_upper", ascii_uppercase + digits, 20, 3.4, ("[0-9]", "[G-Z]")),
     CharacterClass("entropy_lower", ascii_lowercase + digits, 24, 3.6, ("[0-9]", "[g-z]")),
     CharacterClass(
-        "entropy_base64", ascii_letters + digits + "+/_-", 24, 3.95, ("[0-9]", "[a-z]", "[A-Z]")
+        "entropy_base64", ascii_letters + digits + "+/_-", 22, 3.87, ("[0-9]", "[a-z]", "[A-Z]")
     ),
 )
 # Strings that look random and are harmless: UUIDs, integrity digests, placeholders, alphabets,
@@ -63,6 +63,7 @@ CLASSES = (
 ALLOWED = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(1|256|384|512)-",
+    r"^.*EXAMPLEKEY$",
     r"(?i)example|placeholder|changeme|dummy|redacted",
     r"(?i)abcdefghij|0123456789",
     r"^[a-z]*+([A-Z][a-z]{2,}+[0-9_]*+){3,30}$",
@@ -84,8 +85,9 @@ def scan_secrets(
     Positions count code points, and ends are exclusive. Each form contributes its leftmost,
     non-overlapping matches. Each class contributes its runs of high entropy, with the ``bits`` of
     their best window. Runs are sought in *candidates*, the longest stretches of characters of any
-    class. A candidate in which a pattern of ``allowed`` is found is passed over; matches of forms
-    are never suppressed. Spans may overlap. They are ordered by start, then by kind as listed.
+    class. A part of one between slashes is passed over if a pattern of ``allowed`` is found in it,
+    and the whole candidate if a pattern that begins with ``^`` is. Matches of forms are never
+    suppressed. Spans may overlap. They are ordered by start, then by kind as listed.
 
     Null and empty texts have no secrets. Texts are scanned whole, however long. Rows are
     independent, so repeated rows stay and no rows give no rows. All columns pass through, but for
@@ -182,10 +184,24 @@ def _entropy_spans(
 
     alphabet = "".join(own.alphabet for own in classes)
     candidates = _matches(text, _runs_of(alphabet, min(own.window for own in classes)))
-    if allowed:
-        harmless = "|".join(f"(?:{pattern})" for pattern in allowed)
-        candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(harmless))
-    return F.flatten(F.transform(candidates, of_candidate))
+    return F.flatten(F.transform(_without_allowed(candidates, allowed), of_candidate))
+
+
+def _without_allowed(candidates: Column, allowed: Sequence[str]) -> Column:
+    """Harmless parts become blanks, so that the others stay in their places."""
+
+    def fits(value: Column, patterns: Sequence[str]) -> Column:
+        return value.rlike("|".join(f"(?:{pattern})" for pattern in patterns) or "(?!)")
+
+    def blanked(part: Column) -> Column:
+        return F.when(fits(part, allowed), F.repeat(F.lit(" "), F.length(part))).otherwise(part)
+
+    def in_parts(candidate: Column) -> Column:
+        parts = F.transform(F.split(candidate["value"], "/"), blanked)
+        return candidate.withField("value", F.array_join(parts, "/"))
+
+    anchored = [pattern for pattern in allowed if pattern.startswith("^")]
+    return F.transform(F.filter(candidates, lambda own: ~fits(own["value"], anchored)), in_parts)
 
 
 def _runs_of(alphabet: str, min_chars: int) -> str:

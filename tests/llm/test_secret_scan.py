@@ -100,6 +100,39 @@ def test_the_allow_list_suppresses_only_entropy_findings(spark):
     assert list(map(bool, spans_of(spark, texts, allowed=[f"^{key}$"]))) == [True] * 3 + [False]
 
 
+def test_a_short_key_is_found_also_behind_an_allowed_path(spark):
+    key = "q7Zp2LmX9vKc4RtY8wBn3H"
+    found = spans_of(spark, [key, f"h.io/examples/hook/{key}", f"sha256-aa/{key}"])
+    assert found == [[("entropy_base64", 0, 22)], [("entropy_base64", 13, 41)], []]
+
+
+def test_entropy_spans_match_plain_python(spark):
+    def by_hand(text: str) -> list[tuple]:
+        text = re.sub(r"[\w+-]*dummy[\w+-]*", lambda part: " " * len(part[0]), text, flags=re.A)
+        spans = [
+            (own.kind, *run.span())
+            for own in CLASSES
+            for run in re.finditer(f"[{re.escape(own.alphabet)}]+", text)
+            if all(re.search(pattern, run[0]) for pattern in own.needs)
+            and any(
+                entropy(run[0][at : at + own.window]) >= own.min_bits
+                for at in range(len(run[0]) - own.window + 1)
+            )
+        ]
+        return sorted(spans, key=lambda span: span[1])
+
+    def piece() -> str:
+        alphabet = chance.choice(CLASSES).alphabet[:: chance.choice([1, 1, 3, 9])]
+        joint = chance.choice([" ", " é", "/", "/dummy/", "dummy", ""])
+        return "".join(chance.choices(alphabet, k=chance.randrange(45))) + joint
+
+    chance = random.Random(4)
+    texts = ["".join(piece() for _ in range(8)) for _ in range(150)]
+    expected = list(map(by_hand, texts))
+    assert len({kind for spans in expected for kind, _, _ in spans}) == len(CLASSES)
+    assert spans_of(spark, texts, forms=(), allowed=["dummy"]) == expected
+
+
 def test_rows_and_columns_pass_through(spark):
     docs = documents(spark, [(None, None), (1, ""), (1, "")])
     assert scan_secrets(docs).columns == docs.columns
