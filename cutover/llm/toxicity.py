@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +31,16 @@ from cutover.storage.scratch import as_table
 
 ship_with_tasks(__name__)
 
-# A word is looked up as a whole (by at most its first 64 characters), then by ever shorter stems.
+# A word is looked up as a whole (beyond 64 characters, by its hash), then by ever shorter stems.
 STEM_LENGTHS = (64, 8, 7, 6, 5, 4)
 
 _PUNCTUATION = punctuation + "¡«»¿–—‘’“”„…"
 # A term's score in new text, and in a clean and a toxic text that it was counted from.
 _SCORES = ("score", "without_clean", "without_toxic")
 _SEGMENTS = "array<struct<start: bigint, end: bigint, score: double>>"
-# Calibration works on histograms of this resolution, whose size the cap bounds.
-_BIN, _CAP = 0.05, 500.0
+# Calibration works on histograms. Their bins are this wide and double in width with each doubling
+# of the value beyond the range, so that even scores of a billion take only 120,000 of them.
+_BIN, _FINE_RANGE = 0.05, 500.0
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ class Settings:
 
     Of more than ``max_examples`` labels, a hash of the id picks about that many to learn from.
     ``prior`` is the number of imagined documents, toxic at the corpus's rate, added for each term.
-    A term counts if its log-likelihood ratio statistic reaches ``min_statistic``, and the model
-    holds the ``max_terms`` strongest. Every word costs ``toll``, so a passage ends where the
-    evidence thins out. It is significant if clean text has one as strong with at most
-    probability ``max_p_value``.
+    A term counts if its log-likelihood ratio statistic reaches ``min_statistic``. The model holds
+    all of those and goes to every task, so fitting fails if there are more than ``max_terms``.
+    Every word costs ``toll``, so a passage ends where the evidence thins out. It is significant if
+    clean text has one as strong with at most probability ``max_p_value``.
     """
 
     max_examples: int = 1_000_000
@@ -162,7 +164,7 @@ class _Stretch(NamedTuple):
 
 
 def _term_scores(examples: DataFrame, settings: Settings) -> pa.Table:
-    """``(stem, term)`` and the ``_SCORES`` of at most ``max_terms`` terms."""
+    """``(stem, term)`` and the ``_SCORES`` of every term that counts."""
     counted = examples.mapInArrow(_count_terms, "stem int, term string, toxic bigint, clean bigint")
     sums = [F.sum(label).alias(label) for label in ("toxic", "clean")]
     counts = as_table(counted.groupBy("stem", "term").agg(*sums), "term-counts")
@@ -185,22 +187,22 @@ def _term_scores(examples: DataFrame, settings: Settings) -> pa.Table:
 
     toxic, clean = F.col("toxic"), F.col("clean")
     scores = [log_odds(toxic, clean), log_odds(toxic, clean - 1), log_odds(toxic - 1, clean)]
-    return (
-        counts.withColumns(dict(zip(_SCORES, scores)))
-        .dropna(how="all", subset=_SCORES)
-        .orderBy(statistic(toxic, clean).desc(), "stem", "term")
-        .limit(settings.max_terms)
-        .select("stem", "term", *_SCORES)
-        .toArrow()
-    )
+    terms = counts.withColumns(dict(zip(_SCORES, scores))).dropna(how="all", subset=_SCORES)
+    if (n_terms := terms.count()) > settings.max_terms:
+        raise ValueError(f"{n_terms} terms count; raise max_terms or min_statistic")
+    return terms.select("stem", "term", *_SCORES).toArrow()
 
 
 def _stems(words: Words) -> Iterator[tuple[int, pa.Array]]:
     """For each length the stems of the distinct words; null where a word is too short."""
     terms = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
     n_chars = pc.utf8_length(terms)
-    for length in STEM_LENGTHS:
-        long_enough = pc.greater_equal(n_chars, 1 if length == STEM_LENGTHS[0] else length)
+    is_long = pc.greater(n_chars, STEM_LENGTHS[0])
+    hashes = [xxhash.xxh3_128_hexdigest(term.as_buffer()) for term in terms.filter(is_long)]
+    whole = pc.replace_with_mask(terms, is_long, pa.array(hashes, terms.type))
+    yield STEM_LENGTHS[0], pc.if_else(pc.greater(n_chars, 0), whole, None)
+    for length in STEM_LENGTHS[1:]:
+        long_enough = pc.greater_equal(n_chars, length)
         yield length, pc.if_else(long_enough, pc.utf8_slice_codeunits(terms, 0, length), None)
 
 
@@ -286,7 +288,8 @@ def _weighed(scanned: DataFrame, extremes: ExtremeValues, settings: Settings) ->
 
 def _histogram(rows: DataFrame, value: Column, *sums: Column) -> np.ndarray:
     """The bins of a non-negative value in ascending order, and each sum per bin, as rows."""
-    binned = rows.groupBy(F.ceil(F.least(value, F.lit(_CAP)) / _BIN) * _BIN).agg(*sums)
+    width = _BIN * F.pow(2, F.ceil(F.log2(F.greatest(value / _FINE_RANGE, F.lit(1.0)))))
+    binned = rows.groupBy(F.ceil(value / width) * width).agg(*sums)
     return np.array(sorted(binned.collect()), float).reshape(-1, 1 + len(sums)).T
 
 

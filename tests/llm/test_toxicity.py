@@ -1,5 +1,6 @@
 """Segment search against its definition, and the model on held-out texts."""
 
+import math
 import random
 from collections import Counter
 
@@ -72,6 +73,31 @@ def test_without_examples_of_both_kinds_all_texts_score_alike(spark, labels, exp
     assert [row.score for row in scored.collect()] == pytest.approx([expected] * 2)
 
 
+def test_log_odds_match_plain_python_and_no_term_is_left_out(spark):
+    # The two long words differ only in their last letter.
+    chance, words = random.Random(1), [*INSULTS, "x" * 70 + "a", "x" * 70 + "b", "a", "the"]
+    weights = [[1, 1, 1, 0, 30, 30, 30], [30, 9, 3, 30, 0, 30, 30]]
+    labels = [(no, int(no % 4 == 0)) for no in range(400)]
+    rows = [(no, " ".join([*chance.choices(words, weights[y], k=6), f"n{no}"])) for no, y in labels]
+    clean, toxic = counts = Counter(), Counter()
+    for (_, text), (_, label) in zip(rows, labels):
+        counts[label].update(set(text.split()))
+    share = toxic.total() / (toxic.total() + clean.total())
+    expected = []
+    for word, n in (clean + toxic).items():
+        parts = [(toxic[word], share), (clean[word], 1 - share)]
+        if 2 * sum(k * math.log(k / (n * usual)) for k, usual in parts if k) >= 15:
+            expected.append(math.log((toxic[word] / share + 1) / (clean[word] / (1 - share) + 1)))
+
+    examples = documents(spark, rows), frame(spark, LABELS, labels)
+    terms = tuples(ToxicityModel.fit(*examples).terms, "stem", "score")
+    found = [score for stem, score in terms if stem == 64 and score is not None]
+    assert len(found) >= 4
+    assert found == pytest.approx(sorted(expected))
+    with pytest.raises(ValueError, match="max_terms"):
+        ToxicityModel.fit(*examples, Settings(max_terms=len(terms) - 1))
+
+
 def test_only_about_so_many_labels_are_learned_from(spark):
     docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(2_000)])
     labels = docs.selectExpr("doc_id", "0 AS toxic")
