@@ -23,7 +23,6 @@ from cutover.llm.words import chunks
 
 ship_with_tasks(__name__)
 
-# When the open windows of a task could hold this many tokens, they are all closed.
 MAX_OPEN_TOKENS = 8 * 2**20
 REMEMBERED_WORDS = 1_200_000
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -122,6 +121,7 @@ def pack(
     size: int = 4096,
     end_id: int = 2,
     fill_gaps: bool = True,
+    max_open_tokens: int = MAX_OPEN_TOKENS,
 ) -> DataFrame:
     """One row per piece: ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``.
 
@@ -130,13 +130,15 @@ def pack(
     without gaps from ``offset`` 0 and have at most ``size`` ids; sequence ids are unique but not
     consecutive. A document is cut where it exceeds ``size``. With ``fill_gaps``, some of those in
     the windows still open at the end of a partition are cut too, so that all but one are full.
-    The tokenizer is any file that ``vocabularies.load`` reads; it adds no special tokens.
+    A task does the same whenever its open windows could hold ``max_open_tokens``, which bounds its
+    memory and loses no id. The tokenizer is any file that ``vocabularies.load`` reads; it adds no
+    special tokens.
 
     A null or empty text is ``end_id`` alone. Each row is packed, also repeated rows and those
     without id. Other columns are ignored, and no rows give no rows.
     """
-    schema = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
-    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, _piece_rows, schema)
+    ddl = ", ".join(f"{name} bigint" for name in _NUMBERS) + ", ids binary"
+    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, max_open_tokens, _piece_rows, ddl)
 
 
 def pack_sequences(
@@ -146,6 +148,7 @@ def pack_sequences(
     end_id: int = 2,
     fill_gaps: bool = True,
     pad_id: int = 0,
+    max_open_tokens: int = MAX_OPEN_TOKENS,
 ) -> DataFrame:
     """``pack`` as a trainer reads it: one row ``(sequence_id, n_tokens, input_ids, pieces)`` each.
 
@@ -157,7 +160,7 @@ def pack_sequences(
     lists = f"input_ids array<int>, pieces array<struct<{place}>>"
     schema = f"sequence_id bigint, n_tokens bigint, {lists}"
     as_rows = partial(_sequence_rows, size=size, pad_id=pad_id)
-    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, as_rows, schema)
+    return _packed(docs, tokenizer_file, size, end_id, fill_gaps, max_open_tokens, as_rows, schema)
 
 
 def _packed(
@@ -166,6 +169,7 @@ def _packed(
     size: int,
     end_id: int,
     fill_gaps: bool,
+    max_open_tokens: int,
     as_rows: Callable[[Iterable[tuple[list[Piece], int]]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
@@ -179,7 +183,7 @@ def _packed(
             sequence_ids, full = sequence_ids or count(chunk["partition"][0].as_py() << 32), []
             for document in _tokenised(chunk, vocabulary, end_id):
                 full += packer.add(document)
-                if packer.n_open * size >= MAX_OPEN_TOKENS:
+                if packer.n_open * size >= max_open_tokens:
                     full += packer.close(fill_gaps)
             if full:
                 yield as_rows(zip(full, sequence_ids))

@@ -137,3 +137,14 @@ def test_the_query_wastes_less_than_one_sequence_and_shuffles_nothing(spark, fol
     assert 4 * sum(fills(pieces)) == sum(map(len, expected.values()))
     assert sum(4096 - fill for fill in fills(pieces)) < 4096
     assert "Exchange" not in plan_of(packed)
+
+
+def test_a_bound_on_open_windows_costs_padding_but_no_id(spark, encode):
+    texts = [prose(seed, 10 + seed % 30) for seed in range(300)]
+    docs = documents(spark, enumerate(texts))
+    tight, roomy = (
+        fills(pack(docs, size=128, fill_gaps=False, max_open_tokens=bound).collect())
+        for bound in (256, 2**20)
+    )
+    assert sum(tight) == sum(roomy) == sum(len(encode(text)) // 4 for text in texts)
+    assert len(tight) > len(roomy)
