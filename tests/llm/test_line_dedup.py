@@ -1,5 +1,7 @@
 """Line deduplication, in one go and delivery by delivery."""
 
+import random
+
 import pytest
 
 from cutover.llm import queries
@@ -43,6 +45,18 @@ def test_lines_stay_only_in_the_first_document_that_has_them(spark):
     assert tuples(cleaned, *RESULT) == in_order((case[0], *case[2:]) for case in cases)
 
 
+def test_random_documents_match_plain_python(spark):
+    chance, bits = random.Random(0), ["Some line", "SOME LINE", "é", "É", " ", "\t", "\r", "!"]
+    lines = ["".join(chance.choices(bits, k=chance.randrange(5))) for _ in range(900)]
+    rows = [(no, "\n".join(chance.choices(lines, k=chance.randrange(9)))) for no in range(200)]
+    owners, expected = {}, []
+    for doc_id, text in rows:
+        keyed = [(line, line.encode().strip().lower().decode()) for line in text.split("\n")]
+        own = [ln for ln, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id]
+        expected.append((doc_id, "\n".join(own), len(keyed), len(keyed) - len(own)))
+    assert tuples(dedup_lines(documents(spark, rows[::-1])), *RESULT) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
