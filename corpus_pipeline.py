@@ -13,28 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.llm import recipes
+from cutover.llm.expressions import word_count
 from cutover.llm.jaccard import drop_near_duplicates
 from cutover.llm.line_dedup import dedup_lines
 from cutover.llm.mixing import mix
 from cutover.llm.packing import pack
-from cutover.llm.quality import drop_rejected
+from cutover.llm.quality import QualityRules, drop_rejected
 from cutover.llm.tables import DOCUMENTS, read
 from cutover.session import build_session, tuned
-from cutover.storage.scratch import as_table
+from cutover.storage import files
+from cutover.storage.outputs import Output
+from cutover.storage.scratch import new_folder
+
+# A document that has less than this share of its characters to itself is a copy of earlier ones.
+MIN_OWN_SHARE = 0.2
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive, or outside their fertility bands.
 
     Null and empty texts are too short. A text without language is held against its script. Ids
-    play no part, so repeated rows stay or go together.
+    play no part, so repeated rows stay or go together. A measure right at a band's edge is inside.
     """
     tuned(spark)
     return drop_rejected(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has. Every document stays, even if emptied.
+    """Remove the lines that an earlier document has, and the documents that this leaves as stubs.
+
+    A stub has lost lines, and keeps less than ``MIN_OWN_SHARE`` or too few words for the quality
+    rules. It is what remains of a copy, and the next stage could no longer tell.
 
     Null and empty texts stay as they are. Rows with the same id are one document, and those
     without id come last. ``n_chars`` becomes the length of what is left.
@@ -46,7 +55,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         .withField("text", F.col("text"))
         .withField("n_chars", F.length("text").cast("bigint"))
     )
-    return cleaned.select(document.alias("document")).select("document.*")
+    is_remnant = F.length("text") < MIN_OWN_SHARE * F.length("document.text")
+    is_stub = (F.col("n_dropped") > 0) & (is_remnant | (word_count() < QualityRules.min_words))
+    return cleaned.where(~is_stub).select(document.alias("document")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +73,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the words to the standard weights, repeating no document.
 
-    A null language or source is a leaf like any other. Null and empty texts cost nothing. Rows of
-    a leaf with the same id, or with none, are drawn together.
+    A null language or source is a leaf like any other. Null and empty texts cost nothing, but go
+    if their leaf has no words at all. Rows of a leaf with the same id, or with none, are drawn
+    together.
     """
     tuned(spark)
     domain, document = recipes.domain().alias("domain"), F.struct("*").alias("document")
@@ -89,11 +101,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder and return the packed pieces."""
-    rows = read(spark, sf_dir, DOCUMENTS)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder and return the packed pieces.
+
+    Given the ``work_dir`` of a stopped run on the same documents, it goes on where that one was.
+    """
+    work = Output(spark, work_dir or new_folder(spark, "pipeline"))
+    rows, is_done = read(spark, sf_dir, DOCUMENTS), True
     for name, stage in STAGES:
-        rows = as_table(stage(spark, rows, sf_dir), name)
+        is_done = is_done and files.exists(spark, work.path(f"{name}/_SUCCESS"))
+        rows = work.read(name) if is_done else work.write(name, stage(spark, rows, sf_dir))
     return rows
 
 
@@ -101,5 +118,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("data", help="folder with documents.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("--work", help="shared folder for the stages, from which a rerun resumes")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    run(build_session(), arguments.data, arguments.work).write.parquet(arguments.output)
