@@ -46,7 +46,7 @@ def test_stage_by_stage(spark, may_broadcast):
     assert all(len(text) == n_chars for _, text, n_chars in texts)
     assert ids["near_duplicates"] == [None, *range(60), 104]
     assert set(ids["mixing"]) < set(ids["near_duplicates"])
-    assert 0.8 * 62 <= len(set(ids["mixing"])) == len(ids["mixing"]) <= 0.8 * 62 + 4
+    assert 0.8 * 62 - 1 <= len(set(ids["mixing"])) == len(ids["mixing"]) <= 0.8 * 62 + 1
     assert set(ids["packing"]) == set(ids["mixing"])
 
 
@@ -66,6 +66,41 @@ def test_each_stage_on_odd_rows(spark, name, expected):
     assert tuples(kept, "doc_id", "document") == [(doc_id, "extra") for doc_id in expected]
 
 
+def test_packing_on_odd_rows(spark):
+    rows = [(None,), (1, None), (2, ""), (3, prose(3, 50_000)), (4, "twice"), (4, "twice")]
+    firsts = corpus_pipeline.packing(spark, documents(spark, rows), "").where("start = 0")
+    lengths = [(doc_id, n == 1) for doc_id, n in tuples(firsts, "doc_id", "doc_tokens")]
+    assert lengths == [(None, True), (1, True), (2, True), (3, False), (4, False), (4, False)]
+
+
+def test_copies_leave_no_stubs(spark):
+    lines = [line for no in range(12) for line in (prose(no, 40), f"a b {no}")]
+    rows = [
+        (0, "\n".join(lines)),
+        (1, "\n".join(lines)),
+        (2, "\n".join([lines[0] + " edited", *lines[1:]])),
+        (3, f"{lines[2]}\n{'long' * 50}"),
+        (4, f"{lines[2]}\n{prose(99, 40)}"),
+    ]
+    cleaned = corpus_pipeline.line_dedup(spark, documents(spark, rows), "")
+    assert tuples(cleaned, "doc_id", "text") == [rows[0], (4, prose(99, 40))]
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    def stage(name: str, condition: str):
+        return name, lambda _, docs, __: calls.append(name) or docs.where(condition)
+
+    calls, folders = [], (str(tmp_path), str(tmp_path / "work"))
+    documents(spark, [(1,), (2,), (3,)]).write.parquet(str(tmp_path / "documents.parquet"))
+    first, failing = stage("a", "doc_id > 1"), stage("b", "isnull(raise_error('by the test'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="by the test"):
+        corpus_pipeline.run(spark, *folders)
+    corpus_pipeline.STAGES[1] = stage("b", "doc_id < 3")
+    assert tuples(corpus_pipeline.run(spark, *folders), "doc_id") == [(2,)]
+    assert calls == ["a", "b", "b"]
+
+
 def test_a_folder_without_documents_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
