@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cutover.llm import identifiers, recipes
 from cutover.llm.embeddings import near_duplicate_vectors
 from cutover.llm.expressions import text_or_empty, word_count
-from cutover.llm.hard_negatives import mine_hard_negatives
 from cutover.llm.importance import Resampling, rank_by_importance
 from cutover.llm.jaccard import jaccard_join
 from cutover.llm.line_dedup import dedup_lines
@@ -17,7 +16,7 @@ from cutover.llm.packing import pack
 from cutover.llm.quality import assess
 from cutover.llm.sanitisation import sanitise
 from cutover.llm.secret_scan import FORMS, scan_secrets
-from cutover.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELLED_EMBEDDINGS, LABELS, read
+from cutover.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, read
 from cutover.llm.toxicity import ToxicityModel
 
 
@@ -92,15 +91,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positives and hard negatives for every hundredth vector; every seventh label is moved on."""
-    vec_id, label = F.col("vec_id"), F.col("label")
-    vectors = read(spark, data_dir, LABELLED_EMBEDDINGS).withColumn(
-        "label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    )
-    return mine_hard_negatives(vectors, vectors.where(vec_id % 100 == 0))
-
-
 def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles the benchmark, and the ranks of the tenth that is drawn."""
     docs, target = read(spark, data_dir, DOCUMENTS), read(spark, data_dir, BENCHMARK)

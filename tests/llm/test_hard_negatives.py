@@ -6,11 +6,11 @@ import random
 import numpy as np
 import pytest
 
-from cutover.llm import queries
 from cutover.llm.bit_codes import Coder
 from cutover.llm.hard_negatives import Block, Mining, Shortlist, mine_hard_negatives
-from tests.llm.corpus import frame, plan_of, run_statement
-from tests.support import assert_same_table, in_order, tuples
+from cutover.llm.tables import LABELLED_EMBEDDINGS, read
+from tests.llm.corpus import frame, plan_of
+from tests.support import in_order, tuples
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -24,11 +24,11 @@ def by_brute_force(rows: list[tuple], anchors: list[tuple], settings: Mining) ->
             and all(x is not None and abs(x) < 1e9 for x in vector)
         ]
 
-    triples = []
+    triples, candidates = [], usable(rows)
     for anchor_id, anchor, own_label in set(usable(anchors)):
         scored = [
             (sum(a * b for a, b in zip(anchor, vector)), vec_id, label == own_label)
-            for vec_id, vector, label in usable(rows)
+            for vec_id, vector, label in candidates
             if len(vector) == len(anchor)
         ]
         scored.sort(key=lambda row: (-row[0], row[1]))
@@ -98,7 +98,8 @@ def test_few_rows_survive_once_the_shortlist_is_full():
     assert shortlist.survivors(block.codes).mean() < 0.05
 
 
-def test_supplied_embeddings_match_the_statement(spark, folder_of):
-    data_dir = folder_of("sf0.1")
-    expected = run_statement("hard_negative_triples", data_dir)
-    assert_same_table(queries.hard_negative_triples(spark, data_dir), expected)
+def test_supplied_embeddings_match_brute_force(spark, folder_of):
+    vectors = read(spark, folder_of("sf0.001"), LABELLED_EMBEDDINGS)
+    anchors = vectors.where("vec_id % 100 = 0")
+    rows = (tuples(own, "vec_id", "embedding", "label") for own in (vectors, anchors))
+    assert tuples(mine_hard_negatives(vectors, anchors)) == by_brute_force(*rows, Mining()) != []
