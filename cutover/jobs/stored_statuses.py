@@ -17,14 +17,7 @@ from cutover.functions.statuses import done_change, is_done, report_status
 from cutover.jobs.plan_index import PlanChange, PlanIndex
 from cutover.plans import catalog as catalogs
 from cutover.plans import updates as log
-from cutover.plans.plan import (
-    OWNER,
-    TASK_PLACE,
-    Plan,
-    require_distinct_ids,
-    stamp_dependencies,
-    stamp_tasks,
-)
+from cutover.plans.plan import OWNER, Plan, require_distinct_ids, stamp_dependencies, stamp_tasks
 from cutover.plans.progress import Progress
 from cutover.plans.updates import POSITION
 from cutover.session import concurrently
@@ -77,7 +70,7 @@ class StoredStatuses:
         if self.table.has(label):
             return
         dormant = F.nvl2("stored", "stored.dormant", F.lit(True))
-        last = _beside_stored(updates, self.table).withColumn("dormant", dormant)
+        last = _beside_stored(updates, self.table, "dormant").withColumn("dormant", dormant)
         _quarantine(updates, last.where("dormant"), self.output.for_delivery(name))
         self.table.upsert(last.where(_is_later()).withColumnRenamed("reported", "status"), label)
 
@@ -126,14 +119,16 @@ class StoredReport:
         """``merge``, which returns all tasks that it wrote, each with its ``old_status``."""
         self._require_this_template()
         updates = UPDATES.conform(updates)
-        last = _beside_stored(updates, self.table)
+        last = _beside_stored(updates, self.table, *OWNER, "step", "reported")
         unknown = last.where(F.isnull("stored.step"))
-        touched, _ = concurrently(
+        news, _ = concurrently(
             self.plan.spark,
-            lambda: self._touched_by(last.where(_is_later())),
+            lambda: self._news(last.where(_is_later())),
             lambda: _quarantine(updates, unknown, self.output.for_delivery(name)),
         )
-        self.table.upsert(touched, name)
+        tasks = self.table.look_up(news, keep_missing=True)
+        touched = _updated(tasks.withColumn("planned", F.col("stored"))).drop("stored")
+        self.table.upsert(touched, name, news.count())
         return touched.where(F.isnotnull("step"))
 
     def merge_catalog(self, rows: DataFrame, name: str) -> DataFrame:
@@ -170,18 +165,17 @@ class StoredReport:
         contents = (self.table, rows), *self.index.contents(PlanChange.from_nothing(plan))
         commit_jointly(StoredTable.replace, self._label("plan"), *contents)
 
-    def _touched_by(self, winners: DataFrame) -> DataFrame:
-        """The new rows of the tasks with a later report, and of the dependents that they affect."""
+    def _news(self, winners: DataFrame) -> DataFrame:
+        """Per affected task, its new ``report`` and the ``change`` in its done prerequisites."""
         flipped = winners.select(
-            *(f"stored.{column}" for column in TASK_PLACE),
+            "id_task",
+            *(f"stored.{column}" for column in (*OWNER, "step")),
             done_change("stored.reported", "reported").alias("change"),
         ).where(F.col("change") != 0)
         dependents = self.plan.follow(flipped, self.index.with_neighbours)
         nudges = dependents.groupBy("id_task").agg(F.sum("change").alias("change"))
         reports = winners.select("id_task", F.struct(*_REPORT).alias("report"))
-        news = materialize(reports.join(nudges, "id_task", "full"))
-        tasks = self.table.look_up(news, keep_missing=True)
-        return materialize(_updated(tasks.withColumn("planned", F.col("stored"))).drop("stored"))
+        return materialize(reports.join(nudges, "id_task", "full"))
 
     def _revise(self, delivery: Plan, name: str, is_whole: bool) -> DataFrame:
         change, template = self.index.compare(delivery, is_whole), delivery.template
@@ -221,9 +215,11 @@ class StoredReport:
         return counting.groupBy("id_task").agg(F.sum("sign").alias("change"))
 
 
-def _beside_stored(updates: DataFrame, table: StoredTable) -> DataFrame:
-    """A delivery's last word on each id, with the row that the table has for it as ``stored``."""
-    return materialize(table.look_up(materialize(log.last_reports(updates)), keep_missing=True))
+def _beside_stored(updates: DataFrame, table: StoredTable, *columns: str) -> DataFrame:
+    """A delivery's last word on each id, with the ``stored`` position and other ``columns``."""
+    last = table.look_up(materialize(log.last_reports(updates)), keep_missing=True)
+    is_stored = F.isnotnull("stored.id_task")
+    return materialize(last.withColumn("stored", F.when(is_stored, _stored(*POSITION, *columns))))
 
 
 def _stored(*columns: str) -> Column:

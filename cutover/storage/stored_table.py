@@ -111,21 +111,28 @@ class StoredTable:
         if keep_missing or len(layers) > 1:
             found = union_all([found, rows]) if keep_missing else found
             key = [name if name in by else f"stored.{name}" for name in self.key]
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_layer")))
-            found = found.withColumn("_age", age).where(F.col("_age") == 1)
+            if not self.found_by:
+                # As the buckets are, so that writing these rows back takes no second shuffle.
+                found = found.repartition(self._n_buckets_for(n_rows), *by)
+            # Led by a hash, the window's sort compares numbers.
+            newest = F.max("_layer").over(Window.partitionBy(F.xxhash64(*key), *key))
+            found = found.withColumn("_newest", newest).where("_layer <=> _newest")
         return found.select(*rows.columns, "stored")
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, label, since=0)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Let ``rows`` take the place of all stored rows with the same key; null is a key too."""
+    def upsert(self, rows: DataFrame, label: str = "", n_rows: int | None = None) -> None:
+        """Let ``rows`` take the place of all stored rows with the same key; null is a key too.
+
+        They are counted first to size the buckets, unless the caller knows about how many they are.
+        """
         if folded := self._due_for_folding():
             layers = [self._load(commit.path) for commit in folded]
             self._commit(self._overlay([*layers, self._fitted(rows)]), label, folded[0].since)
         else:
-            self._commit(rows, label)
+            self._commit(rows, label, n_rows=n_rows)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files no new reader needs, for a retention job to expire."""
@@ -170,6 +177,9 @@ class StoredTable:
     def _found_by(self) -> list[str]:
         return list(self.found_by or self.key)
 
+    def _n_buckets_for(self, n_rows: int) -> int:
+        return min(self.n_buckets, math.ceil(n_rows / self.min_bucket_rows) or 1)
+
     def _bucket(self, n_buckets: int) -> Column:
         """This is also how a shuffle deals out keys, so a bucket of usual size is a single file."""
         return F.pmod(F.hash(*self._found_by()), F.lit(n_buckets))
@@ -178,20 +188,22 @@ class StoredTable:
         """Exactly the table's columns; those that ``rows`` lack are null."""
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> None:
-        """Rebalancing, unlike repartitioning, lets many tasks write the bucket of a hot key."""
+    def _commit(
+        self, rows: DataFrame, label: str, since: int | None = None, n_rows: int | None = None
+    ) -> None:
+        """Part of a key can be hot, and rebalancing then lets many tasks write its bucket."""
         attempts = files.matching(self.spark, self.folder, "[0-9]*-*-*")
         number = max((_parse(path).number for path in attempts), default=0) + 1
         rows, by, n_buckets = self._fitted(rows), self._found_by(), self.n_buckets
         if n_buckets > 1:
-            n_buckets = min(n_buckets, math.ceil(rows.count() / self.min_bucket_rows) or 1)
+            n_buckets = self._n_buckets_for(rows.count() if n_rows is None else n_rows)
         layout = f"{_SNAPSHOT if since == 0 else _CHANGES}.{n_buckets}.{since or ''}.{self.joint}"
         path = f"{self.folder}/{number:08d}-{layout.rstrip('.')}-{quote(label, safe='')}"
         if n_buckets == 1:
             rows.write.parquet(path)
         else:
-            placed = rows.hint("rebalance", n_buckets, *by)
-            placed = placed.withColumn(_BUCKET, self._bucket(n_buckets))
+            deal = partial(rows.hint, "rebalance") if self.found_by else rows.repartition
+            placed = deal(n_buckets, *by).withColumn(_BUCKET, self._bucket(n_buckets))
             placed.sortWithinPartitions(_BUCKET, *by).write.parquet(path, partitionBy=_BUCKET)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
