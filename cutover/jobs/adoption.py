@@ -59,6 +59,8 @@ def adopt_template(draft: Draft, updates: DataFrame, output: Output) -> DataFram
         }
         removed = changes.where(F.col("outcome") == REMOVED)
         archived = removed.select("template_id", "id_task", *_ARCHIVED)
+        if output.locations(_ARCHIVE_TABLE):
+            archived = archived.subtract(*output.read_together(_ARCHIVE_TABLE))
         output.write_together(tables, appended={_ARCHIVE_TABLE: archived})
 
     vertices, outcomes = output.read_together("vertices", _OUTCOMES_TABLE)

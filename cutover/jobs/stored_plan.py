@@ -1,11 +1,15 @@
 """Checking the inputs, storing the plan's graph, and adding to it later."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover.errors import InputError
 from cutover.functions.bloom import possible_matches
+from cutover.functions.constants import constant_rows
 from cutover.functions.joins import union_all
+from cutover.functions.sets import content_digest
 from cutover.plans import catalog as catalogs
 from cutover.plans import validation
 from cutover.plans.graph import VERTEX_KEY, Graph, plan_graph, progress_graph, source_product_graph
@@ -13,6 +17,7 @@ from cutover.plans.plan import OWNER, Plan, require_distinct_ids
 from cutover.plans.progress import Progress
 from cutover.plans.template import Template
 from cutover.session import concurrently
+from cutover.sources.schemas import CATALOG, UPDATES
 from cutover.storage.exports import read_graph
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
@@ -57,6 +62,17 @@ def load_plan(progress: Progress, output: Output) -> Graph:
     return output.after_checks(lambda: screen_inputs(progress, output), store)
 
 
+def load_plan_if_changed(plan: Plan, updates: DataFrame, output: Output) -> None:
+    """``load_plan``, unless the stored plan began with just these inputs, whatever it is now."""
+    inputs = (plan.catalog.select(*CATALOG.required), updates.select(*UPDATES.required))
+    digests = concurrently(output.spark, *(partial(content_digest, rows) for rows in inputs))
+    origin = "-".join(map(str, [plan.template.digest, *digests]))
+    loads = output.stored_table("loads", "origin string", ["origin"])
+    if loads.labels()[-1:] != [origin]:
+        load_plan(Progress(plan, updates), output)
+        loads.replace(constant_rows(output.spark, [(origin,)], origin="string"), origin)
+
+
 def stored_template(output: Output) -> Template | None:
     """The template of the stored plan; None if there is no plan, or just an exported graph."""
     if not output.locations(TEMPLATE_TABLE):

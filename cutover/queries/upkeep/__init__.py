@@ -52,8 +52,8 @@ def adopt_template(spark: SparkSession, data_dir: str, template_id: int | None =
     data = Workspace(spark, data_dir)
     output = data.output("adopt_template")
     draft = choose_draft(spread(data.table(TEMPLATE_FILES)), template_id, like=data.template)
-    if stored_plan.stored_template(output) is None:
-        stored_plan.load_plan(data.progress, output)
+    Plan(data.catalog, draft.template).require_distinct_ids()
+    stored_plan.load_plan_if_changed(data.plan, data.updates, output)
     if draft.template_id is None:
         return constant_rows(spark, [], **adoption.OUTCOME_COLUMNS)
     return adoption.adopt_template(draft, data.updates, output)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ class WatchedFolder:
         taken = output.stored_table("taken_files", "path string, size bigint", _FILE)
         new = list_folder(self.spark, self.folder, self.pattern).join(taken.read(), _FILE, "anti")
         new = materialize(in_file_order(new, "place"))
+        earlier = (int(label.removeprefix("files-")) for label in taken.labels())
+        numbers = count(max(earlier, default=-1) + 1)
         for first in range(0, new.count(), self.files_per_increment):
             some = new.where(F.col("place").between(first + 1, first + self.files_per_increment))
             rows = with_content(some).select(file_number("path"), "path", "content")
-            name = f"files-{len(taken.labels())}"
+            name = f"files-{next(numbers)}"
             merge(rows.toDF("batch_seq", "file_path", "file_bytes"), name)
             taken.upsert(some, name)

@@ -19,6 +19,7 @@ from cutover.queries import graphs, upkeep
 from cutover.sources.schemas import TEMPLATE
 from cutover.sources.step_fields import PLAN_FIELDS
 from cutover.storage.exports import read_graph, write_graph
+from cutover.workspace import OUTPUT_SETTING
 from tests import datasets
 from tests.support import assert_same_table, run_statement, stopping_at_step, tuples
 
@@ -193,6 +194,20 @@ def test_an_adoption_that_fails_or_stops_leaves_a_whole_plan(small, output):
     assert removed.count() == output.read_together("archived_tasks")[0].count() == 19
 
 
+def test_a_rerun_leaves_the_adopted_plan_until_the_tables_grow(spark, tmp_path, output, settings):
+    def run() -> list[tuple]:
+        adopted = upkeep.adopt_template(spark, datasets.write(tables, tmp_path))
+        return tuples(adopted, "id_task", "outcome")
+
+    settings({OUTPUT_SETTING: output.folder})
+    tables = {**datasets.small(), "template_files": [(1, "", DRAFT)]}
+    first, stored = run(), files_of(output)
+    assert (run(), files_of(output)) == (first, stored)
+    tables["product_catalog"].append(("500", "Late", None, "CRM"))
+    assert set(run()) - set(first) == {("500_5", "kept"), ("500_6", "removed"), ("500_8", "added")}
+    assert output.read("adopt_template/archived_tasks").count() == 16 + 1
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd", "small"])
 def test_the_default_adoption_matches_its_statement(spark, folder_of, tmp_path, dataset):
     def comparable(rows) -> list[tuple]:
