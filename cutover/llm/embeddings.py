@@ -2,8 +2,9 @@
 
 A unit vector ``x`` is stored as a scale times int8 codes, together with the length ``e`` of its
 rounding error. By the Cauchy-Schwarz inequality, the product of two such approximations is within
-``ex + ey + ex * ey`` of their cosine. Only the codes travel to all tiles. The full vectors follow
-to those tiles in which they may have a partner, to settle the pairs that the bound leaves open.
+``ex + ey + ex * ey`` of their cosine. The codes are stored once, in blocks, and each task lets the
+other blocks stream past its own. The full vectors go only to those tiles in which they may have a
+partner, to settle the pairs that the bound leaves open.
 """
 
 import math
@@ -14,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,9 @@ from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm.expressions import fingerprint, row_key
 from cutover.llm.links import TALLY_SCHEMA, Tally, collapse_copies, link_classes
-from cutover.storage.scratch import as_table
+from cutover.sources.listing import arrow_locator, reachable
+from cutover.storage import files
+from cutover.storage.scratch import as_table, new_folder
 
 ship_with_tasks(__name__)
 
@@ -37,6 +42,7 @@ _MAX_CODE = 127
 _SLACK = 1e-6
 _CELL = ("dim", "layout", "cell")
 _TILE = (*_CELL, "host_block", "visitor_block")
+_SUSPECTS = f"node binary, {', '.join(f'{name} bigint' for name in _TILE)}, is_host boolean"
 
 
 class Quantised(NamedTuple):
@@ -109,14 +115,14 @@ def near_duplicate_vectors(
     collapsed = collapse_copies(items, "embedding").withColumn("dim", F.size("embedding"))
     nodes = as_table(collapsed, "vectors")
 
-    def screen(tile: pa.Table) -> pa.Table:
-        return _screen(tile, threshold)
-
     def settle(tile: pa.Table) -> pa.Table:
         return _settle(tile, threshold, cells)
 
-    seats = _seats(nodes, cells)
-    suspects = seats.groupBy(*_TILE).applyInArrow(screen, seats.drop(*Quantised._fields).schema)
+    codes, folder = _blocked_codes(nodes, cells), new_folder(nodes.sparkSession, "code-blocks")
+    if reachable(nodes.sparkSession, folder):
+        suspects = _streamed_suspects(codes, threshold, files.qualified(nodes.sparkSession, folder))
+    else:
+        suspects = _shuffled_suspects(codes, threshold)
     in_full = suspects.join(nodes.select("node", "n_copies", "embedding"), "node")
     tallies = in_full.groupBy(*_TILE).applyInArrow(settle, TALLY_SCHEMA)
     return link_classes(items, nodes, tallies).select(
@@ -152,8 +158,8 @@ def possible_pairs(
                 yield row, near[possible], (estimates - margins >= threshold)[possible]
 
 
-def _seats(nodes: DataFrame, cells: Cells) -> DataFrame:
-    """The codes of each vector, once for every block of every cell that it lies in."""
+def _blocked_codes(nodes: DataFrame, cells: Cells) -> DataFrame:
+    """The codes of each vector once per layout, with its ``block`` of the cell's ``n_blocks``."""
     schema = "node binary, dim int, codes binary, scales double, errors double, cells array<bigint>"
     vectors = nodes.select("node", "dim", "embedding")
     codes = as_table(vectors.mapInArrow(partial(_quantise, cells), schema), "codes")
@@ -162,17 +168,66 @@ def _seats(nodes: DataFrame, cells: Cells) -> DataFrame:
     codes = codes.select("*", F.posexplode("cells").alias("layout", "cell")).drop("cells")
     rows_per_block = F.least(F.lit(block_rows), F.ceil(BLOCK_VALUES / F.col("dim")))
     n_blocks = codes.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_block).alias("n_blocks"))
-    block, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other")
-    return (
-        splittable_join(codes, broadcast_if_small(n_blocks), _CELL)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            *codes.columns,
-            F.least(block, other).alias("host_block"),
-            F.greatest(block, other).alias("visitor_block"),
-            (block <= other).alias("is_host"),
-        )
+    counted = splittable_join(codes, broadcast_if_small(n_blocks), _CELL)
+    return counted.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+
+
+def _streamed_suspects(codes: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """Screen all tiles with one shuffle of the codes, into a folder from which tasks read them."""
+    place = [*_CELL, "block"]
+    codes.repartition(*place).write.parquet(folder, partitionBy=place)
+    blocks = as_table(codes.select(*place, "n_blocks").distinct(), "blocks")
+    screening = partial(_screen_blocks, threshold=threshold, folder=folder)
+    return blocks.repartition(blocks.count() or 1).mapInArrow(screening, _SUSPECTS)
+
+
+def _shuffled_suspects(codes: DataFrame, threshold: float) -> DataFrame:
+    """Where tasks cannot open the shared folder, the codes are shuffled to every tile instead."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen(tile, threshold)
+
+    block, other = F.col("block"), F.col("other")
+    seats = codes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    seats = seats.select(
+        *("node", *Quantised._fields, *_CELL),
+        F.least(block, other).alias("host_block"),
+        F.greatest(block, other).alias("visitor_block"),
+        (block <= other).alias("is_host"),
     )
+    return seats.groupBy(*_TILE).applyInArrow(screen, seats.drop(*Quantised._fields).schema)
+
+
+def _screen_blocks(
+    batches: Iterable[pa.RecordBatch], threshold: float, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Each block hosts itself and the half of the others that follow it in a circle."""
+    file_system, root = arrow_locator()(folder)
+
+    def stored(cell: dict, block: int) -> list[pa.Table]:
+        path = "/".join([root, *(f"{name}={cell[name]}" for name in _CELL), f"block={block}"])
+        may_be_empty = block != cell["block"]
+        entries = file_system.get_file_info(FileSelector(path, allow_not_found=may_be_empty))
+        return [
+            pq.ParquetFile(entry.path, filesystem=file_system).read(["node", *Quantised._fields])
+            for entry in entries
+            if entry.base_name.startswith("part-")
+        ]
+
+    def seated(rows: pa.Table, tile: dict, is_host: bool) -> pa.Table:
+        for name in _TILE:
+            rows = rows.append_column(name, pa.repeat(tile[name], len(rows)))
+        return rows.append_column("is_host", pa.repeat(is_host, len(rows)))
+
+    for cell in (row for batch in batches for row in batch.to_pylist()):
+        own, n_blocks = cell["block"], cell["n_blocks"]
+        hosts = stored(cell, own)
+        for step in range((n_blocks + 1 + (2 * own < n_blocks)) // 2):
+            tile = {**cell, "host_block": own, "visitor_block": (own + step) % n_blocks}
+            visitors = stored(cell, tile["visitor_block"]) if step else []
+            seats = [seated(rows, tile, True) for rows in hosts]
+            seats += [seated(rows, tile, False) for rows in visitors]
+            yield from _screen(pa.concat_tables(seats), threshold).to_batches()
 
 
 def _quantise(cells: Cells, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cutover.llm import embeddings, queries
 from cutover.llm.embeddings import Cells, Quantised, near_duplicate_vectors, possible_pairs
+from cutover.sources.listing import SCHEMES_SETTING
 from tests.llm.corpus import classes_by_brute_force, frame, run_statement
 from tests.support import assert_same_table, in_order, tuples
 
@@ -41,8 +42,15 @@ def odd_rows() -> list[tuple]:
     return [*rows, rows[0], (None, vectors[1]), (rows[2][0], [5.0])]
 
 
-@pytest.mark.parametrize("block_rows", [embeddings.BLOCK_ROWS, 32])
-def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, block_rows):
+@pytest.mark.parametrize(
+    ("block_rows", "schemes"),
+    [(embeddings.BLOCK_ROWS, "file"), (32, "file"), (40, "file"), (32, "none")],
+    ids=["one block", "six blocks", "five blocks", "shuffled to the tiles"],
+)
+def test_links_and_components_are_those_of_all_pairs(
+    spark, monkeypatch, request, block_rows, schemes
+):
+    request.getfixturevalue("settings")({SCHEMES_SETTING: schemes})
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", block_rows)
     rows = odd_rows()
     found = tuples(near_duplicate_vectors(frame(spark, SCHEMA, rows)))
