@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.llm import recipes
-from cutover.llm.expressions import word_count
+from cutover.llm.expressions import WORD, word_count
 from cutover.llm.jaccard import drop_near_duplicates
 from cutover.llm.line_dedup import dedup_lines
 from cutover.llm.mixing import mix
@@ -40,24 +40,25 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has, and the documents that this leaves as stubs.
+    """Remove the lines that an earlier document has. Every document stays, even if emptied.
 
-    A stub has lost lines, and keeps less than ``MIN_OWN_SHARE`` or too few words for the quality
-    rules. It is what remains of a copy, and the next stage could no longer tell.
+    One that is left with less than ``MIN_OWN_SHARE``, or with too few words for the quality rules,
+    is the stub of a copy. It is emptied like an exact copy, so that the next stage removes both.
 
     Null and empty texts stay as they are. Rows with the same id are one document, and those
     without id come last. ``n_chars`` becomes the length of what is left.
     """
     tuned(spark)
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    is_remnant = F.length("text") < MIN_OWN_SHARE * F.length("document.text")
+    is_stub = (F.col("n_dropped") > 0) & (is_remnant | (word_count() < QualityRules.min_words))
+    cleaned = cleaned.withColumn("text", F.when(is_stub, "").otherwise(F.col("text")))
     document = (
         F.col("document")
         .withField("text", F.col("text"))
         .withField("n_chars", F.length("text").cast("bigint"))
     )
-    is_remnant = F.length("text") < MIN_OWN_SHARE * F.length("document.text")
-    is_stub = (F.col("n_dropped") > 0) & (is_remnant | (word_count() < QualityRules.min_words))
-    return cleaned.where(~is_stub).select(document.alias("document")).select("document.*")
+    return cleaned.select(document.alias("document")).select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,13 +74,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw four fifths of the words to the standard weights, repeating no document.
 
-    A null language or source is a leaf like any other. Null and empty texts cost nothing, but go
-    if their leaf has no words at all. Rows of a leaf with the same id, or with none, are drawn
-    together.
+    A null language or source is a leaf like any other. Null and blank texts are never drawn. Rows
+    of a leaf with the same id, or with none, are drawn together.
     """
     tuned(spark)
     domain, document = recipes.domain().alias("domain"), F.struct("*").alias("document")
-    placed = docs.select("doc_id", "text", domain, "lang", "source", document)
+    worded = docs.where(F.col("text").rlike(WORD))
+    placed = worded.select("doc_id", "text", domain, "lang", "source", document)
     return mix(placed, recipes.SINGLE_PASS).select("document.*")
 
 
