@@ -83,7 +83,9 @@ def test_copies_leave_no_stubs(spark):
         (4, f"{lines[2]}\n{prose(99, 40)}"),
     ]
     cleaned = corpus_pipeline.line_dedup(spark, documents(spark, rows), "")
-    assert tuples(cleaned, "doc_id", "text") == [rows[0], (4, prose(99, 40))]
+    emptied = [(no, "") for no in (1, 2, 3)]
+    assert tuples(cleaned, "doc_id", "text") == [rows[0], *emptied, (4, prose(99, 40))]
+    assert corpus_pipeline.mixing(spark, cleaned, "").where("text = ''").isEmpty()
 
 
 def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
