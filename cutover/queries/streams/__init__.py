@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cutover.plans.plan import Plan
+from cutover.session import concurrently
 from cutover.sources.schemas import CATALOG, STATUS_WORKBOOKS, UPDATES, InputSchema
 from cutover.storage.outputs import Output
 from cutover.streaming import catalog, statuses
@@ -19,16 +21,15 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_task_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The task report, in which tasks turn ready or fall back as updates arrive."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, UPDATES, data.output("stream_task_report"))
-    report = statuses.task_report(data.plan, *feed).result()
+    report = statuses.task_report(*_plan_and_log(data, data.output("stream_task_report"))).result()
     return report.select("id_task", "type_task", "worked_on", "related_to", "status")
 
 
 def stream_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's shares per task type, published anew after each increment."""
     data = Workspace(spark, data_dir)
-    feed = _replayed(data, UPDATES, data.output("stream_status_shares"))
-    return statuses.status_shares(data.plan, *feed).result()
+    inputs = _plan_and_log(data, data.output("stream_status_shares"))
+    return statuses.status_shares(*inputs).result()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,10 @@ def stream_catalog_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(data: Workspace, schema: InputSchema, output: Output) -> tuple[DataFrame, Output]:
     return replay(data.table(schema), schema, output.path("arrivals")), output
+
+
+def _plan_and_log(data: Workspace, output: Output) -> tuple[Plan, DataFrame, Output]:
+    plan, feed = concurrently(
+        data.spark, lambda: data.plan.materialized, lambda: _replayed(data, UPDATES, output)
+    )
+    return plan, *feed
