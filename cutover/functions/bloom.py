@@ -18,7 +18,7 @@ def possible_matches(
     """All of ``rows`` that agree with a row of ``keys`` in the columns ``on``, and a few others.
 
     A key sets five bits of one 64-bit word, and only the words in use are broadcast, so ``rows``
-    are never shuffled. With a million keys about one other row in 20,000 passes, and with ten
+    are never shuffled. With a million keys about one other row in 60,000 passes, and with ten
     million one in 130. The key columns must have the same types on both sides.
     """
     digest = F.xxhash64(*on)

@@ -11,6 +11,10 @@ from tests import datasets
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
