@@ -1,5 +1,6 @@
 """Any number of spreadsheet files as one table, decoded on the executors."""
 
+import marshal
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -18,9 +19,10 @@ from cutover.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 OK = "ok"
-# A task holds about this much of a sheet's rows, and as much again in the batch that it fills.
-HELD_BYTES = 8 * 2**20
-# What Python takes for a cell besides its characters.
+# A task holds at most this much of a sheet's rows, besides the batch that it fills.
+HELD_BYTES = 32 * 2**20
+_BATCH_BYTES = 8 * 2**20
+# What Python takes for a cell or a row besides its characters.
 _CELL_BYTES = 150
 
 
@@ -57,9 +59,13 @@ class Workbooks:
     records: DataFrame
 
     @classmethod
-    def decode(cls, files: DataFrame, layout: SheetLayout) -> "Workbooks":
-        """Decode a table of the layout's ``file_key``, ``file_path`` and ``file_bytes``."""
-        files = spread(files.select(layout.file_key, "file_path", "file_bytes"))
+    def decode(cls, files: DataFrame, layout: SheetLayout, is_spread: bool = False) -> "Workbooks":
+        """Decode a table of the layout's ``file_key``, ``file_path`` and ``file_bytes``.
+
+        The files are first dealt out to all cores, unless the table ``is_spread`` evenly already.
+        """
+        files = files.select(layout.file_key, "file_path", "file_bytes")
+        files = files if is_spread else spread(files)
         schema = from_arrow_schema(_record_schema(layout))
         return cls(layout, files.mapInArrow(partial(decode_batches, layout), schema))
 
@@ -88,7 +94,7 @@ class Workbooks:
 class _CheckedSheet:
     """A sheet that has been read to its end, so that any damage has shown before the first row.
 
-    A small sheet is kept from that reading, and a large one is read a second time.
+    Its rows are kept from that reading, packed. Beyond ``HELD_BYTES`` it is read a second time.
     """
 
     def __init__(self, content: bytes):
@@ -105,14 +111,15 @@ class _CheckedSheet:
                 self._last_places[row_no] = place
             highest = max(highest, row_no)
             if n_bytes <= HELD_BYTES:
-                self._kept.append((row_no, cells))
-                n_bytes += _bytes_of(cells)
+                self._kept.append(marshal.dumps((row_no, cells)))
+                n_bytes += len(self._kept[-1]) + _CELL_BYTES
         if n_bytes > HELD_BYTES:
             self._kept = None
 
     def body(self) -> Iterator[tuple[int, dict[int, str]]]:
         """The number and the cells of every row but the header."""
-        rows = read_first_sheet(self._content) if self._kept is None else self._kept
+        is_kept = self._kept is not None
+        rows = map(marshal.loads, self._kept) if is_kept else read_first_sheet(self._content)
         for place, (row_no, cells) in enumerate(rows):
             if row_no != 1 and self._last_places.get(row_no, place) == place:
                 yield row_no, cells
@@ -132,7 +139,7 @@ def decode_batches(
         for record, size in _decode_file(content.as_py(), layout):
             records.append(file + record)
             n_bytes += size + _CELL_BYTES
-            if n_bytes >= HELD_BYTES:
+            if n_bytes >= _BATCH_BYTES:
                 yield as_batch()
                 records, n_bytes = [], 0
     if records:

@@ -80,7 +80,7 @@ def read_workbooks(output: Output, name: str, columns: Sequence[str]) -> DataFra
     layout = SheetLayout(name, "file_no", tuple(columns), tuple(columns))
     scan = scan_folder(output.spark, output.path(name), "part-*.xlsx")
     written = scan.toDF("file_path", "file_bytes").withColumn("file_no", file_number("file_path"))
-    return Workbooks.decode(written, layout).rows().select(*columns)
+    return Workbooks.decode(written, layout, is_spread=True).rows().select(*columns)
 
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
