@@ -1,13 +1,14 @@
 """Mining training triples: an anchor, a row of its label, and a row that scores nearly as high.
 
-The search is exact. Rows are indexed once, as blocks of one-bit codes. A task holds one group of
-anchors and lets one slice of the blocks stream past them. Popcounts give each row an interval for
-its score, and only a row whose interval still reaches a wanted place is scored, in integers.
+The search is exact. Rows are indexed once, as blocks of one-bit codes in the shared folder. A task
+holds one group of anchors and lets the blocks stream past them from there, so only the anchors are
+shuffled. Popcounts give each row an interval for its score, and only a row whose interval still
+reaches a wanted place is scored, in integers.
 """
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +26,20 @@ from cutover.functions.workers import ship_with_tasks
 from cutover.llm.bit_codes import Coder, Codes
 from cutover.llm.expressions import fingerprint
 from cutover.session import concurrently
-from cutover.storage.scratch import as_table
+from cutover.sources.listing import arrow_locator, reachable
+from cutover.storage import files
+from cutover.storage.scratch import as_table, new_folder
 
 ship_with_tasks(__name__)
 
+# Beside screening a block for this many anchors, reading it takes next to no time.
+GROUP_ANCHORS = 256
+
 # Two vectors below this squared length have a score that fits 64 bits, with all its partial sums.
 _SCORE_LIMIT = 2**62
 # What a task holds for an anchor besides its vector, in components of eight bytes.
 _ANCHOR_OVERHEAD = 512
+_BLOCKS = "n_rows bigint, block binary"
 _FOUND = "anchor binary, place bigint, ids array<bigint>, scores array<bigint>"
 
 
@@ -40,7 +49,8 @@ class Mining:
 
     A component ``x`` counts as ``floor(scale * x)``. A negative scores from ``min_percent`` to
     ``max_percent`` of its positive; a row above that is more likely mislabelled than negative.
-    A task holds about ``anchor_bytes`` of anchors and sees about ``slice_rows`` rows at most.
+    A task holds about ``anchor_bytes`` of anchors at most. Where it cannot open the shared folder,
+    the index is shuffled to it, in slices of about ``slice_rows`` rows.
     """
 
     n_positives: int = 5
@@ -82,6 +92,26 @@ class Block(NamedTuple):
         return cls(ids, labels, vectors, Codes(*codes))
 
 
+class _Index(NamedTuple):
+    """The ``n_files`` Parquet files in a ``folder`` that hold the blocks of ``n_rows`` rows."""
+
+    folder: str
+    n_files: int
+    n_rows: int
+
+    def blocks(self, slice_no: int, n_slices: int) -> Iterator[bytes]:
+        """Inside a task: the blocks of one slice of the files, one at a time."""
+        file_system, root = arrow_locator()(self.folder)
+        entries = file_system.get_file_info(FileSelector(root))
+        paths = sorted(entry.path for entry in entries if entry.base_name.startswith("part-"))
+        if len(paths) != self.n_files:
+            raise OSError(f"found {len(paths)} of the {self.n_files} files of {self.folder}")
+        for path in paths[slice_no::n_slices]:
+            with pq.ParquetFile(path, filesystem=file_system, buffer_size=2**20) as file:
+                for batch in file.iter_batches(1, columns=["block"], use_threads=False):
+                    yield from batch["block"].to_pylist()
+
+
 class Shortlist:
     """One anchor's ``size`` best rows so far, within each of several ranges of scores."""
 
@@ -125,12 +155,10 @@ def mine_hard_negatives(
     0. Vectors of different lengths are not compared. Repeated anchors count once, whereas repeated
     rows each take a place. Other columns are ignored, and no rows or no anchors give no rows.
     """
-    indexing = partial(_index, n_codes=settings.n_codes)
-    blocks = _scaled(vectors, settings).mapInArrow(indexing, "n_rows bigint, block binary")
     asked = _scaled(anchors, settings).distinct()
     index, asked = concurrently(
         vectors.sparkSession,
-        partial(as_table, blocks, "bit-codes"),
+        partial(_write_index, vectors, settings),
         partial(as_table, asked.withColumn("anchor", fingerprint(*asked.columns)), "anchors"),
     )
 
@@ -171,6 +199,14 @@ def _scaled(rows: DataFrame, settings: Mining) -> DataFrame:
     return whole.dropna(subset=["id", "label"])
 
 
+def _write_index(vectors: DataFrame, settings: Mining) -> _Index:
+    spark, encoding = vectors.sparkSession, partial(_encode, n_codes=settings.n_codes)
+    folder = files.qualified(spark, new_folder(spark, "bit-codes"))
+    _scaled(vectors, settings).mapInArrow(encoding, _BLOCKS).write.parquet(folder)
+    n_rows = spark.read.schema(_BLOCKS).parquet(folder).agg(F.sum("n_rows")).first()[0]
+    return _Index(folder, len(files.matching(spark, folder, "part-*")), n_rows or 0)
+
+
 def _range_below(score: Column, settings: Mining) -> Column:
     """The least and the greatest whole score that a negative of this positive may have."""
     hundredth = score.cast("decimal(19, 0)") / 100
@@ -178,21 +214,15 @@ def _range_below(score: Column, settings: Mining) -> Column:
     return F.array(*ends).cast("array<bigint>")
 
 
-def _search(index: DataFrame, anchors: DataFrame, alike: bool, settings: Mining) -> DataFrame:
+def _search(index: _Index, anchors: DataFrame, alike: bool, settings: Mining) -> DataFrame:
     """``(anchor, place, id, score, rank)``: the best rows in the range at each place of ``ranges``.
 
     Groups and slices go by hashes, so a frequent label or vector burdens no task more than others.
-    The index is shuffled once per group of anchors, and an anchor once per slice.
+    An anchor is shuffled once per slice.
     """
-    spark, size = index.sparkSession, settings.n_positives if alike else settings.n_negatives
-    n_values, n_rows = concurrently(
-        spark,
-        lambda: anchors.agg(F.sum(F.size("vector") + _ANCHOR_OVERHEAD)).first()[0] or 1,
-        lambda: index.agg(F.sum("n_rows")).first()[0] or 1,
-    )
-    n_groups = math.ceil(8 * n_values / settings.anchor_bytes)
-    n_cores = spark.sparkContext.defaultParallelism
-    n_slices = math.ceil(max(n_rows / settings.slice_rows, n_cores / n_groups))
+    spark, size = anchors.sparkSession, settings.n_positives if alike else settings.n_negatives
+    is_streamed = reachable(spark, index.folder)
+    n_groups, n_slices = _portions(index, anchors, is_streamed, settings)
 
     def dealt(rows: DataFrame, by: str, own: tuple[str, int], every: tuple[str, int]) -> DataFrame:
         placed = rows.withColumn(own[0], F.pmod(F.xxhash64(by), F.lit(own[1])).cast("int"))
@@ -200,9 +230,15 @@ def _search(index: DataFrame, anchors: DataFrame, alike: bool, settings: Mining)
 
     groups, slices = ("group", n_groups), ("slice", n_slices)
     asked = anchors.select("anchor", "id", "label", "vector", "ranges")
+    seats = [dealt(asked, "anchor", groups, slices)]
     searching = partial(_search_slice, alike=alike, size=size, n_codes=settings.n_codes)
+    if is_streamed:
+        searching = partial(searching, stored_blocks=partial(index.blocks, n_slices=n_slices))
+    else:
+        blocks = spark.read.schema(_BLOCKS).parquet(index.folder)
+        seats.append(dealt(blocks, "block", slices, groups))
     found = (
-        union_all([dealt(asked, "anchor", groups, slices), dealt(index, "block", slices, groups)])
+        union_all(seats)
         .repartitionById(n_groups * n_slices, F.col("group") * n_slices + F.col("slice"))
         .sortWithinPartitions(F.isnull("anchor"))
         .mapInArrow(searching, _FOUND)
@@ -212,7 +248,25 @@ def _search(index: DataFrame, anchors: DataFrame, alike: bool, settings: Mining)
     return found.withColumn("rank", rank).where(F.col("rank") <= size)
 
 
-def _index(batches: Iterable[pa.RecordBatch], n_codes: int) -> Iterator[pa.RecordBatch]:
+def _portions(
+    index: _Index, anchors: DataFrame, is_streamed: bool, settings: Mining
+) -> tuple[int, int]:
+    """Into how many groups the anchors are divided, and into how many slices the index.
+
+    A streamed index is sliced only to give every core a task, so the shuffle grows with the anchors
+    alone. One that is shuffled goes to every group, so then the groups are as large as may be.
+    """
+    n_cores = anchors.sparkSession.sparkContext.defaultParallelism
+    n_anchors, n_values = anchors.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    n_groups = math.ceil(8 * (n_values + n_anchors * _ANCHOR_OVERHEAD) / settings.anchor_bytes) or 1
+    if not is_streamed:
+        return n_groups, math.ceil(max(index.n_rows / settings.slice_rows, n_cores / n_groups))
+    n_groups = max(n_groups, math.ceil(n_anchors / GROUP_ANCHORS))
+    n_slices = min(math.ceil(n_cores / n_groups), index.n_files or 1)
+    return max(n_groups, n_cores // n_slices), n_slices
+
+
+def _encode(batches: Iterable[pa.RecordBatch], n_codes: int) -> Iterator[pa.RecordBatch]:
     coder_for = cache(partial(Coder, n_codes=n_codes))
     for batch in batches:
         dims = pc.list_value_length(batch["vector"])
@@ -225,22 +279,33 @@ def _index(batches: Iterable[pa.RecordBatch], n_codes: int) -> Iterator[pa.Recor
 
 
 def _search_slice(
-    batches: Iterable[pa.RecordBatch], alike: bool, size: int, n_codes: int
+    batches: Iterable[pa.RecordBatch],
+    alike: bool,
+    size: int,
+    n_codes: int,
+    stored_blocks: Callable[[int], Iterable[bytes]] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """All anchors arrive before the first block."""
-    coder_for, anchors = cache(partial(Coder, n_codes=n_codes)), []
-    for batch in batches:
-        for row in batch.filter(batch["anchor"].is_valid()).to_pylist():
-            vector = np.array(row["vector"], np.int64)
-            shortlist = Shortlist(vector, row["ranges"], size, coder_for(len(vector)))
-            anchors.append((row["anchor"], row["id"], row["label"], shortlist))
-        for content in batch["block"].drop_null():
-            block = Block.from_bytes(content.as_py())
+    """All anchors arrive first. The blocks follow, unless they are a slice's ``stored_blocks``."""
+
+    def screen(contents: Iterable[bytes]) -> None:
+        for block in map(Block.from_bytes, contents):
             for _, own_id, label, shortlist in anchors:
                 if len(shortlist.vector) == block.vectors.shape[1]:
                     same_label = block.labels == label
                     wanted = same_label & (block.ids != own_id) if alike else ~same_label
                     shortlist.consider(block, np.flatnonzero(wanted))
+
+    coder_for, anchors, slice_no = cache(partial(Coder, n_codes=n_codes)), [], None
+    for batch in batches:
+        for row in batch.filter(batch["anchor"].is_valid()).to_pylist():
+            vector = np.array(row["vector"], np.int64)
+            shortlist = Shortlist(vector, row["ranges"], size, coder_for(len(vector)))
+            anchors.append((row["anchor"], row["id"], row["label"], shortlist))
+            slice_no = row["slice"]
+        if not stored_blocks:
+            screen(content.as_py() for content in batch["block"].drop_null())
+    if stored_blocks and anchors:
+        screen(stored_blocks(slice_no))
     found = [
         {"anchor": anchor, "place": place, "ids": ids, "scores": scores}
         for anchor, _, _, shortlist in anchors

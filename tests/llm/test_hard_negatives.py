@@ -6,9 +6,11 @@ import random
 import numpy as np
 import pytest
 
+from cutover.llm import hard_negatives
 from cutover.llm.bit_codes import Coder
 from cutover.llm.hard_negatives import Block, Mining, Shortlist, mine_hard_negatives
 from cutover.llm.tables import LABELLED_EMBEDDINGS, read
+from cutover.sources.listing import SCHEMES_SETTING
 from tests.llm.corpus import frame, plan_of
 from tests.support import in_order, tuples
 
@@ -69,6 +71,37 @@ def test_odd_rows_match_brute_force(spark, settings):
     assert not [word for word in ("Cartesian", "NestedLoop") if word in plan_of(found)]
 
 
+def test_the_index_is_shuffled_where_tasks_cannot_open_the_shared_folder(spark, settings):
+    settings({SCHEMES_SETTING: ""})
+    rows, mining = odd_rows(), Mining(anchor_bytes=250_000, slice_rows=100)
+    vectors, anchors = frame(spark, SCHEMA, rows), frame(spark, SCHEMA, rows[::3])
+    found = mine_hard_negatives(vectors, anchors, mining)
+    assert tuples(found) == by_brute_force(rows, rows[::3], mining) != []
+    assert [path for path in found.inputFiles() if "bit-codes" in path]
+    assert mine_hard_negatives(vectors.limit(0), anchors).isEmpty()
+
+
+def test_many_anchors_are_shuffled_once_and_the_index_never(spark, monkeypatch):
+    def note_portions(*arguments) -> tuple[int, int]:
+        chosen.append(portions(*arguments))
+        return chosen[-1]
+
+    chosen, portions, rows = [], hard_negatives._portions, odd_rows()
+    monkeypatch.setattr(hard_negatives, "_portions", note_portions)
+    monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", 20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    found = mine_hard_negatives(frame(spark, SCHEMA, rows), frame(spark, SCHEMA, rows[:100]))
+    assert tuples(found) == by_brute_force(rows, rows[:100], Mining()) != []
+    assert chosen == [(5, 1), (5, 1)]
+    assert not [path for path in found.inputFiles() if "bit-codes" in path]
+
+
+def test_a_task_that_misses_part_of_the_index_fails(tmp_path):
+    index = hard_negatives._Index(tmp_path.as_uri(), n_files=2, n_rows=10)
+    with pytest.raises(OSError, match="0 of the 2 files"):
+        list(index.blocks(0, 1))
+
+
 def test_no_rows_or_no_anchors_give_no_rows(spark):
     some, none = frame(spark, SCHEMA, odd_rows()[:9]), frame(spark, SCHEMA, [])
     assert mine_hard_negatives(some, none).isEmpty()
