@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutover.llm import queries
+from cutover.llm import queries, toxicity
 from cutover.llm.toxicity import Settings, ToxicityModel, maximal_segments
 from tests.llm.corpus import documents, frame, prose
 from tests.support import tuples
@@ -98,6 +99,56 @@ def test_log_odds_match_plain_python_and_no_term_is_left_out(spark):
         ToxicityModel.fit(*examples, Settings(max_terms=len(terms) - 1))
 
 
+def test_the_tail_is_as_likely_as_the_best_of_a_grid_search(spark):
+    chance, texts = random.Random(2), []
+    for n_words in chance.choices([20, 200, 5_000], k=1_000):
+        best = (math.log(n_words) - 3 - math.log(chance.expovariate(1))) / 0.7
+        texts.append((n_words, max(best, 0.0)))
+    floor = np.median([best for _, best in texts if best])
+
+    def likelihood(log_rate: float, decay: float) -> float:
+        total = 0.0
+        for n_words, best in texts:
+            n_higher = n_words * math.exp(log_rate - decay * max(best, floor))
+            total += (math.log(decay * n_higher) if best > floor else 0) - n_higher
+        return total
+
+    rows = [(n_words, [(best,)] if best else []) for n_words, best in texts]
+    schema = "n_words bigint, segments array<struct<score: double>>"
+    fitted = toxicity._fit_extremes(spark.createDataFrame(rows, schema))
+    grid = product(np.linspace(-4, -2, 41), np.linspace(0.5, 0.9, 41))
+    assert likelihood(*fitted) > max(likelihood(*point) for point in grid) - 0.5
+    assert fitted == pytest.approx((-3, 0.7), rel=0.15)
+
+
+def test_the_curve_is_as_likely_as_the_best_of_a_grid_search(spark):
+    def probability(evidence: float, intercept: float, slope: float) -> float:
+        return 1 / (1 + math.exp(-intercept - slope * math.log1p(evidence)))
+
+    def likelihood(*curve: float) -> float:
+        return sum(math.log(abs((not toxic) - probability(own, *curve))) for own, toxic in rows)
+
+    chance = random.Random(3)
+    amounts = [chance.lognormvariate(1, 2) for _ in range(600)]
+    rows = [(own, chance.random() < probability(own, -4, 1.5)) for own in amounts]
+    fitted = toxicity._fit_curve(frame(spark, "evidence double, toxic boolean", rows))
+    grid = product(np.linspace(-6, -2, 41), np.linspace(0.5, 2.5, 41))
+    assert likelihood(*fitted) > max(likelihood(*point) for point in grid) - 0.1
+
+
+def test_p_values_and_scores_follow_from_the_passages(spark, model):
+    texts = [f"zorgul kwaxim {prose(600 + no, 300 * no)} plubbo zorgul" for no in range(1, 6)]
+    log_rate, decay = model.extremes
+    for row in model.score(documents(spark, list(enumerate(texts)))).collect():
+        n_words = len(texts[row.doc_id].split())
+        n_higher = [n_words * math.exp(log_rate - decay * own.score) for own in row.passages]
+        p_values = [-math.expm1(-n) for n in n_higher]
+        assert [own.p_value for own in row.passages] == pytest.approx(p_values, rel=1e-6, abs=0)
+        assert p_values
+        log_odds = model.intercept + model.slope * math.log1p(-sum(map(math.log, p_values)))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_only_about_so_many_labels_are_learned_from(spark):
     docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(2_000)])
     labels = docs.selectExpr("doc_id", "0 AS toxic")
