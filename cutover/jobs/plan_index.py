@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import union_all
+from cutover.functions.joins import splittable_join, union_all
 from cutover.plans.plan import OWNER, Plan, from_both_ends
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
@@ -50,6 +50,10 @@ class PlanIndex:
         found = self.links.look_up(rows).where("stored.present")
         return found.select(*rows.columns, "stored.neighbour")
 
+    def joined_to_neighbours(self, rows: DataFrame) -> DataFrame:
+        """``with_neighbours`` by a join with all links, for rows that would reach every bucket."""
+        return splittable_join(self.links.read().where("present").drop("present"), rows, OWNER)
+
     def compare(self, delivery: Plan, is_whole: bool) -> PlanChange:
         """What changes if the delivered products take the place of their stored selves.
 

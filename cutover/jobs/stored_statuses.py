@@ -7,6 +7,8 @@ An id that the plan lacks, or no longer has, keeps its last word in a *dormant*
 do not see. So a table follows changes to catalogue and template without the log being read again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,13 @@ from cutover.storage.scratch import materialize
 from cutover.storage.stored_table import StoredTable, commit_jointly
 from cutover.vocabulary import WAITING
 
+# A delivery that names this share of a report's tasks touches most of them, with their dependents.
+# The report is then swept: joined with the delivery and written anew, which needs no look-ups.
+SWEEP_SHARE = 0.25
+
 _REPORT = ("reported", *POSITION)
+# What it takes to tell whether a task got done or was reopened, and who depends on it.
+_STANDING = (*OWNER, "step", "reported")
 # What the plan says about a task. In a dormant row all of it is null.
 _PLANNED = ("step", "description", *OWNER, "related_to", "n_prerequisites")
 _STATUS_SCHEMA = "id_task string, status string, batch_seq bigint, row_seq bigint, dormant boolean"
@@ -70,7 +78,8 @@ class StoredStatuses:
         if self.table.has(label):
             return
         dormant = F.nvl2("stored", "stored.dormant", F.lit(True))
-        last = _beside_stored(updates, self.table, "dormant").withColumn("dormant", dormant)
+        last = materialize(log.last_reports(updates))
+        last = _beside_stored(last, self.table, "dormant").withColumn("dormant", dormant)
         _quarantine(updates, last.where("dormant"), self.output.for_delivery(name))
         self.table.upsert(last.where(_is_later()).withColumnRenamed("reported", "status"), label)
 
@@ -82,6 +91,8 @@ class StoredReport:
     report on and the direct dependents of those that got done or were reopened, which a
     ``PlanIndex`` finds. Catalogue rows rewrite only the tasks that they add, remove or alter.
     Neither reads the catalogue, so a job that only merges deliveries need not ``initialize`` again.
+
+    From ``SWEEP_SHARE`` on, a delivery changes the same rows, but leaves them in a new snapshot.
     """
 
     def __init__(self, plan: Plan, output: Output):
@@ -116,20 +127,13 @@ class StoredReport:
         return changed.select("id_task", "old_status", F.col("status").alias("new_status"), "cause")
 
     def apply(self, updates: DataFrame, name: str) -> DataFrame:
-        """``merge``, which returns all tasks that it wrote, each with its ``old_status``."""
+        """``merge``, which returns all tasks that it touched, each with its ``old_status``."""
         self._require_this_template()
         updates = UPDATES.conform(updates)
-        last = _beside_stored(updates, self.table, *OWNER, "step", "reported")
-        unknown = last.where(F.isnull("stored.step"))
-        news, _ = concurrently(
-            self.plan.spark,
-            lambda: self._news(last.where(_is_later())),
-            lambda: _quarantine(updates, unknown, self.output.for_delivery(name)),
-        )
-        tasks = self.table.look_up(news, keep_missing=True)
-        touched = _updated(tasks.withColumn("planned", F.col("stored"))).drop("stored")
-        self.table.upsert(touched, name, news.count())
-        return touched.where(F.isnotnull("step"))
+        last = materialize(log.last_reports(updates))
+        enough = max(SWEEP_SHARE * self.table.n_versions(), self.table.min_bucket_rows)
+        write = self._sweep if last.count() >= enough else self._patch
+        return write(updates, last, name).drop("stored").where(F.isnotnull("step"))
 
     def merge_catalog(self, rows: DataFrame, name: str) -> DataFrame:
         """Let each delivered product's rows replace its earlier ones; returns the tasks written.
@@ -161,21 +165,55 @@ class StoredReport:
         else:
             reported = materialize(reported)
             tasks = Progress(plan, constant_rows(plan.spark, [], **UPDATES.columns), reported).tasks
-            rows = materialize(union_all([tasks, plan.unknown(reported)]))
+            dormant = plan.unknown(reported).withColumn("n_done_prerequisites", F.lit(0))
+            rows = materialize(union_all([tasks, dormant]))
         contents = (self.table, rows), *self.index.contents(PlanChange.from_nothing(plan))
         commit_jointly(StoredTable.replace, self._label("plan"), *contents)
 
-    def _news(self, winners: DataFrame) -> DataFrame:
+    def _patch(self, updates: DataFrame, last: DataFrame, name: str) -> DataFrame:
+        """Look up the tasks that a delivery touches, and write just those."""
+        last = _beside_stored(last, self.table, *_STANDING)
+        news, _ = concurrently(
+            self.plan.spark,
+            lambda: materialize(self._news(last, self.index.with_neighbours)),
+            lambda: self._quarantine_unknown(updates, last, name),
+        )
+        tasks = self.table.look_up(news, keep_missing=True)
+        touched = _updated(tasks.withColumn("planned", F.col("stored")))
+        self.table.upsert(touched, name, news.count())
+        return touched
+
+    def _sweep(self, updates: DataFrame, last: DataFrame, name: str) -> DataFrame:
+        """Join a delivery with all tasks, and write them all."""
+        stored = self.table.read().select("id_task", F.struct("*").alias("stored"))
+        standing = stored.withColumn("stored", _stored(*POSITION, *_STANDING))
+        last = materialize(last.join(standing, "id_task", "left"))
+        everyone = union_all([stored, last.where(F.isnull("stored")).select("id_task")])
+        news = self._news(last, self.index.joined_to_neighbours)
+        tasks = everyone.join(news, "id_task", "left").withColumn("planned", F.col("stored"))
+        self.output.after_checks(
+            lambda: self._quarantine_unknown(updates, last, name),
+            lambda: self.table.replace(_updated(tasks), name, everyone.count()),
+        )
+        return _updated(tasks.where(F.isnotnull("report") | F.isnotnull("change")))
+
+    def _quarantine_unknown(self, updates: DataFrame, last: DataFrame, name: str) -> None:
+        _quarantine(updates, last.where(F.isnull("stored.step")), self.output.for_delivery(name))
+
+    def _news(
+        self, last: DataFrame, with_neighbours: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Per affected task, its new ``report`` and the ``change`` in its done prerequisites."""
+        winners = last.where(_is_later())
         flipped = winners.select(
             "id_task",
             *(f"stored.{column}" for column in (*OWNER, "step")),
             done_change("stored.reported", "reported").alias("change"),
         ).where(F.col("change") != 0)
-        dependents = self.plan.follow(flipped, self.index.with_neighbours)
+        dependents = self.plan.follow(flipped, with_neighbours)
         nudges = dependents.groupBy("id_task").agg(F.sum("change").alias("change"))
         reports = winners.select("id_task", F.struct(*_REPORT).alias("report"))
-        return materialize(reports.join(nudges, "id_task", "full"))
+        return reports.join(nudges, "id_task", "full")
 
     def _revise(self, delivery: Plan, name: str, is_whole: bool) -> DataFrame:
         change, template = self.index.compare(delivery, is_whole), delivery.template
@@ -215,9 +253,9 @@ class StoredReport:
         return counting.groupBy("id_task").agg(F.sum("sign").alias("change"))
 
 
-def _beside_stored(updates: DataFrame, table: StoredTable, *columns: str) -> DataFrame:
-    """A delivery's last word on each id, with the ``stored`` position and other ``columns``."""
-    last = table.look_up(materialize(log.last_reports(updates)), keep_missing=True)
+def _beside_stored(last: DataFrame, table: StoredTable, *columns: str) -> DataFrame:
+    """A delivery's ``last`` word on each id, with the ``stored`` position and other ``columns``."""
+    last = table.look_up(last, keep_missing=True)
     is_stored = F.isnotnull("stored.id_task")
     return materialize(last.withColumn("stored", F.when(is_stored, _stored(*POSITION, *columns))))
 

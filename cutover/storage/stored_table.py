@@ -38,6 +38,7 @@ class _Commit(NamedTuple):
     number: int
     since: int
     n_buckets: int
+    n_rows: int
     joint: str
     label: str
     path: str
@@ -80,6 +81,10 @@ class StoredTable:
         """Whether a write with this label was completed."""
         return label in self.labels()
 
+    def n_versions(self) -> int:
+        """About how many rows a bucketed table holds, outdated ones included. No file is opened."""
+        return sum(commit.n_rows for commit in self._live_commits())
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
         return self._overlay([self._load(commit.path) for commit in self._live_commits()])
@@ -119,9 +124,9 @@ class StoredTable:
             found = found.withColumn("_newest", newest).where("_layer <=> _newest")
         return found.select(*rows.columns, "stored")
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, label, since=0)
+    def replace(self, rows: DataFrame, label: str = "", n_rows: int | None = None) -> None:
+        """Make ``rows`` the whole table. ``n_rows`` is as for ``upsert``."""
+        self._commit(rows, label, since=0, n_rows=n_rows)
 
     def upsert(self, rows: DataFrame, label: str = "", n_rows: int | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same key; null is a key too.
@@ -196,8 +201,10 @@ class StoredTable:
         number = max((_parse(path).number for path in attempts), default=0) + 1
         rows, by, n_buckets = self._fitted(rows), self._found_by(), self.n_buckets
         if n_buckets > 1:
-            n_buckets = self._n_buckets_for(rows.count() if n_rows is None else n_rows)
-        layout = f"{_SNAPSHOT if since == 0 else _CHANGES}.{n_buckets}.{since or ''}.{self.joint}"
+            n_rows = rows.count() if n_rows is None else n_rows
+            n_buckets = self._n_buckets_for(n_rows)
+        kind = _SNAPSHOT if since == 0 else _CHANGES
+        layout = f"{kind}.{n_buckets}.{since or ''}.{self.joint}.{n_rows or ''}"
         path = f"{self.folder}/{number:08d}-{layout.rstrip('.')}-{quote(label, safe='')}"
         if n_buckets == 1:
             rows.write.parquet(path)
@@ -238,6 +245,7 @@ def commit_jointly(
 
 def _parse(path: str) -> _Commit:
     number, layout, label = path.rpartition("/")[2].split("-", 2)
-    kind, n_buckets, since, joint, *_ = f"{layout}...".split(".")
+    kind, n_buckets, since, joint, n_rows, *_ = f"{layout}....".split(".")
     since = 0 if kind == _SNAPSHOT else int(since or number)
-    return _Commit(int(number), since, int(n_buckets or 1), joint, unquote(label), path)
+    sizes = int(n_buckets or 1), int(n_rows or 0)
+    return _Commit(int(number), since, *sizes, joint, unquote(label), path)

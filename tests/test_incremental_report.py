@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cutover import InputError, Plan, Progress, Step, Template, Workspace
+from cutover.jobs import stored_statuses
 from cutover.jobs.plan_index import PlanIndex
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.storage import files, outputs
 from cutover.storage.stored_table import StoredTable
 from tests import datasets
-from tests.support import assert_same_table, run_statement, tuples
+from tests.support import assert_same_table, run_statement, stopping_before_commit, tuples
 
 
 def assert_as_fresh(stored: StoredReport, plan: Plan, updates) -> None:
@@ -72,6 +74,48 @@ def test_ten_updates_read_a_small_share_of_all_files(small, output, settings, mo
     assert_as_fresh(stored, plan, earlier.union(later))
 
 
+@pytest.mark.parametrize("dataset", ["odd", "tangled"])
+def test_a_sweep_does_what_look_ups_do(spark, folder_of, output, monkeypatch, dataset):
+    data = Workspace(spark, folder_of(dataset))
+    half = data.updates.where("pmod(hash(batch_seq, row_seq), 2) = 0")
+    monkeypatch.setattr(outputs, "MIN_BUCKET_ROWS", 20)
+    outcomes = []
+    for way, share in {"patched": 100, "swept": 0}.items():
+        monkeypatch.setattr(stored_statuses, "SWEEP_SHARE", share)
+        stored = StoredReport(data.plan, output / way)
+        stored.initialize(half)
+        touched = stored.apply(data.updates, "all")
+        assert len(stored.table.superseded()) == (way == "swept")
+        outcomes.append((touched, stored.table.read(), stored.output.read("quarantine/updates")))
+    for patched, swept in zip(*outcomes):
+        assert_same_table(swept, patched)
+    assert_as_fresh(stored, data.plan, data.updates)
+
+
+def test_a_large_delivery_is_swept_in_wholly_or_not_at_all(small, output):
+    def reports(numbers: range, step: int):
+        rows = [(f"S{no}_{step}", "done", step, no) for no in numbers]
+        return datasets.frame(small.spark, "status_updates", rows)
+
+    plan = Plan(large_catalog(small.spark, 600), small.template)
+    stored = StoredReport(plan, output)
+    stored.initialize()
+    assert stored.table.n_versions() == plan.tasks.count()
+    stored.apply(few := reports(range(5), 3), "few")
+    # The last source is not in the catalogue.
+    many = reports(range(600), 1).union(reports(range(601), 2))
+    with pytest.raises(InputError, match="S600_2"):
+        StoredReport(plan, replace(output, strict=True)).apply(many, "many")
+    with stopping_before_commit("many"):
+        stored.apply(many, "many")
+    assert_as_fresh(stored, plan, few)
+    assert not stored.table.superseded()
+
+    stored.apply(many, "many")
+    assert len(stored.table.superseded()) == 2
+    assert_as_fresh(stored, plan, few.union(many))
+
+
 def test_a_hub_is_written_by_many_tasks_and_other_keys_skip_it(small, output, settings, capsys):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
