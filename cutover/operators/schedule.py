@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.errors import InputError
+from cutover.functions.constants import constant_rows
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.ordering import numbered
 from cutover.operators.chains import task_waves
@@ -44,6 +45,7 @@ def sprint_schedule(progress: Progress, capacity: int = TEAM_CAPACITY) -> DataFr
 
     never = dict.fromkeys(("available", "sprint_no"), F.lit(None).cast("bigint"))
     placed = dependents.where(F.isnull("wave")).drop("wave").withColumns(never)
+    arrivals = constant_rows(plan.spark, [], scrum_team="string", available="int", n_all="bigint")
     waves = tasks.dropna(subset="wave").groupBy("wave").agg(F.count("scrum_team"))
     for wave, n_in_teams in sorted(waves.collect()):
         if wave == 1:
@@ -59,16 +61,27 @@ def sprint_schedule(progress: Progress, capacity: int = TEAM_CAPACITY) -> DataFr
             due = materialize(due)
         parts = [due.where(F.isnull("scrum_team")).withColumn("sprint_no", F.col("available"))]
         if n_in_teams:
-            parts.append(_queued(due.dropna(), placed.dropna(), capacity))
+            arrivals = materialize(_arrivals(arrivals, due.dropna()))
+            parts.append(_queued(due.dropna(), arrivals, capacity))
         placed = placed.unionByName(as_table(union_all(parts), "wave"))
     return placed.select("id_task", "scrum_team", F.col("sprint_no").cast("int"))
 
 
-def _queued(due: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:
+def _arrivals(earlier: DataFrame, due: DataFrame) -> DataFrame:
+    """How many tasks become ``available`` per team and sprint: ``n_old`` before this wave, and
+    ``n_all`` with it. The counts are carried from wave to wave, so each task is counted once.
+    """
+    old = earlier.withColumn("n_old", F.col("n_all"))
+    new = due.withColumns({"n_old": F.lit(0), "n_all": F.lit(1)})
+    sums = (F.sum(count).alias(count) for count in ("n_old", "n_all"))
+    return union_all([old, new]).groupBy("scrum_team", "available").agg(*sums)
+
+
+def _queued(due: DataFrame, arrivals: DataFrame, capacity: int) -> DataFrame:
     """Give the tasks of one wave, each in its ``turn``, the first free places of their teams."""
     turns = numbered(due, ["scrum_team"], ["available", "id_task"], "turn")
     blocks = F.sequence(_block("first_turn"), _block("last_turn"))
-    stretches = _free_stretches(due, placed, capacity).withColumn("block", F.explode(blocks))
+    stretches = _free_stretches(arrivals, capacity).withColumn("block", F.explode(blocks))
     in_blocks = turns.withColumn("block", _block("turn"))
     return (
         splittable_join(in_blocks, stretches, ["scrum_team", "block"])
@@ -78,19 +91,14 @@ def _queued(due: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _free_stretches(due: DataFrame, placed: DataFrame, capacity: int) -> DataFrame:
+def _free_stretches(arrivals: DataFrame, capacity: int) -> DataFrame:
     """From which ``place`` on a team serves the new tasks ``first_turn`` to ``last_turn``.
 
     A team's places are numbered through all sprints. Which of them are taken does not depend on
     who goes first, so the new tasks get those that a queue with them fills and one without them
     does not. The windows hold one row per team and sprint in which tasks become available.
     """
-    arrivals = (
-        union_all([due, placed])
-        .groupBy("scrum_team", "available")
-        .agg(F.count("sprint_no").alias("n_old"), F.count("*").alias("n_all"))
-        .withColumn("opening", (F.col("available").cast("bigint") - 1) * capacity)
-    )
+    arrivals = arrivals.withColumn("opening", (F.col("available").cast("bigint") - 1) * capacity)
     so_far = Window.partitionBy("scrum_team").orderBy("available")
     for kind in ("old", "all"):
         # A queue ends after all its tasks, plus the places that went unused for want of any.
