@@ -1,16 +1,13 @@
 """A table of any size as a folder of ``.xlsx`` workbooks, written by the executors."""
 
 import math
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +15,7 @@ from cutover.functions.ordering import numbered
 from cutover.functions.text import joined
 from cutover.functions.workers import ship_with_tasks
 from cutover.sources.folders import file_number, scan_folder
+from cutover.sources.listing import arrow_locator
 from cutover.sources.workbooks import SheetLayout, Workbooks
 from cutover.sources.xlsx import MAX_CELL_LENGTH, MAX_SHEET_ROWS, write_sheet
 from cutover.storage import files
@@ -85,7 +83,7 @@ def read_workbooks(output: Output, name: str, columns: Sequence[str]) -> DataFra
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A workbook gets its name only once it is complete, so a retried task does no harm."""
-    file_system, root = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+    file_system, root = arrow_locator()(folder)
     file_system.create_dir(root)
     rows = (
         row
