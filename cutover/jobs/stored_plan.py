@@ -68,7 +68,7 @@ def load_plan_if_changed(plan: Plan, updates: DataFrame, output: Output) -> None
     digests = concurrently(output.spark, *(partial(content_digest, rows) for rows in inputs))
     origin = "-".join(map(str, [plan.template.digest, *digests]))
     loads = output.stored_table("loads", "origin string", ["origin"])
-    if loads.labels()[-1:] != [origin]:
+    if loads.last_label() != origin:
         load_plan(Progress(plan, updates), output)
         loads.replace(constant_rows(output.spark, [(origin,)], origin="string"), origin)
 
@@ -77,7 +77,7 @@ def stored_template(output: Output) -> Template | None:
     """The template of the stored plan; None if there is no plan, or just an exported graph."""
     if not output.locations(TEMPLATE_TABLE):
         return None
-    return Template.from_table(*output.read_together(TEMPLATE_TABLE))
+    return Template.from_table(output.read(TEMPLATE_TABLE))
 
 
 def read_plan(output: Output, template: Template | None = None) -> Plan:

@@ -151,7 +151,7 @@ class StoredReport:
         return f"{self.plan.template.digest}-{name}"
 
     def _has_this_template(self) -> bool:
-        return any(label.startswith(self._label()) for label in self.index.owners.labels()[-1:])
+        return (self.index.owners.last_label() or "").startswith(self._label())
 
     def _require_this_template(self) -> None:
         if not self._has_this_template():

@@ -43,7 +43,11 @@ def literal(path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    if not (found := file_system.globStatus(location)):
+        return []
+    # Joined in the JVM, since fetching the paths one by one takes two calls each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def entries(spark: SparkSession, folder: str) -> list[tuple[str, int | None]]:
@@ -87,5 +91,9 @@ def staging_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -83,8 +83,8 @@ class Output:
         """``write`` several tables and add to those in ``appended``: all of it, or nothing.
 
         Everything is first written to a staging folder, and a marker there is the commit. Only then
-        is it moved into place. If the job stops after the marker, ``read_together`` finds the new
-        tables wherever they lie, and the next write completes the move.
+        is it moved into place. If the job stops after the marker, ``read`` finds the new tables
+        wherever they lie, and the next write completes the move.
         """
         self._finish_stopped_writes()
         with files.staging_folder(self.spark, self.path(_STAGING)) as staging:
@@ -100,12 +100,7 @@ class Output:
 
     def read_together(self, *names: str) -> list[DataFrame]:
         """Parquet tables as of the last ``write_together`` that reached its commit."""
-
-        def read(name: str) -> DataFrame:
-            paths = map(files.literal, self.locations(name) or [self.path(name)])
-            return self.spark.read.parquet(*paths, pathGlobFilter=_DATA_FILES)
-
-        return concurrently(self.spark, *(partial(read, name) for name in names))
+        return concurrently(self.spark, *(partial(self.read, name) for name in names))
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table of ``write_together``; none if it was never committed."""
@@ -132,9 +127,9 @@ class Output:
         return write()
 
     def read(self, name: str) -> DataFrame:
-        """A table that an earlier run wrote."""
-        path = files.literal(self.path(name))
-        return self.spark.read.parquet(path, pathGlobFilter=_DATA_FILES)
+        """A Parquet table that an earlier run wrote, even if that stopped while moving it here."""
+        paths = map(files.literal, self.locations(name) or [self.path(name)])
+        return self.spark.read.parquet(*paths, pathGlobFilter=_DATA_FILES)
 
     def read_deliveries(self, name: str, schema: str, but: str = "") -> DataFrame:
         """A table with a partition per delivery, ``but`` for one; empty if none was written yet."""

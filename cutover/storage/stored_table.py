@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -30,6 +30,7 @@ _CHANGES = "changes"
 _MARKER = "_COMMITTED"
 _JOINT_MARKERS = "_joint_commits"
 _BUCKET = "_bucket"
+_NUMBER_IN_PATH = rf"/(\d+)-{_CHANGES}[^/]*+(?:/{_BUCKET}=\d+)?/[^/]++$"
 
 
 class _Commit(NamedTuple):
@@ -71,15 +72,15 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
-        return bool(self._commits())
+        return self.last_label() is not None
 
-    def labels(self) -> list[str]:
-        """The labels of all completed writes, in their order."""
-        return [commit.label for commit in self._commits()]
+    def last_label(self) -> str | None:
+        """The label of the latest completed write, or None if there was none."""
+        return next((commit.label for commit in self._attempts() if self._counts(commit)), None)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return label in self.labels()
+        return any(commit.label == label and self._counts(commit) for commit in self._attempts())
 
     def n_versions(self) -> int:
         """About how many rows a bucketed table holds, outdated ones included. No file is opened."""
@@ -87,7 +88,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        return self._overlay([self._load(commit.path) for commit in self._live_commits()])
+        return self._overlay(self._layers(self._live_commits()))
 
     def look_up(self, rows: DataFrame, keep_missing: bool = False) -> DataFrame:
         """Each of ``rows`` with every current row that it finds, as the struct ``stored``.
@@ -102,12 +103,8 @@ class StoredTable:
         n_rows, n_bytes, *buckets = rows.agg(
             F.count("*"), total_bytes(rows), *(F.collect_set(self._bucket(n)) for n in counts)
         ).first()
-        wanted = dict(zip(counts, buckets))
-        layers = [self._load(*self._folders(commit, wanted[commit.n_buckets])) for commit in live]
-        versions = union_all(
-            layer.select(*by, F.struct("*").alias("stored"), F.lit(no).alias("_layer"))
-            for no, layer in enumerate(layers or [self._load()])
-        )
+        layers = self._layers(live, dict(zip(counts, buckets)))
+        versions = union_all(layers).select(*by, F.struct(*types.names).alias("stored"), "_layer")
         is_small = n_bytes <= MAX_BROADCAST_BYTES
         if is_small and n_rows <= MAX_PUSHED_KEYS:
             values = [value for (value,) in rows.select(by[-1]).dropna().collect()]
@@ -134,15 +131,16 @@ class StoredTable:
         They are counted first to size the buckets, unless the caller knows about how many they are.
         """
         if folded := self._due_for_folding():
-            layers = [self._load(commit.path) for commit in folded]
-            self._commit(self._overlay([*layers, self._fitted(rows)]), label, folded[0].since)
+            newest = self._fitted(rows).withColumn("_layer", F.lit(folded[-1].number + 1))
+            self._commit(self._overlay([*self._layers(folded), newest]), label, folded[0].since)
         else:
             self._commit(rows, label, n_rows=n_rows)
 
     def superseded(self) -> list[str]:
         """Folders whose Parquet files no new reader needs, for a retention job to expire."""
-        live = self._live_commits()
-        return [commit.path for commit in self._commits() if commit not in live]
+        # Listed first, so that a write which ends meanwhile cannot pass for superseded.
+        completed = set(filter(self._counts, self._attempts()))
+        return [commit.path for commit in sorted(completed.difference(self._live_commits()))]
 
     def _due_for_folding(self) -> list[_Commit]:
         """The latest commits, back to one that is more than twice as large as they are together."""
@@ -157,17 +155,36 @@ class StoredTable:
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """For each key, the rows of the last layer that has it; few changes cause no shuffle."""
-        if len(layers) <= 1:
-            return layers[0] if layers else self._load()
-        key = F.struct(*self.key).alias("_key")
-        keyed = [rows.select("*", key, F.lit(no).alias("_layer")) for no, rows in enumerate(layers)]
+        if len(layers) == 1:
+            return layers[0].drop("_layer")
+        keyed = [rows.withColumn("_key", F.struct(*self.key)) for rows in layers]
         newest = union_all(keyed[1:]).groupBy("_key").agg(F.max("_layer").alias("_newest"))
         return (
             splittable_join(union_all(keyed), broadcast_if_small(newest), ["_key"], "left")
             .where(F.col("_layer") == F.coalesce("_newest", F.lit(0)))
-            .select(layers[0].columns)
+            .drop("_key", "_layer", "_newest")
         )
 
+    def _layers(
+        self, commits: Sequence[_Commit], buckets: Mapping[int, Sequence[int]] | None = None
+    ) -> list[DataFrame]:
+        """The rows of the first commit as ``_layer`` 0, and those of the others by their numbers.
+
+        The others share one scan, so that many small folders make no larger plan than one does.
+        ``buckets`` names the ones to read, for each number of buckets that a commit may have.
+        """
+
+        def folders(commit: _Commit) -> list[str]:
+            return self._folders(commit, buckets[commit.n_buckets]) if buckets else [commit.path]
+
+        def scan(some: Sequence[_Commit], layer: Column) -> DataFrame:
+            paths = (path for commit in some for path in folders(commit))
+            return self._load(*paths).withColumn("_layer", layer)
+
+        number = F.regexp_extract("_metadata.file_path", _NUMBER_IN_PATH, 1).cast("int")
+        first = scan(commits[:1], F.lit(0))
+        return [first, scan(commits[1:], number)] if commits[1:] else [first]
+
     def _load(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(files.literal, paths), recursiveFileLookup=True)
@@ -197,8 +214,7 @@ class StoredTable:
         self, rows: DataFrame, label: str, since: int | None = None, n_rows: int | None = None
     ) -> None:
         """Part of a key can be hot, and rebalancing then lets many tasks write its bucket."""
-        attempts = files.matching(self.spark, self.folder, "[0-9]*-*-*")
-        number = max((_parse(path).number for path in attempts), default=0) + 1
+        number = next((attempt.number for attempt in self._attempts()), 0) + 1
         rows, by, n_buckets = self._fitted(rows), self._found_by(), self.n_buckets
         if n_buckets > 1:
             n_rows = rows.count() if n_rows is None else n_rows
@@ -217,17 +233,23 @@ class StoredTable:
     def _joint_markers(self) -> str:
         return f"{self.folder.rpartition('/')[0]}/{_JOINT_MARKERS}"
 
-    def _commits(self) -> list[_Commit]:
-        markers = files.matching(self.spark, self.folder, f"*/{_MARKER}")
-        commits = sorted(_parse(marker.removesuffix(f"/{_MARKER}")) for marker in markers)
-        joint_markers = files.matching(self.spark, self._joint_markers(), "*")
-        complete = {"", *(marker.rpartition("/")[2] for marker in joint_markers)}
-        return [commit for commit in commits if commit.joint in complete]
+    def _attempts(self) -> Iterator[_Commit]:
+        """All writes that were begun, the latest first. This lists the table's folder alone."""
+        return map(_parse, reversed(files.matching(self.spark, self.folder, "[0-9]*-*-*")))
+
+    def _counts(self, commit: _Commit) -> bool:
+        """Whether a write has its own marker, and the joint one if it waits for that."""
+        joint = [f"{self._joint_markers()}/{commit.joint}"] if commit.joint else []
+        return all(files.exists(self.spark, path) for path in (f"{commit.path}/{_MARKER}", *joint))
 
     def _live_commits(self) -> list[_Commit]:
-        live = []
-        for commit in self._commits():
-            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        """In their order. No folder is looked into that a later one has taken the place of."""
+        live, since = [], math.inf
+        for commit in self._attempts():
+            if commit.number < since and self._counts(commit):
+                live, since = [commit, *live], commit.since
+            if since == 0:
+                break
         return live
 
 

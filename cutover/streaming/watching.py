@@ -52,8 +52,8 @@ class WatchedFolder:
         taken = output.stored_table("taken_files", "path string, size bigint", _FILE)
         new = list_folder(self.spark, self.folder, self.pattern).join(taken.read(), _FILE, "anti")
         new = materialize(in_file_order(new, "place"))
-        earlier = (int(label.removeprefix("files-")) for label in taken.labels())
-        numbers = count(max(earlier, default=-1) + 1)
+        latest = taken.last_label()
+        numbers = count(int(latest.removeprefix("files-")) + 1 if latest else 0)
         for first in range(0, new.count(), self.files_per_increment):
             some = new.where(F.col("place").between(first + 1, first + self.files_per_increment))
             rows = with_content(some).select(file_number("path"), "path", "content")

@@ -64,6 +64,8 @@ def test_a_write_that_stops_at_any_step_leaves_a_whole_graph(spark, output, appe
         with stopping_at_step(step) as died_at:
             folder.write_together(*([{}, tables] if appending else [tables]))
         seen.append(versions_in(folder))
+        for name in tables:
+            assert [version for (version,) in tuples(folder.read(name), "version")] == seen[-1]
         folder.write_together({}, appended=versioned(spark, 3).tables)
         assert [row.version for row in folder.read("edges").sort(1).collect()] == [*seen[-1], 3, 3]
         assert sorted(path.name for path in Path(folder.folder).iterdir()) == ["edges", "vertices"]

@@ -1,6 +1,7 @@
 """Stored tables under replays, late deliveries and jobs that stop half-way."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cutover import InputError, Progress
 from cutover.functions.constants import constant_rows
 from cutover.jobs.stored_catalog import StoredCatalog
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
+from cutover.storage import files
 from cutover.storage.stored_table import StoredTable
 from tests import datasets
 from tests.support import assert_same_table, stopping_before_commit, tuples
@@ -73,6 +75,33 @@ def test_small_changes_are_folded_without_the_snapshot(spark, output):
     assert table.read().where("text LIKE '%0'").count() == 1_000
 
 
+def test_all_changes_are_read_by_one_scan_whatever_they_are_called(spark, output):
+    folder = output.path("9-changes/9-changes")
+    table = StoredTable(spark, folder, "key bigint, n int", ["key"], n_buckets=4, min_bucket_rows=6)
+    for n in range(11):
+        table.upsert(spark.range(n, 11).selectExpr("id AS key", f"{n} AS n"), f"{99 - n}-changes/%")
+    found = table.look_up(spark.range(11).toDF("key"))
+    assert tuples(found.select("stored.*")) == tuples(table.read()) == [(n, n) for n in range(11)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+
+def test_a_long_history_is_listed_but_not_looked_into(spark, output, monkeypatch):
+    table = StoredTable(spark, output.path("t"), "key bigint", ["key"])
+    for number in range(1, 2_000):
+        Path(folder := f"{table.folder}/{number:08d}-changes.1-old{number}").mkdir(parents=True)
+        Path(folder, "_COMMITTED").touch()
+    table.replace(spark.range(2).toDF("key"), "whole")
+    table.upsert(spark.range(3).toDF("key"), "more")
+    with stopping_before_commit("stopped"):
+        table.replace(spark.range(9).toDF("key"), "stopped")
+
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: asked.append(place) or exists(*place))
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+    assert (table.last_label(), table.has("old7"), table.has("stopped")) == ("more", True, False)
+    assert len(asked) == 7
+
+
 def test_a_stopped_catalogue_merge_leaves_the_old_rows_and_can_be_rerun(odd, output):
     stored = StoredCatalog(output)
     stored.initialize(odd.catalog)
