@@ -1,10 +1,12 @@
-"""Personal identifiers that are recognised by their form, for use inside a task."""
+"""Personal identifiers that are recognised by their form or from a list, for use inside a task."""
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -12,6 +14,17 @@ from cutover.functions.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_NO_WORD_BEFORE, _NO_WORD_AFTER = re.compile(r"(?<!\w)"), re.compile(r"(?!\w)")
+
+
+class Mention(NamedTuple):
+    """Where a text names an entity, in code points with an exclusive end."""
+
+    kind: str
+    start: int
+    end: int
+    entity: str
+
 
 class Form(NamedTuple):
     """``identify`` gives a match of ``pattern`` its standard spelling, or None if it is invalid.
@@ -24,16 +37,57 @@ class Form(NamedTuple):
     pattern: str
     identify: Callable[[str], str | None]
     lead: str = "(?!)"
-    whole_words: bool = False
 
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, Mention]]:
+        """Each mention with the number of its text. Nothing is sought inside an invalid match."""
+        search = re.compile(f"({self.pattern})|{self.lead}").finditer
+        for no in pc.indices_nonzero(pc.match_substring_regex(texts, self.pattern)).to_pylist():
+            for match in search(texts[no].as_py()):
+                if match[1] and (entity := self.identify(match[1])):
+                    yield no, Mention(self.kind, *match.span(), entity)
 
-class Mention(NamedTuple):
-    """Where a text names an entity, in code points with an exclusive end."""
 
-    kind: str
-    start: int
-    end: int
-    entity: str
+class Names:
+    """Words and phrases that count where they stand whole, in any case and however spaced.
+
+    One Aho-Corasick automaton holds them all, so a text is read once however many they are.
+    """
+
+    def __init__(self, kind: str, names: Sequence[str]):
+        self.kind, self._automaton = kind, ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for name in _caseless(pa.array(names, pa.string())):
+            self._automaton.add_word(" ".join(name.split()))
+        self._automaton.make_automaton()
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[int, Mention]]:
+        """Each mention with the number of its text. Of names that start together, the longest."""
+        for no, text in enumerate(_caseless(texts)):
+            squeezed = " ".join(text.split())
+            if not (spans := list(self._whole_names(squeezed))):
+                continue
+            # Squeezing has removed all white space but the first character after each word.
+            stays = np.ones(len(text), bool)
+            for surplus in re.finditer(r"(?<!\S)\s+", text):
+                stays[slice(*surplus.span())] = False
+            places = np.flatnonzero(stays)
+            for start, end in spans:
+                first, last = places[[start, end - 1]].tolist()
+                yield no, Mention(self.kind, first, last + 1, squeezed[start:end])
+
+    def _whole_names(self, text: str) -> Iterator[tuple[int, int]]:
+        longest, reached = {}, 0
+        for last, length in self._automaton.iter(text):
+            start, end = last + 1 - length, last + 1
+            if _NO_WORD_BEFORE.match(text, start) and _NO_WORD_AFTER.match(text, end):
+                longest[start] = end
+        for start, end in sorted(longest.items()):
+            if start >= reached:
+                yield start, (reached := end)
+
+
+def _caseless(texts: pa.Array) -> list[str]:
+    """Every character keeps its place. Going by the capitals unites forms such as σ and ς."""
+    return pc.utf8_lower(pc.utf8_upper(texts)).fill_null("").to_pylist()
 
 
 def _address(match: str) -> str | None:
@@ -57,10 +111,6 @@ def _phone_number(match: str) -> str | None:
     return _digits(match, 9, 15)
 
 
-def _name(match: str) -> str:
-    return " ".join(match.lower().split())
-
-
 _MAILBOX = "[A-Za-z0-9._%+-]+"
 FORMS = (
     Form("email", _MAILBOX + r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", str.lower, _MAILBOX),
@@ -70,24 +120,13 @@ FORMS = (
 )
 
 
-def named(kind: str, names: Sequence[str]) -> Form:
-    """The form of any of these words or phrases, in any case and however they are spaced."""
-    longest_first = sorted(names, key=len, reverse=True)
-    phrases = (r"\s+".join(map(re.escape, name.split())) for name in longest_first)
-    return Form(kind, f"(?i:{'|'.join(phrases)})", _name, whole_words=True)
+def find_mentions(texts: pa.Array, kinds: Sequence[Form | Names]) -> dict[int, list[Mention]]:
+    """By the number of each text that has any, its mentions by start and then by kind.
 
-
-def find_mentions(texts: pa.Array, forms: Sequence[Form]) -> dict[int, list[Mention]]:
-    """By the number of each text that has any, its mentions by start and then by form.
-
-    Matches are leftmost and do not overlap within a form. Nothing is sought inside an invalid one.
+    Those of one kind are leftmost and do not overlap.
     """
     found = defaultdict(list)
-    for form in forms:
-        wanted = rf"(?<!\w){form.pattern}(?!\w)" if form.whole_words else form.pattern
-        search = re.compile(f"({wanted})|{form.lead}").finditer
-        for no in pc.indices_nonzero(pc.match_substring_regex(texts, form.pattern)).to_pylist():
-            for match in search(texts[no].as_py()):
-                if match[1] and (entity := form.identify(match[1])):
-                    found[no].append(Mention(form.kind, *match.span(), entity))
+    for kind in kinds:
+        for no, mention in kind.find(texts):
+            found[no].append(mention)
     return {no: sorted(own, key=lambda mention: mention.start) for no, own in found.items()}

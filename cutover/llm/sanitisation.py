@@ -9,7 +9,7 @@ Terms are the lower-cased runs of letters and digits. They and the entities are
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cutover.functions.joins import MAX_BROADCAST_BYTES, splittable_join
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm.expressions import fingerprint
-from cutover.llm.identifiers import FORMS, Form, Mention, find_mentions, named
+from cutover.llm.identifiers import FORMS, Mention, Names, find_mentions
 from cutover.llm.words import bounds_of, chunks, combined, owners_of, split_words, word_spans
 from cutover.storage.scratch import as_table
 
@@ -51,6 +51,7 @@ class Policy:
     is in ``min_docs`` documents and never away from the entity.
 
     ``broader`` gives lower-case terms their next more general word or phrase, as a town its region.
+    Every task holds both lists.
     """
 
     protected: Sequence[str] = ()
@@ -66,10 +67,10 @@ class Policy:
         if isinstance(self.protected, str) or not all(map(str.split, self.protected)):
             raise ValueError("protected must be a list of words or phrases")
 
-    @property
-    def forms(self) -> tuple[Form, ...]:
-        """How the entities are recognised."""
-        return (*FORMS, named(PROTECTED, self.protected)) if self.protected else FORMS
+    def finder(self) -> Callable[[pa.Array], dict[int, list[Mention]]]:
+        """``find_mentions`` for these entities. A task makes it once, for all its texts."""
+        kinds = (*FORMS, Names(PROTECTED, self.protected)) if self.protected else FORMS
+        return partial(find_mentions, kinds=kinds)
 
     def generalisations(self, term: str) -> list[str]:
         """What may stand for a term, from the narrowest to the broadest."""
@@ -243,8 +244,9 @@ def _with_own_terms(rows: DataFrame, terms: DataFrame, policy: Policy) -> DataFr
 def _contexts(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     """One row for each text and entity in it."""
     slots = np.random.RandomState(0).randint(2**63, size=(_N_MARKS, 1), dtype=np.uint64) | 1
+    mentions_in = policy.finder()
     for chunk in chunks(batches):
-        mentions, rows = find_mentions(chunk["text"], policy.forms), []
+        mentions, rows = mentions_in(chunk["text"]), []
         if not mentions:
             continue
         terms = _Terms(chunk["text"].take(list(mentions)), policy)
@@ -289,10 +291,11 @@ def _sanitise(
     batches: Iterable[pa.RecordBatch], policy: Policy, shipped: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     span = pa.struct(zip(_Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.string()]))
+    mentions_in = policy.finder()
     for chunk in chunks(batches):
         known = shipped.value if shipped else np.sort(chunk["revealing"].flatten())
         texts, spans = chunk["text"], [[] for _ in range(len(chunk))]
-        terms, mentions = _Terms(texts, policy), find_mentions(texts, policy.forms)
+        terms, mentions = _Terms(texts, policy), mentions_in(texts)
         reveals = known.searchsorted(terms.hashes) < known.searchsorted(terms.hashes, "right")
         hits = np.flatnonzero(reveals[terms.lowest][terms.words.codes])
         for no, own in mentions.items():

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cutover.llm import queries
-from cutover.llm.identifiers import FORMS, find_mentions
+from cutover.llm.identifiers import FORMS, Names, find_mentions
 from cutover.llm.sanitisation import Policy, disclosures, revealing_terms, sanitise, term_hash
 from tests.llm.corpus import documents, prose
 from tests.support import in_order, tuples
@@ -25,6 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BITS = [*"a@.-+ (é_0", "b.c", "1.2", "256", "007", "4111 1111", "11111111", "+1 555", "\U0001f4ca"]
+NAME_BITS = [*"aAbéÉσςΣ_.  \n\u00a0\U0001f4ca"]
 TOWNS = {"zelvik": "Northshire", "Northshire": "the north", "quorby": "Northshire"}
 
 
@@ -88,6 +89,32 @@ def test_identifiers_are_those_of_the_plain_patterns(texts):
     assert spans == list(map(base_spans, texts))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(st.text(NAME_BITS, max_size=3).filter(lambda name: name.strip()), min_size=1),
+    st.lists(st.none() | st.text(NAME_BITS, max_size=40), max_size=5),
+)
+def test_listed_names_are_those_of_one_plain_pattern(names, texts):
+    longest_first = sorted(map(str.split, names), key=lambda words: -len(" ".join(words)))
+    phrases = "|".join(r"\s+".join(map(re.escape, words)) for words in longest_first)
+    pattern = re.compile(rf"(?i)(?<!\w)(?:{phrases})(?!\w)")
+    texts = [*texts, "\t ".join(["", *names]).swapcase().replace(" ", "  ")]
+    found = Names("name", names).find(pa.array(texts))
+    assert [(no, mention.start, mention.end) for no, mention in found] == [
+        (no, *hit.span()) for no, text in enumerate(texts) for hit in pattern.finditer(text or "")
+    ]
+
+
+def test_a_register_of_many_names_is_protected(spark):
+    policy = Policy([f"Given{no % 500} Family{no}" for no in range(100_000)])
+    middles = ["GIVEN7\n family507 of Zelvik"] * 2 + ["given7 Family507 of Zelvik", "of Zelvik"]
+    middles += ["Given7 Family508 of Quorby"] * 60
+    docs = documents(spark, [(no, around(no, middle)) for no, middle in enumerate(middles)])
+    middles[:4] = ["[PROTECTED] of [REMOVED]"] * 3 + ["of [REMOVED]"]
+    expected = [(no, around(no, middle)) for no, middle in enumerate(middles)]
+    assert tuples(sanitise(docs, policy), "doc_id", "text") == expected
+
+
 def test_disclosures_match_brute_force(spark):
     chance, policy = random.Random(0), Policy(broader=TOWNS, reach=30)
     texts = []
