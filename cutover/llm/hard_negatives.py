@@ -35,8 +35,8 @@ ship_with_tasks(__name__)
 # Beside screening a block for this many anchors, reading it takes next to no time.
 GROUP_ANCHORS = 256
 
-# Two vectors below this squared length have a score that fits 64 bits, with all its partial sums.
-_SCORE_LIMIT = 2**62
+# Components and scores are 64-bit numbers, and so must be smaller than this in magnitude.
+_LIMIT = 2**63 - 1
 # What a task holds for an anchor besides its vector, in components of eight bytes.
 _ANCHOR_OVERHEAD = 512
 _BLOCKS = "n_rows bigint, block binary"
@@ -117,6 +117,7 @@ class Shortlist:
 
     def __init__(self, vector: np.ndarray, ranges: list[tuple[int, int]], size: int, coder: Coder):
         self.vector, self.size, self._probe = vector, size, coder.probe(vector)
+        self._magnitude = sum(map(abs, vector.tolist()))
         self.lows, self.highs = np.array(ranges, np.int64).T
         self.ids = [np.empty(0, np.int64) for _ in ranges]
         self.scores = list(self.ids)
@@ -129,7 +130,7 @@ class Shortlist:
     def consider(self, block: Block, rows: np.ndarray) -> None:
         """Give these rows of a block their places. A full range then starts at its last score."""
         rows = rows[self.survivors(Codes(*(part.take(rows, axis=-1) for part in block.codes)))]
-        exact = block.vectors[rows].astype(np.int64) @ self.vector
+        rows, exact = self._scored(block, rows)
         within = (exact >= self.lows[:, None]) & (exact <= self.highs[:, None])
         for no in np.flatnonzero(within.any(axis=1)):
             ids = np.concatenate([self.ids[no], block.ids[rows[within[no]]]])
@@ -139,6 +140,15 @@ class Shortlist:
             if len(best) == self.size:
                 self.lows[no] = self.scores[no][-1]
 
+    def _scored(self, block: Block, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose scores fit 64 bits, and those. Sums that might not are made unbounded."""
+        vectors = block.vectors[rows]
+        if self._magnitude * np.iinfo(vectors.dtype).max < _LIMIT:
+            return rows, vectors.astype(np.int64) @ self.vector
+        exact = vectors.astype(object) @ self.vector.astype(object)
+        fits = abs(exact) < _LIMIT
+        return rows[fits], exact[fits].astype(np.int64)
+
 
 def mine_hard_negatives(
     vectors: DataFrame, anchors: DataFrame, settings: Mining = Mining()
@@ -150,10 +160,11 @@ def mine_hard_negatives(
     positives are the first rows with the anchor's label and another id. The negatives of each are
     the first rows of other labels within its range, with a ``rank`` from 1.
 
-    A row takes no part if its id, label or vector is null, a component is null or not finite, or
-    its scaled length is 2**31 or more, so that scores would overflow. Zero and empty vectors score
-    0. Vectors of different lengths are not compared. Repeated anchors count once, whereas repeated
-    rows each take a place. Other columns are ignored, and no rows or no anchors give no rows.
+    A row takes no part if its id, label or vector is null, or if a component is null, not finite
+    or beyond 64 bits once scaled. Likewise a pair is left out if its score, which is computed
+    without overflow, cannot be returned in 64 bits. Zero and empty vectors score 0. Vectors of
+    different lengths are not compared. Repeated anchors count once, whereas repeated rows each take
+    a place. Other columns are ignored, and no rows or no anchors give no rows.
     """
     asked = _scaled(anchors, settings).distinct()
     index, asked = concurrently(
@@ -162,7 +173,7 @@ def mine_hard_negatives(
         partial(as_table, asked.withColumn("anchor", fingerprint(*asked.columns)), "anchors"),
     )
 
-    everything = F.array(F.array(F.lit(-_SCORE_LIMIT), F.lit(_SCORE_LIMIT)))
+    everything = F.array(F.array(F.lit(-_LIMIT), F.lit(_LIMIT)))
     alike = _search(index, asked.withColumn("ranges", everything), True, settings)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("positives")
     ranges = F.transform("positives", lambda positive: _range_below(positive["score"], settings))
@@ -187,11 +198,9 @@ def _scaled(rows: DataFrame, settings: Mining) -> DataFrame:
     def scaled(value: Column) -> Column:
         return value.cast("double") * settings.scale
 
-    # One more than each component makes up for rounding it down. Null and NaN fail the comparison.
-    squares = F.aggregate(
-        "embedding", F.lit(0.0), lambda total, value: total + (F.abs(scaled(value)) + 1) ** 2
-    )
-    whole = rows.where(squares < _SCORE_LIMIT).select(
+    # Null and NaN fail the comparison.
+    fits = F.forall("embedding", lambda value: F.abs(scaled(value)) < _LIMIT)
+    whole = rows.where(fits).select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.col("label").cast("bigint"),
         F.transform("embedding", lambda value: F.floor(scaled(value))).alias("vector"),
@@ -211,7 +220,8 @@ def _range_below(score: Column, settings: Mining) -> Column:
     """The least and the greatest whole score that a negative of this positive may have."""
     hundredth = score.cast("decimal(19, 0)") / 100
     ends = F.ceil(hundredth * settings.min_percent), F.floor(hundredth * settings.max_percent)
-    return F.array(*ends).cast("array<bigint>")
+    clamped = (F.greatest(F.least(end, F.lit(_LIMIT)), F.lit(-_LIMIT)) for end in ends)
+    return F.array(*clamped).cast("array<bigint>")
 
 
 def _search(index: _Index, anchors: DataFrame, alike: bool, settings: Mining) -> DataFrame:

@@ -23,7 +23,7 @@ def by_brute_force(rows: list[tuple], anchors: list[tuple], settings: Mining) ->
             (vec_id, tuple(math.floor(settings.scale * x) for x in vector), label)
             for vec_id, vector, label in some
             if None not in (vec_id, vector, label)
-            and all(x is not None and abs(x) < 1e9 for x in vector)
+            and all(x is not None and abs(settings.scale * x) < 2**63 for x in vector)
         ]
 
     triples, candidates = [], usable(rows)
@@ -33,6 +33,7 @@ def by_brute_force(rows: list[tuple], anchors: list[tuple], settings: Mining) ->
             for vec_id, vector, label in candidates
             if len(vector) == len(anchor)
         ]
+        scored = [row for row in scored if abs(row[0]) < 2**63]
         scored.sort(key=lambda row: (-row[0], row[1]))
         positives = [row for row in scored if row[2] and row[1] != anchor_id]
         for score, positive_id, _ in positives[: settings.n_positives]:
@@ -71,6 +72,20 @@ def test_odd_rows_match_brute_force(spark, settings):
     assert not [word for word in ("Cartesian", "NestedLoop") if word in plan_of(found)]
 
 
+@pytest.mark.parametrize("settings", [Mining(), Mining(min_percent=30, max_percent=199)])
+def test_very_long_vectors_take_part_wherever_their_score_fits(spark, settings):
+    chance = random.Random(1)
+    sizes = [1, 2e7, 1e12, 3e16] * 15
+    vectors = [[size * chance.uniform(0.2, 1) for _ in range(2)] for size in sizes]
+    # Both products of the first with either of the others overflow, but their sum does not.
+    vectors += [[1e9, -1e9, 1], [1e9, 1e9, 1], [1e9, 1e9, 0.9]]
+    rows = [(no, list(map(float, vector)), no // 31 % 2) for no, vector in enumerate(vectors)]
+    found = tuples(mine_hard_negatives(*[frame(spark, SCHEMA, rows)] * 2, settings))
+    assert found == by_brute_force(rows, rows, settings)
+    assert (60, 61, 1, 62, 256 * 256, 256 * 230) in found
+    assert max(row[4] for row in found) > 2**62
+
+
 def test_the_index_is_shuffled_where_tasks_cannot_open_the_shared_folder(spark, settings):
     settings({SCHEMES_SETTING: ""})
     rows, mining = odd_rows(), Mining(anchor_bytes=250_000, slice_rows=100)
