@@ -1,7 +1,7 @@
 """Turning threads whose messages quote each other into plain dialogues for chat training.
 
-Everything is DataFrame operations. Linking moves only hashes, and no step gathers a thread in one
-task, so a thread may be a whole mailing list.
+Everything is DataFrame operations. Linking moves only hashes and numbers, and no step gathers a
+thread in one task, so a thread may be a whole mailing list.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.arrays import let
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.joins import hint_if_small, splittable_join, union_all
 from cutover.functions.ordering import in_sliced_sequence
 from cutover.llm.expressions import BLANKS, row_key, text_or_empty
 from cutover.storage.scratch import as_table, materialize_pass
@@ -54,6 +54,7 @@ def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
         "turn",
         "role",
         row_key("conv_id", "turn", "role", "text").alias("key"),
+        F.monotonically_increasing_id().alias("row"),
         _lines(text_or_empty()).alias("lines"),
     )
     digested = {
@@ -62,16 +63,21 @@ def link_replies(messages: DataFrame, min_chars: int = 8) -> DataFrame:
         "passages": let(F.col("lines"), lambda lines: _passages(lines, min_chars)),
     }
     parsed = as_table(parsed.withColumns(digested).drop("lines"), "messages")
-    hashed = parsed.select(
-        F.struct("conv_id").alias("thread"),
-        F.struct(F.isnull("turn").alias("undated"), "turn", "key").alias("message"),
-        "passages",
+    ordered = as_table(_in_thread_order(parsed), "thread-order")
+    numbers = hint_if_small(ordered.select("row", "thread", "message"))
+    passages = parsed.join(numbers, "row").select("thread", "message", F.inline("passages"))
+    replies = ordered.join(_quoted_parents(passages), "row", "left").select(
+        "row",
+        "key",
+        "message",
+        F.coalesce("origin", "previous").alias("parent"),
+        F.isnotnull("origin").alias("quotes_parent"),
     )
-    replies = as_table(_parents(hashed), "replies")
-    placed = replies.select(
-        "message.key", F.col("parent.turn").alias("parent_turn"), "quotes_parent"
-    ).join(_dialogue_places(replies), "key")
-    return parsed.drop("passages").dropDuplicates(["key"]).join(placed, "key").drop("key")
+    replies = as_table(replies, "replies")
+    links = replies.select("row", F.col("parent.turn").alias("parent_turn"), "quotes_parent")
+    placed = as_table(links.join(_dialogue_places(replies), "row"), "places")
+    linked = parsed.join(hint_if_small(placed), "row").drop("row", "key", "passages")
+    return linked.withColumn("dialogue_id", F.hex("dialogue_id"))
 
 
 def format_dialogues(
@@ -159,7 +165,7 @@ def _own_text(lines: Column) -> Column:
 
 
 def _passages(lines: Column, min_chars: int) -> Column:
-    """``(depth, hash, n_chars)`` of the lines, and of the paragraphs of lines of equal depth."""
+    """The distinct ``(depth, hash, n_chars)`` of the lines, and of paragraphs of equal depth."""
 
     def passage(depth: Column, letters: Column) -> Column:
         return F.struct(
@@ -185,55 +191,70 @@ def _passages(lines: Column, min_chars: int) -> Column:
         single = F.zip_with(lines, letters, lambda line, own: passage(line["depth"], own))
         return F.concat(single, let(F.array_compact(F.transform(letters, opening)), paragraphs))
 
+    # This stands for ``array_distinct``, which compares every struct with every other.
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda found, at: ~found.eqNullSafe(F.get(ordered, at - 1)))
+
     letters = F.transform(
         lines, lambda line: F.lower(F.regexp_replace(line["body"], r"[^\p{L}\p{N}]+", ""))
     )
-    return F.filter(let(letters, of_letters), lambda found: found["n_chars"] >= min_chars)
+    long_enough = F.filter(let(letters, of_letters), lambda found: found["n_chars"] >= min_chars)
+    return let(F.sort_array(long_enough), distinct)
+
+
+def _in_thread_order(parsed: DataFrame) -> DataFrame:
+    """One ``row`` of each distinct ``message``, with its ``thread``, ``key`` and ``previous`` one.
+
+    A message is ``(no, turn, row)``, and so is ordered by its number within the thread.
+    """
+    order = ["undated", "turn", "key"]
+    threaded = parsed.withColumns({"thread": F.struct("conv_id"), "undated": F.isnull("turn")})
+    distinct = threaded.groupBy("thread", *order).agg(F.min("row").alias("row"))
+    number = F.col("row_no")
+    previous = F.struct((number - 1).alias("no"), "previous.turn", "previous.row")
+    return in_sliced_sequence(distinct, ["thread"], order, ["turn", "row"]).select(
+        "row",
+        "thread",
+        "key",
+        F.struct(number.alias("no"), "turn", "row").alias("message"),
+        F.when(number > 1, previous).alias("previous"),
+    )
 
 
-def _parents(hashed: DataFrame) -> DataFrame:
-    """``(message, parent, quotes_parent)`` for each distinct message."""
-    passages = hashed.select("thread", "message", F.inline("passages"))
+def _quoted_parents(passages: DataFrame) -> DataFrame:
+    """``(row, origin)`` for each message that quotes an earlier one."""
     originals = (
         passages.where(F.col("depth") == 0)
         .groupBy("thread", "hash")
         .agg(F.min("message").alias("origin"))
     )
     preference = F.struct(-F.col("depth"), "n_chars", "origin")
-    quotations = passages.where(F.col("depth") > 0).distinct()
-    quoted = (
-        splittable_join(quotations, originals, ["thread", "hash"])
-        .where(F.col("origin") < F.col("message"))
-        .groupBy("message", "origin", "depth")
+    return (
+        splittable_join(passages.where(F.col("depth") > 0), originals, ["thread", "hash"])
+        .where(F.col("origin.no") < F.col("message.no"))
+        .groupBy("message.row", "origin", "depth")
         .agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("message")
+        .groupBy("row")
         .agg(F.max_by("origin", preference).alias("origin"))
     )
-    distinct = hashed.select("thread", "message").distinct()
-    return (
-        in_sliced_sequence(distinct, ["thread"], ["message"], ["message"])
-        .join(quoted, "message", "left")
-        .select(
-            "message",
-            F.coalesce("origin", "previous.message").alias("parent"),
-            F.isnotnull("origin").alias("quotes_parent"),
-        )
-    )
 
 
 def _dialogue_places(replies: DataFrame) -> DataFrame:
-    """``(key, dialogue_id, reply_no)``, by pointer doubling along the chains of first replies.
+    """``(row, dialogue_id, reply_no)``, by pointer doubling along the chains of first replies.
 
     A message looks at the one ``reply_no`` places ``above`` it and takes over that one's view, so
     the passes are logarithmic in the longest dialogue. No two messages look at the same one.
     """
     firsts = replies.where(F.isnotnull("parent")).groupBy("parent")
-    steps = firsts.agg(F.min("message")["key"].alias("key")).select(
-        "key", F.col("parent.key").alias("above")
+    steps = firsts.agg(F.min("message")["row"].alias("row")).select(
+        "row", F.col("parent.row").alias("above")
     )
     is_head = F.isnull("above")
-    state = replies.select("message.key").join(steps, "key", "left").withColumns(
-        {"dialogue_id": F.when(is_head, F.hex("key")), "reply_no": (~is_head).cast("bigint")}
+    state = replies.join(steps, "row", "left").select(
+        "row",
+        "above",
+        F.when(is_head, F.col("key")).alias("dialogue_id"),
+        (~is_head).cast("bigint").alias("reply_no"),
     )
     settled = []
     for pass_no in count():
@@ -243,8 +264,8 @@ def _dialogue_places(replies: DataFrame) -> DataFrame:
         if pending.isEmpty():
             return union_all(settled).drop("above")
         seen = union_all([*settled, pending]).select(
-            F.col("key").alias("above"), F.struct("above", "dialogue_id", "reply_no").alias("seen")
+            F.col("row").alias("above"), F.struct("above", "dialogue_id", "reply_no").alias("seen")
         )
         reply_no = (F.col("reply_no") + F.col("seen.reply_no")).alias("reply_no")
         looking = pending.join(seen, "above")
-        state = looking.select("key", "seen.above", "seen.dialogue_id", reply_no)
+        state = looking.select("row", "seen.above", "seen.dialogue_id", reply_no)
