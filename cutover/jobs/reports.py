@@ -87,28 +87,36 @@ def _write_reports(settled: Progress, roots: DataFrame, output: Output) -> DataF
     graphs = {
         "template_view": lambda: views.template_view(plan.template.to_table(spark)),
         "source_product_view": lambda: views.type_view(source_product_graph(plan)),
-        "full_view": lambda: views.full_view(plan),
-        "full_status_view": lambda: views.full_status_view(settled),
         "product_status_view": lambda: views.lineage_view(settled, roots, Direction.UPSTREAM),
     }
+    # These have the same edges, which are cheaper to read back than to derive again.
+    in_turn = {
+        "full_status_view": lambda: views.full_status_view(settled),
+        "full_view": lambda: Graph(
+            views.full_view(plan).vertices, (output / "full_status_view").read("edges")
+        ),
+    }
     tables = {
         "task_report": lambda name: output.write(name, settled.report()),
         "dashboard_tables": lambda name: write_dashboard(settled.tasks, output / name),
     }
 
     def write_view(name: str, build: Callable[[], Graph]) -> DataFrame:
-        return write_graph(output / name, build()).rows().select(F.lit(name), "kind")
+        rows = write_graph(output / name, build()).rows()
+        return rows.select(F.lit(name).alias("output_name"), "kind")
 
     def write_table(name: str, write: Callable[[str], DataFrame]) -> DataFrame:
         return write(name).select(F.lit(name), F.lit("row"))
 
     written = concurrently(
         spark,
+        lambda: union_all(write_view(*entry) for entry in in_turn.items()),
         *(partial(write_view, *entry) for entry in graphs.items()),
         *(partial(write_table, *entry) for entry in tables.items()),
     )
     fields = {"output_name": "string", "kind": "string"}
-    even_if_empty = constant_rows(spark, [(name, None) for name in graphs | tables], **fields)
+    names = [*graphs, *in_turn, *tables]
+    even_if_empty = constant_rows(spark, [(name, None) for name in names], **fields)
     kinds = union_all(rows.toDF(*fields) for rows in (*written, even_if_empty))
     sizes = kinds.groupBy("output_name").agg(
         F.count("kind").alias("n_rows"),
