@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import MAX_BROADCAST_BYTES, splittable_join
+from cutover.functions.joins import MAX_BROADCAST_BYTES, hint_if_small, splittable_join
 from cutover.functions.workers import ship_with_tasks
 from cutover.llm.expressions import fingerprint
 from cutover.llm.identifiers import FORMS, Mention, Names, find_mentions
@@ -34,6 +34,8 @@ ship_with_tasks(__name__)
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 # A number is generalised by masking all but this many leading digits.
 KEPT_DIGITS = (4, 3, 2, 1)
+# About this many texts tell which terms are common. That saves shuffling and changes no result.
+SAMPLED_TEXTS = 20_000
 
 # The number of min-hashes by which copies of a context recognise each other.
 _N_MARKS = 7
@@ -95,7 +97,8 @@ def sanitise(
     by start and then by kind; where they overlap, the first one's replacement stands for them all.
 
     ``revealing`` are the ``revealing_terms`` of any corpus, by default of this one. Up to
-    ``max_bytes`` of their hashes go to every task, and no text is shuffled. More are joined.
+    ``max_bytes`` of their hashes go to every task, and no text is shuffled. More are joined with
+    the less common terms of each text.
 
     Null and empty texts stay as they are, without spans. Texts are read whole, however long. Ids
     play no part, so repeated rows get the same result. All other columns pass through, but for one
@@ -235,10 +238,25 @@ def _weighted(found: DataFrame) -> DataFrame:
 def _with_own_terms(rows: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
     """Add ``revealing``: those of the ``terms`` that a row's text has."""
     rows = rows.withColumn("key", fingerprint("text"))
-    listing = partial(_list_terms, policy=policy)
-    listed = rows.select("key", "text").mapInArrow(listing, "key binary, term bigint")
-    own = splittable_join(listed, terms, ["term"], "semi").groupBy("key")
-    return splittable_join(rows, own.agg(F.collect_set("term").alias("revealing")), ["key"], "left")
+    suspects = _suspect_terms(rows.select("key", "text"), terms, policy)
+    own = splittable_join(suspects, terms, ["term"], "semi").groupBy("key")
+    own = as_table(own.agg(F.collect_set("term").alias("revealing")), "own-terms")
+    return splittable_join(rows, hint_if_small(own), ["key"], "left")
+
+
+def _suspect_terms(texts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """``(key, term)`` for the terms of all texts, but for common ones that are known to be safe.
+
+    However many terms a corpus has, most of every text is made of the same few.
+    """
+
+    def listed(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(partial(_list_terms, policy=policy), "key binary, term bigint")
+
+    sample = texts.sample(SAMPLED_TEXTS / max(texts.count(), SAMPLED_TEXTS), seed=0)
+    common = listed(sample).groupBy("term").count().where(F.col("count") > 1).select("term")
+    safe = as_table(common.join(revealing, "term", "anti"), "safe-terms")
+    return splittable_join(listed(texts), hint_if_small(safe), ["term"], "anti")
 
 
 def _contexts(batches: Iterable[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:

@@ -12,10 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutover.llm import queries
+from cutover.llm import queries, sanitisation
 from cutover.llm.identifiers import FORMS, Names, find_mentions
 from cutover.llm.sanitisation import Policy, disclosures, revealing_terms, sanitise, term_hash
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, frame, prose
 from tests.support import in_order, tuples
 
 PATTERNS = {
@@ -142,6 +142,17 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, max_bytes)
     assert [found[no] for no in range(9, 301)] == [*texts[9:], None]
 
 
+@pytest.mark.parametrize(("n_sampled", "n_suspects"), [(1_000, 400), (30, 400), (1e-9, 800)])
+def test_only_common_terms_that_are_safe_skip_the_join(spark, monkeypatch, n_sampled, n_suspects):
+    monkeypatch.setattr(sanitisation, "SAMPLED_TEXTS", n_sampled)
+    rows = [(bytes([no]), f"ask Vrook about item{no}") for no in range(200)] + [(b"", None)]
+    texts = frame(spark, "key binary, text string", rows)
+    revealing = frame(spark, "term bigint", [(term_hash("vrook"),)]).select("term")
+    suspects = sanitisation._suspect_terms(texts.select("key", "text"), revealing, Policy())
+    counts = Counter(term for (term,) in tuples(suspects, "term"))
+    assert (counts.total(), counts[term_hash("vrook")]) == (n_suspects, 200)
+
+
 def test_named_entities_and_terms_learnt_from_another_corpus(spark):
     middles = ["takes Zorvax for Blue\nfever"] * 5 + ["takes tea for blue feverfew"] * 60
     known = documents(spark, [(no, around(no, middle)) for no, middle in enumerate(middles)])
