@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.joins import hint_if_small, splittable_join, union_all
 from cutover.plans.plan import OWNER, Plan, from_both_ends
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
@@ -13,6 +13,9 @@ from cutover.storage.scratch import materialize
 from cutover.storage.stored_table import StoredTable
 from cutover.vocabulary import PRODUCT, SOURCE
 
+# The links of an owner with more than these are not left to the one task that joins its bucket.
+HUB_LINKS = 500_000
+
 _OWNER_SCHEMA = "type_task string, worked_on string"
 _OWNERS_SCHEMA = f"{_OWNER_SCHEMA}, name_product string, n_links bigint, present boolean"
 _LINKS_SCHEMA = f"{_OWNER_SCHEMA}, neighbour string, present boolean"
@@ -52,7 +55,15 @@ class PlanIndex:
 
     def joined_to_neighbours(self, rows: DataFrame) -> DataFrame:
         """``with_neighbours`` by a join with all links, for rows that would reach every bucket."""
-        return splittable_join(self.links.read().where("present").drop("present"), rows, OWNER)
+        links = self.links.read().where("present").drop("present")
+        hubs = self.owners.read().where(F.col("n_links") > HUB_LINKS).select(*OWNER)
+        if hubs.isEmpty():
+            return links.join(rows, list(OWNER))
+        hubs = F.broadcast(materialize(hubs))
+        at_hubs = hint_if_small(rows.join(hubs, list(OWNER), "semi"))
+        others = links.join(hubs, list(OWNER), "anti").join(rows, list(OWNER))
+        hub_links = links.join(hubs, list(OWNER), "semi")
+        return others.unionByName(splittable_join(hub_links, at_hubs, OWNER))
 
     def compare(self, delivery: Plan, is_whole: bool) -> PlanChange:
         """What changes if the delivered products take the place of their stored selves.

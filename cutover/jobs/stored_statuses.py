@@ -25,7 +25,7 @@ from cutover.plans.updates import POSITION
 from cutover.session import concurrently
 from cutover.sources.schemas import UPDATES
 from cutover.storage.outputs import Output
-from cutover.storage.scratch import materialize
+from cutover.storage.scratch import COMPACT, as_table, materialize
 from cutover.storage.stored_table import StoredTable, commit_jointly
 from cutover.vocabulary import WAITING
 
@@ -33,6 +33,8 @@ from cutover.vocabulary import WAITING
 # The report is then swept: joined with the delivery and written anew, which needs no look-ups.
 SWEEP_SHARE = 0.25
 
+_WithNeighbours = Callable[[DataFrame], DataFrame]
+
 _REPORT = ("reported", *POSITION)
 # What it takes to tell whether a task got done or was reopened, and who depends on it.
 _STANDING = (*OWNER, "step", "reported")
@@ -130,7 +132,7 @@ class StoredReport:
         """``merge``, which returns all tasks that it touched, each with its ``old_status``."""
         self._require_this_template()
         updates = UPDATES.conform(updates)
-        last = materialize(log.last_reports(updates))
+        last = self.table.alongside(log.last_reports(updates), updates.count())
         enough = max(SWEEP_SHARE * self.table.n_versions(), self.table.min_bucket_rows)
         write = self._sweep if last.count() >= enough else self._patch
         return write(updates, last, name).drop("stored").where(F.isnotnull("step"))
@@ -176,7 +178,7 @@ class StoredReport:
         news, _ = concurrently(
             self.plan.spark,
             lambda: materialize(self._news(last, self.index.with_neighbours)),
-            lambda: self._quarantine_unknown(updates, last, name),
+            lambda: self._quarantine_unknown(updates, _flips(last), name),
         )
         tasks = self.table.look_up(news, keep_missing=True)
         touched = _updated(tasks.withColumn("planned", F.col("stored")))
@@ -184,36 +186,36 @@ class StoredReport:
         return touched
 
     def _sweep(self, updates: DataFrame, last: DataFrame, name: str) -> DataFrame:
-        """Join a delivery with all tasks, and write them all."""
+        """Join a delivery with all tasks, and write them all. None of them leaves its bucket."""
         stored = self.table.read().select("id_task", F.struct("*").alias("stored"))
         standing = stored.withColumn("stored", _stored(*POSITION, *_STANDING))
-        last = materialize(last.join(standing, "id_task", "left"))
-        everyone = union_all([stored, last.where(F.isnull("stored")).select("id_task")])
-        news = self._news(last, self.index.joined_to_neighbours)
-        tasks = everyone.join(news, "id_task", "left").withColumn("planned", F.col("stored"))
+        flips = as_table(_flips(last.join(standing, "id_task", "left")), "flips", COMPACT)
+        nudges = self._nudges(flips, self.index.joined_to_neighbours)
+        report = F.when(F.col("is_delivered") & _is_later(), F.struct(*_REPORT))
+        tasks = (
+            stored.join(self.table.alongside(nudges, last.count()), "id_task", "left")
+            .join(last.withColumn("is_delivered", F.lit(True)), "id_task", "full")
+            .withColumns({"report": report, "planned": F.col("stored")})
+        )
+        n_rows = stored.count() + flips.where("is_new").count()
         self.output.after_checks(
-            lambda: self._quarantine_unknown(updates, last, name),
-            lambda: self.table.replace(_updated(tasks), name, everyone.count()),
+            lambda: self._quarantine_unknown(updates, flips, name),
+            lambda: self.table.replace(_updated(tasks), name, n_rows, is_placed=True),
         )
         return _updated(tasks.where(F.isnotnull("report") | F.isnotnull("change")))
 
-    def _quarantine_unknown(self, updates: DataFrame, last: DataFrame, name: str) -> None:
-        _quarantine(updates, last.where(F.isnull("stored.step")), self.output.for_delivery(name))
+    def _quarantine_unknown(self, updates: DataFrame, flips: DataFrame, name: str) -> None:
+        _quarantine(updates, flips.where(F.isnull("step")), self.output.for_delivery(name))
 
-    def _news(
-        self, last: DataFrame, with_neighbours: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def _news(self, last: DataFrame, with_neighbours: _WithNeighbours) -> DataFrame:
         """Per affected task, its new ``report`` and the ``change`` in its done prerequisites."""
-        winners = last.where(_is_later())
-        flipped = winners.select(
-            "id_task",
-            *(f"stored.{column}" for column in (*OWNER, "step")),
-            done_change("stored.reported", "reported").alias("change"),
-        ).where(F.col("change") != 0)
+        reports = last.where(_is_later()).select("id_task", F.struct(*_REPORT).alias("report"))
+        return reports.join(self._nudges(_flips(last), with_neighbours), "id_task", "full")
+
+    def _nudges(self, flips: DataFrame, with_neighbours: _WithNeighbours) -> DataFrame:
+        flipped = flips.where(F.col("change") != 0).drop("is_new")
         dependents = self.plan.follow(flipped, with_neighbours)
-        nudges = dependents.groupBy("id_task").agg(F.sum("change").alias("change"))
-        reports = winners.select("id_task", F.struct(*_REPORT).alias("report"))
-        return reports.join(nudges, "id_task", "full")
+        return dependents.groupBy("id_task").agg(F.sum("change").alias("change"))
 
     def _revise(self, delivery: Plan, name: str, is_whole: bool) -> DataFrame:
         change, template = self.index.compare(delivery, is_whole), delivery.template
@@ -268,6 +270,16 @@ def _is_later() -> Column:
     return F.isnull("stored.batch_seq") | (log.position() > _stored(*POSITION))
 
 
+def _flips(last: DataFrame) -> DataFrame:
+    """The tasks that got done or were reopened, with that ``change``, and ids without a step."""
+    return last.select(
+        "id_task",
+        *(f"stored.{column}" for column in (*OWNER, "step")),
+        F.when(_is_later(), done_change("stored.reported", "reported")).alias("change"),
+        F.isnull("stored").alias("is_new"),
+    ).where((F.col("change") != 0) | F.isnull("step"))
+
+
 def _updated(tasks: DataFrame) -> DataFrame:
     """The ``stored`` rows as ``planned``, with any new ``report`` and ``change`` in their count."""
     report = F.coalesce("report", _stored(*_REPORT))

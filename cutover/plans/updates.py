@@ -60,8 +60,14 @@ def latest(updates: DataFrame, *carried: str) -> DataFrame:
 
 
 def last_reports(updates: DataFrame) -> DataFrame:
-    """``latest`` under the names that task tables use: ``id_task``, ``reported``, the position."""
-    return latest(updates).toDF("id_task", "reported", *POSITION)
+    """``latest`` under the names that task tables use: ``id_task``, ``reported``, the position.
+
+    It is shuffled by the id alone, as the buckets of those tables are.
+    """
+    last = F.max(F.struct(*POSITION, "status")).alias("last")
+    rows = with_task(updates).groupBy(F.col("task").alias("id_task")).agg(last)
+    place = (f"last.{column}" for column in POSITION)
+    return rows.select("id_task", F.col("last.status").alias("reported"), *place)
 
 
 def for_unknown_tasks(updates: DataFrame, plan: Plan, named: DataFrame | None = None) -> DataFrame:

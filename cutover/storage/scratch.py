@@ -10,6 +10,8 @@ from cutover.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PASSES_PER_TABLE = 3
+# The Parquet codec for tables with a row per task or update, which are mostly similar ids.
+COMPACT = "zstd"
 
 _choosing_folder = threading.Lock()
 
@@ -40,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+def as_table(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``materialize`` into Parquet: compressed, and each reader takes only what it needs."""
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

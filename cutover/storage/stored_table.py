@@ -21,15 +21,26 @@ from cutover.functions.joins import (
 )
 from cutover.session import concurrently
 from cutover.storage import files
+from cutover.storage.buckets import (
+    as_buckets,
+    bucket_count,
+    can_hold_buckets,
+    read_buckets,
+    write_buckets,
+)
+from cutover.storage.scratch import materialize
 
 # Up to this many keys are also handed to the Parquet reader, which then skips most of a bucket.
 MAX_PUSHED_KEYS = 200
+# From this share of a table's rows on, keys are brought to its buckets instead of being broadcast.
+JOINED_SHARE = 0.02
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _MARKER = "_COMMITTED"
 _JOINT_MARKERS = "_joint_commits"
 _BUCKET = "_bucket"
+_JOINABLE = "j"
 _NUMBER_IN_PATH = rf"/(\d+)-{_CHANGES}[^/]*+(?:/{_BUCKET}=\d+)?/[^/]++$"
 
 
@@ -40,6 +51,7 @@ class _Commit(NamedTuple):
     since: int
     n_buckets: int
     n_rows: int
+    is_joinable: bool
     joint: str
     label: str
     path: str
@@ -57,7 +69,8 @@ class StoredTable:
 
     Every folder is divided into ``n_buckets``, or fewer to give each ``min_bucket_rows``, so that
     ``look_up`` can leave most of it unread. Rows are placed and sorted by ``found_by``, which is
-    the key or a part of it.
+    the key or a part of it. A large folder gets more buckets, so that each fits a task's memory.
+    Spark knows these buckets, so a join on ``found_by`` shuffles only its other side.
     """
 
     spark: SparkSession
@@ -82,13 +95,28 @@ class StoredTable:
         """Whether a write with this label was completed."""
         return any(commit.label == label and self._counts(commit) for commit in self._attempts())
 
+    def is_snapshot(self) -> bool:
+        """Whether the latest write left the whole table in one folder."""
+        return len(self._live_commits()) == 1
+
     def n_versions(self) -> int:
         """About how many rows a bucketed table holds, outdated ones included. No file is opened."""
         return sum(commit.n_rows for commit in self._live_commits())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned DataFrame."""
-        return self._overlay(self._layers(self._live_commits()))
+        return self._current(self._live_commits())
+
+    def is_many(self, n_rows: int) -> bool:
+        """Whether so many rows are better joined with all buckets than looked up in some."""
+        return n_rows > MAX_PUSHED_KEYS and n_rows >= JOINED_SHARE * self.n_versions()
+
+    def alongside(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Compute about ``n_rows`` rows once; if they are many, into buckets like the table's."""
+        live = self._live_commits()
+        if not live or live[0].n_buckets == 1 or not self.is_many(n_rows):
+            return materialize(rows)
+        return as_buckets(rows, "delivery", self._found_by(), live[0].n_buckets)
 
     def look_up(self, rows: DataFrame, keep_missing: bool = False) -> DataFrame:
         """Each of ``rows`` with every current row that it finds, as the struct ``stored``.
@@ -121,9 +149,14 @@ class StoredTable:
             found = found.withColumn("_newest", newest).where("_layer <=> _newest")
         return found.select(*rows.columns, "stored")
 
-    def replace(self, rows: DataFrame, label: str = "", n_rows: int | None = None) -> None:
-        """Make ``rows`` the whole table. ``n_rows`` is as for ``upsert``."""
-        self._commit(rows, label, since=0, n_rows=n_rows)
+    def replace(
+        self, rows: DataFrame, label: str = "", n_rows: int | None = None, is_placed: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table. ``n_rows`` is as for ``upsert``.
+
+        What comes straight from a join with the table's buckets ``is_placed`` and needs no shuffle.
+        """
+        self._commit(rows, label, since=0, n_rows=n_rows, is_placed=is_placed)
 
     def upsert(self, rows: DataFrame, label: str = "", n_rows: int | None = None) -> None:
         """Let ``rows`` take the place of all stored rows with the same key; null is a key too.
@@ -153,6 +186,17 @@ class StoredTable:
             first -= 1
         return live[first:]
 
+    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
+        if len(commits) == 1:
+            return self._whole(commits[0])
+        return self._overlay(self._layers(commits))
+
+    def _whole(self, commit: _Commit) -> DataFrame:
+        if not commit.is_joinable or not can_hold_buckets(commit.path):
+            return self._load(commit.path)
+        by = self._found_by()
+        return read_buckets(self.spark, commit.path, self.schema, by, commit.n_buckets)
+
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """For each key, the rows of the last layer that has it; few changes cause no shuffle."""
         if len(layers) == 1:
@@ -200,7 +244,8 @@ class StoredTable:
         return list(self.found_by or self.key)
 
     def _n_buckets_for(self, n_rows: int) -> int:
-        return min(self.n_buckets, math.ceil(n_rows / self.min_bucket_rows) or 1)
+        usual = min(self.n_buckets, math.ceil(n_rows / self.min_bucket_rows) or 1)
+        return bucket_count(n_rows, usual)
 
     def _bucket(self, n_buckets: int) -> Column:
         """This is also how a shuffle deals out keys, so a bucket of usual size is a single file."""
@@ -211,7 +256,12 @@ class StoredTable:
         return rows.to(StructType.fromDDL(self.schema))
 
     def _commit(
-        self, rows: DataFrame, label: str, since: int | None = None, n_rows: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        since: int | None = None,
+        n_rows: int | None = None,
+        is_placed: bool = False,
     ) -> None:
         """Part of a key can be hot, and rebalancing then lets many tasks write its bucket."""
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
@@ -220,14 +270,20 @@ class StoredTable:
             n_rows = rows.count() if n_rows is None else n_rows
             n_buckets = self._n_buckets_for(n_rows)
         kind = _SNAPSHOT if since == 0 else _CHANGES
-        layout = f"{kind}.{n_buckets}.{since or ''}.{self.joint}.{n_rows or ''}"
+        joinable = _JOINABLE if n_buckets > 1 and can_hold_buckets(self.folder) else ""
+        layout = f"{kind}.{n_buckets}.{since or ''}.{self.joint}.{n_rows or ''}.{joinable}"
         path = f"{self.folder}/{number:08d}-{layout.rstrip('.')}-{quote(label, safe='')}"
         if n_buckets == 1:
             rows.write.parquet(path)
         else:
-            deal = partial(rows.hint, "rebalance") if self.found_by else rows.repartition
-            placed = deal(n_buckets, *by).withColumn(_BUCKET, self._bucket(n_buckets))
-            placed.sortWithinPartitions(_BUCKET, *by).write.parquet(path, partitionBy=_BUCKET)
+            if not is_placed or n_buckets != self._live_commits()[0].n_buckets:
+                deal = partial(rows.hint, "rebalance") if self.found_by else rows.repartition
+                rows = deal(n_buckets, *by)
+            placed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
+            if joinable:
+                write_buckets(placed, path, by, n_buckets, folders=[_BUCKET])
+            else:
+                placed.sortWithinPartitions(_BUCKET, *by).write.parquet(path, partitionBy=_BUCKET)
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
     def _joint_markers(self) -> str:
@@ -267,7 +323,7 @@ def commit_jointly(
 
 def _parse(path: str) -> _Commit:
     number, layout, label = path.rpartition("/")[2].split("-", 2)
-    kind, n_buckets, since, joint, n_rows, *_ = f"{layout}....".split(".")
+    kind, n_buckets, since, joint, n_rows, joinable, *_ = f"{layout}.....".split(".")
     since = 0 if kind == _SNAPSHOT else int(since or number)
     sizes = int(n_buckets or 1), int(n_rows or 0)
-    return _Commit(int(number), since, *sizes, joint, unquote(label), path)
+    return _Commit(int(number), since, *sizes, joinable == _JOINABLE, joint, unquote(label), path)

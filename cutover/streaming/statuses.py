@@ -52,14 +52,19 @@ def status_shares(
     """``task_report``, which also publishes the dashboard's shares after each increment.
 
     The report is counted at each start, which makes up for a stop between the two writes. From
-    then on the counts only move by the tasks that change.
+    then on the counts only move by the tasks that change, unless all have been written anew: two
+    columns of a snapshot are read faster than the changed tasks are found again.
     """
     report = StoredReport(plan, output)
     report.initialize()
     shares = output.stored_table("shares", _SHARES_SCHEMA, ["type_task", "status"])
 
     def merge(increment: DataFrame, name: str) -> None:
-        shares.replace(dashboard.moved_shares(shares.read(), report.apply(increment, name)))
+        touched = report.apply(increment, name)
+        if report.table.is_snapshot():
+            shares.replace(dashboard.status_share(report.read()))
+        else:
+            shares.replace(dashboard.moved_shares(shares.read(), touched))
 
     shares.replace(dashboard.status_share(report.read()))
     return RunningJob([for_each_increment(updates, merge, output, "report", interval)], shares.read)
