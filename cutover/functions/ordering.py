@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import splittable_join
+from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.storage.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def numbered(
     )
     before = _sum_before(Window.partitionBy(*group).orderBy("_slice"))
     shifts = sizes.select(*group, "_slice", (before - F.col("_first") + 1).alias("_shift"))
-    return splittable_join(slices, shifts, [*group, "_slice"]).select(
+    return splittable_join(slices, broadcast_if_small(shifts), [*group, "_slice"]).select(
         *rows.columns, (F.col("_index") + F.col("_shift")).alias(name)
     )
 

@@ -8,16 +8,24 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cutover.functions.ordering import numbered
-from cutover.functions.text import joined
 from cutover.functions.workers import ship_with_tasks
-from cutover.sources.folders import file_number, scan_folder
+from cutover.sources.folders import scan_folder
 from cutover.sources.listing import arrow_locator
-from cutover.sources.workbooks import SheetLayout, Workbooks
-from cutover.sources.xlsx import MAX_CELL_LENGTH, MAX_SHEET_ROWS, write_sheet
+from cutover.sources.workbooks import SheetLayout, decode_batches
+from cutover.sources.xlsx import (
+    MAX_CELL_LENGTH,
+    MAX_SHEET_ROWS,
+    is_as_written,
+    read_blocks,
+    read_first_sheet,
+    write_blocks,
+)
 from cutover.storage import files
 from cutover.storage.outputs import Output
 from cutover.storage.scratch import materialize
@@ -45,9 +53,10 @@ def write_workbooks(
     after a rerun the folder holds no file of the earlier one.
     """
     spark, columns = output.spark, rows.columns
-    cells = [F.left(F.col(name).cast("string"), F.lit(MAX_CELL_LENGTH)) for name in columns]
-    rows = materialize(rows.select(*order, F.array(*cells).alias("cells")))
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(joined("cells")))).first()
+    cells = {f"cell_{no}": _cell(name) for no, name in enumerate(columns)}
+    rows = materialize(rows.select(*order, *(cell.alias(name) for name, cell in cells.items())))
+    width = sum(F.zeroifnull(F.octet_length(name)) + 1 for name in cells)
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(width)).first()
     n_workbooks = max(
         math.ceil(n_rows / min(max_rows, MAX_ROWS_PER_WORKBOOK)),
         math.ceil((n_bytes or 1) / TEXT_BYTES_PER_WORKBOOK),
@@ -55,9 +64,9 @@ def write_workbooks(
     )
     rows_each = math.ceil(n_rows / n_workbooks) or 1
     body = numbered(rows, [], order, "row_no").select(
-        F.expr(f"(row_no - 1) DIV {rows_each}").alias("workbook_no"), "row_no", "cells"
+        F.expr(f"(row_no - 1) DIV {rows_each}").alias("workbook_no"), "row_no", *cells
     )
-    headers = spark.range(n_workbooks).select("id", F.lit(0), F.lit(columns))
+    headers = spark.range(n_workbooks).select("id", F.lit(0), *map(F.lit, columns))
     sheets = (
         body.union(headers)
         .repartitionById(n_workbooks, F.col("workbook_no").cast("int"))
@@ -77,22 +86,52 @@ def read_workbooks(output: Output, name: str, columns: Sequence[str]) -> DataFra
     """The rows that ``write_workbooks`` left in a folder; an empty cell reads as null."""
     layout = SheetLayout(name, "file_no", tuple(columns), tuple(columns))
     scan = scan_folder(output.spark, output.path(name), "part-*.xlsx")
-    written = scan.toDF("file_path", "file_bytes").withColumn("file_no", file_number("file_path"))
-    return Workbooks.decode(written, layout, is_spread=True).rows().select(*columns)
+    schema = StructType([StructField(column, StringType()) for column in columns])
+    written = scan.select(F.lit(0).alias(layout.file_key), "*")
+    return written.mapInArrow(partial(_read_partition, layout), schema)
+
+
+def _cell(column: str) -> Column:
+    """Counting bytes is free and counting characters is not, so only long texts are measured."""
+    text = F.col(column).cast("string")
+    cut = F.left(text, F.lit(MAX_CELL_LENGTH))
+    return F.when(F.octet_length(text) > MAX_CELL_LENGTH, cut).otherwise(text)
+
+
+def _read_partition(
+    layout: SheetLayout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A workbook that a spreadsheet program has saved again takes the general, slower reader."""
+    names = list(layout.columns)
+    for file in (batch.slice(no, 1) for batch in batches for no in range(len(batch))):
+        content = file.column(2)[0].as_py()
+        if not content or not is_as_written(content):
+            for records in decode_batches(layout, [file]):
+                yield records.filter(records["verdict"].is_null()).select(names)
+            continue
+        _, header = next(read_first_sheet(content), (1, {}))
+        places = {name: no - 1 for no, name in sorted(header.items(), reverse=True)}
+        if places.keys() >= set(names):
+            n_skipped = 1
+            for block in read_blocks(content, max(header)):
+                if len(block[0]):
+                    columns = [block[places[name]] for name in names]
+                    yield pa.record_batch(columns, names).slice(n_skipped)
+                    n_skipped = 0
 
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A workbook gets its name only once it is complete, so a retried task does no harm."""
     file_system, root = arrow_locator()(folder)
     file_system.create_dir(root)
-    rows = (
-        row
+    blocks = (
+        (number, batch.filter(pc.equal(batch["workbook_no"], number)).columns[2:])
         for batch in batches
-        for row in zip(batch["workbook_no"].to_pylist(), batch["cells"].to_pylist())
+        for number in batch["workbook_no"].unique().to_pylist()
     )
-    for number, sheet in groupby(rows, key=itemgetter(0)):
+    for number, sheet in groupby(blocks, key=itemgetter(0)):
         unfinished, path = f"{root}/.part-{uuid.uuid4().hex}", f"{root}/part-{number:06d}.xlsx"
         with file_system.open_output_stream(unfinished) as stream:
-            write_sheet(stream, map(itemgetter(1), sheet))
+            write_blocks(stream, map(itemgetter(1), sheet))
         file_system.move(unfinished, path)
         yield pa.record_batch({"file_path": [path]})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover import Plan, Progress
+from cutover.functions.ordering import numbered
 from cutover.jobs import plan_index
 from cutover.jobs.stored_statuses import StoredReport
 from cutover.storage import buckets
@@ -74,3 +75,7 @@ def test_a_sweep_leaves_the_stored_tasks_in_their_buckets(
     assert shuffled(executed(stored.apply(updates, "it's 100%"))) == []
     assert len(stored.read().inputFiles()) == 16
     assert_same_table(stored.read(), Progress(plan, updates).tasks.select(stored.read().columns))
+
+
+def test_sorted_rows_get_their_numbers_without_another_shuffle(plan, executed):
+    assert shuffled(executed(numbered(plan.tasks, [], ["id_task"], "row_no"))) == []

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,27 @@ def test_any_text_survives_a_workbook(row):
     assert cells == {no: text for no, text in enumerate(row, 1) if text}
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.none() | st.text() | st.lists(BITS_OF_ESCAPES).map("".join)] * 3)))
+def test_any_text_survives_being_read_in_blocks(rows):
+    content = io.BytesIO()
+    xlsx.write_sheet(content, rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(xlsx, "_BLOCK_CHARACTERS", 100)
+        blocks = list(xlsx.read_blocks(content.getvalue(), 3))
+    found = [row for block in blocks for row in zip(*(texts.to_pylist() for texts in block))]
+    assert found == [tuple(text or None for text in row) for row in rows if any(row)]
+
+
+def test_a_workbook_that_was_saved_again_is_read_back_too(spark, output):
+    rows = spark.range(4).selectExpr("id", "'<' || id AS word")
+    write_workbooks(output, "books", rows, ["id"], max_rows=2)
+    with zipfile.ZipFile(output.path("books/part-000001.xlsx"), "a") as package:
+        package.writestr("docProps/app.xml", "<Properties/>")
+    expected = [(f"<{no}", str(no)) for no in range(4)]
+    assert tuples(read_workbooks(output, "books", ["word", "id"])) == expected
+
+
 def test_other_tools_can_read_a_repeated_export(odd, small, output):
     report = odd.progress.report()
     write_report(output, small.progress.report())
