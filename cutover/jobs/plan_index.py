@@ -72,10 +72,16 @@ class PlanIndex:
         the products that it lacks. A source comes with its first link and goes with its last.
         """
         products = delivery.owners_of_type(PRODUCT).select(*OWNER, "name_product")
+        is_many = is_whole or self.owners.is_many(products.count())
+
+        def stored_part(table: StoredTable) -> DataFrame:
+            if not is_many:
+                return table.look_up(products).select("stored.*")
+            rows = table.read().where(F.col("type_task") == PRODUCT)
+            return rows if is_whole else rows.join(products, list(OWNER), "semi")
 
         def differences(table: StoredTable, delivered: DataFrame, *names: str) -> DataFrame:
-            stored = table.read() if is_whole else table.look_up(products).select("stored.*")
-            stored = stored.where(F.col("present") & (F.col("type_task") == PRODUCT))
+            stored = stored_part(table).where("present")
             comes, goes = delivered.withColumn("sign", F.lit(1)), stored.select(*names, F.lit(-1))
             net = comes.union(goes).groupBy(delivered.columns).agg(F.sum("sign").alias("sign"))
             return materialize(net.where(F.col("sign") != 0))

@@ -231,10 +231,10 @@ class StoredReport:
             .join(leaving, "id_task", "full")
             .join(self._rewiring(change), "id_task", "left")
         )
-        tasks = self.table.look_up(materialize(news), keep_missing=True)
+        tasks = self.table.look_up(as_table(news, "news", COMPACT), keep_missing=True)
         updated = _updated(tasks.withColumn("report", F.lit(None)))
         as_before = F.struct(*tasks.select("stored.*").columns).eqNullSafe(F.col("stored"))
-        touched = materialize(updated.where(~as_before).drop("stored", "cause"))
+        touched = as_table(updated.where(~as_before).drop("stored", "cause"), "touched", COMPACT)
         if not change.owners.isEmpty():
             contents = (self.table, touched), *self.index.contents(change)
             commit_jointly(StoredTable.upsert, self._label(name), *contents)

@@ -1,10 +1,11 @@
 """A Parquet table that is kept up to date by adding folders of changed rows."""
 
 import math
+import operator
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -131,6 +132,9 @@ class StoredTable:
         n_rows, n_bytes, *buckets = rows.agg(
             F.count("*"), total_bytes(rows), *(F.collect_set(self._bucket(n)) for n in counts)
         ).first()
+        if live and live[0].is_joinable and not self.found_by and self.is_many(n_rows):
+            found = self._joined(rows, live)
+            return found if keep_missing else found.where(F.isnotnull("stored"))
         layers = self._layers(live, dict(zip(counts, buckets)))
         versions = union_all(layers).select(*by, F.struct(*types.names).alias("stored"), "_layer")
         is_small = n_bytes <= MAX_BROADCAST_BYTES
@@ -187,9 +191,32 @@ class StoredTable:
         return live[first:]
 
     def _current(self, commits: Sequence[_Commit]) -> DataFrame:
+        """Where changes are many, only their keys are brought to the buckets of older rows."""
         if len(commits) == 1:
             return self._whole(commits[0])
-        return self._overlay(self._layers(commits))
+        n_changes = sum(commit.n_rows for commit in commits[1:])
+        if not self.is_many(n_changes) or not commits[0].is_joinable or self.found_by:
+            return self._overlay(self._layers(commits))
+        key, later = list(self.key), None
+        has_null = reduce(operator.or_, map(F.isnull, key))
+        parts = [self._overlay([rows.where(has_null) for rows in self._layers(commits)])]
+        for commit in reversed(commits):
+            rows = self._whole(commit).where(~has_null)
+            parts.append(rows if later is None else rows.join(later, key, "anti"))
+            later = rows.select(key) if later is None else later.union(rows.select(key))
+        return union_all(parts).select(parts[0].columns)
+
+    def _joined(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        """``rows`` with what the latest commit that knows their key has ``stored``, or null."""
+        found = rows.withColumn("stored", F.lit(None).cast(StructType.fromDDL(self.schema)))
+        names = {name: f"_key_{no}" for no, name in enumerate(self.key)}
+        keys = [F.col(name).alias(alias) for name, alias in names.items()]
+        same_key = [F.col(name) == F.col(alias) for name, alias in names.items()]
+        for commit in reversed(commits):
+            older = self._whole(commit).select(*keys, F.struct("*").alias("_older"))
+            both = found.join(older, [*same_key, F.isnull("stored")], "left")
+            found = both.select(*rows.columns, F.coalesce("stored", "_older").alias("stored"))
+        return found
 
     def _whole(self, commit: _Commit) -> DataFrame:
         if not commit.is_joinable or not can_hold_buckets(commit.path):

@@ -10,8 +10,8 @@ from cutover import Plan, Progress
 from cutover.functions.ordering import numbered
 from cutover.jobs import plan_index
 from cutover.jobs.stored_statuses import StoredReport
-from cutover.storage import buckets
-from tests.support import assert_same_table
+from cutover.storage import buckets, stored_table
+from tests.support import assert_same_table, in_order, tuples
 
 N_PRODUCTS = 1_200
 
@@ -79,3 +79,21 @@ def test_a_sweep_leaves_the_stored_tasks_in_their_buckets(
 
 def test_sorted_rows_get_their_numbers_without_another_shuffle(plan, executed):
     assert shuffled(executed(numbered(plan.tasks, [], ["id_task"], "row_no"))) == []
+
+
+def test_many_keys_are_brought_to_the_buckets(spark, output, executed, monkeypatch):
+    def rows(keys: list, n: int) -> DataFrame:
+        return spark.createDataFrame([(key, n) for key in keys], table.schema)
+
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_BYTES", 0)
+    table = output.bucketed_table("t", "key bigint, n int", ["key"])
+    versions = [[*range(9_000), 7, None], [*range(1_500), 8, None], [*range(1_200, 1_600), -1]]
+    expected = []
+    for n, keys in enumerate(versions):
+        (table.upsert if n else table.replace)(rows(keys, n))
+        expected = [row for row in expected if row[0] not in keys] + [(key, n) for key in keys]
+    assert tuples(table.read()) == in_order(expected)
+
+    found = table.look_up(spark.range(-2, 2_000).toDF("key")).select("stored.*")
+    assert tuples(found) == sorted(row for row in expected if row[0] in range(-2, 2_000))
+    assert max(shuffled(executed(found)) + shuffled(executed(table.read()))) < 2_100
