@@ -243,9 +243,12 @@ class Plan:
         return splittable_join(located, self.owners, OWNER, "anti").select(rows.columns)
 
     def follow(
-        self, tasks: DataFrame, with_neighbours: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        tasks: DataFrame,
+        with_neighbours: Callable[[DataFrame], DataFrame] | None = None,
+        links_only: bool = False,
     ) -> DataFrame:
-        """Hand each row on to every direct dependent of its task.
+        """Hand each row on to its task's direct dependents, or to those across ``links_only``.
 
         ``tasks`` needs the owner and ``step``. In the result ``TASK_PLACE`` describes the
         dependent, and all other columns are carried along. Only steps with a dependent across
@@ -271,9 +274,10 @@ class Plan:
             )
 
         with_neighbours = with_neighbours or partial(splittable_join, self.neighbours, on=OWNER)
-        within = step_on(self.template.within_owner)
-        across = with_neighbours(step_on(self.template.across_links))
-        return arrive(within, "worked_on").union(arrive(across, "neighbour"))
+        across = arrive(with_neighbours(step_on(self.template.across_links)), "neighbour")
+        if links_only:
+            return across
+        return arrive(step_on(self.template.within_owner), "worked_on").union(across)
 
     def dependencies_among(self, tasks: DataFrame) -> DataFrame:
         """The dependencies with both ends in ``tasks``.

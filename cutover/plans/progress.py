@@ -1,18 +1,24 @@
-"""A plan with the reported statuses laid over it, and the task report."""
+"""A plan with the reported statuses laid over it, and the task report.
+
+To derive readiness, statuses are gathered per owner and joined to the owners before those are
+stamped into tasks. The tasks, which are several times as many and much wider, are not shuffled.
+"""
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import union_all
 from cutover.functions.statuses import is_done, report_status
 from cutover.functions.text import joined
 from cutover.plans import updates as log
-from cutover.plans.plan import TASK_PLACE, Plan
+from cutover.plans.plan import OWNER, TASK_PLACE, Plan
 from cutover.plans.prerequisite_lists import tasks_with_prerequisites
+from cutover.plans.template import Direction
 from cutover.session import concurrently
 from cutover.sources.schemas import UPDATES
-from cutover.storage.scratch import materialize
+from cutover.storage.scratch import COMPACT, as_table, materialize
 
 REPORT_COLUMNS = (
     "id_task",
@@ -24,6 +30,9 @@ REPORT_COLUMNS = (
     "depends_on",
 )
 
+_REPORT = ("reported", *log.POSITION)
+_GATHERED = ("reports", "done_steps", "n_done_linked")
+
 
 class Progress:
     """Where every task of a plan stands, given a log of status updates.
@@ -49,6 +58,27 @@ class Progress:
                 lambda: materialize(last) if reported is None else reported,
             )
 
+    @cached_property
+    def reported_owners(self) -> DataFrame:
+        """The plan's owners with the ``reports`` on their tasks, as a map by step."""
+        return self._beside_owners(self._reports, reports=_by_step("report"))
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        """``reported_owners`` with their ``done_steps``, and by step the ``n_done_linked``.
+
+        Those are the done prerequisites at linked owners. Counts combine before the shuffle, so a
+        task that waits for a third of all products costs no more than any other.
+        """
+        done = self._reports.where(is_done("report.reported")).drop("report")
+        counts = self.plan.follow(done, links_only=True).groupBy(*OWNER, "step").count()
+        return self._beside_owners(
+            union_all([self._reports, counts]),
+            reports=_by_step("report"),
+            done_steps=F.collect_list(F.when(is_done("report.reported"), F.col("step"))),
+            n_done_linked=_by_step("count"),
+        )
+
     @cached_property
     def reported_tasks(self) -> DataFrame:
         """The plan's tasks with ``reported`` and its position; nothing is derived."""
@@ -60,29 +90,14 @@ class Progress:
         tasks = self.reported_tasks.where(~is_done("reported"))
         return materialize(tasks.select(*TASK_PLACE, "n_prerequisites", "reported"))
 
-    @cached_property
-    def done_counts(self) -> DataFrame:
-        """``n_done_prerequisites`` for each task that has any.
-
-        Counts combine before the shuffle, so a task that waits for a third of all products
-        costs no more than any other.
-        """
-        done = self.plan.locate(self.reported.where(is_done("reported")).select("id_task"))
-        dependents = self.plan.follow(done).groupBy("id_task")
-        return dependents.agg(F.count("*").alias("n_done_prerequisites"))
-
     @cached_property
     def tasks(self) -> DataFrame:
         """``reported_tasks`` with ``n_done_prerequisites`` and the resulting ``status``."""
-        return self._with_status(self.plan.tasks)
+        return self._with_status(self.plan.tasks_of(self.owners))
 
     def materialized(self) -> "Progress":
-        """The same progress with ``tasks`` computed once, for jobs that read it several times."""
-        stored = Progress(self.plan, self.updates, self.reported)
-        stored.tasks = materialize(self.tasks)
-        stored.reported_tasks = stored.tasks.select(self.reported_tasks.columns)
-        stored.done_counts = stored.tasks.select(self.done_counts.columns)
-        return stored
+        """The same progress with ``owners`` computed once, for jobs that read it several times."""
+        return self._stored
 
     def unknown_updates(self) -> DataFrame:
         """The rows of the log that name no task of the plan."""
@@ -93,15 +108,44 @@ class Progress:
 
         A format whose cells have a greatest length asks for the ``first_prerequisites`` only.
         """
-        tasks = tasks_with_prerequisites(self.plan, first_prerequisites)
+        plan = self.plan.with_parts(self._stored.owners, self._stored.plan.links)
+        tasks = tasks_with_prerequisites(plan, first_prerequisites)
         return self._with_status(tasks).select(*REPORT_COLUMNS)
 
+    @cached_property
+    def _stored(self) -> "Progress":
+        stored = self._of_owners(self.plan, as_table(self.owners, "owners", COMPACT))
+        stored.owners, stored._stored = stored.reported_owners, stored
+        return stored
+
+    def _of_owners(self, plan: Plan, reported_owners: DataFrame) -> "Progress":
+        other = Progress(plan, self.updates, self.reported)
+        other.reported_owners = reported_owners
+        other.reported_tasks = _with_report(plan.tasks_of(reported_owners)).drop(*_GATHERED)
+        return other
+
+    @cached_property
+    def _reports(self) -> DataFrame:
+        located = self.plan.locate(self.reported).where(F.isnotnull("type_task"))
+        return located.select(*OWNER, "step", F.struct(*_REPORT).alias("report"))
+
+    def _beside_owners(self, rows: DataFrame, **gathered: Column) -> DataFrame:
+        """An owner has few rows per step. Its name leads the key, so that sorts compare less."""
+        key = list(reversed(OWNER))
+        columns = (column.alias(name) for name, column in gathered.items())
+        by_owner = rows.repartition(*key).groupBy(*key).agg(*columns)
+        owners = self.plan.owners
+        return owners.join(by_owner.hint("merge"), key, "left").select(*owners.columns, *gathered)
+
     def _with_status(self, tasks: DataFrame) -> DataFrame:
+        within, _ = self.plan.adjacent_steps(Direction.UPSTREAM)
+        n_within = F.array_size(F.array_intersect(within, F.col("done_steps")))
+        n_linked = F.try_element_at("n_done_linked", F.col("step"))
         return (
-            tasks.join(self.reported, "id_task", "left")
-            .join(self.done_counts, "id_task", "left")
-            .fillna({"n_done_prerequisites": 0})
+            _with_report(tasks)
+            .withColumn("n_done_prerequisites", F.zeroifnull(n_within) + F.zeroifnull(n_linked))
             .withColumn("status", report_status())
+            .drop(*_GATHERED)
         )
 
 
@@ -109,3 +153,15 @@ def flat_report(report: DataFrame) -> DataFrame:
     """The task report with ``depends_on`` as one text cell, for formats without lists."""
     has_lists = ("depends_on", "array<string>") in report.dtypes
     return report.withColumn("depends_on", joined("depends_on")) if has_lists else report
+
+
+def _by_step(column: str) -> Column:
+    """An aggregate: the column's non-null values as a map by ``step``."""
+    entry = F.when(F.isnotnull(column), F.struct("step", column))
+    return F.map_from_entries(F.collect_list(entry))
+
+
+def _with_report(tasks: DataFrame) -> DataFrame:
+    report = F.try_element_at("reports", F.col("step"))
+    own = (report[column].alias(column) for column in _REPORT)
+    return tasks.select("id_task", *tasks.drop("id_task").columns, *own)

@@ -30,9 +30,9 @@ def validate_plan_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the task report as Parquet, JSON and CSV, and read each folder back."""
+    """Export the task report as Parquet and as gzipped JSON and CSV, and read each folder back."""
     data = Workspace(spark, data_dir)
-    folders = write_report(data.output("export_tasks"), data.progress.report())
+    folders = write_report(data.output("export_tasks"), data.progress.report(), compressed=True)
     return union_all(
         flat_report(rows).select(F.lit(file_format).alias("file_format"), "*")
         for file_format, rows in folders.items()

@@ -9,8 +9,11 @@ from cutover.plans.graph import Graph
 from cutover.plans.progress import flat_report
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
+from cutover.storage.scratch import COMPACT
 
 REPORT_FORMATS = ("parquet", "json", "csv")
+# A gzipped file can only be read by a single task, so none gets more rows than this.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 def write_graph(output: Output, graph: Graph, file_format: str = "parquet") -> Graph:
@@ -40,18 +43,24 @@ def read_graph(output: Output, root: str | None = None) -> Graph:
 
 
 def write_report(
-    output: Output, report: DataFrame, formats: Sequence[str] = REPORT_FORMATS
+    output: Output,
+    report: DataFrame,
+    formats: Sequence[str] = REPORT_FORMATS,
+    compressed: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the task report into one folder per format, and return each as read back.
 
     ``depends_on`` stays a list where the format has lists. The report is computed once:
     the other formats are converted from the Parquet folder, which is always written.
+    If ``compressed``, the text files are gzipped, and Parquet uses its Zstandard codec.
     """
-    written = {"parquet": output.write("parquet", report)}
+    for_parquet = {"compression": COMPACT} if compressed else {}
+    for_text = _GZIPPED if compressed else {}
+    written = {"parquet": output.write("parquet", report, **for_parquet)}
 
     def convert(file_format: str) -> DataFrame:
         rows = flat_report(written["parquet"]) if file_format == "csv" else written["parquet"]
-        return output.write(file_format, rows, file_format)
+        return output.write(file_format, rows, file_format, **for_text)
 
     others = [file_format for file_format in formats if file_format not in written]
     converted = concurrently(output.spark, *(partial(convert, other) for other in others))

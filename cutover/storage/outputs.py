@@ -69,9 +69,11 @@ class Output:
         write(staged := f"{self._place_in_attic(name)}-unfinished")
         self._swap_in(name, staged)
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Write a table and return it as read back with its declared schema."""
-        self.publish(name, partial(_save, rows, file_format))
+    def write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", **options: str | int
+    ) -> DataFrame:
+        """Write a table with further writer ``options``; return it as read back with its schema."""
+        self.publish(name, partial(_save, rows, file_format, **options))
         return self._read_back(name, rows, file_format)
 
     def write_together(
@@ -199,5 +201,5 @@ class Output:
         return self.attic or files.qualified(self.spark, self.folder) + REPLACED
 
 
-def _save(rows: DataFrame, file_format: str, path: str) -> None:
-    rows.write.save(path, file_format, **write_options(file_format))
+def _save(rows: DataFrame, file_format: str, path: str, **options: str | int) -> None:
+    rows.write.save(path, file_format, **write_options(file_format), **options)

@@ -97,3 +97,8 @@ def test_many_keys_are_brought_to_the_buckets(spark, output, executed, monkeypat
     found = table.look_up(spark.range(-2, 2_000).toDF("key")).select("stored.*")
     assert tuples(found) == sorted(row for row in expected if row[0] in range(-2, 2_000))
     assert max(shuffled(executed(found)) + shuffled(executed(table.read()))) < 2_100
+
+
+def test_the_report_is_made_without_shuffling_its_tasks(plan, updates, executed):
+    report = Progress(plan, updates).report()
+    assert max(shuffled(executed(report))) < report.count() / 2

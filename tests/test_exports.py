@@ -1,6 +1,7 @@
 """Exports can be read back without loss, and a rerun takes the place of the run before."""
 
 import csv
+import gzip
 import io
 import json
 import zipfile
@@ -68,6 +69,14 @@ def test_other_tools_can_read_a_repeated_export(odd, small, output):
     assert sorted(tuple(record.values()) for record in records) == tuples(report)
 
 
+def test_a_compressed_export_holds_the_same_rows_in_plain_gzip(odd, output):
+    report = odd.progress.report()
+    for rows in write_report(output, report, compressed=True).values():
+        assert tuples(flat_report(rows)) == tuples(flat_report(report))
+    texts = [gzip.decompress(path.read_bytes()) for path in Path(output.folder).rglob("*.csv.gz")]
+    assert {text.partition(b"\n")[0].decode() for text in texts} == {",".join(REPORT_COLUMNS)}
+
+
 def test_workbooks_split_at_the_row_limit_and_a_rerun_leaves_no_old_file(spark, output):
     def numbers(count: int, word: str):
         return spark.range(count).select("id", F.lit(word).alias("word"))
