@@ -175,9 +175,11 @@ class StoredReport:
     def _patch(self, updates: DataFrame, last: DataFrame, name: str) -> DataFrame:
         """Look up the tasks that a delivery touches, and write just those."""
         last = _beside_stored(last, self.table, *_STANDING)
+        is_many = self.table.is_many(n_tasks := last.count())
+        with_neighbours = self.index.joined_to_neighbours if is_many else self.index.with_neighbours
         news, _ = concurrently(
             self.plan.spark,
-            lambda: materialize(self._news(last, self.index.with_neighbours)),
+            lambda: self.table.alongside(self._news(last, with_neighbours), n_tasks),
             lambda: self._quarantine_unknown(updates, _flips(last), name),
         )
         tasks = self.table.look_up(news, keep_missing=True)
@@ -257,9 +259,9 @@ class StoredReport:
 
 def _beside_stored(last: DataFrame, table: StoredTable, *columns: str) -> DataFrame:
     """A delivery's ``last`` word on each id, with the ``stored`` position and other ``columns``."""
-    last = table.look_up(last, keep_missing=True)
-    is_stored = F.isnotnull("stored.id_task")
-    return materialize(last.withColumn("stored", F.when(is_stored, _stored(*POSITION, *columns))))
+    found = table.look_up(last, keep_missing=True)
+    stored = F.when(F.isnotnull("stored.id_task"), _stored(*POSITION, *columns))
+    return table.alongside(found.withColumn("stored", stored), last.count())
 
 
 def _stored(*columns: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutover.sources.schemas import InputSchema
 from cutover.storage import files
-from cutover.storage.scratch import materialize
+from cutover.storage.scratch import COMPACT, materialize
 from cutover.streaming.watching import WatchedFolder
 
 REPLAY_INCREMENTS = 3
@@ -47,7 +47,8 @@ def replay(
         rows = materialize(rows.exceptAll(filed))
     if n_rows := rows.count():
         rows_per_file = math.ceil(n_rows / (2 * increments))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, compression=COMPACT)
+        writer.parquet(folder, mode="append")
     files.create_folder(spark, folder)
     n_files = len(files.matching(spark, folder, "*.parquet"))
     return watch_table(spark, folder, schema, math.ceil(n_files / increments) or 1)

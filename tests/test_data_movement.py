@@ -102,3 +102,16 @@ def test_many_keys_are_brought_to_the_buckets(spark, output, executed, monkeypat
 def test_the_report_is_made_without_shuffling_its_tasks(plan, updates, executed):
     report = Progress(plan, updates).report()
     assert max(shuffled(executed(report))) < report.count() / 2
+
+
+def test_an_increment_too_small_for_a_sweep_joins_the_links_in_their_buckets(
+    plan, updates, output, executed, monkeypatch
+):
+    stored, some = StoredReport(plan, output), updates.where("row_seq < 1200")
+    stored.initialize()
+    monkeypatch.delattr(plan_index.PlanIndex, "with_neighbours")
+    assert shuffled(executed(stored.apply(some, "some"))) == []
+    assert not stored.table.superseded()
+    assert_same_table(stored.read(), Progress(plan, some).tasks.select(stored.read().columns))
+    stored.apply(updates, "all")
+    assert_same_table(stored.read(), Progress(plan, updates).tasks.select(stored.read().columns))
