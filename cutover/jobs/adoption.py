@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.functions.sets import content_digest
 from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_plan import TEMPLATE_TABLE, read_plan
@@ -31,7 +32,9 @@ _OUTCOMES_TABLE, _ARCHIVE_TABLE = "adoption", "archived_tasks"
 _ARCHIVED = ("description", "type_task", "worked_on", "reported", *POSITION)
 
 
-def adopt_template(draft: Draft, updates: DataFrame, output: Output) -> DataFrame:
+def adopt_template(
+    draft: Draft, updates: DataFrame, output: Output, loaded: Progress | None = None
+) -> DataFrame:
     """Move the plan that ``load_plan`` stored to the steps of a draft; tell each task's outcome.
 
     Sources, products and links stay. Statuses come from ``updates``, so those for formerly unknown
@@ -42,32 +45,53 @@ def adopt_template(draft: Draft, updates: DataFrame, output: Output) -> DataFram
 
     A removed task is returned with its status and prerequisites under the old template, any other
     with those under the draft, and with its custom fields as JSON.
+
+    A caller that has just stored the plan under these updates passes it as ``loaded``, so that
+    catalogue and log need not be reduced a second time.
     """
     if not _is_in_force(draft, output):
-        old = Progress(read_plan(output), updates)
+        old = loaded or Progress(read_plan(output), updates)
         new = Progress(old.plan.with_template(draft.template), updates, old.reported).materialized()
+        is_shared = F.col("step").isin(_shared_steps(old.plan.template, draft.template))
+        before, after = (progress.tasks.where(~is_shared) for progress in (old, new))
         changes, _ = concurrently(
             output.spark,
-            lambda: materialize(_compared(old, new, draft.template_id)),
+            lambda: materialize(_compared(before, after, draft.template_id)),
             lambda: output.quarantine("updates", new.unknown_updates()),
         )
         steps = draft.template.to_table(output.spark, custom_fields=True)
+        kept = new.tasks.where(is_shared).withColumns(
+            {"template_id": F.lit(draft.template_id).cast("bigint"), "outcome": F.lit(KEPT)}
+        )
+        others = changes.drop(*_ARCHIVED)
         tables = {
             **progress_graph(new, custom_fields=True).tables,
             TEMPLATE_TABLE: steps.withColumn("template_id", F.lit(draft.template_id)),
-            _OUTCOMES_TABLE: changes.drop(*_ARCHIVED),
+            _OUTCOMES_TABLE: others.union(kept.select(others.columns)),
         }
         removed = changes.where(F.col("outcome") == REMOVED)
         archived = removed.select("template_id", "id_task", *_ARCHIVED)
         if output.locations(_ARCHIVE_TABLE):
             archived = archived.subtract(*output.read_together(_ARCHIVE_TABLE))
         output.write_together(tables, appended={_ARCHIVE_TABLE: archived})
+    return _with_fields(output.read(_OUTCOMES_TABLE), output).select(*OUTCOME_COLUMNS)
 
-    vertices, outcomes = output.read_together("vertices", _OUTCOMES_TABLE)
-    fields = vertices.where(F.col("type") == TASK).select(
-        F.col("name").alias("id_task"), F.to_json(CUSTOM_FIELDS).alias(CUSTOM_FIELDS)
-    )
-    return outcomes.join(fields, "id_task", "left").select(*OUTCOME_COLUMNS)
+
+def _with_fields(outcomes: DataFrame, output: Output) -> DataFrame:
+    """The JSON is made once per step. Outcomes that were stored without it go by the vertices."""
+    as_json = F.to_json(CUSTOM_FIELDS).alias(CUSTOM_FIELDS)
+    if "step" not in outcomes.columns:
+        tasks = output.read("vertices").where(F.col("type") == TASK)
+        fields = tasks.select(F.col("name").alias("id_task"), as_json)
+        return outcomes.join(fields, "id_task", "left")
+    fields = output.read(TEMPLATE_TABLE).select(F.col("id_task").alias("step"), as_json)
+    return splittable_join(outcomes, broadcast_if_small(fields), ["step"], "left")
+
+
+def _shared_steps(old: Template, new: Template) -> list[str]:
+    """The steps that give the same tasks under both templates, which need no comparison."""
+    types = {step.id: step.type_task for step in old.task_steps}
+    return [step.id for step in new.task_steps if types.get(step.id) == step.type_task]
 
 
 def _is_in_force(draft: Draft, output: Output) -> bool:
@@ -84,15 +108,16 @@ def _is_in_force(draft: Draft, output: Output) -> bool:
     return content(adopted) == content(draft.template)
 
 
-def _compared(old: Progress, new: Progress, template_id: int) -> DataFrame:
+def _compared(old: DataFrame, new: DataFrame, template_id: int) -> DataFrame:
     state = ("status", "n_prerequisites")
-    before = old.tasks.select("id_task", F.struct(*state).alias("old"), *_ARCHIVED)
-    after = new.tasks.select("id_task", F.struct(*state).alias("new"))
+    before = old.select("id_task", F.struct(*state).alias("old"), *_ARCHIVED)
+    after = new.select("id_task", "step", F.struct(*state).alias("new"))
     outcome = F.when(F.isnull("old"), ADDED).when(F.isnull("new"), REMOVED).otherwise(KEPT)
     return before.join(after, "id_task", "full").select(
         F.lit(template_id).cast("bigint").alias("template_id"),
         "id_task",
         outcome.alias("outcome"),
         *(F.coalesce("new", "old")[column].alias(column) for column in state),
+        "step",
         *_ARCHIVED,
     )

@@ -62,15 +62,20 @@ def load_plan(progress: Progress, output: Output) -> Graph:
     return output.after_checks(lambda: screen_inputs(progress, output), store)
 
 
-def load_plan_if_changed(plan: Plan, updates: DataFrame, output: Output) -> None:
-    """``load_plan``, unless the stored plan began with just these inputs, whatever it is now."""
+def load_plan_if_changed(plan: Plan, updates: DataFrame, output: Output) -> Progress | None:
+    """``load_plan``, unless the stored plan began with just these inputs, whatever it is now.
+
+    Returns what it has stored, if anything.
+    """
     inputs = (plan.catalog.select(*CATALOG.required), updates.select(*UPDATES.required))
     digests = concurrently(output.spark, *(partial(content_digest, rows) for rows in inputs))
     origin = "-".join(map(str, [plan.template.digest, *digests]))
     loads = output.stored_table("loads", "origin string", ["origin"])
-    if loads.last_label() != origin:
-        load_plan(Progress(plan, updates), output)
-        loads.replace(constant_rows(output.spark, [(origin,)], origin="string"), origin)
+    if loads.last_label() == origin:
+        return None
+    load_plan(progress := Progress(plan, updates).materialized(), output)
+    loads.replace(constant_rows(output.spark, [(origin,)], origin="string"), origin)
+    return progress
 
 
 def stored_template(output: Output) -> Template | None:

@@ -53,10 +53,10 @@ def adopt_template(spark: SparkSession, data_dir: str, template_id: int | None =
     output = data.output("adopt_template")
     draft = choose_draft(spread(data.table(TEMPLATE_FILES)), template_id, like=data.template)
     Plan(data.catalog, draft.template).require_distinct_ids()
-    stored_plan.load_plan_if_changed(data.plan, data.updates, output)
+    loaded = stored_plan.load_plan_if_changed(data.plan, data.updates, output)
     if draft.template_id is None:
         return constant_rows(spark, [], **adoption.OUTCOME_COLUMNS)
-    return adoption.adopt_template(draft, data.updates, output)
+    return adoption.adopt_template(draft, data.updates, output, loaded)
 
 
 def repair_plan_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover import Plan, Progress
+from cutover import Plan, Progress, Template
 from cutover.functions.ordering import numbered
-from cutover.jobs import plan_index
+from cutover.jobs import adoption, plan_index, stored_plan
+from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_statuses import StoredReport
 from cutover.storage import buckets, stored_table
 from tests.support import assert_same_table, in_order, tuples
@@ -115,3 +116,21 @@ def test_an_increment_too_small_for_a_sweep_joins_the_links_in_their_buckets(
     assert_same_table(stored.read(), Progress(plan, some).tasks.select(stored.read().columns))
     stored.apply(updates, "all")
     assert_same_table(stored.read(), Progress(plan, updates).tasks.select(stored.read().columns))
+
+
+def test_an_adoption_compares_only_the_steps_that_differ(
+    plan, updates, output, executed, monkeypatch
+):
+    def compare_and_count(old: DataFrame, new: DataFrame, template_id: int) -> DataFrame:
+        sizes.extend([old.count(), new.count()])
+        return compare(old, new, template_id)
+
+    sizes, compare = [], adoption._compared
+    monkeypatch.setattr(adoption, "_compared", compare_and_count)
+    steps = plan.template.to_table(plan.spark).where("id_task <> '7'").withColumn("days", F.lit(2))
+    loaded = stored_plan.load_plan_if_changed(plan, updates, output)
+    draft = Draft(1, Template.from_table(steps), leaves=None)
+    outcomes = adoption.adopt_template(draft, updates, output, loaded)
+    assert (sizes, shuffled(executed(outcomes))) == ([N_PRODUCTS + 1, 0], [])
+    kinds = outcomes.select("outcome", "custom_fields").distinct()
+    assert tuples(kinds) == [("kept", '{"days":2}'), ("removed", None)]
