@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import expand, look_up
-from cutover.functions.joins import broadcast_if_small, splittable_join, tiled_join, union_all
+from cutover.functions.joins import (
+    broadcast_if_small,
+    hint_if_small,
+    splittable_join,
+    tiled_join,
+    union_all,
+)
 from cutover.functions.statuses import COUNT_COLUMNS, percentage, status_counts
 from cutover.plans.graph import EDGE_KEY, VERTEX_KEY, Graph
 from cutover.plans.plan import OWNER, Plan, task_id
@@ -79,14 +85,16 @@ def find_roots(plan: Plan, names: DataFrame) -> DataFrame:
     owners = plan.owners.select(
         F.col("worked_on").alias("root"), F.col("type_task").alias("type"), *OWNER, "n_links"
     )
-    tasks = plan.tasks.select(
-        F.col("id_task").alias("root"), F.lit(TASK).alias("type"), *OWNER, "n_links", "step"
+    plan.require_distinct_ids()
+    wanted = materialize(names.select("root").distinct())
+    # A task's id tells its owner, so the tasks of all other owners need not be made.
+    places = plan.locate(wanted.withColumn("id_task", F.col("root"))).dropna(subset="step")
+    tasks = splittable_join(plan.owners, hint_if_small(places), OWNER).select(
+        "root", F.lit(TASK).alias("type"), *OWNER, "n_links", "step"
     )
-    wanted = broadcast_if_small(names.select("root").distinct())
     meant = F.min_by(F.struct(*OWNER, "n_links", "step"), look_up(F.col("type"), NAME_PRECEDENCE))
     return materialize(
-        union_all([owners, tasks])
-        .join(wanted, "root", "semi")
+        union_all([owners.join(hint_if_small(wanted), "root", "semi"), tasks])
         .groupBy("root")
         .agg(meant.alias("meant"))
         .select("root", "meant.*")

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover import Plan, Progress, Template
+from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan
 from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_statuses import StoredReport
+from cutover.operators import lineage
 from cutover.storage import buckets, stored_table
 from tests.support import assert_same_table, in_order, tuples
 
@@ -134,3 +136,10 @@ def test_an_adoption_compares_only_the_steps_that_differ(
     assert (sizes, shuffled(executed(outcomes))) == ([N_PRODUCTS + 1, 0], [])
     kinds = outcomes.select("outcome", "custom_fields").distinct()
     assert tuples(kinds) == [("kept", '{"days":2}'), ("removed", None)]
+
+
+def test_roots_are_found_without_making_all_tasks(plan, monkeypatch):
+    monkeypatch.delattr(Plan, "tasks_of")
+    names = constant_rows(plan.spark, [("p3",), ("CRM_2",), ("p3_2",), (None,)], root="string")
+    roots = lineage.find_roots(plan.with_template(plan.template), names)
+    assert tuples(roots) == [("CRM_2", "SOURCE", "CRM", 400, "2"), ("p3", "PRODUCT", "p3", 2, None)]
