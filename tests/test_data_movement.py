@@ -11,7 +11,7 @@ from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan
 from cutover.jobs.custom_fields import Draft
-from cutover.jobs.stored_statuses import StoredReport
+from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.operators import lineage
 from cutover.storage import buckets, stored_table
 from tests.support import assert_same_table, in_order, tuples
@@ -143,3 +143,21 @@ def test_roots_are_found_without_making_all_tasks(plan, monkeypatch):
     names = constant_rows(plan.spark, [("p3",), ("CRM_2",), ("p3_2",), (None,)], root="string")
     roots = lineage.find_roots(plan.with_template(plan.template), names)
     assert tuples(roots) == [("CRM_2", "SOURCE", "CRM", 400, "2"), ("p3", "PRODUCT", "p3", 2, None)]
+
+
+def test_a_delivery_meets_the_stored_statuses_in_their_buckets(
+    plan, updates, output, executed, monkeypatch
+):
+    def look_up_and_note(table, rows: DataFrame, keep_missing: bool) -> DataFrame:
+        found.append(look_up(table, rows, keep_missing))
+        return found[-1]
+
+    found, look_up = [], stored_table.StoredTable.look_up
+    monkeypatch.setattr(stored_table.StoredTable, "look_up", look_up_and_note)
+    stored = StoredStatuses(plan, output)
+    stored.initialize()
+    stored.merge(updates, "all")
+    assert [shuffled(executed(rows)) for rows in found] == [[]]
+    n_done = 3 * N_PRODUCTS
+    expected = [(None, plan.tasks.count() - n_done), ("done", n_done)]
+    assert tuples(stored.read().groupBy("status").count()) == expected
