@@ -1,7 +1,8 @@
 """How statuses changed, in the order of the log.
 
 Most tasks have a handful of updates and go through a plain window. Busy tasks are found
-first and sequenced in slices, so that no task's history has to fit one partition.
+first and sequenced in slices, so that no task's history has to fit one partition. The number
+of partitions follows the length of the log, so their size does not.
 """
 
 from collections.abc import Callable
@@ -9,13 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.functions.ordering import in_sequence, in_sliced_sequence
 from cutover.plans import updates as log
-from cutover.plans.plan import Plan
-from cutover.plans.updates import POSITION
-
-BUSY_TASK_UPDATES = 100_000
+from cutover.plans.plan import OWNER, Plan
+from cutover.plans.updates import BUSY_TASK_UPDATES, POSITION
 
 
 def status_history(updates: DataFrame, busy_updates: int = BUSY_TASK_UPDATES) -> DataFrame:
@@ -41,7 +39,11 @@ def status_history(updates: DataFrame, busy_updates: int = BUSY_TASK_UPDATES) ->
             F.col("next").isNull().alias("is_current"),
         )
 
-    return _per_task(updates, versions, busy_updates)
+    ordinary, busy, n_partitions = _split(updates, busy_updates)
+    whole = versions(log.without_copies(ordinary.repartition(n_partitions, "task")), in_sequence)
+    if busy is None:
+        return whole
+    return whole.union(versions(log.without_copies(busy), in_sliced_sequence))
 
 
 def status_transitions(
@@ -49,32 +51,31 @@ def status_transitions(
 ) -> DataFrame:
     """Per template step, how often tasks went from one reported status to another."""
 
+    def located(rows: DataFrame) -> DataFrame:
+        places = plan.locate(rows.withColumnRenamed("task", "id_task"))
+        return places.where(F.isnotnull("type_task")).select(*task, "status", *POSITION)
+
     def changes(rows: DataFrame, sequence: Callable) -> DataFrame:
+        # A copy comes right after its original, and so is no transition.
         return (
-            sequence(rows, ["task"], POSITION, ["status"])
+            sequence(rows, task, [*POSITION, "status"], ["status"])
             .where(~F.col("previous.status").eqNullSafe(F.col("status")))
-            .groupBy("task", F.col("previous.status").alias("before"), "status")
+            .groupBy(*task, F.col("previous.status").alias("before"), "status")
             .count()
-            .toDF("id_task", "from_status", "to_status", "count")
+            .toDF(*task, "from_status", "to_status", "count")
+            .join(plan.owners, list(OWNER), "semi")
         )
 
-    return (
-        plan.known(_per_task(updates, changes, busy_updates))
-        .groupBy("step", "from_status", "to_status")
-        .agg(F.sum("count").alias("n_transitions"), F.count("*").alias("n_tasks"))
+    task = [*reversed(OWNER), "step"]
+    ordinary, busy, n_partitions = _split(updates, busy_updates)
+    # One shuffle by owner serves the window, the count per task and the join.
+    counts = changes(located(ordinary).repartition(n_partitions, *OWNER), in_sequence)
+    if busy is not None:
+        counts = counts.union(changes(located(log.without_copies(busy)), in_sliced_sequence))
+    return counts.groupBy("step", "from_status", "to_status").agg(
+        F.sum("count").alias("n_transitions"), F.count("*").alias("n_tasks")
     )
 
 
-def _per_task(updates: DataFrame, analyse: Callable, busy_updates: int) -> DataFrame:
-    """Run ``analyse`` on each task's distinct updates, with the sequencing that suits its size."""
-    updates = log.with_task(updates).select("task", "status", *POSITION)
-    busy = broadcast_if_small(updates.groupBy("task").count().where(F.col("count") > busy_updates))
-
-    def analyse_whole(rows: DataFrame) -> DataFrame:
-        return analyse(log.without_copies(rows.repartition("task")), in_sequence)
-
-    if busy.isEmpty():
-        return analyse_whole(updates)
-    sliced = log.without_copies(splittable_join(updates, busy, ["task"], "semi"))
-    others = splittable_join(updates, busy, ["task"], "anti")
-    return analyse_whole(others).union(analyse(sliced, in_sliced_sequence))
+def _split(updates: DataFrame, busy_updates: int) -> log.SplitLog:
+    return log.split_off_busy(updates.select("task", "status", *POSITION), busy_updates)

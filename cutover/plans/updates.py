@@ -6,14 +6,28 @@ the same position are copies. A null status withdraws the earlier report.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cutover.functions.joins import broadcast_if_small, splittable_join
 from cutover.plans.plan import Plan
+from cutover.storage.buckets import partition_count
 
 POSITION = ("batch_seq", "row_seq")
+BUSY_TASK_UPDATES = 100_000
+
+# Busy tasks are sought among groups of tasks, this many of which have a busy task's updates.
+_GROUPS_PER_BUSY_TASK = 64
+
+
+class SplitLog(NamedTuple):
+    """The updates of ``ordinary`` tasks, which fit ``n_partitions``, and of any ``busy`` ones."""
+
+    ordinary: DataFrame
+    busy: DataFrame | None
+    n_partitions: int
 
 
 def position() -> Column:
@@ -49,6 +63,28 @@ def by_task(updates: DataFrame) -> GroupedData:
     return with_task(updates).groupBy(F.xxhash64("task").alias("digest"), "task")
 
 
+def split_off_busy(updates: DataFrame, busy_updates: int = BUSY_TASK_UPDATES) -> SplitLog:
+    """Set the tasks with more than ``busy_updates`` apart, and leave out updates without a task.
+
+    Counting per task would hold every id in memory. So updates are counted per hash group first,
+    and per task only within the few groups that are large enough to hide a busy one.
+    """
+    n_rows, updates = updates.count(), with_task(updates)
+    n_partitions = partition_count(updates.sparkSession, n_rows)
+    n_groups = _GROUPS_PER_BUSY_TASK * n_rows // max(busy_updates, 1) + 1
+    grouped = updates.select("task", F.pmod(F.xxhash64("task"), F.lit(n_groups)).alias("group"))
+
+    def crowded(rows: DataFrame, key: str) -> DataFrame:
+        return broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > busy_updates))
+
+    if (groups := crowded(grouped, "group")).isEmpty():
+        return SplitLog(updates, None, n_partitions)
+    if (busy := crowded(splittable_join(grouped, groups, ["group"], "semi"), "task")).isEmpty():
+        return SplitLog(updates, None, n_partitions)
+    parts = (splittable_join(updates, busy, ["task"], how) for how in ("anti", "semi"))
+    return SplitLog(*parts, n_partitions)
+
+
 def latest(updates: DataFrame, *carried: str) -> DataFrame:
     """The last word on each task, in batch or on a stream.
 

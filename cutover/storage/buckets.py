@@ -24,6 +24,11 @@ def bucket_count(n_rows: int, at_least: int) -> int:
     return at_least
 
 
+def partition_count(spark: SparkSession, n_rows: int) -> int:
+    """The ``bucket_count`` for a shuffle: the session's number of partitions, or more."""
+    return bucket_count(n_rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def can_hold_buckets(path: str) -> bool:
     """The catalog would take the wildcard characters in a path for a pattern."""
     return files.literal(path) == path

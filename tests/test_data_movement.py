@@ -12,7 +12,7 @@ from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan
 from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
-from cutover.operators import lineage
+from cutover.operators import history, lineage
 from cutover.storage import buckets, stored_table
 from tests.support import assert_same_table, in_order, tuples
 
@@ -161,3 +161,11 @@ def test_a_delivery_meets_the_stored_statuses_in_their_buckets(
     n_done = 3 * N_PRODUCTS
     expected = [(None, plan.tasks.count() - n_done), ("done", n_done)]
     assert tuples(stored.read().groupBy("status").count()) == expected
+
+
+def test_a_longer_log_is_sequenced_in_more_partitions(plan, updates, executed, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 300)
+    for log, n_partitions in ((updates, 16), (updates.union(updates), 32)):
+        transitions = history.status_transitions(plan, log)
+        assert f", {n_partitions}), REPARTITION_BY_NUM" in executed(transitions)
+        assert tuples(transitions) == [(no, None, "done", N_PRODUCTS, N_PRODUCTS) for no in "123"]
