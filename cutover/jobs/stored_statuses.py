@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import constant_rows
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
 from cutover.functions.sets import content_digest
 from cutover.functions.statuses import done_change, is_done, report_status
 from cutover.jobs.plan_index import PlanChange, PlanIndex
@@ -165,10 +165,12 @@ class StoredReport:
             untouched = {"status": F.lit(WAITING), "n_done_prerequisites": F.lit(0)}
             rows = plan.tasks.withColumns(untouched)
         else:
-            reported = materialize(reported)
-            tasks = Progress(plan, constant_rows(plan.spark, [], **UPDATES.columns), reported).tasks
-            dormant = plan.unknown(reported).withColumn("n_done_prerequisites", F.lit(0))
-            rows = materialize(union_all([tasks, dormant]))
+            reported = as_table(reported, "reported", COMPACT)
+            progress = Progress(plan, constant_rows(plan.spark, [], **UPDATES.columns), reported)
+            unknown = broadcast_if_small(plan.unknown(reported.select("id_task")))
+            dormant = reported.join(unknown, "id_task", "semi")
+            tasks = progress.materialized().tasks
+            rows = union_all([tasks, dormant.withColumn("n_done_prerequisites", F.lit(0))])
         contents = (self.table, rows), *self.index.contents(PlanChange.from_nothing(plan))
         commit_jointly(StoredTable.replace, self._label("plan"), *contents)
 

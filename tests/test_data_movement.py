@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cutover import Plan, Progress, Template
 from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
-from cutover.jobs import adoption, plan_index, stored_plan
+from cutover.jobs import adoption, plan_index, stored_plan, stored_statuses
 from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.operators import history, lineage
@@ -169,3 +169,13 @@ def test_a_longer_log_is_sequenced_in_more_partitions(plan, updates, executed, m
         transitions = history.status_transitions(plan, log)
         assert f", {n_partitions}), REPARTITION_BY_NUM" in executed(transitions)
         assert tuples(transitions) == [(no, None, "done", N_PRODUCTS, N_PRODUCTS) for no in "123"]
+
+
+def test_a_first_report_is_stored_without_a_scratch_copy_of_its_tasks(
+    plan, updates, output, monkeypatch
+):
+    monkeypatch.delattr(stored_statuses, "materialize")
+    stored = StoredReport(plan, output)
+    stored.initialize(updates)
+    assert stored.table.n_versions() == plan.tasks.count() + 3
+    assert_same_table(stored.read(), Progress(plan, updates).tasks.select(stored.read().columns))
