@@ -9,6 +9,7 @@ by the Kaplan-Meier estimate. The date is the one to expect if no task stalls fo
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from cutover.plans import updates as log
 from cutover.plans.longest_chains import longest_chains
 from cutover.plans.plan import OWNER, TASK_PLACE, Plan
 from cutover.plans.progress import Progress
-from cutover.storage.scratch import materialize
+from cutover.storage.buckets import as_buckets, partition_count
 from cutover.vocabulary import COMMITTED, DONE, PRODUCT
 
 # However long a committed task has run, this share of its usual work is still to come.
@@ -39,7 +40,8 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     """
     span = progress.updates.agg(F.min("reported_at"), F.max("reported_at")).first()
     outset, now = map(moment, span)
-    history = materialize(_task_history(progress))
+    n_buckets = partition_count(progress.plan.spark, progress.plan.tasks.count())
+    history = as_buckets(_task_history(progress, n_buckets), "history", ["id_task"], n_buckets)
     tasks = _with_remaining_days(history, _usual_spans(progress.plan, history, outset, now), now)
     chains = (
         longest_chains(progress.plan, tasks.where(~is_done("reported")), (PRODUCT,))
@@ -61,12 +63,26 @@ def product_finish_forecast(progress: Progress) -> DataFrame:
     )
 
 
-def _task_history(progress: Progress) -> DataFrame:
-    """Each task with its team, and with the start and end of its current attempt.
+def _task_history(progress: Progress, n_partitions: int) -> DataFrame:
+    """Each task with its team and its ``_attempts``."""
+    plan = progress.plan
+    teams = owner_traits(plan).select(*OWNER, "scrum_team")
+    return (
+        plan.tasks_of(plan.owners.join(teams, list(OWNER)))
+        .select(*TASK_PLACE, "n_prerequisites", "scrum_team")
+        .repartition(n_partitions, "id_task")
+        .join(_attempts(progress.updates), "id_task", "left")
+    )
+
+
+def _attempts(updates: DataFrame, busy_updates: int = log.BUSY_TASK_UPDATES) -> DataFrame:
+    """Per task, what was last ``reported``, and the start and end of its current attempt.
 
     A task that is done ended when its unbroken run of such reports began. Its work, or that of a
     committed task, started with the run of commitments that leads up to there. So whatever
     happened before a task was reopened or withdrawn is forgotten.
+
+    The log is shuffled once, for windows. Only busy tasks take joins, which can be split.
     """
 
     def last(condition: Column) -> Column:
@@ -76,27 +92,26 @@ def _task_history(progress: Progress) -> DataFrame:
         is_current = F.col(since).isNull() | (log.position() > F.col(since))
         return F.min(F.when((status == wanted) & is_current, F.col("reported_at")))
 
-    plan, status = progress.plan, F.coalesce("status", F.lit(""))
-    updates = log.with_task(progress.updates).withColumnRenamed("task", "id_task")
-    not_done = updates.groupBy("id_task").agg(last(status != DONE).alias("done_since"))
-    updates = splittable_join(updates, not_done, ["id_task"])
-    interrupts = (status != COMMITTED) & (log.position() <= F.col("done_since"))
-    not_in_work = updates.groupBy("id_task").agg(last(interrupts).alias("committed_since"))
-    moments = (
-        splittable_join(updates, not_in_work, ["id_task"])
-        .groupBy("id_task")
-        .agg(
+    def by_window(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return rows.withColumn(name, value.over(Window.partitionBy("task")))
+
+    def by_join(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return splittable_join(rows, rows.groupBy("task").agg(value.alias(name)), ["task"])
+
+    def attempts(rows: DataFrame, with_total: Callable) -> DataFrame:
+        rows = with_total(rows, "done_since", last(status != DONE))
+        interrupts = (status != COMMITTED) & (log.position() <= F.col("done_since"))
+        rows = with_total(rows, "committed_since", last(interrupts))
+        return rows.groupBy(F.col("task").alias("id_task")).agg(
+            F.max(F.struct(*log.POSITION, "status"))["status"].alias("reported"),
             first(COMMITTED, "committed_since").alias("started_at"),
             first(DONE, "done_since").alias("ended_at"),
         )
-    )
-    teams = owner_traits(plan).select(*OWNER, "scrum_team")
-    return (
-        plan.tasks_of(plan.owners.join(teams, list(OWNER)))
-        .join(progress.reported, "id_task", "left")
-        .select(*TASK_PLACE, "n_prerequisites", "scrum_team", "reported")
-        .join(moments, "id_task", "left")
-    )
+
+    status = F.coalesce("status", F.lit(""))
+    ordinary, busy, n_partitions = log.split_off_busy(updates, busy_updates)
+    whole = attempts(ordinary.repartition(n_partitions, "task"), by_window)
+    return whole if busy is None else whole.union(attempts(busy, by_join))
 
 
 def _usual_spans(plan: Plan, history: DataFrame, outset: Column, now: Column) -> Column:

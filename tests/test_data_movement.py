@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutover import Plan, Progress, Template
+from cutover.forecasts import products
 from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan, stored_statuses
@@ -179,3 +180,9 @@ def test_a_first_report_is_stored_without_a_scratch_copy_of_its_tasks(
     stored.initialize(updates)
     assert stored.table.n_versions() == plan.tasks.count() + 3
     assert_same_table(stored.read(), Progress(plan, updates).tasks.select(stored.read().columns))
+
+
+def test_attempts_take_one_shuffle_of_the_log_and_agree_for_busy_tasks(odd, executed):
+    attempts = products._attempts(odd.updates)
+    assert len(shuffled(executed(attempts))) == 1
+    assert_same_table(attempts, products._attempts(odd.updates, busy_updates=3))
