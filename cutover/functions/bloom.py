@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutover.functions.joins import MAX_BROADCAST_BYTES, splittable_join, total_bytes, union_all
+from cutover.storage.scratch import materialize
+
 # A filter has at most 2**21 words. At 32 bytes a row that is the 64 MiB which may be broadcast.
 WORD_BITS = 21
 
@@ -21,6 +24,13 @@ def possible_matches(
     are never shuffled. With a million keys about one other row in 60,000 passes, and with ten
     million one in 130. The key columns must have the same types on both sides.
     """
+    return sifted(rows, keys, on, word_bits)[0]
+
+
+def sifted(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], word_bits: int = WORD_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``possible_matches``, and all other ``rows``. Equal keys end up on the same side."""
     digest = F.xxhash64(*on)
     word = F.pmod(digest, F.lit(2**word_bits))
     places = (F.shiftrightunsigned(digest, 58 - 6 * no) % 64 for no in range(_BITS_PER_KEY))
@@ -28,7 +38,19 @@ def possible_matches(
     bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    words = F.broadcast(words)
+    return rows.join(words, passes, "semi"), rows.join(words, passes, "anti")
+
+
+def sparse_left_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A left join in which few ``rows`` match, and at most those few are shuffled."""
+    other = materialize(other)
+    if other.agg(total_bytes(other)).first()[0] <= max_bytes:
+        return rows.join(F.broadcast(other), list(on), "left")
+    candidates, unmatched = sifted(rows, other, on)
+    return union_all([splittable_join(candidates, other, on, "left"), unmatched])
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
-from cutover.functions.text import joined, pieces, strip
+from cutover.functions.bloom import possible_matches, sifted, sparse_left_join
+from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.text import joined, pieces, strip, unnest
 from cutover.operators.catalog_audit import source_spelling_variants
 from cutover.operators.log_audit import meant_status, unknown_status_tasks
 from cutover.plans.plan import Plan, stamp_tasks, task_id
 from cutover.plans.progress import Progress
-from cutover.plans.updates import POSITION
+from cutover.plans.updates import POSITION, last_reports
 from cutover.session import concurrently
 from cutover.storage.outputs import Output
-from cutover.storage.scratch import materialize
+from cutover.storage.scratch import COMPACT, as_table, materialize
 from cutover.vocabulary import SOURCE
 
 
@@ -29,10 +30,11 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     catalog = output.write("product_catalog", _respell(plan.catalog, respelt))
     repaired_plan = Plan(catalog, plan.template).materialized
 
-    renames = broadcast_if_small(_task_renames(repaired_plan, updates, respelt))
+    renames = _task_renames(repaired_plan, updates, respelt)
     rows = updates.select("task", "status", *POSITION, F.struct("*").alias("row"))
-    rows = splittable_join(rows, renames, ["task"], "left").withColumn("new_status", meant_status())
-    row = F.col("row")
+    rows = sparse_left_join(rows, renames, ["task"]).withColumn("new_status", meant_status())
+    altered = rows.where(F.isnotnull("new_task") | F.isnotnull("new_status"))
+    altered, row = materialize(altered.drop("row")), F.col("row")
     corrections = [
         splittable_join(plan.links, respelt, ["source"]).select(
             *_correction("source_systems", "source", "preferred"), "id_product"
@@ -40,15 +42,16 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     ]
     for field in ("task", "status"):
         row = row.withField(field, F.coalesce(f"new_{field}", field))
-        changed = rows.where(F.isnotnull(f"new_{field}"))
+        changed = altered.where(F.isnotnull(f"new_{field}"))
         corrections.append(changed.select(*_correction(field, field, f"new_{field}"), *POSITION))
     log, corrections = output.write_all(
         status_updates=rows.select(row.alias("row")).select("row.*"),
         corrections=union_all(corrections).distinct(),
     )
 
-    repaired = Progress(repaired_plan, log)
-    touched = splittable_join(log, corrections.dropna(subset=POSITION), POSITION, "semi")
+    repaired = Progress(repaired_plan, log, _last_reports(log, altered, progress.reported))
+    places = altered.dropna(subset=POSITION)
+    touched = splittable_join(possible_matches(log, places, POSITION), places, POSITION, "semi")
     counts = touched.select(F.col("task").alias("id_task"), *POSITION).distinct().groupBy("id_task")
     counts, _ = concurrently(
         plan.spark,
@@ -64,15 +67,25 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     )
 
 
+def _last_reports(log: DataFrame, altered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The last words of the repaired log. Only ids that ``altered`` rows had or have can differ."""
+    names = altered.select(F.explode(F.array("task", "new_task")).alias("task"))
+    _, same = sifted(earlier, names.toDF("id_task"), ["id_task"])
+    anew = last_reports(possible_matches(log, names, ["task"]))
+    return same.unionByName(as_table(anew, "reported", COMPACT))
+
+
 def _correction(field: str, old: str, new: str) -> list[Column]:
     values = [F.col(old).alias("old_value"), F.col(new).alias("new_value")]
     return [F.lit(field).alias("field"), *values]
 
 
 def _respell(catalog: DataFrame, respelt: DataFrame) -> DataFrame:
-    """Each distinct list is rewritten once, and keeps its order, its repeats and its padding."""
+    """Each list that needs it is rewritten once, and keeps its order, repeats and padding."""
     key = F.md5("source_systems").alias("list")
-    lists = catalog.select("source_systems").distinct().withColumn("list", key)
+    listed = unnest(catalog.selectExpr("source_systems", "source_systems AS source"), "source")
+    lists = possible_matches(listed, respelt, ["source"]).select("source_systems").distinct()
+    lists = lists.withColumn("list", key)
     entries = lists.select("list", F.posexplode(pieces("source_systems")).alias("place", "piece"))
     piece = F.coalesce(F.replace("piece", F.col("source"), F.col("preferred")), "piece")
     in_order = F.sort_array(F.collect_list(F.struct("place", piece.alias("piece"))))
@@ -84,7 +97,7 @@ def _respell(catalog: DataFrame, respelt: DataFrame) -> DataFrame:
     )
     rows = catalog.select(key, F.struct("*").alias("row"))
     row = F.col("row").withField("source_systems", F.coalesce("rewritten", "row.source_systems"))
-    matched = splittable_join(rows, broadcast_if_small(rewritten), ["list"], "left")
+    matched = sparse_left_join(rows, rewritten, ["list"])
     return matched.select(row.alias("row")).select("row.*")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cutover import Plan, Progress, Template
 from cutover.forecasts import products
+from cutover.functions.bloom import sparse_left_join
 from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan, stored_statuses
@@ -186,3 +187,11 @@ def test_attempts_take_one_shuffle_of_the_log_and_agree_for_busy_tasks(odd, exec
     attempts = products._attempts(odd.updates)
     assert len(shuffled(executed(attempts))) == 1
     assert_same_table(attempts, products._attempts(odd.updates, busy_updates=3))
+
+
+def test_corrections_too_many_to_broadcast_do_not_move_the_whole_log(updates, executed):
+    renames = updates.where("row_seq < 40").select("task", F.lower("task").alias("new_task"))
+    log = updates.withColumn("task", F.nullif("task", F.lit("S1_1")))
+    joined = sparse_left_join(log, renames, ["task"], max_bytes=0)
+    assert max(shuffled(executed(joined))) <= 40
+    assert_same_table(joined, log.join(renames, "task", "left"))
