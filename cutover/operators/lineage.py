@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.constants import expand, look_up
-from cutover.functions.joins import (
-    broadcast_if_small,
-    hint_if_small,
-    splittable_join,
-    tiled_join,
-    union_all,
-)
+from cutover.functions.joins import hint_if_small, splittable_join, tiled_join, union_all
 from cutover.functions.statuses import COUNT_COLUMNS, percentage, status_counts
 from cutover.plans.graph import EDGE_KEY, VERTEX_KEY, Graph
 from cutover.plans.plan import OWNER, Plan, task_id
@@ -101,19 +95,26 @@ def find_roots(plan: Plan, names: DataFrame) -> DataFrame:
     )
 
 
-def reached_vertices(plan: Plan, roots: DataFrame, direction: Direction) -> DataFrame:
-    """``(root, type, name, hops)`` for each of ``find_roots`` and every vertex it reaches."""
+def reached_vertices(
+    plan: Plan, roots: DataFrame, direction: Direction, with_owner: bool = False
+) -> DataFrame:
+    """``(root, type, name, hops)`` for each of ``find_roots`` and every vertex it reaches.
+
+    ``with_owner`` adds ``worked_on``: the name of a task's owner, or of the owner itself.
+    """
     # The kinds of root: at most one per template step, and the two types of owner.
     starts = [Place(*row) for row in roots.select("type_task", "step").distinct().collect()]
-    return _vertices(_reach(plan, roots, starts, Routes(plan.template, direction)))
+    reach = _reach(plan, roots, starts, Routes(plan.template, direction))
+    return _vertices(reach, "worked_on") if with_owner else _vertices(reach)
 
 
 def subgraphs(graph: Graph, members: DataFrame, direction: Direction) -> Graph:
     """Per ``root``, the subgraph induced by all it reaches in ``direction``.
 
     An edge that leaves a member in that direction ends at a member, so one join finds them.
+    ``members`` must be cheap to read again.
     """
-    members = broadcast_if_small(members)
+    members = hint_if_small(members)
     near_end = "source" if direction is Direction.DOWNSTREAM else "target"
     return Graph(
         splittable_join(graph.vertices, members, VERTEX_KEY),
@@ -196,7 +197,7 @@ def _on_route(ring: DataFrame, ring_name: Column) -> DataFrame:
     return ring.select("root", "worked_on", F.concat_ws("/", ring_name, "start").alias("route"))
 
 
-def _vertices(reach: _Reach) -> DataFrame:
+def _vertices(reach: _Reach, *carried: str) -> DataFrame:
     places = {
         route: [(*place, hops) for place, hops in places.items()]
         for route, places in reach.routes.items()
@@ -207,4 +208,5 @@ def _vertices(reach: _Reach) -> DataFrame:
         F.nvl2("step", F.lit(TASK), "owner_type").alias("type"),
         F.coalesce(task_id("worked_on", "step"), "worked_on").alias("name"),
         "hops",
+        *carried,
     )

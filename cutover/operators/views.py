@@ -10,6 +10,7 @@ from cutover.plans.graph import VERTEX_KEY, Graph
 from cutover.plans.plan import Plan
 from cutover.plans.progress import Progress
 from cutover.plans.template import Direction
+from cutover.storage.scratch import materialize
 from cutover.vocabulary import COMMITTED, DONE, PRODUCT, READY, SOURCE, TASK
 
 # How vertices are drawn. A task has the colour of its owner's type, or of its status.
@@ -96,8 +97,10 @@ def lineage_view(progress: Progress, roots: DataFrame, direction: Direction) ->
     Only reported statuses are shown: such a cut-out need not hold all of a task's
     prerequisites, so a reader could not tell why the task is ready.
     """
-    members = lineage.reached_vertices(progress.plan, roots, direction).select("root", *VERTEX_KEY)
-    graph = graphs.progress_graph(progress).without_links()
+    reached = lineage.reached_vertices(progress.plan, roots, direction, with_owner=True)
+    reached = materialize(reached.drop("hops"))
+    graph = graphs.progress_graph(progress.among(reached)).without_links()
+    members = reached.select("root", *VERTEX_KEY)
     return _status_view(lineage.subgraphs(graph, members, direction), "root")
 
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutover.functions.joins import union_all
+from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
 from cutover.functions.statuses import is_done, report_status
 from cutover.functions.text import joined
 from cutover.plans import updates as log
@@ -99,6 +99,16 @@ class Progress:
         """The same progress with ``owners`` computed once, for jobs that read it several times."""
         return self._stored
 
+    def among(self, owners: DataFrame) -> "Progress":
+        """The cut-out of the owners that ``worked_on`` names, with the links of those products.
+
+        Its ``reported_tasks`` are right, but it lacks prerequisites and so cannot tell readiness.
+        """
+        names = broadcast_if_small(owners.select("worked_on").distinct())
+        links = splittable_join(self.plan.links, names.toDF("id_product"), ["id_product"], "semi")
+        owners = materialize(self.reported_owners.join(names, "worked_on", "semi"))
+        return self._of_owners(self.plan.with_parts(owners.drop(*_GATHERED), links), owners)
+
     def unknown_updates(self) -> DataFrame:
         """The rows of the log that name no task of the plan."""
         return log.for_unknown_tasks(self.updates, self.plan, named=self.reported)

@@ -14,7 +14,8 @@ from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan, stored_statuses
 from cutover.jobs.custom_fields import Draft
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
-from cutover.operators import history, lineage
+from cutover.operators import history, lineage, views
+from cutover.plans.template import Direction
 from cutover.storage import buckets, stored_table
 from tests.support import assert_same_table, in_order, tuples
 
@@ -195,3 +196,10 @@ def test_corrections_too_many_to_broadcast_do_not_move_the_whole_log(updates, ex
     joined = sparse_left_join(log, renames, ["task"], max_bytes=0)
     assert max(shuffled(executed(joined))) <= 40
     assert_same_table(joined, log.join(renames, "task", "left"))
+
+
+def test_a_view_makes_only_the_edges_of_the_owners_it_reaches(plan, updates, executed, monkeypatch):
+    roots = lineage.find_roots(plan, constant_rows(plan.spark, [("p3",)], root="string"))
+    monkeypatch.setattr(lineage, "hint_if_small", lambda rows: rows)
+    view = views.lineage_view(Progress(plan, updates), roots, Direction.UPSTREAM)
+    assert 0 < max(shuffled(executed(view.rows("root")))) < 100
