@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 
 from cutover.functions.joins import splittable_join, union_all
 from cutover.functions.statuses import open_task_status
-from cutover.plans.longest_chains import longest_chains
+from cutover.plans.longest_chains import Sweeps, longest_chains
 from cutover.plans.plan import OWNER, TASK_PLACE
 from cutover.plans.progress import Progress
 from cutover.storage.scratch import materialize
 from cutover.vocabulary import PRODUCT
 
 
+def owner_waves(progress: Progress) -> dict[str, DataFrame]:
+    """Per type, the owners with the waves of their open tasks as the ``ends`` of ``Sweeps``."""
+    return Sweeps(progress.plan).settle(progress.open_tasks.withColumn("cost", F.lit(1)))
+
+
 def task_waves(progress: Progress) -> DataFrame:
     """Each open task with the earliest ``wave`` it can be done in; null on or behind a cycle."""
     tasks = progress.open_tasks
-    chains = longest_chains(progress.plan, tasks.withColumn("cost", F.lit(1)))
+    chains = Sweeps(progress.plan).per_task(owner_waves(progress))
     wave = F.col("length").cast("int")
     status = open_task_status(wave.eqNullSafe(1)).alias("status")
     return tasks.join(chains, "id_task").select("id_task", status, wave.alias("wave"))

@@ -1,23 +1,38 @@
 """Planning the open tasks into sprints, under a limit per team.
 
 Going sprint by sprint would take as many passes as the busiest team has sprints. Instead, a full
-team serves the earlier wave first, so one pass per wave is enough: by then it is known from which
-sprint each of its tasks is available, and which of the team's places the earlier waves have left.
+team serves the earlier wave first. When a wave's turn comes, it is known from which sprint each of
+its tasks is available, and which of the team's places the earlier waves have left.
+
+An owner's tasks stand side by side in one row, whose ``ends`` start out as their ``waves`` and
+become their sprints. Teams affect each other only through sources that wait for one product and
+hold up another. Without those, one pass over each type of owner places all waves.
 """
 
+from itertools import groupby
+from math import inf
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.errors import InputError
-from cutover.functions.constants import constant_rows
-from cutover.functions.joins import splittable_join, union_all
+from cutover.functions.constants import constant
+from cutover.functions.joins import broadcast_if_small, splittable_join, union_all
 from cutover.functions.ordering import numbered
-from cutover.operators.chains import task_waves
-from cutover.plans.plan import OWNER, TASK_PLACE
+from cutover.functions.queues import place_waves
+from cutover.operators.chains import owner_waves
+from cutover.plans.longest_chains import Sweeps
+from cutover.plans.plan import OWNER, Plan, task_id
 from cutover.plans.progress import Progress
+from cutover.plans.template import Direction, Template
 from cutover.storage.scratch import as_table, materialize
+from cutover.vocabulary import PRODUCT, SOURCE
 
 TEAM_CAPACITY = 20
+# The queue of a team that may have more tasks than this is spread over the cluster.
+LARGE_TEAM_TASKS = 500_000
+# All other teams are placed in batches with at most this many tasks on average.
+BATCH_TASKS = 100_000
 
 # Tasks find their stretch of free places by an equi-join on blocks of this many turns.
 _TURNS_PER_BLOCK = 64
@@ -31,40 +46,121 @@ def sprint_schedule(progress: Progress, capacity: int = TEAM_CAPACITY) -> DataFr
     """
     if capacity < 1:
         raise InputError("capacity must be at least 1")
-    plan = progress.plan
-    tasks = as_table(
-        progress.open_tasks.join(task_waves(progress), "id_task")
-        .join(plan.teams, list(OWNER), "left")
-        .select(*TASK_PLACE, "scrum_team", "wave"),
-        "waves",
-    )
-    handed_on = plan.follow(tasks.select(*TASK_PLACE, F.col("id_task").alias("prerequisite")))
-    dependents = tasks.select("id_task", "scrum_team", "wave")
-    edges = splittable_join(handed_on.select("id_task", "prerequisite"), dependents, ["id_task"])
-    edges = materialize(edges)
-
-    never = dict.fromkeys(("available", "sprint_no"), F.lit(None).cast("bigint"))
-    placed = dependents.where(F.isnull("wave")).drop("wave").withColumns(never)
-    arrivals = constant_rows(plan.spark, [], scrum_team="string", available="int", n_all="bigint")
-    waves = tasks.dropna(subset="wave").groupBy("wave").agg(F.count("scrum_team"))
-    for wave, n_in_teams in sorted(waves.collect()):
-        if wave == 1:
-            due = dependents.where("wave = 1").drop("wave").withColumn("available", F.lit(1))
-        else:
-            earlier = placed.select(F.col("id_task").alias("prerequisite"), "sprint_no")
-            due = (
-                splittable_join(edges.where(F.col("wave") == wave), earlier, ["prerequisite"])
-                .groupBy("id_task", "scrum_team")
-                .agg((F.max("sprint_no") + 1).alias("available"))
-            )
-        if n_in_teams:
-            due = materialize(due)
-        parts = [due.where(F.isnull("scrum_team")).withColumn("sprint_no", F.col("available"))]
-        if n_in_teams:
-            arrivals = materialize(_arrivals(arrivals, due.dropna()))
-            parts.append(_queued(due.dropna(), arrivals, capacity))
-        placed = placed.unionByName(as_table(union_all(parts), "wave"))
-    return placed.select("id_task", "scrum_team", F.col("sprint_no").cast("int"))
+    plan, owners = progress.plan, owner_waves(progress)
+    columns = (*OWNER, "scrum_team", F.col("ends").alias("waves"), "ends")
+    teams = plan.teams.drop("type_task")
+    products = owners[PRODUCT].join(teams, "worked_on", "left").select(*columns)
+    sources = owners[SOURCE].withColumn("scrum_team", F.lit(None).cast("string")).select(*columns)
+
+    sweeps = Sweeps(plan)
+    of_products = _Queues(sweeps, PRODUCT, owners[PRODUCT].count(), capacity, _large_teams(plan))
+    of_sources = _Queues(sweeps, SOURCE, owners[SOURCE].count(), capacity)
+    source_waves = _waves_of(owners[SOURCE])
+    for waves in _passes(plan.template, _waves_of(owners[PRODUCT])):
+        products = of_products.place(products, sources, waves)
+        if later := [wave for wave in source_waves if wave > waves[0]]:
+            sources = of_sources.place(sources, products, later)
+    tasks = sweeps.per_task({SOURCE: sources, PRODUCT: products}, "scrum_team")
+    return tasks.select("id_task", "scrum_team", F.col("length").cast("int").alias("sprint_no"))
+
+
+def _waves_of(owners: DataFrame) -> list[int]:
+    waves = owners.select(F.explode("ends").alias("wave")).where(F.col("wave") < inf)
+    return sorted(int(row.wave) for row in waves.distinct().collect())
+
+
+def _passes(template: Template, waves: list[int]) -> list[list[int]]:
+    """Divide the products' ``waves`` so that no product waits for another within a pass.
+
+    Such a wait leads through a source task, and so spans two waves at least.
+    """
+    downstream = Direction.DOWNSTREAM
+    behind, todo = set(), template.steps_of(PRODUCT)
+    while todo:
+        later = template.adjacent(todo.pop(), downstream)
+        found = {step for step in later if step.type_task == SOURCE} - behind
+        behind |= found
+        todo += found
+    hands_back = any(template.across_links(step, downstream) for step in behind)
+    runs = groupby(waves, lambda wave: (wave - 1) // 2 if hands_back else 0)
+    return [list(run) for _, run in runs]
+
+
+def _large_teams(plan: Plan) -> DataFrame | None:
+    """Any teams that may have more than ``LARGE_TEAM_TASKS``, going by their catalogue rows."""
+    sizes = plan.catalog.dropna(subset="scrum_team").groupBy("scrum_team").count()
+    n_tasks = F.col("count") * len(plan.template.task_steps)
+    large = broadcast_if_small(sizes.where(n_tasks > LARGE_TEAM_TASKS))
+    return None if large.isEmpty() else large
+
+
+class _Queues:
+    """Places the tasks of one type of owner."""
+
+    def __init__(
+        self,
+        sweeps: Sweeps,
+        owner_type: str,
+        n_owners: int,
+        capacity: int,
+        large_teams: DataFrame | None = None,
+    ):
+        self.sweeps, self.owner_type = sweeps, owner_type
+        self.capacity, self.large_teams = capacity, large_teams
+        places = sweeps.places(owner_type)
+        self.steps = [
+            {"id": step.id, "slot": no, "reads": [*map(places.get, sweeps.earlier[step])]}
+            for no, step in enumerate(sweeps.steps[owner_type])
+        ]
+        # With several batches each, the partitions come out about equally large.
+        n_partitions = int(sweeps.plan.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.n_batches = max(n_owners * len(places) // BATCH_TASKS + 1, 4 * n_partitions)
+
+    def place(self, owners: DataFrame, others: DataFrame, waves: list[int]) -> DataFrame:
+        """``owners`` with the sprints of ``waves``, given those of the linked ``others``."""
+        owners = self.sweeps.with_linked_ends(self.owner_type, owners, others)
+        if self.large_teams is None:
+            return self._in_batches(owners, waves)
+        owners = as_table(owners, "owners")
+        ordinary, large = (
+            splittable_join(owners, self.large_teams, ["scrum_team"], how)
+            for how in ("anti", "semi")
+        )
+        return union_all([self._in_batches(ordinary, waves), self._wave_by_wave(large, waves)])
+
+    def _in_batches(self, owners: DataFrame, waves: list[int]) -> DataFrame:
+        """Bring each team together, so that one shuffle serves all ``waves``."""
+        steps, capacity = self.steps, self.capacity
+        batch = F.pmod(F.xxhash64(F.coalesce("scrum_team", "worked_on")), F.lit(self.n_batches))
+        placed = owners.groupBy(batch.alias("batch")).applyInArrow(
+            lambda rows: place_waves(rows, steps, waves, capacity),
+            owners.drop("linked_ends").schema,
+        )
+        return as_table(placed, "sprints")
+
+    def _wave_by_wave(self, owners: DataFrame, waves: list[int]) -> DataFrame:
+        """The same for teams of any size, at the price of a pass per wave."""
+        steps = constant(self.steps, "array<struct<id: string, slot: int, reads: array<int>>>")
+        wave, sprint = (F.col(column)[F.col("slot")] for column in ("waves", "ends"))
+        earlier = F.transform("reads", lambda place: F.concat("linked_ends", "ends")[place])
+        arrivals = (
+            owners.select("*", F.inline(steps))
+            .where(wave < waves[0])
+            .groupBy("scrum_team", sprint.cast("bigint").alias("available"))
+            .agg(F.count("*").alias("n_all"))
+        )
+        for wave_no in waves:
+            tasks = owners.select("*", F.inline(steps)).where(wave == wave_no)
+            id_task = task_id("worked_on", "id").alias("id_task")
+            available = (F.zeroifnull(F.array_max(earlier)) + 1).cast("bigint").alias("available")
+            due = materialize(tasks.select("worked_on", "slot", "scrum_team", id_task, available))
+            arrivals = materialize(_arrivals(arrivals, due))
+            by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "sprint_no"))).alias("new")
+            placed = _queued(due, arrivals, self.capacity).groupBy("worked_on").agg(by_slot)
+            ends = F.transform("ends", lambda end, no: F.coalesce(F.try_element_at("new", no), end))
+            owners = owners.join(placed, "worked_on", "left").withColumn("ends", ends)
+            owners = as_table(owners.drop("new"), "sprints")
+        return owners.drop("linked_ends")
 
 
 def _arrivals(earlier: DataFrame, due: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ Every chain starts out endless, and is settled once all chains before it are. Wh
 settles lies on or behind a cycle.
 """
 
-from collections.abc import Iterable
 from itertools import count, cycle
 from math import inf
 
@@ -18,12 +17,12 @@ from pyspark.sql import functions as F
 from cutover.functions.constants import constant, look_up
 from cutover.functions.joins import splittable_join, union_all
 from cutover.plans.plan import OWNER, Plan, task_id
-from cutover.plans.template import Direction
+from cutover.plans.template import Direction, Step
 from cutover.storage.scratch import materialize, materialize_pass
 from cutover.vocabulary import LIST_SEPARATOR, OTHER_OWNER_TYPE, OWNER_TYPES
 
 # The best chain up to a task. With the length negated, the least of several is the best.
-_END = "struct<minus_length: double, id_task: string, chain: string>"
+_END_WITH_IDS = "struct<minus_length: double, id_task: string, chain: string>"
 
 
 def longest_chains(
@@ -35,32 +34,23 @@ def longest_chains(
     cost of a chain up to and including the task, or null if it is endless. ``with_ids`` fills in
     the ``chain`` itself, which of equally long ones goes back through the smallest ids.
     """
-    sweeps = _Sweeps(plan, with_ids)
-    rows = sweeps.start(tasks)
-    n_endless = dict.fromkeys(OWNER_TYPES, inf)
-    n_idle_passes = 0
-    for pass_no, owner_type in zip(count(1), cycle(OWNER_TYPES)):
-        before = n_endless[owner_type]
-        if before:
-            swept = sweeps.sweep(owner_type, rows[owner_type], rows[OTHER_OWNER_TYPE[owner_type]])
-            rows[owner_type] = materialize_pass(swept, pass_no)
-            ends = sweeps.per_task(owner_type, rows[owner_type])
-            n_endless[owner_type] = ends.where(F.col("length").isNull()).count()
-        n_idle_passes = n_idle_passes + 1 if n_endless[owner_type] == before else 0
-        if n_idle_passes == len(OWNER_TYPES) or not any(map(n_endless.get, owner_types)):
-            break
-    return union_all(sweeps.per_task(owner_type, rows[owner_type]) for owner_type in owner_types)
-
-
-class _Sweeps:
+    sweeps = Sweeps(plan, with_ids)
+    return sweeps.per_task(sweeps.settle(tasks, owner_types))
+
+
+class Sweeps:
     """Works on owner rows with the arrays ``costs`` and ``ends``.
 
     Both have one entry per step of the owner's type, in the order of work, null where it is done.
+    Unless it is ``with_ids``, an end is a plain length, which Spark aggregates without sorting.
     """
 
-    def __init__(self, plan: Plan, with_ids: bool):
+    def __init__(self, plan: Plan, with_ids: bool = False):
         self.plan = plan
         self.with_ids = with_ids
+        self.end_type = _END_WITH_IDS if with_ids else "double"
+        endless = F.struct(F.lit(-inf), F.lit(None), F.lit(None)) if with_ids else F.lit(inf)
+        self.endless = endless.cast(self.end_type)
         template = plan.template
         self.earlier = {
             step: template.adjacent(step, Direction.UPSTREAM) for step in template.task_steps
@@ -70,7 +60,78 @@ class _Sweeps:
             kind: [step for step in in_order if step.type_task == kind] for kind in OWNER_TYPES
         }
 
-    def start(self, tasks: DataFrame) -> dict[str, DataFrame]:
+    def settle(
+        self, tasks: DataFrame, owner_types: tuple[str, ...] = OWNER_TYPES
+    ) -> dict[str, DataFrame]:
+        """For each of ``owner_types``, the owners of ``tasks`` with their final ``ends``."""
+        rows = self._start(tasks)
+        n_endless = dict.fromkeys(OWNER_TYPES, inf)
+        n_idle_passes = 0
+        for pass_no, kind in zip(count(1), cycle(OWNER_TYPES)):
+            before = n_endless[kind]
+            if before:
+                # No chain is settled before the first pass, so it has nothing to fetch.
+                others = rows[OTHER_OWNER_TYPE[kind]] if pass_no > 1 else None
+                swept = self._sweep(kind, self.with_linked_ends(kind, rows[kind], others))
+                rows[kind] = materialize_pass(swept, pass_no)
+                ends = self.per_task({kind: rows[kind]})
+                n_endless[kind] = ends.where(F.col("length").isNull()).count()
+            n_idle_passes = n_idle_passes + 1 if n_endless[kind] == before else 0
+            if n_idle_passes == len(OWNER_TYPES) or not any(map(n_endless.get, owner_types)):
+                break
+        return {kind: rows[kind] for kind in owner_types}
+
+    def handed_over(self, owner_type: str) -> dict[Step, int]:
+        """The steps of linked owners that this type waits for, with their slots over there."""
+        needed = {earlier for step in self.steps[owner_type] for earlier in self.earlier[step]}
+        other_steps = self.steps[OTHER_OWNER_TYPE[owner_type]]
+        return {step: no for no, step in enumerate(other_steps) if step in needed}
+
+    def places(self, owner_type: str) -> dict[Step, int]:
+        """Where each step stands in an owner's ``linked_ends``, followed by its ``ends``."""
+        steps = [*self.handed_over(owner_type), *self.steps[owner_type]]
+        return {step: no for no, step in enumerate(steps)}
+
+    def with_linked_ends(
+        self, owner_type: str, owners: DataFrame, others: DataFrame | None
+    ) -> DataFrame:
+        """Add ``linked_ends``: per step that is handed over, the best end at the linked ``others``.
+
+        Without ``others``, they are all taken to be endless.
+        """
+        slots = self.handed_over(owner_type).values()
+        if others is None or not slots:
+            return owners.withColumn("linked_ends", F.array_repeat(self.endless, len(slots)))
+        ends = {f"end_{slot}": F.col("ends")[slot] for slot in slots}
+        links = self.plan.neighbours.where(F.col("type_task") != owner_type)
+        best = (
+            splittable_join(links, others.withColumns(ends), ["worked_on"])
+            .groupBy(F.col("neighbour").alias("worked_on"))
+            .agg(F.array(*map(F.min if self.with_ids else F.max, ends)).alias("linked_ends"))
+        )
+        none_open = constant([None] * len(slots), f"array<{self.end_type}>")
+        linked = owners.join(best, "worked_on", "left")
+        return linked.withColumn("linked_ends", F.coalesce("linked_ends", none_open))
+
+    def per_task(self, rows: dict[str, DataFrame], *carried: str) -> DataFrame:
+        """One row per open task, given the owner ``rows`` by type."""
+        length = -F.col("end.minus_length") if self.with_ids else F.col("end")
+        chain = F.col("end.chain") if self.with_ids else F.lit(None).cast("string")
+
+        def tasks_of(kind: str) -> DataFrame:
+            step = constant([step.id for step in self.steps[kind]], "array<string>")[F.col("pos")]
+            ends = rows[kind].select(*OWNER, *carried, F.posexplode("ends").alias("pos", "end"))
+            return ends.where(F.col("end").isNotNull()).select(
+                task_id("worked_on", step).alias("id_task"),
+                *OWNER,
+                F.nullif(length, F.lit(inf)).alias("length"),
+                chain.alias("chain"),
+                *carried,
+            )
+
+        return union_all(map(tasks_of, rows))
+
+    def _start(self, tasks: DataFrame) -> dict[str, DataFrame]:
         """Per type, the owners of open tasks, all of whose chains are still endless."""
         slots = {step.id: no for steps in self.steps.values() for no, step in enumerate(steps)}
         costs = [
@@ -82,26 +143,18 @@ class _Sweeps:
             .groupBy(*OWNER)
             .agg(F.array(*costs).alias("costs"))
         )
-        endless = F.struct(F.lit(-inf), F.lit(None), F.lit(None)).cast(_END)
-        ends = F.transform("costs", lambda cost: F.when(cost.isNotNull(), endless))
+        ends = F.transform("costs", lambda cost: F.when(cost.isNotNull(), self.endless))
         return {
             kind: owners.where(F.col("type_task") == kind).withColumn("ends", ends)
             for kind in OWNER_TYPES
         }
 
-    def sweep(self, owner_type: str, owners: DataFrame, others: DataFrame) -> DataFrame:
-        """Work out all ends of ``owners`` anew, given those of the linked ``others``."""
-        steps, other_steps = self.steps[owner_type], self.steps[OTHER_OWNER_TYPE[owner_type]]
-        needed = {earlier for step in steps for earlier in self.earlier[step]}
-        handed_over = {step: no for no, step in enumerate(other_steps) if step in needed}
-        known = F.col("ends")
-        if handed_over:
-            owners = owners.join(self._best_of(others, handed_over.values()), "worked_on", "left")
-            none_open = constant([None] * len(handed_over), f"array<{_END}>")
-            known = F.concat(F.coalesce("linked_ends", none_open), known)
+    def _sweep(self, owner_type: str, owners: DataFrame) -> DataFrame:
+        """Work out all ends of ``owners`` anew, given their ``linked_ends``."""
+        steps, known = self.steps[owner_type], F.concat("linked_ends", "ends")
 
         # New ends are appended to the known ones; a step reads the latest end of each before it.
-        place = {step: no for no, step in enumerate([*handed_over, *steps])}
+        place = self.places(owner_type)
         n_known, todo = len(place), []
         for no, step in enumerate(steps):
             todo.append({"id": step.id, "slot": no, "reads": [*map(place.get, self.earlier[step])]})
@@ -113,33 +166,12 @@ class _Sweeps:
         )
         return owners.select(*OWNER, "costs", F.slice(ends, n_known + 1, len(steps)).alias("ends"))
 
-    def per_task(self, owner_type: str, owners: DataFrame) -> DataFrame:
-        """One row per open task."""
-        step = constant([step.id for step in self.steps[owner_type]], "array<string>")[F.col("pos")]
-        return (
-            owners.select(*OWNER, F.posexplode("ends").alias("pos", "end"))
-            .where(F.col("end").isNotNull())
-            .select(
-                task_id("worked_on", step).alias("id_task"),
-                *OWNER,
-                F.nullif(-F.col("end.minus_length"), F.lit(inf)).alias("length"),
-                "end.chain",
-            )
-        )
-
-    def _best_of(self, others: DataFrame, slots: Iterable[int]) -> DataFrame:
-        """Per owner, the best end in each of the ``slots`` among its neighbours."""
-        ends = {f"end_{slot}": F.col("ends")[slot] for slot in slots}
-        return (
-            splittable_join(self.plan.neighbours, others.withColumns(ends), OWNER)
-            .groupBy(F.col("neighbour").alias("worked_on"))
-            .agg(F.array(*map(F.min, ends)).alias("linked_ends"))
-        )
-
     def _next_end(self, ends: Column, step: Column) -> Column:
-        best = F.array_min(F.transform(step.reads, lambda place: ends[place]))
+        earlier = F.transform(step.reads, lambda place: ends[place])
         cost = F.col("costs")[step.slot]
-        id_task = task_id("worked_on", step.id) if self.with_ids else F.lit(None)
-        chain = F.concat_ws(LIST_SEPARATOR, best.chain, id_task) if self.with_ids else F.lit(None)
+        if not self.with_ids:
+            return F.coalesce(F.array_max(earlier), F.lit(0)) + cost
+        best, id_task = F.array_min(earlier), task_id("worked_on", step.id)
+        chain = F.concat_ws(LIST_SEPARATOR, best.chain, id_task)
         end = F.struct(F.coalesce(best.minus_length, F.lit(0)) - cost, id_task, chain)
-        return F.when(cost.isNotNull(), end.cast(_END))
+        return F.when(cost.isNotNull(), end.cast(_END_WITH_IDS))

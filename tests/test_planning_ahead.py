@@ -1,6 +1,7 @@
 """The sprint schedule, the repair of the inputs, and custom fields of template steps."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from cutover import InputError, Plan, Progress, Workspace
 from cutover.jobs.custom_fields import stamp_custom_fields
 from cutover.jobs.repairs import repair_inputs
+from cutover.operators import schedule as scheduling
 from cutover.queries import drafts, planning
+from cutover.storage import scratch
 from tests import datasets
 from tests.support import run_statement, tuples
 
@@ -31,6 +34,63 @@ def test_no_task_comes_too_early_or_is_put_off_needlessly(spark, folder_of, data
             assert all(load[team, passed] == capacity for passed in range(available, no))
 
 
+def test_more_waves_take_no_more_passes_over_the_tasks(spark, tmp_path_factory, monkeypatch):
+    def note_and_store(session) -> str:
+        n_stored[depth] += 1
+        return shared_folder(session)
+
+    n_stored, shared_folder = Counter(), scratch.shared_folder
+    monkeypatch.setattr(scratch, "shared_folder", note_and_store)
+    for depth in (2, 6):
+        chain = [(f"{no}", None, "PRODUCT", [f"{no - 1}"]) for no in range(1, depth + 1)]
+        tables = {
+            "task_template": [("0", None, "SOURCE", []), *chain],
+            "product_catalog": [("p", None, None, "CRM", None, None, "Team")],
+        }
+        data_dir = datasets.write(tables, tmp_path_factory.mktemp("chain"))
+        expected = [("CRM_0", None, 1), *((f"p_{no}", "Team", int(no) + 1) for no, *_ in chain)]
+        assert tuples(planning.sprint_schedule(spark, data_dir)) == expected
+    assert n_stored[6] == n_stored[2]
+
+
+@pytest.mark.parametrize("large_team_tasks", [100, 10_000])
+@pytest.mark.parametrize("last_needs", ["6", "7"])
+def test_teams_of_any_size_serve_by_wave_then_availability_then_id(
+    spark, tmp_path, monkeypatch, last_needs, large_team_tasks
+):
+    """Step 7 is a source's, so a product step that needs it makes teams wait for each other."""
+    chance, capacity = random.Random(5), 2
+    template = [*datasets.TEMPLATE, ("8", None, "PRODUCT", [last_needs, "5"])]
+    teams = {f"{no}": ["Large", "Large", "Large", "Small", "", None][no % 6] for no in range(36)}
+    sources = [f"S{no}" for no in range(20)]
+    catalog = [
+        (name, None, None, "|".join(chance.sample(sources, 2)), None, None, team)
+        for name, team in teams.items()
+    ]
+    ids = [f"{owner}_{step[0]}" for owner in [*teams, *sources] for step in template]
+    updates = [(task, "done", 1, no) for no, task in enumerate(ids) if chance.random() < 0.3]
+    tables = {"task_template": template, "product_catalog": catalog, "status_updates": updates}
+    data_dir = datasets.write(tables, tmp_path)
+
+    def available(task: str) -> int:
+        return 1 + max(sprint.get(earlier, 0) for earlier in needs[task].split("|"))
+
+    needs = dict(tuples(run_statement("task_report", data_dir), "id_task", "depends_on"))
+    waves = dict(tuples(run_statement("task_waves", data_dir), "id_task", "wave"))
+    sprint, load, expected = {}, Counter(), []
+    for wave in sorted(set(waves.values())):
+        for no, task in sorted((available(task), task) for task in waves if waves[task] == wave):
+            team = teams.get(task.partition("_")[0])
+            while team is not None and load[team, no] == capacity:
+                no += 1
+            sprint[task] = no
+            load[team, no] += 1
+            expected.append((task, team, no))
+
+    monkeypatch.setattr(scheduling, "LARGE_TEAM_TASKS", large_team_tasks)
+    assert tuples(planning.sprint_schedule(spark, data_dir, capacity)) == sorted(expected)
+
+
 def test_repairs_worked_out_by_hand(spark, tmp_path, output):
     log = [
         ("CRM_s", "committed"),
