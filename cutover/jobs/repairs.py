repair_plan_inputs: read the status log four times, not ten

Symptom: A repair read 51.1 million rows for a log of 4.8 million and a catalogue of 0.4 million.
Evidence: The event log shows ten scans of the log or its repaired copy. The log's distinct tasks and the products per source were shuffled again although the plan already held both.
Fix: Take spellings and suggestions from the stored owners and last words. Collect all faulty updates in one pass, and derive corrections, quarantine and new last words from those and one pass over the repaired log.
Effect: at 1 GB of input CPU 1886 -> 1752 s, shuffle 8.87 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.64 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9320 -> 8268 s, shuffle 57.41 -> 49.26 GB, spill 0.00 -> 0.00 GB, read 38.13 -> 23.70 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2019 -> 1722 s, shuffle 8.88 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.64 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -16,6 +16,8 @@ from cutover.storage.outputs import Output
 from cutover.storage.scratch import COMPACT, as_table, materialize
 from cutover.vocabulary import SOURCE
 
+_UPDATE = ("task", "status", *POSITION)
+
 
 def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     """Write repaired copies of catalogue and log, and show each task's status before and after.
@@ -25,16 +27,20 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     The table ``corrections`` has every change; ``n_repaired`` counts a task's changed updates.
     """
     plan, updates = progress.plan, progress.updates
-    variants = source_spelling_variants(plan.catalog).select("source", "preferred")
+    sources = plan.owners_of_type(SOURCE).selectExpr("worked_on AS source", "n_links AS n_products")
+    variants = source_spelling_variants(plan.catalog, sources).select("source", "preferred")
     respelt = materialize(variants.where(F.col("source") != F.col("preferred")))
     catalog = output.write("product_catalog", _respell(plan.catalog, respelt))
     repaired_plan = Plan(catalog, plan.template).materialized
 
-    renames = _task_renames(repaired_plan, updates, respelt)
-    rows = updates.select("task", "status", *POSITION, F.struct("*").alias("row"))
-    rows = sparse_left_join(rows, renames, ["task"]).withColumn("new_status", meant_status())
-    altered = rows.where(F.isnotnull("new_task") | F.isnotnull("new_status"))
-    altered, row = materialize(altered.drop("row")), F.col("row")
+    renames = _task_renames(repaired_plan, progress.reported, respelt)
+    rows = updates.select(*_UPDATE, F.struct("*").alias("row"))
+    rows = sparse_left_join(rows, renames.withColumn("is_unknown", F.lit(True)), ["task"])
+    rows, row = rows.withColumn("new_status", meant_status()), F.col("row")
+    # One pass over the log finds all that is to be corrected or quarantined.
+    is_faulty = F.isnull("task") | F.col("is_unknown") | F.isnotnull("new_status")
+    faulty = materialize(rows.where(is_faulty))
+    altered = faulty.where(F.isnotnull("new_task") | F.isnotnull("new_status"))
     corrections = [
         splittable_join(plan.links, respelt, ["source"]).select(
             *_correction("source_systems", "source", "preferred"), "id_product"
@@ -49,14 +55,16 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
         corrections=union_all(corrections).distinct(),
     )
 
-    repaired = Progress(repaired_plan, log, _last_reports(log, altered, progress.reported))
-    places = altered.dropna(subset=POSITION)
-    touched = splittable_join(possible_matches(log, places, POSITION), places, POSITION, "semi")
+    # Rows with one position are one update, even where they disagree and only some were altered.
+    revised = materialize(possible_matches(log.select(*_UPDATE), altered, POSITION))
+    repaired = Progress(repaired_plan, log, _last_reports(revised, altered, progress.reported))
+    touched = splittable_join(revised, altered, POSITION, "semi")
     counts = touched.select(F.col("task").alias("id_task"), *POSITION).distinct().groupBy("id_task")
+    doubtful = Progress(repaired_plan, faulty.select(row.alias("row")).select("row.*"), lazy=True)
     counts, _ = concurrently(
         plan.spark,
         lambda: materialize(counts.agg(F.count("*").alias("n_repaired"))),
-        lambda: output.quarantine("updates", repaired.unknown_updates()),
+        lambda: output.quarantine("updates", doubtful.unknown_updates()),
     )
     return (
         repaired.tasks.select("id_task", "worked_on", F.col("status").alias("new_status"))
@@ -67,14 +75,24 @@ def repair_inputs(progress: Progress, output: Output) -> DataFrame:
     )
 
 
-def _last_reports(log: DataFrame, altered: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The last words of the repaired log. Only ids that ``altered`` rows had or have can differ."""
-    names = altered.select(F.explode(F.array("task", "new_task")).alias("task"))
-    _, same = sifted(earlier, names.toDF("id_task"), ["id_task"])
-    anew = last_reports(possible_matches(log, names, ["task"]))
+def _last_reports(revised: DataFrame, altered: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The last words of the repaired log.
+
+    Each is either an ``earlier`` last word that was not ``altered``, or one of ``revised``, which
+    holds all rows of that log at the altered positions.
+    """
+    names = altered.select("task").union(revised.select("task"))
+    contested, same = sifted(earlier, names.toDF("id_task"), ["id_task"])
+    unaltered = _as_updates(contested).subtract(altered.select(*_UPDATE))
+    anew = last_reports(unaltered.unionByName(revised))
     return same.unionByName(as_table(anew, "reported", COMPACT))
 
 
+def _as_updates(reported: DataFrame) -> DataFrame:
+    """The last words as a log with one update per task."""
+    return reported.select("id_task", "reported", *POSITION).toDF(*_UPDATE)
+
+
 def _correction(field: str, old: str, new: str) -> list[Column]:
     values = [F.col(old).alias("old_value"), F.col(new).alias("new_value")]
     return [F.lit(field).alias("field"), *values]
@@ -101,11 +119,16 @@ def _respell(catalog: DataFrame, respelt: DataFrame) -> DataFrame:
     return matched.select(row.alias("row")).select("row.*")
 
 
-def _task_renames(repaired: Plan, updates: DataFrame, respelt: DataFrame) -> DataFrame:
-    """``(task, new_task)``; a move to the preferred source goes before a suggestion."""
+def _task_renames(repaired: Plan, reported: DataFrame, respelt: DataFrame) -> DataFrame:
+    """``(task, new_task)`` for the ids that the repaired plan lacks; null if no task stands in.
+
+    A move to the preferred source goes before a suggestion. Suggestions depend on the id alone, so
+    the ``reported`` last words give the same ones as the whole log.
+    """
     owners = respelt.withColumns({"type_task": F.lit(SOURCE), "worked_on": F.col("source")})
     tasks = stamp_tasks(repaired.template, owners)
     moved = tasks.select("id_task", task_id("preferred", "step"), F.lit(1))
-    mistyped = unknown_status_tasks(repaired, updates).where(F.col("n_candidates") == 1)
-    both = moved.union(mistyped.select("task", "suggestion", F.lit(2))).toDF("task", "to", "rank")
+    unknown = unknown_status_tasks(repaired, _as_updates(reported), named=reported)
+    suggestion = F.when(F.col("n_candidates") == 1, F.col("suggestion"))
+    both = moved.union(unknown.select("task", suggestion, F.lit(2))).toDF("task", "to", "rank")
     return both.groupBy("task").agg(F.min_by("to", "rank").alias("new_task"))

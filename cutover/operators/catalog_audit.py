@@ -56,15 +56,14 @@ def source_usage(catalog: DataFrame) -> DataFrame:
     return rank_by_count(usage, "n_products", "usage_rank")
 
 
-def source_spelling_variants(catalog: DataFrame) -> DataFrame:
-    """Sources that differ only in case and separators, with the most used spelling."""
-    spellings = (
-        catalogs.links(catalog)
-        .groupBy("source")
-        .agg(F.count("*").alias("n_products"))
-        .select("source", fold("source").alias("folded"), "n_products")
-    )
-    spellings = materialize(spellings)
+def source_spelling_variants(catalog: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Sources that differ only in case and separators, with the most used spelling.
+
+    A caller that has counted the ``n_products`` of each ``source`` passes them as ``sources``.
+    """
+    if sources is None:
+        sources = catalogs.links(catalog).groupBy("source").agg(F.count("*").alias("n_products"))
+    spellings = materialize(sources.select("source", fold("source").alias("folded"), "n_products"))
     most_used = F.min(F.struct(-F.col("n_products"), "source"))["source"]
     families = (
         spellings.where(F.col("folded") != "")

@@ -23,10 +23,15 @@ def latest_status(updates: DataFrame) -> DataFrame:
     )
 
 
-def unknown_status_tasks(plan: Plan, updates: DataFrame) -> DataFrame:
-    """Updates that name no task of the plan, with the task that differs only in spelling."""
+def unknown_status_tasks(
+    plan: Plan, updates: DataFrame, named: DataFrame | None = None
+) -> DataFrame:
+    """Updates that name no task of the plan, with the task that differs only in spelling.
+
+    A caller that has the log's distinct tasks, as ``id_task``, passes them as ``named``.
+    """
     updates = updates.select(*POSITION, "task", "status")
-    unknown = log.for_unknown_tasks(updates, plan).distinct()
+    unknown = log.for_unknown_tasks(updates, plan, named).distinct()
     unknown = materialize(unknown.withColumn("folded", fold("task")))
     # Folding is slow, so it is done once per owner and once per step, not per task.
     steps = {step.id: fold_constant(step.id) for step in plan.template.task_steps}

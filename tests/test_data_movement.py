@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutover import Plan, Progress, Template
+from cutover import Output, Plan, Progress, Template
 from cutover.forecasts import products
 from cutover.functions.bloom import sparse_left_join
 from cutover.functions.constants import constant_rows
 from cutover.functions.ordering import numbered
 from cutover.jobs import adoption, plan_index, stored_plan, stored_statuses
 from cutover.jobs.custom_fields import Draft
+from cutover.jobs.repairs import repair_inputs
 from cutover.jobs.stored_statuses import StoredReport, StoredStatuses
 from cutover.operators import history, lineage, views
 from cutover.plans.template import Direction
@@ -69,6 +71,18 @@ def shuffled(executed_plan: str) -> list[float]:
     return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", executed_plan)))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them jobs have read."""
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.mapInArrow(counted, rows.schema.toNullable()), n_read
+
+
 @pytest.mark.parametrize("hub_links", [100, plan_index.HUB_LINKS])
 def test_a_sweep_leaves_the_stored_tasks_in_their_buckets(
     plan, updates, output, executed, monkeypatch, hub_links
@@ -203,3 +217,17 @@ def test_a_view_makes_only_the_edges_of_the_owners_it_reaches(plan, updates, exe
     monkeypatch.setattr(lineage, "hint_if_small", lambda rows: rows)
     view = views.lineage_view(Progress(plan, updates), roots, Direction.UPSTREAM)
     assert 0 < max(shuffled(executed(view.rows("root")))) < 100
+
+
+def test_a_repair_reuses_what_the_plan_has_read(plan, updates, output, monkeypatch):
+    def read_back_and_count(folder, name: str, *more) -> DataFrame:
+        rows, n_read[name] = counting_reads(read_back(folder, name, *more))
+        return rows
+
+    n_read, read_back = {}, Output._read_back
+    monkeypatch.setattr(Output, "_read_back", read_back_and_count)
+    mistyped = updates.withColumn("task", F.regexp_replace("task", "^S1_", "s-1_"))
+    log, n_read["log"] = counting_reads(mistyped)
+    repaired = repair_inputs(Progress(plan, log), output).where("n_repaired > 0")
+    assert tuples(repaired, "id_task", "new_status") == [(f"S1_{no}", "done") for no in "123"]
+    assert n_read["log"].value + n_read["status_updates"].value <= 4 * updates.count()

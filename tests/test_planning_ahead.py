@@ -133,6 +133,38 @@ def test_repairs_worked_out_by_hand(spark, tmp_path, output):
     assert set(tuples(output.read("quarantine/updates"), "task")) == {(None,), ("1 0p",)}
 
 
+def test_repairs_of_rows_that_share_a_position_or_lack_one(spark, tmp_path, output):
+    # These damaged updates are made up for the test.
+    log = [
+        ("1_p", "\u3000done", 1, 1),
+        ("1_p", "ready", 1, 1),
+        ("2_p", "Done", 1, 2),
+        ("2_p", "committed", 1, 2),
+        ("3_p", "blocked", 1, 2),
+        ("3_p", None, 1, 3),
+        ("4_p", "DONE", None, None),
+        ("5-P", "done", 1, 4),
+        ("5_p", "committed", 1, 5),
+        ("", "Done", 1, None),
+        (None, None, 1, 6),
+    ]
+    tables = {
+        "task_template": [("p", None, "PRODUCT", [])],
+        "product_catalog": [(name, None, None, None) for name in (*"123455", None)],
+        "status_updates": log * 2,
+    }
+    data = Workspace(spark, datasets.write(tables, tmp_path))
+    assert tuples(repair_inputs(data.progress, output)) == [
+        ("1_p", "1", "\u3000done", "ready", 1),
+        ("2_p", "2", "committed", "done", 1),
+        ("3_p", "3", "waiting", "waiting", 1),
+        ("4_p", "4", "DONE", "done", 0),
+        ("5_p", "5", "committed", "committed", 1),
+    ]
+    quarantined = tuples(output.read("quarantine/updates"), "task", "status")
+    assert quarantined == [(None, None), (None, None), ("", "done"), ("", "done")]
+
+
 def test_repaired_inputs_need_no_further_repair(odd, output):
     first = tuples(repair_inputs(odd.progress, output), "id_task", "new_status")
     plan = Plan(output.read("product_catalog"), odd.template)
